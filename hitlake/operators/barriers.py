@@ -1,0 +1,20 @@
+"""Keep filters above costly projections.
+
+Catalyst pushes a filter below a projection by copying the projection's expressions into it, whatever they cost. After
+a regular expression that means matching every line several times. Nothing is pushed through a generator.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` as a column that later filters and projections cannot inline."""
+    return F.explode(F.array(value))
+
+
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that are already computed, without computing them a second time."""
+    return rows.withColumn("_passes", computed_once(condition)).where("_passes").drop("_passes")
