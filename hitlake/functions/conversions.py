@@ -8,7 +8,7 @@ The conversions are SQL text over a column name, because a projection of all log
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DataType, StructField
 
 from hitlake.schema import DOUBLE, PLACEHOLDER, TEXT, TIME
 
@@ -59,6 +59,10 @@ def typed_value(field: StructField) -> str:
     return _if_shaped(column, _WHOLE_NUMBER, number)
 
 
+def null_of(data_type: DataType) -> str:
+    return f"CAST(NULL AS {data_type.simpleString()})"
+
+
 def has_value(column: str, empty_counts: bool) -> str:
     """Whether the line claims a value for the field, well-formed or not."""
     blanks = f"'{PLACEHOLDER}'" if empty_counts else f"'{PLACEHOLDER}', ''"

@@ -13,7 +13,7 @@ from hitlake.functions import conversions
 from hitlake.functions.times import timestamp, whole_units_between
 from hitlake.operators.barriers import where_computed
 from hitlake.operators.parse import non_blank, parse_mixed
-from hitlake.schema import LOG_COLUMNS, PLACEHOLDER, TEXT
+from hitlake.schema import LOG_COLUMNS, PLACEHOLDER, TEXT, TIME
 
 DEFAULT_INDEX = "default"
 
@@ -64,28 +64,30 @@ def _list_of(raw: DataFrame, fields: Sequence[str], drop_placeholders: bool = Tr
 def typed_columns(raw: DataFrame) -> DataFrame:
     """Replace the raw fields by all log columns in their types, with null for ``-`` and for what was not captured.
 
-    Also adds ``local_timestamp``, the UTC time that ``time_local`` spells, and ``malformed``, a struct with a flag
-    for each time and each captured number.
+    Also adds ``local_timestamp``, the UTC time that ``time_local`` spells, and the struct ``claimed``, which tells for
+    both times and each captured number whether the line had a value. A claimed value that is null was malformed.
     """
     captured = [name for name in LOG_COLUMNS.names if name in raw.columns]
-    values = [
-        conversions.typed_value(field) if field.name in captured else f"CAST(NULL AS {field.dataType.simpleString()})"
+    values = {
+        field.name: conversions.typed_value(field) if field.name in captured else conversions.null_of(field.dataType)
         for field in LOG_COLUMNS
-    ]
-    local = conversions.local_time("time_local") if "time_local" in captured else "CAST(NULL AS TIMESTAMP_NTZ)"
+    }
+    local = conversions.local_time("time_local") if "time_local" in captured else conversions.null_of(TIME)
     checked = sorted({*_TIME_FIELDS, *(name for name in captured if LOG_COLUMNS[name].dataType != TEXT)})
-    claims = [conversions.has_value(name, name in _TIME_FIELDS) if name in captured else "false" for name in checked]
-    typed = raw.selectExpr(
+    claims = (
+        f"{conversions.has_value(name, empty_counts=name in _TIME_FIELDS) if name in captured else 'false'} AS {name}"
+        for name in checked
+    )
+    return raw.selectExpr(
         *(f"`{name}`" for name in raw.columns if name not in captured),
-        *(f"{value} AS {name}" for name, value in zip(LOG_COLUMNS.names, values, strict=True)),
+        *(f"{value} AS {name}" for name, value in values.items()),
         f"{local} AS local_timestamp",
-        *(f"{claim} AS _has_{name}" for name, claim in zip(checked, claims, strict=True)),
-    )
-    flags = (
-        f"_has_{name} AND {'local_timestamp' if name == 'time_local' else name} IS NULL AS {name}" for name in checked
+        f"struct({', '.join(claims)}) AS claimed",
     )
-    flagged = typed.selectExpr("*", f"struct({', '.join(flags)}) AS malformed")
-    return flagged.drop(*(f"_has_{name}" for name in checked))
+
+
+def _is_malformed(name: str) -> str:
+    return f"claimed.{name} AND {'local_timestamp' if name == 'time_local' else name} IS NULL"
 
 
 def event_time(typed: DataFrame) -> DataFrame:
@@ -93,16 +95,17 @@ def event_time(typed: DataFrame) -> DataFrame:
 
     The ISO time is preferred, but a malformed time is never overlooked because the other one is good.
     """
-    untrusted = "malformed.time_iso8601 OR malformed.time_local"
-    timed = typed.selectExpr(
+    untrusted = " OR ".join(map(_is_malformed, _TIME_FIELDS))
+    moment = f"IF({untrusted}, NULL, coalesce(time_iso8601, local_timestamp))"
+    return typed.selectExpr(
         "*",
         f"""CASE WHEN {untrusted} THEN 'invalid'
                  WHEN time_iso8601 IS NOT NULL THEN 'time_iso8601'
                  WHEN local_timestamp IS NOT NULL THEN 'time_local'
                  ELSE 'missing' END AS time_source""",
-        f"IF({untrusted}, NULL, coalesce(time_iso8601, local_timestamp)) AS tp_timestamp",
+        f"{moment} AS tp_timestamp",
+        f"CAST({moment} AS DATE) AS tp_date",
     )
-    return timed.selectExpr("* EXCEPT (local_timestamp)", "CAST(tp_timestamp AS DATE) AS tp_date")
 
 
 def read_lag_millis() -> Column:
@@ -116,14 +119,14 @@ def assess(raw: DataFrame) -> DataFrame:
     ``reason`` is null for a request, else ``no_match``, ``invalid`` or ``missing``, with the fields to blame in
     ``invalid_fields`` and ``missing_fields``.
     """
-    timed = raw.transform(enrich_identifiers).transform(typed_columns).transform(event_time)
-    checked = timed.schema["malformed"].dataType.names
+    timed = event_time(typed_columns(enrich_identifiers(raw)))
+    checked = timed.schema["claimed"].dataType.names
     reason = f"""CASE WHEN NOT matched THEN 'no_match'
-                      WHEN {" OR ".join(f"malformed.{name}" for name in checked)} THEN 'invalid'
-                      WHEN tp_timestamp IS NULL THEN 'missing' END"""
-    culprits = ", ".join(f"IF(malformed.{name}, '{name}', NULL)" for name in checked)
-    return timed.withColumn("reason", F.expr(reason)).selectExpr(
-        "* EXCEPT (matched, malformed, time_source)",
+                      WHEN {" OR ".join(map(_is_malformed, checked))} THEN 'invalid'
+                      WHEN time_source = 'missing' THEN 'missing' END AS reason"""
+    culprits = ", ".join(f"IF({_is_malformed(name)}, '{name}', NULL)" for name in checked)
+    return timed.selectExpr("*", reason).selectExpr(
+        "* EXCEPT (matched, claimed, local_timestamp, time_source)",
         "IF(reason = 'missing', array('tp_timestamp', 'tp_date'), array()) AS missing_fields",
         f"IF(reason = 'invalid', split(concat_ws(' ', {culprits}), ' '), array()) AS invalid_fields",
     )

@@ -25,6 +25,7 @@ from hitlake.session import set_defaults
 # The JVM only interprets methods over 8000 bytes. Fused into one method, a wide format parses five times slower.
 _COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": 8000}
 
+_SEPARATOR = "\x1f"
 # Piece 0 of a rewritten line is constant and not empty. It is the proof of every capture that cannot be skipped.
 _ALWAYS = 0
 
@@ -97,22 +98,22 @@ def _numbered_patterns(formats: Iterable[LogFormat]) -> tuple[list[LinePattern],
 def _split(lines: DataFrame, patterns: Sequence[LinePattern], pattern_number: Column) -> DataFrame:
     set_defaults(lines.sparkSession, _COMPILABLE_METHODS)
     line = F.col("line")
-    # LF separates the pieces. The rare line that holds one gets its own digest added, which it cannot also hold.
-    holds_lf = line.contains("\n")
-    separator = F.when(holds_lf, F.concat(F.lit("\n"), F.sha2(line, 256))).otherwise("\n")
+    # The rare line that holds the separator gets its own digest added to it, which it cannot also hold.
+    separator = F.when(line.contains(_SEPARATOR), F.concat(F.lit(_SEPARATOR), F.sha2(line, 256))).otherwise(_SEPARATOR)
+    is_usual = F.col("_separator") == _SEPARATOR
 
     rewrites, positions = [], []
     for pattern in patterns:
         pieces, position = _lay_out(pattern)
-        template = F.lit("\n".join(pieces) + "\n")
-        replacement = F.when(holds_lf, F.replace(template, F.lit("\n"), separator)).otherwise(template)
+        template = F.lit(_SEPARATOR.join([*pieces, ""]))
+        replacement = F.when(is_usual, template).otherwise(F.replace(template, F.lit(_SEPARATOR), "_separator"))
         rewrites.append(F.regexp_replace(line, F.lit(pattern.regex), replacement))
         positions.append(position)
 
     # A line without a usable pattern has number -1 and stays as it is, like one that does not match.
     rewritten = F.elt(F.col("_pattern") + 2, line, *rewrites)
-    split = lines.withColumn("_pattern", pattern_number).withColumn(
-        "_pieces", computed_once(F.split(rewritten, separator))
+    split = lines.withColumns({"_pattern": pattern_number, "_separator": separator}).withColumn(
+        "_pieces", computed_once(F.split(rewritten, F.col("_separator")))
     )
 
     fields = {field: _field(field, positions) for position in positions for field in position}
@@ -124,7 +125,7 @@ def _split(lines: DataFrame, patterns: Sequence[LinePattern], pattern_number: Co
         else "CAST(NULL AS MAP<STRING, STRING>)"
     )
     parsed = split.selectExpr("*", "size(_pieces) > 1 AS matched", *columns, f"{other_fields} AS other_fields")
-    return parsed.drop("_pattern", "_pieces")
+    return parsed.drop("_pattern", "_separator", "_pieces")
 
 
 def _lay_out(pattern: LinePattern) -> tuple[list[str], dict[str, list[tuple[int, int]]]]:

@@ -134,8 +134,9 @@ def block_lines(blocks: DataFrame) -> DataFrame:
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Skip blank lines, repair the encoding and drop a closing CR."""
-    repaired = lines.where(r"line IS NULL OR line NOT IN ('', '\r')").withColumn("line", F.make_valid_utf8("line"))
-    return repaired.withColumn("line", F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"))
+    without_cr = "CAST(substring(CAST(line AS BINARY), 1, octet_length(line) - 1) AS STRING)"
+    cleaned = rf"make_valid_utf8(IF(endswith(line, '\r'), {without_cr}, line))"
+    return lines.where(r"line IS NULL OR line NOT IN ('', '\r')").withColumn("line", F.expr(cleaned))
 
 
 def scan_source(spark: SparkSession, source: Source, locations: Locations | None = None) -> DataFrame:
