@@ -11,9 +11,9 @@ from hitlake.collection.collector import fails_filter
 from hitlake.config import Config, Partition
 from hitlake.formats import LogFormat
 from hitlake.functions.measures import most_frequent
-from hitlake.operators.barriers import computed_once
-from hitlake.operators.enrich import assess
-from hitlake.operators.parse import format_name, matches_format, non_blank, parse_mixed
+from hitlake.operators.shaping import computed_once
+from hitlake.operators.enrich import accepted_rows, assess
+from hitlake.operators.parse import format_name, matches_format, matching_formats, non_blank, parse_mixed
 from hitlake.session import small_frame
 from hitlake.sources.bundles import bundled_lines
 from hitlake.sources.files import selecting_partitions
@@ -27,7 +27,7 @@ def source_file_inventory(files: DataFrame, partitions: Sequence[Partition]) ->
     sizes = files.selectExpr("file_path", "CAST(octet_length(content) AS BIGINT) AS size_bytes")
     compression = "CASE WHEN endswith(file_path, '.gz') THEN 'gzip' WHEN endswith(file_path, '.zip') THEN 'zip' END"
     return (
-        bundled_lines(files.select("file_path", "content"))
+        bundled_lines(files.select("file_path", "content"), rebalance=False)
         .selectExpr("file_path", "line IS NULL AS damaged")
         .unionByName(sizes, allowMissingColumns=True)
         .groupBy("file_path")
@@ -89,27 +89,25 @@ def validate_formats(lines: DataFrame, formats: Sequence[LogFormat]) -> DataFram
 
 
 def detect_source_format(lines: DataFrame, formats: Sequence[LogFormat]) -> DataFrame:
-    """Per file of a feed, the format that accepts most of its lines, beside how many the configured one accepts."""
-    usable = [log_format for log_format in formats if not log_format.problem]
-    trials = (
-        non_blank(lines)
-        .select("line_id", "file_path", "line", format_name().alias("configured"))
-        .distinct()
-        .withColumn("format_name", F.explode_outer(F.lit([each.name for each in usable]).cast("array<string>")))
-    )
+    """Per file of a feed, the format that accepts most of its lines, beside how many the configured one accepts.
+
+    A line is typed only under the formats that it matches. Repeated deliveries are dropped after that, so that
+    verdicts are shuffled and not texts.
+    """
+    delivered = non_blank(lines).select("line_id", "file_path", "line", format_name().alias("configured"))
+    trials = delivered.withColumn("format_name", F.explode(matching_formats(formats)))
+    verdicts = accepted_rows(assess(parse_mixed(trials, formats)))
     scores = (
-        assess(parse_mixed(trials, usable))
-        .select("file_path", "format_name", "configured", computed_once(F.isnull("reason")).alias("is_accepted"))
+        verdicts.selectExpr("line_id", "file_path", "format_name", "format_name = configured AS is_configured")
+        .distinct()
         .groupBy("file_path", "format_name")
+        .agg(F.count("*").alias("accepted"), F.count_if("is_configured").alias("configured_accepted"))
+        .groupBy("file_path")
         .agg(
-            F.count("*").alias("line_count"),
-            F.count_if("is_accepted").alias("accepted"),
-            F.expr("count_if(is_accepted AND format_name = configured) AS configured_accepted"),
+            most_frequent("format_name", "accepted").alias("best_format"),
+            F.max("accepted").alias("best_accepted"),
+            F.sum("configured_accepted").alias("configured_accepted"),
         )
     )
-    return scores.groupBy("file_path").agg(
-        F.max("line_count").alias("line_count"),
-        F.when(F.max("accepted") > 0, most_frequent("format_name", "accepted")).alias("best_format"),
-        F.max("accepted").alias("best_accepted"),
-        F.sum("configured_accepted").alias("configured_accepted"),
-    )
+    files = delivered.groupBy("file_path").agg(F.count_distinct("line_id").alias("line_count"))
+    return files.join(scores, "file_path", "left").fillna(0, ["best_accepted", "configured_accepted"])

@@ -16,13 +16,13 @@ from hitlake.collection.progress import ALL_TIME, Reading, TimeRange, examine_fi
 from hitlake.config import Config, Partition
 from hitlake.functions.measures import time_span, total_bytes_sent
 from hitlake.functions.text import any_of
-from hitlake.operators.barriers import where_computed
+from hitlake.operators.shaping import where_computed
 from hitlake.operators.enrich import assess, enrich_provenance
 from hitlake.operators.parse import parse_mixed
 from hitlake.operators.selection import collect_filter
 from hitlake.session import small_frame
 from hitlake.sources.files import FILES_PER_SCAN, file_systems, list_files, read_spans, selecting_partitions
-from hitlake.storage.requests import PROGRESS, SMALL_FILE_BYTES, RequestTable, sorted_by_kind
+from hitlake.storage.requests import PROGRESS, SMALL_FILE_BYTES, RequestTable, with_kind
 
 logger = logging.getLogger(__name__)
 
@@ -129,7 +129,8 @@ class Collector:
                 for file in portion.files
             ]
             schema = f"{PROGRESS.toDDL()}, kind string, tp_index string, tp_date date"
-            added += portion.folders + self.table.stage(small_frame(self.spark, records, schema))
+            progress = small_frame(self.spark, records, schema).coalesce(1)
+            added += portion.folders + self.table.stage(progress, rebalance=False)
             if not portion.run.again:
                 filtered += portion.filtered_lines
         self.table.stored.publish(added, replaced, filtered_lines=filtered)
@@ -170,16 +171,16 @@ class Collector:
         partitions = [run.partitions[name] for name in sorted({file.tp_partition for file, _ in work})]
         formats = dict.fromkeys(self.config.format_of(partition) for partition in partitions)
         rows = assess(parse_mixed(self._lines(run, work), formats))
-        origin = map(F.col, ("tp_partition", "tp_index", "tp_source_type", "tp_source_name"))
-        rows = enrich_provenance(rows, *origin, run=run.number)
         if not all(reading.is_first and reading.wanted == [ALL_TIME] for _, reading in work):
             in_range = "exists(wanted, gap -> tp_timestamp >= gap.start AND tp_timestamp < gap.`end`)"
             rows = where_computed(rows, F.expr(f"IF(reason IS NULL, {in_range}, is_first)"))
-        rows = sorted_by_kind(rows)
+        rows = with_kind(rows.drop("wanted", "is_first", "format_name"))
 
         # A task that reads a large file sees few dates and writes well-sized files without any shuffle.
         if sum(reading.span.stop - reading.span.start for _, reading in work) < len(work) * SMALL_FILE_BYTES:
-            rows = rows.hint("rebalance", *self.table.stored.partition_by)
+            rows = self.table.rebalanced(rows)
+        origin = map(F.col, ("tp_partition", "tp_index", "tp_source_type", "tp_source_name"))
+        rows = enrich_provenance(rows, *origin, run=run.number)
 
         filtering = [partition for partition in partitions if partition.row_filter is not None]
         if not filtering:
@@ -192,7 +193,7 @@ class Collector:
         return folders, Counter(observation.get)
 
     def _stage(self, rows: DataFrame) -> list[str]:
-        folders = self.table.stage(rows, rebalance=False)
+        folders = self.table.stage_lines(rows)
         if any("/kind=damaged/" in folder for folder in folders):
             logger.warning("some archives are damaged and gave no rows; the table's damaged_files() lists them")
         return folders

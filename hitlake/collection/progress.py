@@ -89,11 +89,16 @@ def examine_files(pending: DataFrame, systems: tasks.FileSystems, live: bool) ->
 
     A live file is read up to its last LF; the rest may be half a line. A file that is shorter than before or begins
     differently was rotated, and an archive that changed was replaced: these start a new generation without history.
+    A file that has vanished since it was listed is left out.
     """
 
     def examine(partition: str, file_path: str, uri: str, size: int, generation: int, history: list[dict]):
         is_archive = uri.endswith(tasks.ARCHIVE_SUFFIXES)
-        with systems.open(uri) as stream:
+        try:
+            stream = systems.open(uri)
+        except FileNotFoundError:
+            return []
+        with stream:
             stop = tasks.end_of_last_line(stream, size) if live and not is_archive else size
             if history:
                 known = history[-1]

@@ -79,13 +79,17 @@ class Locations:
         return mounts[prefix] + path.removeprefix(prefix)
 
 
+# Every path stands for itself, and credentials are the session's.
+DIRECT = Locations()
+
+
 @dataclass(frozen=True)
 class Config:
     """Everything that a collection needs to know."""
 
     partitions: tuple[Partition, ...]
     formats: tuple[LogFormat, ...] = (COMBINED,)
-    locations: Locations = field(default_factory=Locations)
+    locations: Locations = DIRECT
 
     @classmethod
     def from_toml(cls, path: str | Path) -> Config:

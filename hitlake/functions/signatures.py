@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -115,9 +113,3 @@ def request_rules() -> dict[str, Column]:
 
 def is_attack() -> Column:
     return any_of(uri_rules().values())
-
-
-def passed(tests: Mapping[str, Column]) -> Column:
-    """The names of the tests that a row passes, as an array in the order given."""
-    nothing = F.array().cast("array<string>")
-    return F.concat(nothing, *(F.when(test, F.array(F.lit(name))).otherwise(nothing) for name, test in tests.items()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import operator
 import re
 import string
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -16,8 +16,10 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+def passed(tests: Mapping[str, Column]) -> Column:
+    """The names of the tests that a row passes, as an array in the order given."""
+    nothing = F.array().cast("array<string>")
+    return F.concat(nothing, *(F.when(test, F.array(F.lit(name))).otherwise(nothing) for name, test in tests.items()))
 
 
 def ascii_lower(text: Column) -> Column:
@@ -30,9 +32,10 @@ def contains_any(text: Column, pieces: Iterable[str]) -> Column:
     return any_of(F.contains(text, F.lit(piece)) for piece in pieces)
 
 
-def contains_any_ignoring_case(text: Column, pieces: Iterable[str]) -> Column:
+def contains_any_ignoring_case(text: Column, pieces: Sequence[str]) -> Column:
     """Like ``contains_any``, with the case of ASCII letters ignored."""
-    return text.rlike("(?i)" + "|".join(map(re.escape, pieces)))
+    initials = re.escape("".join(sorted({piece[0] for piece in pieces})))
+    return text.rlike(f"(?i)(?=[{initials}])(?:{'|'.join(map(re.escape, pieces))})")
 
 
 def contains_any_sequence(text: Column, sequences: Sequence[Sequence[str]]) -> Column:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from hitlake.functions.times import day_of
 from hitlake.storage.scratch import materialized
 
+# Characters that ordinary links rarely hold.
+_ODD = r"""[%'"<>(){};$|*`\\]"""
+
 # What is measured of a client's day. Shares are taken of two requests more than were made, so that a single
 # failed request does not look like a client that always fails.
 TRAITS = {
@@ -20,13 +23,15 @@ TRAITS = {
     "percent_other_errors": "100 * count_if(status >= 400 AND status NOT IN (401, 403, 404)) / (count(*) + 2)",
     "percent_not_get": "100 * count_if(request_method != 'GET') / (count(*) + 2)",
     "percent_without_referer": "100 * count_if(http_referer IS NULL) / (count(*) + 2)",
-    "percent_odd_uris": "100 * count_if(request_uri RLIKE '[^A-Za-z0-9/?&=._+-]|[.][.]') / (count(*) + 2)",
+    "percent_odd_uris": "100 * count_if(has_odd_uri) / (count(*) + 2)",
 }
 
 
 def client_days(log: DataFrame) -> DataFrame:
     """The ``TRAITS`` of each client on each day."""
-    days = log.where("remote_addr IS NOT NULL").groupBy(day_of().alias("day"), "remote_addr")
+    uri = F.col("request_uri")
+    requests = log.where("remote_addr IS NOT NULL").withColumn("has_odd_uri", uri.contains("..") | uri.rlike(_ODD))
+    days = requests.groupBy(day_of().alias("day"), "remote_addr")
     return days.agg(*(F.expr(f"CAST({measure} AS DOUBLE) AS {trait}") for trait, measure in TRAITS.items()))
 
 

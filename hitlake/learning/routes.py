@@ -10,19 +10,24 @@ from hitlake.functions.measures import error_count, percentage, request_count, s
 from hitlake.operators.joins import join_lookup
 from hitlake.storage.scratch import materialized
 
-# A whole segment, apart from an extension, that is a number, a UUID or a long hexadecimal token.
-_ID = r"(?i)(?<=/)(?:[0-9]+|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{8,})(?=(?:\.[a-z][a-z0-9]{0,4}){0,2}(?:/|\z))"
-_EXTENSION = r"(?:\.[A-Za-z][A-Za-z0-9]{0,4}){1,2}\z"
+_EXTENSION = r"(?:\.[A-Za-z][A-Za-z0-9]{0,4}){1,2}"
+# A segment that, apart from an extension, is a number, a UUID or a long hexadecimal token.
+_ID = rf"(?i)/(?:[0-9]+|[0-9a-f]{{8,}}(?:-[0-9a-f]{{4,}}){{0,4}})(?=(?:{_EXTENSION})?(?:/|\z))"
+# A name such as developers choose: a version, or one or two words. Digits or more words suggest a generated one.
+_WORD = rf"\A(?:v[0-9.]+|\.*\p{{L}}*(?:[-_]\p{{L}}+)?)(?:{_EXTENSION})?\z"
 
 _SUMS = ("request_count", "error_count", "total_bytes_sent", "timed_requests", "total_time")
 
 
-def learn_url_templates(log: DataFrame, min_variety: int = 12, fixed_share: float = 0.02) -> DataFrame:
+def learn_url_templates(
+    log: DataFrame, min_variety: int = 5, min_word_variety: int = 30, fixed_share: float = 0.05
+) -> DataFrame:
     """Traffic, errors and latency per route, such as ``/orders/{id}/parcels`` or ``/blog/{slug}.html``.
 
-    Ids are known by their shape, slugs by their number: a position under one parent where at least ``min_variety``
-    different minor names occur is a variable. A name is not minor, and stays in the route, if it takes ``fixed_share``
-    of the position's requests and three times the mean, like ``me`` in ``/users/me``.
+    Ids are known by their shape, slugs by their number. Among paths with the same parent, depth and extension, a
+    position is a variable if it takes ``min_variety`` generated-looking names or ``min_word_variety`` plain words. A
+    word stays fixed all the same if it has ``fixed_share`` of those words' requests and three times their mean, like
+    ``me`` in ``/users/me``.
 
     Folding one variable merges the subtrees below it, which may reveal the next, so the step repeats until nothing
     changes. It works on one row per route, and those rows only get fewer. Every request with a URI counts once.
@@ -31,7 +36,7 @@ def learn_url_templates(log: DataFrame, min_variety: int = 12, fixed_share: floa
     tidy_path = F.concat(F.lit("/"), F.concat_ws("/", uris.path_segments(path)))
     routes = materialized(
         log.where("request_uri IS NOT NULL")
-        .groupBy(F.regexp_replace(tidy_path, _ID, "{id}").alias("template"))
+        .groupBy(F.regexp_replace(tidy_path, _ID, "/{id}").alias("template"))
         .agg(
             request_count(),
             error_count(),
@@ -41,7 +46,7 @@ def learn_url_templates(log: DataFrame, min_variety: int = 12, fixed_share: floa
             F.max("request_time").alias("max_request_time"),
         )
     )
-    while not (slugs := materialized(_slugs(routes, min_variety, fixed_share))).isEmpty():
+    while not (slugs := materialized(_slugs(routes, min_variety, min_word_variety, fixed_share))).isEmpty():
         routes = materialized(_fold(routes, slugs))
     return routes.select(
         "template",
@@ -55,43 +60,48 @@ def learn_url_templates(log: DataFrame, min_variety: int = 12, fixed_share: floa
 
 
 def _segments(routes: DataFrame) -> DataFrame:
-    """One row per route and segment. Segments share a ``position`` if they have the same parent and extension."""
-    segments = routes.selectExpr("*", "posexplode(split(substr(template, 2), '/')) AS (depth, name)")
-    return segments.withColumn("position", F.xxhash64(F.expr("substring_index(template, '/', depth + 1)"), _extension()))
+    """One row per route and segment. Segments that could be values of one variable share a ``position``."""
+    segments = routes.selectExpr("*", "split(substr(template, 2), '/') AS names").selectExpr(
+        "* EXCEPT (names)", "size(names) AS length", "posexplode(names) AS (depth, name)"
+    )
+    parent = F.expr("substring_index(template, '/', depth + 1)")
+    return segments.withColumn("is_word", F.col("name").rlike(_WORD)).withColumn(
+        "position", F.xxhash64(parent, "length", _extension("template"), "is_word")
+    )
 
 
-def _extension() -> Column:
-    return F.regexp_extract("name", _EXTENSION, 0)
+def _extension(column: str) -> Column:
+    return F.when(F.col(column).contains("."), F.regexp_extract(column, rf"{_EXTENSION}\z", 0)).otherwise("")
 
 
-def _slugs(routes: DataFrame, min_variety: int, fixed_share: float) -> DataFrame:
+def _slugs(routes: DataFrame, min_variety: int, min_word_variety: int, fixed_share: float) -> DataFrame:
     """The ``(position, name)`` pairs that are values of a variable."""
     names = (
         _segments(routes)
-        .where("name != '' AND NOT startswith(name, '{id}')")
-        .groupBy("position", "name")
+        .where("name != '' AND NOT startswith(name, '{id}') AND NOT startswith(name, '{slug}')")
+        .groupBy("position", "is_word", "name")
         .agg(F.sum("request_count").alias("requests"))
     )
-    positions = (
-        names.groupBy("position")
+    variables = (
+        names.groupBy("position", "is_word")
         .agg(
             F.count("*").alias("variety"),
             F.greatest(F.sum("requests") * fixed_share, F.avg("requests") * 3).alias("fixed_from"),
-            F.expr("any(startswith(name, '{slug}')) AS is_folded"),
         )
-        .where((F.col("variety") >= min_variety) & ~F.col("is_folded"))
+        .where(F.col("variety") >= F.when(F.col("is_word"), min_word_variety).otherwise(min_variety))
     )
-    minor = join_lookup(names, positions, ["position"], spread_by=["name"]).where("requests < fixed_from")
-    return minor.select("position", "name", F.concat(F.lit("{slug}"), _extension()).alias("variable"))
+    values = join_lookup(names, variables, ["position", "is_word"], spread_by=["name"])
+    variable = F.concat(F.lit("{slug}"), _extension("name")).alias("variable")
+    return values.where("NOT is_word OR requests < fixed_from").select("position", "name", variable)
 
 
 def _fold(routes: DataFrame, slugs: DataFrame) -> DataFrame:
     """Write the variables into the routes and merge those that become equal."""
     segments = join_lookup(_segments(routes), slugs, ["position", "name"], spread_by=["template"], how="left")
-    rebuilt = "concat('/', concat_ws('/', sort_array(collect_list(struct(depth, coalesce(variable, name) AS name))).name))"
+    names = "sort_array(collect_list(struct(depth, coalesce(variable, name) AS name))).name"
     return (
         segments.groupBy(*routes.columns)
-        .agg(F.expr(f"{rebuilt} AS folded"))
+        .agg(F.expr(f"concat('/', concat_ws('/', {names})) AS folded"))
         .groupBy(F.col("folded").alias("template"))
         .agg(*sums(*_SUMS), F.max("max_request_time").alias("max_request_time"))
     )

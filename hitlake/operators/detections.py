@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from hitlake.functions import signatures
 from hitlake.functions.measures import ranking, request_count, sorted_list, time_span
-from hitlake.functions.text import any_of, ascii_lower, contains_any
+from hitlake.functions.text import any_of, ascii_lower, contains_any, passed
 from hitlake.functions.times import naive_utc
 from hitlake.functions.uris import decode_printable
-from hitlake.operators.barriers import computed_once
+from hitlake.operators.shaping import computed_once, sorted_after_one_scan
 from hitlake.operators.selection import collect_time_range
 
 
@@ -35,7 +35,7 @@ def directory_traversal(log: DataFrame) -> DataFrame:
 
 def _hits(log: DataFrame, signature: Column) -> DataFrame:
     hits = log.where(signature).select("remote_addr", "request_uri", "status", "tp_timestamp", "http_user_agent")
-    return hits.orderBy(F.desc("tp_timestamp"))
+    return sorted_after_one_scan(hits, F.desc("tp_timestamp"))
 
 
 def decoded_attack_scan(log: DataFrame) -> DataFrame:
@@ -46,9 +46,7 @@ def decoded_attack_scan(log: DataFrame) -> DataFrame:
     uri = F.col("request_uri")
 
     def families(text: Column) -> Column:
-        return signatures.passed(
-            {family: contains_any(text, pieces) for family, pieces in signatures.DECODED_FAMILIES.items()}
-        )
+        return passed({family: contains_any(text, pieces) for family, pieces in signatures.DECODED_FAMILIES.items()})
 
     decoded = log.select("tp_id", "remote_addr", uri, uri.alias("decoded_uri"))
     for step in (decode_printable, decode_printable, ascii_lower):

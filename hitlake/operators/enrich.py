@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hitlake.formats import LogFormat
 from hitlake.functions import conversions
 from hitlake.functions.times import timestamp, whole_units_between
-from hitlake.operators.barriers import where_computed
+from hitlake.operators.shaping import where_computed
 from hitlake.operators.parse import non_blank, parse_mixed
 from hitlake.schema import LOG_COLUMNS, PLACEHOLDER, TEXT, TIME
 
@@ -158,7 +158,8 @@ def enrich_provenance(
 ) -> DataFrame:
     """Give rows that have a ``file_path`` their id and say when, where and by which run they were collected.
 
-    Ids are random, because identical lines are separate requests.
+    Ids are random, because identical lines are separate requests. Call this after the last shuffle before the write:
+    a repeated map task might give the same ids to other rows.
     """
     return rows.withColumns(
         {

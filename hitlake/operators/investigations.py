@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hitlake.functions import signatures
 from hitlake.functions.measures import request_count, time_span
+from hitlake.functions.text import passed
 from hitlake.functions.times import MINUTE, period_number
 from hitlake.operators.graphs import connected_components
 from hitlake.operators.joins import join_lookup, join_with_nulls
@@ -25,7 +26,7 @@ HIT_COLUMNS = {
 
 def findings(log: DataFrame) -> DataFrame:
     """One row per request and rule that it passes, from one scan. ``finding_no`` counts a request's rows from 0."""
-    rules = F.posexplode(signatures.passed(signatures.request_rules())).alias("finding_no", "rule")
+    rules = F.posexplode(passed(signatures.request_rules())).alias("finding_no", "rule")
     return log.select("tp_id", "tp_timestamp", "remote_addr", rules)
 
 
@@ -93,6 +94,37 @@ def auth_breakthroughs(log: DataFrame, min_failures: int = 10) -> DataFrame:
     )
 
 
+def targeted_accounts(log: DataFrame, min_clients: int = 3) -> DataFrame:
+    """User names that at least ``min_clients`` different clients failed to log in as.
+
+    An attack spread over many addresses stays under every per-client limit, but not under this one.
+    ``admitted_clients`` counts those of the clients that got in as that user from their first failure on.
+    """
+    attempts = (
+        log.where("remote_addr IS NOT NULL AND remote_user IS NOT NULL AND (status = 401 OR status BETWEEN 200 AND 299)")
+        .groupBy("remote_user", "remote_addr")
+        .agg(
+            F.expr("count_if(status = 401) AS failures"),
+            F.expr("min(tp_timestamp) FILTER (WHERE status = 401) AS first_failure"),
+            F.expr("max(tp_timestamp) FILTER (WHERE status = 401) AS last_failure"),
+            F.expr("max(tp_timestamp) FILTER (WHERE status != 401) AS last_success"),
+        )
+    )
+    return (
+        attempts.where("failures > 0")
+        .groupBy("remote_user")
+        .agg(
+            F.count("*").alias("client_count"),
+            F.sum("failures").alias("failed_attempts"),
+            F.min("first_failure").alias("first_failure"),
+            F.max("last_failure").alias("last_failure"),
+            F.expr("count_if(last_success >= first_failure) AS admitted_clients"),
+        )
+        .where(F.col("client_count") >= min_clients)
+        .orderBy(F.desc("client_count"))
+    )
+
+
 def attack_campaigns(log: DataFrame) -> DataFrame:
     """Group attacking clients into campaigns: sets connected by chains of shared attack URIs.
 

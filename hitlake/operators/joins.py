@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitlake.operators.shaping import estimated_bytes
 from hitlake.session import small_frame
 
 # A key with fewer rows than this is never worth splitting.
@@ -19,7 +20,7 @@ MAX_HOT_KEYS = 1000
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -91,6 +91,7 @@ def territory_activity(log: DataFrame, ranges: DataFrame) -> DataFrame:
     )
     located = (
         join_lookup(probes, _range_blocks(ranges), ["shift", "block"], spread_by=["day", "remote_addr"], how="left")
+        .where("narrowest IS NOT NULL OR shift = 0")
         .groupBy(*clients.columns)
         .agg(F.min("narrowest")["territory"].alias("territory"))
     )

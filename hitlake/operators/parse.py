@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitlake.formats import COMBINED, LinePattern, LogFormat
-from hitlake.functions.text import any_of
-from hitlake.operators.barriers import computed_once
+from hitlake.functions.text import any_of, passed
+from hitlake.operators.shaping import computed_once
 from hitlake.schema import LOG_COLUMNS
 from hitlake.session import set_defaults
 
@@ -71,6 +71,11 @@ def matches_format(formats: Iterable[LogFormat]) -> Column:
     return any_of((number == at) & F.rlike("line", F.lit(pattern.regex)) for at, pattern in enumerate(patterns))
 
 
+def matching_formats(formats: Iterable[LogFormat]) -> Column:
+    """The names of all the usable formats that a line matches, whichever it is configured with."""
+    return passed({each.name: F.rlike("line", F.lit(each.pattern().regex)) for each in formats if not each.problem})
+
+
 def format_name() -> Column:
     """The format that a line is configured with."""
     return F.coalesce("format_name", F.lit(COMBINED.name))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hitlake.functions.measures import FIRST_ERROR_STATUS, error_count, percentage, ranking
 from hitlake.functions.times import minute_of
+from hitlake.operators.shaping import sorted_after_one_scan
 
 LARGE_BYTES = 1_000_000
 
@@ -15,7 +16,7 @@ def failed_requests(log: DataFrame, min_status: int = FIRST_ERROR_STATUS) -> Dat
     """All requests that ended in a client or server error, latest first."""
     columns = ("tp_timestamp", "remote_addr", "status", "request_method", "request_uri", "server_protocol")
     failed = log.where(F.col("status") >= min_status)
-    return failed.select(*columns, "body_bytes_sent").orderBy(F.desc("tp_timestamp"))
+    return sorted_after_one_scan(failed.select(*columns, "body_bytes_sent"), F.desc("tp_timestamp"))
 
 
 def error_distribution(log: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def large_responses(log: DataFrame, min_bytes: int = LARGE_BYTES) -> DataFrame:
     """All requests whose response body exceeded ``min_bytes``, largest first."""
     columns = ("tp_timestamp", "remote_addr", "request_method", "request_uri", "body_bytes_sent")
     large = log.where(F.col("body_bytes_sent") > min_bytes)
-    return large.select(*columns, "http_referer", "http_user_agent").orderBy(F.desc("body_bytes_sent"))
+    return sorted_after_one_scan(large.select(*columns, "http_referer", "http_user_agent"), F.desc("body_bytes_sent"))
 
 
 def top_large_responses(log: DataFrame, min_bytes: int = LARGE_BYTES, k: int = 20) -> DataFrame:
@@ -42,7 +43,8 @@ def abnormal_sizes(log: DataFrame, high: int = 10_000_000, low: int = 100) -> Da
     """Responses above ``high`` bytes, and successful ones below ``low``, which may be stubs or truncated."""
     size = F.col("body_bytes_sent")
     abnormal = log.where((size > high) | ((F.col("status") == 200) & (size < low)))
-    return abnormal.select("request_uri", "remote_addr", size, "status", "tp_timestamp").orderBy(size.desc())
+    columns = ("request_uri", "remote_addr", "body_bytes_sent", "status", "tp_timestamp")
+    return sorted_after_one_scan(abnormal.select(*columns), size.desc())
 
 
 def error_spikes(log: DataFrame, min_requests: int = 100, min_rate: float = 20) -> DataFrame:

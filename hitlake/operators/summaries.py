@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import date, datetime, time, timedelta
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +17,10 @@ from hitlake.functions.measures import (
     total_bytes_sent,
 )
 from hitlake.functions.signatures import is_crawler, is_weakly_encrypted
-from hitlake.functions.times import day_of, hour_of, timestamp, week_of
+from hitlake.functions.times import day_of, hour_of, week_of
 from hitlake.operators.joins import join_with_nulls
 from hitlake.operators.quantiles import exact_quantile
+from hitlake.storage.scratch import temporary_folder
 from hitlake.storage.table import StoredTable
 
 
@@ -64,6 +65,7 @@ class HourlyRollup:
     weeks that it touches, however late its requests are.
     """
 
+    INPUTS = ("tp_timestamp", "host", "status", "body_bytes_sent", "request_time")
     _SUMS = ("request_count", "error_count", "total_bytes_sent", "timed_requests", "total_time", "deliveries")
     _SCHEMA = (
         "week date, hour timestamp_ntz, host string, request_count bigint, error_count bigint, "
@@ -104,9 +106,13 @@ class HourlyRollup:
         )
 
 
-def weekly_deliveries(log: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """The log in the order in which it was collected: each Monday with the rows ingested in its week."""
-    ingested = F.col("tp_ingest_timestamp")
-    for (monday,) in sorted(log.select(week_of("tp_ingest_timestamp")).distinct().collect()):
-        start = datetime.combine(monday, time())
-        yield monday, log.where((ingested >= timestamp(start)) & (ingested < timestamp(start + timedelta(weeks=1))))
+@contextmanager
+def weekly_deliveries(log: DataFrame) -> Iterator[list[tuple[str, DataFrame]]]:
+    """For a ``with`` block: the log in order of collection, as each Monday with the rows ingested in its week.
+
+    One pass divides the log by week, so that reading a delivery reads no other.
+    """
+    with temporary_folder(log.sparkSession, "deliveries") as folder:
+        log.withColumn("week", week_of("tp_ingest_timestamp")).write.partitionBy("week").parquet(f"{folder.uri}/log")
+        reader = log.sparkSession.read.schema(log.schema)
+        yield [(name.partition("=")[2], reader.parquet(f"{folder.uri}/{name}")) for name in folder.names("log/week=*")]

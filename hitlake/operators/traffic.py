@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hitlake.functions.measures import percentage, ranking, request_count, total_bytes_sent
 from hitlake.functions.signatures import browser_family, is_crawler
 from hitlake.functions.times import day_of, hour_of
-from hitlake.operators.barriers import where_computed
+from hitlake.operators.shaping import where_computed
 from hitlake.operators.joins import join_with_nulls
 
 

@@ -20,13 +20,11 @@ from hitlake.collection import audits
 from hitlake.collection.collector import Collector
 from hitlake.config import Config, partitions_from_table
 from hitlake.functions.measures import time_span, total_bytes_sent
-from hitlake.functions.text import any_of
 from hitlake.functions.times import timestamp
 from hitlake.operators.traffic import request_summary
 from hitlake.schema import LOG_COLUMNS
-from hitlake.sources.bundles import restore_files, restored_locations
+from hitlake.sources.bundles import below_folders_of, restore_files, restored_locations
 from hitlake.sources.dataset import read_config, read_log, read_table
-from hitlake.sources.files import root_folders
 from hitlake.storage.requests import TABLE_NAME
 from hitlake.storage.scratch import temporary_folder, work_folder
 
@@ -61,8 +59,7 @@ def landing(spark: SparkSession, data_dir: str, only: str | None = None) -> Iter
     """An empty landing for the files of all partitions, or of one. The table outlives the block; the folder does not."""
     config = read_config(spark, data_dir)
     partitions = config.partitions if only is None else [config.partition(only)]
-    folders = root_folders(partition.source for partition in partitions)
-    files = read_table(spark, data_dir, "log_files").where(any_of(F.col("file_path").startswith(f) for f in folders))
+    files = below_folders_of([partition.source for partition in partitions], read_table(spark, data_dir, "log_files"))
     with temporary_folder(spark, "landing") as folder:
         mounted = replace(config, locations=restored_locations(folder.uri))
         yield Landing(mounted, files, folder.uri, work_folder(spark, "requests"))

@@ -5,13 +5,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hitlake.collection import audits
+from hitlake.formats import COMBINED
 from hitlake.operators import enrich, parse
+from hitlake.operators.shaping import on_all_cores
+from hitlake.schema import LOG_COLUMNS
 from hitlake.sources.dataset import read_formats, read_table
 from hitlake.storage.scratch import work_folder
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(parse.non_blank(read_table(spark, data_dir, "log_lines")))
+
+
 def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse.parse_mixed(parse.non_blank(read_table(spark, data_dir, "log_lines")), read_formats(spark, data_dir))
+    return parse.parse_mixed(_lines(spark, data_dir), read_formats(spark, data_dir))
+
+
+def _lines_in(spark: SparkSession, data_dir: str, format_name: str) -> DataFrame:
+    return _lines(spark, data_dir).where(parse.format_name() == format_name).select("line_id", "line")
+
+
+def _definition(spark: SparkSession, data_dir: str, format_name: str) -> str:
+    return {log_format.name: log_format.layout for log_format in read_formats(spark, data_dir)}[format_name]
+
+
+def parse_combined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines in the default layout, with a text column for each of its ten raw fields."""
+    return parse.parse_combined(_lines_in(spark, data_dir, COMBINED.name)).drop("line", "other_fields")
+
+
+def parse_layout(spark: SparkSession, data_dir: str, format_name: str = "proxy") -> DataFrame:
+    """The lines in one custom layout, with a text column for each log column that it fills."""
+    layout = _definition(spark, data_dir, format_name)
+    return parse.parse_layout(_lines_in(spark, data_dir, format_name), layout).drop("line", "other_fields")
+
+
+def parse_regex(spark: SparkSession, data_dir: str, format_name: str = "balancer") -> DataFrame:
+    """The lines in one regex format, with a text column for each log column that its groups fill."""
+    pattern = _definition(spark, data_dir, format_name)
+    return parse.parse_regex(_lines_in(spark, data_dir, format_name), pattern).drop("line", "other_fields")
+
+
+def parse_request_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Method, URI and protocol of the lines in the default layout; short request lines leave the last ones null."""
+    return parse.parse_request_line(_lines_in(spark, data_dir, COMBINED.name), COMBINED.layout).drop("line")
+
+
+def typed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each matching line with all log columns in their types; what is absent, ``-`` or malformed is null."""
+    return enrich.typed_columns(_parsed_lines(spark, data_dir).where("matched")).selectExpr("line_id", *LOG_COLUMNS.names)
 
 
 def parse_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +84,9 @@ def enrich_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each configured format with its faults, and how many of its lines it matches."""
-    return audits.validate_formats(read_table(spark, data_dir, "log_lines"), read_formats(spark, data_dir))
+    return audits.validate_formats(_lines(spark, data_dir), read_formats(spark, data_dir))
 
 
 def detect_source_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """The format that fits each live file best, which exposes files configured with the wrong one."""
-    return audits.detect_source_format(read_table(spark, data_dir, "log_lines"), read_formats(spark, data_dir))
+    return audits.detect_source_format(_lines(spark, data_dir), read_formats(spark, data_dir))

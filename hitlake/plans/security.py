@@ -203,6 +203,25 @@ def auth_breakthroughs(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigations.auth_breakthroughs(read_log(spark, data_dir))
 
 
+TARGETED_ACCOUNTS_SQL = """
+WITH failures AS (
+    SELECT remote_user, remote_addr, tp_timestamp AS t,
+           EXISTS (FROM access_log AS later
+                   WHERE later.status BETWEEN 200 AND 299 AND later.remote_user = failed.remote_user
+                     AND later.remote_addr = failed.remote_addr AND later.tp_timestamp >= failed.tp_timestamp) AS got_in
+    FROM access_log AS failed WHERE status = 401 AND remote_user IS NOT NULL AND remote_addr IS NOT NULL
+)
+SELECT remote_user, count(DISTINCT remote_addr) AS client_count, count(*) AS failed_attempts, min(t) AS first_failure,
+       max(t) AS last_failure, count(DISTINCT remote_addr) FILTER (got_in) AS admitted_clients
+FROM failures GROUP BY ALL HAVING client_count >= 3
+"""
+
+
+def targeted_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User names that several different clients failed to log in as."""
+    return investigations.targeted_accounts(read_log(spark, data_dir))
+
+
 def attack_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attacking clients, grouped into campaigns through chains of shared attack URIs."""
     return investigations.attack_campaigns(read_log(spark, data_dir))

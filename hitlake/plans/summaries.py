@@ -47,9 +47,10 @@ def hourly_rollup_upsert(spark: SparkSession, data_dir: str, root: str | None =
     The last delivery is then sent once more, as a sender does that missed the acknowledgement; it changes nothing.
     """
     rollup = summaries.HourlyRollup(spark, root or work_folder(spark, "hourly-rollup"))
-    deliveries = list(summaries.weekly_deliveries(read_log(spark, data_dir)))
-    for monday, requests in deliveries + deliveries[-1:]:
-        rollup.merge(requests, delivery=monday.isoformat())
+    log = read_log(spark, data_dir).select("tp_ingest_timestamp", *rollup.INPUTS)
+    with summaries.weekly_deliveries(log) as deliveries:
+        for monday, requests in deliveries + deliveries[-1:]:
+            rollup.merge(requests, delivery=monday)
     return rollup.read()
 
 

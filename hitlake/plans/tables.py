@@ -41,8 +41,9 @@ def inspect_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log week by week as it was collected, merge the small files, and count rows and files per day."""
     table = RequestTable(spark, work_folder(spark, "requests"))
-    for _, requests in weekly_deliveries(read_log(spark, data_dir)):
-        table.append(requests)
+    with weekly_deliveries(read_log(spark, data_dir)) as deliveries:
+        for _, requests in deliveries:
+            table.append(requests)
     before = table.file_counts().withColumnRenamed("files", "files_before")
     table.compact()
     after = table.file_counts().withColumnRenamed("files", "files_after")

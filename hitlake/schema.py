@@ -98,9 +98,9 @@ COMMON_COLUMNS = _described(
 
 REQUESTS = StructType(COMMON_COLUMNS.fields + LOG_COLUMNS.fields)
 
-DAMAGED_FILES = StructType(
-    [COMMON_COLUMNS[name] for name in ("tp_partition", "tp_source_location", "tp_ingest_timestamp", "tp_run")]
-)
+_ORIGIN = ("tp_partition", "tp_index", "tp_source_location", "tp_ingest_timestamp", "tp_run")
+
+DAMAGED_FILES = StructType([COMMON_COLUMNS[name] for name in _ORIGIN])
 
 REJECTED_LINES = StructType(
     [

@@ -3,23 +3,35 @@
 from __future__ import annotations
 
 import io
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hitlake.config import Locations
+from hitlake.config import DIRECT, Locations, Source
+from hitlake.functions.text import any_of
 from hitlake.sources import tasks
-from hitlake.sources.files import block_lines, clean_lines, file_systems
+from hitlake.sources.files import block_lines, clean_lines, file_systems, root_folders
 
 
-def bundled_lines(files: DataFrame) -> DataFrame:
-    """Replace the ``content`` of each file by its lines, under the same rules as for files in folders."""
+def bundled_lines(files: DataFrame, rebalance: bool = True) -> DataFrame:
+    """Replace the ``content`` of each file by its lines, under the same rules as for files in folders.
+
+    ``rebalance`` deals the text out in blocks, so that many tasks share the work on one large file.
+    """
     kept = files.drop("content").schema
 
     def unpack(name: str, content: bytes, *values):
         return ((*values, block) for block in tasks.text_blocks(io.BytesIO(content), name, 0, len(content)))
 
     contents = files.selectExpr("file_path AS _name", "content", *kept.names)
-    return clean_lines(block_lines(tasks.expand_rows(contents, unpack, f"{kept.toNullable().toDDL()}, block binary")))
+    blocks = tasks.expand_rows(contents, unpack, f"{kept.toNullable().toDDL()}, block binary")
+    return clean_lines(block_lines(blocks.hint("rebalance") if rebalance else blocks))
+
+
+def below_folders_of(sources: Iterable[Source], files: DataFrame) -> DataFrame:
+    """The bundled files in the sources' folders, selected or not. Parquet can skip the others by their path."""
+    return files.where(any_of(F.startswith("file_path", F.lit(folder)) for folder in root_folders(sources)))
 
 
 def restored_locations(folder: str) -> Locations:
@@ -30,7 +42,7 @@ def restored_locations(folder: str) -> Locations:
 def restore_files(files: DataFrame, folder: str) -> None:
     """Write bundled files out as real ones under a shared ``folder``, given as a full URI."""
     mounts = restored_locations(folder).mounts
-    systems = file_systems(files.sparkSession, Locations())
+    systems = file_systems(files.sparkSession, DIRECT)
 
     def restore(file_path: str, content: bytes):
         prefix = next((prefix for prefix in mounts if file_path.startswith(prefix)), None)

@@ -16,8 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlake.config import ANY_TEXT, Locations, Partition, Source
-from hitlake.functions.signatures import passed
+from hitlake.config import ANY_TEXT, DIRECT, Locations, Partition, Source
+from hitlake.functions.text import passed
 from hitlake.session import compact_listing, small_frame
 from hitlake.sources import tasks
 from hitlake.storage.folder import Folder
@@ -123,13 +123,15 @@ def _read_in_tasks(spark: SparkSession, spans: Sequence[Span], locations: Locati
     task_count = min(len(splits), math.ceil(sum(span.stop - span.start for span in spans) / SPLIT_BYTES))
     if task_count > spark.sparkContext.defaultParallelism:
         work = work.repartition(task_count)
-    return block_lines(tasks.expand_rows(work, read, "uri string, start bigint, stop bigint, block binary"))
+    blocks = tasks.expand_rows(work, read, "uri string, start bigint, stop bigint, block binary")
+    # An archive can only be unpacked by one task, but its blocks can be parsed by many.
+    return block_lines(blocks.hint("rebalance"))
 
 
 def block_lines(blocks: DataFrame) -> DataFrame:
-    """Replace each ``block`` by its lines. Blocks are dealt out first, so that many tasks share one large archive."""
+    """Replace each ``block`` of text by its lines, and a null block by a null line."""
     lines = F.expr(r"explode_outer(split(make_valid_utf8(CAST(block AS STRING)), '\n'))")
-    return blocks.hint("rebalance").withColumn("line", lines).drop("block")
+    return blocks.withColumn("line", lines).drop("block")
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -139,9 +141,8 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return lines.where(r"line IS NULL OR line NOT IN ('', '\r')").withColumn("line", F.expr(cleaned))
 
 
-def scan_source(spark: SparkSession, source: Source, locations: Locations | None = None) -> DataFrame:
+def scan_source(spark: SparkSession, source: Source, locations: Locations = DIRECT) -> DataFrame:
     """``file_path`` and ``line`` for every line of a source's files, plain and archived alike."""
-    locations = locations or Locations()
     files = list_files(spark, [source], locations).where(F.col("file_path").rlike(source.path_regex()))
 
     def scan(portion: Sequence) -> DataFrame:
@@ -153,33 +154,33 @@ def scan_source(spark: SparkSession, source: Source, locations: Locations | None
     return reduce(DataFrame.unionByName, [scan(portion) for portion in portions] or [scan([])])
 
 
-def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+def scan_lines(spark: SparkSession, folder: str, locations: Locations = DIRECT) -> DataFrame:
     """The lines of all files below a folder."""
-    return scan_multi_path(spark, [folder])
+    return scan_multi_path(spark, [folder], locations)
 
 
-def scan_multi_path(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+def scan_multi_path(spark: SparkSession, folders: Sequence[str], locations: Locations = DIRECT) -> DataFrame:
     """The lines of all files below several folders. A file below two of them counts once."""
-    return scan_source(spark, Source.folders(folders))
+    return scan_source(spark, Source.folders(folders), locations)
 
 
-def scan_file_layout(spark: SparkSession, folders: Sequence[str], file_layout: str) -> DataFrame:
+def scan_file_layout(
+    spark: SparkSession, folders: Sequence[str], file_layout: str, locations: Locations = DIRECT
+) -> DataFrame:
     """The lines of the files whose path below a folder fits a pattern such as ``%{DATA}.log``."""
-    return scan_source(spark, Source.folders(folders, file_layout))
+    return scan_source(spark, Source.folders(folders, file_layout), locations)
 
 
-def scan_gzip(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+def scan_gzip(spark: SparkSession, folders: Sequence[str], locations: Locations = DIRECT) -> DataFrame:
     """The lines of all members of the gzip files below some folders."""
-    return scan_file_layout(spark, folders, f"{ANY_TEXT}.gz")
+    return scan_file_layout(spark, folders, f"{ANY_TEXT}.gz", locations)
 
 
-def scan_zip(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+def scan_zip(spark: SparkSession, folders: Sequence[str], locations: Locations = DIRECT) -> DataFrame:
     """The lines of all members of the ZIP archives below some folders."""
-    return scan_file_layout(spark, folders, f"{ANY_TEXT}.zip")
+    return scan_file_layout(spark, folders, f"{ANY_TEXT}.zip", locations)
 
 
-def scan_object_store(
-    spark: SparkSession, bucket: str, prefix: str = "", locations: Locations | None = None
-) -> DataFrame:
+def scan_object_store(spark: SparkSession, bucket: str, prefix: str = "", locations: Locations = DIRECT) -> DataFrame:
     """The lines of the objects under a key prefix. ``locations`` can supply credentials or another store."""
     return scan_source(spark, Source.bucket(bucket, prefix), locations)

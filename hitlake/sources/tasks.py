@@ -6,6 +6,7 @@ value, so it imports nothing else of this package.
 
 from __future__ import annotations
 
+import codecs
 import gzip
 import hashlib
 import io
@@ -127,7 +128,7 @@ def text_blocks(stream: BinaryIO, name: str, start: int, stop: int) -> Iterator[
     if not name.endswith(ARCHIVE_SUFFIXES):
         first, end = _line_start(stream, start), _line_start(stream, stop)
         stream.seek(first)
-        yield from _whole_lines(stream, end - first)
+        yield from _whole_lines(stream, end - first, is_start=first == 0)
         return
     held, size = [], 0
     try:
@@ -152,10 +153,13 @@ def _unpacked(stream: BinaryIO, name: str) -> Iterator[bytes]:
                 yield from _whole_lines(content)
 
 
-def _whole_lines(stream: BinaryIO, length: int = sys.maxsize) -> Iterator[bytes]:
+def _whole_lines(stream: BinaryIO, length: int = sys.maxsize, is_start: bool = True) -> Iterator[bytes]:
+    """Like Spark's text reader, this drops a byte order mark at the start of a file."""
     unfinished: list[bytes] = []
     while chunk := stream.read(min(BLOCK_BYTES, length)):
         length -= len(chunk)
+        if is_start:
+            chunk, is_start = chunk.removeprefix(codecs.BOM_UTF8), False
         finished, line_end, rest = chunk.rpartition(b"\n")
         if line_end:
             yield b"".join([*unfinished, finished])

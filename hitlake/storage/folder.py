@@ -25,10 +25,6 @@ class Folder:
         found = self._fs.globStatus(self._path_class(f"{escape_glob(self.uri)}/{pattern}"))
         return sorted(status.getPath().toString().removeprefix(f"{self.uri}/") for status in found or ())
 
-    def sizes(self, name: str) -> list[int]:
-        """The length of each file in a subfolder."""
-        return [status.getLen() for status in self._fs.listStatus(self._path(name))]
-
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 

@@ -10,17 +10,19 @@ import re
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from hitlake.functions.times import day_of
 from hitlake.schema import DAMAGED_FILES, LOG_COLUMNS, LONG, REJECTED_LINES, REQUESTS, TEXT, TIME
-from hitlake.session import small_frame
-from hitlake.storage.table import StoredTable, partition_of
+from hitlake.session import small_frame, using_settings
+from hitlake.storage.table import StoredTable
 
 TABLE_NAME = "access_log"
 SMALL_FILE_BYTES = 32 << 20
+# Requests take about five times the room in a shuffle that they do in Parquet, so this makes files of some 100 MB.
+_LARGE_FILES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m"}
 
 # Each row says: of this generation of the file, the bytes before ``stop`` are collected for the times in the range.
 PROGRESS = StructType(
@@ -41,6 +43,7 @@ _SCHEMAS = {"requests": REQUESTS, "rejected": REJECTED_LINES, "damaged": DAMAGED
 # A partition or index with any other name, the empty one for example, gets a folder named ~ and its hex digits.
 _PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9_.-]*"
 _NAMED_LEVELS = ("tp_partition", "tp_index")
+_LEVELS = (*_NAMED_LEVELS, "tp_date")
 
 
 class RequestTable:
@@ -48,7 +51,7 @@ class RequestTable:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.stored = StoredTable(spark, root, REQUESTS, ("kind", *_NAMED_LEVELS, "tp_date"))
+        self.stored = StoredTable(spark, root, REQUESTS, ("kind", *_LEVELS))
 
     def requests(self) -> DataFrame:
         """All requests. Conditions on ``tp_partition``, ``tp_index`` and ``tp_date`` skip whole folders."""
@@ -82,9 +85,19 @@ class RequestTable:
         }
         return self.stored.stage(rows.withColumns(escaped), rebalance)
 
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Bring together the rows of each folder, so that they make few files; a large folder gets many tasks."""
+        return rows.hint("rebalance", *(level for level in self.stored.partition_by if level in rows.columns))
+
+    def stage_lines(self, lines: DataFrame) -> list[str]:
+        """Stage assessed lines that have a ``kind`` and their provenance, requests and rejects in one write."""
+        columns = {"kind", *REQUESTS.names, *REJECTED_LINES.names}
+        return self.stage(lines.selectExpr(*(name for name in lines.columns if name in columns)), rebalance=False)
+
     def append(self, log: DataFrame) -> None:
-        """Add requests. ``tp_date`` is derived, and other columns that ``log`` lacks are null."""
-        requests = log.withColumn("tp_date", day_of()).to(REQUESTS)
+        """Add requests. ``tp_date`` is derived, and other columns that ``log`` lacks read as null."""
+        dated = log.withColumn("tp_date", day_of())
+        requests = dated.to(StructType([field for field in REQUESTS if field.name in dated.columns]))
         self.stored.publish(self.stage(requests.withColumn("kind", F.lit("requests"))))
 
     def sql(self, query: str, name: str = TABLE_NAME) -> DataFrame:
@@ -120,8 +133,8 @@ class RequestTable:
 
     def file_counts(self) -> DataFrame:
         """How many data ``files`` hold the requests of each partition and date."""
-        located = self.requests().select("tp_partition", "tp_date", F.input_file_name().alias("file"))
-        return located.groupBy("tp_partition", "tp_date").agg(F.count_distinct("file").alias("files"))
+        files = _with_real_names(self.stored.files(self.folders("requests")))
+        return files.groupBy("tp_partition", day_of("tp_date").alias("tp_date")).agg(F.count("*").alias("files"))
 
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
         """Merge the small files that repeated collections and late rows leave behind. No row changes.
@@ -130,54 +143,56 @@ class RequestTable:
         the very end, so a compaction that stops midway changes nothing.
         """
         added, replaced = [], []
-        for kind in _SCHEMAS:
-            if fragments := self._fragments(kind, small_file_bytes):
-                rows = self.stored.read(fragments, _SCHEMAS[kind])
-                absent = {level: F.lit(None).cast("string") for level in self.stored.partition_by}
-                levels = {level: value for level, value in absent.items() if level not in rows.columns}
-                added += self.stored.stage(rows.withColumns({**levels, "kind": F.lit(kind)}))
+        for kind, schema in _SCHEMAS.items():
+            if fragments := self._fragments(self.folders(kind), small_file_bytes):
+                absent = [f"CAST(NULL AS STRING) AS {level}" for level in _LEVELS if level not in schema.names]
+                rows = self.stored.read(fragments, schema).selectExpr("*", f"'{kind}' AS kind", *absent)
+                with using_settings(self.spark, _LARGE_FILES):
+                    added += self.stored.stage(rows)
                 replaced += fragments
         if replaced:
             self.stored.publish(added, replaced)
 
-    def _fragments(self, kind: str, small_file_bytes: int) -> list[str]:
+    def _fragments(self, folders: list[str], small_file_bytes: int) -> list[str]:
         """The folders of small files that have another small file to be merged with."""
-        by_partition: dict[str, dict[str, int]] = {}
-        for folder in self.folders(kind):
-            files, size = self.stored.measure(folder)
-            if size < files * small_file_bytes:
-                by_partition.setdefault(partition_of(folder), {})[folder] = files
-        return [folder for counts in by_partition.values() if sum(counts.values()) > 1 for folder in counts]
+        if not folders:
+            return []
+        mergeable = (
+            self.stored.files(folders)
+            .groupBy(*_LEVELS, "folder")
+            .agg(F.count("*").alias("files"), F.avg("length").alias("mean_length"))
+            .where(F.col("mean_length") < small_file_bytes)
+            .withColumn("small_files", F.sum("files").over(Window.partitionBy(*_LEVELS)))
+            .where("small_files > 1")
+        )
+        return [row.folder for row in mergeable.select("folder").collect()]
 
     def _read(self, kind: str, partitions: Iterable[str] | None = None) -> DataFrame:
-        schema = _SCHEMAS[kind]
-        rows = self.stored.read(self.folders(kind, partitions), schema)
-        for level in set(_NAMED_LEVELS) & set(schema.names):
-            name = F.expr(f"IF(startswith({level}, '~'), CAST(unhex(substr({level}, 2)) AS STRING), {level})")
-            rows = rows.withColumn(level, name.alias(level, metadata=schema[level].metadata))
-        return rows
+        return _with_real_names(self.stored.read(self.folders(kind, partitions), _SCHEMAS[kind]))
+
+
+def _with_real_names(rows: DataFrame) -> DataFrame:
+    """Undo the escaping of folder names, and give the columns that come from them their descriptions back."""
+    for level in (level for level in _LEVELS if level in rows.columns):
+        real = f"IF(startswith({level}, '~'), CAST(unhex(substr({level}, 2)) AS STRING), {level})"
+        value = F.expr(real if level in _NAMED_LEVELS else level)
+        rows = rows.withColumn(level, value.alias(level, metadata=REQUESTS[level].metadata))
+    return rows
 
 
 def _folder_name(name: str) -> str:
     return name if re.fullmatch(_PLAIN_NAME, name) else "~" + name.encode().hex().upper()
 
 
-def sorted_by_kind(assessed: DataFrame) -> DataFrame:
-    """Shape assessed lines for ``RequestTable.stage``, so that one write stores requests and rejects.
+def with_kind(assessed: DataFrame) -> DataFrame:
+    """Give each assessed line the ``kind`` of folder that it belongs in. A null ``line`` is a damaged archive.
 
-    A null ``line`` stands for a damaged archive.
+    Requests shed their text here, so that it is neither shuffled nor stored.
     """
-    only_for_requests = {"tp_index", "tp_date"}
-    only_for_rejects = [name for name in REJECTED_LINES.names if name not in REQUESTS.names]
-
-    def request_column(field: StructField) -> str:
-        if field.name not in assessed.columns:
-            return f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}"
-        return f"IF(reason IS NULL, {field.name}, NULL) AS {field.name}" if field.name in only_for_requests else field.name
-
+    only_for_rejects = ("line", "missing_fields", "invalid_fields")
     return assessed.selectExpr(
         "CASE WHEN line IS NULL THEN 'damaged' WHEN reason IS NULL THEN 'requests' ELSE 'rejected' END AS kind",
-        *map(request_column, REQUESTS),
+        f"* EXCEPT ({', '.join(only_for_rejects)})",
         *(f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in only_for_rejects),
     )
 

@@ -21,7 +21,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hitlake.session import compact_listing, using_settings
+from hitlake.session import compact_listing, small_frame, using_settings
 from hitlake.storage.folder import Folder, escape_glob
 
 # Opening a file costs more than writing a few rows, so even a small write should keep all cores busy.
@@ -57,12 +57,24 @@ class StoredTable:
     def read(self, folders: Sequence[str] | None = None, schema: StructType | None = None) -> DataFrame:
         """The rows of the table, or of some of its folders."""
         schema = schema or self.schema
-        paths = [escape_glob(f"{self._root.uri}/{name}") for name in (self.folders() if folders is None else folders)]
-        with compact_listing(self.spark):
-            reader = self.spark.read.schema(schema)
-            rows = reader.option("basePath", self._root.uri).parquet(*paths) if paths else reader.parquet()
+        rows = self._load("parquet", schema, self.folders() if folders is None else folders)
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
+    def files(self, folders: Sequence[str]) -> DataFrame:
+        """The ``folder``, ``length`` and partition values, as text, of each data file. No file is opened."""
+        levels = ", ".join(f"`{column}` string" for column in self.partition_by)
+        schema = f"path string, modificationTime timestamp_ltz, length bigint, content binary, {levels}"
+        depth = len(self.partition_by) + 1
+        folder = f"substring_index(substring_index(path, '/', -{depth + 1}), '/', {depth}) AS folder"
+        return self._load("binaryFile", schema, folders).selectExpr(folder, "length", *self.partition_by)
+
+    def _load(self, file_format: str, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], schema)
+        paths = [escape_glob(f"{self._root.uri}/{folder}") for folder in folders]
+        with compact_listing(self.spark):
+            return self.spark.read.load(paths, file_format, schema, basePath=self._root.uri)
+
     def stage(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
         """Write rows where no reader sees them yet, and return their folders.
 
@@ -112,11 +124,6 @@ class StoredTable:
         finally:
             changes.unpersist()
 
-    def measure(self, folder: str) -> tuple[int, int]:
-        """The number of data files in a folder and their bytes."""
-        sizes = self._root.sizes(folder)
-        return len(sizes), sum(sizes)
-
     def unused_folders(self) -> list[str]:
         """Locations of replaced or never published data, for a retention job to remove while no writer is running."""
         return [f"{self._root.uri}/{name}" for name in sorted(set(self._written("load=*")) - set(self.folders()))]

@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hitlake.formats import LogFormat
 from hitlake.functions import signatures
+from hitlake.functions.text import passed
 from hitlake.functions.times import as_instant
 from hitlake.operators.enrich import accepted_rows, assess_lines, enrich_provenance
 from hitlake.operators.parse import non_blank
-from hitlake.storage.requests import RequestTable, sorted_by_kind
+from hitlake.storage.requests import RequestTable, with_kind
 from hitlake.streaming.sinks import AVAILABLE_NOW, Trigger, append_alerts, once_per_batch, read_alerts, start
 
 _ALERTS = "line_id bigint, rule string, tp_timestamp timestamp_ntz, remote_addr string, request_uri string, status int"
@@ -32,8 +33,9 @@ def collect_lines(
     table = collected_table(lines.sparkSession, root)
 
     def write(new_lines: DataFrame, /, **notes) -> None:
-        rows = enrich_provenance(assess_lines(new_lines, formats), partition, source_type="feed", run=notes["batch"])
-        table.stored.publish(table.stage(sorted_by_kind(rows)), **notes)
+        rows = table.rebalanced(with_kind(assess_lines(new_lines, formats)))
+        rows = enrich_provenance(rows, partition, source_type="feed", run=notes["batch"])
+        table.stored.publish(table.stage_lines(rows), **notes)
 
     unseen = _first_deliveries(non_blank(lines), ["line_id"], lateness)
     return start(unseen.writeStream.foreachBatch(once_per_batch(table.stored, write)), root, trigger)
@@ -53,7 +55,7 @@ def raise_threat_alerts(
 ) -> StreamingQuery:
     """Store one alert per line and URI rule that it passes. Only alerts enter the state, not harmless lines."""
     requests = accepted_rows(assess_lines(lines, formats))
-    rule = F.explode(signatures.passed(signatures.uri_rules())).alias("rule")
+    rule = F.explode(passed(signatures.uri_rules())).alias("rule")
     alerts = requests.select("line_id", rule, "tp_timestamp", "remote_addr", "request_uri", "status", "read_at")
     return append_alerts(_first_deliveries(alerts, ["line_id", "rule"], lateness).drop("read_at"), root, trigger)
 

@@ -16,18 +16,22 @@ from hitlake.storage.table import StoredTable
 Trigger = Mapping[str, Any]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
-# State lives in RocksDB, so that it may outgrow memory, and each batch uploads only its changes.
+# State lives in RocksDB, one store per partition, so that it may outgrow memory. Each batch uploads only its changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
 def start(writer: DataStreamWriter, root: str, trigger: Trigger) -> StreamingQuery:
-    with using_settings(SparkSession.active(), _STATE_SETTINGS):
+    """Start a query. Unless the session says otherwise, its state gets one partition per core."""
+    spark = SparkSession.active()
+    partitions = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    with using_settings(spark, {**_STATE_SETTINGS, **partitions}):
         return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
 
 

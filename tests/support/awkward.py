@@ -112,6 +112,11 @@ def _requests(rng: random.Random):
             "upstream_status": rng.choice([None, 200, 499, 500, 502, 504]),
             "upstream_response_time": rng.choice([None, 0.0, 0.25, rng.uniform(-1, 30)]),
             "request_time": rng.choice([None, 0.0, -0.0, 1.0, 1 + rng.random() / 1e6, rng.expovariate(1)]),
+            "upstream_connect_time": rng.choice([None, 0.0, 0.125]),
+            "upstream_header_time": rng.choice([None, 0.0, 0.25]),
+            "connection_requests": rng.choice([None, 0, 1, 1, 7]),
+            "pipe": rng.choice([None, "p", "."]),
+            "gzip_ratio": rng.choice([None, 0.0, 0.5, 3.25]),
             "ssl_protocol": rng.choice([None, "", "TLSv1", "tlsv1", "TLSv1.3", "SSLv3"]),
             "ssl_cipher": rng.choice([None, "", "RC4"]),
         }

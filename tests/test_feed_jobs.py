@@ -2,8 +2,10 @@
 
 from datetime import timedelta
 
+import pytest
+
 from hitlake.plans import feeds, streams
-from tests.support.brute_force import Dataset, grouped, problem, uri_rules
+from tests.support.brute_force import TYPES, Dataset, grouped, problem, uri_rules
 from tests.support.frames import assert_rows
 
 
@@ -15,6 +17,30 @@ def test_raw_fields(spark, data_dir):
     assert_rows(feeds.parse_raw_fields(spark, data_dir), Dataset(data_dir).feed)
 
 
+@pytest.mark.parametrize(
+    ("job", "format_name"),
+    [
+        (feeds.parse_combined, "combined"),
+        (feeds.parse_request_line, "combined"),
+        (feeds.parse_layout, "proxy"),
+        (feeds.parse_regex, "balancer"),
+    ],
+)
+def test_raw_columns_of_one_format(spark, data_dir, job, format_name):
+    lines = [row for row in Dataset(data_dir).feed if (row["format_name"] or "combined") == format_name]
+    expected = [{**row, **dict.fromkeys(TYPES), **dict(text.split("=", 1) for text in row["fields"] or [])} for row in lines]
+    assert_rows(job(spark, data_dir), expected)
+
+
+def test_typed_columns(spark, data_dir):
+    def as_written(row):
+        text = dict(field.split("=", 1) for field in row["fields"]).get("time_local", "-")
+        return None if text == "-" else text
+
+    expected = [{**row, "time_local": as_written(row)} for row in Dataset(data_dir).feed if row["matched"]]
+    assert_rows(feeds.typed_columns(spark, data_dir), expected)
+
+
 def test_event_time(spark, data_dir):
     expected = [
         {**row, "lag_millis": row["tp_timestamp"] and (row["read_at"] - row["tp_timestamp"]) // timedelta(milliseconds=1)}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from hitlake.plans import health, security, streams, summaries, tables, traffic, usage
+from hitlake.plans import efficiency, health, security, streams, summaries, tables, traffic, usage
 from tests.support.frames import assert_rows, run_sql
 
 BATCH_JOBS = [
@@ -28,6 +28,10 @@ BATCH_JOBS = [
     (health.upstream_outages, health.UPSTREAM_OUTAGES_SQL),
     (health.source_silences, health.SOURCE_SILENCES_SQL),
     (health.traffic_anomalies, health.TRAFFIC_ANOMALIES_SQL),
+    (efficiency.latency_breakdown, efficiency.LATENCY_BREAKDOWN_SQL),
+    (efficiency.connection_reuse, efficiency.CONNECTION_REUSE_SQL),
+    (efficiency.compression_savings, efficiency.COMPRESSION_SAVINGS_SQL),
+    (efficiency.error_budget_burn, efficiency.ERROR_BUDGET_BURN_SQL),
     (security.security_threats, security.SECURITY_THREATS_SQL),
     (security.sql_injection, security.SQL_INJECTION_SQL),
     (security.directory_traversal, security.DIRECTORY_TRAVERSAL_SQL),
@@ -40,6 +44,7 @@ BATCH_JOBS = [
     (security.ip_range_activity, security.IP_RANGE_ACTIVITY_SQL),
     (security.client_threat_profile, security.CLIENT_THREAT_PROFILE_SQL),
     (security.auth_breakthroughs, security.AUTH_BREAKTHROUGHS_SQL),
+    (security.targeted_accounts, security.TARGETED_ACCOUNTS_SQL),
     (security.watchlist_hits, security.WATCHLIST_HITS_SQL),
     (security.territory_activity, security.TERRITORY_ACTIVITY_SQL),
     (usage.client_sessions, usage.CLIENT_SESSIONS_SQL),
