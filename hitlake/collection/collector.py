@@ -16,10 +16,10 @@ from hitlake.collection.progress import ALL_TIME, Reading, TimeRange, examine_fi
 from hitlake.config import Config, Partition
 from hitlake.functions.measures import time_span, total_bytes_sent
 from hitlake.functions.text import any_of
-from hitlake.operators.shaping import where_computed
 from hitlake.operators.enrich import assess, enrich_provenance
 from hitlake.operators.parse import parse_mixed
 from hitlake.operators.selection import collect_filter
+from hitlake.operators.shaping import where_computed
 from hitlake.session import small_frame
 from hitlake.sources.files import FILES_PER_SCAN, file_systems, list_files, read_spans, selecting_partitions
 from hitlake.storage.requests import PROGRESS, SMALL_FILE_BYTES, RequestTable, with_kind
@@ -233,9 +233,7 @@ def collect_incremental(spark: SparkSession, config: Config, root: str, name: st
     """Collect what is new in one partition, and return just the requests that this run added."""
     collector = Collector(spark, config, root)
     collector.collect(name, live=live)
-    return collector.table.requests().where(
-        (F.col("tp_partition") == name) & (F.col("tp_run") == collector.table.stored.notes["runs"])
-    )
+    return collector.table.requests([name]).where(F.col("tp_run") == collector.table.stored.notes["runs"])
 
 
 def recollect(spark: SparkSession, config: Config, root: str, name: str, first_day: date, last_day: date) -> None:

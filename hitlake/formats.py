@@ -137,7 +137,7 @@ def _with_head_start(shape: str, following: str) -> str:
 
 def _expression_pattern(expression: str) -> LinePattern:
     body, fields = _java_dialect(expression)
-    # At the end of the line a back reference succeeds only for a group that matched empty text.
+    # At the end of the line a backreference succeeds only for a group that matched empty text.
     # The look-behind then captures one character as evidence.
     evidence = "".join(rf"(?:\k<f{n}>(?<=(?<e{n}>(?s:.)))|)" for n in range(len(fields)))
     captures = (Capture(field, f"${{f{n}}}", proof=f"${{f{n}}}${{e{n}}}") for n, field in enumerate(fields))

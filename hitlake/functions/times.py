@@ -15,7 +15,7 @@ MINUTE = 60
 HOUR = 3600
 MICROS_PER_SECOND = 1_000_000
 
-# A Monday midnight before every timestamp, so that dividing the time since then rounds down.
+# A Monday midnight before every timestamp, so that the time since then is never negative.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitlake.functions.uris import decode_printable
+from hitlake.operators.shaping import on_all_cores
 
 MAX_LABELS = 100
 FEATURE_COUNT = 1 << 14
@@ -61,8 +62,9 @@ def classify(log: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Each request's ``predicted_label`` with the model's ``confidence`` in it; both null without a model."""
     if model is None:
         return log.selectExpr("tp_id", "CAST(NULL AS STRING) AS predicted_label", "CAST(NULL AS DOUBLE) AS confidence")
-    predictions = model.transform(with_tokens(log.select("tp_id", *_INPUTS)))
-    return predictions.select("tp_id", "predicted_label", F.array_max(vector_to_array("probability")).alias("confidence"))
+    predictions = model.transform(with_tokens(on_all_cores(log.select("tp_id", *_INPUTS))))
+    confidence = F.round(F.array_max(vector_to_array("probability")), 4)
+    return predictions.select("tp_id", "predicted_label", confidence.alias("confidence"))
 
 
 def recall_per_label(predictions: DataFrame, labels: DataFrame) -> DataFrame:

@@ -47,7 +47,9 @@ def cluster_client_behaviour(
     summaries = (f"struct(avg({x}), stddev_pop({x}), min({x}) < max({x}))" for x in _COORDINATES)
     client_count, *scales = clients.selectExpr("count(*)", *summaries).first()
     standardized = [
-        (F.expr(x) - mean) / deviation for x, (mean, deviation, varies) in zip(_COORDINATES, scales, strict=True) if varies
+        (F.expr(coordinate) - mean) / deviation
+        for coordinate, (mean, deviation, varies) in zip(_COORDINATES, scales, strict=True)
+        if varies
     ]
     if not standardized:
         return clients.withColumn("cluster", F.lit(0))

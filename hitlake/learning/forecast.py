@@ -29,7 +29,8 @@ def forecast_hourly_traffic(log: DataFrame, start: datetime, weekly_decay: float
         .select(F.floor(offset / WEEK_HOURS).alias("week"), F.pmod(offset, F.lit(WEEK_HOURS)).alias("slot"), "count")
     )
     comparison = counts.groupBy("slot").agg(
-        F.expr("sum(IF(week = 0, count, 0)) AS actual_requests"), F.expr("sum(IF(week = -1, count, 0)) AS previous_week")
+        F.expr("sum(IF(week = 0, count, 0)) AS actual_requests"),
+        F.expr("sum(IF(week = -1, count, 0)) AS previous_week"),
     )
     return (
         log.sparkSession.range(WEEK_HOURS, numPartitions=1)
@@ -77,4 +78,4 @@ def _weekly_profile(history: DataFrame, weekly_decay: float) -> DataFrame:
     )
     deviation = F.col("usual") - expected
     trust = F.greatest(F.lit(0), 1 - F.try_divide(F.pow(2 * noise(expected), 2), F.pow(deviation, 2)))
-    return slots.select("slot", (expected + trust * deviation).alias("forecast_requests"))
+    return slots.select("slot", F.round(expected + trust * deviation, 3).alias("forecast_requests"))

@@ -18,7 +18,8 @@ def upstream_latency(log: DataFrame, p: float = 0.95, k: int = 20) -> DataFrame:
         request_count(), F.avg(time).alias("avg_response_time"), F.max(time).alias("max_response_time")
     )
     tails = exact_quantile(proxied, ["upstream_addr"], time, p, f"p{p * 100:g}_response_time".replace(".", "_"))
-    return backends.join(tails, "upstream_addr", "left").orderBy(*ranking("avg_response_time", "upstream_addr")).limit(k)
+    slowest_first = ranking("avg_response_time", "upstream_addr")
+    return backends.join(tails, "upstream_addr", "left").orderBy(*slowest_first).limit(k)
 
 
 def upstream_outages(log: DataFrame, min_requests: int = 5) -> DataFrame:

@@ -60,6 +60,7 @@ def compression_savings(log: DataFrame) -> DataFrame:
     The estimate assumes that the answers sent uncompressed would shrink like those that were compressed.
     """
     name = F.substring_index(uris.path_of(F.col("request_uri")), "/", -1)
+    saved_share = F.expr("try_divide(saved_bytes, saved_bytes + compressed_bytes)")
     return (
         log.where("status = 200 AND body_bytes_sent > 0")
         .withColumn("extension", uris.extension_of(name))
@@ -72,7 +73,7 @@ def compression_savings(log: DataFrame) -> DataFrame:
             F.expr("sum(IF(is_compressed, 0, body_bytes_sent)) AS uncompressed_bytes"),
             F.expr("sum(IF(is_compressed, body_bytes_sent * (gzip_ratio - 1), 0)) AS saved_bytes"),
         )
-        .selectExpr("*", "uncompressed_bytes * try_divide(saved_bytes, saved_bytes + compressed_bytes) AS savable_bytes")
+        .withColumn("savable_bytes", F.col("uncompressed_bytes") * saved_share)
     )
 
 
@@ -89,16 +90,15 @@ def error_budget_burn(
         request_count(), F.count_if(F.col("status") >= 500).alias("server_errors")
     )
     recent = Window.partitionBy("host").orderBy(period_number("hour", HOUR)).rangeBetween(1 - long_hours, 0)
-    allowed_per_million = round((1 - objective) * 1_000_000, 6)
+    allowed_per_million = 1e6 - objective * 1e6
 
     def burn(errors: Column, requests: Column) -> Column:
         return errors * 1e6 / (requests * allowed_per_million)
 
-    long_requests = F.sum("request_count").over(recent)
-    burns = hours.withColumns(
-        {
-            "hour_burn": burn(F.col("server_errors"), F.col("request_count")),
-            "long_burn": F.when(long_requests >= min_requests, burn(F.sum("server_errors").over(recent), long_requests)),
-        }
+    return (
+        hours.withColumn("long_requests", F.sum("request_count").over(recent))
+        .withColumn("hour_burn", burn(F.col("server_errors"), F.col("request_count")))
+        .withColumn("long_burn", burn(F.sum("server_errors").over(recent), F.col("long_requests")))
+        .where((F.least("hour_burn", "long_burn") > min_burn) & (F.col("long_requests") >= min_requests))
+        .drop("long_requests")
     )
-    return burns.where((F.col("hour_burn") > min_burn) & (F.col("long_burn") > min_burn))

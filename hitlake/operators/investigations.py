@@ -43,21 +43,25 @@ def client_threat_profile(log: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
+def _login_attempts(log: DataFrame) -> DataFrame:
+    """The requests of known clients that either ``failed`` to authenticate or succeeded as a named user."""
+    failed = signatures.is_failed_auth()
+    succeeded = F.col("status").between(200, 299) & F.isnotnull("remote_user")
+    attempts = log.where(F.isnotnull("remote_addr") & (failed | succeeded))
+    return attempts.select("remote_addr", "remote_user", "tp_timestamp", "tp_id", failed.alias("failed"))
+
+
 def auth_breakthroughs(log: DataFrame, min_failures: int = 10) -> DataFrame:
     """Successful logins that end a run of more than ``min_failures`` failed authentications by the same client.
 
     Every failure is assigned to the client's next success. That is looked for within the failure's own minute first,
     and then among one summary row per minute, so the attempts of a brute-forcing client are never sorted in one task.
     """
-    attempts = (
-        log.where("remote_addr IS NOT NULL AND (status = 401 OR status BETWEEN 200 AND 299 AND remote_user IS NOT NULL)")
-        .select("remote_addr", "remote_user", "tp_timestamp", "tp_id", signatures.is_failed_auth().alias("failed"))
-        .withColumns(
-            {
-                "minute": period_number("tp_timestamp", MINUTE),
-                "success": F.expr("IF(failed, NULL, struct(tp_timestamp, tp_id, remote_user))"),
-            }
-        )
+    attempts = _login_attempts(log).withColumns(
+        {
+            "minute": period_number("tp_timestamp", MINUTE),
+            "success": F.expr("IF(failed, NULL, struct(tp_timestamp, tp_id, remote_user))"),
+        }
     )
     so_far = (Window.unboundedPreceding, Window.currentRow)
     backwards_in_minute = Window.partitionBy("remote_addr", "minute").orderBy(F.desc("tp_timestamp"), F.desc("tp_id"))
@@ -101,13 +105,14 @@ def targeted_accounts(log: DataFrame, min_clients: int = 3) -> DataFrame:
     ``admitted_clients`` counts those of the clients that got in as that user from their first failure on.
     """
     attempts = (
-        log.where("remote_addr IS NOT NULL AND remote_user IS NOT NULL AND (status = 401 OR status BETWEEN 200 AND 299)")
+        _login_attempts(log)
+        .where("remote_user IS NOT NULL")
         .groupBy("remote_user", "remote_addr")
         .agg(
-            F.expr("count_if(status = 401) AS failures"),
-            F.expr("min(tp_timestamp) FILTER (WHERE status = 401) AS first_failure"),
-            F.expr("max(tp_timestamp) FILTER (WHERE status = 401) AS last_failure"),
-            F.expr("max(tp_timestamp) FILTER (WHERE status != 401) AS last_success"),
+            F.expr("count_if(failed) AS failures"),
+            F.expr("min(tp_timestamp) FILTER (WHERE failed) AS first_failure"),
+            F.expr("max(tp_timestamp) FILTER (WHERE failed) AS last_failure"),
+            F.expr("max(tp_timestamp) FILTER (WHERE NOT failed) AS last_success"),
         )
     )
     return (

@@ -67,11 +67,10 @@ def _sightings(log: DataFrame) -> DataFrame:
         for position, name in enumerate(names):
             is_repeat = " OR ".join(["false", *(f"lower_{name} = lower_{earlier}" for earlier in names[:position])])
             values.append(f"'{kind}', IF({is_repeat}, NULL, lower_{name})")
+    one_per_row = f"stack({len(values)}, {', '.join(values)}) AS (kind, needle)"
     return (
         log.withColumns({**lowered, "day": day_of()})
-        .selectExpr(
-            "tp_id", "tp_timestamp", "day", "remote_addr", f"stack({len(values)}, {', '.join(values)}) AS (kind, needle)"
-        )
+        .selectExpr("tp_id", "tp_timestamp", "day", "remote_addr", one_per_row)
         .where("needle IS NOT NULL")
     )
 

@@ -31,7 +31,7 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
 def sorted_after_one_scan(rows: DataFrame, order: Column) -> DataFrame:
     """Sort the few rows that a filter finds in a large table.
 
-    A sort reads its input twice, first to choose its ranges. Behind a shuffle that input is the few rows, not the table.
+    A sort reads its input twice, first to choose its ranges. Behind a shuffle, that input is just the few rows.
     """
     return rows.hint("rebalance").orderBy(order)
 

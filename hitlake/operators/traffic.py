@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from hitlake.functions.measures import percentage, ranking, request_count, total_bytes_sent
 from hitlake.functions.signatures import browser_family, is_crawler
 from hitlake.functions.times import day_of, hour_of
-from hitlake.operators.shaping import where_computed
 from hitlake.operators.joins import join_with_nulls
+from hitlake.operators.shaping import where_computed
 
 
 def request_summary(log: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def top_ips_by_requests(log: DataFrame, k: int = 10) -> DataFrame:
     order = ranking("request_count", "remote_addr")
     top = log.groupBy("remote_addr").agg(request_count(), total_bytes_sent()).orderBy(*order).limit(k)
     return (
-        join_with_nulls(log.select("remote_addr", "request_uri"), top, ["remote_addr"])
+        join_with_nulls(log.select("remote_addr", "request_uri"), F.broadcast(top), ["remote_addr"])
         .groupBy(*top.columns)
         .agg(F.count_distinct("request_uri").alias("unique_urls"))
         .select("remote_addr", "request_count", "unique_urls", "total_bytes_sent")

@@ -56,7 +56,7 @@ class Landing:
 
 @contextmanager
 def landing(spark: SparkSession, data_dir: str, only: str | None = None) -> Iterator[Landing]:
-    """An empty landing for the files of all partitions, or of one. The table outlives the block; the folder does not."""
+    """An empty landing for the files of all partitions, or of one. Only its table outlives the block."""
     config = read_config(spark, data_dir)
     partitions = config.partitions if only is None else [config.partition(only)]
     files = below_folders_of([partition.source for partition in partitions], read_table(spark, data_dir, "log_files"))
@@ -100,7 +100,8 @@ def collect_custom_layout(spark: SparkSession, data_dir: str, partition: str = "
 def collect_minimal_layout(spark: SparkSession, data_dir: str, partition: str = "minimal") -> DataFrame:
     """The requests of files with five fields; the columns that the layout lacks are null."""
     logged = ("time_local", "request_uri", "status", "body_bytes_sent", "remote_addr")
-    return _collected(spark, data_dir, partition, *_ORIGIN, *logged, "request_method", "http_user_agent", "request_time")
+    lacking = ("request_method", "http_user_agent", "request_time")
+    return _collected(spark, data_dir, partition, *_ORIGIN, *logged, *lacking)
 
 
 def collect_regex_format(spark: SparkSession, data_dir: str, partition: str = "balancer") -> DataFrame:
@@ -208,7 +209,8 @@ def collect_resume_after_stop(spark: SparkSession, data_dir: str, partition: str
         restarted = site.collector()
         restarted.collect(partition)
     days = restarted.table.requests().groupBy("tp_source_location", "tp_date")
-    return days.agg(F.count("*").alias("row_count"), F.count_distinct("tp_id").alias("distinct_ids"), total_bytes_sent())
+    distinct_ids = F.count_distinct("tp_id").alias("distinct_ids")
+    return days.agg(F.count("*").alias("row_count"), distinct_ids, total_bytes_sent())
 
 
 def recollect_days(
@@ -229,7 +231,8 @@ def recollect_days(
         for _ in range(runs):
             site.collector().recollect(partition, first_day, last_day)
     days = site.collector().table.requests().groupBy("tp_partition", "tp_date")
-    return days.agg(F.count("*").alias("row_count"), F.expr("count_if(tp_run IS NULL) AS kept_rows"), total_bytes_sent())
+    kept_rows = F.count_if(F.isnull("tp_run")).alias("kept_rows")
+    return days.agg(F.count("*").alias("row_count"), kept_rows, total_bytes_sent())
 
 
 def source_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ def parse_request_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each matching line with all log columns in their types; what is absent, ``-`` or malformed is null."""
-    return enrich.typed_columns(_parsed_lines(spark, data_dir).where("matched")).selectExpr("line_id", *LOG_COLUMNS.names)
+    typed = enrich.typed_columns(_parsed_lines(spark, data_dir).where("matched"))
+    return typed.selectExpr("line_id", *LOG_COLUMNS.names)
 
 
 def parse_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,8 @@ def parse_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each matching line's request time in UTC, the field that it comes from, and how late the line was read."""
     timed = enrich.event_time(enrich.typed_columns(_parsed_lines(spark, data_dir).where("matched")))
-    return timed.select("line_id", "time_source", "tp_timestamp", "tp_date", enrich.read_lag_millis().alias("lag_millis"))
+    lag = enrich.read_lag_millis().alias("lag_millis")
+    return timed.select("line_id", "time_source", "tp_timestamp", "tp_date", lag)
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:

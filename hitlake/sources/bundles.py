@@ -5,13 +5,23 @@ from __future__ import annotations
 import io
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlake.config import DIRECT, Locations, Source
 from hitlake.functions.text import any_of
+from hitlake.functions.times import as_utc
 from hitlake.sources import tasks
 from hitlake.sources.files import block_lines, clean_lines, file_systems, root_folders
+from hitlake.storage.folder import escape_glob
+
+
+def bundle_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below a folder as a bundle. Spark leaves out empty and hidden files, and takes none over 2 GB."""
+    files = spark.read.load(escape_glob(folder), "binaryFile", recursiveFileLookup=True)
+    uri = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    file_path = F.expr(f"regexp_replace(regexp_replace({uri}, '^file:', ''), '^s3a:', 's3:') AS file_path")
+    return files.select(file_path, as_utc(F.col("modificationTime")).alias("modified_at"), "content")
 
 
 def bundled_lines(files: DataFrame, rebalance: bool = True) -> DataFrame:

@@ -42,7 +42,7 @@ class Span(NamedTuple):
 def file_systems(spark: SparkSession, locations: Locations) -> tasks.FileSystems:
     """File access for tasks, with the session's Hadoop settings overridden by those of ``locations``."""
     hadoop = spark._jsparkSession.sessionState().newHadoopConf()
-    return tasks.FileSystems({**{key: hadoop.get(key) for key in tasks.FileSystems.SETTINGS}, **locations.options})
+    return tasks.FileSystems({**hadoop.getValByRegex(tasks.FileSystems.SETTINGS), **locations.options})
 
 
 def root_folders(sources: Iterable[Source]) -> list[str]:
@@ -75,7 +75,7 @@ def list_files(spark: SparkSession, sources: Iterable[Source], locations: Locati
 
 def selecting_partitions(partitions: Iterable[Partition]) -> Column:
     """The names of the partitions whose source selects ``file_path``."""
-    return passed({partition.name: F.rlike("file_path", F.lit(partition.source.path_regex())) for partition in partitions})
+    return passed({each.name: F.rlike("file_path", F.lit(each.source.path_regex())) for each in partitions})
 
 
 def read_spans(spark: SparkSession, spans: Sequence[Span], locations: Locations) -> DataFrame:

@@ -44,14 +44,14 @@ _BAD_DATA = (
     ValueError,
 )
 
-# Hadoop's S3 settings, and the arguments by which Arrow takes the same.
+# Hadoop's ``fs.s3a.`` settings, and the arguments by which Arrow takes the same.
 _S3_ARGUMENTS = {
-    "fs.s3a.access.key": "access_key",
-    "fs.s3a.secret.key": "secret_key",
-    "fs.s3a.session.token": "session_token",
-    "fs.s3a.assumed.role.arn": "role_arn",
-    "fs.s3a.endpoint": "endpoint_override",
-    "fs.s3a.endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "assumed.role.arn": "role_arn",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
 }
 
 
@@ -82,12 +82,24 @@ def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema:
 class FileSystems:
     """Opens locations in Hadoop's notation, with one client per bucket or cluster."""
 
-    SETTINGS = tuple(_S3_ARGUMENTS)
+    # The Hadoop settings that it understands, for all buckets or for a named one.
+    SETTINGS = rf"^fs\.s3a\.(bucket\..+\.)?({'|'.join(_S3_ARGUMENTS)})$"
 
     def __init__(self, settings: Mapping[str, str]):
-        self._s3_arguments = {name: settings[key] for key, name in _S3_ARGUMENTS.items() if settings.get(key)}
+        self._settings = dict(settings)
         self._clients: dict[str, fs.FileSystem] = {}
 
+    def _connect(self, scheme: str, authority: str) -> fs.FileSystem:
+        if not scheme.startswith("s3"):
+            return fs.FileSystem.from_uri(f"{scheme}://{authority}")[0]
+        arguments = {
+            name: value
+            for prefix in ("fs.s3a.", f"fs.s3a.bucket.{authority}.")
+            for key, name in _S3_ARGUMENTS.items()
+            if (value := self._settings.get(prefix + key))
+        }
+        return fs.S3FileSystem(**arguments)
+
     def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
         scheme, _, rest = uri.partition(":")
         if scheme == "file":
@@ -95,8 +107,7 @@ class FileSystems:
         authority, _, path = rest.removeprefix("//").partition("/")
         root = f"{scheme}://{authority}"
         if root not in self._clients:
-            is_s3 = scheme.startswith("s3")
-            self._clients[root] = fs.S3FileSystem(**self._s3_arguments) if is_s3 else fs.FileSystem.from_uri(root)[0]
+            self._clients[root] = self._connect(scheme, authority)
         container = "" if scheme in ("hdfs", "viewfs") else authority.partition("@")[0]
         return self._clients[root], f"{container}/{path}"
 

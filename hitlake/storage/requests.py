@@ -53,9 +53,13 @@ class RequestTable:
         self.spark = spark
         self.stored = StoredTable(spark, root, REQUESTS, ("kind", *_LEVELS))
 
-    def requests(self) -> DataFrame:
-        """All requests. Conditions on ``tp_partition``, ``tp_index`` and ``tp_date`` skip whole folders."""
-        return self._read("requests")
+    def requests(self, partitions: Iterable[str] | None = None, days: Iterable[date] | None = None) -> DataFrame:
+        """All requests, or those of some partitions and dates.
+
+        Conditions on ``tp_partition``, ``tp_index`` and ``tp_date`` keep other folders from being read. The arguments
+        keep them from even being listed.
+        """
+        return self._read("requests", partitions, days)
 
     def rejected_lines(self) -> DataFrame:
         return self._read("rejected")
@@ -115,11 +119,11 @@ class RequestTable:
 
     def inspect(self) -> DataFrame:
         """The log columns with how many rows of each partition fill them, which shows what its layout leaves out."""
-        counts = ", ".join(f"struct('{name}' AS column_name, count({name}) AS filled_rows)" for name in LOG_COLUMNS.names)
+        counts = (f"struct('{name}' AS column_name, count({name}) AS filled_rows)" for name in LOG_COLUMNS.names)
         filled = (
             self.requests()
             .groupBy("tp_partition")
-            .agg(F.count("*").alias("all_rows"), F.expr(f"array({counts}) AS counts"))
+            .agg(F.count("*").alias("all_rows"), F.expr(f"array({', '.join(counts)}) AS counts"))
             .selectExpr("tp_partition", "all_rows", "inline(counts)")
         )
         return filled.join(F.broadcast(self.describe()), "column_name").selectExpr(
@@ -167,8 +171,8 @@ class RequestTable:
         )
         return [row.folder for row in mergeable.select("folder").collect()]
 
-    def _read(self, kind: str, partitions: Iterable[str] | None = None) -> DataFrame:
-        return _with_real_names(self.stored.read(self.folders(kind, partitions), _SCHEMAS[kind]))
+    def _read(self, kind: str, partitions: Iterable[str] | None = None, days: Iterable[date] | None = None):
+        return _with_real_names(self.stored.read(self.folders(kind, partitions, days), _SCHEMAS[kind]))
 
 
 def _with_real_names(rows: DataFrame) -> DataFrame:

@@ -37,8 +37,8 @@ def temporary_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
 def materialized(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives the loss of executors.
 
-    They are written as Parquet under ``folder``, by default the shared one. Unlike an RDD checkpoint that is compressed,
-    can be read by column, and tells the optimizer its true size.
+    They are written as Parquet under ``folder``, by default the shared one. Unlike an RDD checkpoint, Parquet is
+    compressed, can be read by column, and tells the optimizer its true size.
     """
     spark = rows.sparkSession
     location = f"{folder.uri}/{uuid.uuid4().hex}" if folder else work_folder(spark, "rows")

@@ -9,26 +9,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitlake.functions.times import epoch_micros
+from hitlake.operators.shaping import estimated_bytes
 from hitlake.storage.scratch import temporary_folder
 
+# A larger history is replayed in more portions, so that a failure repeats about this much input and no more.
+PORTION_BYTES = 64 << 30
 
-def replay(rows: DataFrame, arrival: str, job: Callable[[DataFrame], StreamingQuery], portions: int = 3) -> None:
-    """Feed all ``rows`` to ``job`` in ``portions`` equal spans of their ``arrival`` time.
+
+def replay(rows: DataFrame, arrival: str, job: Callable[[DataFrame], StreamingQuery], min_portions: int = 3) -> None:
+    """Feed all ``rows`` to ``job`` in portions, each an equal span of their ``arrival`` time.
 
     The job is started from its checkpoint for each portion and stops when it has worked it off, just as it would
     under a scheduler.
     """
-    spark = rows.sparkSession
-    micros = epoch_micros(arrival)
+    spark, micros = rows.sparkSession, epoch_micros(arrival)
     first, last = rows.agg(F.min(micros), F.max(micros)).first()
-    span = ((last or 0) - (first or 0)) // portions + 1
-    portion = F.call_function("div", micros - (first or 0), F.lit(span))
     with temporary_folder(spark, "replay") as folder:
-        rows.withColumn("portion", portion).write.partitionBy("portion").parquet(f"{folder.uri}/waiting")
         folder.make("inbox")
-        stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(f"{folder.uri}/inbox")
-        names = [f"portion={number}" for number in range(portions)]
-        for name in [name for name in names if folder.exists(f"waiting/{name}")] or [None]:
-            if name:
-                folder.move(f"waiting/{name}", f"inbox/{name}")
+        stream = spark.readStream.schema(rows.schema).parquet(f"{folder.uri}/inbox", recursiveFileLookup=True)
+        if first is None:
+            job(stream).awaitTermination()
+            return
+        span = (last - first) // max(min_portions, estimated_bytes(rows) // PORTION_BYTES) + 1
+        portion = F.call_function("div", micros - first, F.lit(span))
+        rows.withColumn("portion", portion).write.partitionBy("portion").parquet(f"{folder.uri}/waiting")
+        for name in sorted(folder.names("waiting/portion=*"), key=lambda name: int(name.partition("=")[2])):
+            folder.move(name, name.replace("waiting", "inbox"))
             job(stream).awaitTermination()

@@ -17,14 +17,16 @@ from tests.support.frames import log_table
 BUSY_CLIENT = "10.0.0.1"
 
 _CLIENTS = [None, "", " 10.0.0.2", "10.0.0.02", "10.0.0.3\n", "10.0.1.256", "255.255.255.255", "0.0.0.0", "2001:DB8::1"]
-_CLIENTS += [f"{network}.{number}" for network in ("10.0.0", "10.0.17", "172.16.3", "192.0.2") for number in (15, 16, 99)]
+_CLIENTS += [f"{net}.{host}" for net in ("10.0.0", "10.0.17", "172.16.3", "192.0.2") for host in (15, 16, 99)]
 _URI_PIECES = [
-    *("/", "/", "//", "a", "b.tar.gz", "c.", "..", ".", "?", "?", "&", "=", "x=1", "x=2", "x-y=3", "#top", "é", "🌱", "￮"),
-    *("%", "%2e", "%2E", "%2f", "%25", "%252e", "%7f", "%C3%A9", "+", "\\", "\\\\..\\\\", "5c", "\n", " ", "1=1", "'='"),
-    *("/ADMIN", "wp-admİn", ".ſql", "union", "+select", "UNION", "<ScRiPt>", "%3Cscript%3e", "${jndi:", "%24{${", "K"),
+    *"/ / // a b.tar.gz c. .. . ? ? & = x=1 x=2 x-y=3 #top é 🌱 ￮".split(),
+    *r"% %2e %2E %2f %25 %252e %7f %C3%A9 + \ \\..\\ 5c".split(),
+    *("\n", " ", "1=1", "'='"),
+    *"/ADMIN wp-admİn .ſql union +select UNION <ScRiPt> %3Cscript%3e ${jndi: %24{${ \N{KELVIN SIGN}".split(),
 ]
+_REFERERS = [None, "", "ftp://x", "http://", "https://shop.example/a#x?y"]
 _AGENTS = [None, "", "-", "curl/1", "Nikto", "a python", "RoBoT", "ſpider", "Chrome Edge", "Edge", "MSIE", "x Firefox"]
-_HOSTS = [None, "", "k.example", "K.EXAMPLE", "K.example", "shop.example"]
+_HOSTS = [None, "", "k.example", "K.EXAMPLE", "\N{KELVIN SIGN}.example", "shop.example"]
 _USERS = [None, None, "", "kim", "Kim", "İda"]
 _BURSTS = [datetime(2025, 3, 9, 1, 58), datetime(2025, 3, 16, 23, 57), datetime(2025, 3, 30, 22, 9, 30)]
 
@@ -103,7 +105,7 @@ def _requests(rng: random.Random):
             "request_method": rng.choice([None, "", "GET", "GET", "get", "PUT"]),
             "server_protocol": rng.choice([None, "HTTP/1.1", "HTTP/HTTP/2", "http/1.0"]),
             "http_user_agent": rng.choice(_AGENTS),
-            "http_referer": rng.choice([None, "", "ftp://x", "http://", "https://shop.example/a#x?y", f"http://k.example{uri}"]),
+            "http_referer": rng.choice([*_REFERERS, f"http://k.example{uri}"]),
             "host": rng.choice(_HOSTS),
             "http_host": rng.choice(_HOSTS),
             "remote_user": rng.choice(_USERS),
@@ -213,9 +215,9 @@ def _files(rng: random.Random):
         lines = (made_up_line(rng, format_name).encode() + rng.choice([b"\n", b"\r\n", b"\n\r\n"]) for _ in range(25))
         return b"".join(lines).replace("Ü".encode(), b"\xed\xa0\x80\xf0\x9f", 3)[: rng.choice([None, -1])]
 
-    odd_names = ["a.log", "old/a b.log", "_hidden.log", ".dot/.a.log", "12:00 [x]*{a,b}.log", "100%41+é.log", "d=1/a.log"]
+    names = ["a.log", "old/a b.log", "_hidden.log", ".dot/.a.log", "12:00 [x]*{a,b}.log", "100%41+é.log", "d=1/a.log"]
     files = {
-        **{f"/logs/web/{name}": text() for name in [*odd_names, "a.LOG", "a.log.1", "_x/a.log"]},
+        **{f"/logs/web/{name}": text() for name in [*names, "a.LOG", "a.log.1", "_x/a.log"]},
         "/logs/web/empty.log": b"",
         "/logs/web_old/a.log": text(),
         "/logs/proxy/a.log": text("proxy") * 2,

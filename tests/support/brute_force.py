@@ -167,13 +167,12 @@ class Dataset:
     """What the jobs must make of a dataset's files and feed."""
 
     def __init__(self, data_dir: str):
-        self.formats = {row["format_name"]: (row["format_type"], row["layout"]) for row in rows_of(data_dir, "log_formats")}
+        formats, feed = rows_of(data_dir, "log_formats"), rows_of(data_dir, "log_lines")
+        self.formats = {row["format_name"]: (row["format_type"], row["layout"]) for row in formats}
         self.usable = {name for name, definition in self.formats.items() if not problem(*definition)[0]}
         self.partitions = {row["partition_name"]: row for row in rows_of(data_dir, "log_partitions")}
         self.files = rows_of(data_dir, "log_files")
-        self.feed = [
-            {**row, **self.assess(row["format_name"], row["line"])} for row in rows_of(data_dir, "log_lines") if row["line"]
-        ]
+        self.feed = [{**row, **self.assess(row["format_name"], row["line"])} for row in feed if row["line"]]
 
     def is_usable(self, format_name: str | None) -> bool:
         return ("combined" if format_name is None else format_name) in self.usable

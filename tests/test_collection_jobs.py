@@ -52,8 +52,9 @@ def test_every_line_of_awkward_files_is_stored_filtered_or_kept_aside(spark, awk
     collector = collection.collect_dataset(spark, awkward_dir)
 
     requests, rejected = collector.table.requests(), collector.table.rejected_lines()
-    assert_rows(requests.select(*set(requests.columns) & set(lines[0])), [row for row in lines if row["fate"] == "good"])
-    assert_rows(rejected.select(*set(rejected.columns) & set(lines[0])), [row for row in lines if row["reason"]])
+    modelled = set(lines[0])
+    assert_rows(requests.select(*modelled & set(requests.columns)), [row for row in lines if row["fate"] == "good"])
+    assert_rows(rejected.select(*modelled & set(rejected.columns)), [row for row in lines if row["reason"]])
     assert requests.select("tp_id").dropna().distinct().count() == requests.count()
     damaged = [(f"/logs/archive/{name}",) for name in ("cut.gz", "cut.zip", "empty.zip")]
     assert_rows(collector.table.damaged_files().select("tp_source_location"), damaged)
@@ -62,7 +63,8 @@ def test_every_line_of_awkward_files_is_stored_filtered_or_kept_aside(spark, awk
 
 def test_collect_and_summarize(spark, sample_dir):
     groups = grouped(Dataset(sample_dir).stored("web"), "remote_addr", "request_method", "request_uri", "status")
-    assert_rows(collection.collect_and_summarize(spark, sample_dir), [(*key, len(rows)) for key, rows in groups.items()])
+    expected = [(*key, len(rows)) for key, rows in groups.items()]
+    assert_rows(collection.collect_and_summarize(spark, sample_dir), expected)
 
 
 def in_long_weekend(row):
@@ -75,18 +77,19 @@ def test_time_range(spark, sample_dir):
 
 
 def test_each_line_goes_to_the_first_run_whose_range_holds_it(spark, sample_dir):
-    rows = [
-        {**row, "run": 1 if row["tp_date"] in (date(2025, 3, 29), date(2025, 3, 30)) else 2 if in_long_weekend(row) else 4}
-        for row in Dataset(sample_dir).stored("web")
-    ]
+    def first_run(row):
+        return 1 if row["tp_date"] in (date(2025, 3, 29), date(2025, 3, 30)) else 2 if in_long_weekend(row) else 4
+
+    rows = [{**row, "run": first_run(row)} for row in Dataset(sample_dir).stored("web")]
     expected = [(*key, len(added), total_bytes(added)) for key, added in grouped(rows, "run", "tp_date").items()]
     assert_rows(collection.collect_extend_range(spark, sample_dir), expected)
 
 
 def test_each_file_goes_to_the_first_run_that_sees_it(spark, sample_dir):
     files = grouped(Dataset(sample_dir).stored("web"), "tp_source_location", "modified_at")
+    run_times = (datetime(2025, 3, 29), datetime(2025, 4, 1))
     expected = [
-        (path, 1 + (appeared >= datetime(2025, 3, 29)) + (appeared >= datetime(2025, 4, 1)), len(rows), *time_span(rows))
+        (path, 1 + sum(appeared >= run_time for run_time in run_times), len(rows), *time_span(rows))
         for (path, appeared), rows in files.items()
     ]
     assert_rows(collection.collect_incremental(spark, sample_dir), expected)

@@ -27,8 +27,11 @@ def test_raw_fields(spark, data_dir):
     ],
 )
 def test_raw_columns_of_one_format(spark, data_dir, job, format_name):
-    lines = [row for row in Dataset(data_dir).feed if (row["format_name"] or "combined") == format_name]
-    expected = [{**row, **dict.fromkeys(TYPES), **dict(text.split("=", 1) for text in row["fields"] or [])} for row in lines]
+    expected = [
+        {**row, **dict.fromkeys(TYPES), **dict(text.split("=", 1) for text in row["fields"] or [])}
+        for row in Dataset(data_dir).feed
+        if (row["format_name"] or "combined") == format_name
+    ]
     assert_rows(job(spark, data_dir), expected)
 
 
@@ -42,11 +45,10 @@ def test_typed_columns(spark, data_dir):
 
 
 def test_event_time(spark, data_dir):
-    expected = [
-        {**row, "lag_millis": row["tp_timestamp"] and (row["read_at"] - row["tp_timestamp"]) // timedelta(milliseconds=1)}
-        for row in Dataset(data_dir).feed
-        if row["matched"]
-    ]
+    def lag(row):
+        return row["tp_timestamp"] and (row["read_at"] - row["tp_timestamp"]) // timedelta(milliseconds=1)
+
+    expected = [{**row, "lag_millis": lag(row)} for row in Dataset(data_dir).feed if row["matched"]]
     assert_rows(feeds.resolve_event_time(spark, data_dir), expected)
 
 
@@ -69,7 +71,9 @@ def test_format_validation(spark, data_dir):
 def test_format_detection(spark, data_dir):
     dataset, expected = Dataset(data_dir), []
     for (path,), lines in grouped(first_deliveries(data_dir), "file_path").items():
-        accepted = {name: sum(not dataset.assess(name, row["line"])["reason"] for row in lines) for name in dataset.formats}
+        accepted = {
+            name: sum(not dataset.assess(name, row["line"])["reason"] for row in lines) for name in dataset.formats
+        }
         best = max(sorted(accepted), key=accepted.get)
         configured = sum(not row["reason"] for row in lines)
         expected.append((path, len(lines), best if accepted[best] else None, accepted[best], configured))

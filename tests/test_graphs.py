@@ -7,7 +7,7 @@ import pytest
 from hitlake.operators import content, graphs, investigations
 from hitlake.plans import security, usage
 from hitlake.session import small_frame
-from tests.support.brute_force import uri_rules
+from tests.support.brute_force import grouped, uri_rules
 from tests.support.frames import assert_rows, log_of, request, rows_of
 
 
@@ -33,12 +33,11 @@ def power_iteration(links: Counter, iterations: int):
 
 
 def test_campaigns(spark, data_dir):
-    attacks = [row for row in rows_of(data_dir, "access_log") if row["remote_addr"] is not None and uri_rules(row["request_uri"])]
-    senders: dict = {}
-    for row in attacks:
-        senders.setdefault(row["request_uri"], set()).add(row["remote_addr"])
+    log = rows_of(data_dir, "access_log")
+    attacks = [row for row in log if row["remote_addr"] is not None and uri_rules(row["request_uri"])]
+    senders = [{row["remote_addr"] for row in rows} for rows in grouped(attacks, "request_uri").values()]
     counts = Counter(row["remote_addr"] for row in attacks)
-    expected = [(client, min(group), len(group), counts[client]) for client, group in components(senders.values()).items()]
+    expected = [(client, min(group), len(group), counts[client]) for client, group in components(senders).items()]
     assert_rows(security.attack_campaigns(spark, data_dir), expected)
 
 
@@ -65,7 +64,8 @@ def test_page_importance(spark, data_dir):
 def test_salting_hubs_changes_no_score(spark, large_scale_plans):
     links = Counter({("home", f"p{page}"): 1 + page % 3 for page in range(200)})
     links.update((f"p{page}", "home") for page in range(0, 200, 2))
-    frame = small_frame(spark, [(*link, count) for link, count in links.items()], "source string, target string, count long")
+    rows = [(*link, count) for link, count in links.items()]
+    frame = small_frame(spark, rows, "source string, target string, count long")
     assert_rows(graphs.page_rank(frame, iterations=6), power_iteration(links, 6))
 
 

@@ -18,8 +18,9 @@ START = models.TRAINING_END
 
 
 def test_the_saved_classifier_recalls_every_label_on_later_requests(spark, sample_dir, tmp_path):
-    predictions = {row.tp_id: row for row in models.learn_attack_classifier(spark, sample_dir, root=str(tmp_path)).collect()}
-    assert set(predictions) == {row["tp_id"] for row in rows_of(sample_dir, "access_log") if row["tp_timestamp"] >= START}
+    result = models.learn_attack_classifier(spark, sample_dir, root=str(tmp_path))
+    predictions, log = {row.tp_id: row for row in result.collect()}, rows_of(sample_dir, "access_log")
+    assert set(predictions) == {row["tp_id"] for row in log if row["tp_timestamp"] >= START}
     assert all(0 <= row.confidence <= 1 for row in predictions.values())
 
     later = [row for row in rows_of(sample_dir, "request_labels") if row["label"] and row["tp_id"] in predictions]
@@ -62,8 +63,8 @@ def test_clusters_explain_half_of_the_variance(spark, data_dir):
 
 @pytest.mark.parametrize(("statuses", "groups"), [([], 0), ([200] * 7, 1), ([200, 404] * 4, 2)])
 def test_equal_clients_share_a_cluster_even_if_there_are_few_kinds(spark, statuses, groups):
-    log = log_of(spark, [request(remote_addr=str(n), status=code, body_bytes_sent=3) for n, code in enumerate(statuses)])
-    rows = clusters.cluster_client_behaviour(log).collect()
+    log = [request(remote_addr=str(n), status=code, body_bytes_sent=3) for n, code in enumerate(statuses)]
+    rows = clusters.cluster_client_behaviour(log_of(spark, log)).collect()
     assert len({(row.error_share, row.cluster) for row in rows}) == len({row.cluster for row in rows}) == groups
 
 
@@ -143,7 +144,7 @@ def test_planted_odd_clients_rank_first_for_the_right_reason(spark):
     log += [request(remote_addr="copier", request_uri="/0", **{**usual, "body_bytes_sent": 10**9})] * 9
     rows = outliers.score_unusual_clients(log_of(spark, log), k=3).collect()
     assert [row.rank for row in rows] == [1, 2, 3]
-    assert {(row.remote_addr, row.reasons[0]) for row in rows[:2]} == {("guesser", "percent_denied"), ("copier", "megabytes")}
+    assert {row.remote_addr: row.reasons[0] for row in rows[:2]} == {"guesser": "percent_denied", "copier": "megabytes"}
 
 
 def test_unusual_clients_are_far_more_often_attackers_than_others(spark, sample_dir):

@@ -66,7 +66,7 @@ LAYOUT_CASES = {
     "an empty request": ('"$request"', '""', None),
     "a request of four words": ('"$request"', '"GET /a b HTTP/1.1"', None),
     "the last capture counts": ("$host $host", "a b", {"host": "b"}),
-    "a skipped capture does not": ('$request_uri "$request"', '/a "GET"', {"request_uri": "/a", "request_method": "GET"}),
+    "but not a skipped one": ('$request_uri "$request"', '/a "GET"', {"request_uri": "/a", "request_method": "GET"}),
     "only LF stops a lazy capture": ('"$http_referer"', '"a\r \x85b"', {"http_referer": "a\r \x85b"}),
     "control characters are text": ("$host $scheme", "\x1f$1\\ \x1f\n", {"host": "\x1f$1\\", "scheme": "\x1f\n"}),
     "control characters fake no match": ("[$host]", "+\x1fa\x1f", None),
@@ -81,7 +81,8 @@ def test_layout(spark, layout, line, expected):
 @pytest.mark.parametrize(
     ("pattern", "lines", "expected"),
     [
-        (r'a(?: "(?P<host>[^"]*)")?', ["a", 'a ""', 'a "x"', 'a "x', "ba"], [{}, {"host": ""}, {"host": "x"}, {}, None]),
+        (r'a(?: "(?P<host>[^"]*)")?', ["a", 'a ""', 'a "x"', 'a "x'], [{}, {"host": ""}, {"host": "x"}, {}]),
+        (r"a|b", ["ab", "ba", "cb"], [{}, {}, None]),
         (r"(x|y)(?<own_field>\d+)(?P<Host>.)", ["y12z"], [{"own_field": "12", "Host": "z"}]),
         (r"(?P<host>a)|(?P<host>b)", ["a", "b"], [{"host": "a"}, {"host": "b"}]),
         (r'{"h":(?P<host>[[:alpha:]&[]{2,3})}', ['{"h":a&[}'], [{"host": "a&["}]),
@@ -111,8 +112,9 @@ def test_random_layouts_match_like_plain_backtracking(spark):
     rng = random.Random(3)
     variables = ["request", "request_uri", "request_method", "time_local", "host", "http_referer"]
     assert VARIABLES.issuperset(variables)
+    literals = [" ", "]", "-", " ]", "."]
     layouts = [
-        "".join(f"${rng.choice(variables)}{rng.choice([' ', ']', '-', ' ]', '.'])}" for _ in range(3))[: rng.choice([-1, None])]
+        "".join(f"${rng.choice(variables)}{rng.choice(literals)}" for _ in range(3))[: rng.choice([-1, None])]
         for _ in range(12)
     ]
     rows = [

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hitlake.config import Locations, Source
 from hitlake.plans import scans
-from hitlake.session import small_frame
+from hitlake.session import small_frame, using_settings
 from hitlake.sources import bundles, files, tasks
 from tests.support.awkward import zipped
 from tests.support.brute_force import Dataset, file_lines, selects
@@ -69,8 +69,11 @@ def test_a_bucket_is_read_at_its_mount_under_its_own_name(spark, tmp_path):
 def test_bucket_settings_reach_the_tasks(spark):
     options = {"fs.s3a.access.key": "made-up", "fs.s3a.secret.key": "made-up", "fs.s3a.endpoint.region": "eu-west-3"}
     locations = Locations(options=options)
-    client, path = files.file_systems(spark, locations).locate(locations.resolve("s3://b/logs/a.gz"))
+    with using_settings(spark, {"fs.s3a.bucket.other.endpoint.region": "us-west-1"}):
+        systems = files.file_systems(spark, locations)
+    client, path = systems.locate(locations.resolve("s3://b/logs/a.gz"))
     assert (client.type_name, client.region, path) == ("s3", "eu-west-3", "b/logs/a.gz")
+    assert systems.locate("s3a://other/a.gz")[0].region == "us-west-1"
     assert "made-up" not in repr(locations)
 
 
@@ -88,6 +91,18 @@ def test_a_line_longer_than_a_block_stays_whole():
     assert tasks.end_of_last_line(io.BytesIO(content), len(content) - 2) == 2
 
 
+def test_bundling_and_restoring_keep_paths_and_contents(spark, tmp_path):
+    contents = {"a b+c%41.log": TEXT, "day=1/a.gz": gzip.compress(TEXT)}
+    put(tmp_path / "logs", contents)
+    bundle = bundles.bundle_files(spark, f"{tmp_path}/logs")
+    expected = [(f"{tmp_path}/logs/{name}", line) for name in contents for line in LINES]
+    assert_rows(bundles.bundled_lines(bundle).drop("modified_at"), expected)
+
+    landing = f"file:{tmp_path}/landing"
+    bundles.restore_files(bundle, landing)
+    assert_rows(files.scan_lines(spark, "/", bundles.restored_locations(landing)), expected)
+
+
 def test_restoring_never_leaves_its_folder(spark, tmp_path):
     bundle = small_frame(spark, [("/logs/../../../escaped.log", b"x")], "file_path string, content binary")
     with pytest.raises(Exception, match="cannot be restored"):

@@ -32,6 +32,7 @@ def test_a_query_for_some_dates_opens_no_other_file(spark, tmp_path):
         file.write_text("deliberately corrupted for the test")
     query = "SELECT tp_timestamp FROM hits WHERE tp_date < '2025-03-11' AND tp_partition = 'web'"
     assert_rows(table.sql(query, name="hits"), [(NOON,)])
+    assert_rows(table.requests(["web"], [NOON.date()]).select("tp_timestamp"), [(NOON,)])
 
 
 def test_an_empty_table_can_be_queried_described_and_compacted(spark, tmp_path):
@@ -79,8 +80,8 @@ def test_compaction_job(spark, awkward_dir):
     ]
     expected = []
     for key, rows in grouped(log, "tp_partition", "tp_date").items():
-        files_before, files_after = len(grouped(rows, "tp_index", "week")), len(grouped(rows, "tp_index"))
-        expected.append((*key, len(rows), rows[0]["tp_id"], rows[-1]["tp_id"], total_bytes(rows), files_before, files_after))
+        files = len(grouped(rows, "tp_index", "week")), len(grouped(rows, "tp_index"))
+        expected.append((*key, len(rows), rows[0]["tp_id"], rows[-1]["tp_id"], total_bytes(rows), *files))
     assert_rows(tables.compact_stored_table(spark, awkward_dir), expected)
 
 

@@ -11,7 +11,9 @@ from hitlake import LogFormat
 from hitlake.sources.dataset import SCHEMAS
 from hitlake.storage.table import StoredTable
 from hitlake.streaming import lines, requests
-from tests.support.frames import NOON, assert_rows, log_table, request
+from hitlake.streaming.files import follow_requests
+from hitlake.streaming.replay import replay
+from tests.support.frames import NOON, assert_rows, log_of, log_table, request
 
 FORMATS = [LogFormat("short", '$time_iso8601 "$request_uri"')]
 DAY = 86400
@@ -57,7 +59,8 @@ def test_lines_are_collected_once_despite_redelivery_and_a_crash(spark, feed):
     feed.deliver(shipped((1, "/a"), (1, "/a"), (2, None)), lines.collect_lines, FORMATS, fail_after_write=True)
     feed.deliver(shipped((1, "/a"), (2, None), (3, "/a")), lines.collect_lines, FORMATS)
     table = lines.collected_table(spark, feed.root)
-    assert_rows(table.requests().select("line_id", "request_uri", "tp_source_type"), [(1, "/a", "feed"), (3, "/a", "feed")])
+    stored = table.requests().select("line_id", "request_uri", "tp_source_type")
+    assert_rows(stored, [(1, "/a", "feed"), (3, "/a", "feed")])
     assert_rows(table.rejected_lines().select("line_id", "reason"), [(2, "no_match")])
 
 
@@ -112,4 +115,22 @@ def test_probe_and_download_pair_in_either_order_of_arrival(spark, feed, latenes
     probe = request(599, tp_id="p", remote_addr="a", request_uri="/.git")
     for delivery in ([download(598), download(599), download(1199.5, request_uri="/.git")], [probe], [download(1199)]):
         feed.deliver(log_table(delivery), requests.raise_theft_alerts, lateness=lateness)
-    assert_rows(requests.theft_alerts(spark, feed.root).select("probe_id", "download_id"), [("p", "d599"), ("p", "d1199")])
+    alerts = requests.theft_alerts(spark, feed.root).select("probe_id", "download_id")
+    assert_rows(alerts, [("p", "d599"), ("p", "d1199")])
+
+
+def test_alerts_straight_from_log_files(spark, feed):
+    for name in ("a.log", "b.log", "ignored.txt"):
+        (feed.inbox / name).write_text('a - - [10/Mar/2025:13:00:30 +0100] "GET /" 500 0 "-" "-"\r\njunk\n')
+        stream = follow_requests(spark, str(feed.inbox), pathGlobFilter="*.log")
+        requests.track_error_spikes(stream, feed.root, min_requests=1).awaitTermination()
+    assert_rows(requests.error_spikes(spark, feed.root), [(NOON, 2, 2, 100.0)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(requests.raise_theft_alerts, requests.theft_alerts), (requests.track_failed_auth, requests.failed_auth_alerts)],
+)
+def test_replaying_no_rows_leaves_an_empty_table(spark, feed, job, table):
+    replay(log_of(spark, []), "tp_ingest_timestamp", lambda stream: job(stream, feed.root))
+    assert_rows(table(spark, feed.root), [])

@@ -91,10 +91,11 @@ def test_decoding_takes_two_passes_and_no_more(spark):
 
 
 def test_request_details_record(spark):
-    log = log_of(spark, [request(request_method="GET", request_uri="/d/f.tar.gz?q=a&q=b=c&flag?x=1", server_protocol="HTTP/2")])
+    uri = "/d/f.tar.gz?q=a&q=b=c&flag?x=1"
+    log = log_of(spark, [request(request_method="GET", request_uri=uri, server_protocol="HTTP/2")])
     assert content.request_details(log).first().request_details.asDict() == {
         "method": "GET",
-        "uri": "/d/f.tar.gz?q=a&q=b=c&flag?x=1",
+        "uri": uri,
         "http_version": "2",
         "query_params": {"q": "b=c"},
         "path_segments": ["d", "f.tar.gz"],
@@ -130,7 +131,8 @@ def test_an_outage_ends_at_any_minute_that_is_not_bad(spark):
         for minute, (total, failed) in minutes.items()
         for n in range(total)
     ]
-    assert_rows(backends.upstream_outages(log_of(spark, log)), [("b", at(0), at(120), 10, 8), ("b", at(180), at(240), 6, 4)])
+    outages = backends.upstream_outages(log_of(spark, log))
+    assert_rows(outages, [("b", at(0), at(120), 10, 8), ("b", at(180), at(240), 6, 4)])
 
 
 def test_a_silence_is_longer_than_an_hour(spark):
@@ -153,6 +155,7 @@ def test_exact_quantiles_equal_numpy(spark, quantile):
         "narrow": [1 + rng.random() / 1e9 for _ in range(500)],
         "wide": [rng.uniform(-1, 1) * 10.0 ** rng.randrange(-300, 308) for _ in range(500)],
     }
-    rows = small_frame(spark, [(key, v) for key, values in groups.items() for v in [*values, None]], "key string, v double")
+    pairs = [(key, value) for key, values in groups.items() for value in [*values, None]]
+    rows = small_frame(spark, pairs, "key string, v double")
     expected = [(key, float(np.quantile(values, quantile))) for key, values in groups.items()]
     assert_rows(exact_quantile(rows, ["key"], "v", quantile, "q"), expected)
