@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitlake.collection.collector import fails_filter
+from hitlake.collection.portions import fails_filter
 from hitlake.config import Config, Partition
 from hitlake.formats import LogFormat
 from hitlake.functions.measures import most_frequent

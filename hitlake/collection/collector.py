@@ -5,68 +5,44 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
-from itertools import batched
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlake.collection.progress import ALL_TIME, Reading, TimeRange, examine_files, pending_files, readings
-from hitlake.config import Config, Partition
+from hitlake.collection.portions import Portion, in_portions, write_portion
+from hitlake.collection.progress import ALL_TIME, Run, TimeRange, examine_files, pending_files
+from hitlake.config import Config
 from hitlake.functions.measures import time_span, total_bytes_sent
-from hitlake.functions.text import any_of
-from hitlake.operators.enrich import assess, enrich_provenance
-from hitlake.operators.parse import parse_mixed
 from hitlake.operators.selection import collect_filter
-from hitlake.operators.shaping import where_computed
 from hitlake.session import small_frame
-from hitlake.sources.files import FILES_PER_SCAN, file_systems, list_files, read_spans, selecting_partitions
-from hitlake.storage.requests import PROGRESS, SMALL_FILE_BYTES, RequestTable, with_kind
+from hitlake.sources.files import FILES_PER_SCAN, file_systems, list_files, selecting_partitions
+from hitlake.storage.requests import RequestTable
+from hitlake.storage.table import partition_values
 
 logger = logging.getLogger(__name__)
 
-_READINGS = (
-    "uri string, start bigint, stop bigint, file_path string, is_first boolean, "
-    "wanted array<struct<start: timestamp_ntz, `end`: timestamp_ntz>>, "
-    "tp_partition string, tp_index string, tp_source_type string, tp_source_name string, format_name string"
-)
-
-
-@dataclass(frozen=True)
-class Run:
-    """One call of the collector."""
-
-    number: int
-    partitions: dict[str, Partition]
-    wanted: TimeRange
-    live: bool = False
-    again: bool = False
-
-
-@dataclass(frozen=True)
-class Portion:
-    """Files whose rows are written, but hidden until ``Collector.record`` saves their progress."""
-
-    run: Run
-    files: Sequence[Row]
-    folders: list[str]
-    filtered_lines: Counter[str]
-
 
 class Collector:
     """Collects each line of the configured sources exactly once, however often and in whatever steps it is run.
 
-    A run lists the files, joins them with the recorded progress and works through what is left in portions of
-    ``portion_files``. That bounds both the paths held in memory and the work that a failure can undo. Each portion is
-    read, parsed and written in one pass, rejected lines included.
+    A run lists the files, joins them with the recorded progress and works through what is left in portions.
+    ``portion_files`` bounds the paths that are held in memory, and ``portion_bytes`` the work that a failure can undo.
     """
 
-    def __init__(self, spark: SparkSession, config: Config, root: str, portion_files: int = FILES_PER_SCAN):
+    def __init__(
+        self,
+        spark: SparkSession,
+        config: Config,
+        root: str,
+        portion_files: int = FILES_PER_SCAN,
+        portion_bytes: int = 2 << 40,
+    ):
         self.spark = spark
         self.config = config
         self.table = RequestTable(spark, root)
         self.portion_files = portion_files
+        self.portion_bytes = portion_bytes
 
     def collect(
         self, only: str | None = None, start: datetime | None = None, end: datetime | None = None, live: bool = False
@@ -76,23 +52,17 @@ class Collector:
         ``only`` names one partition, whose format must be usable; without it, partitions with a refused format are
         skipped. Pass ``live`` if files may still be written to: a last line without LF then waits for a later run.
         """
-        for portion in self.write_portions(self.begin(only, start, end, live)):
+        for portion in self.write_portions(self.begin(only, TimeRange.between(start, end), live)):
             self.record([portion])
 
     def recollect(self, name: str, first_day: date, last_day: date, live: bool = False) -> None:
         """Replace one partition's rows on some UTC dates by what its files now hold for them, in one step."""
         days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
-        start, end = datetime.combine(first_day, time()), datetime.combine(last_day + timedelta(1), time())
-        run = self.begin(name, start, end, live, again=True)
+        run = self.begin(name, TimeRange.of_days(first_day, last_day), live, again=True)
         self.record(self.write_portions(run), replaced=self.table.folders("requests", [name], days))
 
     def begin(
-        self,
-        only: str | None = None,
-        start: datetime | None = None,
-        end: datetime | None = None,
-        live: bool = False,
-        again: bool = False,
+        self, only: str | None = None, wanted: TimeRange = ALL_TIME, live: bool = False, again: bool = False
     ) -> Run:
         """Check the formats and filters, before any line is read, and take the next run number."""
         partitions = self.config.usable_partitions() if only is None else [self.config.partition(only)]
@@ -100,9 +70,8 @@ class Collector:
             self.config.format_of(partition)
             if partition.row_filter is not None:
                 collect_filter(self.table.stored.read([]), partition.row_filter)
-        if only is None and (refused := [p.name for p in self.config.partitions if p not in partitions]):
+        if only is None and (refused := [each.name for each in self.config.partitions if each not in partitions]):
             logger.warning("skipping partitions whose format is refused: %s", ", ".join(refused))
-        wanted = TimeRange.between(start, end)
         number = self.table.stored.notes.get("runs", 0) + 1
         self.table.stored.publish([], runs=number)
         return Run(number, {partition.name: partition for partition in partitions}, wanted, live, again)
@@ -112,28 +81,21 @@ class Collector:
         partitions, locations = run.partitions.values(), self.config.locations
         listed = list_files(self.spark, [partition.source for partition in partitions], locations)
         selected = listed.withColumn("tp_partition", F.explode(selecting_partitions(partitions)))
-        pending = pending_files(selected, self.table.progress(run.partitions), None if run.again else run.wanted)
+        pending = pending_files(selected, self.table.progress(run.partitions), run)
         examined = examine_files(pending, file_systems(self.spark, locations), run.live)
-        # Partitions that share a file end up side by side, so that it is read once for all of them.
-        ordered = examined.hint("rebalance", "uri").sortWithinPartitions("uri")
-        for files in batched(ordered.toLocalIterator(), self.portion_files):
-            work = [(file, reading) for file in files for reading in readings(file, run.wanted, run.live, run.again)]
-            yield Portion(run, files, *(self._write(run, work) if work else ([], Counter())))
+        for files in in_portions(examined, self.portion_files, self.portion_bytes):
+            yield write_portion(self.table, self.config, run, files)
 
     def record(self, portions: Iterable[Portion], replaced: Sequence[str] = ()) -> None:
         """Save the progress of written portions. The same step makes their rows visible, so neither is ever alone."""
         added, filtered = [], Counter(self.table.stored.notes.get("filtered_lines", {}))
         for portion in portions:
-            records = [
-                (*(file[name] for name in PROGRESS.names[:-2]), *portion.run.wanted, "progress", None, None)
-                for file in portion.files
-            ]
-            schema = f"{PROGRESS.toDDL()}, kind string, tp_index string, tp_date date"
-            progress = small_frame(self.spark, records, schema).coalesce(1)
-            added += portion.folders + self.table.stage(progress, rebalance=False)
+            added += [*portion.folders, *self.table.stage_progress(portion.progress(self.spark))]
             if not portion.run.again:
                 filtered += portion.filtered_lines
         self.table.stored.publish(added, replaced, filtered_lines=filtered)
+        if any(partition_values(folder)["kind"] == "damaged" for folder in added):
+            logger.warning("some archives are damaged and gave no rows; the table's damaged_files() lists them")
 
     def report(self) -> DataFrame:
         """One row per configured partition: whether its format is usable, and what all runs have made of its files."""
@@ -167,60 +129,6 @@ class Collector:
             "total_bytes_sent",
         )
 
-    def _write(self, run: Run, work: Sequence[tuple[Row, Reading]]) -> tuple[list[str], Counter[str]]:
-        partitions = [run.partitions[name] for name in sorted({file.tp_partition for file, _ in work})]
-        formats = dict.fromkeys(self.config.format_of(partition) for partition in partitions)
-        rows = assess(parse_mixed(self._lines(run, work), formats))
-        if not all(reading.is_first and reading.wanted == [ALL_TIME] for _, reading in work):
-            in_range = "exists(wanted, gap -> tp_timestamp >= gap.start AND tp_timestamp < gap.`end`)"
-            rows = where_computed(rows, F.expr(f"IF(reason IS NULL, {in_range}, is_first)"))
-        rows = with_kind(rows.drop("wanted", "is_first", "format_name"))
-
-        # A task that reads a large file sees few dates and writes well-sized files without any shuffle.
-        if sum(reading.span.stop - reading.span.start for _, reading in work) < len(work) * SMALL_FILE_BYTES:
-            rows = self.table.rebalanced(rows)
-        origin = map(F.col, ("tp_partition", "tp_index", "tp_source_type", "tp_source_name"))
-        rows = enrich_provenance(rows, *origin, run=run.number)
-
-        filtering = [partition for partition in partitions if partition.row_filter is not None]
-        if not filtering:
-            return self._stage(rows), Counter()
-        # Observed in the writing stage, where a task that runs twice is still counted once.
-        observation = Observation()
-        rows = rows.withColumn("fails", F.when(F.col("kind") == "requests", fails_filter(filtering)).otherwise(False))
-        counts = (F.count_if(F.col("fails") & (F.col("tp_partition") == p.name)).alias(p.name) for p in filtering)
-        folders = self._stage(rows.observe(observation, *counts).where("NOT fails").drop("fails"))
-        return folders, Counter(observation.get)
-
-    def _stage(self, rows: DataFrame) -> list[str]:
-        folders = self.table.stage_lines(rows)
-        if any("/kind=damaged/" in folder for folder in folders):
-            logger.warning("some archives are damaged and gave no rows; the table's damaged_files() lists them")
-        return folders
-
-    def _lines(self, run: Run, work: Sequence[tuple[Row, Reading]]) -> DataFrame:
-        """The lines of a portion, once for each partition that reads them, with that partition's settings."""
-        settings, spans = [], {}
-        for file, (span, wanted, is_first) in work:
-            partition = run.partitions[file.tp_partition]
-            origin = (partition.name, partition.index, partition.source.kind, partition.source.name)
-            settings.append((*span[:3], file.file_path, is_first, wanted, *origin, partition.format_name))
-            spans[span[:3]] = span
-        lines = read_spans(self.spark, list(spans.values()), self.config.locations)
-        # The broadcast is bounded by the size of a portion, whatever the number of files.
-        lines = lines.join(F.broadcast(small_frame(self.spark, settings, _READINGS)), ["uri", "start", "stop"], "left")
-        changed = "raise_error(concat(uri, ' changed while it was collected; collect it as a live file'))"
-        return lines.withColumn("file_path", F.expr(f"coalesce(file_path, {changed})")).drop("uri", "start", "stop")
-
-
-def fails_filter(partitions: Iterable[Partition]) -> Column:
-    """Whether a request's ``tp_partition`` has a row filter that is false or null for it."""
-    return any_of(
-        F.when(F.col("tp_partition") == partition.name, ~F.expr(partition.row_filter).eqNullSafe(True)).otherwise(False)
-        for partition in partitions
-        if partition.row_filter is not None
-    )
-
 
 def collect_partitions(spark: SparkSession, config: Config, root: str, only: str | None = None) -> DataFrame:
     """Collect all partitions, or the one named ``only``, and return ``Collector.report``."""

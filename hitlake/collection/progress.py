@@ -1,20 +1,23 @@
 """What a run still has to read, given what earlier runs have recorded.
 
 Progress has two directions. Files appear and grow, and runs ask for different time ranges. So each record is a
-rectangle: the bytes before ``stop`` of one file, for the request times in one range. Lines are never compared by
+rectangle: the bytes before ``stop`` of one file, for the request times in one range. It also notes which days the run
+saw but left, so that later runs reopen only the files that have something for them. Lines are never compared by
 content, because identical lines are real traffic.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import date, datetime, time, timedelta
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from hitlake.config import Partition
 from hitlake.functions.times import naive_utc, timestamp
 from hitlake.sources import tasks
 from hitlake.sources.files import Span
@@ -35,6 +38,11 @@ class TimeRange(NamedTuple):
             raise ValueError(f"the range starts at {start}, after its end at {end}")
         return bounds
 
+    @classmethod
+    def of_days(cls, first: date, last: date) -> TimeRange:
+        end = None if last == date.max else datetime.combine(last + timedelta(days=1), time())
+        return cls.between(datetime.combine(first, time()), end)
+
     def without(self, others: Iterable[TimeRange]) -> list[TimeRange]:
         """The parts of this range that none of the others covers."""
         gaps, start = [], self.start
@@ -47,41 +55,60 @@ class TimeRange(NamedTuple):
 ALL_TIME = TimeRange()
 
 
+@dataclass(frozen=True)
+class Run:
+    """One call of the collector. With ``again`` it also wants the requests that are already collected."""
+
+    number: int
+    partitions: dict[str, Partition]
+    wanted: TimeRange = ALL_TIME
+    live: bool = False
+    again: bool = False
+
+
 class Reading(NamedTuple):
-    """A span to read, the request times to take from it, and whether it is read for the first time."""
+    """A span of a file to read, the request times to take from it, and whether it is read for the first time."""
 
+    file: Row
     span: Span
     wanted: list[TimeRange]
     is_first: bool
 
 
-def pending_files(files: DataFrame, progress: DataFrame, wanted: TimeRange | None) -> DataFrame:
-    """The listed files that have changed or are not yet collected for ``wanted``; with None, all of them.
+def pending_files(files: DataFrame, progress: DataFrame, run: Run) -> DataFrame:
+    """The listed files that have changed, or may hold requests that the run wants and no earlier one took.
 
-    Adds the file's current ``generation`` and the ``history`` of that generation, which holds the furthest record
-    for each time range that runs have asked for.
+    Adds the file's current ``generation``, its ``history`` with the furthest record for each time range that runs have
+    asked for, and ``left``, the span of the days that they left.
     """
-    latest = F.max("generation").over(Window.partitionBy(*_FILE))
     histories = (
-        progress.withColumn("latest", latest)
+        progress.withColumn("latest", F.max("generation").over(Window.partitionBy(*_FILE)))
         .where("generation = latest")
         .groupBy(*_FILE, "generation", "range_start", "range_end")
-        .agg(F.max(F.struct("stop", "size", "fingerprint", "range_start", "range_end")).alias("record"))
+        .agg(
+            F.expr("max(struct(stop, fingerprint, range_start, range_end)) AS record"),
+            F.min("left_start").alias("left_start"),
+            F.max("left_end").alias("left_end"),
+        )
         .groupBy(*_FILE, "generation")
-        .agg(F.sort_array(F.collect_list("record")).alias("history"))
+        .agg(
+            F.expr("sort_array(collect_list(record)) AS history"),
+            F.expr("IF(count(left_start) > 0, struct(min(left_start) AS start, max(left_end) AS end), NULL) AS left"),
+        )
     )
     known = files.join(histories, _FILE, "left").selectExpr(
-        *_FILE, "uri", "size", "coalesce(generation, 0L) AS generation", "coalesce(history, array()) AS history"
+        *_FILE, "uri", "size", "coalesce(generation, 0L) AS generation", "coalesce(history, array()) AS history", "left"
     )
-    if wanted is None:
+    if run.again:
         return known
+    start, end = map(timestamp, run.wanted)
 
-    def settles(record):
-        covers = (record["range_start"] <= timestamp(wanted.start)) & (record["range_end"] >= timestamp(wanted.end))
-        return covers & (record["stop"] == F.col("size"))
+    def settles(record: Column) -> Column:
+        return (record["stop"] == F.col("size")) & (record["range_start"] <= start) & (record["range_end"] >= end)
 
-    unchanged = F.try_element_at("history", F.lit(-1))["stop"].eqNullSafe(F.col("size"))
-    return known.where(~(unchanged & F.exists("history", settles)))
+    has_changed = F.expr("NOT try_element_at(history, -1).stop <=> size")
+    has_more = (F.col("left.start") < end) & (F.col("left.end") > start) & ~F.exists("history", settles)
+    return known.where(has_changed | has_more)
 
 
 def examine_files(pending: DataFrame, systems: tasks.FileSystems, live: bool) -> DataFrame:
@@ -92,7 +119,7 @@ def examine_files(pending: DataFrame, systems: tasks.FileSystems, live: bool) ->
     A file that has vanished since it was listed is left out.
     """
 
-    def examine(partition: str, file_path: str, uri: str, size: int, generation: int, history: list[dict]):
+    def examine(partition: str, path: str, uri: str, size: int, generation: int, history: list, left: dict | None):
         is_archive = uri.endswith(tasks.ARCHIVE_SUFFIXES)
         try:
             stream = systems.open(uri)
@@ -106,21 +133,23 @@ def examine_files(pending: DataFrame, systems: tasks.FileSystems, live: bool) ->
                 if continues and tasks.fingerprint(stream, known["stop"]) == known["fingerprint"]:
                     stop = max(stop, known["stop"])
                 else:
-                    generation, history = generation + 1, []
-            return [(partition, file_path, uri, size, generation, history, stop, tasks.fingerprint(stream, stop))]
+                    generation, history, left = generation + 1, [], None
+            return [(partition, path, uri, size, generation, history, left, stop, tasks.fingerprint(stream, stop))]
 
     spread = pending.repartition(pending.sparkSession.sparkContext.defaultParallelism, *_FILE)
     return tasks.expand_rows(spread, examine, f"{pending.schema.toNullable().toDDL()}, stop bigint, fingerprint string")
 
 
-def readings(file: Row, wanted: TimeRange, live: bool, again: bool) -> Iterator[Reading]:
-    """What to read of one examined file. With ``again``, times that are already collected are wanted all the same."""
+def readings(file: Row, run: Run) -> Iterator[Reading]:
+    """What the run has to read of one examined file."""
     known = max((record.stop for record in file.history), default=-1)
     stops = sorted({record.stop for record in file.history if record.stop} | {file.stop})
     for start, stop in pairwise([0, *stops]):
-        covered = [TimeRange(record.range_start, record.range_end) for record in file.history if record.stop >= stop]
-        gaps = [wanted] if again else wanted.without(covered)
-        has_content = start < stop or file.uri.endswith(tasks.ARCHIVE_SUFFIXES)
-        if has_content and (gaps or stop > known):
-            whole = not live and start == 0 and stop == file.size
-            yield Reading(Span(file.uri, start, stop, whole), gaps, is_first=stop > known)
+        wanted, is_first = [run.wanted], stop > known
+        if not (is_first or run.again):
+            covered = (TimeRange(past.range_start, past.range_end) for past in file.history if past.stop >= stop)
+            gaps = run.wanted.without(covered) if file.left else []
+            wanted = [gap for gap in gaps if gap.start < file.left.end and gap.end > file.left.start]
+        if wanted and (start < stop or file.uri.endswith(tasks.ARCHIVE_SUFFIXES)):
+            whole = not run.live and start == 0 and stop == file.size
+            yield Reading(file, Span(file.uri, start, stop, whole), wanted, is_first)

@@ -114,3 +114,15 @@ REJECTED_LINES = StructType(
         ),
     ]
 )
+
+PROGRESS = _described(
+    ("tp_partition", TEXT, "Partition that read the file"),
+    ("file_path", TEXT, "The file"),
+    ("generation", LONG, "How often the file at this path had been replaced before"),
+    ("stop", LONG, "Bytes read from its start"),
+    ("fingerprint", TEXT, "Digest of its first bytes"),
+    ("range_start", TIME, "First request time that the run wanted"),
+    ("range_end", TIME, "Request time before which the run stopped"),
+    ("left_start", TIME, "Start of the first day on which newly read requests were out of range"),
+    ("left_end", TIME, "End of the last such day"),
+)

@@ -38,6 +38,16 @@ class Span(NamedTuple):
     stop: int
     whole: bool
 
+    @property
+    def size(self) -> int:
+        return self.stop - self.start
+
+    @property
+    def is_plain_text(self) -> bool:
+        """Whether Spark's text reader can take it."""
+        is_ordinary = _ORDINARY_LOCATION.fullmatch(self.uri) and not self.uri.lower().endswith(_SPECIAL_SUFFIXES)
+        return self.whole and bool(is_ordinary)
+
 
 def file_systems(spark: SparkSession, locations: Locations) -> tasks.FileSystems:
     """File access for tasks, with the session's Hadoop settings overridden by those of ``locations``."""
@@ -84,7 +94,7 @@ def read_spans(spark: SparkSession, spans: Sequence[Span], locations: Locations)
     Finished plain files go through Spark's text reader. For them ``stop`` is the size that it found, which differs
     from the span's if the file has changed after all.
     """
-    native = {span for span in spans if span.whole and _is_ordinary(span.uri)}
+    native = {span for span in spans if span.is_plain_text}
     other = sorted(set(spans) - native)
     scans = []
     if native:
@@ -103,10 +113,6 @@ def read_spans(spark: SparkSession, spans: Sequence[Span], locations: Locations)
     return clean_lines(reduce(DataFrame.unionByName, scans))
 
 
-def _is_ordinary(uri: str) -> bool:
-    return bool(_ORDINARY_LOCATION.fullmatch(uri)) and not uri.lower().endswith(_SPECIAL_SUFFIXES)
-
-
 def _read_in_tasks(spark: SparkSession, spans: Sequence[Span], locations: Locations) -> DataFrame:
     """Stream archives, and read only the wanted bytes of plain files, a long span in several splits."""
     systems = file_systems(spark, locations)
@@ -120,7 +126,7 @@ def _read_in_tasks(spark: SparkSession, spans: Sequence[Span], locations: Locati
         return ((uri, start, stop, block) for block in blocks)
 
     work = small_frame(spark, splits, "uri string, start bigint, stop bigint, split_start bigint, split_stop bigint")
-    task_count = min(len(splits), math.ceil(sum(span.stop - span.start for span in spans) / SPLIT_BYTES))
+    task_count = min(len(splits), math.ceil(sum(span.size for span in spans) / SPLIT_BYTES))
     if task_count > spark.sparkContext.defaultParallelism:
         work = work.repartition(task_count)
     blocks = tasks.expand_rows(work, read, "uri string, start bigint, stop bigint, block binary")

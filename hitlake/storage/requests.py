@@ -10,12 +10,12 @@ import re
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from hitlake.functions.times import day_of
-from hitlake.schema import DAMAGED_FILES, LOG_COLUMNS, LONG, REJECTED_LINES, REQUESTS, TEXT, TIME
+from hitlake.schema import DAMAGED_FILES, LOG_COLUMNS, PROGRESS, REJECTED_LINES, REQUESTS, TEXT
 from hitlake.session import small_frame, using_settings
 from hitlake.storage.table import StoredTable
 
@@ -24,19 +24,8 @@ SMALL_FILE_BYTES = 32 << 20
 # Requests take about five times the room in a shuffle that they do in Parquet, so this makes files of some 100 MB.
 _LARGE_FILES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m"}
 
-# Each row says: of this generation of the file, the bytes before ``stop`` are collected for the times in the range.
-PROGRESS = StructType(
-    [
-        StructField("tp_partition", TEXT),
-        StructField("file_path", TEXT),
-        StructField("generation", LONG),
-        StructField("size", LONG),
-        StructField("stop", LONG),
-        StructField("fingerprint", TEXT),
-        StructField("range_start", TIME),
-        StructField("range_end", TIME),
-    ]
-)
+# The one write that stores a batch of lines has the columns of both outcomes.
+_LINES = StructType(list({field.name: field for field in [*REQUESTS, *REJECTED_LINES]}.values())).add("kind", TEXT)
 
 _SCHEMAS = {"requests": REQUESTS, "rejected": REJECTED_LINES, "damaged": DAMAGED_FILES, "progress": PROGRESS}
 
@@ -81,28 +70,23 @@ class RequestTable:
             wanted["tp_date"] = days
         return self.stored.folders(**wanted)
 
-    def stage(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
-        """Write rows of any ``kind`` without publishing them."""
-        escaped = {
-            level: F.expr(rf"IF({level} RLIKE r'\A{_PLAIN_NAME}\z', {level}, concat('~', hex({level})))")
-            for level in _NAMED_LEVELS
-        }
-        return self.stored.stage(rows.withColumns(escaped), rebalance)
-
     def rebalanced(self, rows: DataFrame) -> DataFrame:
         """Bring together the rows of each folder, so that they make few files; a large folder gets many tasks."""
         return rows.hint("rebalance", *(level for level in self.stored.partition_by if level in rows.columns))
 
     def stage_lines(self, lines: DataFrame) -> list[str]:
-        """Stage assessed lines that have a ``kind`` and their provenance, requests and rejects in one write."""
-        columns = {"kind", *REQUESTS.names, *REJECTED_LINES.names}
-        return self.stage(lines.selectExpr(*(name for name in lines.columns if name in columns)), rebalance=False)
+        """Write lines that have a ``kind`` and their provenance, requests and rejects at once, without publishing."""
+        return self.stored.stage(_with_folder_names(_as_declared(lines)), rebalance=False)
+
+    def stage_progress(self, records: DataFrame) -> list[str]:
+        """Write the progress records of one portion as a single file, without publishing."""
+        rows = records.selectExpr("*", "'progress' AS kind", "string(NULL) AS tp_index", "date(NULL) AS tp_date")
+        return self.stored.stage(_with_folder_names(rows).coalesce(1), rebalance=False)
 
     def append(self, log: DataFrame) -> None:
         """Add requests. ``tp_date`` is derived, and other columns that ``log`` lacks read as null."""
-        dated = log.withColumn("tp_date", day_of())
-        requests = dated.to(StructType([field for field in REQUESTS if field.name in dated.columns]))
-        self.stored.publish(self.stage(requests.withColumn("kind", F.lit("requests"))))
+        requests = log.withColumns({"tp_date": day_of(), "kind": F.lit("requests")})
+        self.stored.append(_with_folder_names(_as_declared(requests)))
 
     def sql(self, query: str, name: str = TABLE_NAME) -> DataFrame:
         """Answer a Spark SQL query that calls the requests ``name``."""
@@ -175,6 +159,19 @@ class RequestTable:
         return _with_real_names(self.stored.read(self.folders(kind, partitions, days), _SCHEMAS[kind]))
 
 
+def _as_declared(rows: DataFrame) -> DataFrame:
+    """Just the table's columns, with their declared types and descriptions."""
+    present = set(rows.columns)
+    return rows.to(StructType([field for field in _LINES if field.name in present]))
+
+
+def _with_folder_names(rows: DataFrame) -> DataFrame:
+    def escaped(level: str) -> Column:
+        return F.expr(rf"IF({level} RLIKE r'\A{_PLAIN_NAME}\z', {level}, concat('~', hex({level})))")
+
+    return rows.withColumns({level: escaped(level) for level in _NAMED_LEVELS})
+
+
 def _with_real_names(rows: DataFrame) -> DataFrame:
     """Undo the escaping of folder names, and give the columns that come from them their descriptions back."""
     for level in (level for level in _LEVELS if level in rows.columns):

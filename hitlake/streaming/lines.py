@@ -26,16 +26,22 @@ def collect_lines(
     root: str,
     formats: Sequence[LogFormat],
     partition: str = "live",
+    compact_every: int = 500,
     lateness: str | None = None,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
-    """Collect the feed into a request table: each line once, as a request or as a rejected line."""
+    """Collect the feed into a request table: each line once, as a request or as a rejected line.
+
+    As the table's only writer, the job also merges its small files, once in ``compact_every`` batches.
+    """
     table = collected_table(lines.sparkSession, root)
 
     def write(new_lines: DataFrame, /, **notes) -> None:
         rows = table.rebalanced(with_kind(assess_lines(new_lines, formats)))
         rows = enrich_provenance(rows, partition, source_type="feed", run=notes["batch"])
         table.stored.publish(table.stage_lines(rows), **notes)
+        if (notes["batch"] + 1) % compact_every == 0:
+            table.compact()
 
     unseen = _first_deliveries(non_blank(lines), ["line_id"], lateness)
     return start(unseen.writeStream.foreachBatch(once_per_batch(table.stored, write)), root, trigger)

@@ -3,7 +3,6 @@
 import gzip
 import random
 from datetime import date, datetime, timedelta, timezone
-from itertools import product
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,7 +10,7 @@ from pyspark.sql import Row
 
 from hitlake import Collector, Config, FormatError, LogFormat, Partition, RequestTable, Source
 from hitlake.collection.collector import collect_incremental, collect_partitions, recollect
-from hitlake.collection.progress import TimeRange, readings
+from hitlake.collection.progress import Run, TimeRange, readings
 from tests.support.frames import assert_rows
 
 SHORT = LogFormat("short", "$time_iso8601 $status $host")
@@ -92,22 +91,37 @@ def test_ranges_and_growth_combine(site):
     assert site.rejected() == ["junk"]
 
 
-def test_any_sequence_of_runs_takes_each_byte_and_day_once():
+def test_a_new_range_reopens_only_files_with_something_left_in_it(site):
+    site.append("old.log", line(1, "a1") + line(2, "a2"))
+    site.append("new.log", line(3, "b3") + line(4, "b4") + "9999-12-31T23:00:00-05:00 200 far\n")
+    site.collector().collect(start=march(20), end=march(21))
+    site.collector().collect(start=march(4), end=march(5))
+    assert site.stored() == ["b4@2"]
+    readings_per_file = site.table.progress().groupBy("file_path").count()
+    assert_rows(readings_per_file, [(f"{site.logs}/old.log", 1), (f"{site.logs}/new.log", 2)])
+
+
+def test_any_sequence_of_runs_takes_each_wanted_line_once():
     rng = random.Random(1)
-    for _ in range(300):
-        history, size, taken, due, first_read = [], 0, [], set(), []
-        for _ in range(5):
-            size += rng.randrange(3)
-            start, end = sorted(rng.choices(range(1, 8), k=2))
-            file = Row(uri="a.log", size=size, stop=size, history=history)
-            for span, gaps, is_first in readings(file, TimeRange(march(start), march(end)), live=False, again=False):
-                days = [day for gap in gaps for day in range(gap.start.day, gap.end.day)]
-                taken += product(range(span.start, span.stop), days)
-                first_read += range(span.start, span.stop) if is_first else []
-            due |= set(product(range(size), range(start, end)))
-            history = [*history, Row(stop=size, range_start=march(start), range_end=march(end))]
+    for _ in range(1000):
+        # The file is modelled as one line per byte, with the day of each.
+        days, history, days_left, taken, due, first_read = [], [], [], [], set(), []
+        for _ in range(6):
+            days += rng.choices(range(1, 8), k=rng.randrange(3))
+            wanted = TimeRange(*map(march, sorted(rng.choices(range(1, 9), k=2))))
+            left = TimeRange(march(min(days_left)), march(max(days_left) + 1)) if days_left else None
+            file = Row(uri="a.log", size=len(days), stop=len(days), history=history, left=left)
+            for _, span, gaps, is_first in readings(file, Run(1, {}, wanted)):
+                read = range(span.start, span.stop)
+                kept = [at for at in read if any(gap.start <= march(days[at]) < gap.end for gap in gaps)]
+                taken += kept
+                if is_first:
+                    first_read += read
+                    days_left += [days[at] for at in read if at not in kept]
+            due |= {at for at, day in enumerate(days) if wanted.start <= march(day) < wanted.end}
+            history = [*history, Row(stop=len(days), range_start=wanted.start, range_end=wanted.end)]
             assert sorted(taken) == sorted(due)
-            assert first_read == list(range(size))
+            assert first_read == list(range(len(days)))
 
 
 def test_a_stop_between_writing_and_recording_shows_nothing_and_loses_nothing(site):
@@ -151,7 +165,7 @@ def test_recollection_rewrites_only_its_days_and_later_runs_respect_it(spark, si
 
 
 def test_large_files_are_written_without_a_shuffle_to_the_same_effect(spark, site, monkeypatch):
-    monkeypatch.setattr("hitlake.collection.collector.SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr("hitlake.collection.portions.SMALL_FILE_BYTES", 0)
     filters = {"errors": "status >= 400", "none": "false"}
     site.config = Config(tuple(Partition(name, site.source, "short", sql) for name, sql in filters.items()), (SHORT,))
     site.append("a.log", line(1, "a") + line(1, "b", 404) + line(1, "c", "-") + line(1, "d", "bad"))
@@ -183,7 +197,7 @@ def test_a_file_that_grows_under_a_run_for_finished_files_stops_it(site, monkeyp
         return readings(file, *arguments)
 
     site.append("a.log", line(1, "a"))
-    monkeypatch.setattr("hitlake.collection.collector.readings", grow_and_read)
+    monkeypatch.setattr("hitlake.collection.portions.readings", grow_and_read)
     with pytest.raises(Exception, match="changed while it was collected"):
         site.collector().collect()
     assert site.stored() == []

@@ -1,6 +1,8 @@
 """Late rows, repeated deliveries and restarts. The lines and attack URIs are made up for the tests."""
 
+import json
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -57,11 +59,13 @@ def at(seconds: float):
 
 def test_lines_are_collected_once_despite_redelivery_and_a_crash(spark, feed):
     feed.deliver(shipped((1, "/a"), (1, "/a"), (2, None)), lines.collect_lines, FORMATS, fail_after_write=True)
-    feed.deliver(shipped((1, "/a"), (2, None), (3, "/a")), lines.collect_lines, FORMATS)
+    feed.deliver(shipped((1, "/a"), (2, None), (3, "/a")), lines.collect_lines, FORMATS, compact_every=2)
     table = lines.collected_table(spark, feed.root)
     stored = table.requests().select("line_id", "request_uri", "tp_source_type")
     assert_rows(stored, [(1, "/a", "feed"), (3, "/a", "feed")])
     assert_rows(table.rejected_lines().select("line_id", "reason"), [(2, "no_match")])
+    assert len(table.folders("requests")) == 1
+    assert table.stored.notes["stream"] == json.loads(Path(feed.root, "checkpoint/metadata").read_text())["id"]
 
 
 def test_a_table_refuses_a_stream_with_another_checkpoint(spark, feed):
