@@ -26,8 +26,12 @@ def labelled_requests(log: DataFrame, labels: DataFrame) -> DataFrame:
     return log.join(labels.where("label IS NOT NULL"), "tp_id")
 
 
-def train_classifier(examples: DataFrame, regularization: float = 0.01, iterations: int = 25) -> PipelineModel | None:
-    """Fit a multinomial logistic regression to ``labelled_requests``; None if there are none.
+def train_classifier(
+    examples: DataFrame, location: str, regularization: float = 0.01, iterations: int = 25
+) -> PipelineModel | None:
+    """Fit a multinomial logistic regression to ``labelled_requests``, save it, and return it as it loads from there.
+
+    Without examples nothing is saved and the result is None.
 
     Every label gets the same total weight, so that rare attack families are not drowned by normal traffic.
     """
@@ -53,9 +57,11 @@ def train_classifier(examples: DataFrame, regularization: float = 0.01, iteratio
             ),
             IndexToString(inputCol="prediction", outputCol="predicted_label", labels=list(counts)),
         ]
-        return Pipeline(stages=stages).fit(tokens.withColumns({"label_number": number, "weight": weights[number]}))
+        weighted = tokens.withColumns({"label_number": number, "weight": weights[number]})
+        Pipeline(stages=stages).fit(weighted).save(location)
     finally:
         tokens.unpersist()
+    return PipelineModel.load(location)
 
 
 def classify(log: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -52,7 +52,8 @@ def client_sessions(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 def peak_request_rates(log: DataFrame, hourly_limit: int = 1000) -> DataFrame:
     """Each client's most requests in any sliding minute and hour, as a basis for rate limits.
 
-    A sliding count is the difference of two running totals, which costs the same however full the window is.
+    Requests are counted per timestamp first. Logs give whole seconds, so even the busiest client has at most 25,200
+    rows in a stretch. A sliding count is the difference of two running totals, whatever the length of the window.
     """
     hour = period_number("tp_timestamp", HOUR)
     instants = (

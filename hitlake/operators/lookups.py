@@ -11,6 +11,7 @@ from hitlake.functions.text import ascii_lower
 from hitlake.functions.times import day_of
 from hitlake.operators.enrich import ADDRESS_FIELDS, DOMAIN_FIELDS, USER_FIELDS
 from hitlake.operators.joins import fits_broadcast, join_lookup
+from hitlake.storage.scratch import materialized
 
 # The fields in which each kind of watchlist entry is looked for.
 WATCHED_FIELDS = {"ip": ADDRESS_FIELDS, "domain": DOMAIN_FIELDS, "username": USER_FIELDS}
@@ -88,8 +89,10 @@ def territory_activity(log: DataFrame, ranges: DataFrame) -> DataFrame:
         .selectExpr("*", _SHIFTS)
         .withColumn("block", F.expr("shiftright(number, shift)"))
     )
+    # Written out, so that the choice to broadcast goes by the size of the blocks and not that of the ranges.
+    blocks = materialized(_range_blocks(ranges))
     located = (
-        join_lookup(probes, _range_blocks(ranges), ["shift", "block"], spread_by=["day", "remote_addr"], how="left")
+        join_lookup(probes, blocks, ["shift", "block"], spread_by=["day", "remote_addr"], how="left")
         .where("narrowest IS NOT NULL OR shift = 0")
         .groupBy(*clients.columns)
         .agg(F.min("narrowest")["territory"].alias("territory"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from hitlake.learning import classifier, clusters, forecast, outliers, routes
@@ -28,10 +27,8 @@ def learn_attack_classifier(
     """
     log, labels = read_log(spark, data_dir), read_table(spark, data_dir, "request_labels")
     root = root or work_folder(spark, "attack-classifier")
-    model = classifier.train_classifier(classifier.labelled_requests(collect_time_range(log, end=training_end), labels))
-    if model is not None:
-        model.save(f"{root}/model")
-        model = PipelineModel.load(f"{root}/model")
+    examples = classifier.labelled_requests(collect_time_range(log, end=training_end), labels)
+    model = classifier.train_classifier(examples, f"{root}/model")
     predictions = materialized(classifier.classify(collect_time_range(log, start=training_end), model))
 
     recall = classifier.recall_per_label(predictions, labels)

@@ -3,31 +3,25 @@
 from __future__ import annotations
 
 from datetime import datetime
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hitlake.operators import detections, investigations, lookups
+from hitlake.plans.signature_sql import (
+    IS_PROBE,
+    IS_SQL_INJECTION,
+    IS_TOOL_AGENT,
+    IS_TRAVERSAL,
+    IS_UNUSUAL_METHOD,
+    IS_WEAKLY_ENCRYPTED,
+    ascii_lower,
+)
 from hitlake.sources.dataset import read_log, read_table
 from hitlake.storage.scratch import work_folder
 
-
-def _lower_sql(text: str) -> str:
-    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
-
-
-_IS_PROBE_SQL = rf"""(regexp_matches({_lower_sql("request_uri")}, 'wp-admin|/admin|\.sql|\.git')
-    OR regexp_matches(request_uri, '/\.\./|<script>|union select'))"""
-_IS_INJECTION_SQL = "regexp_matches(request_uri, 'SELECT|UNION|INSERT|UPDATE|DELETE|DROP|1=1|''=''')"
-_IS_TRAVERSAL_SQL = r"""regexp_matches(request_uri, '(?s)\.\./|/\./|\.\.\.|\\\\\.\.\\\\|\.\..*2[fF]|2e.*2e(.*2f|/)'
-    || '|2E.*2E(.*2F|/)|5c\.\..*5c|5C\.\..*5C|(25.*32.*65.*){2}25.*32.*66')"""
-_IS_UNUSUAL_METHOD_SQL = "NOT regexp_full_match(request_method, 'GET|POST|HEAD|OPTIONS')"
-_IS_TOOL_SQL = "regexp_matches(coalesce(http_user_agent, '-'), 'curl|wget|python|sqlmap|nikto|^-$')"
-IS_ATTACK_SQL = f"({_IS_PROBE_SQL} OR {_IS_INJECTION_SQL} OR {_IS_TRAVERSAL_SQL})"
-
 SECURITY_THREATS_SQL = f"""
 SELECT tp_timestamp, remote_addr, request_method, request_uri, status, http_user_agent
-FROM access_log WHERE {_IS_PROBE_SQL} ORDER BY 1 DESC, 2, 3, 4, 5, 6 LIMIT 10
+FROM access_log WHERE {IS_PROBE} ORDER BY 1 DESC, 2, 3, 4, 5, 6 LIMIT 10
 """
 
 
@@ -37,7 +31,7 @@ def security_threats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SQL_INJECTION_SQL = f"""
-SELECT remote_addr, request_uri, status, tp_timestamp, http_user_agent FROM access_log WHERE {_IS_INJECTION_SQL}
+SELECT remote_addr, request_uri, status, tp_timestamp, http_user_agent FROM access_log WHERE {IS_SQL_INJECTION}
 """
 
 
@@ -47,7 +41,7 @@ def sql_injection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DIRECTORY_TRAVERSAL_SQL = f"""
-SELECT remote_addr, request_uri, status, tp_timestamp, http_user_agent FROM access_log WHERE {_IS_TRAVERSAL_SQL}
+SELECT remote_addr, request_uri, status, tp_timestamp, http_user_agent FROM access_log WHERE {IS_TRAVERSAL}
 """
 
 
@@ -69,7 +63,7 @@ WITH families(family, pattern) AS (
 ), once AS (
     SELECT tp_id, remote_addr, request_uri, {_decoded_sql("request_uri")} AS text FROM access_log
 ), twice AS (
-    SELECT *, {_lower_sql(_decoded_sql("text"))} AS decoded_uri FROM once
+    SELECT *, {ascii_lower(_decoded_sql("text"))} AS decoded_uri FROM once
 )
 SELECT tp_id, family, remote_addr, decoded_uri, NOT regexp_matches(request_uri, pattern) AS hidden
 FROM twice JOIN families ON regexp_matches(decoded_uri, pattern)
@@ -81,9 +75,8 @@ def decoded_attack_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return detections.decoded_attack_scan(read_log(spark, data_dir))
 
 
-WEAK_SSL_SQL = """
-SELECT ssl_cipher, ssl_protocol, count(*) AS request_count
-FROM access_log WHERE ssl_protocol IN ('TLSv1.1', 'TLSv1', 'SSLv3', 'SSLv2') GROUP BY ALL
+WEAK_SSL_SQL = f"""
+SELECT ssl_cipher, ssl_protocol, count(*) AS request_count FROM access_log WHERE {IS_WEAKLY_ENCRYPTED} GROUP BY ALL
 """
 
 
@@ -93,7 +86,7 @@ def weak_ssl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SUSPICIOUS_METHODS_SQL = f"""
-SELECT request_method, count(*) AS request_count FROM access_log WHERE {_IS_UNUSUAL_METHOD_SQL} GROUP BY ALL
+SELECT request_method, count(*) AS request_count FROM access_log WHERE {IS_UNUSUAL_METHOD} GROUP BY ALL
 """
 
 
@@ -105,7 +98,7 @@ def suspicious_methods(spark: SparkSession, data_dir: str) -> DataFrame:
 SUSPICIOUS_AGENTS_SQL = f"""
 SELECT http_user_agent, count(*) AS request_count, list_sort(list(DISTINCT remote_addr)) AS source_ips,
        list_sort(list(DISTINCT request_uri)) AS requested_urls
-FROM access_log WHERE {_IS_TOOL_SQL} GROUP BY ALL
+FROM access_log WHERE {IS_TOOL_AGENT} GROUP BY ALL
 """
 
 
@@ -142,10 +135,10 @@ def failed_auth(spark: SparkSession, data_dir: str) -> DataFrame:
     return detections.failed_auth(read_log(spark, data_dir))
 
 
-IP_RANGE_ACTIVITY_SQL = r"""
+IP_RANGE_ACTIVITY_SQL = """
 SELECT remote_addr, count(*) AS request_count, list_sort(list(DISTINCT request_uri)) AS accessed_urls,
        min(tp_timestamp) AS first_seen, max(tp_timestamp) AS last_seen
-FROM access_log WHERE regexp_matches(remote_addr, '^(192|10|172\.16)\.') GROUP BY ALL
+FROM access_log WHERE remote_addr ^@ '192.' OR remote_addr ^@ '10.' OR remote_addr ^@ '172.16.' GROUP BY ALL
 """
 
 
@@ -156,8 +149,8 @@ def ip_range_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLIENT_THREAT_PROFILE_SQL = f"""
 WITH tested AS (
-    SELECT remote_addr, tp_timestamp, {_IS_PROBE_SQL} AS probe, {_IS_INJECTION_SQL} AS injection,
-           {_IS_TRAVERSAL_SQL} AS traversal, {_IS_UNUSUAL_METHOD_SQL} AS method, {_IS_TOOL_SQL} AS agent,
+    SELECT remote_addr, tp_timestamp, {IS_PROBE} AS probe, {IS_SQL_INJECTION} AS injection,
+           {IS_TRAVERSAL} AS traversal, {IS_UNUSUAL_METHOD} AS method, {IS_TOOL_AGENT} AS agent,
            status = 401 AS auth, probe OR injection OR traversal OR method OR agent OR auth AS flagged
     FROM access_log
 )
@@ -233,12 +226,12 @@ WITH fields AS (
            unnest([remote_addr, server_addr, upstream_addr, host, http_host, remote_user]) AS value
     FROM access_log
 ), sightings AS (
-    SELECT DISTINCT * REPLACE ({_lower_sql("value")} AS value) FROM fields
+    SELECT DISTINCT * REPLACE ({ascii_lower("value")} AS value) FROM fields
 )
 SELECT entry_id, count(tp_id) AS hit_count, count(DISTINCT remote_addr) AS client_count,
        min(tp_timestamp) AS first_hit, max(tp_timestamp) AS last_hit
 FROM watchlist LEFT JOIN sightings
-    ON sightings.kind = watchlist.kind AND value = {_lower_sql("needle")}
+    ON sightings.kind = watchlist.kind AND value = {ascii_lower("needle")}
     AND tp_timestamp >= valid_from AND tp_timestamp < coalesce(valid_to, 'infinity')
 GROUP BY ALL
 """

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitlake.plans.security import IS_ATTACK_SQL
+from hitlake.plans.signature_sql import IS_ATTACK
 from hitlake.sources.dataset import read_formats, read_log, read_table
 from hitlake.storage.scratch import work_folder
 from hitlake.streaming import lines, requests
@@ -76,7 +76,7 @@ def stream_failed_auth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROBE_THEN_DOWNLOAD_SQL = f"""
-WITH probes AS (SELECT * FROM access_log WHERE {IS_ATTACK_SQL}),
+WITH probes AS (SELECT * FROM access_log WHERE {IS_ATTACK}),
      downloads AS (SELECT * FROM access_log WHERE status = 200 AND body_bytes_sent > 1000000)
 SELECT probes.tp_id AS probe_id, downloads.tp_id AS download_id, remote_addr, probes.tp_timestamp AS probe_time,
        downloads.tp_timestamp AS download_time, downloads.body_bytes_sent

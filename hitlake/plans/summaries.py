@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hitlake.operators import sketches, summaries
-from hitlake.plans.traffic import IS_CRAWLER_SQL
+from hitlake.plans.signature_sql import IS_CRAWLER, IS_WEAKLY_ENCRYPTED
 from hitlake.sources.dataset import read_log
 from hitlake.storage.scratch import work_folder
 
@@ -19,8 +19,8 @@ WITH doubled AS (
 )
 SELECT day, is_total, host, count(*) AS request_count, count(DISTINCT remote_addr) AS client_count,
        sum(body_bytes_sent)::BIGINT AS total_bytes_sent, count(*) FILTER (status >= 400) AS error_count,
-       count(*) FILTER ({IS_CRAWLER_SQL}) AS bot_requests,
-       count(*) FILTER (ssl_protocol IN ('TLSv1.1', 'TLSv1', 'SSLv3', 'SSLv2')) AS weak_ssl_requests,
+       count(*) FILTER ({IS_CRAWLER}) AS bot_requests,
+       count(*) FILTER ({IS_WEAKLY_ENCRYPTED}) AS weak_ssl_requests,
        quantile_cont(request_time, 0.95) AS p95_request_time,
        first(request_uri ORDER BY repeats DESC, request_uri) AS top_uri
 FROM counted GROUP BY ALL

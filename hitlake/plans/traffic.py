@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hitlake.operators import traffic
+from hitlake.plans.signature_sql import IS_CRAWLER
 from hitlake.sources.dataset import read_log
 
 REQUEST_SUMMARY_SQL = """
@@ -135,11 +136,9 @@ def browser_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.browser_distribution(read_log(spark, data_dir))
 
 
-IS_CRAWLER_SQL = "regexp_matches(translate(http_user_agent, 'ABCDEILOPRSTW', 'abcdeiloprstw'), 'bot|crawler|spider')"
-
 BOT_TRAFFIC_SQL = f"""
 SELECT http_user_agent, count(*) AS request_count, sum(body_bytes_sent)::BIGINT AS total_bytes_sent
-FROM access_log WHERE {IS_CRAWLER_SQL} GROUP BY ALL ORDER BY request_count DESC, http_user_agent LIMIT 20
+FROM access_log WHERE {IS_CRAWLER} GROUP BY ALL ORDER BY request_count DESC, http_user_agent LIMIT 20
 """
 
 

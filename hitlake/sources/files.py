@@ -57,8 +57,11 @@ def file_systems(spark: SparkSession, locations: Locations) -> tasks.FileSystems
 
 def root_folders(sources: Iterable[Source]) -> list[str]:
     """The fewest folders that hold all files of the sources. None lies inside another."""
-    folders = {prefix.rpartition("/")[0] + "/" for source in sources for prefix in source.prefixes}
-    return sorted(folder for folder in folders if not any(folder.startswith(other) for other in folders - {folder}))
+    roots: list[str] = []
+    for folder in sorted(prefix.rpartition("/")[0] + "/" for source in sources for prefix in source.prefixes):
+        if not roots or not folder.startswith(roots[-1]):
+            roots.append(folder)
+    return roots
 
 
 def list_files(spark: SparkSession, sources: Iterable[Source], locations: Locations) -> DataFrame:

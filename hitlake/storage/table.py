@@ -26,6 +26,7 @@ from hitlake.storage.folder import Folder, escape_glob
 
 # Opening a file costs more than writing a few rows, so even a small write should keep all cores busy.
 _PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+_COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 class StoredTable:
@@ -117,7 +118,8 @@ class StoredTable:
             self.append(combine(self.read(), changes), **notes)
             return
         (column,) = self.partition_by
-        changes.persist()
+        with using_settings(changes.sparkSession, _COALESCED_CACHE):
+            changes.persist()
         try:
             touched = self.folders(**{column: [row[0] for row in changes.select(column).distinct().collect()]})
             self.publish(self.stage(combine(self.read(touched), changes)), touched, **notes)

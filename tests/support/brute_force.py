@@ -9,6 +9,7 @@ import zlib
 from datetime import UTC, datetime
 from functools import cache
 
+from hitlake.functions import signatures
 from hitlake.schema import LOG_COLUMNS
 from tests.support.frames import rows_of
 
@@ -226,12 +227,24 @@ def time_span(rows) -> tuple:
 
 def uri_rules(uri: str | None) -> list[str]:
     """The names of the URI signatures that match."""
-    patterns = {
-        "security_threats": r"(?i:wp-admin|/admin|\.sql|\.git)|/\.\./|<script>|union select",
-        "sql_injection": "SELECT|UNION|INSERT|UPDATE|DELETE|DROP|1=1|'='",
-        "directory_traversal": (
-            r"\.\./|/\./|\.\.\.|\\\\\.\.\\\\|\.\..*2[fF]|2e.*2e(.*2f|/)|2E.*2E(.*2F|/)|5c\.\..*5c|5C\.\..*5C"
-            "|25.*32.*65.*25.*32.*65.*25.*32.*66"
-        ),
+    uri = uri or ""
+    lowered = uri.encode().lower().decode()
+
+    def holds_in_order(pieces) -> bool:
+        rest = uri
+        for piece in pieces:
+            _, found, rest = rest.partition(piece)
+            if not found:
+                return False
+        return True
+
+    def holds(text, pieces) -> bool:
+        return any(piece in text for piece in pieces)
+
+    rules = {
+        "security_threats": holds(lowered, signatures.PROBE_TARGETS) or holds(uri, signatures.PROBE_PAYLOADS),
+        "sql_injection": holds(uri, signatures.SQL_FRAGMENTS),
+        "directory_traversal": holds(uri, signatures.TRAVERSAL_FRAGMENTS)
+        or any(map(holds_in_order, signatures.TRAVERSAL_SEQUENCES)),
     }
-    return [rule for rule, pattern in patterns.items() if re.search(pattern, uri or "", re.ASCII | re.DOTALL)]
+    return [rule for rule, is_hit in rules.items() if is_hit]

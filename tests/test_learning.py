@@ -34,10 +34,10 @@ def test_the_saved_classifier_recalls_every_label_on_later_requests(spark, sampl
 
 
 @pytest.mark.parametrize(("label", "confidence"), [(None, None), ("probe", 1.0)])
-def test_a_classifier_with_no_or_one_label(spark, label, confidence):
+def test_a_classifier_with_no_or_one_label(spark, tmp_path, label, confidence):
     log = log_of(spark, [request(tp_id="a"), request(tp_id="b", request_uri="/%25%zz\x00")])
     labels = spark.createDataFrame([("a", label)], "tp_id string, label string")
-    model = classifier.train_classifier(classifier.labelled_requests(log, labels))
+    model = classifier.train_classifier(classifier.labelled_requests(log, labels), f"{tmp_path}/model")
     assert_rows(classifier.classify(log, model), [("a", label, confidence), ("b", label, confidence)])
 
 

@@ -65,7 +65,8 @@ def test_the_first_browser_named_in_the_rules_wins(spark):
 
 
 def test_traversal_matches_pieces_in_order_without_overlap(spark):
-    hits = {"/a/../b", "/img/2e-2e-2f.png", "/x..\n%2F", r"\\..\\", "%25%32%65%25%32%65%25%32%66"}
+    hits = {"/a/../b", "/a/./b", "/...", r"\\..\\", "/..%2f", "/x..\n%2F", "/img/2e-2e-2f.png", "/%2E%2E%2F"}
+    hits |= {"/%2e%2e/", "/%2E%2E/", "%5c..%5c", "%5C..%5C", "%25%32%65%25%32%65%25%32%66"}
     misses = {"/2f/..", "/2e/", "/%2e%2E%2f", "\\..\\", "/5c.5c", "/a..b"}
     assert uris_flagged(spark, detections.directory_traversal, [*hits, *misses, None]) == hits
 
@@ -76,9 +77,28 @@ def test_a_uri_built_to_make_matching_explode_does_not(spark):
     assert time.monotonic() - started < 30
 
 
-def test_probes_ignore_only_ascii_case(spark):
-    uris = ["/WP-Admin", "/a.SQL", "/a.ſql", "/aXsql", "<SCRIPT>", "UNION SELECT"]
-    assert uris_flagged(spark, detections.security_threats, uris) == {"/WP-Admin", "/a.SQL"}
+def test_probe_targets_ignore_ascii_case_and_payloads_do_not(spark):
+    hits = {"/WP-Admin", "/aDmin", "/a.SQL", "/.Git", "/a/../", "<script>", "union select"}
+    misses = {"/a.ſql", "/aXsql", "<SCRIPT>", "UNION SELECT"}
+    assert uris_flagged(spark, detections.security_threats, hits | misses) == hits
+
+
+def test_sql_fragments_match_in_exact_case_even_inside_words(spark):
+    hits = {"/SELECTED", "/UNION", "/INSERT", "/UPDATE-notes", "/DELETE", "/RAINDROP", "?1=1", "'a'='a'"}
+    assert uris_flagged(spark, detections.sql_injection, hits | {"/select", "1%3D1", "a=b"}) == hits
+
+
+def test_agents_methods_and_protocols_are_compared_in_exact_case(spark):
+    tools = ["curl/8", "wget", "python-x", "sqlmap", "nikto", "-", None]
+    crawlers = ["RoBot", "CRAWLER", "Spider"]
+    weak = ["TLSv1.1", "TLSv1", "SSLv3", "SSLv2"]
+    agents = log_of(spark, [request(http_user_agent=agent) for agent in [*tools, *crawlers, "Nikto", ""]])
+    methods = log_of(spark, [request(request_method=name) for name in ("GET", "POST", "HEAD", "OPTIONS", "get", None)])
+    protocols = log_of(spark, [request(ssl_protocol=name) for name in [*weak, "TLSv1.2", "sslv3"]])
+    assert_rows(detections.suspicious_agents(agents).select("http_user_agent"), zip(tools))
+    assert_rows(traffic.bot_traffic(agents).select("http_user_agent"), zip(crawlers))
+    assert_rows(detections.suspicious_methods(methods), [("get", 1)])
+    assert_rows(detections.weak_ssl(protocols).select("ssl_protocol"), zip(weak))
 
 
 def test_decoding_takes_two_passes_and_no_more(spark):
