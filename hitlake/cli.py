@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hitlake.collection.collector import Collector
-from hitlake.config import Config
+from hitlake.config import Config, ConfigError
 from hitlake.formats import FormatError
 from hitlake.operators.selection import collect_time_range
 from hitlake.reports import REPORTS
@@ -24,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         result = options.run(SparkSession.getActiveSession() or build_session(), options)
-    except FormatError as error:
+    except (ConfigError, FormatError) as error:
         parser.error(str(error))
     if result is None:
         return

@@ -20,6 +20,10 @@ ANY_TEXT = "%{DATA}"
 MAX_CONFIG_ROWS = 10_000
 
 
+class ConfigError(ValueError):
+    """Settings that cannot be used as they are."""
+
+
 @dataclass(frozen=True)
 class Source:
     """The files whose path is one of ``prefixes`` followed by text that fits ``file_layout``."""
@@ -94,19 +98,20 @@ class Config:
     @classmethod
     def from_toml(cls, path: str | Path) -> Config:
         """Read ``[partition.<name>]``, ``[format.<name>]`` and ``[locations]`` tables; the README shows them."""
-        settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        formats = {name: _toml_format(name, **entry) for name, entry in settings.get("format", {}).items()}
-        return cls(
-            tuple(_toml_partition(name, **entry) for name, entry in settings.get("partition", {}).items()),
-            tuple({COMBINED.name: COMBINED, **formats}.values()),
-            Locations(**settings.get("locations", {})),
-        )
+        try:
+            settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+            formats = {name: _toml_format(name, **entry) for name, entry in settings.get("format", {}).items()}
+            partitions = [_toml_partition(name, **entry) for name, entry in settings.get("partition", {}).items()]
+            locations = Locations(**settings.get("locations", {}))
+        except (OSError, tomllib.TOMLDecodeError, TypeError) as error:
+            raise ConfigError(f"{path}: {error}") from error
+        return cls(tuple(partitions), tuple({COMBINED.name: COMBINED, **formats}.values()), locations)
 
     def partition(self, name: str) -> Partition:
         for partition in self.partitions:
             if partition.name == name:
                 return partition
-        raise KeyError(f"no partition is named {name!r}")
+        raise ConfigError(f"no partition is named {name!r}")
 
     def format_of(self, partition: Partition) -> LogFormat:
         """The partition's format. Raises ``FormatError`` if it is refused or not listed."""
@@ -126,7 +131,7 @@ def _toml_format(
     name: str, layout: str | None = None, regex: str | None = None, description: str | None = None
 ) -> LogFormat:
     if (layout is None) == (regex is None):
-        raise ValueError(f"format {name!r} needs either a layout or a regex")
+        raise ConfigError(f"format {name!r} needs either a layout or a regex")
     if regex is None:
         return LogFormat(name, layout, "layout", description)
     return LogFormat(name, regex, "regex", description)
@@ -141,7 +146,7 @@ def _toml_partition(
     **settings: str,
 ) -> Partition:
     if isinstance(paths, list) == (bucket is not None):
-        raise ValueError(f"partition {name!r} needs either a list of paths or a bucket")
+        raise ConfigError(f"partition {name!r} needs either a list of paths or a bucket")
     source = Source.folders(paths, file_layout) if bucket is None else Source.bucket(bucket, key_prefix, file_layout)
     return Partition(name, source, **settings)
 
@@ -176,5 +181,5 @@ def partitions_from_table(partitions: DataFrame) -> tuple[Partition, ...]:
 def _config_rows(table: DataFrame, name: str) -> list:
     rows = table.take(MAX_CONFIG_ROWS + 1)
     if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"a configuration table may have at most {MAX_CONFIG_ROWS} rows")
+        raise ConfigError(f"a configuration table may have at most {MAX_CONFIG_ROWS} rows")
     return sorted(rows, key=lambda row: row[name])

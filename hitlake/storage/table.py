@@ -128,12 +128,19 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Locations of replaced or never published data, for a retention job to remove while no writer is running."""
-        return [f"{self._root.uri}/{name}" for name in sorted(set(self._written("load=*")) - set(self.folders()))]
+        current = set(self.folders())
+        dead_loads = set(self._root.names("load=*")) - set(map(load_of, current))
+        replaced = {folder for folder in self._written("load=*") if load_of(folder) not in dead_loads} - current
+        return [f"{self._root.uri}/{name}" for name in sorted(dead_loads | replaced)]
 
     def _written(self, load: str) -> list[str]:
         return self._root.names("/".join([load, *(f"{column}=*" for column in self.partition_by)]))
 
 
+def load_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def partition_of(folder: str) -> str:
     """A folder's path without its load; equal for all folders of one partition."""
     return folder.partition("/")[2]

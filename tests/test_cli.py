@@ -2,8 +2,8 @@
 
 import pytest
 
-from hitlake import Config
 from hitlake.cli import main
+from hitlake.config import Config, ConfigError
 from tests.support.frames import assert_rows
 
 CONFIG = """
@@ -57,15 +57,23 @@ def test_collect_query_report_and_inspect(spark, tmp_path, capsys):
     run("report", "daily_requests", "--from", "2025-03-02", "--output", f"{tmp_path}/days")
     assert_rows(spark.read.parquet(f"{tmp_path}/days"), [("2025-03-02", 1), ("2025-03-09", 1)])
 
-    with pytest.raises(SystemExit):
-        run("collect", "broken", *config)
-    assert "$stauts" in capsys.readouterr().err
+    for partition, complaint in [("broken", "$stauts"), ("absent", "no partition is named")]:
+        with pytest.raises(SystemExit):
+            run("collect", partition, *config)
+        assert complaint in capsys.readouterr().err
 
 
 @pytest.mark.parametrize(
-    "text", ["[partition.a]", "[partition.a]\npaths = '/one/folder'", "[format.a]\nlayout = 'x'\nregex = 'x'"]
+    ("text", "complaint"),
+    [
+        ("[partition.a]", "needs either"),
+        ("[partition.a]\npaths = '/one/folder'", "needs either"),
+        ("[partition.a]\npaths = []\nfilter = 'true'", "filter"),
+        ("[format.a]\nlayout = 'x'\nregex = 'x'", "needs either"),
+        ("[partition", "logs.toml"),
+    ],
 )
-def test_ambiguous_configuration_is_refused(tmp_path, text):
+def test_faulty_configuration_is_refused(tmp_path, text, complaint):
     (tmp_path / "logs.toml").write_text(text)
-    with pytest.raises(ValueError, match="needs either"):
+    with pytest.raises(ConfigError, match=complaint):
         Config.from_toml(tmp_path / "logs.toml")

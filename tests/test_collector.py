@@ -11,6 +11,7 @@ from pyspark.sql import Row
 from hitlake import Collector, Config, FormatError, LogFormat, Partition, RequestTable, Source
 from hitlake.collection.collector import collect_incremental, collect_partitions, recollect
 from hitlake.collection.progress import Run, TimeRange, readings
+from hitlake.storage.table import load_of
 from tests.support.frames import assert_rows
 
 SHORT = LogFormat("short", "$time_iso8601 $status $host")
@@ -130,14 +131,14 @@ def test_a_stop_between_writing_and_recording_shows_nothing_and_loses_nothing(si
     stopped = site.collector(portion_files=1)
     portions = stopped.write_portions(stopped.begin())
     stopped.record([next(portions)])
-    next(portions)
+    abandoned = next(portions)
     portions.close()
     assert (len(site.stored()), len(site.rejected())) == (2, 1)
 
     site.collector().collect()
     assert [entry[0] for entry in site.stored()] == list("aabbcc")
     assert site.rejected() == ["junka", "junkb", "junkc"]
-    assert len(site.table.stored.unused_folders()) == 2
+    assert site.table.stored.unused_folders() == [f"file:{site.root}/{load_of(abandoned.folders[0])}"]
 
 
 def test_an_archive_that_was_still_being_uploaded_is_taken_when_whole(site):
