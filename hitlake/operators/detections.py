@@ -14,7 +14,7 @@ from hitlake.functions.text import any_of, ascii_lower, contains_any, passed
 from hitlake.functions.times import naive_utc
 from hitlake.functions.uris import decode_printable
 from hitlake.operators.selection import collect_time_range
-from hitlake.operators.shaping import computed_once, sorted_after_one_scan
+from hitlake.operators.shaping import computed_once, highest_first, sorted_after_one_scan
 
 
 def security_threats(log: DataFrame, k: int = 10) -> DataFrame:
@@ -68,7 +68,7 @@ def weak_ssl(log: DataFrame) -> DataFrame:
 def suspicious_methods(log: DataFrame) -> DataFrame:
     """Requests per method that ordinary browsing does not use."""
     unusual = log.where(signatures.is_unusual_method())
-    return unusual.groupBy("request_method").agg(request_count()).orderBy(F.desc("request_count"))
+    return highest_first(unusual.groupBy("request_method").agg(request_count()), "request_count", "request_method")
 
 
 def rate_limit_offenders(
@@ -88,7 +88,7 @@ def rate_limit_offenders(
             *time_span("first_request", "last_request"),
         )
         .where(F.col("request_count") > min_requests)
-        .orderBy(F.desc("request_count"))
+        .transform(highest_first, "request_count", "remote_addr")
     )
 
 
@@ -104,14 +104,14 @@ def failed_auth(log: DataFrame, min_attempts: int = 10) -> DataFrame:
             "last_seen AS last_attempt",
             "accessed_urls AS attempted_urls",
         )
-        .orderBy(F.desc("failed_attempts"))
+        .transform(highest_first, "failed_attempts", "remote_addr")
     )
 
 
 def ip_range_activity(log: DataFrame, prefixes: Sequence[str] = ("192.", "10.", "172.16.")) -> DataFrame:
     """What the clients whose address starts with one of ``prefixes`` asked for, and when."""
     in_range = log.where(any_of(F.startswith("remote_addr", F.lit(prefix)) for prefix in prefixes))
-    return _per_client(client_uris(in_range)).orderBy(F.desc("request_count"))
+    return highest_first(_per_client(client_uris(in_range)), "request_count", "remote_addr")
 
 
 def client_uris(log: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def suspicious_agents(log: DataFrame) -> DataFrame:
             sorted_list(value, where=is_client).alias("source_ips"),
             sorted_list(value, where=~is_client).alias("requested_urls"),
         )
-        .orderBy(F.desc("request_count"))
+        .transform(highest_first, "request_count", "http_user_agent")
     )
 
 

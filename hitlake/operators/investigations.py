@@ -126,7 +126,7 @@ def targeted_accounts(log: DataFrame, min_clients: int = 3) -> DataFrame:
             F.expr("count_if(last_success >= first_failure) AS admitted_clients"),
         )
         .where(F.col("client_count") >= min_clients)
-        .orderBy(F.desc("client_count"))
+        .orderBy(F.desc("client_count"), "remote_user")
     )
 
 

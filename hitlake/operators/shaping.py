@@ -28,12 +28,19 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_passes", computed_once(condition)).where("_passes").drop("_passes")
 
 
+def highest_first(groups: DataFrame, measure: str, *keys: str) -> DataFrame:
+    """Sort groups by a measure. Ties go by a hash of their keys, or else all groups of size 1 would be one task."""
+    return groups.withColumn("_tie", F.xxhash64(*keys)).orderBy(F.desc(measure), "_tie").drop("_tie")
+
+
 def sorted_after_one_scan(rows: DataFrame, order: Column) -> DataFrame:
-    """Sort the few rows that a filter finds in a large table.
+    """Sort the rows that a filter finds in a large table.
 
-    A sort reads its input twice, first to choose its ranges. Behind a shuffle, that input is just the few rows.
+    A sort reads its input twice, first to choose its ranges; behind a shuffle that input is just the found rows. Ties
+    go by the split that a row came from, so that even a flood of identical rows is shared among tasks.
     """
-    return rows.hint("rebalance").orderBy(order)
+    found = rows.withColumn("_split", F.spark_partition_id()).hint("rebalance")
+    return found.orderBy(order, "_split").drop("_split")
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

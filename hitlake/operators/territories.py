@@ -1,4 +1,4 @@
-"""Match requests against outside tables: a watchlist with periods, and address ranges."""
+"""Locate clients by a table of IPv4 address ranges, which may nest and overlap."""
 
 from __future__ import annotations
 
@@ -6,76 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitlake.functions.addresses import ipv4_number
-from hitlake.functions.measures import client_count, error_count, request_count, sums, time_span, total_bytes_sent
-from hitlake.functions.text import ascii_lower
+from hitlake.functions.measures import error_count, request_count, sums, total_bytes_sent
 from hitlake.functions.times import day_of
-from hitlake.operators.enrich import ADDRESS_FIELDS, DOMAIN_FIELDS, USER_FIELDS
-from hitlake.operators.joins import fits_broadcast, join_lookup
+from hitlake.operators.joins import join_lookup
 from hitlake.storage.scratch import materialized
 
-# The fields in which each kind of watchlist entry is looked for.
-WATCHED_FIELDS = {"ip": ADDRESS_FIELDS, "domain": DOMAIN_FIELDS, "username": USER_FIELDS}
-
-_NEEDLE = ["kind", "needle"]
-
 # Address ranges are cut into aligned blocks of 1, 16, 256, ... addresses; a block's ``shift`` is log2 of its size.
 _BLOCK_BITS = 4
 _SHIFTS = f"explode(sequence(0, {32 - _BLOCK_BITS}, {_BLOCK_BITS})) AS shift"
 
 
-def watchlist_hits(log: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """For each watchlist entry, the requests that carry its needle within its period, ignoring ASCII case.
-
-    A listed server matches a large part of the log, so requests are not joined to entries one by one. A needle's time
-    is cut at midnight and wherever one of its periods starts or ends. All requests of a client within one such slice
-    hit the same entries, and are counted before the join.
-    """
-    entries = watchlist.withColumn("needle", ascii_lower(F.col("needle")))
-    cuts = (
-        entries.selectExpr(*_NEEDLE, "explode(array(valid_from, valid_to)) AS cut")
-        .where("cut IS NOT NULL")
-        .groupBy(*_NEEDLE, day_of("cut").alias("day"))
-        .agg(F.collect_set("cut").alias("cuts"))
-    )
-    sightings = _sightings(log)
-    if fits_broadcast(entries):
-        sightings = sightings.join(F.broadcast(entries.select(*_NEEDLE)), _NEEDLE, "left_semi")
-    slices = (
-        join_lookup(sightings, cuts, [*_NEEDLE, "day"], spread_by=["tp_id"], how="left")
-        .withColumn("slice", F.expr("IF(cuts IS NULL, 0, size(filter(cuts, cut -> cut <= tp_timestamp)))"))
-        .groupBy(*_NEEDLE, "day", "slice", "remote_addr")
-        .agg(request_count(), *time_span("first_hit", "last_hit"))
-    )
-    hits = (
-        join_lookup(slices, entries, _NEEDLE, spread_by=["day", "slice", "remote_addr"])
-        .where("first_hit >= valid_from AND (valid_to IS NULL OR first_hit < valid_to)")
-        .groupBy("entry_id")
-        .agg(
-            F.sum("request_count").alias("hit_count"),
-            client_count(),
-            F.min("first_hit").alias("first_hit"),
-            F.max("last_hit").alias("last_hit"),
-        )
-    )
-    return watchlist.select("entry_id").join(hits, "entry_id", "left").fillna(0, ["hit_count", "client_count"])
-
-
-def _sightings(log: DataFrame) -> DataFrame:
-    """One row per request and different lower-cased value of each kind."""
-    lowered = {f"lower_{name}": ascii_lower(F.col(name)) for names in WATCHED_FIELDS.values() for name in names}
-    values = []
-    for kind, names in WATCHED_FIELDS.items():
-        for position, name in enumerate(names):
-            is_repeat = " OR ".join(["false", *(f"lower_{name} = lower_{earlier}" for earlier in names[:position])])
-            values.append(f"'{kind}', IF({is_repeat}, NULL, lower_{name})")
-    one_per_row = f"stack({len(values)}, {', '.join(values)}) AS (kind, needle)"
-    return (
-        log.withColumns({**lowered, "day": day_of()})
-        .selectExpr("tp_id", "tp_timestamp", "day", "remote_addr", one_per_row)
-        .where("needle IS NOT NULL")
-    )
-
-
 def territory_activity(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """Daily traffic and errors per territory. The narrowest range that holds a client's IPv4 address decides.
 

@@ -9,13 +9,13 @@ from hitlake.functions.measures import percentage, ranking, request_count, total
 from hitlake.functions.signatures import browser_family, is_crawler
 from hitlake.functions.times import day_of, hour_of
 from hitlake.operators.joins import join_with_nulls
-from hitlake.operators.shaping import where_computed
+from hitlake.operators.shaping import highest_first, where_computed
 
 
 def request_summary(log: DataFrame) -> DataFrame:
     """Requests per client, method, URI and status, most frequent first."""
-    groups = log.groupBy("remote_addr", "request_method", "request_uri", "status")
-    return groups.agg(request_count()).orderBy(F.desc("request_count"))
+    keys = ("remote_addr", "request_method", "request_uri", "status")
+    return highest_first(log.groupBy(*keys).agg(request_count()), "request_count", *keys)
 
 
 def daily_requests(log: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def _distribution(log: DataFrame, keys: list[str], count: str) -> DataFrame:
     """The total is a subquery. Clients choose these keys, so a window over all groups would have no bound."""
     counts = log.groupBy(*keys).agg(F.count("*").alias(count))
     total = counts.agg(F.sum(count)).scalar()
-    return counts.withColumn("percentage", percentage(F.col(count), total, decimals=3)).orderBy(F.desc(count))
+    return highest_first(counts, count, *keys).withColumn("percentage", percentage(F.col(count), total, decimals=3))
 
 
 def browser_distribution(log: DataFrame) -> DataFrame:

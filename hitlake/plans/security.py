@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitlake.operators import detections, investigations, lookups
+from hitlake.operators import detections, investigations, territories, watchlist
 from hitlake.plans.signature_sql import (
     IS_PROBE,
     IS_SQL_INJECTION,
@@ -170,7 +170,7 @@ def client_threat_profile(spark: SparkSession, data_dir: str, findings_dir: str
     log = read_log(spark, data_dir)
     findings_dir = findings_dir or work_folder(spark, "findings")
     found = investigations.findings(log)
-    found.write.partitionBy("rule").parquet(findings_dir)
+    found.hint("rebalance", "rule").write.partitionBy("rule").parquet(findings_dir)
     return investigations.client_threat_profile(log, spark.read.schema(found.schema).parquet(findings_dir))
 
 
@@ -239,7 +239,7 @@ GROUP BY ALL
 
 def watchlist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each listed address, host or user occurs within the period that it is listed for."""
-    return lookups.watchlist_hits(read_log(spark, data_dir), read_table(spark, data_dir, "watchlist"))
+    return watchlist.watchlist_hits(read_log(spark, data_dir), read_table(spark, data_dir, "watchlist"))
 
 
 TERRITORY_ACTIVITY_SQL = r"""
@@ -259,4 +259,4 @@ FROM access_log LEFT JOIN located USING (remote_addr) GROUP BY ALL
 
 def territory_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily traffic and errors per territory of the client's address."""
-    return lookups.territory_activity(read_log(spark, data_dir), read_table(spark, data_dir, "ip_ranges"))
+    return territories.territory_activity(read_log(spark, data_dir), read_table(spark, data_dir, "ip_ranges"))

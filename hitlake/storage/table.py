@@ -92,9 +92,12 @@ class StoredTable:
 
         Raises ``FileExistsError`` if another writer has changed the table in the meantime.
         """
+        current, replaced = set(self.folders()), set(replaced)
+        if not replaced <= current:
+            raise ValueError(f"{min(replaced - current)} is to be replaced, but is no part of the table")
         state = {
             "version": self._state["version"] + 1,
-            "folders": sorted(set(self.folders()).difference(replaced).union(added)),
+            "folders": sorted((current - replaced).union(added)),
             "notes": {**self.notes, **notes},
         }
         self._root.create_text(f"_versions/{state['version']:010d}.json", json.dumps(state))

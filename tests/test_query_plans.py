@@ -1,6 +1,7 @@
 """Properties of the physical plans that keep the jobs fast on large inputs."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from hitlake.operators.enrich import accepted_rows, assess
 from hitlake.operators.parse import parse_combined
 from hitlake.plans import health, security, traffic
 from hitlake.reports import REPORTS
+from hitlake.session import using_settings
 from hitlake.sources.dataset import read_log
 from hitlake.sources.files import scan_lines
-from tests.support.frames import assert_rows, log_of, plan_of
+from hitlake.storage.scratch import materialized
+from tests.support.frames import assert_rows, log_of, plan_of, request
 
 ITERATIVE = {"attack_campaigns", "page_importance", "cluster_client_behaviour", "learn_url_templates"}
 
@@ -66,6 +69,16 @@ def test_listings_come_in_descending_order(spark, sample_dir, job, column):
     assert values == sorted(values, reverse=True)
 
 
+@pytest.mark.parametrize("name", ["request_summary", "ip_range_activity", "failed_requests", "abnormal_sizes"])
+def test_rows_that_tie_in_a_sort_are_shared_among_tasks(spark, name):
+    log = log_of(spark, [request(status=500, body_bytes_sent=10**8, remote_addr=f"10.{n}") for n in range(4000)])
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = REPORTS[name](materialized(log.repartition(8)))
+        rows_per_task = Counter(task for (task,) in result.select(F.spark_partition_id()).collect())
+    assert rows_per_task.total() == 4000
+    assert max(rows_per_task.values()) <= 2000
+
+
 def test_plain_files_are_parsed_in_the_jvm_with_one_match_per_line_and_no_shuffle(spark, tmp_path):
     (tmp_path / "a.log").write_text("a made-up line\n")
     requests = accepted_rows(assess(parse_combined(scan_lines(spark, str(tmp_path)))))
