@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from hitlake.formats import COMBINED, FormatError, LogFormat
 from hitlake.operators.enrich import DEFAULT_INDEX
@@ -80,7 +80,15 @@ class Locations:
     def resolve(self, path: str) -> str:
         mounts = {"": "", "s3://": "s3a://", **self.mounts}
         prefix = max((prefix for prefix in mounts if path.startswith(prefix)), key=len)
-        return mounts[prefix] + path.removeprefix(prefix)
+        return mounts[prefix] + self.stored_name(path.removeprefix(prefix))
+
+    def stored_name(self, path: str) -> str:
+        """How a relative path is spelled below a mount."""
+        return path
+
+    def original_name(self, stored: Column) -> Column:
+        """The inverse of ``stored_name``."""
+        return stored
 
 
 # Every path stands for itself, and credentials are the session's.

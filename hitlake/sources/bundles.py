@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlake.config import DIRECT, Locations, Source
@@ -44,9 +44,19 @@ def below_folders_of(sources: Iterable[Source], files: DataFrame) -> DataFrame:
     return files.where(any_of(F.startswith("file_path", F.lit(folder)) for folder in root_folders(sources)))
 
 
+class RestoredLocations(Locations):
+    """Mounts below which paths are spelled as ``tasks.portable_path`` does."""
+
+    def stored_name(self, path: str) -> str:
+        return tasks.portable_path(path).removesuffix(",f")
+
+    def original_name(self, stored: Column) -> Column:
+        return F.url_decode(F.replace(F.regexp_replace(stored, ",c/|,[df]", ""), F.lit("+"), F.lit("%2B")))
+
+
 def restored_locations(folder: str) -> Locations:
     """The mounts through which sources find the files that are restored under ``folder``."""
-    return Locations({"/": f"{folder}/files/", "s3://": f"{folder}/buckets/"})
+    return RestoredLocations({"/": f"{folder}/files/", "s3://": f"{folder}/buckets/", "": f"{folder}/other/"})
 
 
 def restore_files(files: DataFrame, folder: str) -> None:
@@ -55,10 +65,8 @@ def restore_files(files: DataFrame, folder: str) -> None:
     systems = file_systems(files.sparkSession, DIRECT)
 
     def restore(file_path: str, content: bytes):
-        prefix = next((prefix for prefix in mounts if file_path.startswith(prefix)), None)
-        if prefix is None or {"", ".", ".."} & set(file_path.removeprefix(prefix).split("/")):
-            raise ValueError(f"{file_path!r} cannot be restored as a file inside {folder}")
-        systems.write(mounts[prefix] + file_path.removeprefix(prefix), content)
+        prefix = max((prefix for prefix in mounts if file_path.startswith(prefix)), key=len)
+        systems.write(mounts[prefix] + tasks.portable_path(file_path.removeprefix(prefix)), content)
         return []
 
     restored = tasks.expand_rows(files.select("file_path", "content"), restore, "file_path string")

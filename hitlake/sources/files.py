@@ -73,17 +73,19 @@ def list_files(spark: SparkSession, sources: Iterable[Source], locations: Locati
     systems = file_systems(spark, locations)
     roots = [(root, Folder(spark, locations.resolve(root)).uri.rstrip("/") + "/") for root in root_folders(sources)]
 
-    def top_level(file_path: str, uri: str):
-        return ((file_path + name, uri + name, size) for name, size in systems.walk(uri, recursive=False))
+    def top_level(root: str, uri: str):
+        return ((root, uri, name, size) for name, size in systems.walk(uri, recursive=False))
 
-    def below(file_path: str, uri: str, size: int | None):
+    def below(root: str, uri: str, entry: str, size: int | None):
         if size is not None:
-            return [(file_path, uri, size)]
-        return ((f"{file_path}/{name}", f"{uri}/{name}", size) for name, size in systems.walk(uri, recursive=True))
-
-    schema = "file_path string, uri string, size bigint"
-    entries = tasks.expand_rows(small_frame(spark, roots, "file_path string, uri string"), top_level, schema)
-    return tasks.expand_rows(entries.repartition(spark.sparkContext.defaultParallelism, "uri"), below, schema)
+            return [(root, uri, entry, size)]
+        return ((root, uri, f"{entry}/{name}", size) for name, size in systems.walk(uri + entry, recursive=True))
+
+    schema = "root string, uri string, name string, size bigint"
+    entries = tasks.expand_rows(small_frame(spark, roots, "root string, uri string"), top_level, schema)
+    found = tasks.expand_rows(entries.repartition(spark.sparkContext.defaultParallelism, "uri", "name"), below, schema)
+    file_path = F.concat("root", locations.original_name(F.col("name")))
+    return found.select(file_path.alias("file_path"), F.concat("uri", "name").alias("uri"), "size")
 
 
 def selecting_partitions(partitions: Iterable[Partition]) -> Column:

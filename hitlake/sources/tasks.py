@@ -130,6 +130,21 @@ class FileSystems:
             stream.write(content)
 
 
+def portable_path(path: str) -> str:
+    """Spell any object key as a relative path that a file system can hold, and that cannot lead out of its folder.
+
+    Keys may have empty, dotted or very long segments, and one may be the "folder" of another. So folders end in ``,d``,
+    nameless files in ``,f``, and a long segment continues after ``,c/``.
+    """
+
+    def spelled(segment: str) -> str:
+        chunks = (segment[max(0, end - 60) : end] for end in reversed(range(len(segment), 0, -60)))
+        return ",c/".join(chunk.replace("%", "%25").replace(",", "%2C").replace("\0", "%00") for chunk in chunks)
+
+    *folders, name = path.split("/")
+    return "".join(f"{spelled(folder)},d/" for folder in folders) + spelled(name) + ("" if name.strip(".") else ",f")
+
+
 def text_blocks(stream: BinaryIO, name: str, start: int, stop: int) -> Iterator[bytes | None]:
     """A file's text in blocks of whole lines. A damaged archive yields a single None.
 

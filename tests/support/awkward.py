@@ -231,6 +231,8 @@ def _files(rng: random.Random):
         "/logs/archive/cut.zip": zipped({"a": text()})[:-30],
         "/logs/archive/empty.zip": b"",
         "s3://b.example/logs/2025-03/a.txt": text(),
+        "s3://b.example/logs/2025-03/": b"",
+        "s3://b.example/logs/2025-03//a.txt": text(),
         "s3://b.example/logs/2025-04.gz": gzip.compress(text()),
         "s3://b.example/logs/2024-12.log": text(),
     }

@@ -103,11 +103,14 @@ def test_bundling_and_restoring_keep_paths_and_contents(spark, tmp_path):
     assert_rows(files.scan_lines(spark, "/", bundles.restored_locations(landing)), expected)
 
 
-def test_restoring_never_leaves_its_folder(spark, tmp_path):
-    bundle = small_frame(spark, [("/logs/../../../escaped.log", b"x")], "file_path string, content binary")
-    with pytest.raises(Exception, match="cannot be restored"):
-        bundles.restore_files(bundle, f"file:{tmp_path}/landing")
-    assert not list(tmp_path.iterdir())
+def test_any_key_is_restored_inside_the_folder_and_found_again(spark, tmp_path):
+    keys = ["../../../../out.log", "a", "a/", "a/.", "a/b", "a//b", "a,d/b", "a%2C,f", "é\0\n" * 200, "x" * 59 + ".gz"]
+    contents = [(f"s3://b/{key}", gzip.compress(b"text") if key.endswith(".gz") else b"text") for key in keys]
+    landing = f"file:{tmp_path}/deep/landing"
+    bundles.restore_files(small_frame(spark, contents, "file_path string, content binary"), landing)
+    assert all("landing" in file.parts for file in tmp_path.rglob("*") if file.is_file())
+    lines = files.scan_object_store(spark, "b", locations=bundles.restored_locations(landing))
+    assert_rows(lines, [(file_path, "text") for file_path, _ in contents])
 
 
 @pytest.mark.parametrize(
