@@ -24,6 +24,8 @@ def _restore(spark: SparkSession, data_dir: str, partition: str) -> tuple[Source
 def scan_lines(spark: SparkSession, data_dir: str, partition: str = "web") -> DataFrame:
     """The lines of every file below a partition's first folder, whatever its name."""
     source, locations = _restore(spark, data_dir, partition)
+    if not source.prefixes:
+        return files.scan_source(spark, source)
     return files.scan_lines(spark, source.prefixes[0], locations)
 
 
@@ -54,5 +56,7 @@ def scan_zip(spark: SparkSession, data_dir: str, partition: str = "zip_archive")
 def scan_object_store(spark: SparkSession, data_dir: str, partition: str = "object_store") -> DataFrame:
     """The lines of the objects under a partition's bucket prefix."""
     source, locations = _restore(spark, data_dir, partition)
+    if not source.prefixes:
+        return files.scan_source(spark, source)
     bucket, _, prefix = source.prefixes[0].removeprefix("s3://").partition("/")
     return files.scan_object_store(spark, bucket, prefix, locations)

@@ -63,8 +63,8 @@ _FIELD_TEXTS = {
 }
 
 
-def write_awkward_dataset(folder: Path) -> str:
-    rng = random.Random(7)
+def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
+    rng = random.Random(seed)
     log = log_table(_requests(rng))
     labels = [{"tp_id": name, "label": rng.choice(["normal", "probe", None])} for name in log["tp_id"].to_pylist()[::9]]
     formats = [
