@@ -15,8 +15,8 @@ from hitlake.operators.enrich import accepted_rows, assess
 from hitlake.operators.parse import format_name, matches_format, matching_formats, non_blank, parse_mixed
 from hitlake.operators.shaping import computed_once
 from hitlake.session import small_frame
-from hitlake.sources.bundles import bundled_lines
-from hitlake.sources.files import selecting_partitions
+from hitlake.sources.bundles import bundled_blocks, bundled_lines
+from hitlake.sources.files import HAS_TEXT, block_lines, selecting_partitions
 
 
 def source_file_inventory(files: DataFrame, partitions: Sequence[Partition]) -> DataFrame:
@@ -24,14 +24,12 @@ def source_file_inventory(files: DataFrame, partitions: Sequence[Partition]) ->
 
     ``line_count`` is null for a damaged archive.
     """
-    sizes = files.selectExpr("file_path", "CAST(octet_length(content) AS BIGINT) AS size_bytes")
+    sized = files.selectExpr("file_path", "CAST(octet_length(content) AS BIGINT) AS size_bytes", "content")
     compression = "CASE WHEN endswith(file_path, '.gz') THEN 'gzip' WHEN endswith(file_path, '.zip') THEN 'zip' END"
     return (
-        bundled_lines(files.select("file_path", "content"), rebalance=False)
-        .selectExpr("file_path", "line IS NULL AS damaged")
-        .unionByName(sizes, allowMissingColumns=True)
-        .groupBy("file_path")
-        .agg(F.max("size_bytes").alias("size_bytes"), F.expr("IF(any(damaged), NULL, count(damaged)) AS line_count"))
+        block_lines(bundled_blocks(sized))
+        .groupBy("file_path", "size_bytes")
+        .agg(F.expr(f"IF(any(line IS NULL), NULL, count_if({HAS_TEXT})) AS line_count"))
         .select(
             "file_path",
             F.explode_outer(selecting_partitions(partitions)).alias("partition_name"),

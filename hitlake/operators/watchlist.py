@@ -84,6 +84,7 @@ def _visits(sightings: DataFrame, ends: DataFrame) -> DataFrame:
     if fits_broadcast(ends):
         sightings = sightings.join(F.broadcast(ends.select(*_NEEDLE).distinct()), _NEEDLE, "left_semi")
     cuts = ends.groupBy(*_NEEDLE, day_of("moment").alias("day")).agg(F.expr("sort_array(collect_set(moment)) AS cuts"))
+    # A binary search for the day's last cut that is not after the request.
     latest_cut = """get(cuts, aggregate(
         sequence(int(log2(size(cuts))) + 1, 0), -1,
         (found, bit) -> IF(get(cuts, found + shiftleft(1, bit)) <= tp_timestamp, found + shiftleft(1, bit), found)))"""

@@ -24,19 +24,21 @@ def bundle_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(file_path, as_utc(F.col("modificationTime")).alias("modified_at"), "content")
 
 
-def bundled_lines(files: DataFrame, rebalance: bool = True) -> DataFrame:
-    """Replace the ``content`` of each file by its lines, under the same rules as for files in folders.
-
-    ``rebalance`` deals the text out in blocks, so that many tasks share the work on one large file.
-    """
+def bundled_blocks(files: DataFrame) -> DataFrame:
+    """Replace the ``content`` of each file by one or more ``block``s of its whole lines, unpacked."""
     kept = files.drop("content").schema
 
     def unpack(name: str, content: bytes, *values):
-        return ((*values, block) for block in tasks.text_blocks(io.BytesIO(content), name, 0, len(content)))
+        yield (*values, b"")
+        yield from ((*values, block) for block in tasks.text_blocks(io.BytesIO(content), name, 0, len(content)))
 
     contents = files.selectExpr("file_path AS _name", "content", *kept.names)
-    blocks = tasks.expand_rows(contents, unpack, f"{kept.toNullable().toDDL()}, block binary")
-    return clean_lines(block_lines(blocks.hint("rebalance") if rebalance else blocks))
+    return tasks.expand_rows(contents, unpack, f"{kept.toNullable().toDDL()}, block binary")
+
+
+def bundled_lines(files: DataFrame) -> DataFrame:
+    """Replace the ``content`` of each file by its lines. Many tasks share the lines of one large file."""
+    return clean_lines(block_lines(bundled_blocks(files).hint("rebalance")))
 
 
 def below_folders_of(sources: Iterable[Source], files: DataFrame) -> DataFrame:

@@ -25,6 +25,9 @@ from hitlake.storage.folder import Folder
 SPLIT_BYTES = 128 << 20
 FILES_PER_SCAN = 20_000
 
+# True of a line that, as it comes from a file, is not blank.
+HAS_TEXT = r"line NOT IN ('', '\r')"
+
 # Locations that Spark's text reader takes literally. It would hide, expand, misread or decompress the others.
 _ORDINARY_LOCATION = re.compile(r"[a-z0-9]+:(//[\w.:@-]+)?(/[\w .=+@,~-]+)*/[A-Za-z0-9][\w .=+@,~-]*", re.ASCII)
 _SPECIAL_SUFFIXES = (".gz", ".gzip", ".zip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd", "._copying_")
@@ -64,7 +67,7 @@ def root_folders(sources: Iterable[Source]) -> list[str]:
     return roots
 
 
-def list_files(spark: SparkSession, sources: Iterable[Source], locations: Locations) -> DataFrame:
+def list_files(spark: SparkSession, sources: Sequence[Source], locations: Locations) -> DataFrame:
     """``file_path``, ``uri`` and ``size`` of each file that the sources might select, once.
 
     Tasks do the listing, subfolder by subfolder. Spark's own listing leaves out empty files and names that begin with
@@ -81,11 +84,19 @@ def list_files(spark: SparkSession, sources: Iterable[Source], locations: Locati
             return [(root, uri, entry, size)]
         return ((root, uri, f"{entry}/{name}", size) for name, size in systems.walk(uri + entry, recursive=True))
 
+    def source_path(name: str) -> Column:
+        return F.concat("root", locations.original_name(F.expr(name)))
+
+    # A key prefix may end in the middle of a name; subfolders that it rules out are not entered.
+    entry = source_path("IF(size IS NULL, concat(name, '/'), name)")
+    prefixes = F.lit([prefix for source in sources for prefix in source.prefixes]).cast("array<string>")
+    is_relevant = F.exists(prefixes, lambda prefix: entry.startswith(prefix) | prefix.startswith(entry))
+
     schema = "root string, uri string, name string, size bigint"
     entries = tasks.expand_rows(small_frame(spark, roots, "root string, uri string"), top_level, schema)
-    found = tasks.expand_rows(entries.repartition(spark.sparkContext.defaultParallelism, "uri", "name"), below, schema)
-    file_path = F.concat("root", locations.original_name(F.col("name")))
-    return found.select(file_path.alias("file_path"), F.concat("uri", "name").alias("uri"), "size")
+    entries = entries.where(is_relevant).repartition(spark.sparkContext.defaultParallelism, "uri", "name")
+    found = tasks.expand_rows(entries, below, schema)
+    return found.select(source_path("name").alias("file_path"), F.concat("uri", "name").alias("uri"), "size")
 
 
 def selecting_partitions(partitions: Iterable[Partition]) -> Column:
@@ -149,7 +160,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     """Skip blank lines, repair the encoding and drop a closing CR."""
     without_cr = "CAST(substring(CAST(line AS BINARY), 1, octet_length(line) - 1) AS STRING)"
     cleaned = rf"make_valid_utf8(IF(endswith(line, '\r'), {without_cr}, line))"
-    return lines.where(r"line IS NULL OR line NOT IN ('', '\r')").withColumn("line", F.expr(cleaned))
+    return lines.where(f"line IS NULL OR {HAS_TEXT}").withColumn("line", F.expr(cleaned))
 
 
 def scan_source(spark: SparkSession, source: Source, locations: Locations = DIRECT) -> DataFrame:

@@ -32,14 +32,15 @@ BLOCK_BYTES = 256 << 10
 BATCH_BYTES = 8 << 20
 FINGERPRINT_BYTES = 1024
 
-# What the decompressors raise on bad data. Other I/O errors fail the task, so that Spark tries it again.
+# What the decompressors raise on bad data.
 _BAD_DATA = (
-    gzip.BadGzipFile,
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
     struct.error,
     EOFError,
+    OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
@@ -220,6 +221,10 @@ def fingerprint(stream: BinaryIO, size: int) -> str:
     return hashlib.sha256(stream.read(min(size, FINGERPRINT_BYTES))).hexdigest()[:16]
 
 
+class ReadFailure(Exception):
+    """The storage failed and the task must be tried again. An OSError would pass for a damaged archive."""
+
+
 class Head(io.RawIOBase):
     """The first ``size`` bytes of a file, which stay the same while the file grows."""
 
@@ -238,9 +243,12 @@ class Head(io.RawIOBase):
 
     def readinto(self, buffer) -> int:
         wanted = max(0, min(len(buffer), self._size - self._position))
-        data = self._file.read_at(wanted, self._position) if wanted else b""
+        try:
+            data = self._file.read_at(wanted, self._position) if wanted else b""
+        except OSError as error:
+            raise ReadFailure(str(error)) from error
         if len(data) < wanted:
-            raise OSError("the file has shrunk since it was listed")
+            raise ReadFailure("the file has shrunk since it was listed")
         buffer[:wanted] = data
         self._position += wanted
         return wanted

@@ -3,8 +3,10 @@
 import codecs
 import gzip
 import io
-from itertools import pairwise
+import zipfile
+from itertools import pairwise, product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -48,6 +50,26 @@ def test_a_damaged_archive_gives_one_null_and_none_of_its_good_part(spark, tmp_p
     assert_rows(counts, [("good.gz", "x" * 99, len(large) // 100), ("cut.gz", None, 1), ("text.gz", None, 1)])
 
 
+@pytest.mark.parametrize("method", ["gzip", zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_no_flipped_bit_crashes_the_unpacking_or_lets_wrong_text_through(method):
+    text = b"first line\nsecond line\n" * 20
+    name, content = ("a.gz", gzip.compress(text)) if method == "gzip" else ("a.zip", zipped({"a": text}, method))
+    for position, bit in product(range(len(content)), (0x01, 0x80)):
+        flipped = content[:position] + bytes([content[position] ^ bit]) + content[position + 1 :]
+        blocks = list(tasks.read_blocks(pa.BufferReader(flipped), name, 0, len(flipped), len(flipped)))
+        assert blocks in ([None], [text[:-1]])
+
+
+@pytest.mark.parametrize("name", ["a.gz", "a.zip"])
+def test_a_failing_store_is_not_mistaken_for_a_damaged_archive(name):
+    class Unreachable(io.BytesIO):
+        def read_at(self, length, position):
+            raise OSError("connection reset")
+
+    with pytest.raises(tasks.ReadFailure, match="connection reset"):
+        list(tasks.read_blocks(Unreachable(), name, 0, 100, 100))
+
+
 def test_selection_by_folder_and_name(spark, tmp_path):
     names = ["web/a.log", "web/sub/b.log", "web/a.LOG", "web/a_log", "web/a.log.1", "web_old/a.log"]
     put(tmp_path, {name: name.encode() for name in names})
@@ -61,9 +83,10 @@ def test_a_source_without_files_has_no_lines(spark):
 
 
 def test_a_bucket_is_read_at_its_mount_under_its_own_name(spark, tmp_path):
-    put(tmp_path, {"logs/2025-01.log": b"new", "logs/2024-12.log": b"old"})
-    lines = files.scan_object_store(spark, "b", "logs/2025-", Locations({"s3://b/": f"{tmp_path}/"}))
-    assert_rows(lines, [("s3://b/logs/2025-01.log", "new")])
+    put(tmp_path, {"logs/2025-01/a.log": b"new", "logs/2024-12/a.log": b"old"})
+    locations = Locations({"s3://b/": f"{tmp_path}/"})
+    assert_rows(files.scan_object_store(spark, "b", "logs/2025-", locations), [("s3://b/logs/2025-01/a.log", "new")])
+    assert files.list_files(spark, [Source.bucket("b", "logs/2025-")], locations).count() == 1
 
 
 def test_bucket_settings_reach_the_tasks(spark):
