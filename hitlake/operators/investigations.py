@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hitlake.functions import signatures
 from hitlake.functions.measures import request_count, time_span
 from hitlake.functions.text import passed
-from hitlake.functions.times import MINUTE, period_number
 from hitlake.operators.graphs import connected_components
 from hitlake.operators.joins import join_lookup, join_with_nulls
 from hitlake.storage.scratch import materialized
@@ -54,29 +53,29 @@ def _login_attempts(log: DataFrame) -> DataFrame:
 def auth_breakthroughs(log: DataFrame, min_failures: int = 10) -> DataFrame:
     """Successful logins that end a run of more than ``min_failures`` failed authentications by the same client.
 
-    Every failure is assigned to the client's next success. That is looked for within the failure's own minute first,
-    and then among one summary row per minute, so the attempts of a brute-forcing client are never sorted in one task.
+    Every failure is assigned to the client's next success. The attempts are cut into ranges of equal size for that. A
+    success is looked for in the failure's own range first, and then among one summary row per range, so the attempts
+    of a brute-forcing client are shared among tasks even if they all carry the same time.
     """
-    attempts = _login_attempts(log).withColumns(
-        {
-            "minute": period_number("tp_timestamp", MINUTE),
-            "success": F.expr("IF(failed, NULL, struct(tp_timestamp, tp_id, remote_user))"),
-        }
-    )
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    backwards_in_minute = Window.partitionBy("remote_addr", "minute").orderBy(F.desc("tp_timestamp"), F.desc("tp_id"))
-    failures = attempts.withColumn("success", F.min("success").over(backwards_in_minute.rowsBetween(*so_far)))
-
-    later_minutes = Window.partitionBy("remote_addr").orderBy(F.desc("minute")).rowsBetween(so_far[0], -1)
+    attempts = _login_attempts(log)
+    suspects = attempts.where("failed").groupBy("remote_addr").count().where(F.col("count") > min_failures)
+    attempts = join_lookup(attempts, materialized(suspects), ["remote_addr"], spread_by=["tp_id"], how="left_semi")
+    # Written out, because the ranges come from a sample and would differ from one reading to the next.
+    attempts = materialized(
+        attempts.repartitionByRange("remote_addr", "tp_timestamp", "tp_id").withColumn("range", F.spark_partition_id())
+    ).withColumn("success", F.expr("IF(failed, NULL, struct(tp_timestamp, tp_id, remote_user))"))
+
+    backwards = Window.partitionBy("remote_addr", "range").orderBy(F.desc("tp_timestamp"), F.desc("tp_id"))
+    failures = attempts.withColumn("success", F.min("success").over(backwards)).where("failed")
+
+    later_ranges = Window.partitionBy("remote_addr").orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
     successes_after = (
-        attempts.groupBy("remote_addr", "minute")
-        .agg(F.min("success").alias("first_success"), F.bool_or("failed").alias("has_failures"))
-        .withColumn("later_success", F.min("first_success").over(later_minutes))
-        .where("has_failures")
+        attempts.groupBy("remote_addr", "range")
+        .agg(F.min("success").alias("first_success"))
+        .withColumn("later_success", F.min("first_success").over(later_ranges))
     )
     return (
-        failures.where("failed")
-        .join(successes_after, ["remote_addr", "minute"])
+        failures.join(successes_after, ["remote_addr", "range"])
         .withColumn("success", F.coalesce("success", "later_success"))
         .where("success IS NOT NULL")
         .groupBy("remote_addr", "success")

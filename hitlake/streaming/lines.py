@@ -3,8 +3,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -72,6 +73,12 @@ def threat_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _first_deliveries(rows: DataFrame, keys: list[str], lateness: str | None) -> DataFrame:
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    # On a stream ``dropDuplicates`` shuffles every copy, so a line that is sent over and over would flood one task.
+    rows = rows.mapInArrow(thin_out, rows.schema)
     if lateness is None:
         return rows.dropDuplicates(keys)
     timed = rows.withColumn("read_instant", as_instant("read_at")).withWatermark("read_instant", lateness)

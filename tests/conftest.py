@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from hitlake.session import build_session
+from hitlake.session import build_session, using_settings
 from tests.support.awkward import write_awkward_dataset
 
 
@@ -42,8 +42,8 @@ def data_dir(request) -> str:
 
 @pytest.fixture
 def large_scale_plans(spark, monkeypatch):
-    """Make small inputs take the paths meant for large ones: nothing is broadcast and any frequent key is hot."""
+    """Make small inputs take the paths meant for large ones: no broadcast, many partitions, any frequent key hot."""
     monkeypatch.setattr("hitlake.operators.joins.MIN_SHARD_ROWS", 5)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with using_settings(spark, settings):
+        yield

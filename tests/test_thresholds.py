@@ -134,7 +134,7 @@ def test_sliding_windows_are_open_at_their_start_and_cross_stretches(spark):
     assert_rows(clients.peak_request_rates(log, hourly_limit=3), [("a", 5, 3, 4, at(29), True)])
 
 
-def test_a_run_of_failures_spans_days_and_ends_at_a_success(spark):
+def test_a_run_of_failures_spans_days_and_ends_at_a_success(spark, large_scale_plans):
     def attempt(second, status, user=None):
         return request(second, remote_addr="a", status=status, remote_user=user)
 
