@@ -5,6 +5,8 @@ The model sees what was asked and answered, but neither who asked nor when. So i
 
 from __future__ import annotations
 
+from statistics import mean
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString
@@ -16,6 +18,7 @@ from hitlake.functions.uris import decode_printable
 from hitlake.operators.shaping import on_all_cores
 
 MAX_LABELS = 100
+MIN_EXAMPLES = 20
 FEATURE_COUNT = 1 << 14
 
 _INPUTS = ("request_method", "request_uri", "status", "http_user_agent", "http_referer")
@@ -33,7 +36,8 @@ def train_classifier(
 
     Without examples nothing is saved and the result is None.
 
-    Every label gets the same total weight, so that rare attack families are not drowned by normal traffic.
+    Every label gets the same total weight, so that rare attack families are not drowned by normal traffic. A label
+    with only a handful of examples, which may be a typo, gets less.
     """
     tokens = with_tokens(examples.select("label", *_INPUTS)).select("label", "tokens").persist()
     try:
@@ -43,7 +47,7 @@ def train_classifier(
         if len(counts) > MAX_LABELS:
             raise ValueError(f"there are more than {MAX_LABELS} different labels")
         number = F.array_position(F.lit(list(counts)), F.col("label")).cast("int") - 1
-        weights = F.lit([sum(counts.values()) / (len(counts) * count) for count in counts.values()])
+        weights = F.lit([mean(counts.values()) / max(count, MIN_EXAMPLES) for count in counts.values()])
         stages = [
             HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURE_COUNT, binary=True),
             LogisticRegression(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlake.functions.times import HOUR, hour_of, seconds, timestamp
@@ -59,23 +59,25 @@ def _weekly_profile(history: DataFrame, weekly_decay: float) -> DataFrame:
     """
     hour_of_day = Window.partitionBy(F.col("slot") % 24)
     weekday = Window.partitionBy(F.expr("slot div 24"))
+    slot = Window.partitionBy("slot")
     weight = F.pow(F.lit(weekly_decay), F.max("week").over(weekday) - F.col("week"))
 
-    def noise(expected: Column) -> Column:
-        """The usual scatter of an hour's count: that of counting, and a tenth of its size."""
-        return F.sqrt(expected + 1) + expected / 10
-
-    typical, shape, expected = F.col("typical"), F.col("shape"), F.col("expected")
+    count, usual, shape, expected = map(F.col, ("count", "usual", "shape", "expected"))
+    plausible = F.greatest(usual, F.median(count).over(hour_of_day))
     level = F.try_divide(F.sum(weight * F.col("calm")).over(weekday), F.sum(weight * shape).over(weekday))
     slots = (
-        history.withColumn("typical", F.median("count").over(hour_of_day))
+        history.withColumn("usual", F.percentile_approx(count, 0.5).over(slot))
         # An attack or a flood is cut down to what is plausible for its hour, so that it is not forecast to return.
-        .withColumn("calm", F.least("count", typical + 5 * noise(typical)))
+        .withColumn("calm", F.least(count, 1.5 * plausible + 5 * F.sqrt(plausible + 1)))
         .withColumn("shape", F.avg("calm").over(hour_of_day))
         .withColumn("expected", shape * F.coalesce(level, F.lit(0)))
         .groupBy("slot")
-        .agg(F.max("expected").alias("expected"), F.percentile_approx("count", 0.5).alias("usual"))
+        .agg(
+            F.max(expected).alias("expected"),
+            F.max(usual).alias("usual"),
+            F.when(F.count("*") > 1, F.median(F.abs(count - usual))).alias("scatter"),
+        )
     )
-    deviation = F.col("usual") - expected
-    trust = F.greatest(F.lit(0), 1 - F.try_divide(F.pow(2 * noise(expected), 2), F.pow(deviation, 2)))
-    return slots.select("slot", F.round(expected + trust * deviation, 3).alias("forecast_requests"))
+    noise = F.sqrt(expected + 1) + F.col("scatter")
+    trust = F.greatest(F.lit(0), 1 - F.try_divide(F.pow(noise, 2), F.pow(usual - expected, 2)))
+    return slots.select("slot", F.round(expected + trust * (usual - expected), 3).alias("forecast_requests"))

@@ -11,6 +11,7 @@ import pytest
 
 from hitlake.learning import classifier, clusters, forecast, outliers, routes
 from hitlake.plans import models
+from hitlake.session import small_frame
 from tests.support.brute_force import grouped, uri_rules
 from tests.support.frames import assert_rows, log_of, request, rows_of
 
@@ -95,6 +96,18 @@ def test_the_forecast_keeps_what_recurs_ignores_a_flood_and_never_sees_the_futur
     assert hours == pytest.approx([20 + 5 * (slot % 24) + 900 * (slot == 51) for slot in range(168)], rel=0.25)
 
 
+def test_the_forecast_follows_a_busy_site_whose_weekends_differ(spark):
+    rng, counts = np.random.default_rng(9), []
+    for hour in range(-3 * 168, 168):
+        peak, level = (21, 3000) if hour % 168 >= 120 else (11, 1000)
+        counts.append((hour, int(rng.poisson(level * (1.2 + math.cos((hour - peak) * math.pi / 12))))))
+    log = small_frame(spark, counts, "id bigint, n int").selectExpr(
+        f"TIMESTAMP_NTZ '{START}' + id * INTERVAL '1' HOUR AS tp_timestamp", "explode(sequence(1, n))"
+    )
+    rows = forecast.forecast_hourly_traffic(log, START).collect()
+    assert mean_error(rows, "forecast_requests") < mean_error(rows, "previous_week")
+
+
 def test_a_forecast_without_history_is_zero(spark):
     rows = forecast.forecast_hourly_traffic(log_of(spark, [request()]), datetime(2025, 3, 10)).collect()
     assert [row.forecast_requests for row in rows] == [0.0] * 168
