@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -49,7 +49,19 @@ def using_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator
             spark.conf.unset(key)
 
 
-def compact_listing(spark: SparkSession):
+@contextmanager
+def adaptive_execution(spark: SparkSession) -> Iterator[None]:
+    """Turn it on for a block. Writes need it to size their files, and Spark turns it off in stateful streams."""
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def compact_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Open many paths with one listing task per core instead of one per path."""
     cores = spark.sparkContext.defaultParallelism
     return using_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})

@@ -21,7 +21,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hitlake.session import compact_listing, small_frame, using_settings
+from hitlake.session import adaptive_execution, compact_listing, small_frame, using_settings
 from hitlake.storage.folder import Folder, escape_glob
 
 # Opening a file costs more than writing a few rows, so even a small write should keep all cores busy.
@@ -82,8 +82,8 @@ class StoredTable:
         Rebalancing merges small partitions into few files and spreads a large one over many tasks.
         """
         load = f"load={uuid.uuid4()}"
-        shaped = rows.hint("rebalance", *self.partition_by) if rebalance else rows
-        with using_settings(rows.sparkSession, _PARALLEL_WRITE):
+        with adaptive_execution(rows.sparkSession), using_settings(rows.sparkSession, _PARALLEL_WRITE):
+            shaped = rows.hint("rebalance", *self.partition_by) if rebalance else rows
             shaped.write.partitionBy(*self.partition_by).parquet(f"{self._root.uri}/{load}")
         return self._written(load)
 

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hitlake.operators.joins import join_with_nulls
-from hitlake.session import using_settings
+from hitlake.session import adaptive_execution, using_settings
 from hitlake.storage.table import StoredTable
 
 # Arguments for ``DataStreamWriter.trigger``. The default works off what has arrived and then stops.
@@ -55,7 +54,7 @@ def keep_current(
         return changes.where(qualifies).unionByName(join_with_nulls(stored, changes.select(*keys), keys, "left_anti"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with _adaptive_execution(batch.sparkSession):
+        with adaptive_execution(batch.sparkSession):
             table.merge(batch, upsert)
 
     return start(updates.writeStream.outputMode("update").foreachBatch(write), root, trigger)
@@ -73,22 +72,10 @@ def once_per_batch(table: StoredTable, write: Callable[..., None]) -> Callable[[
         if table.notes.get("stream", stream) != stream:
             raise RuntimeError("this table was written under another checkpoint; going on would double its rows")
         if batch_id > table.notes.get("batch", -1):
-            with _adaptive_execution(batch.sparkSession):
+            with adaptive_execution(batch.sparkSession):
                 write(batch, stream=stream, batch=batch_id)
         else:
             # The rows are stored already, but the stream's state advances only if they are computed.
             batch.write.format("noop").mode("append").save()
 
     return guarded
-
-
-@contextmanager
-def _adaptive_execution(spark: SparkSession) -> Iterator[None]:
-    """Spark turns it off to plan a stateful batch. Once that is planned, the write needs it to size its files."""
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
