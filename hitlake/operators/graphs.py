@@ -11,13 +11,16 @@ from hitlake.storage.scratch import materialized, temporary_folder
 # Iterations between two cuts of the lineage, and so the most that the loss of an executor repeats.
 ITERATIONS_PER_CUT = 5
 
+# The node that stands for all pages without outgoing links. No page's digest is empty.
+_POOL = b""
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected ``edges`` of two columns, each ``node`` with ``root``, the least node that it is connected to.
 
     Roots themselves get no row. Large-star and small-star steps alternate until every component is a star (Kiveris et
-    al., "Connected Components in MapReduce and Beyond", 2014). The edges never grow in number, and the steps grow
-    with the logarithm of a chain's length.
+    al., "Connected Components in MapReduce and Beyond", 2014). The edges never grow in number, and n nodes take
+    O(log² n) steps at worst, however long their chains are.
     """
     first, second = map(F.col, edges.columns)
     links = edges.where(first != second).select(
@@ -84,9 +87,6 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     return pages.join(scores, "node").drop("node")
 
 
-_POOL = b""
-
-
 def _node(page: str) -> Column:
     """A 128-bit digest stands for each address, so that the iterations do not shuffle long texts."""
     return F.expr(f"unhex(left(sha2({page}, 256), 32))")

@@ -1,5 +1,7 @@
-"""Jobs on a live feed of raw lines, with the columns ``line_id``, ``file_path``, ``format_name``, ``read_at`` and
-``line``. A line may be delivered any number of times."""
+"""Jobs on a live feed of raw lines, any of which may be delivered more than once.
+
+The feed has the columns ``line_id``, ``file_path``, ``format_name``, ``read_at`` and ``line``.
+"""
 
 from __future__ import annotations
 

@@ -134,13 +134,15 @@ def raise_theft_alerts(
     root: str,
     within_seconds: int = 600,
     min_bytes: int = LARGE_BYTES,
+    shards: int = 4,
     lateness: str | None = None,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Store an alert for each attack attempt and large download that the same client receives soon after it.
 
     Only attempts and large downloads enter the join's state. The key includes a period of ``within_seconds``, so a
-    busy client is spread over many keys and a request meets only its neighbours in time.
+    request meets only its neighbours in time. A scanner's attempts within one period are salted over ``shards`` keys,
+    and each download is copied to all of them. Both numbers must stay the same for one ``root``.
     """
 
     def side(condition: Column, name: str, *more: str) -> DataFrame:
@@ -149,11 +151,15 @@ def raise_theft_alerts(
             "remote_addr", "period", f"tp_id AS {name}_id", f"tp_timestamp AS {name}_time", f"{name}_instant", *more
         )
 
-    probes = side(signatures.is_attack(), "probe").withColumn("period", F.expr("explode(array(period, period + 1))"))
-    is_download = (F.col("status") == 200) & (F.col("body_bytes_sent") > min_bytes)
+    probes = side(signatures.is_attack(), "probe").withColumn("shard", F.pmod(F.hash("probe_id"), F.lit(shards)))
+    downloads = (
+        side((F.col("status") == 200) & (F.col("body_bytes_sent") > min_bytes), "download", "body_bytes_sent")
+        .withColumn("period", F.expr("explode(array(period - 1, period))"))
+        .withColumn("shard", F.explode(F.lit(list(range(shards)))))
+    )
     probed = F.col("probe_instant")
     alerts = (
-        probes.join(side(is_download, "download", "body_bytes_sent"), ["remote_addr", "period"])
+        probes.join(downloads, ["remote_addr", "period", "shard"])
         .where(F.col("download_instant").between(probed, probed + seconds(within_seconds)))
         .where("probe_id != download_id")
         .select("probe_id", "download_id", "remote_addr", "probe_time", "download_time", "body_bytes_sent")

@@ -42,6 +42,15 @@ def test_plain_gzip_and_zip_copies_give_the_same_lines(spark, tmp_path):
     assert_rows(files.scan_lines(spark, str(tmp_path)), expected)
 
 
+def test_a_large_plain_file_is_read_by_many_tasks(spark, tmp_path):
+    lines = [f"line {number}" + "é" * (number % 90) for number in range(500)]
+    put(tmp_path, {"a.log": "\r\n".join(lines).encode()})
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": 1001}):
+        rows = files.scan_lines(spark, str(tmp_path)).select("line", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.line for row in rows) == sorted(lines)
+    assert len({row.task for row in rows}) > 40
+
+
 def test_a_damaged_archive_gives_one_null_and_none_of_its_good_part(spark, tmp_path):
     large = b"x" * 99 + b"\n"
     large *= 5 * tasks.BATCH_BYTES // len(large)
