@@ -63,8 +63,9 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
-    for folder in RequestTable(spark, options.table).stored.unused_folders():
-        print(folder)
+    stored = RequestTable(spark, options.table).stored
+    for location in [*stored.unused_folders(), *stored.old_versions()]:
+        print(location)
 
 
 _VIEWS = {
@@ -115,5 +116,5 @@ def _parser() -> argparse.ArgumentParser:
     inspect.add_argument("view", nargs="?", default="columns", choices=list(_VIEWS))
 
     command("compact", _compact, "merge small files")
-    command("unused", _unused, "list the folders that the table no longer reads")
+    command("unused", _unused, "list the folders and version files that the table no longer reads")
     return parser

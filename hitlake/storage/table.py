@@ -136,6 +136,10 @@ class StoredTable:
         replaced = {folder for folder in self._written("load=*") if load_of(folder) not in dead_loads} - current
         return [f"{self._root.uri}/{name}" for name in sorted(dead_loads | replaced)]
 
+    def old_versions(self) -> list[str]:
+        """Locations of all version files but the latest, which that job may remove as well."""
+        return [f"{self._root.uri}/{name}" for name in self._root.names("_versions/*.json")[:-1]]
+
     def _written(self, load: str) -> list[str]:
         return self._root.names("/".join([load, *(f"{column}=*" for column in self.partition_by)]))
 

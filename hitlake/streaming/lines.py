@@ -47,7 +47,8 @@ def collect_lines(
             table.compact()
 
     unseen = _first_deliveries(non_blank(lines), ["line_id"], lateness)
-    return start(unseen.writeStream.foreachBatch(once_per_batch(table.stored, write)), root, trigger)
+    writer = unseen.writeStream.foreachBatch(once_per_batch(table.stored, write))
+    return start(lines.sparkSession, writer, root, trigger)
 
 
 def collected_table(spark: SparkSession, root: str) -> RequestTable:

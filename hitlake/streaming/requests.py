@@ -108,7 +108,7 @@ def track_failed_auth(
         table.merge(_failure_digest(failures, limit + 1).withColumn("bucket", bucket), add_up, shape=shape, **notes)
 
     failures = requests.where(signatures.is_failed_auth()).select("remote_addr", "tp_timestamp")
-    return start(failures.writeStream.foreachBatch(once_per_batch(table, write)), root, trigger)
+    return start(requests.sparkSession, failures.writeStream.foreachBatch(once_per_batch(table, write)), root, trigger)
 
 
 def _failure_digest(failures: DataFrame, keep: int) -> DataFrame:

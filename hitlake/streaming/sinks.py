@@ -17,27 +17,26 @@ Trigger = Mapping[str, Any]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
 # State lives in RocksDB, one store per partition, so that it may outgrow memory. Each batch uploads only its changes.
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
-def start(writer: DataStreamWriter, root: str, trigger: Trigger) -> StreamingQuery:
-    """Start a query. Unless the session says otherwise, its state gets one partition per core."""
-    spark = SparkSession.active()
-    partitions = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    with using_settings(spark, {**_STATE_SETTINGS, **partitions}):
+def start(spark: SparkSession, writer: DataStreamWriter, root: str, trigger: Trigger) -> StreamingQuery:
+    """Start a query. Unless the session says otherwise, its state is in RocksDB, with one partition per core."""
+    store = {} if spark.conf.get(_PROVIDER, None) else _STATE_SETTINGS
+    with using_settings(spark, {**store, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
         return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
 
 
 def append_alerts(alerts: DataFrame, root: str, trigger: Trigger) -> StreamingQuery:
     """Add rows to a Parquet table through Spark's file sink, which shows each batch exactly once."""
-    return start(alerts.writeStream.format("parquet").option("path", f"{root}/table"), root, trigger)
+    writer = alerts.writeStream.format("parquet").option("path", f"{root}/table")
+    return start(alerts.sparkSession, writer, root, trigger)
 
 
 def read_alerts(spark: SparkSession, root: str, schema: str) -> DataFrame:
@@ -57,7 +56,7 @@ def keep_current(
         with adaptive_execution(batch.sparkSession):
             table.merge(batch, upsert)
 
-    return start(updates.writeStream.outputMode("update").foreachBatch(write), root, trigger)
+    return start(updates.sparkSession, updates.writeStream.outputMode("update").foreachBatch(write), root, trigger)
 
 
 def once_per_batch(table: StoredTable, write: Callable[..., None]) -> Callable[[DataFrame, int], None]:

@@ -53,7 +53,10 @@ def test_collect_query_report_and_inspect(spark, tmp_path, capsys):
     assert "gzip_ratio" in run("inspect")
 
     run("recollect", "api_errors", "2025-03-02", "2025-03-09", *config)
-    assert "tp_date=2025-03-02" in run("unused")
+    unused = run("unused")
+    assert "tp_date=2025-03-02" in unused
+    versions = sorted(tmp_path.glob("table/_versions/*.json"))
+    assert [version.name in unused for version in versions] == [True, True, True, False]
     run("report", "daily_requests", "--from", "2025-03-02", "--output", f"{tmp_path}/days")
     assert_rows(spark.read.parquet(f"{tmp_path}/days"), [("2025-03-02", 1), ("2025-03-09", 1)])
 
