@@ -50,5 +50,5 @@ def exact_quantile(rows: DataFrame, keys: Sequence[str], value: str, quantile: f
 
 
 def _band(value: Column) -> Column:
-    """Never decreases with ``value``. Bands are 0.4% wide, so all doubles together fall into under 400,000."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value) * 1000) * 256)
+    """Never decreases with ``value``. Bands are about 0.025% wide; all times up to an hour fall into 62,000."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value) * 1000) * 4096)

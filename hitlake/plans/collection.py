@@ -33,6 +33,7 @@ _REQUEST = ("request_method", "request_uri", "server_protocol", "status", "body_
 _HEADERS = ("http_referer", "http_user_agent")
 _COMBINED = (*_ORIGIN, "remote_addr", "remote_user", *_REQUEST, *_HEADERS)
 
+# The time ranges that the jobs below collect unless they are given others.
 _WEEKEND = (datetime(2025, 3, 29), datetime(2025, 3, 31))
 _LONG_WEEKEND = (datetime(2025, 3, 28, 12), datetime(2025, 4, 1, 6, 30))
 
