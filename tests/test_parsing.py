@@ -67,7 +67,7 @@ LAYOUT_CASES = {
     "a request of four words": ('"$request"', '"GET /a b HTTP/1.1"', None),
     "the last capture counts": ("$host $host", "a b", {"host": "b"}),
     "but not a skipped one": ('$request_uri "$request"', '/a "GET"', {"request_uri": "/a", "request_method": "GET"}),
-    "only LF stops a lazy capture": ('"$http_referer"', '"a\r \x85b"', {"http_referer": "a\r \x85b"}),
+    "only LF stops a lazy capture": ('"$http_referer"', '"a\r\u2028\x85b"', {"http_referer": "a\r\u2028\x85b"}),
     "control characters are text": ("$host $scheme", "\x1f$1\\ \x1f\n", {"host": "\x1f$1\\", "scheme": "\x1f\n"}),
     "control characters fake no match": ("[$host]", "+\x1fa\x1f", None),
 }

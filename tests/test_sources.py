@@ -21,7 +21,7 @@ from tests.support.brute_force import Dataset, file_lines, selects
 from tests.support.frames import assert_rows
 
 TEXT = codecs.BOM_UTF8 + b"one\r\n\nsame\nsame\n\r\nlone\rcr\xe2\x80\xa8\r\r\nbad \xed\xa0\x80\xf0\x9f\r\n last\r"
-LINES = ["one", "same", "same", "lone\rcr \r", "bad " + "�" * 4, " last"]
+LINES = ["one", "same", "same", "lone\rcr\u2028\r", "bad " + "\ufffd" * 4, " last"]
 
 
 def put(folder, contents: dict[str, bytes]) -> None:
