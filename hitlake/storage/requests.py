@@ -9,8 +9,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from datetime import date
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -83,10 +84,13 @@ class RequestTable:
         rows = records.selectExpr("*", "'progress' AS kind", "string(NULL) AS tp_index", "date(NULL) AS tp_date")
         return self.stored.stage(_with_folder_names(rows).coalesce(1), rebalance=False)
 
-    def append(self, log: DataFrame) -> None:
-        """Add requests. ``tp_date`` is derived, and other columns that ``log`` lacks read as null."""
+    def append(self, log: DataFrame, rebalance: bool = True) -> None:
+        """Add requests. ``tp_date`` is derived, and other columns that ``log`` lacks read as null.
+
+        A log that is already laid out by server and time makes large files without the ``rebalance`` shuffle.
+        """
         requests = log.withColumns({"tp_date": day_of(), "kind": F.lit("requests")})
-        self.stored.append(_with_folder_names(_as_declared(requests)))
+        self.stored.publish(self.stored.stage(_with_folder_names(_as_declared(requests)), rebalance))
 
     def sql(self, query: str, name: str = TABLE_NAME) -> DataFrame:
         """Answer a Spark SQL query that calls the requests ``name``."""
@@ -124,25 +128,22 @@ class RequestTable:
         files = _with_real_names(self.stored.files(self.folders("requests")))
         return files.groupBy("tp_partition", day_of("tp_date").alias("tp_date")).agg(F.count("*").alias("files"))
 
-    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
+    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES, partitions_per_step: int = 5000) -> None:
         """Merge the small files that repeated collections and late rows leave behind. No row changes.
 
-        Folders whose files are already large are not rewritten. The merged files replace the old ones in one step at
-        the very end, so a compaction that stops midway changes nothing.
+        Folders whose files are already large are not rewritten. Each step merges some of the others and swaps them in
+        at once, so a compaction that stops midway loses no row, and the next one goes on from there.
         """
-        added, replaced = [], []
         for kind, schema in _SCHEMAS.items():
-            if fragments := self._fragments(self.folders(kind), small_file_bytes):
-                absent = [f"CAST(NULL AS STRING) AS {level}" for level in _LEVELS if level not in schema.names]
-                rows = self.stored.read(fragments, schema).selectExpr("*", f"'{kind}' AS kind", *absent)
+            absent = [f"CAST(NULL AS STRING) AS {level}" for level in _LEVELS if level not in schema.names]
+            for step in batched(self._fragments(self.folders(kind), small_file_bytes), partitions_per_step):
+                folders = [folder for fragments in step for folder in fragments]
+                rows = self.stored.read(folders, schema).selectExpr("*", f"'{kind}' AS kind", *absent)
                 with using_settings(self.spark, _LARGE_FILES):
-                    added += self.stored.stage(rows)
-                replaced += fragments
-        if replaced:
-            self.stored.publish(added, replaced)
+                    self.stored.publish(self.stored.stage(rows), folders)
 
-    def _fragments(self, folders: list[str], small_file_bytes: int) -> list[str]:
-        """The folders of small files that have another small file to be merged with."""
+    def _fragments(self, folders: list[str], small_file_bytes: int) -> list[list[str]]:
+        """For each partition, index and date with several small files, the folders that hold them."""
         if not folders:
             return []
         mergeable = (
@@ -150,10 +151,11 @@ class RequestTable:
             .groupBy(*_LEVELS, "folder")
             .agg(F.count("*").alias("files"), F.avg("length").alias("mean_length"))
             .where(F.col("mean_length") < small_file_bytes)
-            .withColumn("small_files", F.sum("files").over(Window.partitionBy(*_LEVELS)))
-            .where("small_files > 1")
+            .groupBy(*_LEVELS)
+            .agg(F.collect_list("folder").alias("folders"), F.sum("files").alias("files"))
+            .where("files > 1")
         )
-        return [row.folder for row in mergeable.select("folder").collect()]
+        return sorted(row.folders for row in mergeable.select("folders").collect())
 
     def _read(self, kind: str, partitions: Iterable[str] | None = None, days: Iterable[date] | None = None):
         return _with_real_names(self.stored.read(self.folders(kind, partitions, days), _SCHEMAS[kind]))

@@ -73,6 +73,22 @@ def test_a_compaction_that_stops_midway_changes_nothing(spark, tmp_path, monkeyp
     assert table.folders("requests", ["web"]) == untouched
 
 
+def test_a_stopped_compaction_keeps_its_finished_steps(spark, tmp_path, monkeypatch):
+    table = RequestTable(spark, str(tmp_path))
+    for _ in range(2):
+        table.append(log_of(spark, [request(0), request(DAY)]), rebalance=False)
+    publish = StoredTable.publish
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(StoredTable, "publish", lambda *given: (publish(*given), 1 / 0))
+        table.compact(partitions_per_step=1)
+
+    table = RequestTable(spark, str(tmp_path))
+    assert_rows(table.file_counts().select("files"), [(1,), (2,)])
+    table.compact()
+    assert_rows(table.file_counts().select("files"), [(1,), (1,)])
+    assert table.requests().count() == 4
+
+
 def test_compaction_job(spark, awkward_dir):
     log = [
         {**row, "tp_date": row["tp_timestamp"].date(), "week": row["tp_ingest_timestamp"].isocalendar().week}
