@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hitlake.session import using_settings
 from hitlake.storage.folder import Folder, TemporaryFolder, escape_glob
 
 
@@ -38,9 +39,11 @@ def materialized(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives the loss of executors.
 
     They are written as Parquet under ``folder``, by default the shared one. Unlike an RDD checkpoint, Parquet is
-    compressed, can be read by column, and tells the optimizer its true size.
+    compressed, can be read by column, and tells the optimizer its true size. The shuffle files of the computation are
+    released at once, as nothing can need them again.
     """
     spark = rows.sparkSession
     location = f"{folder.uri}/{uuid.uuid4().hex}" if folder else work_folder(spark, "rows")
-    rows.write.parquet(location)
+    with using_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(escape_glob(location))
