@@ -52,7 +52,7 @@ class Span(NamedTuple):
         return self.whole and bool(is_ordinary)
 
 
-def file_systems(spark: SparkSession, locations: Locations) -> tasks.FileSystems:
+def file_systems(spark: SparkSession, locations: Locations = DIRECT) -> tasks.FileSystems:
     """File access for tasks, with the session's Hadoop settings overridden by those of ``locations``."""
     hadoop = spark._jsparkSession.sessionState().newHadoopConf()
     return tasks.FileSystems({**hadoop.getValByRegex(tasks.FileSystems.SETTINGS), **locations.options})
