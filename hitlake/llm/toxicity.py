@@ -31,7 +31,7 @@ class ToxicitySettings:
     """How the model is built.
 
     Training sees at most ``max_sample_rows`` labelled texts of ``max_sample_bytes`` together, chosen by hash and never
-    cut. The ``vocabulary_size`` buckets whose presence depends most on the label, if their G statistic reaches
+    cut. The ``vocabulary_size`` buckets that are most typical of toxic texts, if their G statistic reaches
     ``min_evidence``, get an embedding to learn; that of the others stays zero. ``padding`` zero vectors join each
     average, so that a single n-gram does not decide on a very short text.
     """
@@ -41,8 +41,9 @@ class ToxicitySettings:
     orders: tuple[int, ...] = (3, 4, 5)
     bucket_bits: int = 21
     vocabulary_size: int = 20_000
-    min_evidence: float = 11.0
+    min_evidence: float = 6.0
     dimensions: int = 8
+    embedding_scale: float = 5.0
     padding: int = 200
     epochs: int = 150
     learning_rate: float = 0.1
@@ -130,7 +131,7 @@ def _bucket_counts(texts: pa.Array, settings: ToxicitySettings) -> Iterator[tupl
 
 
 def _vocabulary(texts: pa.Array, toxic: np.ndarray, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets worth an embedding, and for each the size of its log odds ratio between the classes."""
+    """The buckets worth an embedding, and for each the logarithm of how much more often toxic texts hold it."""
     holders = np.zeros(((1 << settings.bucket_bits) + 1, 2), np.int64)
     for text, bucket, _ in _bucket_counts(texts, settings):
         np.add.at(holders.reshape(-1), 2 * bucket + toxic[text], 1)
@@ -139,10 +140,11 @@ def _vocabulary(texts: pa.Array, toxic: np.ndarray, settings: ToxicitySettings)
     observed = np.stack([holders[seen], class_sizes - holders[seen]], axis=1)
     expected = observed.sum(axis=2, keepdims=True) * class_sizes / max(len(toxic), 1)
     statistic = 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=(1, 2))
-    best = np.argsort(-statistic, kind="stable")[: settings.vocabulary_size]
-    best = best[statistic[best] >= settings.min_evidence]
-    rates = (holders[seen[best]] + (class_sizes + 1) / (len(toxic) + 2)) / np.maximum(class_sizes, 1)
-    return seen[best], np.abs(np.log(rates[:, 1] / rates[:, 0]))
+    rates = (holders[seen] + (class_sizes + 1) / (len(toxic) + 2)) / np.maximum(class_sizes, 1)
+    evidence = np.log(rates[:, 1] / rates[:, 0])
+    telling = np.flatnonzero((statistic >= settings.min_evidence) & (evidence > 0))
+    best = telling[np.argsort(-statistic[telling], kind="stable")[: settings.vocabulary_size]]
+    return seen[best], evidence[best]
 
 
 def _bags(texts: pa.Array, vocabulary: np.ndarray, settings: ToxicitySettings) -> list[np.ndarray]:
@@ -166,7 +168,7 @@ def _fit(
     explained just as well by the common n-grams of whatever its toxic texts happen to be about.
     """
     random = np.random.default_rng(0)
-    units = evidence[:, None] ** 2
+    units = settings.embedding_scale * evidence[:, None]
     scaled = random.normal(0, 0.01, (len(evidence), settings.dimensions))
     weights = random.normal(0, 1, (settings.dimensions, 2))
     biases = np.log(np.bincount(toxic, minlength=2) + [1, 0.01])
