@@ -5,11 +5,10 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import SparkSession
-
+from hitlake.functions.regexes import BLANKS, compiles, java_dialect
 from hitlake.schema import LOG_COLUMNS
 
 # The standard layout of web-server access logs.
@@ -19,18 +18,18 @@ COMBINED_LAYOUT = (
 
 # Variables that a layout may use, and the text that each may capture; unlisted ones take anything but a space.
 VARIABLES = frozenset([*LOG_COLUMNS.names, "request", "ssl_session_reused"])
-_BLANKS = r"\t\n\f\r "
+_LAZY = ".*?"
 _SHAPES = {
     "time_local": r"[^\]]*",
-    "request_method": f"[^{_BLANKS}]+",
-    "request_uri": ".*?",
-    "server_protocol": f"[^{_BLANKS}]+",
-    "http_referer": ".*?",
-    "http_user_agent": ".*?",
+    "request_method": f"[^{BLANKS}]+",
+    "request_uri": _LAZY,
+    "server_protocol": f"[^{BLANKS}]+",
+    "http_referer": _LAZY,
+    "http_user_agent": _LAZY,
 }
 _OTHER_SHAPE = "[^ ]*"
 # The words that may follow the method inside $request.
-_REQUEST_WORDS = {"request_uri": "[^ ]+", "server_protocol": f"[^{_BLANKS}]+"}
+_REQUEST_WORDS = {"request_uri": "[^ ]+", "server_protocol": f"[^{BLANKS}]+"}
 
 _VARIABLE = re.compile(r"\$([A-Za-z0-9_]+)")
 
@@ -80,7 +79,7 @@ class LogFormat:
         if not self.layout:
             return "empty"
         if self.kind == "regex":
-            return None if _compiles(_java_dialect(self.layout)[0]) else "bad_regex"
+            return None if compiles(java_dialect(self.layout)[0]) else "bad_regex"
         pieces = _VARIABLE.split(self.layout)
         if "" in pieces[2:-1:2]:
             return "touching"
@@ -114,83 +113,74 @@ def _layout_pattern(layout: str) -> LinePattern:
     def group(field: str, shape: str, optional: bool = False) -> str:
         value = f"${len(captures) + 1}"
         captures.append(Capture(field, value, proof=value if optional else None))
-        return f"(?: +({shape}))?" if optional else f"({shape})"
+        return f"(?: ++({shape}))?" if optional else f"({shape})"
 
     opening, *rest = _VARIABLE.split(layout)
-    body = re.escape(opening)
-    for variable, following in zip(rest[::2], rest[1::2], strict=True):
-        if variable == "request":
+    body, parts = re.escape(opening), [_Part(*pair) for pair in zip(rest[::2], rest[1::2], strict=True)]
+    while parts:
+        joined = _joined_words(parts)
+        (variable, following), parts = parts[0], parts[len(joined) or 1 :]
+        if joined:
+            in_order = "".join(f"(?>[^ ]*?{re.escape(part.following)})" for part in joined)
+            words = "".join(group(part.variable, part.shape) + re.escape(part.following) for part in joined)
+            body += f"(?={in_order})(?>{words})"
+        elif variable == "request":
             body += group("request_method", _SHAPES["request_method"])
             body += "".join(group(field, shape, optional=True) for field, shape in _REQUEST_WORDS.items())
+            body += re.escape(following)
         else:
-            body += group(variable, _with_head_start(_SHAPES.get(variable, _OTHER_SHAPE), following))
-        body += re.escape(following)
+            shape = _SHAPES.get(variable, _OTHER_SHAPE)
+            body += group(variable, _lazy_shape(following, parts) if shape == _LAZY else shape) + re.escape(following)
     return LinePattern(_whole_line(body), tuple(captures))
 
 
-def _with_head_start(shape: str, following: str) -> str:
-    """A lazy capture cannot end before the next literal first occurs, so it may run there without trying."""
-    if shape != ".*?" or not following:
-        return shape
-    return rf"(?>[^\n{re.escape(following[0])}]*){shape}"
+class _Part(NamedTuple):
+    """A variable of a layout, and the literal text up to the next."""
 
+    variable: str
+    following: str
 
-def _expression_pattern(expression: str) -> LinePattern:
-    body, fields = _java_dialect(expression)
-    # At the end of the line a backreference succeeds only for a group that matched empty text.
-    # The look-behind then captures one character as evidence.
-    evidence = "".join(rf"(?:\k<f{n}>(?<=(?<e{n}>(?s:.)))|)" for n in range(len(fields)))
-    captures = (Capture(field, f"${{f{n}}}", proof=f"${{f{n}}}${{e{n}}}") for n, field in enumerate(fields))
-    return LinePattern(_whole_line(body) + evidence, tuple(captures))
+    @property
+    def shape(self) -> str:
+        return _SHAPES.get(self.variable, _OTHER_SHAPE)
 
+    @property
+    def is_word(self) -> bool:
+        """Whether it can hold no space."""
+        return self.variable not in ("request", "time_local") and self.shape != _LAZY
 
-# The spots at which RE2 and Python notation differ from Java's.
-_DIALECT = re.compile(
-    r"""
-      (?P<same>   \\Q.*?\\E | \\[pPx]\{[^}]*\} | \{[0-9]+,?[0-9]*\} )
-    | \(\?P?<(?P<field>\w+)>
-    | \[(?P<negation>\^?+)(?P<members>\]?+(?:\[:[a-z]+:\]|\\.|[^\]\\])*+)\]
-    | \\. | \{
-    """,
-    re.VERBOSE | re.DOTALL,
-)
-_CLASS_MEMBER = re.compile(r"\[:([a-z]+):\]|\\.|[\[\]&]", re.DOTALL)
-_JAVA_SPELLING = {
-    r"\s": f"[{_BLANKS}]",
-    r"\S": f"[^{_BLANKS}]",
-    r"\v": r"\x0B",
-    "{": r"\{",
-    "[": r"\[",
-    "]": r"\]",
-    "&": r"\&",
-    "[:word:]": r"\w",
-    "[:xdigit:]": r"\p{XDigit}",
-    "[:ascii:]": r"\p{ASCII}",
-}
 
+def _joined_words(parts: list[_Part]) -> list[_Part]:
+    """The first parts, if they are several words with no space until after the last, like ``$host:$server_port ``.
 
-def _java_dialect(expression: str) -> tuple[str, list[str]]:
-    """Respell an expression for Java, which allows no underscore in a group's name. Group n becomes ``f<n>``."""
-    fields: list[str] = []
+    However they share the text before that space, they end at the same place. Trying every way would take quadratic
+    time on a hostile line, so their literals are first looked for in order, and the first way that fits is final.
+    """
+    words = list(takewhile(lambda part: part.is_word, parts))
+    count = next((number for number, part in enumerate(words, 1) if " " in part.following), 0)
+    return words[:count] if count > 1 else []
 
-    def member(found: re.Match) -> str:
-        return _JAVA_SPELLING.get(found[0], rf"\p{{{found[1].title()}}}" if found[1] else found[0])
 
-    def respell(found: re.Match) -> str:
-        if found["field"]:
-            fields.append(found["field"])
-            return f"(?<f{len(fields) - 1}>"
-        if found["members"] is not None:
-            return f"[{found['negation']}{_CLASS_MEMBER.sub(member, found['members'])}]"
-        return found["same"] or _JAVA_SPELLING.get(found[0], found[0])
+def _lazy_shape(following: str, later: list[_Part]) -> str:
+    """``.*?`` in a form that captures the same without trying what cannot succeed.
 
-    return _DIALECT.sub(respell, expression), fields
+    It cannot end before the next literal first occurs. And if only words that end at spaces separate it from another
+    lazy capture, a later end just leaves that one fewer choices, unless it gets it past an LF.
+    """
+    if not following:
+        return _LAZY
+    shape = rf"(?>[^\n{re.escape(following[0])}]*){_LAZY}"
+    between = list(takewhile(lambda part: part.is_word and " " in part.following, later))
+    if [part.shape for part in later[len(between) :][:1]] != [_LAZY]:
+        return shape
+    bridge = re.escape(following) + "".join(part.shape + re.escape(part.following) for part in between)
+    return rf"(?>{shape}(?={bridge}))(?:(?=.*+\n){_LAZY})??"
 
 
-def _compiles(regex: str) -> bool:
-    """Ask the engine that will run the expression, so that no job starts only to fail on its first line."""
-    try:
-        getattr(SparkSession.active()._jvm, "java.util.regex.Pattern").compile(regex)
-    except IllegalArgumentException:
-        return False
-    return True
+def _expression_pattern(expression: str) -> LinePattern:
+    body, fields = java_dialect(expression)
+    # At the end of the line a backreference succeeds only for a group that matched empty text.
+    # The look-behind then captures one character as evidence.
+    evidence = "".join(rf"(?:\k<f{n}>(?<=(?<e{n}>(?s:.)))|)" for n in range(len(fields)))
+    captures = (Capture(field, f"${{f{n}}}", proof=f"${{f{n}}}${{e{n}}}") for n, field in enumerate(fields))
+    return LinePattern(_whole_line(body) + evidence, tuple(captures))

@@ -20,10 +20,6 @@ from hitlake.formats import COMBINED, LinePattern, LogFormat
 from hitlake.functions.text import any_of, passed
 from hitlake.operators.shaping import computed_once
 from hitlake.schema import LOG_COLUMNS
-from hitlake.session import set_defaults
-
-# The JVM only interprets methods over 8000 bytes. Fused into one method, a wide format parses five times slower.
-_COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": 8000}
 
 _SEPARATOR = "\x1f"
 # Piece 0 of a rewritten line is constant and not empty. It is the proof of every capture that cannot be skipped.
@@ -101,7 +97,6 @@ def _numbered_patterns(formats: Iterable[LogFormat]) -> tuple[list[LinePattern],
 
 
 def _split(lines: DataFrame, patterns: Sequence[LinePattern], pattern_number: Column) -> DataFrame:
-    set_defaults(lines.sparkSession, _COMPILABLE_METHODS)
     line = F.col("line")
     # The rare line that holds the separator gets its own digest added to it, which it cannot also hold.
     separator = F.when(line.contains(_SEPARATOR), F.concat(F.lit(_SEPARATOR), F.sha2(line, 256))).otherwise(_SEPARATOR)

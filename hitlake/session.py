@@ -11,8 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# No result depends on these settings; they only make the jobs faster or easier to read.
+# The JVM only interprets methods over 8000 bytes. Fused into one method, a wide format parses five times slower.
+COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+# No result depends on these settings; they only make the jobs faster, sturdier or easier to read.
 RECOMMENDED_SETTINGS = {
+    **COMPILABLE_METHODS,
+    # Java recurses once per turn of an ambiguous repeat in a regex format. A stack takes memory only as it is used.
+    "spark.driver.defaultJavaOptions": "-Xss512m",
+    "spark.executor.defaultJavaOptions": "-Xss512m",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -30,18 +37,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def set_defaults(spark: SparkSession, settings: Mapping[str, Any]) -> list[str]:
-    """Apply the SQL settings that the user has not set, and return their keys."""
-    applied = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, str(settings[key]))
-    return applied
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
-    """Like ``set_defaults``, for the length of a block."""
-    applied = set_defaults(spark, settings)
+    """Apply the SQL settings that the user has not set, for the length of a block."""
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, str(settings[key]))
     try:
         yield
     finally:

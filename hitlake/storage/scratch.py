@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitlake.session import using_settings
+from hitlake.session import is_single_machine, using_settings
 from hitlake.storage.folder import Folder, TemporaryFolder, escape_glob
 
 
@@ -17,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every node of the cluster can reach")
         folder = tempfile.mkdtemp(prefix="hitlake-")
     if context.getCheckpointDir() is None:

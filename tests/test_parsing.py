@@ -1,6 +1,7 @@
 """Layouts, regex formats, typing and enrichment. All lines are made up for the tests."""
 
 import random
+import re
 import time
 from datetime import date, datetime
 
@@ -154,6 +155,60 @@ def test_long_lines_are_parsed_whole_and_hostile_ones_fail_soon(spark):
     assert time.monotonic() - started < 30
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "$http_referer,$http_user_agent,$host;",
+        "$request_uri, $status $request_method ,$http_user_agent, ;",
+        "$host,$status;$scheme ,$http_referer;",
+        "$http_referer,$request_method,$status a",
+    ],
+)
+def test_the_shortcuts_against_backtracking_change_no_match(spark, layout):
+    rng = random.Random(4)
+    lines = [
+        re.sub(r"\$\w+", lambda _: "".join(rng.choices("aa,,;  \n", k=rng.randrange(5))), layout * 2)
+        for _ in range(8000)
+    ]
+    expected = [brute_force.match("layout", layout, line) for line in lines]
+    assert sum(fields is not None for fields in expected) > 200
+    assert fields_of(parse.parse_layout(lines_of(spark, *lines), layout)) == expected
+
+
+@pytest.mark.parametrize(
+    ("layout", "line"),
+    [
+        (f'{COMBINED_LAYOUT} $scheme "$http_cookie" in=$content_length', f'{LINE} "' + '" "' * 100_000 + ' x y " in='),
+        ('"$request_uri" $status "$http_user_agent" via $host', '"' + '" 1 "' * 100_000),
+        ("$host:$server_port ($remote_addr)", "a:" * 100_000),
+    ],
+    ids=["quotes", "words between quotes", "joined words"],
+)
+def test_captures_do_not_retry_each_other(spark, layout, line):
+    started = time.monotonic()
+    assert fields_of(parse.parse_layout(lines_of(spark, line), layout)) == [None]
+    assert time.monotonic() - started < 5
+
+
+@pytest.mark.parametrize("repeat", [r'(?:[^"\\]|\\.)*', r'([^"\\]|\\.)+', r'(?:\\"|[^"])*', r'(?:"|a|\\.)*'])
+def test_a_repeated_choice_takes_a_value_of_any_length_and_still_backtracks(spark, repeat):
+    rng, pattern = random.Random(5), f'"(?P<host>{repeat})"'
+    lines = [
+        '"' + "".join(rng.choices(["a", '\\"', '"', "\\"], [300, 30, 1, 1], k=rng.randrange(200))) for _ in range(500)
+    ]
+    lines += [
+        '"' + value * count + '"' + "a" * 70 for value in ("a", 'a\\"') for count in (63, 64, 4095, 4096, 100_000)
+    ]
+    assert fields_of(parse.parse_regex(lines_of(spark, *lines), pattern)) == [
+        brute_force.match("regex", pattern, line) for line in lines
+    ]
+
+
+def test_only_an_unambiguous_repeat_is_respelled_to_need_no_stack(spark):
+    assert "{4096}+" in LogFormat("f", r'(?:[^"\\]|\\.)*', "regex").pattern().regex
+    assert "{4096}+" not in LogFormat("f", r'(?:\\"|[^"])*[(a|b)*]\(a|b\)*(a|b)*?(a|)*', "regex").pattern().regex
+
+
 def test_event_time_prefers_iso_but_overlooks_no_malformed_time(spark):
     iso = "2023-03-03T01:02:03+02:00"
     lines = [f"[{TIME}] - 5", f"[-] {iso} 5", f"[{TIME}] {iso} 5", f"[31/Feb] {iso} 5", "[] 2023 5", "[-] - 5"]
