@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_ONLY_IF_ABSENT = "fs.option.create.conditional.overwrite"
+
 
 class Folder:
     """A folder reached through Hadoop, and so with the credentials that Spark itself uses."""
@@ -43,29 +47,63 @@ class Folder:
         finally:
             stream.close()
 
+    def write_text(self, name: str, text: str) -> None:
+        _fill(self._fs.create(self._path(name), True), text)
+
     def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all."""
+        """Create a file that appears whole or not at all. Of several writers, all but one get ``FileExistsError``.
+
+        That takes a conditional write on S3 and a hard link on a local disk, where a rename would replace its target.
+        """
+        if self.uri.startswith("s3a:"):
+            try:
+                _fill(self._fs.createFile(self._path(name)).must(_ONLY_IF_ABSENT, True).build(), text)
+            except Py4JJavaError as error:
+                if not self.exists(name):
+                    raise
+                raise FileExistsError(f"cannot create {self.uri}/{name}") from error
+            return
         draft = f"{name}.{uuid.uuid4().hex}.draft"
-        stream = self._fs.create(self._path(draft), False)
+        self.write_text(draft, text)
         try:
-            stream.write(text.encode())
+            if self.uri.startswith("file:"):
+                os.link(*(self._path(each).toUri().getPath() for each in (draft, name)))
+            else:
+                self.move(draft, name)
         finally:
-            stream.close()
-        self.move(draft, name)
+            self._fs.delete(self._path(draft), False)
+
+
+def _fill(stream, text: str) -> None:
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+class OwnFolder(Folder):
+    """A new folder under ``parent``. Its name is unique, so whatever lies in it was written in this run."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4()}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def remove(self, name: str = "") -> None:
+        self._fs.delete(self._path(name), True)
 
 
-class TemporaryFolder(Folder):
+class TemporaryFolder(OwnFolder):
     """A new, uniquely named folder under ``parent`` that is removed when its ``with`` block ends."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+        super().__init__(spark, parent, f"{purpose}-")
 
     def __enter__(self) -> TemporaryFolder:
         self.make("")
         return self
 
     def __exit__(self, *failure) -> None:
-        self._fs.delete(self._path(""), True)
+        self.remove()
 
 
 def escape_glob(path: str) -> str:

@@ -7,22 +7,29 @@ partition folders::
     root/load=3f2a.../day=2025-03-07/part-....parquet
     root/_versions/0000000012.json
 
-Nothing is overwritten or deleted, so running queries are never disturbed. A table takes one writer at a time.
+A version holds just its own change. Every sixteenth also holds the whole list, and a hint names the last such one, so
+neither opening nor changing a table gets slower with its age. Replaced data stays where it is, so running queries are
+never disturbed. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
+from pathlib import PurePosixPath
 from typing import Any
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hitlake.session import adaptive_execution, compact_listing, small_frame, using_settings
-from hitlake.storage.folder import Folder, escape_glob
+from hitlake.storage.folder import Folder, OwnFolder, escape_glob
+
+VERSIONS_PER_SNAPSHOT = 16
+_HINT = "_versions/last_snapshot"
 
 # Opening a file costs more than writing a few rows, so even a small write should keep all cores busy.
 _PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
@@ -37,21 +44,36 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
         self._root = Folder(spark, root)
-        self._state: dict[str, Any] = {"version": 0, "folders": [], "notes": {}}
-        if versions := self._root.names("_versions/*.json"):
-            self._state = json.loads(self._root.read_text(versions[-1]))
-
-    @property
-    def notes(self) -> dict[str, Any]:
-        """What writers have recorded along with their changes, such as the last batch applied."""
-        return self._state["notes"]
+        self._own_loads: dict[str, OwnFolder] = {}
+        self._folders: set[str] = set()
+        # What writers have recorded along with their changes, such as the last batch applied.
+        self.notes: dict[str, Any] = {}
+        self._version = self._last_snapshot() - 1
+        while self._root.exists(following := _version_file(self._version + 1)):
+            self._apply(json.loads(self._root.read_text(following)))
+
+    def _last_snapshot(self) -> int:
+        """By the hint. Only if that is missing, half-written or outdated are the versions listed."""
+        with suppress(Py4JJavaError, ValueError):
+            if self._root.exists(_HINT) and self._root.exists(
+                _version_file(hinted := int(self._root.read_text(_HINT)))
+            ):
+                return hinted
+        latest = max((int(PurePosixPath(name).stem) for name in self._root.names("_versions/*.json")), default=0)
+        return max(1, latest - latest % VERSIONS_PER_SNAPSHOT)
+
+    def _apply(self, change: dict[str, Any]) -> None:
+        self._folders.difference_update(change["replaced"])
+        self._folders.update(change["added"])
+        self.notes.update(change["notes"])
+        self._version += 1
 
     def folders(self, **wanted: Iterable[object]) -> list[str]:
         """The current partition folders, or those whose partition columns have one of the ``wanted`` values."""
         texts = {column: set(map(str, values)) for column, values in wanted.items()}
         return [
             folder
-            for folder in self._state["folders"]
+            for folder in sorted(self._folders)
             if all(partition_values(folder)[column] in values for column, values in texts.items())
         ]
 
@@ -61,6 +83,12 @@ class StoredTable:
         rows = self._load("parquet", schema, self.folders() if folders is None else folders)
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
+    def located(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows of at least one folder, each with its ``place``: a struct of its ``load``, file and number there."""
+        load = f"element_at(split(_metadata.file_path, '/'), -{len(self.partition_by) + 2}) AS load"
+        place = f"struct({load}, _metadata.file_path, _metadata.row_index) AS place"
+        return self._load("parquet", schema, folders).selectExpr(*(f"`{name}`" for name in schema.names), place)
+
     def files(self, folders: Sequence[str]) -> DataFrame:
         """The ``folder``, ``length`` and partition values, as text, of each data file. No file is opened."""
         levels = ", ".join(f"`{column}` string" for column in self.partition_by)
@@ -81,27 +109,28 @@ class StoredTable:
 
         Rebalancing merges small partitions into few files and spreads a large one over many tasks.
         """
-        load = f"load={uuid.uuid4()}"
+        load = OwnFolder(self.spark, self._root.uri, "load=")
+        self._own_loads[load.name] = load
         with adaptive_execution(rows.sparkSession), using_settings(rows.sparkSession, _PARALLEL_WRITE):
             shaped = rows.hint("rebalance", *self.partition_by) if rebalance else rows
-            shaped.write.partitionBy(*self.partition_by).parquet(f"{self._root.uri}/{load}")
-        return self._written(load)
+            shaped.write.partitionBy(*self.partition_by).parquet(load.uri)
+        return self._written(load.name)
 
     def publish(self, added: Iterable[str], replaced: Iterable[str] = (), **notes: Any) -> None:
         """Show staged folders, hide the ones that they replace and record ``notes``, all in one step.
 
         Raises ``FileExistsError`` if another writer has changed the table in the meantime.
         """
-        current, replaced = set(self.folders()), set(replaced)
-        if not replaced <= current:
-            raise ValueError(f"{min(replaced - current)} is to be replaced, but is no part of the table")
-        state = {
-            "version": self._state["version"] + 1,
-            "folders": sorted((current - replaced).union(added)),
-            "notes": {**self.notes, **notes},
-        }
-        self._root.create_text(f"_versions/{state['version']:010d}.json", json.dumps(state))
-        self._state = state
+        added, replaced = set(added), set(replaced)
+        if not replaced <= self._folders:
+            raise ValueError(f"{min(replaced - self._folders)} is to be replaced, but is no part of the table")
+        if is_snapshot := (self._version + 1) % VERSIONS_PER_SNAPSHOT == 0:
+            added, notes = added | (self._folders - replaced), self.notes | notes
+        change = {"added": sorted(added), "replaced": sorted(replaced), "notes": notes}
+        self._root.create_text(_version_file(self._version + 1), json.dumps(change))
+        self._apply(change)
+        if is_snapshot:
+            self._root.write_text(_HINT, str(self._version))
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         self.publish(self.stage(rows), **notes)
@@ -137,13 +166,24 @@ class StoredTable:
         return [f"{self._root.uri}/{name}" for name in sorted(dead_loads | replaced)]
 
     def old_versions(self) -> list[str]:
-        """Locations of all version files but the latest, which that job may remove as well."""
-        return [f"{self._root.uri}/{name}" for name in self._root.names("_versions/*.json")[:-1]]
+        """Locations of the version files before the last whole list, which that job may remove as well."""
+        needed_from = _version_file(self._last_snapshot())
+        return [f"{self._root.uri}/{name}" for name in self._root.names("_versions/*.json") if name < needed_from]
+
+    def discard_own_unused(self) -> None:
+        """Remove the unused data that was written through this very object. That of earlier runs is never touched."""
+        for name, load in self._own_loads.items():
+            for folder in set(self._written(name)) - self._folders:
+                load.remove(partition_of(folder))
 
     def _written(self, load: str) -> list[str]:
         return self._root.names("/".join([load, *(f"{column}=*" for column in self.partition_by)]))
 
 
+def _version_file(number: int) -> str:
+    return f"_versions/{number:010d}.json"
+
+
 def load_of(folder: str) -> str:
     return folder.partition("/")[0]
 
