@@ -7,22 +7,30 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlake.collection.portions import Portion, in_portions, write_portion
-from hitlake.collection.progress import ALL_TIME, Run, TimeRange, examine_files, pending_files
-from hitlake.config import Config
+from hitlake.collection.following import follow_files, new_files
+from hitlake.collection.portions import Portion, in_portions, withdraw_outgrown_lines, write_portion
+from hitlake.collection.progress import ALL_TIME, Run, TimeRange, outgrown_line
+from hitlake.config import Config, ConfigError, Partition
+from hitlake.formats import FormatError
 from hitlake.functions.measures import time_span, total_bytes_sent
 from hitlake.operators.selection import collect_filter
 from hitlake.session import small_frame
-from hitlake.sources.files import FILES_PER_SCAN, file_systems, list_files, selecting_partitions
+from hitlake.sources.files import file_systems, folder_uri, list_files, root_folders, selecting_partitions
+from hitlake.sources.stores import CredentialError
+from hitlake.storage.folder import TemporaryFolder
 from hitlake.storage.requests import RequestTable
 from hitlake.storage.table import partition_values
 
 logger = logging.getLogger(__name__)
 
 
+class UnreachableSource(ConfigError):
+    """A bucket that its partition's profile cannot see."""
+
+
 class Collector:
     """Collects each line of the configured sources exactly once, however often and in whatever steps it is run.
 
@@ -35,7 +43,7 @@ class Collector:
         spark: SparkSession,
         config: Config,
         root: str,
-        portion_files: int = FILES_PER_SCAN,
+        portion_files: int = 20_000,
         portion_bytes: int = 2 << 40,
     ):
         self.spark = spark
@@ -43,14 +51,20 @@ class Collector:
         self.table = RequestTable(spark, root)
         self.portion_files = portion_files
         self.portion_bytes = portion_bytes
+        self._root = root
+        # What the latest run has done, for its report.
+        self._outcomes: dict[str, str] = {}
+        self._written: list[str] = []
+        self._filtered: Counter[str] = Counter()
 
     def collect(
         self, only: str | None = None, start: datetime | None = None, end: datetime | None = None, live: bool = False
     ) -> None:
         """Add the requests from ``start`` to before ``end`` that no earlier run has stored.
 
-        ``only`` names one partition, whose format must be usable; without it, partitions with a refused format are
-        skipped. Pass ``live`` if files may still be written to: a last line without LF then waits for a later run.
+        ``only`` names one partition, whose format and profile must be usable; without it, the partitions for which they
+        are not are skipped. Pass ``live`` if files may still be written to: a last line without LF then waits for a
+        later run. Otherwise it is taken as it is, and replaced should it grow after all.
         """
         for portion in self.write_portions(self.begin(only, TimeRange.between(start, end), live)):
             self.record([portion])
@@ -64,56 +78,81 @@ class Collector:
     def begin(
         self, only: str | None = None, wanted: TimeRange = ALL_TIME, live: bool = False, again: bool = False
     ) -> Run:
-        """Check the formats and filters, before any line is read, and take the next run number."""
-        partitions = self.config.usable_partitions() if only is None else [self.config.partition(only)]
-        for partition in partitions:
-            self.config.format_of(partition)
-            if partition.row_filter is not None:
-                collect_filter(self.table.stored.read([]), partition.row_filter)
-        if only is None and (refused := [each.name for each in self.config.partitions if each not in partitions]):
-            logger.warning("skipping partitions whose format is refused: %s", ", ".join(refused))
-        number = self.table.stored.notes.get("runs", 0) + 1
-        self.table.stored.publish([], runs=number)
-        return Run(number, {partition.name: partition for partition in partitions}, wanted, live, again)
+        """Check the formats, profiles and filters, before any line is read, and take the next run number."""
+        self._outcomes, self._written, self._filtered, partitions = {}, [], Counter(), {}
+        for partition in self.config.partitions if only is None else [self.config.partition(only)]:
+            try:
+                self._check(partition)
+                self._outcomes[partition.name], partitions[partition.name] = "collected", partition
+            except (ConfigError, CredentialError, FormatError) as error:
+                if only is not None:
+                    raise
+                logger.warning("skipping partition %r: %s", partition.name, error)
+                self._outcomes[partition.name] = "unreachable" if isinstance(error, UnreachableSource) else "refused"
+        return Run(self.table.next_run(), partitions, wanted, live, again)
+
+    def _check(self, partition: Partition) -> None:
+        self.config.format_of(partition)
+        locations = self.config.locations_of(partition.profile)
+        systems = file_systems(self.spark, locations)
+        for root in root_folders([partition.source]):
+            systems.locate(folder_uri(self.spark, root, locations))
+            bucket = "/".join(root.split("/")[:3]) + "/"
+            if locations.is_profile and root.startswith("s3://") and not systems.reaches(
+                folder_uri(self.spark, bucket, locations)
+            ):
+                raise UnreachableSource(f"profile {partition.profile!r} does not reach {bucket}")
+        if partition.row_filter is not None:
+            collect_filter(self.table.stored.read([]), partition.row_filter)
 
     def write_portions(self, run: Run) -> Iterator[Portion]:
         """Write the rows of the run's outstanding files, one portion each time the iterator is advanced."""
-        partitions, locations = run.partitions.values(), self.config.locations
-        listed = list_files(self.spark, [partition.source for partition in partitions], locations)
-        selected = listed.withColumn("tp_partition", F.explode(selecting_partitions(partitions)))
-        pending = pending_files(selected, self.table.progress(run.partitions), run)
-        examined = examine_files(pending, file_systems(self.spark, locations), run.live)
-        for files in in_portions(examined, self.portion_files, self.portion_bytes):
-            yield write_portion(self.table, self.config, run, files)
+        for profile in dict.fromkeys(partition.profile for partition in run.partitions.values()):
+            partitions = {name: each for name, each in run.partitions.items() if each.profile == profile}
+            locations = self.config.locations_of(profile)
+            systems = file_systems(self.spark, locations)
+            listed = list_files(self.spark, [partition.source for partition in partitions.values()], locations)
+            selected = listed.withColumn("tp_partition", F.explode(selecting_partitions(partitions.values())))
+            with TemporaryFolder(self.spark, self._root, "_listing") as scratch:
+                if self.table.folders("progress", partitions):
+                    pending = follow_files(selected, self.table.progress(partitions), run, systems, scratch)
+                else:
+                    pending = new_files(selected, run, systems)
+                for files in in_portions(pending, self.portion_files, self.portion_bytes):
+                    yield write_portion(self.table, self.config, run, files)
 
     def record(self, portions: Iterable[Portion], replaced: Sequence[str] = ()) -> None:
         """Save the progress of written portions. The same step makes their rows visible, so neither is ever alone."""
-        added, filtered = [], Counter(self.table.stored.notes.get("filtered_lines", {}))
+        added, outgrown, mended, faulty = [], [], [], []
         for portion in portions:
             added += [*portion.folders, *self.table.stage_progress(portion.progress(self.spark))]
-            if not portion.run.again:
-                filtered += portion.filtered_lines
-        self.table.stored.publish(added, replaced, filtered_lines=filtered)
+            outgrown += filter(outgrown_line, portion.files)
+            self._filtered += portion.filtered_lines
+        if outgrown:
+            mended, faulty = withdraw_outgrown_lines(self.table, self.config, portion.run, outgrown, spared=replaced)
+        self.table.stored.publish([*added, *mended], [*replaced, *faulty])
+        self._written += added
         if any(partition_values(folder)["kind"] == "damaged" for folder in added):
             logger.warning("some archives are damaged and gave no rows; the table's damaged_files() lists them")
 
     def report(self) -> DataFrame:
-        """One row per configured partition: whether its format is usable, and what all runs have made of its files."""
-        usable, filtered = self.config.usable_partitions(), self.table.stored.notes.get("filtered_lines", {})
+        """What this collector's latest run has made of each partition. Only what that run wrote is read.
+
+        The ``outcome`` is ``collected``, ``refused`` for an unusable format or profile, or ``unreachable``.
+        """
         outcomes = small_frame(
             self.spark,
-            [
-                (partition.name, "collected" if partition in usable else "refused", filtered.get(partition.name, 0))
-                for partition in self.config.partitions
-            ],
+            [(name, outcome, self._filtered[name]) for name, outcome in self._outcomes.items()],
             "tp_partition string, outcome string, filtered_lines bigint",
         )
-        files = self.table.progress().groupBy("tp_partition").agg(F.count_distinct("file_path").alias("file_count"))
-        rejected = self.table.rejected_lines().groupBy("tp_partition").agg(F.count("*").alias("rejected_lines"))
-        stored = (
-            self.table.requests()
-            .groupBy("tp_partition")
-            .agg(F.count("*").alias("stored_rows"), *time_span("first_time", "last_time"), total_bytes_sent())
+
+        def totals(kind: str, *figures: Column) -> DataFrame:
+            return self.table.rows_in(kind, self._written).groupBy("tp_partition").agg(*figures)
+
+        files = totals("progress", F.count("*").alias("file_count"))
+        rejected = totals("rejected", F.count("*").alias("rejected_lines"))
+        stored = totals(
+            "requests", F.count("*").alias("stored_rows"), *time_span("first_time", "last_time"), total_bytes_sent()
         )
         for figures in (files, rejected, stored):
             outcomes = outcomes.join(figures, "tp_partition", "left")

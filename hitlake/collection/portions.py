@@ -9,15 +9,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from hitlake.collection.progress import ALL_TIME, Reading, Run, TimeRange, readings
+from hitlake.collection.progress import ALL_TIME, Reading, Run, TimeRange, outgrown_line, readings
 from hitlake.config import Config, Partition
 from hitlake.functions.text import any_of
 from hitlake.operators.enrich import assess, enrich_provenance
 from hitlake.operators.parse import parse_mixed
 from hitlake.operators.shaping import computed_once
+from hitlake.schema import LOG_COLUMNS
 from hitlake.session import small_frame
 from hitlake.sources.files import read_spans
 from hitlake.storage.requests import PROGRESS, SMALL_FILE_BYTES, RequestTable, with_kind
+from hitlake.storage.table import load_of
 
 _READINGS = (
     "uri string, start bigint, stop bigint, file_path string, is_first boolean, "
@@ -45,7 +47,8 @@ class Portion:
         for file in self.files:
             key = (file.tp_partition, file.file_path)
             left = TimeRange.of_days(min(days[key]), max(days[key])) if days[key] else (None, None)
-            records.append((*key, file.generation, file.stop, file.fingerprint, *self.run.wanted, *left))
+            found = (file.file_path, file.size, file.modified, file.taken, file.has_rest)
+            records.append((file.tp_partition, file.file_id, self.run.number, *found, *self.run.wanted, *left))
         return small_frame(spark, records, PROGRESS)
 
 
@@ -67,14 +70,12 @@ def write_portion(table: RequestTable, config: Config, run: Run, files: Sequence
     work = [reading for file in files for reading in readings(file, run)]
     if not work:
         return Portion(run, files)
-    partitions = [run.partitions[name] for name in sorted({reading.file.tp_partition for reading in work})]
-    lines = _lines(table.spark, config, run, work)
-    rows = with_kind(assess(parse_mixed(lines, dict.fromkeys(map(config.format_of, partitions)))))
+    partitions, rows = _partitions(run, work), _assessed(table.spark, config, run, work)
 
     takes_all = all(reading.is_first and reading.wanted == [ALL_TIME] for reading in work)
     in_range = "exists(wanted, gap -> tp_timestamp >= gap.start AND tp_timestamp < gap.end)"
     is_due = F.lit(True) if takes_all else computed_once(F.expr(f"IF(reason IS NULL, {in_range}, is_first)"))
-    rows = rows.withColumn("is_due", is_due).where("is_due OR is_first").drop("wanted", "is_first", "format_name")
+    rows = rows.withColumn("is_due", is_due).where("is_due OR is_first").drop("wanted", "is_first")
     if not _makes_large_files(work):
         rows = table.rebalanced(rows)
     origin = map(F.col, ("tp_partition", "tp_index", "tp_source_type", "tp_source_name"))
@@ -96,6 +97,45 @@ def write_portion(table: RequestTable, config: Config, run: Run, files: Sequence
     return Portion(run, files, folders, Counter(dict(zip(filtering, seen["filtered"], strict=True))), seen["days_left"])
 
 
+def withdraw_outgrown_lines(
+    table: RequestTable, config: Config, run: Run, files: Sequence[Row], spared: Sequence[str]
+) -> tuple[list[str], list[str]]:
+    """Stage the table's folders without the rows that earlier runs made of these files' half-written last lines.
+
+    Returns the new folders and those that they replace, which are none of the ``spared``.
+    """
+    work = [Reading(file, outgrown_line(file), [ALL_TIME], is_first=True) for file in files]
+    halves = _assessed(table.spark, config, run, work)
+    paths = {(file.tp_partition, file.file_path): file.past.paths for file in files}
+    added, replaced = [], []
+    for kind, columns in (("requests", LOG_COLUMNS.names), ("rejected", ["line"])):
+        content = F.xxhash64(*columns).alias("content")
+        wanted = halves.where(F.col("kind") == kind).select("tp_partition", "file_path", "tp_date", content).collect()
+        days = {half.tp_date for half in wanted} if kind == "requests" else None
+        folders = sorted(set(table.folders(kind, {half.tp_partition for half in wanted}, days)) - set(spared))
+        if not folders:
+            continue
+        origins = [
+            (number, half.tp_partition, path, half.content)
+            for number, half in enumerate(wanted)
+            for path in paths[half[:2]]
+        ]
+        origins = small_frame(
+            table.spark, origins, "number int, tp_partition string, tp_source_location string, content bigint"
+        )
+        equal = table.located_in(kind, folders).select("*", content).join(F.broadcast(origins), origins.columns[1:])
+        latest = equal.groupBy("number").agg(F.expr("max(struct(tp_run, place)).place AS place")).select("place")
+        places = latest.collect()
+        loads = {row.place.load for row in places}
+        if folders := [folder for folder in folders if load_of(folder) in loads]:
+            kept = table.located_in(kind, folders).join(
+                small_frame(table.spark, places, latest.schema), "place", "left_anti"
+            )
+            added += table.stage_lines(kept.withColumn("kind", F.lit(kind)))
+            replaced += folders
+    return added, replaced
+
+
 def fails_filter(partitions: Iterable[Partition]) -> Column:
     """Whether a request's ``tp_partition`` has a row filter that is false or null for it."""
     return any_of(
@@ -112,15 +152,27 @@ def _makes_large_files(work: Sequence[Reading]) -> bool:
     return large >= 0.9 * sum(span.size for span in spans)
 
 
+def _partitions(run: Run, work: Sequence[Reading]) -> list[Partition]:
+    return [run.partitions[name] for name in sorted({reading.file.tp_partition for reading in work})]
+
+
+def _assessed(spark: SparkSession, config: Config, run: Run, work: Sequence[Reading]) -> DataFrame:
+    formats = dict.fromkeys(map(config.format_of, _partitions(run, work)))
+    return with_kind(assess(parse_mixed(_lines(spark, config, run, work), formats)))
+
+
 def _lines(spark: SparkSession, config: Config, run: Run, work: Sequence[Reading]) -> DataFrame:
-    """The lines of a portion, once for each partition that reads them, with that partition's settings."""
+    """The lines of a portion, once for each partition that reads them, with that partition's settings.
+
+    All partitions of a portion have the same profile.
+    """
     settings, spans = [], {}
     for file, span, wanted, is_first in work:
         partition, place = run.partitions[file.tp_partition], (span.uri, span.start, span.stop)
         origin = (partition.name, partition.index, partition.source.kind, partition.source.name)
         settings.append((*place, file.file_path, is_first, wanted, *origin, partition.format_name))
         spans[place] = span
-    lines = read_spans(spark, list(spans.values()), config.locations)
+    lines = read_spans(spark, list(spans.values()), config.locations_of(partition.profile))
     # The broadcast is bounded by the size of a portion, whatever the number of files.
     lines = lines.join(F.broadcast(small_frame(spark, settings, _READINGS)), ["uri", "start", "stop"], "left")
     changed = "raise_error(concat(uri, ' changed while it was collected; collect it as a live file'))"

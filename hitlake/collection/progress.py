@@ -1,7 +1,7 @@
 """What a run still has to read, given what earlier runs have recorded.
 
 Progress has two directions. Files appear and grow, and runs ask for different time ranges. So each record is a
-rectangle: the bytes before ``stop`` of one file, for the request times in one range. It also notes which days the run
+rectangle: the text before ``stop`` of one file, for the request times in one range. It also notes which days the run
 saw but left, so that later runs reopen only the files that have something for them. Lines are never compared by
 content, because identical lines are real traffic.
 """
@@ -14,16 +14,13 @@ from datetime import date, datetime, time, timedelta
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hitlake.config import Partition
 from hitlake.functions.times import naive_utc, timestamp
-from hitlake.sources import tasks
 from hitlake.sources.files import Span
 
-_FILE = ["tp_partition", "file_path"]
-
 
 class TimeRange(NamedTuple):
     """Request times from ``start`` to before ``end``, in UTC."""
@@ -75,81 +72,65 @@ class Reading(NamedTuple):
     is_first: bool
 
 
-def pending_files(files: DataFrame, progress: DataFrame, run: Run) -> DataFrame:
-    """The listed files that have changed, or may hold requests that the run wants and no earlier one took.
+def known_files(progress: DataFrame) -> DataFrame:
+    """Each file's latest record, and its ``past``.
 
-    Adds the file's current ``generation``, its ``history`` with the furthest record for each time range that runs have
-    asked for, and ``left``, the span of the days that they left.
+    That holds a ``history`` with the furthest record for each time range that runs have asked for, ``left``, the span
+    of the days that they left, and all ``paths`` that the file has had.
     """
-    histories = (
-        progress.withColumn("latest", F.max("generation").over(Window.partitionBy(*_FILE)))
-        .where("generation = latest")
-        .groupBy(*_FILE, "generation", "range_start", "range_end")
+    return (
+        progress.groupBy("tp_partition", "file_id", "range_start", "range_end")
         .agg(
-            F.expr("max(struct(stop, fingerprint, range_start, range_end)) AS record"),
+            F.expr("max(struct(tp_run, file_path, size, modified, taken, has_rest)) AS latest"),
             F.min("left_start").alias("left_start"),
             F.max("left_end").alias("left_end"),
+            F.collect_set("file_path").alias("paths"),
         )
-        .groupBy(*_FILE, "generation")
+        .groupBy("tp_partition", "file_id")
         .agg(
-            F.expr("sort_array(collect_list(record)) AS history"),
+            F.max("latest").alias("latest"),
+            F.expr("collect_list(struct(latest.taken.stop, latest.taken.complete, range_start, range_end)) AS history"),
             F.expr("IF(count(left_start) > 0, struct(min(left_start) AS start, max(left_end) AS end), NULL) AS left"),
+            F.expr("array_distinct(flatten(collect_list(paths))) AS paths"),
         )
+        .selectExpr("tp_partition", "file_id", "latest.*", "struct(history, `left`, paths) AS past")
     )
-    known = files.join(histories, _FILE, "left").selectExpr(
-        *_FILE, "uri", "size", "coalesce(generation, 0L) AS generation", "coalesce(history, array()) AS history", "left"
-    )
-    if run.again:
-        return known
-    start, end = map(timestamp, run.wanted)
-
-    def settles(record: Column) -> Column:
-        return (record["stop"] == F.col("size")) & (record["range_start"] <= start) & (record["range_end"] >= end)
-
-    has_changed = F.expr("NOT try_element_at(history, -1).stop <=> size")
-    has_more = (F.col("left.start") < end) & (F.col("left.end") > start) & ~F.exists("history", settles)
-    return known.where(has_changed | has_more)
 
 
-def examine_files(pending: DataFrame, systems: tasks.FileSystems, live: bool) -> DataFrame:
-    """Look at both ends of each pending file, and add where to ``stop`` reading it and its ``fingerprint``.
+def has_something_for(run: Run) -> Column:
+    """Whether the taken text of a known file may hold requests that the run wants and no earlier one stored."""
+    start, end = map(timestamp, run.wanted)
 
-    A live file is read up to its last LF; the rest may be half a line. A file that is shorter than before or begins
-    differently was rotated, and an archive that changed was replaced: these start a new generation without history.
-    A file that has vanished since it was listed is left out.
-    """
+    def settles(record: Column) -> Column:
+        return (record.stop == F.col("taken.stop")) & (record.range_start <= start) & (record.range_end >= end)
 
-    def examine(partition: str, path: str, uri: str, size: int, generation: int, history: list, left: dict | None):
-        is_archive = uri.endswith(tasks.ARCHIVE_SUFFIXES)
-        try:
-            stream = systems.open(uri)
-        except FileNotFoundError:
-            return []
-        with stream:
-            stop = tasks.end_of_last_line(stream, size) if live and not is_archive else size
-            if history:
-                known = history[-1]
-                continues = size == known["stop"] if is_archive else size >= known["stop"]
-                if continues and tasks.fingerprint(stream, known["stop"]) == known["fingerprint"]:
-                    stop = max(stop, known["stop"])
-                else:
-                    generation, history, left = generation + 1, [], None
-            return [(partition, path, uri, size, generation, history, left, stop, tasks.fingerprint(stream, stop))]
-
-    spread = pending.repartition(pending.sparkSession.sparkContext.defaultParallelism, *_FILE)
-    return tasks.expand_rows(spread, examine, f"{pending.schema.toNullable().toDDL()}, stop bigint, fingerprint string")
+    left = F.col("past.left")
+    return F.lit(run.again) | (left.start < end) & (left.end > start) & ~F.exists("past.history", settles)
 
 
 def readings(file: Row, run: Run) -> Iterator[Reading]:
-    """What the run has to read of one examined file."""
-    known = max((record.stop for record in file.history), default=-1)
-    stops = sorted({record.stop for record in file.history if record.stop} | {file.stop})
-    for start, stop in pairwise([0, *stops]):
-        wanted, is_first = [run.wanted], stop > known
-        if not (is_first or run.again):
-            covered = (TimeRange(past.range_start, past.range_end) for past in file.history if past.stop >= stop)
-            gaps = run.wanted.without(covered) if file.left else []
-            wanted = [gap for gap in gaps if gap.start < file.left.end and gap.end > file.left.start]
-        if wanted and (start < stop or file.uri.endswith(tasks.ARCHIVE_SUFFIXES)):
+    """What the run has to read of one followed file. A last line that has grown since it was taken counts as new."""
+    if file.damaged:
+        yield Reading(file, Span(file.uri, 0, 0, file.size), [run.wanted], is_first=True)
+        return
+    end, left = file.taken.stop, file.past and file.past.left
+    history = [
+        (end if record.stop == end else record.complete, TimeRange(record.range_start, record.range_end))
+        for record in (file.past.history if file.past else ())
+    ]
+    for start, stop in pairwise(sorted({0, end, *(reach for reach, _ in history)})):
+        covered = [times for reach, times in history if reach >= stop]
+        wanted = [run.wanted]
+        if covered and not run.again:
+            wanted = [
+                gap for gap in run.wanted.without(covered) if left and gap.start < left.end and gap.end > left.start
+            ]
+        if wanted:
             whole = not run.live and start == 0 and stop == file.size
-            yield Reading(file, Span(file.uri, start, stop, whole), wanted, is_first)
+            yield Reading(file, Span(file.uri, start, stop, file.size, whole), wanted, is_first=not covered)
+
+
+def outgrown_line(file: Row) -> Span | None:
+    """What an earlier run took for the file's last line, if that has turned out to be only its beginning."""
+    stop, complete = max((record.stop, record.complete) for record in file.past.history) if file.past else (0, 0)
+    return Span(file.uri, complete, stop, file.size) if complete < stop < file.taken.stop else None

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import configparser
 import re
 import tomllib
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 
 from hitlake.formats import COMBINED, FormatError, LogFormat
 from hitlake.operators.enrich import DEFAULT_INDEX
+from hitlake.sources.stores import HONOURED_SETTINGS
 
 # The wildcard of a file layout. It stands for any text, slashes included.
 ANY_TEXT = "%{DATA}"
 
-# Configuration is held in memory, so a table that is far too long to be configuration is an error.
-MAX_CONFIG_ROWS = 10_000
+# The entries of a shared AWS credentials file, and the Hadoop settings that they stand for.
+_CREDENTIAL_FILE_KEYS = {
+    "aws_access_key_id": "fs.s3a.access.key",
+    "aws_secret_access_key": "fs.s3a.secret.key",
+    "aws_session_token": "fs.s3a.session.token",
+    "region": "fs.s3a.endpoint.region",
+}
 
 
 class ConfigError(ValueError):
@@ -56,13 +63,17 @@ class Source:
 
 @dataclass(frozen=True)
 class Partition:
-    """A named collection unit. Only requests for which the SQL condition ``row_filter`` is true are stored."""
+    """A named collection unit. Only requests for which the SQL condition ``row_filter`` is true are stored.
+
+    With a ``profile``, its source is listed and read under that profile alone.
+    """
 
     name: str
     source: Source
     format_name: str = COMBINED.name
     row_filter: str | None = None
     index: str = DEFAULT_INDEX
+    profile: str | None = None
 
 
 @dataclass(frozen=True)
@@ -71,11 +82,17 @@ class Locations:
 
     ``mounts`` maps a path prefix to the location that stands for it; the longest prefix wins. Rows keep the
     source's own paths, so a mount can move without anything being collected twice. ``options`` are Hadoop settings
-    such as ``fs.s3a.access.key``.
+    such as ``fs.s3a.access.key``; one that not every client of the store can honour is refused. With ``is_profile``
+    they are all that counts, and neither the session's credentials nor the machine's are used.
     """
 
     mounts: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    is_profile: bool = False
+
+    def __post_init__(self):
+        if unknown := [key for key in self.options if not re.fullmatch(HONOURED_SETTINGS, key)]:
+            raise ConfigError(f"these settings cannot be honoured: {', '.join(unknown)}")
 
     def resolve(self, path: str) -> str:
         mounts = {"": "", "s3://": "s3a://", **self.mounts}
@@ -102,18 +119,20 @@ class Config:
     partitions: tuple[Partition, ...]
     formats: tuple[LogFormat, ...] = (COMBINED,)
     locations: Locations = DIRECT
+    profiles: Mapping[str, Locations] = field(default_factory=dict)
 
     @classmethod
     def from_toml(cls, path: str | Path) -> Config:
-        """Read ``[partition.<name>]``, ``[format.<name>]`` and ``[locations]`` tables; the README shows them."""
+        """Read the tables ``partition``, ``format``, ``profile`` and ``locations``; the README shows them."""
         try:
             settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
             formats = {name: _toml_format(name, **entry) for name, entry in settings.get("format", {}).items()}
             partitions = [_toml_partition(name, **entry) for name, entry in settings.get("partition", {}).items()]
             locations = Locations(**settings.get("locations", {}))
+            profiles = {name: _toml_profile(name, **entry) for name, entry in settings.get("profile", {}).items()}
         except (OSError, tomllib.TOMLDecodeError, TypeError) as error:
             raise ConfigError(f"{path}: {error}") from error
-        return cls(tuple(partitions), tuple({COMBINED.name: COMBINED, **formats}.values()), locations)
+        return cls(tuple(partitions), tuple({COMBINED.name: COMBINED, **formats}.values()), locations, profiles)
 
     def partition(self, name: str) -> Partition:
         for partition in self.partitions:
@@ -129,6 +148,14 @@ class Config:
                 return log_format
         raise FormatError(f"format {partition.format_name!r} of partition {partition.name!r} is not defined")
 
+    def locations_of(self, profile: str | None) -> Locations:
+        """How the sources under a profile, or those without one, are reached."""
+        if profile is None:
+            return self.locations
+        if profile not in self.profiles:
+            raise ConfigError(f"no profile is named {profile!r}")
+        return replace(self.profiles[profile], is_profile=True)
+
     def usable_partitions(self) -> list[Partition]:
         """The partitions whose format is not refused."""
         usable = {log_format.name for log_format in self.formats if not log_format.problem}
@@ -145,6 +172,22 @@ def _toml_format(
     return LogFormat(name, regex, "regex", description)
 
 
+def _toml_profile(
+    name: str, mounts: dict | None = None, options: dict | None = None, credentials_file: str | None = None
+) -> Locations:
+    """The section ``name`` of a ``credentials_file`` supplies keys that the configuration need not hold."""
+    stored = {}
+    if credentials_file is not None:
+        sections = configparser.ConfigParser(interpolation=None)
+        try:
+            sections.read_string(Path(credentials_file).expanduser().read_text(encoding="utf-8"))
+            stored = {_CREDENTIAL_FILE_KEYS.get(key, key): value for key, value in sections.items(name)}
+        except configparser.Error:
+            # The parser's own message would quote the file.
+            raise ConfigError(f"{credentials_file} has no readable section {name!r}") from None
+    return Locations(mounts or {}, stored | {key: str(value) for key, value in (options or {}).items()})
+
+
 def _toml_partition(
     name: str,
     paths: list[str] | None = None,
@@ -187,7 +230,4 @@ def partitions_from_table(partitions: DataFrame) -> tuple[Partition, ...]:
 
 
 def _config_rows(table: DataFrame, name: str) -> list:
-    rows = table.take(MAX_CONFIG_ROWS + 1)
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ConfigError(f"a configuration table may have at most {MAX_CONFIG_ROWS} rows")
-    return sorted(rows, key=lambda row: row[name])
+    return sorted(table.collect(), key=lambda row: row[name])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -81,7 +82,7 @@ COMMON_COLUMNS = _described(
     ("tp_run", LONG, "Number of the collection run or stream batch that stored the row"),
     ("tp_partition", TEXT, "Named collection unit that the row belongs to"),
     ("tp_index", TEXT, "Subdivision of the partition, such as a server"),
-    ("tp_source_type", TEXT, "Kind of source: file, bucket or feed"),
+    ("tp_source_type", TEXT, "Kind of source: file, bucket, feed or replay"),
     ("tp_source_name", TEXT, "Bucket or folders of the source"),
     ("tp_source_location", TEXT, "File that held the line"),
     ("tp_source_ip", TEXT, "Client address, under the name that other kinds of logs share"),
@@ -93,6 +94,8 @@ COMMON_COLUMNS = _described(
     ("tp_tags", TEXTS, "Shared with other kinds of logs; access logs leave it null"),
     ("tp_emails", TEXTS, "Shared with other kinds of logs; access logs leave it null"),
     ("line_id", LONG, "Id under which a live feed delivered the line"),
+    ("format_name", TEXT, "Format that accepted the line"),
+    ("first_reason", TEXT, "Why the line was rejected at first, if a replay has recovered it"),
     ("other_fields", MapType(TEXT, TEXT), "Captured fields that have no column of their own"),
 )
 
@@ -115,12 +118,23 @@ REJECTED_LINES = StructType(
     ]
 )
 
+# How much of a file's text is taken. The text is the file's bytes after unpacking, without a byte order mark.
+TAKEN = _described(
+    ("stop", LONG, "Bytes taken from the start of the text"),
+    ("complete", LONG, "Those of them up to the last LF"),
+    ("digest", TEXT, "Digest of all taken bytes"),
+    ("anchor", TEXT, "Digest of the longest beginning of them whose length is a power of two"),
+)
+
 PROGRESS = _described(
     ("tp_partition", TEXT, "Partition that read the file"),
-    ("file_path", TEXT, "The file"),
-    ("generation", LONG, "How often the file at this path had been replaced before"),
-    ("stop", LONG, "Bytes read from its start"),
-    ("fingerprint", TEXT, "Digest of its first bytes"),
+    ("file_id", TEXT, "Name that the file keeps when it is moved or compressed"),
+    ("tp_run", LONG, "Run that made this record"),
+    ("file_path", TEXT, "Where that run found the file"),
+    ("size", LONG, "Its size then"),
+    ("modified", LONG, "Its modification time then, in nanoseconds"),
+    ("taken", TAKEN, "How much of its text is taken"),
+    ("has_rest", BooleanType(), "Whether an unfinished last line was left for later"),
     ("range_start", TIME, "First request time that the run wanted"),
     ("range_end", TIME, "Request time before which the run stopped"),
     ("left_start", TIME, "Start of the first day on which newly read requests were out of range"),

@@ -30,7 +30,7 @@ def bundled_blocks(files: DataFrame) -> DataFrame:
 
     def unpack(name: str, content: bytes, *values):
         yield (*values, b"")
-        yield from ((*values, block) for block in tasks.text_blocks(io.BytesIO(content), name, 0, len(content)))
+        yield from ((*values, block) for block in tasks.checked_blocks(io.BytesIO(content), name))
 
     contents = files.selectExpr("file_path AS _name", "content", *kept.names)
     return tasks.expand_rows(contents, unpack, f"{kept.toNullable().toDDL()}, block binary")

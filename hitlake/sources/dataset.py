@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hitlake.config import Config, formats_from_table, partitions_from_table
@@ -23,6 +24,7 @@ SCHEMAS = {
     "watchlist": "entry_id bigint, kind string, needle string, valid_from timestamp_ntz, valid_to timestamp_ntz",
     "request_labels": "tp_id string, label string",
     "ip_ranges": "range_id bigint, first_ip bigint, last_ip bigint, territory string",
+    "live_files": "snapshot_id bigint, run_no int, file_path string, content binary",
 }
 
 
@@ -40,5 +42,23 @@ def read_formats(spark: SparkSession, data_dir: str) -> tuple[LogFormat, ...]:
     return formats_from_table(read_table(spark, data_dir, "log_formats"))
 
 
+def read_named_formats(spark: SparkSession, data_dir: str, *names: str) -> list[LogFormat]:
+    """The formats of these names. One that is not listed is empty, and so refused."""
+    formats = {log_format.name: log_format for log_format in read_formats(spark, data_dir)}
+    return [formats.get(name, LogFormat(name, "")) for name in names]
+
+
+def read_live_runs(spark: SparkSession, data_dir: str) -> list[int]:
+    """The numbers of the runs for which ``live_files`` shows the rotating folders, in order."""
+    return sorted(row.run_no for row in read_table(spark, data_dir, "live_files").select("run_no").distinct().collect())
+
+
+def read_live_files(spark: SparkSession, data_dir: str, run_no: int | None) -> DataFrame:
+    """``file_path`` and ``content`` of the files that one run finds. Of several snapshots, the latest counts."""
+    snapshots = read_table(spark, data_dir, "live_files").where(F.col("run_no") == run_no)
+    latest = snapshots.groupBy("file_path").agg(F.max("snapshot_id").alias("snapshot_id"))
+    return snapshots.join(latest, ["file_path", "snapshot_id"], "left_semi").select("file_path", "content")
+
+
 def read_config(spark: SparkSession, data_dir: str) -> Config:
     return Config(partitions_from_table(read_table(spark, data_dir, "log_partitions")), read_formats(spark, data_dir))

@@ -8,22 +8,23 @@ from __future__ import annotations
 
 import math
 import re
+from collections import deque
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlake.config import ANY_TEXT, DIRECT, Locations, Partition, Source
-from hitlake.functions.text import passed
+from hitlake.functions.text import any_of, passed
 from hitlake.session import compact_listing, small_frame
 from hitlake.sources import tasks
+from hitlake.sources.stores import RELEVANT_SETTINGS, FileSystems
 from hitlake.storage.folder import Folder
+from hitlake.storage.scratch import materialized
 
-SPLIT_BYTES = 128 << 20
-FILES_PER_SCAN = 20_000
+FILES_PER_TASK = 500
 
 # True of a line that, as it comes from a file, is not blank.
 HAS_TEXT = r"line NOT IN ('', '\r')"
@@ -34,12 +35,16 @@ _SPECIAL_SUFFIXES = (".gz", ".gzip", ".zip", ".bz2", ".deflate", ".lz4", ".snapp
 
 
 class Span(NamedTuple):
-    """The bytes from ``start`` to before ``stop`` of a file; ``whole`` if that is all it will ever hold."""
+    """The text from ``start`` to before ``stop`` of a file; ``whole`` if that is all it will ever hold.
+
+    An empty span stands for a damaged archive.
+    """
 
     uri: str
     start: int
     stop: int
-    whole: bool
+    file_size: int
+    whole: bool = False
 
     @property
     def size(self) -> int:
@@ -52,10 +57,18 @@ class Span(NamedTuple):
         return self.whole and bool(is_ordinary)
 
 
-def file_systems(spark: SparkSession, locations: Locations = DIRECT) -> tasks.FileSystems:
-    """File access for tasks, with the session's Hadoop settings overridden by those of ``locations``."""
+def file_systems(spark: SparkSession, locations: Locations = DIRECT) -> FileSystems:
+    """File access for tasks. The options of ``locations`` override the session's settings; a profile's replace them."""
+    if locations.is_profile:
+        return FileSystems(locations.options, own_credentials_only=True)
     hadoop = spark._jsparkSession.sessionState().newHadoopConf()
-    return tasks.FileSystems({**hadoop.getValByRegex(tasks.FileSystems.SETTINGS), **locations.options})
+    return FileSystems({**hadoop.getValByRegex(RELEVANT_SETTINGS), **locations.options})
+
+
+def folder_uri(spark: SparkSession, path: str, locations: Locations) -> str:
+    """The full location of a source's folder, with a closing slash."""
+    location = locations.resolve(path)
+    return (location if location.startswith("s3a://") else Folder(spark, location).uri).rstrip("/") + "/"
 
 
 def root_folders(sources: Iterable[Source]) -> list[str]:
@@ -68,21 +81,27 @@ def root_folders(sources: Iterable[Source]) -> list[str]:
 
 
 def list_files(spark: SparkSession, sources: Sequence[Source], locations: Locations) -> DataFrame:
-    """``file_path``, ``uri`` and ``size`` of each file that the sources might select, once.
+    """``file_path``, ``uri``, ``size`` and ``modified`` of each file that the sources might select, once.
 
-    Tasks do the listing, subfolder by subfolder. Spark's own listing leaves out empty files and names that begin with
-    ``_`` or a dot, and needs all paths in one process.
+    One task descends each root level by level until it has enough subfolders for all cores to share. Spark's own
+    listing leaves out empty files and names that begin with ``_`` or a dot, and needs all paths in one process.
     """
-    systems = file_systems(spark, locations)
-    roots = [(root, Folder(spark, locations.resolve(root)).uri.rstrip("/") + "/") for root in root_folders(sources)]
+    systems, cores = file_systems(spark, locations), spark.sparkContext.defaultParallelism
+    roots = [(root, folder_uri(spark, root, locations)) for root in root_folders(sources)]
 
     def top_level(root: str, uri: str):
-        return ((root, uri, name, size) for name, size in systems.walk(uri, recursive=False))
-
-    def below(root: str, uri: str, entry: str, size: int | None):
-        if size is not None:
-            return [(root, uri, entry, size)]
-        return ((root, uri, f"{entry}/{name}", size) for name, size in systems.walk(uri + entry, recursive=True))
+        folders = deque([""])
+        while 0 < len(folders) <= cores:
+            for entry in systems.walk(uri, folders.popleft()):
+                if entry.size is None:
+                    folders.append(entry.name)
+                else:
+                    yield root, uri, *entry
+        yield from ((root, uri, name, None, None) for name in folders)
+
+    def below(root: str, uri: str, name: str, size: int | None, modified: int | None):
+        entries = systems.walk(uri, name, recursive=True) if size is None else [(name, size, modified)]
+        return ((root, uri, *entry) for entry in entries)
 
     def source_path(name: str) -> Column:
         return F.concat("root", locations.original_name(F.expr(name)))
@@ -92,11 +111,12 @@ def list_files(spark: SparkSession, sources: Sequence[Source], locations: Locati
     prefixes = F.lit([prefix for source in sources for prefix in source.prefixes]).cast("array<string>")
     is_relevant = F.exists(prefixes, lambda prefix: entry.startswith(prefix) | prefix.startswith(entry))
 
-    schema = "root string, uri string, name string, size bigint"
+    schema = "root string, uri string, name string, size bigint, modified bigint"
     entries = tasks.expand_rows(small_frame(spark, roots, "root string, uri string"), top_level, schema)
-    entries = entries.where(is_relevant).repartition(spark.sparkContext.defaultParallelism, "uri", "name")
+    entries = entries.where(is_relevant).repartition(cores, "uri", "name")
     found = tasks.expand_rows(entries, below, schema)
-    return found.select(source_path("name").alias("file_path"), F.concat("uri", "name").alias("uri"), "size")
+    uri = F.concat("uri", "name").alias("uri")
+    return found.select(source_path("name").alias("file_path"), uri, "size", "modified")
 
 
 def selecting_partitions(partitions: Iterable[Partition]) -> Column:
@@ -108,9 +128,10 @@ def read_spans(spark: SparkSession, spans: Sequence[Span], locations: Locations)
     """The lines of some spans, each with the ``uri``, ``start`` and ``stop`` of its span.
 
     Finished plain files go through Spark's text reader. For them ``stop`` is the size that it found, which differs
-    from the span's if the file has changed after all.
+    from the span's if the file has changed after all. Files under a profile never do: Hadoop shares one client per
+    bucket, and would mix the profile's credentials with the session's.
     """
-    native = {span for span in spans if span.is_plain_text}
+    native = {span for span in spans if span.is_plain_text and not locations.is_profile}
     other = sorted(set(spans) - native)
     scans = []
     if native:
@@ -132,24 +153,46 @@ def read_spans(spark: SparkSession, spans: Sequence[Span], locations: Locations)
 def _read_in_tasks(spark: SparkSession, spans: Sequence[Span], locations: Locations) -> DataFrame:
     """Stream archives, and read only the wanted bytes of plain files, a long span in several splits."""
     systems = file_systems(spark, locations)
-    splits = []
-    for uri, start, stop, _ in spans:
-        step = stop + 1 if uri.endswith(tasks.ARCHIVE_SUFFIXES) else SPLIT_BYTES
-        splits += [(uri, start, stop, at, min(at + step, stop)) for at in range(start, max(stop, start + 1), step)]
-
-    def read(uri: str, start: int, stop: int, split_start: int, split_stop: int):
-        blocks = tasks.read_blocks(systems.open(uri), uri, split_start, split_stop, stop)
-        return ((uri, start, stop, block) for block in blocks)
-
-    work = small_frame(spark, splits, "uri string, start bigint, stop bigint, split_start bigint, split_stop bigint")
-    task_count = min(len(splits), math.ceil(sum(span.size for span in spans) / SPLIT_BYTES))
-    if task_count > spark.sparkContext.defaultParallelism:
-        work = work.repartition(task_count)
+
+    def read(uri: str, start: int, stop: int, size: int, split_start: int, split_stop: int):
+        if start == stop:
+            yield uri, start, stop, None
+            return
+        with tasks.as_listed(systems.open(uri), size) as stream:
+            yield from (
+                (uri, start, stop, block) for block in tasks.text_blocks(stream, uri, split_start, split_stop, stop)
+            )
+
+    work = _splits(
+        small_frame(spark, [span[:4] for span in spans], "uri string, start bigint, stop bigint, size bigint")
+    )
+    if (size := sum(span.size for span in spans)) > _split_bytes(spark):
+        work = work.repartition(_task_count(spark, len(spans), size))
     blocks = tasks.expand_rows(work, read, "uri string, start bigint, stop bigint, block binary")
     # An archive can only be unpacked by one task, but its blocks can be parsed by many.
     return block_lines(blocks.hint("rebalance"))
 
 
+def _split_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def _task_count(spark: SparkSession, files: int, size: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / _split_bytes(spark)), files // FILES_PER_TASK)
+
+
+def _is_archive() -> Column:
+    return any_of(F.col("uri").endswith(suffix) for suffix in tasks.ARCHIVE_SUFFIXES)
+
+
+def _splits(spans: DataFrame) -> DataFrame:
+    """One row per part of a span that a task reads, from ``split_start`` to ``split_stop``. An archive is one part."""
+    step = _split_bytes(spans.sparkSession)
+    last_start = F.when(_is_archive(), F.col("start")).otherwise(F.greatest("start", F.col("stop") - 1))
+    starts = spans.withColumn("split_start", F.explode(F.sequence("start", last_start, F.lit(step))))
+    return starts.withColumn("split_stop", F.least(F.col("split_start") + step, "stop"))
+
+
 def block_lines(blocks: DataFrame) -> DataFrame:
     """Replace each ``block`` of text by its lines, and a null block by a null line."""
     lines = F.expr(r"explode_outer(split(make_valid_utf8(CAST(block AS STRING)), '\n'))")
@@ -164,16 +207,24 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 
 def scan_source(spark: SparkSession, source: Source, locations: Locations = DIRECT) -> DataFrame:
-    """``file_path`` and ``line`` for every line of a source's files, plain and archived alike."""
-    files = list_files(spark, [source], locations).where(F.col("file_path").rlike(source.path_regex()))
+    """``file_path`` and ``line`` for every line of a source's files, plain and archived alike.
+
+    The list of files stays a table, so the plan is the same for ten files as for ten million.
+    """
+    systems = file_systems(spark, locations)
+    selected = list_files(spark, [source], locations).where(F.col("file_path").rlike(source.path_regex()))
+    spans = materialized(selected.selectExpr("file_path", "uri", "0L AS start", "size AS stop"))
+    task_count = _task_count(spark, *spans.selectExpr("count(*)", "coalesce(sum(stop), 0)").first())
+
+    def read(file_path: str, uri: str, size: int, split_start: int, split_stop: int):
+        with tasks.as_listed(systems.open(uri), size) as stream:
+            yield from ((file_path, block) for block in tasks.checked_blocks(stream, uri, split_start, split_stop))
 
-    def scan(portion: Sequence) -> DataFrame:
-        paths = small_frame(spark, [(file.uri, file.file_path) for file in portion], "uri string, file_path string")
-        lines = read_spans(spark, [Span(file.uri, 0, file.size, whole=True) for file in portion], locations)
-        return lines.join(F.broadcast(paths), "uri").select("file_path", "line")
+    def blocks(which: Column) -> DataFrame:
+        work = _splits(spans.where(which)).drop("start").repartition(task_count)
+        return tasks.expand_rows(work, read, "file_path string, block binary")
 
-    portions = batched(files.hint("rebalance").toLocalIterator(), FILES_PER_SCAN)
-    return reduce(DataFrame.unionByName, [scan(portion) for portion in portions] or [scan([])])
+    return clean_lines(block_lines(blocks(~_is_archive()).union(blocks(_is_archive()).hint("rebalance"))))
 
 
 def scan_lines(spark: SparkSession, folder: str, locations: Locations = DIRECT) -> DataFrame:

@@ -15,11 +15,11 @@ import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from typing import BinaryIO
+from collections.abc import Callable, Collection, Iterable, Iterator
+from itertools import pairwise
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,7 +30,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ARCHIVE_SUFFIXES = (".gz", ".zip")
 BLOCK_BYTES = 256 << 10
 BATCH_BYTES = 8 << 20
-FINGERPRINT_BYTES = 1024
 
 # What the decompressors raise on bad data.
 _BAD_DATA = (
@@ -45,16 +44,6 @@ _BAD_DATA = (
     ValueError,
 )
 
-# Hadoop's ``fs.s3a.`` settings, and the arguments by which Arrow takes the same.
-_S3_ARGUMENTS = {
-    "access.key": "access_key",
-    "secret.key": "secret_key",
-    "session.token": "session_token",
-    "assumed.role.arn": "role_arn",
-    "endpoint": "endpoint_override",
-    "endpoint.region": "region",
-}
-
 
 def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call ``expand`` with the values of each row, and stream what it yields in Arrow batches of bounded size."""
@@ -80,57 +69,6 @@ def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema:
     return rows.mapInArrow(run, struct_type)
 
 
-class FileSystems:
-    """Opens locations in Hadoop's notation, with one client per bucket or cluster."""
-
-    # The Hadoop settings that it understands, for all buckets or for a named one.
-    SETTINGS = rf"^fs\.s3a\.(bucket\..+\.)?({'|'.join(_S3_ARGUMENTS)})$"
-
-    def __init__(self, settings: Mapping[str, str]):
-        self._settings = dict(settings)
-        self._clients: dict[str, fs.FileSystem] = {}
-
-    def _connect(self, scheme: str, authority: str) -> fs.FileSystem:
-        if not scheme.startswith("s3"):
-            return fs.FileSystem.from_uri(f"{scheme}://{authority}")[0]
-        arguments = {
-            name: value
-            for prefix in ("fs.s3a.", f"fs.s3a.bucket.{authority}.")
-            for key, name in _S3_ARGUMENTS.items()
-            if (value := self._settings.get(prefix + key))
-        }
-        return fs.S3FileSystem(**arguments)
-
-    def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
-        scheme, _, rest = uri.partition(":")
-        if scheme == "file":
-            return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-        authority, _, path = rest.removeprefix("//").partition("/")
-        root = f"{scheme}://{authority}"
-        if root not in self._clients:
-            self._clients[root] = self._connect(scheme, authority)
-        container = "" if scheme in ("hdfs", "viewfs") else authority.partition("@")[0]
-        return self._clients[root], f"{container}/{path}"
-
-    def open(self, uri: str) -> BinaryIO:
-        client, path = self.locate(uri)
-        return client.open_input_file(path)
-
-    def walk(self, uri: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
-        """The relative path and size of the files in a folder; if not recursive, also its subfolders, without size."""
-        client, path = self.locate(uri)
-        folder = path.rstrip("/")
-        for entry in client.get_file_info(fs.FileSelector(folder or "/", allow_not_found=True, recursive=recursive)):
-            if entry.is_file or (entry.type == fs.FileType.Directory and not recursive):
-                yield entry.path[len(folder) + 1 :], entry.size if entry.is_file else None
-
-    def write(self, uri: str, content: bytes) -> None:
-        client, path = self.locate(uri)
-        client.create_dir(path.rpartition("/")[0])
-        with client.open_output_stream(path, compression=None) as stream:
-            stream.write(content)
-
-
 def portable_path(path: str) -> str:
     """Spell any object key as a relative path that a file system can hold, and that cannot lead out of its folder.
 
@@ -146,47 +84,92 @@ def portable_path(path: str) -> str:
     return "".join(f"{spelled(folder)},d/" for folder in folders) + spelled(name) + ("" if name.strip(".") else ",f")
 
 
-def text_blocks(stream: BinaryIO, name: str, start: int, stop: int) -> Iterator[bytes | None]:
-    """A file's text in blocks of whole lines. A damaged archive yields a single None.
+def _chunks(stream: BinaryIO, length: int = sys.maxsize) -> Iterator[bytes]:
+    while chunk := stream.read(min(BLOCK_BYTES, length)):
+        length -= len(chunk)
+        yield chunk
 
-    Of a plain file, the lines that begin from byte ``start`` to before ``stop`` are read. An archive is read whole,
-    and none of it is passed on before all of it is known to unpack: a small one is held, a large one unpacked twice.
-    """
-    if not name.endswith(ARCHIVE_SUFFIXES):
-        first, end = _line_start(stream, start), _line_start(stream, stop)
-        stream.seek(first)
-        yield from _whole_lines(stream, end - first, is_start=first == 0)
-        return
-    held, size = [], 0
+
+def _text(stream: BinaryIO, name: str) -> Iterator[bytes]:
+    """A file's bytes after unpacking, without a byte order mark. An LF closes each member of a ZIP archive."""
+    stream.seek(0)
+    if name.endswith(".zip"):
+        with zipfile.ZipFile(stream) as archive:
+            for member in archive.infolist():
+                with archive.open(member) as content:
+                    yield from _text(content, "")
+                yield b"\n"
+    else:
+        chunks = _chunks(gzip.GzipFile(fileobj=stream, mode="rb") if name.endswith(".gz") else stream)
+        yield next(chunks, b"").removeprefix(codecs.BOM_UTF8)
+        yield from chunks
+
+
+class Outline(NamedTuple):
+    """The ``size`` of a text, how much of it is ``complete`` lines, and the ``digests`` of some of its beginnings."""
+
+    size: int
+    complete: int
+    digests: dict[int, str]
+
+
+def outline(stream: BinaryIO, name: str, lengths: Collection[int] = ()) -> Outline | None:
+    """Read a file's whole text, and digest it up to its end, its last LF and each of ``lengths``. None if damaged."""
+    state, size, complete = hashlib.sha256(), 0, 0
+    digests, complete_digest = {}, state.hexdigest()
     try:
-        for block in _unpacked(stream, name):
-            size += len(block)
-            if size <= 4 * BATCH_BYTES:
-                held.append(block)
+        for chunk in _text(stream, name):
+            line_end = chunk.rfind(b"\n") + 1
+            wanted = {length - size for length in lengths if size < length <= size + len(chunk)}
+            for start, stop in pairwise(sorted({0, line_end, len(chunk), *wanted})):
+                state.update(chunk[start:stop])
+                if stop in wanted:
+                    digests[size + stop] = state.hexdigest()
+                if stop == line_end:
+                    complete, complete_digest = size + stop, state.hexdigest()
+            size += len(chunk)
     except _BAD_DATA:
-        yield None
-        return
-    yield from held if size <= 4 * BATCH_BYTES else _unpacked(stream, name)
+        return None
+    return Outline(size, complete, digests | {complete: complete_digest, size: state.hexdigest()})
+
 
+def text_blocks(
+    stream: BinaryIO, name: str, start: int = 0, stop: int = sys.maxsize, end: int = sys.maxsize
+) -> Iterator[bytes]:
+    """In blocks of whole lines, those of a file's text that begin from ``start`` to before ``stop``, up to ``end``.
 
-def _unpacked(stream: BinaryIO, name: str) -> Iterator[bytes]:
+    An archive cannot be split. Its text is given from ``start``, where a line must begin, to ``end``.
+    """
+    if name.endswith(ARCHIVE_SUFFIXES):
+        return _whole_lines(_sliced(_text(stream, name), start, end))
     stream.seek(0)
-    if name.endswith(".gz"):
-        yield from _whole_lines(gzip.GzipFile(fileobj=stream, mode="rb"))
-        return
-    with zipfile.ZipFile(stream) as archive:
-        for member in archive.infolist():
-            with archive.open(member) as content:
-                yield from _whole_lines(content)
+    mark = len(codecs.BOM_UTF8) * (stream.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8)
+    size = stream.seek(0, io.SEEK_END)
+
+    def line_start(position: int) -> int:
+        return (
+            min(stream.seek(min(mark + position - 1, size)) + len(stream.readline()), mark + end) if position else mark
+        )
+
+    first, last = line_start(start), line_start(stop)
+    stream.seek(first)
+    return _whole_lines(_chunks(stream, last - first))
+
 
+def checked_blocks(stream: BinaryIO, name: str, *span: int) -> Iterable[bytes | None]:
+    """Like ``text_blocks``, but an archive is tried out first. A damaged one gives a single None and no text."""
+    return [None] if name.endswith(ARCHIVE_SUFFIXES) and not outline(stream, name) else text_blocks(stream, name, *span)
 
-def _whole_lines(stream: BinaryIO, length: int = sys.maxsize, is_start: bool = True) -> Iterator[bytes]:
-    """Like Spark's text reader, this drops a byte order mark at the start of a file."""
+
+def _sliced(chunks: Iterable[bytes], start: int, end: int) -> Iterator[bytes]:
+    for chunk in chunks:
+        yield chunk[max(start, 0) : max(end, 0)]
+        start, end = start - len(chunk), end - len(chunk)
+
+
+def _whole_lines(chunks: Iterable[bytes]) -> Iterator[bytes]:
     unfinished: list[bytes] = []
-    while chunk := stream.read(min(BLOCK_BYTES, length)):
-        length -= len(chunk)
-        if is_start:
-            chunk, is_start = chunk.removeprefix(codecs.BOM_UTF8), False
+    for chunk in chunks:
         finished, line_end, rest = chunk.rpartition(b"\n")
         if line_end:
             yield b"".join([*unfinished, finished])
@@ -196,31 +179,6 @@ def _whole_lines(stream: BinaryIO, length: int = sys.maxsize, is_start: bool = T
         yield last
 
 
-def _line_start(stream: BinaryIO, position: int) -> int:
-    """The first position from ``position`` on at which a line begins, or else the end of the stream."""
-    if position == 0:
-        return 0
-    stream.seek(position - 1)
-    return position - 1 + len(stream.readline())
-
-
-def end_of_last_line(stream: BinaryIO, size: int) -> int:
-    """The position just after the last LF among the first ``size`` bytes; 0 without one."""
-    while size > 0:
-        start = max(0, size - BLOCK_BYTES)
-        stream.seek(start)
-        if (found := stream.read(size - start).rfind(b"\n")) >= 0:
-            return start + found + 1
-        size = start
-    return 0
-
-
-def fingerprint(stream: BinaryIO, size: int) -> str:
-    """A digest of how the first ``size`` bytes begin, which tells a file that grew from one that was replaced."""
-    stream.seek(0)
-    return hashlib.sha256(stream.read(min(size, FINGERPRINT_BYTES))).hexdigest()[:16]
-
-
 class ReadFailure(Exception):
     """The storage failed and the task must be tried again. An OSError would pass for a damaged archive."""
 
@@ -253,8 +211,11 @@ class Head(io.RawIOBase):
         self._position += wanted
         return wanted
 
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
 
-def read_blocks(file: pa.NativeFile, name: str, start: int, stop: int, size: int) -> Iterator[bytes | None]:
-    """``text_blocks`` of an open file that is taken to end at ``size``."""
-    with file:
-        yield from text_blocks(io.BufferedReader(Head(file, size), min(size + 1, BATCH_BYTES)), name, start, stop)
+def as_listed(file: pa.NativeFile, size: int) -> BinaryIO:
+    """An open file as a buffered stream that ends at the ``size`` with which it was listed."""
+    return io.BufferedReader(Head(file, size), min(size + 1, BATCH_BYTES))

@@ -7,18 +7,19 @@ stored table, so that all four change together.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
-from datetime import date
-from itertools import batched
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime
+from itertools import batched, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hitlake.functions.times import day_of
+from hitlake.functions.times import day_of, naive_utc
+from hitlake.operators.selection import collect_time_range
 from hitlake.schema import DAMAGED_FILES, LOG_COLUMNS, PROGRESS, REJECTED_LINES, REQUESTS, TEXT
-from hitlake.session import small_frame, using_settings
-from hitlake.storage.table import StoredTable
+from hitlake.session import COMPILABLE_METHODS, small_frame, using_settings
+from hitlake.storage.table import StoredTable, partition_of, partition_values
 
 TABLE_NAME = "access_log"
 SMALL_FILE_BYTES = 32 << 20
@@ -51,6 +52,12 @@ class RequestTable:
         """
         return self._read("requests", partitions, days)
 
+    def between(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The requests from ``start`` to before ``end``. Only the folders of those dates are listed."""
+        first = date.min if start is None else naive_utc(start).date()
+        last = date.max if end is None else (naive_utc(end) - datetime.resolution).date()
+        return collect_time_range(self.rows_in("requests", self.dated_folders(first, last)), start, end)
+
     def rejected_lines(self) -> DataFrame:
         return self._read("rejected")
 
@@ -71,13 +78,33 @@ class RequestTable:
             wanted["tp_date"] = days
         return self.stored.folders(**wanted)
 
+    def dated_folders(self, first: date = date.min, last: date = date.max) -> list[str]:
+        """The folders of the requests from the ``first`` to the ``last`` date."""
+        return [folder for folder in self.folders("requests") if first <= _date_of(folder) <= last]
+
+    def rows_in(self, kind: str, folders: Sequence[str]) -> DataFrame:
+        """The rows in those of some folders that are of this ``kind``."""
+        own = [folder for folder in folders if partition_values(folder)["kind"] == kind]
+        return _with_real_names(self.stored.read(own, _SCHEMAS[kind]))
+
+    def located_in(self, kind: str, folders: Sequence[str]) -> DataFrame:
+        """The rows in folders of this ``kind``, each with its ``place`` in them."""
+        return _with_real_names(self.stored.located(folders, _SCHEMAS[kind]))
+
+    def next_run(self) -> int:
+        """Take a number for a run that is about to add rows."""
+        self.stored.publish([], runs=self.stored.notes.get("runs", 0) + 1)
+        return self.stored.notes["runs"]
+
     def rebalanced(self, rows: DataFrame) -> DataFrame:
         """Bring together the rows of each folder, so that they make few files; a large folder gets many tasks."""
         return rows.hint("rebalance", *(level for level in self.stored.partition_by if level in rows.columns))
 
     def stage_lines(self, lines: DataFrame) -> list[str]:
         """Write lines that have a ``kind`` and their provenance, requests and rejects at once, without publishing."""
-        return self.stored.stage(_with_folder_names(_as_declared(lines)), rebalance=False)
+        dated = lines if "tp_date" in lines.columns else lines.withColumn("tp_date", F.lit(None).cast("date"))
+        with using_settings(lines.sparkSession, COMPILABLE_METHODS):
+            return self.stored.stage(_with_folder_names(_as_declared(dated)), rebalance=False)
 
     def stage_progress(self, records: DataFrame) -> list[str]:
         """Write the progress records of one portion as a single file, without publishing."""
@@ -92,9 +119,11 @@ class RequestTable:
         requests = log.withColumns({"tp_date": day_of(), "kind": F.lit("requests")})
         self.stored.publish(self.stored.stage(_with_folder_names(_as_declared(requests)), rebalance))
 
-    def sql(self, query: str, name: str = TABLE_NAME) -> DataFrame:
-        """Answer a Spark SQL query that calls the requests ``name``."""
-        self.requests().createOrReplaceTempView(name)
+    def sql(
+        self, query: str, name: str = TABLE_NAME, start: datetime | None = None, end: datetime | None = None
+    ) -> DataFrame:
+        """Answer a Spark SQL query that calls the requests ``name``: all of them, or those ``between`` two times."""
+        self.between(start, end).createOrReplaceTempView(name)
         return self.spark.sql(query)
 
     def describe(self) -> DataFrame:
@@ -136,16 +165,15 @@ class RequestTable:
         """
         for kind, schema in _SCHEMAS.items():
             absent = [f"CAST(NULL AS STRING) AS {level}" for level in _LEVELS if level not in schema.names]
-            for step in batched(self._fragments(self.folders(kind), small_file_bytes), partitions_per_step):
-                folders = [folder for fragments in step for folder in fragments]
-                rows = self.stored.read(folders, schema).selectExpr("*", f"'{kind}' AS kind", *absent)
-                with using_settings(self.spark, _LARGE_FILES):
-                    self.stored.publish(self.stored.stage(rows), folders)
-
-    def _fragments(self, folders: list[str], small_file_bytes: int) -> list[list[str]]:
-        """For each partition, index and date with several small files, the folders that hold them."""
-        if not folders:
-            return []
+            by_partition = groupby(sorted(self.folders(kind), key=partition_of), partition_of)
+            for step in batched((list(folders) for _, folders in by_partition), partitions_per_step):
+                if folders := self._fragments([folder for each in step for folder in each], small_file_bytes):
+                    rows = self.stored.read(folders, schema).selectExpr("*", f"'{kind}' AS kind", *absent)
+                    with using_settings(self.spark, _LARGE_FILES):
+                        self.stored.publish(self.stored.stage(rows), folders)
+
+    def _fragments(self, folders: list[str], small_file_bytes: int) -> list[str]:
+        """The folders that hold the small files of each partition, index and date that has several."""
         mergeable = (
             self.stored.files(folders)
             .groupBy(*_LEVELS, "folder")
@@ -155,10 +183,16 @@ class RequestTable:
             .agg(F.collect_list("folder").alias("folders"), F.sum("files").alias("files"))
             .where("files > 1")
         )
-        return sorted(row.folders for row in mergeable.select("folders").collect())
+        return [folder for row in mergeable.select("folders").collect() for folder in row.folders]
 
     def _read(self, kind: str, partitions: Iterable[str] | None = None, days: Iterable[date] | None = None):
-        return _with_real_names(self.stored.read(self.folders(kind, partitions, days), _SCHEMAS[kind]))
+        return self.rows_in(kind, self.folders(kind, partitions, days))
+
+
+def _date_of(folder: str) -> date:
+    """A zone offset can move a request just outside the years that Python knows."""
+    text = partition_values(folder)["tp_date"]
+    return date.max if text.startswith("+") else date.min if text < "0001" else date.fromisoformat(text)
 
 
 def _as_declared(rows: DataFrame) -> DataFrame:
@@ -207,6 +241,13 @@ def write_log_table(log: DataFrame, root: str) -> RequestTable:
     return table
 
 
-def query_log_table(spark: SparkSession, root: str, query: str, name: str = TABLE_NAME) -> DataFrame:
-    """Run any Spark SQL on the table under ``root``, which the query calls ``name``."""
-    return RequestTable(spark, root).sql(query, name)
+def query_log_table(
+    spark: SparkSession,
+    root: str,
+    query: str,
+    name: str = TABLE_NAME,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Run any Spark SQL on the table under ``root``, which the query calls ``name``; see ``RequestTable.sql``."""
+    return RequestTable(spark, root).sql(query, name, start, end)

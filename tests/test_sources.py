@@ -3,6 +3,7 @@
 import codecs
 import gzip
 import io
+import re
 import zipfile
 from itertools import pairwise, product
 
@@ -12,13 +13,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hitlake.config import Locations, Source
+from hitlake.config import ConfigError, Locations, Source
 from hitlake.plans import scans
 from hitlake.session import small_frame, using_settings
 from hitlake.sources import bundles, files, tasks
+from hitlake.sources.stores import CredentialError
 from tests.support.awkward import zipped
 from tests.support.brute_force import Dataset, file_lines, selects
-from tests.support.frames import assert_rows
+from tests.support.frames import assert_rows, plan_of
 
 TEXT = codecs.BOM_UTF8 + b"one\r\n\nsame\nsame\n\r\nlone\rcr\xe2\x80\xa8\r\r\nbad \xed\xa0\x80\xf0\x9f\r\n last\r"
 LINES = ["one", "same", "same", "lone\rcr\u2028\r", "bad " + "\ufffd" * 4, " last"]
@@ -51,6 +53,14 @@ def test_a_large_plain_file_is_read_by_many_tasks(spark, tmp_path):
     assert len({row.task for row in rows}) > 40
 
 
+def test_the_plan_of_a_scan_does_not_grow_with_the_number_of_files(spark, tmp_path):
+    put(tmp_path, {f"{count}/logs/2025/{n % 12}/{n % 31}/{n}.log": b"a" for count in (1, 3000) for n in range(count)})
+    few, many = (files.scan_lines(spark, f"{tmp_path}/{count}") for count in (1, 3000))
+    assert plan_of(few).count("\n") == plan_of(many).count("\n")
+    assert not re.search("Broadcast|LocalTableScan", plan_of(many))
+    assert many.distinct().count() == many.count() == 3000
+
+
 def test_a_damaged_archive_gives_one_null_and_none_of_its_good_part(spark, tmp_path):
     large = b"x" * 99 + b"\n"
     large *= 5 * tasks.BATCH_BYTES // len(large)
@@ -65,8 +75,8 @@ def test_no_flipped_bit_crashes_the_unpacking_or_lets_wrong_text_through(method)
     name, content = ("a.gz", gzip.compress(text)) if method == "gzip" else ("a.zip", zipped({"a": text}, method))
     for position, bit in product(range(len(content)), (0x01, 0x80)):
         flipped = content[:position] + bytes([content[position] ^ bit]) + content[position + 1 :]
-        blocks = list(tasks.read_blocks(pa.BufferReader(flipped), name, 0, len(flipped), len(flipped)))
-        assert blocks in ([None], [text[:-1]])
+        blocks = tasks.checked_blocks(tasks.as_listed(pa.BufferReader(flipped), len(flipped)), name)
+        assert [block for block in blocks if block != b""] in ([None], [text[:-1]])
 
 
 @pytest.mark.parametrize("name", ["a.gz", "a.zip"])
@@ -76,7 +86,7 @@ def test_a_failing_store_is_not_mistaken_for_a_damaged_archive(name):
             raise OSError("connection reset")
 
     with pytest.raises(tasks.ReadFailure, match="connection reset"):
-        list(tasks.read_blocks(Unreachable(), name, 0, 100, 100))
+        list(tasks.checked_blocks(tasks.as_listed(Unreachable(), 100), name))
 
 
 def test_selection_by_folder_and_name(spark, tmp_path):
@@ -109,6 +119,32 @@ def test_bucket_settings_reach_the_tasks(spark):
     assert "made-up" not in repr(locations)
 
 
+def test_a_profile_has_its_own_credentials_and_addressing_and_nothing_of_the_session(spark):
+    own = {"fs.s3a.assumed.role.arn": "made-up-role", "fs.s3a.path.style.access": "true"}
+    with using_settings(spark, {"fs.s3a.bucket.b.access.key": "made-up", "fs.s3a.bucket.b.secret.key": "made-up"}):
+        systems = files.file_systems(spark, Locations(options=own, is_profile=True))
+    assert systems.s3_arguments("b") == {
+        "role_arn": "made-up-role",
+        "force_virtual_addressing": False,
+        "scheme": "https",
+    }
+
+
+@pytest.mark.parametrize(
+    ("uri", "key"),
+    [
+        ("s3a://b/a", "fs.s3a.aws.credentials.provider"),
+        ("s3a://b/a", "fs.s3a.secret.key"),
+        ("gs://b/a", "fs.gs.auth.type"),
+    ],
+)
+def test_credentials_that_tasks_cannot_honour_are_refused(spark, uri, key):
+    with using_settings(spark, {key: "made.up"}), pytest.raises(CredentialError):
+        files.file_systems(spark).locate(uri)
+    with pytest.raises(ConfigError, match="cannot be honoured: fs.s3a.encryption.key$"):
+        Locations(options={"fs.s3a.encryption.key": "made-up"})
+
+
 @settings(database=None)
 @given(st.lists(st.sampled_from([b"a", b"bcd", b"\n", b"\r\n"])).map(b"".join), st.sets(st.integers(1, 40)))
 def test_splits_share_out_every_line_once(content, cuts):
@@ -120,7 +156,7 @@ def test_splits_share_out_every_line_once(content, cuts):
 def test_a_line_longer_than_a_block_stays_whole():
     content = b"a\n" + b"b" * (3 * tasks.BLOCK_BYTES) + b"\nc"
     assert b"\n".join(tasks.text_blocks(io.BytesIO(content), "a.log", 0, len(content))) == content
-    assert tasks.end_of_last_line(io.BytesIO(content), len(content) - 2) == 2
+    assert tasks.outline(io.BytesIO(content[:-2]), "a.log").complete == 2
 
 
 def test_bundling_and_restoring_keep_paths_and_contents(spark, tmp_path):
