@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hitlake.collection.collector import Collector
 from hitlake.config import Config, ConfigError
 from hitlake.formats import FormatError
-from hitlake.operators.selection import collect_time_range
 from hitlake.reports import REPORTS
 from hitlake.session import build_session
+from hitlake.sources.stores import CredentialError
+from hitlake.storage import upkeep
 from hitlake.storage.requests import TABLE_NAME, RequestTable
 
 
@@ -24,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         result = options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (ConfigError, FormatError) as error:
+    except (ConfigError, CredentialError, FormatError) as error:
         parser.error(str(error))
     if result is None:
         return
@@ -46,12 +47,11 @@ def _recollect(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return RequestTable(spark, options.table).sql(options.sql, options.name)
+    return RequestTable(spark, options.table).sql(options.sql, options.name, options.start, options.end)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    log = collect_time_range(RequestTable(spark, options.table).requests(), options.start, options.end)
-    return REPORTS[options.report](log)
+    return REPORTS[options.report](RequestTable(spark, options.table).between(options.start, options.end))
 
 
 def _inspect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -62,6 +62,21 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     RequestTable(spark, options.table).compact()
 
 
+def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    config = Config.from_toml(options.config)
+    partition = config.partition(options.partition)
+    upkeep.replay_rejected(
+        RequestTable(spark, options.table), config.format_of(partition), partition.name, partition.row_filter
+    )
+
+
+def _retain(spark: SparkSession, options: argparse.Namespace) -> None:
+    for location in upkeep.apply_retention(
+        RequestTable(spark, options.table), options.delete_before, options.anonymize_before
+    ):
+        print(location)
+
+
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     stored = RequestTable(spark, options.table).stored
     for location in [*stored.unused_folders(), *stored.old_versions()]:
@@ -105,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     recollect.add_argument("first_day", type=date.fromisoformat)
     recollect.add_argument("last_day", type=date.fromisoformat)
 
-    query = command("query", _query, "run Spark SQL on the table", output)
+    query = command("query", _query, "run Spark SQL on the table", period, output)
     query.add_argument("sql")
     query.add_argument("--name", default=TABLE_NAME, help="what the query calls the table")
 
@@ -115,6 +130,14 @@ def _parser() -> argparse.ArgumentParser:
     inspect = command("inspect", _inspect, "show the table's columns or bookkeeping", output)
     inspect.add_argument("view", nargs="?", default="columns", choices=list(_VIEWS))
 
+    replay = command("replay", _replay, "parse a partition's rejected lines again by its present format")
+    replay.add_argument("partition")
+    replay.add_argument("--config", required=True, help="TOML file with the partitions and formats")
+
+    retain = command("retain", _retain, "drop or anonymize old requests, and list the folders that are to be removed")
+    retain.add_argument("delete_before", type=date.fromisoformat)
+    retain.add_argument("anonymize_before", type=date.fromisoformat)
+
     command("compact", _compact, "merge small files")
     command("unused", _unused, "list the folders and version files that the table no longer reads")
     return parser

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,13 @@ from hitlake.functions.measures import most_frequent
 from hitlake.operators.enrich import accepted_rows, assess
 from hitlake.operators.parse import format_name, matches_format, matching_formats, non_blank, parse_mixed
 from hitlake.operators.shaping import computed_once
+from hitlake.schema import LOG_COLUMNS
 from hitlake.session import small_frame
 from hitlake.sources.bundles import bundled_blocks, bundled_lines
 from hitlake.sources.files import HAS_TEXT, block_lines, selecting_partitions
 
+logger = logging.getLogger(__name__)
+
 
 def source_file_inventory(files: DataFrame, partitions: Sequence[Partition]) -> DataFrame:
     """Each bundled file with its size and lines, once per partition that selects it or once without a partition.
@@ -109,3 +113,37 @@ def detect_source_format(lines: DataFrame, formats: Sequence[LogFormat]) -> Data
     )
     files = delivered.groupBy("file_path").agg(F.count_distinct("line_id").alias("line_count"))
     return files.join(scores, "file_path", "left").fillna(0, ["best_accepted", "configured_accepted"])
+
+
+def preview_format_change(files: DataFrame, current: LogFormat, candidates: Sequence[LogFormat]) -> DataFrame:
+    """Per bundled file and candidate format, the lines that a switch to it would gain, lose or read differently.
+
+    A line is changed if both formats accept it and any typed log column differs. A refused format is reported before
+    any line is read, and accepts nothing. Empty and damaged files have zero counts.
+    """
+    for log_format in (each for each in (current, *candidates) if each.problem):
+        logger.warning("format %r is refused (%s) and accepts no line", log_format.name, log_format.problem)
+    names = F.lit([candidate.name for candidate in candidates]).cast("array<string>")
+    request = F.when(F.isnull("reason"), F.struct(*LOG_COLUMNS.names))
+    lines = bundled_lines(files.select("file_path", "content")).where("line IS NOT NULL")
+    now = assess(parse_mixed(lines.withColumn("format_name", F.lit(current.name)), [current]))
+    trials = now.select("file_path", "line", request.alias("before")).withColumn("format_name", F.explode(names))
+    compared = assess(parse_mixed(trials, candidates)).select(
+        "file_path",
+        F.col("format_name").alias("candidate"),
+        F.lit(1).alias("lines"),
+        "before",
+        computed_once(request).alias("after"),
+    )
+    even_if_empty = files.select("file_path", F.explode(names).alias("candidate"))
+    return (
+        compared.unionByName(even_if_empty, allowMissingColumns=True)
+        .groupBy("file_path", "candidate")
+        .agg(
+            F.count("lines").alias("line_count"),
+            F.expr("count_if(before IS NULL AND after IS NOT NULL) AS gained_lines"),
+            F.expr("count_if(before IS NOT NULL AND after IS NULL) AS lost_lines"),
+            F.expr("count_if(before != after) AS changed_lines"),
+            F.expr("max(length(after.http_user_agent)) AS longest_agent"),
+        )
+    )

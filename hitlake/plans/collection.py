@@ -7,7 +7,7 @@ system, collects them from there into a new request table, and answers from that
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date, datetime
@@ -18,14 +18,25 @@ from pyspark.sql import functions as F
 
 from hitlake.collection import audits
 from hitlake.collection.collector import Collector
-from hitlake.config import Config, partitions_from_table
+from hitlake.config import Config, Partition, Source, partitions_from_table
+from hitlake.formats import COMBINED, LogFormat
 from hitlake.functions.measures import time_span, total_bytes_sent
 from hitlake.functions.times import timestamp
 from hitlake.operators.traffic import request_summary
 from hitlake.schema import LOG_COLUMNS
+from hitlake.session import small_frame
 from hitlake.sources.bundles import below_folders_of, restore_files, restored_locations
-from hitlake.sources.dataset import read_config, read_log, read_table
-from hitlake.storage.requests import TABLE_NAME
+from hitlake.sources.dataset import (
+    read_config,
+    read_formats,
+    read_live_files,
+    read_live_runs,
+    read_log,
+    read_named_formats,
+    read_table,
+)
+from hitlake.storage.folder import Folder
+from hitlake.storage.requests import TABLE_NAME, RequestTable
 from hitlake.storage.scratch import temporary_folder, work_folder
 
 _ORIGIN = ("tp_source_location", "tp_timestamp")
@@ -37,6 +48,24 @@ _COMBINED = (*_ORIGIN, "remote_addr", "remote_user", *_REQUEST, *_HEADERS)
 _WEEKEND = (datetime(2025, 3, 29), datetime(2025, 3, 31))
 _LONG_WEEKEND = (datetime(2025, 3, 28, 12), datetime(2025, 4, 1, 6, 30))
 
+# The bucket that each account's profile reaches, and sources that use these profiles rightly and wrongly.
+_ACCOUNTS = {"logging": "weblogs.example", "archive": "backups.example"}
+_ACCOUNT_SOURCES = (
+    Partition("site", Source.bucket("weblogs.example", "logs/"), profile="logging"),
+    Partition("backup", Source.bucket("backups.example", "logs/"), profile="archive"),
+    Partition("crossed", Source.bucket("backups.example", "logs/"), profile="logging"),
+    Partition("old", Source.bucket("weblogs.example", "logs-old/"), profile="retired"),
+)
+
+# The combined layout for servers that put a backslash before quotes within a header.
+ESCAPED = LogFormat(
+    "escaped",
+    r'^(?P<remote_addr>[^ ]*) - (?P<remote_user>[^ ]*) \[(?P<time_local>[^\]]*)\] "(?P<request_method>[^ ]+) '
+    r'(?P<request_uri>[^ ]+) (?P<server_protocol>[^ ]+)" (?P<status>[^ ]*) (?P<body_bytes_sent>[^ ]*) '
+    r'"(?P<http_referer>(?:[^"\\]|\\.)*)" "(?P<http_user_agent>(?:[^"\\]|\\.)*)"',
+    kind="regex",
+)
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -190,6 +219,48 @@ def collect_incremental(
     return files.agg(F.count("*").alias("row_count"), *time_span("first_time", "last_time"))
 
 
+def collect_rotated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the rotating folders of ``live_files`` through all runs; return each request with the run that took it.
+
+    Every run is a new collector that sees only the files of its moment. The last one also takes unfinished lines.
+    """
+    everything, formats = Partition("rotating", Source.folders(["/"])), read_formats(spark, data_dir)
+    root, runs = work_folder(spark, "requests"), read_live_runs(spark, data_dir)
+    for run_no in runs:
+        with temporary_folder(spark, "landing") as folder:
+            restore_files(read_live_files(spark, data_dir, run_no), folder.uri)
+            config = Config((everything,), formats, restored_locations(folder.uri))
+            Collector(spark, config, root).collect(everything.name, live=run_no != runs[-1])
+    run_no = F.element_at(F.lit(runs).cast("array<int>"), F.col("tp_run").cast("int")).alias("run_no")
+    logged = ("remote_addr", "request_method", "request_uri", "status", "body_bytes_sent", "http_user_agent")
+    return RequestTable(spark, root).requests().select(run_no, *_ORIGIN, *logged)
+
+
+def collect_named_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    partitions: Sequence[Partition] = _ACCOUNT_SOURCES,
+    accounts: Mapping[str, str] = _ACCOUNTS,
+) -> DataFrame:
+    """Collect the buckets of several accounts in one run, each source through its own profile, and report on each.
+
+    Every profile is mounted on a folder of its own that holds only its account's bucket.
+    """
+    files, profiles = read_table(spark, data_dir, "log_files"), {}
+    with temporary_folder(spark, "accounts") as folder:
+        for number, (profile, bucket) in enumerate(accounts.items()):
+            profiles[profile] = restored_locations(store := f"{folder.uri}/{number}")
+            Folder(spark, profiles[profile].resolve(f"s3://{bucket}/")).make("")
+            restore_files(below_folders_of([Source.bucket(bucket)], files), store)
+        config = Config(tuple(partitions), read_formats(spark, data_dir), profiles=profiles)
+        collector = Collector(spark, config, work_folder(spark, "requests"))
+        collector.collect()
+    named = small_frame(
+        spark, [(each.name, each.profile) for each in partitions], "partition_name string, profile string"
+    )
+    return named.join(collector.report(), "partition_name").drop("filtered_lines", "first_time", "last_time")
+
+
 def collect_resume_after_stop(spark: SparkSession, data_dir: str, partition: str = "multi_server") -> DataFrame:
     """A recovery drill: abandon a collection in two portions at its worst moment, and let a new collector finish.
 
@@ -245,3 +316,10 @@ def source_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What would become of every line of every source file."""
     return audits.collection_quality_report(read_table(spark, data_dir, "log_files"), read_config(spark, data_dir))
+
+
+def preview_format_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a switch from the combined to the ``proxy`` or the ``ESCAPED`` format would do to the latest live files."""
+    current, proxy = read_named_formats(spark, data_dir, COMBINED.name, "proxy")
+    files = read_live_files(spark, data_dir, max(read_live_runs(spark, data_dir), default=None))
+    return audits.preview_format_change(files, current, [proxy, ESCAPED])

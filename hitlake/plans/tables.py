@@ -1,14 +1,19 @@
-"""Storing a dataset's request log as a table, and querying, inspecting and compacting that table."""
+"""Storing a dataset's request log as a table, and querying, inspecting and keeping up that table."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlake.functions.measures import total_bytes_sent
+from hitlake.operators.enrich import assess_lines, enrich_provenance
 from hitlake.operators.summaries import weekly_deliveries
-from hitlake.sources.dataset import read_log
-from hitlake.storage.requests import RequestTable, query_log_table, write_log_table
+from hitlake.sources.dataset import read_formats, read_log, read_named_formats, read_table
+from hitlake.storage import upkeep
+from hitlake.storage.requests import RequestTable, query_log_table, with_kind, write_log_table
 from hitlake.storage.scratch import work_folder
 
 DAILY_SERVER_QUERY = """
@@ -52,3 +57,53 @@ def compact_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = (F.min("tp_id").alias("first_id"), F.max("tp_id").alias("last_id"))
     contents = table.requests().groupBy(*day).agg(F.count("*").alias("row_count"), *ids, total_bytes_sent())
     return contents.join(before, day).join(after, day)
+
+
+RETAINED_REQUESTS_SQL = """
+WITH dated AS (SELECT *, tp_timestamp::DATE AS tp_date, tp_timestamp >= '2025-03-24' AS recent FROM access_log)
+SELECT tp_id, tp_partition, tp_date, IF(recent, remote_addr, NULL) AS remote_addr,
+       IF(recent, remote_user, NULL) AS remote_user, IF(recent, http_cookie, NULL) AS http_cookie,
+       IF(recent, ssl_session_id, NULL) AS ssl_session_id, IF(recent, ssl_client_cert, NULL) AS ssl_client_cert,
+       IF(recent, request_uri, regexp_extract(request_uri, '^[^?]*')) AS request_uri,
+       IF(recent, http_referer, regexp_extract(http_referer, '^[^?]*')) AS http_referer, status, body_bytes_sent
+FROM dated WHERE tp_date >= '2025-03-10'
+"""
+
+
+def apply_retention(
+    spark: SparkSession,
+    data_dir: str,
+    delete_before: date = date(2025, 3, 10),
+    anonymize_before: date = date(2025, 3, 24),
+    runs: int = 2,
+) -> DataFrame:
+    """Store the log, enforce a retention policy on it, and return what is left. Repeating that changes no row."""
+    table = write_log_table(read_log(spark, data_dir), work_folder(spark, "requests"))
+    for _ in range(runs):
+        upkeep.apply_retention(table, delete_before, anonymize_before)
+    identifiers = ("remote_addr", "remote_user", "http_cookie", "ssl_session_id", "ssl_client_cert")
+    return table.requests().select(
+        "tp_id", "tp_partition", "tp_date", *identifiers, *upkeep.WITH_QUERIES, "status", "body_bytes_sent"
+    )
+
+
+def replay_rejected_lines(
+    spark: SparkSession, data_dir: str, format_names: Sequence[str] = ("combined", "api", "combined")
+) -> DataFrame:
+    """Collect the feed of lines, replay its quarantine under one format after another, and show each line's fate."""
+    table = RequestTable(spark, work_folder(spark, "requests"))
+    lines = read_table(spark, data_dir, "log_lines").dropDuplicates(["line_id"])
+    assessed = table.rebalanced(with_kind(assess_lines(lines, read_formats(spark, data_dir))))
+    table.stored.publish(table.stage_lines(enrich_provenance(assessed, "live", source_type="feed")))
+    for log_format in read_named_formats(spark, data_dir, *format_names):
+        if not log_format.problem:
+            upkeep.replay_rejected(table, log_format)
+
+    stored = table.requests().selectExpr(
+        "line_id",
+        "IF(first_reason IS NULL, 'stored', 'recovered') AS outcome",
+        "format_name AS used_format",
+        *("first_reason", "tp_timestamp", "remote_addr", "request_uri", "status"),
+    )
+    quarantined = table.rejected_lines().selectExpr("line_id", "'quarantined' AS outcome", "reason AS first_reason")
+    return stored.unionByName(quarantined, allowMissingColumns=True)

@@ -1,5 +1,6 @@
 """A small dataset of edge cases. All of it is made up for the tests, the attack text and corrupted lines included."""
 
+import codecs
 import gzip
 import io
 import random
@@ -80,6 +81,7 @@ def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
         "log_lines": _feed(rng),
         "watchlist": _watchlist(rng, log["tp_timestamp"].to_pylist()),
         "ip_ranges": _ranges(rng),
+        "live_files": list(_live_files(rng)),
     }.items():
         pq.write_table(pa.Table.from_pylist(list(rows)), folder / f"{name}.parquet")
     return str(folder)
@@ -238,3 +240,22 @@ def _files(rng: random.Random):
     }
     for file_path, content in files.items():
         yield {"file_path": file_path, "modified_at": datetime(2025, 3, rng.randrange(27, 32)), "content": content}
+
+
+def _live_files(rng: random.Random):
+    """A few names and few different lines, so that files often share beginnings and compete for one another."""
+    lines = [f'a - - [28/Mar/2025:10:00:00 +0000] "GET /{name} HTTP/1.1" 200 1 "-" "a\\"b"\n'.encode() for name in "xy"]
+    texts, snapshot_id = [], 0
+    for run_no in pa.array([2, 3, 5, 8], pa.int32()):
+        texts = [
+            text + b"".join(rng.choices([*lines, b"junk\n"], k=rng.randrange(3))) for text in [*texts, *[b""] * 12]
+        ]
+        for name in rng.sample([f"{number}.{suffix}" for number in range(20) for suffix in ("log", "gz")], 30):
+            content = rng.choice([b"", codecs.BOM_UTF8]) + rng.choice(texts)[: rng.choice([None, None, -1, -9])]
+            if name.endswith(".gz"):
+                content = (gzip.compress(content[:20]) + gzip.compress(content[20:]))[
+                    : rng.choice([None, None, None, -3])
+                ]
+            for written in (b"replaced by the later snapshot\n", content):
+                snapshot_id += 1
+                yield {"snapshot_id": snapshot_id, "run_no": run_no, "file_path": f"/live/{name}", "content": written}

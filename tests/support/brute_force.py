@@ -1,5 +1,6 @@
 """The rules for files, lines and fields in slow, plain Python. Layouts are matched without regular expressions."""
 
+import codecs
 import gzip
 import io
 import math
@@ -79,7 +80,8 @@ def match(format_type: str, layout: str, line: str) -> dict | None:
     if format_type == "regex":
         found = re.match(layout, line, re.ASCII)
         return found and {name: value for name, value in found.groupdict().items() if value is not None}
-    return _match_pieces(re.split(r"\$(\w+)", layout, flags=re.ASCII), line, 0)
+    pieces = re.split(r"\$(\w+)", layout, flags=re.ASCII)
+    return _match_pieces(pieces, line, 0) if all(literal in line for literal in pieces[::2]) else None
 
 
 def _convert(name: str, text: str):
@@ -148,10 +150,46 @@ def file_lines(path: str, content: bytes) -> list[str] | None:
             members = [gzip.decompress(content) if path.endswith(".gz") else content]
     except (OSError, EOFError, zlib.error, zipfile.BadZipFile):
         return None
-    lines = (line.removesuffix("\r") for member in members for line in member.decode(errors="replace").split("\n"))
+    texts = (member.removeprefix(codecs.BOM_UTF8).decode(errors="replace") for member in members)
+    lines = (line.removesuffix("\r") for text in texts for line in text.split("\n"))
     return [line for line in lines if line]
 
 
+def live_runs(data_dir: str) -> dict[int, dict[str, bytes]]:
+    """For each run in order, the content of each file that it finds."""
+    runs = {}
+    for row in sorted(rows_of(data_dir, "live_files"), key=lambda row: (row["run_no"], row["snapshot_id"])):
+        runs.setdefault(row["run_no"], {})[row["file_path"]] = row["content"]
+    return runs
+
+
+def new_lines(runs: dict[int, dict[str, bytes]]):
+    """Run, path and text of every line that following the files must take, by keeping all taken text."""
+    known: list[tuple[str, bytes]] = []
+    for run_no, files in runs.items():
+        texts = {
+            path: (gzip.decompress(content) if path.endswith(".gz") else content).removeprefix(codecs.BOM_UTF8)
+            for path, content in files.items()
+            if file_lines(path, content) is not None
+        }
+        options = [
+            (path != old_path, -len(taken), path, old_path, number)
+            for number, (old_path, taken) in enumerate(known)
+            for path, text in texts.items()
+            if text.startswith(taken)
+        ]
+        paired = {}
+        for _, _, path, _, number in sorted(options):
+            if number not in paired.values():
+                paired.setdefault(path, number)
+        earlier, known = known, [entry for number, entry in enumerate(known) if number not in paired.values()]
+        for path, text in texts.items():
+            taken = text if run_no == max(runs) else text[: text.rfind(b"\n") + 1]
+            known += [(path, taken)] if taken else []
+            new = taken[len(earlier[paired[path]][1]) :] if path in paired else taken
+            yield from ((run_no, path, line) for line in file_lines("", b"\n" + new))
+
+
 def selects(partition: dict, path: str) -> bool:
     starts = []
     if partition["source_type"] == "file":

@@ -55,10 +55,12 @@ def test_collect_query_report_and_inspect(spark, tmp_path, capsys):
     run("recollect", "api_errors", "2025-03-02", "2025-03-09", *config)
     unused = run("unused")
     assert "tp_date=2025-03-02" in unused
-    versions = sorted(tmp_path.glob("table/_versions/*.json"))
-    assert [version.name in unused for version in versions] == [True, True, True, False]
+    assert "_versions" not in unused
     run("report", "daily_requests", "--from", "2025-03-02", "--output", f"{tmp_path}/days")
     assert_rows(spark.read.parquet(f"{tmp_path}/days"), [("2025-03-02", 1), ("2025-03-09", 1)])
+    run("replay", "web", *config)
+    assert "load=" in run("retain", "2025-03-02", "2025-03-03")
+    assert "|503 " in run("query", "SELECT sum(status) FROM access_log", "--to", "2025-03-09")
 
     for partition, complaint in [("broken", "$stauts"), ("absent", "no partition is named")]:
         with pytest.raises(SystemExit):
@@ -66,6 +68,18 @@ def test_collect_query_report_and_inspect(spark, tmp_path, capsys):
         assert complaint in capsys.readouterr().err
 
 
+def test_a_profile_takes_its_keys_from_a_credentials_file(tmp_path):
+    # The keys are made up for the test.
+    (tmp_path / "keys").write_text("[logging]\naws_access_key_id = made-up\naws_secret_access_key = also-made-up\n")
+    (tmp_path / "logs.toml").write_text(f"[profile.logging]\ncredentials_file = '{tmp_path}/keys'")
+    config = Config.from_toml(tmp_path / "logs.toml")
+    assert config.locations_of("logging").options == {
+        "fs.s3a.access.key": "made-up",
+        "fs.s3a.secret.key": "also-made-up",
+    }
+    assert "made-up" not in repr(config)
+
+
 @pytest.mark.parametrize(
     ("text", "complaint"),
     [

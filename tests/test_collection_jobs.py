@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from hitlake.plans import collection
+from tests.support import brute_force
 from tests.support.brute_force import Dataset, file_lines, grouped, selects, time_span, total_bytes
 from tests.support.frames import assert_rows, rows_of
 
@@ -95,6 +96,58 @@ def test_each_file_goes_to_the_first_run_that_sees_it(spark, sample_dir):
     assert_rows(collection.collect_incremental(spark, sample_dir), expected)
 
 
+def test_rotating_files_give_each_new_line_to_the_run_that_first_sees_it(spark, data_dir):
+    rows = [
+        {"run_no": run_no, "tp_source_location": path, **Dataset(data_dir).assess(None, line)}
+        for run_no, path, line in brute_force.new_lines(brute_force.live_runs(data_dir))
+    ]
+    assert_rows(collection.collect_rotated_files(spark, data_dir), [row for row in rows if not row["reason"]])
+
+
+def test_named_profiles(spark, sample_dir):
+    def figures(prefix):
+        files = [file for file in Dataset(sample_dir).files if file["file_path"].startswith(prefix)]
+        lines = [line for file in files for line in file_lines(file["file_path"], file["content"]) or []]
+        stored = [row for row in (Dataset(sample_dir).assess(None, line) for line in lines) if not row["reason"]]
+        return len(files), len(lines) - len(stored), len(stored), total_bytes(stored)
+
+    expected = [
+        ("site", "logging", "collected", *figures("s3://weblogs.example/logs/")),
+        ("backup", "archive", "collected", *figures("s3://backups.example/logs/")),
+        ("crossed", "logging", "unreachable", 0, 0, 0, None),
+        ("old", "retired", "refused", 0, 0, 0, None),
+    ]
+    assert_rows(collection.collect_named_profiles(spark, sample_dir), expected)
+
+
+def test_format_preview(spark, data_dir):
+    def typed(definition, line):
+        row = brute_force.assess(brute_force.match(*definition, line))
+        return None if row["reason"] else {name: row[name] for name in brute_force.TYPES}
+
+    formats, expected = {**Dataset(data_dir).formats, "escaped": ("regex", collection.ESCAPED.layout)}, []
+    for path, content in brute_force.live_runs(data_dir).popitem()[1].items():
+        for name in ("proxy", "escaped"):
+            pairs = [
+                (typed(formats["combined"], line), typed(formats[name], line))
+                for line in file_lines(path, content) or []
+            ]
+            fates = Counter((bool(now), bool(then)) for now, then in pairs if now != then)
+            agents = [len(then["http_user_agent"]) for _, then in pairs if then and then["http_user_agent"] is not None]
+            expected.append(
+                (
+                    path,
+                    name,
+                    len(pairs),
+                    fates[False, True],
+                    fates[True, False],
+                    fates[True, True],
+                    max(agents, default=None),
+                )
+            )
+    assert_rows(collection.preview_format_change(spark, data_dir), expected)
+
+
 def test_resuming_equals_an_uninterrupted_collection(spark, sample_dir):
     days = grouped(Dataset(sample_dir).stored("multi_server"), "tp_source_location", "tp_date")
     expected = [(*key, len(rows), len(rows), total_bytes(rows)) for key, rows in days.items()]

@@ -1,16 +1,20 @@
 """Each line is stored exactly once, through repeats, growth, rotation and failures. All lines are made up."""
 
 import gzip
+import os
 import random
+import shutil
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import Row
 
-from hitlake import Collector, Config, FormatError, LogFormat, Partition, RequestTable, Source
+from hitlake import Collector, Config, FormatError, Locations, LogFormat, Partition, RequestTable, Source
 from hitlake.collection.collector import collect_incremental, collect_partitions, recollect
 from hitlake.collection.progress import Run, TimeRange, readings
+from hitlake.config import ConfigError
+from hitlake.storage import upkeep
 from hitlake.storage.table import load_of
 from tests.support.frames import assert_rows
 
@@ -60,17 +64,117 @@ def site(spark, tmp_path):
 def test_a_repeat_takes_only_new_files_and_reads_no_old_one(spark, site):
     site.append("a.log", line(5, "a") * 2 + "junk\n")
     site.collector().collect()
-    (site.logs / "a.log").write_text(line(5, "X") * 2 + "JUNK\n")
     site.append("late.log", line(1, "b"))
     added = collect_incremental(spark, site.config, site.root, "web")
     provenance = added.select("host", "tp_date", "tp_index", "tp_source_type", "tp_source_name", "tp_source_location")
     assert_rows(provenance, [("b", date(2025, 3, 1), "default", "file", f"{site.logs}/", f"{site.logs}/late.log")])
     assert site.stored() == ["a@1", "a@1", "b@2"]
     assert site.rejected() == ["junk"]
+    assert_rows(
+        site.table.progress().select("tp_run", "file_path"), [(1, f"{site.logs}/a.log"), (2, f"{site.logs}/late.log")]
+    )
+
+
+def test_a_replacement_is_collected_in_full_whatever_it_shares_with_the_old_file(site):
+    padding = "\n" * 300_000
+    versions = {
+        "size.log": (line(1, "a"), line(1, "b")),
+        "header.log": (padding + line(1, "c"), padding + line(1, "d") + line(1, "e")),
+        "middle.log": (padding + line(1, "f") + padding, padding + line(1, "g") + padding),
+        "touched.log": (line(1, "h"), line(1, "h")),
+    }
+    for run in (0, 1):
+        for name, texts in versions.items():
+            (site.logs / name).write_text(texts[run])
+        site.collector().collect()
+    assert site.stored() == ["a@1", "b@2", "c@1", "d@2", "e@2", "f@1", "g@2", "h@1"]
+
+
+def test_rotation_neither_loses_nor_doubles_a_line_and_twins_both_count(site):
+    for name in ("renamed", "copied", "packed", "twin"):
+        site.append(f"{name}.log", line(1, name))
+    (site.logs / "member.gz").write_bytes(gzip.compress(line(1, "member").encode()))
+    site.collector().collect()
+
+    site.append("renamed.log", line(1, "late"))
+    os.rename(site.logs / "renamed.log", site.logs / "renamed.log.1")
+    site.append("renamed.log", line(1, "fresh"))
+    shutil.copy(site.logs / "copied.log", site.logs / "copied.log.1")
+    (site.logs / "copied.log").write_text(line(1, "truncated"))
+    (site.logs / "packed.gz").write_bytes(gzip.compress((site.logs / "packed.log").read_bytes()))
+    (site.logs / "packed.log").write_text("")
+    shutil.copy(site.logs / "twin.log", site.logs / "other twin.log")
+    with (site.logs / "member.gz").open("ab") as archive:
+        archive.write(gzip.compress(line(1, "added").encode()))
+    for _ in range(2):
+        site.collector().collect()
+    first, second = "copied member packed renamed twin", "added fresh late truncated twin"
+    assert site.stored() == sorted(
+        f"{name}@{run}" for run, names in enumerate([first, second], 1) for name in names.split()
+    )
+
+
+def test_a_half_written_line_that_was_taken_is_replaced_by_the_whole(site):
+    cuts = {"rejected": 10, "accepted": -3, "unended": -1}
+    for name, cut in cuts.items():
+        site.append(f"{name}.log", line(1, name)[:cut] + "\n" + line(1, name)[:cut])
+    site.collector().collect()
+    for name, cut in cuts.items():
+        site.append(f"{name}.log", line(1, name)[cut:])
+    os.rename(site.logs / "accepted.log", site.logs / "accepted.log.1")
+    site.collector().collect()
+    assert site.stored() == ["accept@1", "accepted@2", "rejected@2", "unended@1", "unended@2"]
+    assert site.rejected() == ["2025-03-01"]
+
+
+def test_a_report_reads_nothing_of_earlier_runs(spark, site, tmp_path):
+    site.append("a.log", line(1, "a") + "junk\n")
+    site.collector().collect()
+    for file in tmp_path.rglob("kind=re*/**/*.parquet"):
+        file.write_text("deliberately corrupted for the test")
+    site.append("b.log", line(2, "b"))
+    assert_rows(
+        collect_partitions(spark, site.config, site.root).select("file_count", "rejected_lines", "stored_rows"),
+        [(1, 0, 1)],
+    )
+
+
+def test_a_source_is_read_under_its_own_profile_or_not_at_all(spark, site):
+    for account in ("default", "own"):
+        (site.logs / account / "bucket").mkdir(parents=True)
+        site.append(f"{account}/bucket/a.log", line(1, account))
+    mounted = {name: Locations({"s3://": f"{site.logs}/{name}/"}) for name in ("default", "own", "blind")}
+    names = ("own", "blind", "keyless", "absent")
+    partitions = tuple(Partition(name, Source.bucket("bucket"), "short", profile=name) for name in names)
+    config = Config(partitions, (SHORT,), mounted.pop("default"), {**mounted, "keyless": Locations()})
+    report = collect_partitions(spark, config, site.root).select("partition_name", "outcome")
+    assert_rows(report, zip(names, ("collected", "unreachable", "refused", "refused"), strict=True))
+    assert site.stored() == ["own@1"]
+    with pytest.raises(ConfigError, match="does not reach"):
+        collect_partitions(spark, config, site.root, "blind")
+
+
+def test_a_replay_moves_each_accepted_line_once_even_if_it_stops_midway(site, monkeypatch):
+    site.append("a.log", line(1, "a") + "b 2025-03-02T00:00:00Z\n" * 2 + "junk\n")
+    site.collector().collect()
+    reversed_format, untouched = LogFormat("reversed", "$host $time_iso8601"), site.table.folders("requests")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(RequestTable, "next_run", lambda _: 2)
+        patch.setattr("hitlake.storage.table.StoredTable.publish", lambda *_: 1 / 0)
+        upkeep.replay_rejected(site.table, reversed_format)
+    assert (site.stored(), len(site.rejected())) == (["a@1"], 3)
+    for _ in range(2):
+        upkeep.replay_rejected(site.table, reversed_format)
+    stored = site.table.requests().select("host", "tp_date", "format_name", "first_reason")
+    assert_rows(
+        stored, [("a", date(2025, 3, 1), "short", None), *[("b", date(2025, 3, 2), "reversed", "no_match")] * 2]
+    )
+    assert site.rejected() == ["junk"]
+    assert set(untouched) < set(site.table.folders("requests"))
 
 
 def test_a_live_file_is_followed_through_growth_and_rotation(site, monkeypatch):
-    monkeypatch.setattr("hitlake.sources.files.SPLIT_BYTES", 20)
+    monkeypatch.setattr("hitlake.sources.files._split_bytes", lambda _: 20)
     site.append("a.log", line(1, "a") + line(1, "halved")[:-4])
     site.collector().collect(live=True)
     site.append("a.log", "ved\n" + line(2, "c"))
@@ -111,7 +215,8 @@ def test_any_sequence_of_runs_takes_each_wanted_line_once():
             days += rng.choices(range(1, 8), k=rng.randrange(3))
             wanted = TimeRange(*map(march, sorted(rng.choices(range(1, 9), k=2))))
             left = TimeRange(march(min(days_left)), march(max(days_left) + 1)) if days_left else None
-            file = Row(uri="a.log", size=len(days), stop=len(days), history=history, left=left)
+            past = Row(history=history, left=left)
+            file = Row(uri="a.log", size=len(days), damaged=False, taken=Row(stop=len(days)), past=past)
             for _, span, gaps, is_first in readings(file, Run(1, {}, wanted)):
                 read = range(span.start, span.stop)
                 kept = [at for at in read if any(gap.start <= march(days[at]) < gap.end for gap in gaps)]
@@ -120,7 +225,10 @@ def test_any_sequence_of_runs_takes_each_wanted_line_once():
                     first_read += read
                     days_left += [days[at] for at in read if at not in kept]
             due |= {at for at, day in enumerate(days) if wanted.start <= march(day) < wanted.end}
-            history = [*history, Row(stop=len(days), range_start=wanted.start, range_end=wanted.end)]
+            history = [
+                *history,
+                Row(stop=len(days), complete=len(days), range_start=wanted.start, range_end=wanted.end),
+            ]
             assert sorted(taken) == sorted(due)
             assert first_read == list(range(len(days)))
 

@@ -1,3 +1,5 @@
+import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -9,7 +11,8 @@ from hitlake.plans import tables
 from hitlake.schema import LOG_COLUMNS, REQUESTS
 from hitlake.session import small_frame
 from hitlake.sources.dataset import read_log
-from hitlake.storage import scratch
+from hitlake.storage import scratch, upkeep
+from hitlake.storage.folder import Folder
 from hitlake.storage.requests import RequestTable, write_log_table
 from hitlake.storage.table import StoredTable
 from tests.support.brute_force import grouped, total_bytes
@@ -52,6 +55,68 @@ def test_of_two_writers_the_later_one_fails(spark, tmp_path):
     assert StoredTable(spark, str(tmp_path), first.schema, ["part"]).read().count() == 2
 
 
+def test_of_many_simultaneous_commits_exactly_one_succeeds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "exists", lambda *_: False)
+    with ThreadPoolExecutor(8) as pool:
+        attempts = [pool.submit(Folder(spark, str(tmp_path)).create_text, "version", str(n)) for n in range(8)]
+    (winner,) = [n for n, attempt in enumerate(attempts) if not isinstance(attempt.exception(), FileExistsError)]
+    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {"version": str(winner)}
+
+
+def test_an_old_table_opens_from_its_last_few_versions_without_listing_any(spark, tmp_path, monkeypatch):
+    def opened():
+        return StoredTable(spark, str(tmp_path), "part int", ["part"])
+
+    table = opened()
+    table.publish([], first="kept")
+    for number in range(100):
+        table.publish([f"load={number}/part=1", f"load={number}/part=2"], table.folders(part=[2]), last=number)
+    assert len(json.loads((tmp_path / "_versions/0000000101.json").read_text())["added"]) == 2
+    for location in table.old_versions():
+        Path(location.removeprefix("file:")).write_text("deliberately corrupted for the test")
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "names")
+        assert (opened().folders(), opened().notes) == (table.folders(), {"first": "kept", "last": 99})
+    (tmp_path / "_versions/last_snapshot").write_text("")
+    assert (opened().folders(), len(table.old_versions())) == (table.folders(), 95)
+
+
+def test_a_time_range_lists_only_the_folders_of_its_dates(spark, tmp_path):
+    table = write_log_table(log_of(spark, [request(day * DAY) for day in range(3)]), str(tmp_path))
+    one_day = table.between(NOON + timedelta(0.5), NOON + timedelta(1.5))
+    assert [Path(file).parent.name for file in one_day.inputFiles()] == ["tp_date=2025-03-11"]
+
+
+def test_retention_leaves_no_removed_value_in_its_own_files_and_names_those_of_earlier_runs(spark, tmp_path):
+    def log(client):
+        own = {"remote_addr": client, "remote_user": client, "request_uri": f"/?{client}?", "http_referer": "?"}
+        rows = log_of(spark, [request(day * DAY, **own) for day in range(3)])
+        return rows.selectExpr("*", "array(remote_addr, 'server') AS tp_ips", "array(remote_user) AS tp_usernames")
+
+    def dates_holding(client):
+        return {
+            file.parent.name[-2:]
+            for file in tmp_path.rglob("*.parquet")
+            if client in str(pq.ParquetFile(file).read().to_pylist())
+        }
+
+    write_log_table(log("earlier-client"), str(tmp_path))
+    table = write_log_table(log("own-client"), str(tmp_path))
+    recent = table.dated_folders(first=date(2025, 3, 12))
+    left = upkeep.apply_retention(table, date(2025, 3, 11), date(2025, 3, 12))
+    assert (dates_holding("own-client"), dates_holding("earlier-client")) == ({"12"}, {"10", "11", "12"})
+    assert [location[-2:] for location in left] == ["10", "11"]
+    ageing = (
+        table.requests().where("tp_date < '2025-03-12'").select("remote_addr", "request_uri", "http_referer", "tp_ips")
+    )
+    assert_rows(ageing, [(None, "/", "", ["server"])] * 2)
+
+    folders = table.stored.folders()
+    upkeep.apply_retention(table, date(2025, 3, 11), date(2025, 3, 12))
+    assert table.stored.folders() == folders
+    assert set(recent) < set(folders)
+
+
 def test_a_compaction_that_stops_midway_changes_nothing(spark, tmp_path, monkeypatch):
     table = RequestTable(spark, str(tmp_path))
     for name in "ab":
