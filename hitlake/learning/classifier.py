@@ -15,9 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitlake.functions.uris import decode_printable
-from hitlake.operators.shaping import on_all_cores
 
-MAX_LABELS = 100
 MIN_EXAMPLES = 20
 FEATURE_COUNT = 1 << 14
 
@@ -41,11 +39,9 @@ def train_classifier(
     """
     tokens = with_tokens(examples.select("label", *_INPUTS)).select("label", "tokens").persist()
     try:
-        counts = dict(sorted(tokens.groupBy("label").count().take(MAX_LABELS + 1)))
+        counts = dict(sorted(tokens.groupBy("label").count().collect()))
         if not counts:
             return None
-        if len(counts) > MAX_LABELS:
-            raise ValueError(f"there are more than {MAX_LABELS} different labels")
         number = F.array_position(F.lit(list(counts)), F.col("label")).cast("int") - 1
         weights = F.lit([mean(counts.values()) / max(count, MIN_EXAMPLES) for count in counts.values()])
         stages = [
@@ -72,7 +68,7 @@ def classify(log: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Each request's ``predicted_label`` with the model's ``confidence`` in it; both null without a model."""
     if model is None:
         return log.selectExpr("tp_id", "CAST(NULL AS STRING) AS predicted_label", "CAST(NULL AS DOUBLE) AS confidence")
-    predictions = model.transform(with_tokens(on_all_cores(log.select("tp_id", *_INPUTS))))
+    predictions = model.transform(with_tokens(log.select("tp_id", *_INPUTS)))
     confidence = F.round(F.array_max(vector_to_array("probability")), 4)
     return predictions.select("tp_id", "predicted_label", confidence.alias("confidence"))
 

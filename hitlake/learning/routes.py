@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hitlake.functions import uris
 from hitlake.functions.measures import error_count, percentage, request_count, sums, total_bytes_sent
 from hitlake.operators.joins import join_lookup
-from hitlake.storage.scratch import materialized
+from hitlake.storage.scratch import materialized, temporary_folder
 
 _EXTENSION = r"(?:\.[A-Za-z][A-Za-z0-9]{0,4}){1,2}"
 # A segment that, apart from an extension, is a number, a UUID or a long hexadecimal token.
@@ -20,21 +20,21 @@ _SUMS = ("request_count", "error_count", "total_bytes_sent", "timed_requests", "
 
 
 def learn_url_templates(
-    log: DataFrame, min_variety: int = 5, min_word_variety: int = 30, fixed_share: float = 0.05
+    log: DataFrame, min_variety: int = 5, min_word_variety: int = 30, fixed_ratio: float = 20
 ) -> DataFrame:
     """Traffic, errors and latency per route, such as ``/orders/{id}/parcels`` or ``/blog/{slug}.html``.
 
     Ids are known by their shape, slugs by their number. Among paths with the same parent, depth and extension, a
-    position is a variable if it takes ``min_variety`` generated-looking names or ``min_word_variety`` plain words. A
-    word stays fixed all the same if it has ``fixed_share`` of those words' requests and three times their mean, like
-    ``me`` in ``/users/me``.
+    position is a variable if it takes ``min_variety`` generated-looking names or ``min_word_variety`` plain words. Only
+    requests that were served count for this, since scanners try any number of names that do not exist. A word stays
+    fixed all the same if it is served ``fixed_ratio`` times as often as the median one, like ``me`` in ``/users/me``.
 
     Folding one variable merges the subtrees below it, which may reveal the next, so the step repeats until nothing
     changes. It works on one row per route, and those rows only get fewer. Every request with a URI counts once.
     """
     path = uris.path_of(F.col("request_uri"))
     tidy_path = F.concat(F.lit("/"), F.concat_ws("/", uris.path_segments(path)))
-    routes = materialized(
+    routes = (
         log.where("request_uri IS NOT NULL")
         .groupBy(F.regexp_replace(tidy_path, _ID, "/{id}").alias("template"))
         .agg(
@@ -46,8 +46,11 @@ def learn_url_templates(
             F.max("request_time").alias("max_request_time"),
         )
     )
-    while not (slugs := materialized(_slugs(routes, min_variety, min_word_variety, fixed_share))).isEmpty():
-        routes = materialized(_fold(routes, slugs))
+    with temporary_folder(log.sparkSession, "routes") as folder:
+        routes = materialized(routes, folder)
+        while not (slugs := materialized(_slugs(routes, min_variety, min_word_variety, fixed_ratio), folder)).isEmpty():
+            routes = materialized(_fold(routes, slugs), folder)
+        routes = materialized(routes)
     return routes.select(
         "template",
         "request_count",
@@ -74,25 +77,23 @@ def _extension(column: str) -> Column:
     return F.when(F.col(column).contains("."), F.regexp_extract(column, rf"{_EXTENSION}\z", 0)).otherwise("")
 
 
-def _slugs(routes: DataFrame, min_variety: int, min_word_variety: int, fixed_share: float) -> DataFrame:
+def _slugs(routes: DataFrame, min_variety: int, min_word_variety: int, fixed_ratio: float) -> DataFrame:
     """The ``(position, name)`` pairs that are values of a variable."""
     names = (
         _segments(routes)
         .where("name != '' AND NOT startswith(name, '{id}') AND NOT startswith(name, '{slug}')")
         .groupBy("position", "is_word", "name")
-        .agg(F.sum("request_count").alias("requests"))
+        .agg(F.expr("sum(request_count - error_count) AS served"))
     )
     variables = (
-        names.groupBy("position", "is_word")
-        .agg(
-            F.count("*").alias("variety"),
-            F.greatest(F.sum("requests") * fixed_share, F.avg("requests") * 3).alias("fixed_from"),
-        )
+        names.where("served > 0")
+        .groupBy("position", "is_word")
+        .agg(F.count("*").alias("variety"), (F.percentile_approx("served", 0.5) * fixed_ratio).alias("fixed_from"))
         .where(F.col("variety") >= F.when(F.col("is_word"), min_word_variety).otherwise(min_variety))
     )
     values = join_lookup(names, variables, ["position", "is_word"], spread_by=["name"])
     variable = F.concat(F.lit("{slug}"), _extension("name")).alias("variable")
-    return values.where("NOT is_word OR requests < fixed_from").select("position", "name", variable)
+    return values.where("NOT is_word OR served < fixed_from").select("position", "name", variable)
 
 
 def _fold(routes: DataFrame, slugs: DataFrame) -> DataFrame:

@@ -1,13 +1,10 @@
-"""Steps that change no row, but keep costly expressions from running twice or on too few cores."""
+"""Steps that change no row, but keep costly work from running twice or in a single task."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# By default Spark cuts no smaller splits than this from a file.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which goes by the size of the files read. No job is run."""
@@ -41,9 +38,3 @@ def sorted_after_one_scan(rows: DataFrame, order: Column) -> DataFrame:
     """
     found = rows.withColumn("_split", F.spark_partition_id()).hint("rebalance")
     return found.orderBy(order, "_split").drop("_split")
-
-
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out an input that has fewer splits than there are cores. A larger one is left as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from hitlake.collection import audits
 from hitlake.formats import COMBINED
 from hitlake.operators import enrich, parse
-from hitlake.operators.shaping import on_all_cores
 from hitlake.schema import LOG_COLUMNS
 from hitlake.sources.dataset import read_formats, read_table
 from hitlake.storage.scratch import work_folder
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(parse.non_blank(read_table(spark, data_dir, "log_lines")))
+    return parse.non_blank(read_table(spark, data_dir, "log_lines"))
 
 
 def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

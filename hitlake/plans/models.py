@@ -33,7 +33,7 @@ def learn_attack_classifier(
 
     recall = classifier.recall_per_label(predictions, labels)
     recall.write.json(f"{root}/recall")
-    for row in spark.read.schema(recall.schema).json(f"{root}/recall").take(classifier.MAX_LABELS):
+    for row in spark.read.schema(recall.schema).json(f"{root}/recall").toLocalIterator():
         logger.info("recall of %s on %d later requests: %.3f", *row)
     return predictions
 

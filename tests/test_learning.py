@@ -42,6 +42,13 @@ def test_a_classifier_with_no_or_one_label(spark, tmp_path, label, confidence):
     assert_rows(classifier.classify(log, model), [("a", label, confidence), ("b", label, confidence)])
 
 
+def test_a_classifier_takes_any_number_of_labels(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(classifier, "FEATURE_COUNT", 256)
+    examples = log_of(spark, [request()] * 101).selectExpr("*", "tp_id AS label")
+    model = classifier.train_classifier(examples, f"{tmp_path}/model", iterations=1)
+    assert len(model.stages[-1].getLabels()) == 101
+
+
 def test_clusters_explain_half_of_the_variance(spark, data_dir):
     expected = {}
     for (client,), rows in grouped(rows_of(data_dir, "access_log"), "remote_addr").items():
@@ -142,6 +149,14 @@ def test_routes_are_recovered_from_the_uris_that_they_generated(spark):
     assert_rows(learned, [(template, 200, 50, 25.0, None, 0.25, 0.5) for template in generators])
 
 
+def test_requests_for_names_that_do_not_exist_change_no_route(spark):
+    rng = random.Random(5)
+    served = [request(request_uri=uri, status=200) for uri in ["/home"] * 500 + ["/fetch", "/share"]]
+    junk = [request(request_uri="/" + "".join(rng.choices("ghijklmnop", k=7)), status=404) for _ in range(300)]
+    learned = routes.learn_url_templates(log_of(spark, served + junk)).where("error_count < request_count")
+    assert_rows(learned.select("template", "request_count"), [("/home", 500), ("/fetch", 1), ("/share", 1)])
+
+
 def test_routes_account_for_every_request_with_a_uri(spark, data_dir):
     learned = models.learn_url_templates(spark, data_dir).collect()
     uris = [row["request_uri"] for row in rows_of(data_dir, "access_log") if row["request_uri"] is not None]
