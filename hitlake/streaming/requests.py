@@ -27,8 +27,8 @@ _OFFENDERS = (
     "first_request timestamp_ntz, last_request timestamp_ntz, day date"
 )
 _FAILURES = (
-    "remote_addr string, failed_attempts bigint, first_attempt timestamp_ntz, last_attempt timestamp_ntz, "
-    "limit_passed_at timestamp_ntz, earliest array<timestamp_ntz>, bucket int"
+    "remote_addr string, failed_attempts bigint, last_attempt timestamp_ntz, earliest array<timestamp_ntz>, "
+    "batch bigint"
 )
 _THEFTS = (
     "probe_id string, download_id string, remote_addr string, probe_time timestamp_ntz, "
@@ -79,38 +79,36 @@ def rate_limit_offenders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def track_failed_auth(
-    requests: DataFrame, root: str, limit: int = 10, buckets: int = 8, trigger: Trigger = AVAILABLE_NOW
+    requests: DataFrame, root: str, limit: int = 10, fold_every: int = 200, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Keep one row per client with its failed authentications and the time at which they passed ``limit``.
+    """Keep each client's failed authentications, and the time at which they passed ``limit``.
 
-    A row holds a count and the ``limit + 1`` earliest times, which is all that a late failure needs to correct it. The
-    table is the job's only state; a batch rewrites those of its ``buckets`` that it has failures for.
+    A client's entry holds a count and the ``limit + 1`` earliest times, which is all that a late failure needs to
+    correct it. A batch only writes an update for each client that it has failures for, and reads nothing. Updates are
+    applied as the table is read, and folded into the stored entries once in ``fold_every`` batches.
     """
-    table = _table(requests.sparkSession, root, _FAILURES, "bucket")
-    shape = {"limit": limit, "buckets": buckets}
-    if table.notes.get("shape", shape) != shape:
-        raise ValueError(f"the table under {root} is kept with {table.notes['shape']}")
-
-    def add_up(stored: DataFrame, news: DataFrame) -> DataFrame:
-        return (
-            news.unionByName(stored.select(*news.columns))
-            .groupBy("bucket", "remote_addr")
-            .agg(
-                F.sum("failed_attempts").alias("failed_attempts"),
-                F.max("last_attempt").alias("last_attempt"),
-                F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, limit + 1).alias("earliest"),
-            )
-            .withColumns({"first_attempt": F.get("earliest", 0), "limit_passed_at": F.get("earliest", limit)})
-        )
+    table = _table(requests.sparkSession, root, _FAILURES, "batch")
+    if table.notes.get("limit", limit) != limit:
+        raise ValueError(f"the table under {root} is kept with a limit of {table.notes['limit']}")
 
     def write(failures: DataFrame, /, **notes) -> None:
-        bucket = F.pmod(F.hash("remote_addr"), F.lit(buckets))
-        table.merge(_failure_digest(failures, limit + 1).withColumn("bucket", bucket), add_up, shape=shape, **notes)
+        folded = table.folders() if len(table.folders()) >= fold_every else []
+        updates = _failure_digest(failures, limit + 1).unionByName(table.read(folded).drop("batch"))
+        entries = _added_up(updates, limit + 1).withColumn("batch", F.lit(notes["batch"]))
+        table.publish(table.stage(entries, rebalance=False), folded, limit=limit, **notes)
 
     failures = requests.where(signatures.is_failed_auth()).select("remote_addr", "tp_timestamp")
     return start(requests.sparkSession, failures.writeStream.foreachBatch(once_per_batch(table, write)), root, trigger)
 
 
+def _added_up(updates: DataFrame, keep: int) -> DataFrame:
+    return updates.groupBy("remote_addr").agg(
+        F.sum("failed_attempts").alias("failed_attempts"),
+        F.max("last_attempt").alias("last_attempt"),
+        F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, keep).alias("earliest"),
+    )
+
+
 def _failure_digest(failures: DataFrame, keep: int) -> DataFrame:
     """Per client, one row of totals and one for each of its ``keep`` earliest times; both shrink before the shuffle."""
     totals = failures.groupBy("remote_addr").agg(
@@ -125,8 +123,15 @@ def _failure_digest(failures: DataFrame, keep: int) -> DataFrame:
 
 def failed_auth_alerts(spark: SparkSession, root: str) -> DataFrame:
     """The clients of ``track_failed_auth`` that have passed the limit."""
-    clients = _table(spark, root, _FAILURES, "bucket").read()
-    return clients.where("limit_passed_at IS NOT NULL").drop("earliest", "bucket")
+    table = _table(spark, root, _FAILURES, "batch")
+    limit = table.notes.get("limit", 0)
+    return _added_up(table.read(), limit + 1).where(F.col("failed_attempts") > limit).selectExpr(
+        "remote_addr",
+        "failed_attempts",
+        "earliest[0] AS first_attempt",
+        "last_attempt",
+        f"earliest[{limit}] AS limit_passed_at",
+    )
 
 
 def raise_theft_alerts(
@@ -134,15 +139,18 @@ def raise_theft_alerts(
     root: str,
     within_seconds: int = 600,
     min_bytes: int = LARGE_BYTES,
-    shards: int = 4,
+    probe_shards: int = 2,
+    download_shards: int = 4,
     lateness: str | None = None,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Store an alert for each attack attempt and large download that the same client receives soon after it.
 
     Only attempts and large downloads enter the join's state. The key includes a period of ``within_seconds``, so a
-    request meets only its neighbours in time. A scanner's attempts within one period are salted over ``shards`` keys,
-    and each download is copied to all of them. Both numbers must stay the same for one ``root``.
+    request meets only its neighbours in time. A scanner's pairs within one period are shared among a grid of
+    ``probe_shards`` by ``download_shards`` keys; each side is salted along one axis and copied along the other. All
+    three numbers must stay the same for one ``root``. Pairs grow with the square of a client's activity; where counts
+    will do, use ``investigations.downloads_after_probes``.
     """
 
     def side(condition: Column, name: str, *more: str) -> DataFrame:
@@ -151,15 +159,19 @@ def raise_theft_alerts(
             "remote_addr", "period", f"tp_id AS {name}_id", f"tp_timestamp AS {name}_time", f"{name}_instant", *more
         )
 
-    probes = side(signatures.is_attack(), "probe").withColumn("shard", F.pmod(F.hash("probe_id"), F.lit(shards)))
-    downloads = (
-        side((F.col("status") == 200) & (F.col("body_bytes_sent") > min_bytes), "download", "body_bytes_sent")
-        .withColumn("period", F.expr("explode(array(period - 1, period))"))
-        .withColumn("shard", F.explode(F.lit(list(range(shards)))))
+    def on_grid(rows: DataFrame, name: str, own_shards: int, other: str, other_shards: int) -> DataFrame:
+        salted = rows.withColumn(f"{name}_shard", F.pmod(F.hash(f"{name}_id"), F.lit(own_shards)))
+        return salted.withColumn(f"{other}_shard", F.explode(F.lit(list(range(other_shards)))))
+
+    is_large = (F.col("status") == 200) & (F.col("body_bytes_sent") > min_bytes)
+    downloads = side(is_large, "download", "body_bytes_sent").withColumn(
+        "period", F.expr("explode(array(period - 1, period))")
     )
+    downloads = on_grid(downloads, "download", download_shards, "probe", probe_shards)
+    probes = on_grid(side(signatures.is_attack(), "probe"), "probe", probe_shards, "download", download_shards)
     probed = F.col("probe_instant")
     alerts = (
-        probes.join(downloads, ["remote_addr", "period", "shard"])
+        probes.join(downloads, ["remote_addr", "period", "probe_shard", "download_shard"])
         .where(F.col("download_instant").between(probed, probed + seconds(within_seconds)))
         .where("probe_id != download_id")
         .select("probe_id", "download_id", "remote_addr", "probe_time", "download_time", "body_bytes_sent")

@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hitlake.operators.joins import join_with_nulls
-from hitlake.session import adaptive_execution, using_settings
+from hitlake.session import COMPILABLE_METHODS, adaptive_execution, is_single_machine, using_settings
 from hitlake.storage.table import StoredTable
 
 # Arguments for ``DataStreamWriter.trigger``. The default works off what has arrived and then stops.
 Trigger = Mapping[str, Any]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
+MIN_STATE_PARTITIONS = 256
+
 # State lives in RocksDB, one store per partition, so that it may outgrow memory. Each batch uploads only its changes.
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_SETTINGS = {
@@ -26,10 +28,22 @@ _STATE_SETTINGS = {
 }
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """How a stream's state is divided unless ``spark.sql.shuffle.partitions`` is set.
+
+    Its first start fixes that for good. A cluster may have hardly any executors at that moment, and may grow later; a
+    single machine will not.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(MIN_STATE_PARTITIONS, 2 * cores)
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, root: str, trigger: Trigger) -> StreamingQuery:
-    """Start a query. Unless the session says otherwise, its state is in RocksDB, with one partition per core."""
+    """Start a query. Unless the session says otherwise, its state is in RocksDB."""
     store = {} if spark.conf.get(_PROVIDER, None) else _STATE_SETTINGS
-    with using_settings(spark, {**store, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
+    with using_settings(
+        spark, {**COMPILABLE_METHODS, **store, "spark.sql.shuffle.partitions": state_partitions(spark)}
+    ):
         return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
 
 
