@@ -9,6 +9,15 @@ from hitlake.functions import uris
 from hitlake.functions.measures import percentage, request_count
 from hitlake.functions.text import ascii_lower
 from hitlake.functions.times import HOUR, day_of, hour_of, period_number
+from hitlake.operators.joins import join_lookup
+from hitlake.storage.scratch import materialized
+
+# Extensions of images, fonts, media and archives whose formats are compressed already.
+COMPRESSED_EXTENSIONS = (
+    *("avif", "gif", "jpeg", "jpg", "png", "webp", "woff", "woff2"),
+    *("mkv", "mov", "mp3", "mp4", "ogg", "pdf", "webm"),
+    *("7z", "br", "bz2", "gz", "jar", "rar", "tgz", "xz", "zip", "zst"),
+)
 
 
 def latency_breakdown(log: DataFrame) -> DataFrame:
@@ -57,11 +66,12 @@ def connection_reuse(log: DataFrame) -> DataFrame:
 def compression_savings(log: DataFrame) -> DataFrame:
     """Per host and file extension, the bytes that gzip saved on successful answers, and what more it could save.
 
-    The estimate assumes that the answers sent uncompressed would shrink like those that were compressed.
+    The answers sent uncompressed are assumed to shrink like the closest ones that were compressed. ``basis`` names
+    these: the same ``host`` and extension, the ``extension`` on any host, or ``all_text``. It is ``incompressible``,
+    with an estimate of 0, for formats that are compressed already, and null if no text at all was compressed.
     """
     name = F.substring_index(uris.path_of(F.col("request_uri")), "/", -1)
-    saved_share = F.expr("try_divide(saved_bytes, saved_bytes + compressed_bytes)")
-    return (
+    groups = materialized(
         log.where("status = 200 AND body_bytes_sent > 0")
         .withColumn("extension", uris.extension_of(name))
         .withColumn("is_compressed", F.expr("coalesce(gzip_ratio > 0, false)"))
@@ -73,7 +83,20 @@ def compression_savings(log: DataFrame) -> DataFrame:
             F.expr("sum(IF(is_compressed, 0, body_bytes_sent)) AS uncompressed_bytes"),
             F.expr("sum(IF(is_compressed, body_bytes_sent * (gzip_ratio - 1), 0)) AS saved_bytes"),
         )
-        .withColumn("savable_bytes", F.col("uncompressed_bytes") * saved_share)
+    )
+    incompressible = F.col("extension").isin(*COMPRESSED_EXTENSIONS).eqNullSafe(True)
+    pooled_share = F.expr("try_divide(sum(saved_bytes), sum(saved_bytes + compressed_bytes)) AS pooled_share")
+    keyed = groups.withColumn("key", F.array("extension"))
+    shares = {
+        "incompressible": F.when(incompressible, 0.0),
+        "host": F.expr("try_divide(saved_bytes, saved_bytes + compressed_bytes)"),
+        "extension": F.col("pooled_share"),
+        "all_text": F.lit(groups.where(~incompressible).agg(pooled_share).first()[0]).cast("double"),
+    }
+    return join_lookup(keyed, keyed.groupBy("key").agg(pooled_share), ["key"], spread_by=["host"]).select(
+        *groups.columns,
+        (F.col("uncompressed_bytes") * F.coalesce(*shares.values())).alias("savable_bytes"),
+        F.coalesce(*(F.when(share.isNotNull(), basis) for basis, share in shares.items())).alias("basis"),
     )
 
 

@@ -46,19 +46,27 @@ def connection_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     return efficiency.connection_reuse(read_log(spark, data_dir))
 
 
-COMPRESSION_SAVINGS_SQL = r"""
+COMPRESSION_SAVINGS_SQL = rf"""
 WITH answers AS (
     SELECT host, body_bytes_sent AS size, IF(gzip_ratio > 0, gzip_ratio, NULL) AS ratio,
            translate(nullif(regexp_extract(split_part(request_uri, '?', 1), '\.[^./]*$'), '')[2:],
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS extension
     FROM access_log WHERE status = 200 AND size > 0
+), groups AS (
+    SELECT host, extension, count(*) AS request_count, count(ratio) AS compressed_requests,
+           coalesce(sum(size) FILTER (ratio IS NOT NULL), 0)::BIGINT AS compressed_bytes,
+           coalesce(sum(size) FILTER (ratio IS NULL), 0)::BIGINT AS uncompressed_bytes,
+           coalesce(sum(size * ratio - size), 0) AS saved_bytes, sum(size * ratio) AS original,
+           (extension IN {efficiency.COMPRESSED_EXTENSIONS}) IS TRUE AS packed
+    FROM answers GROUP BY 1, 2
+), rated AS (
+    SELECT *, [IF(packed, 0, NULL), saved_bytes / original, sum(saved_bytes) OVER alike / sum(original) OVER alike,
+               sum(saved_bytes) OVER texts / sum(original) OVER texts] AS shares
+    FROM groups WINDOW alike AS (PARTITION BY extension), texts AS (PARTITION BY packed)
 )
-SELECT host, extension, count(*) AS request_count, count(ratio) AS compressed_requests,
-       coalesce(sum(size) FILTER (ratio IS NOT NULL), 0)::BIGINT AS compressed_bytes,
-       coalesce(sum(size) FILTER (ratio IS NULL), 0)::BIGINT AS uncompressed_bytes,
-       coalesce(sum(size * ratio - size), 0) AS saved_bytes,
-       uncompressed_bytes * saved_bytes / sum(size * ratio) AS savable_bytes
-FROM answers GROUP BY 1, 2
+SELECT * EXCLUDE (original, packed, shares), uncompressed_bytes * list_any_value(shares) AS savable_bytes,
+       ['incompressible', 'host', 'extension', 'all_text'][list_position([s IS NULL FOR s IN shares], false)] AS basis
+FROM rated
 """
 
 
