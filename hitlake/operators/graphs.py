@@ -26,10 +26,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(first != second).select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
     )
-    links = materialized(links.distinct())
-    while not _are_stars(links):
-        links = materialized(_small_star(_large_star(links)))
-    return links
+    with temporary_folder(edges.sparkSession, "components") as folder:
+        links = materialized(links.distinct(), folder)
+        while not _are_stars(links):
+            links = materialized(_small_star(_large_star(links)), folder)
+        return materialized(links)
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitlake.operators.shaping import estimated_bytes
+from hitlake.operators.sketches import frequent_items
 from hitlake.session import small_frame
 
 # A key with fewer rows than this is never worth splitting.
@@ -53,8 +54,7 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         spark = rows.sparkSession
         self._keys = list(keys)
-        frequent = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MAX_HOT_KEYS))
-        total, counts = rows.agg(F.count("*"), frequent).first()
+        total, counts = frequent_items(rows, [], F.xxhash64(*keys), MAX_HOT_KEYS, 10 * MAX_HOT_KEYS).first() or (0, [])
         shard_rows = max(MIN_SHARD_ROWS, total / (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
         hot = [(digest, math.ceil(count / shard_rows)) for digest, count in counts if count > shard_rows]
         self._shards = small_frame(spark, hot, "_digest bigint, _shards int") if hot else None

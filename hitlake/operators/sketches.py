@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from hitlake.functions.measures import request_count
 from hitlake.functions.times import day_of, week_of
 
+SKETCH_LANES = 1000
+
 
 def daily_sketches(log: DataFrame, precision: int = 14) -> DataFrame:
     """Per day, the request count and HyperLogLog sketches of clients and URIs: 8 KiB each for a 0.8% standard error."""
@@ -65,11 +67,25 @@ def approx_heavy_hitters(
     # A sketch that tracks m values is off by at most 3.5 / m of the rows; this leaves half of ``error`` to spare.
     tracked = math.ceil(7 / error)
     candidates = min(tracked, math.ceil(1 / (min_share - error)))
+    values = log.unpivot([], list(dimensions), "dimension", "value").where("value IS NOT NULL")
     return (
-        log.unpivot([], list(dimensions), "dimension", "value")
-        .where("value IS NOT NULL")
-        .groupBy("dimension")
-        .agg(F.count("*").alias("dimension_rows"), F.expr(f"approx_top_k(value, {candidates}, {tracked}) AS frequent"))
-        .selectExpr("dimension", "inline(frequent) AS (value, request_estimate)", "dimension_rows")
+        frequent_items(values, ["dimension"], F.col("value"), candidates, tracked)
+        .selectExpr("dimension", "inline(frequent) AS (value, request_estimate)", "total AS dimension_rows")
         .where(F.col("request_estimate") >= F.col("dimension_rows") * (min_share - error / 2))
     )
+
+
+def frequent_items(rows: DataFrame, keys: Sequence[str], value: Column, count: int, tracked: int) -> DataFrame:
+    """Per group, its ``total`` of rows and ``count`` of the most ``frequent`` values with their estimated counts.
+
+    The sketches of the input splits are merged in two levels, so that no task gets one from each of them.
+    """
+    lane = (F.spark_partition_id() % SKETCH_LANES).alias("lane")
+    return (
+        rows.select(*keys, value.alias("value"), lane)
+        .groupBy(*keys, "lane")
+        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"))
+        .groupBy(*keys, F.lit(0).alias("all"))
+        .agg(F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .selectExpr(*keys, "total", f"approx_top_k_estimate(sketch, {count}) AS frequent")
+    )
