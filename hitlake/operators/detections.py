@@ -13,8 +13,12 @@ from hitlake.functions.measures import ranking, request_count, sorted_list, time
 from hitlake.functions.text import any_of, ascii_lower, contains_any, passed
 from hitlake.functions.times import naive_utc
 from hitlake.functions.uris import decode_printable
+from hitlake.operators.joins import join_lookup
 from hitlake.operators.selection import collect_time_range
 from hitlake.operators.shaping import computed_once, highest_first, sorted_after_one_scan
+from hitlake.storage.scratch import materialized
+
+PRIVATE_PREFIXES = ("192.", "10.", "172.16.")
 
 
 def security_threats(log: DataFrame, k: int = 10) -> DataFrame:
@@ -95,7 +99,7 @@ def rate_limit_offenders(
 def failed_auth(log: DataFrame, min_attempts: int = 10) -> DataFrame:
     """Clients with more than ``min_attempts`` failed authentications, with when and where they tried."""
     return (
-        _per_client(client_uris(log.where(signatures.is_failed_auth())))
+        _per_client(_client_uri_counts(log.where(signatures.is_failed_auth())))
         .where(F.col("request_count") > min_attempts)
         .selectExpr(
             "remote_addr",
@@ -108,15 +112,40 @@ def failed_auth(log: DataFrame, min_attempts: int = 10) -> DataFrame:
     )
 
 
-def ip_range_activity(log: DataFrame, prefixes: Sequence[str] = ("192.", "10.", "172.16.")) -> DataFrame:
+def ip_range_activity(log: DataFrame, prefixes: Sequence[str] = PRIVATE_PREFIXES) -> DataFrame:
     """What the clients whose address starts with one of ``prefixes`` asked for, and when."""
-    in_range = log.where(any_of(F.startswith("remote_addr", F.lit(prefix)) for prefix in prefixes))
-    return highest_first(_per_client(client_uris(in_range)), "request_count", "remote_addr")
+    in_range = log.where(_in_range(prefixes))
+    return highest_first(_per_client(_client_uri_counts(in_range)), "request_count", "remote_addr")
+
+
+def client_uris(log: DataFrame, min_attempts: int = 10, prefixes: Sequence[str] = PRIVATE_PREFIXES) -> DataFrame:
+    """One row per client and URI: what ``failed_auth`` and ``ip_range_activity`` list, for lists too long for one row.
+
+    ``over_auth_limit`` and ``in_address_range`` tell whether the client is one that those two report.
+    """
+    failed, client = signatures.is_failed_auth(), F.array("remote_addr").alias("client")
+    failure_time = F.when(failed, F.col("tp_timestamp"))
+    attempts = (
+        F.count_if(failed).alias("failed_attempts"),
+        F.min(failure_time).alias("first_attempt"),
+        F.max(failure_time).alias("last_attempt"),
+    )
+    # Within an array, a null address joins like any other.
+    offenders = log.where(failed).groupBy(client).count().where(F.col("count") > min_attempts)
+    pairs = _client_uri_counts(log, *attempts)
+    return join_lookup(pairs.select("*", client), materialized(offenders), ["client"], ["request_uri"], "left").select(
+        *pairs.columns,
+        F.isnotnull("count").alias("over_auth_limit"),
+        _in_range(prefixes).eqNullSafe(True).alias("in_address_range"),
+    )
+
+
+def _in_range(prefixes: Sequence[str]) -> Column:
+    return any_of(F.startswith("remote_addr", F.lit(prefix)) for prefix in prefixes)
 
 
-def client_uris(log: DataFrame) -> DataFrame:
-    """One row per client and URI. This holds what the per-client lists do, for lists too long for one row."""
-    return log.groupBy("remote_addr", "request_uri").agg(request_count(), *time_span("first_seen", "last_seen"))
+def _client_uri_counts(log: DataFrame, *more: Column) -> DataFrame:
+    return log.groupBy("remote_addr", "request_uri").agg(request_count(), *time_span("first_seen", "last_seen"), *more)
 
 
 def _per_client(pairs: DataFrame) -> DataFrame:

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from hitlake.functions import signatures
 from hitlake.functions.measures import request_count, time_span
 from hitlake.functions.text import passed
+from hitlake.functions.times import HOUR, period_number, seconds
 from hitlake.operators.graphs import connected_components
 from hitlake.operators.joins import join_lookup, join_with_nulls
-from hitlake.storage.scratch import materialized
+from hitlake.operators.responses import LARGE_BYTES
+from hitlake.operators.timelines import running_totals
+from hitlake.storage.scratch import materialized, temporary_folder
 
 # The column of a threat profile that counts each rule's findings.
 HIT_COLUMNS = {
@@ -59,11 +62,12 @@ def auth_breakthroughs(log: DataFrame, min_failures: int = 10) -> DataFrame:
     """
     attempts = _login_attempts(log)
     suspects = attempts.where("failed").groupBy("remote_addr").count().where(F.col("count") > min_failures)
-    attempts = join_lookup(attempts, materialized(suspects), ["remote_addr"], spread_by=["tp_id"], how="left_semi")
-    # Written out, because the ranges come from a sample and would differ from one reading to the next.
-    attempts = materialized(
-        attempts.repartitionByRange("remote_addr", "tp_timestamp", "tp_id").withColumn("range", F.spark_partition_id())
-    ).withColumn("success", F.expr("IF(failed, NULL, struct(tp_timestamp, tp_id, remote_user))"))
+    with temporary_folder(log.sparkSession, "suspects") as folder:
+        attempts = join_lookup(attempts, materialized(suspects, folder), ["remote_addr"], ["tp_id"], how="left_semi")
+        # Written out, because the ranges come from a sample and would differ from one reading to the next.
+        ranged = attempts.repartitionByRange("remote_addr", "tp_timestamp", "tp_id")
+        attempts = materialized(ranged.withColumn("range", F.spark_partition_id()))
+    attempts = attempts.withColumn("success", F.expr("IF(failed, NULL, struct(tp_timestamp, tp_id, remote_user))"))
 
     backwards = Window.partitionBy("remote_addr", "range").orderBy(F.desc("tp_timestamp"), F.desc("tp_id"))
     failures = attempts.withColumn("success", F.min("success").over(backwards)).where("failed")
@@ -129,6 +133,58 @@ def targeted_accounts(log: DataFrame, min_clients: int = 3) -> DataFrame:
     )
 
 
+def downloads_after_probes(log: DataFrame, within_seconds: int = 600, min_bytes: int = LARGE_BYTES) -> DataFrame:
+    """Each large download with the attack attempts that its client made up to ``within_seconds`` before it.
+
+    No pair of attempt and download is formed. Attempts are counted per client and moment, and a download's figures are
+    read off that client's running totals at the two ends of its period. A download never counts for itself.
+    """
+    is_download = (F.col("status") == 200) & (F.col("body_bytes_sent") > min_bytes)
+    is_probe = F.coalesce(F.isnotnull("remote_addr") & signatures.is_attack(), F.lit(False))
+    moments = (
+        log.where(F.isnotnull("remote_addr") & (is_download | is_probe))
+        .groupBy("remote_addr", F.col("tp_timestamp").alias("moment"))
+        .agg(
+            F.count_if(is_probe).alias("probes"),
+            F.max(F.when(is_download, F.col("tp_timestamp"))).alias("tp_timestamp"),
+        )
+    )
+    # A moment with downloads also marks the start of their period, which comes before the attempts of that instant.
+    marks = moments.withColumn("is_end", F.expr("explode(IF(tp_timestamp IS NULL, array(true), array(true, false)))"))
+    marks = marks.withColumns(
+        {
+            "probes": F.expr("IF(is_end, probes, 0)"),
+            "probed": F.expr("IF(is_end AND probes > 0, moment, NULL)"),
+            "moment": F.when(F.col("is_end"), F.col("moment")).otherwise(F.col("moment") - seconds(within_seconds)),
+        }
+    )
+    totals = running_totals(
+        marks,
+        ["remote_addr"],
+        period_number("moment", HOUR),
+        ["moment", "is_end"],
+        before={"so_far": (F.sum, "probes"), "previous": (F.max, "probed")},
+        after={"next": (F.min, "probed")},
+    )
+    periods = totals.where("tp_timestamp IS NOT NULL").groupBy("remote_addr", "tp_timestamp").agg(
+        F.expr("sum(IF(is_end, so_far, -so_far)) AS earlier"),
+        F.expr("sum(probes) AS simultaneous"),
+        F.expr("min(next) FILTER (WHERE NOT is_end) AS first_probe"),
+        F.expr("max(previous) FILTER (WHERE is_end) AS last_earlier"),
+    )
+    downloads = log.where(is_download).withColumn("itself", is_probe.cast("int"))
+    return join_lookup(downloads, materialized(periods), ["remote_addr", "tp_timestamp"], ["tp_id"], "left").selectExpr(
+        "tp_id AS download_id",
+        "remote_addr",
+        "tp_timestamp AS download_time",
+        "request_uri",
+        "body_bytes_sent",
+        "coalesce(earlier + simultaneous - itself, 0) AS probe_count",
+        "IF(earlier + simultaneous > itself, first_probe, NULL) AS first_probe_time",
+        "CASE WHEN simultaneous > itself THEN tp_timestamp WHEN earlier > 0 THEN last_earlier END AS last_probe_time",
+    )
+
+
 def attack_campaigns(log: DataFrame) -> DataFrame:
     """Group attacking clients into campaigns: sets connected by chains of shared attack URIs.
 

@@ -16,12 +16,15 @@ from hitlake.functions.measures import request_count, sums, time_span
 from hitlake.functions.text import ascii_lower
 from hitlake.functions.times import day_of, timestamp
 from hitlake.operators.enrich import ADDRESS_FIELDS, DOMAIN_FIELDS, USER_FIELDS
-from hitlake.operators.joins import fits_broadcast, join_lookup
+from hitlake.operators.joins import join_lookup
+from hitlake.operators.timelines import running_totals
 from hitlake.storage.scratch import materialized
 
 # The fields in which each kind of entry is looked for.
 WATCHED_FIELDS = {"ip": ADDRESS_FIELDS, "domain": DOMAIN_FIELDS, "username": USER_FIELDS}
 
+SLICES_PER_TASK = 100_000
+
 _NEEDLE = ["kind", "needle"]
 
 
@@ -81,8 +84,7 @@ def _sightings(log: DataFrame) -> DataFrame:
 
 def _visits(sightings: DataFrame, ends: DataFrame) -> DataFrame:
     """Requests and clients by their slice and the one in which they were last seen, each known by its start."""
-    if fits_broadcast(ends):
-        sightings = sightings.join(F.broadcast(ends.select(*_NEEDLE).distinct()), _NEEDLE, "left_semi")
+    sightings = join_lookup(sightings, ends.select(*_NEEDLE).distinct(), _NEEDLE, spread_by=["tp_id"], how="left_semi")
     cuts = ends.groupBy(*_NEEDLE, day_of("moment").alias("day")).agg(F.expr("sort_array(collect_set(moment)) AS cuts"))
     # A binary search for the day's last cut that is not after the request.
     latest_cut = """get(cuts, aggregate(
@@ -105,17 +107,19 @@ def _totals() -> list[Column]:
 
 def _timeline(visits: DataFrame, ends: DataFrame) -> DataFrame:
     """A needle's slices, numbered from 1, and its period ends, each with the number of the first slice from it on."""
-    # At the same moment, a period's end comes before the slice that begins there.
-    in_order = Window.partitionBy(*_NEEDLE).orderBy("moment", F.desc_nulls_last("entry_id"))
-    in_reverse = Window.partitionBy(*_NEEDLE).orderBy(F.desc("moment"), F.asc_nulls_first("entry_id"))
-    before, after = (order.rowsBetween(Window.unboundedPreceding, -1) for order in (in_order, in_reverse))
     slices = visits.groupBy(*_NEEDLE, "moment").agg(*_totals())
-    return slices.unionByName(ends, allowMissingColumns=True).select(
-        *ends.columns,
-        (F.count("request_count").over(before) + 1).alias("slice_no"),
-        F.coalesce(F.sum("request_count").over(before), F.lit(0)).alias("requests_before"),
-        F.max("last_hit").over(before).alias("previous_hit"),
-        F.min("first_hit").over(after).alias("next_hit"),
+    # At the same moment, a period's end comes before the slice that begins there.
+    marks = slices.unionByName(ends, allowMissingColumns=True).withColumn("slices", F.expr("int(entry_id IS NULL)"))
+    before = {
+        "slices_before": (F.sum, "slices"),
+        "requests_before": (F.sum, "request_count"),
+        "previous_hit": (F.max, "last_hit"),
+    }
+    totals = running_totals(
+        marks, _NEEDLE, day_of("moment"), ["moment", "slices"], before, {"next_hit": (F.min, "first_hit")}
+    )
+    return totals.selectExpr(
+        *ends.columns, "slices_before + 1 AS slice_no", "requests_before", "previous_hit", "next_hit"
     )
 
 
@@ -143,10 +147,10 @@ def _client_counts(visits: DataFrame, timeline: DataFrame, hits: DataFrame) -> D
     questions = by_bit(hits, "first_slice", 1, up_to="first_slice").selectExpr(
         *key, "entry_id", "stack(2, first_slice, -1, end_slice, 1) AS (slice_no, sign)"
     )
-    earlier_slices = Window.partitionBy(*key).orderBy("slice_no").rangeBetween(Window.unboundedPreceding, -1)
+    marks = arrivals.unionByName(questions, allowMissingColumns=True).withColumn("is_slice", F.isnull("entry_id"))
+    stretch = F.expr(f"slice_no DIV {SLICES_PER_TASK}")
     return (
-        arrivals.unionByName(questions, allowMissingColumns=True)
-        .withColumn("arrived", F.sum("clients").over(earlier_slices))
+        running_totals(marks, key, stretch, ["slice_no", "is_slice"], before={"arrived": (F.sum, "clients")})
         .where("entry_id IS NOT NULL")
         .groupBy("entry_id")
         .agg(F.expr("sum(sign * arrived) AS client_count"))

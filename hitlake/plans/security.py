@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitlake.operators import detections, investigations, territories, watchlist
 from hitlake.plans.signature_sql import (
+    IS_ATTACK,
     IS_PROBE,
     IS_SQL_INJECTION,
     IS_TOOL_AGENT,
@@ -107,6 +108,20 @@ def suspicious_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     return detections.suspicious_agents(read_log(spark, data_dir))
 
 
+SUSPICIOUS_AGENT_VALUES_SQL = f"""
+WITH fields AS (
+    SELECT http_user_agent, unnest(['remote_addr', 'request_uri']) AS field, unnest([remote_addr, request_uri]) AS value
+    FROM access_log WHERE {IS_TOOL_AGENT}
+)
+SELECT *, count(*) AS request_count FROM fields GROUP BY ALL
+"""
+
+
+def suspicious_agent_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clients and URIs of tools, scanners and missing agents, one row each."""
+    return detections.suspicious_agent_values(read_log(spark, data_dir))
+
+
 RATE_LIMIT_OFFENDERS_SQL = """
 WITH recent AS (SELECT remote_addr, request_uri, tp_timestamp AS t FROM access_log WHERE t >= '2025-03-30 22:10:00')
 SELECT remote_addr, count(*) AS request_count, count(DISTINCT request_uri) AS unique_urls,
@@ -147,6 +162,21 @@ def ip_range_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return detections.ip_range_activity(read_log(spark, data_dir))
 
 
+CLIENT_URIS_SQL = r"""
+SELECT remote_addr, request_uri, count(*) AS request_count, min(t) AS first_seen, max(t) AS last_seen,
+       count(*) FILTER (failed) AS failed_attempts, min(t) FILTER (failed) AS first_attempt,
+       max(t) FILTER (failed) AS last_attempt,
+       sum(count(*) FILTER (failed)) OVER (PARTITION BY remote_addr) > 10 AS over_auth_limit,
+       regexp_matches(remote_addr, '^(192|10|172\.16)\.') IS TRUE AS in_address_range
+FROM (SELECT *, tp_timestamp AS t, status = 401 AS failed FROM access_log) GROUP BY 1, 2
+"""
+
+
+def client_uris(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each client requested and where it failed to log in, one row per URI."""
+    return detections.client_uris(read_log(spark, data_dir))
+
+
 CLIENT_THREAT_PROFILE_SQL = f"""
 WITH tested AS (
     SELECT remote_addr, tp_timestamp, {IS_PROBE} AS probe, {IS_SQL_INJECTION} AS injection,
@@ -215,6 +245,21 @@ def targeted_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigations.targeted_accounts(read_log(spark, data_dir))
 
 
+DOWNLOADS_AFTER_PROBES_SQL = f"""
+WITH probes AS (SELECT tp_id AS probe_id, remote_addr AS sender, tp_timestamp AS t FROM access_log WHERE {IS_ATTACK})
+SELECT tp_id AS download_id, remote_addr, tp_timestamp AS download_time, request_uri, body_bytes_sent,
+       count(probe_id) AS probe_count, min(t) AS first_probe_time, max(t) AS last_probe_time
+FROM access_log LEFT JOIN probes
+    ON sender = remote_addr AND probe_id != tp_id AND tp_timestamp BETWEEN t AND t + INTERVAL 600 SECOND
+WHERE status = 200 AND body_bytes_sent > 1000000 GROUP BY ALL
+"""
+
+
+def downloads_after_probes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every large download with the number of attack attempts that its client made in the ten minutes before."""
+    return investigations.downloads_after_probes(read_log(spark, data_dir))
+
+
 def attack_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attacking clients, grouped into campaigns through chains of shared attack URIs."""
     return investigations.attack_campaigns(read_log(spark, data_dir))

@@ -57,12 +57,15 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
         detections.weak_ssl,
         detections.suspicious_methods,
         detections.suspicious_agents,
+        detections.suspicious_agent_values,
         detections.rate_limit_offenders,
         detections.failed_auth,
         detections.ip_range_activity,
+        detections.client_uris,
         investigations.findings,
         investigations.auth_breakthroughs,
         investigations.targeted_accounts,
+        investigations.downloads_after_probes,
         investigations.attack_campaigns,
         clients.client_sessions,
         clients.peak_request_rates,

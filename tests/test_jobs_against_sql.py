@@ -42,6 +42,9 @@ BATCH_JOBS = [
     (security.rate_limit_offenders, security.RATE_LIMIT_OFFENDERS_SQL),
     (security.failed_auth, security.FAILED_AUTH_SQL),
     (security.ip_range_activity, security.IP_RANGE_ACTIVITY_SQL),
+    (security.client_uris, security.CLIENT_URIS_SQL),
+    (security.downloads_after_probes, security.DOWNLOADS_AFTER_PROBES_SQL),
+    (security.suspicious_agent_values, security.SUSPICIOUS_AGENT_VALUES_SQL),
     (security.client_threat_profile, security.CLIENT_THREAT_PROFILE_SQL),
     (security.auth_breakthroughs, security.AUTH_BREAKTHROUGHS_SQL),
     (security.targeted_accounts, security.TARGETED_ACCOUNTS_SQL),
@@ -56,6 +59,7 @@ BATCH_JOBS = [
     (summaries.daily_site_report, summaries.DAILY_SITE_REPORT_SQL),
     (summaries.hourly_rollup_upsert, summaries.HOURLY_ROLLUP_SQL),
     (tables.query_stored_table, tables.DAILY_SERVER_TRAFFIC_SQL),
+    (tables.apply_retention, tables.RETAINED_REQUESTS_SQL),
 ]
 
 STREAM_JOBS = [
@@ -66,6 +70,8 @@ STREAM_JOBS = [
 ]
 
 JOBS_WITH_LOOKUPS = [
+    (security.client_uris, security.CLIENT_URIS_SQL),
+    (security.downloads_after_probes, security.DOWNLOADS_AFTER_PROBES_SQL),
     (security.auth_breakthroughs, security.AUTH_BREAKTHROUGHS_SQL),
     (security.watchlist_hits, security.WATCHLIST_HITS_SQL),
     (security.territory_activity, security.TERRITORY_ACTIVITY_SQL),

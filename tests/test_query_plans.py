@@ -6,14 +6,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from hitlake.operators import joins
+from hitlake.config import DIRECT
+from hitlake.operators import joins, sketches, watchlist
 from hitlake.operators.enrich import accepted_rows, assess
 from hitlake.operators.parse import parse_combined
 from hitlake.plans import health, security, traffic
 from hitlake.reports import REPORTS
 from hitlake.session import using_settings
-from hitlake.sources.dataset import read_log
-from hitlake.sources.files import scan_lines
+from hitlake.sources.dataset import read_log, read_table
+from hitlake.sources.files import Span, read_spans
 from hitlake.storage.scratch import materialized
 from tests.support.frames import assert_rows, log_of, plan_of, request
 
@@ -81,7 +82,8 @@ def test_rows_that_tie_in_a_sort_are_shared_among_tasks(spark, name):
 
 def test_plain_files_are_parsed_in_the_jvm_with_one_match_per_line_and_no_shuffle(spark, tmp_path):
     (tmp_path / "a.log").write_text("a made-up line\n")
-    requests = accepted_rows(assess(parse_combined(scan_lines(spark, str(tmp_path)))))
+    lines = read_spans(spark, [Span(f"file:{tmp_path}/a.log", 0, 15, 15, whole=True)], DIRECT)
+    requests = accepted_rows(assess(parse_combined(lines)))
     plan = plan_of(requests.where("status >= 400 AND request_method = 'GET'"))
     assert plan.count("regexp_replace(") == 1
     assert "FileScan text" in plan
@@ -101,3 +103,16 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_shards(spark, large_scale
     lookup = spark.range(0, 30_000, 2).selectExpr("id AS key", "id + 1 AS value")
     joined = joins.join_lookup(rows, lookup, ["key"], ["id"], "left").select("key", "id", "value")
     assert_rows(joined, rows.join(lookup, "key", "left").collect())
+
+
+def test_the_watchlist_filters_the_log_even_if_it_is_too_large_to_broadcast(spark, sample_dir):
+    ends = watchlist._period_ends(read_table(spark, sample_dir, "watchlist"))
+    sightings = watchlist._sightings(read_log(spark, sample_dir))
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        by_shuffle = watchlist._visits(sightings, ends).count()
+    assert by_shuffle == watchlist._visits(sightings, ends).count()
+
+
+def test_sketches_are_merged_in_two_levels(spark, sample_dir):
+    plan = plan_of(sketches.approx_heavy_hitters(read_log(spark, sample_dir)))
+    assert ["lane" in keys for keys in re.findall(r"Exchange hashpartitioning\((.*)", plan)] == [False, True]
