@@ -16,7 +16,9 @@ Bins = tuple[tuple[int, ...], int]
 _TOLERANCE = 1e-7
 
 
-def plan_bins(histogram: Mapping[int, int], capacity: int, groups: int = 256, small_share: float = 1 / 16) -> list[Bins]:
+def plan_bins(
+    histogram: Mapping[int, int], capacity: int, groups: int = 256, small_share: float = 1 / 16
+) -> list[Bins]:
     """Pack ``histogram[length]`` items of each length from 1 to ``capacity`` into few bins.
 
     Items above ``small_share`` of the capacity are sorted into ``groups`` of equal cardinality and rounded up to their
@@ -80,7 +82,9 @@ def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
         inverse -= np.outer(direction, row)
         prices -= (values.max() - 1) * row
         basis[leaving], amounts[leaving], inverse[leaving] = entering, amount, row
-    return [(configuration, int(amount)) for configuration, amount in zip(basis, amounts + 0.01, strict=True) if amount >= 1]
+    return [
+        (configuration, int(amount)) for configuration, amount in zip(basis, amounts + 0.01, strict=True) if amount >= 1
+    ]
 
 
 def _most_valuable(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:

@@ -50,7 +50,9 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
 
     def spelled(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end)), ",")
+        return F.array_join(
+            F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end)), ","
+        )
 
     kinds = [rule.kind for rule in BASE_RULES]
     return scanned.select(
@@ -78,7 +80,9 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC files, and describe each page as it is read back from them."""
     location = work_folder(spark, "warc")
     write_warc(read_table(spark, data_dir, "pages"), location)
-    return read_warc(spark, location).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file")
+    return read_warc(spark, location).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file"
+    )
 
 
 def find_benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,9 @@ class VectorIndex:
     settings: IndexSettings
 
     @classmethod
-    def build(cls, vectors: DataFrame, settings: IndexSettings = IndexSettings(), folder: Folder | None = None) -> VectorIndex:
+    def build(
+        cls, vectors: DataFrame, settings: IndexSettings = IndexSettings(), folder: Folder | None = None
+    ) -> VectorIndex:
         usable = _usable(vectors)
         norm = F.expr("max(sqrt(aggregate(embedding, 0D, (total, value) -> total + double(value) * value)))")
         count, dimensions, largest_norm = usable.agg(F.count("*"), F.max(F.size("embedding")), norm).first()
@@ -138,7 +140,9 @@ class VectorIndex:
 
     def exact_neighbours(self, queries: pa.Table, k: int) -> DataFrame:
         """The true answer for a few usable queries, by comparing them with every vector."""
-        ids, matrix, dimensions = queries["vec_id"].to_numpy(), _matrix(queries["embedding"], self.dimensions), self.dimensions
+        ids, matrix, dimensions = (
+            queries["vec_id"].to_numpy(), _matrix(queries["embedding"], self.dimensions), self.dimensions
+        )
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             best = _Best(ids, matrix, k)
@@ -154,7 +158,12 @@ class VectorIndex:
         ids, first = np.unique(trials["vec_id"].to_numpy(), return_index=True)
         trials = trials.take(first)
         truth = F.broadcast(self.exact_neighbours(trials, k))
-        truth = self.postings.join(truth, "vec_id").dropDuplicates(["query_id", "vec_id"]).select("query_id", "lists").toArrow()
+        truth = (
+            self.postings.join(truth, "vec_id")
+            .dropDuplicates(["query_id", "vec_id"])
+            .select("query_id", "lists")
+            .toArrow()
+        )
         # With a list more than neighbours are wanted, a query has enough candidates besides itself.
         least = beam = k + 1
         if not len(truth):
@@ -170,7 +179,9 @@ class VectorIndex:
             np.put_along_axis(ratio_of_list, found, ratios, axis=1)
             needed = np.minimum.reduceat(ratio_of_list[asker, lists], offsets(sizes)[:-1])
             ratio = float(np.quantile(needed, self.settings.target_recall, method="higher"))
-        log.info("beam %d of %d lists, ratio %.3f: recall %.3f", beam, len(graph.centroids), ratio, np.mean(needed <= ratio))
+        log.info(
+            "beam %d of %d lists, ratio %.3f: recall %.3f", beam, len(graph.centroids), ratio, np.mean(needed <= ratio)
+        )
         return Breadth(beam, ratio, least)
 
     def _with_lists(self, queries: DataFrame, breadth: Breadth) -> DataFrame:
@@ -219,7 +230,7 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarr
 
 
 def _by_block(vectors: DataFrame, blocks: np.ndarray, parts: np.ndarray) -> DataFrame:
-    """One row per vector and ``block`` that any of its ``lists`` is in, with just those lists and the block's ``parts``."""
+    """One row per vector and ``block`` with any of its ``lists``: just those lists, and the block's ``parts``."""
 
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -229,7 +240,11 @@ def _by_block(vectors: DataFrame, blocks: np.ndarray, parts: np.ndarray) -> Data
                 row = np.repeat(np.arange(len(batch)), sizes)
                 lists = lists[np.lexsort([lists, row])]
                 first = run_starts(row << 32 | blocks[lists])
-                added = [list_array(lists, np.diff(first, append=len(lists))), blocks[lists[first]], parts[lists[first]]]
+                added = [
+                    list_array(lists, np.diff(first, append=len(lists))),
+                    blocks[lists[first]],
+                    parts[lists[first]],
+                ]
                 own = batch.select(["vec_id", "embedding"]).take(row[first]).columns
                 yield pa.record_batch([*own, *added], [*batch.schema.names, "block", "parts"])
 
@@ -247,7 +262,9 @@ def _search_block(queries: pa.Table, vectors: pa.Table, dimensions: int, k: int)
         return dict(zip(lists[order][first].tolist(), rows, strict=False))
 
     best = _Best(queries["vec_id"].to_numpy(), _matrix(queries["embedding"], dimensions), k)
-    ids, matrix, members = vectors["vec_id"].to_numpy(), _matrix(vectors["embedding"], dimensions), rows_by_list(vectors)
+    ids, matrix, members = (
+        vectors["vec_id"].to_numpy(), _matrix(vectors["embedding"], dimensions), rows_by_list(vectors)
+    )
     for number, asking in rows_by_list(queries).items():
         if number in members:
             best.offer(asking, ids[members[number]], matrix[members[number]])

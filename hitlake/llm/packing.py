@@ -50,7 +50,7 @@ def pack_documents(
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to stored pieces that have ``doc_id``, ``piece``, ``length`` and ``ids_crc32``."""
+    """Add ``sequence_id`` and ``offset`` to stored ``pieces(doc_id, piece, length, ids_crc32)``."""
     histogram = dict(pieces.groupBy("length").count().collect())
     runs = small_frame(pieces.sparkSession, list(_runs(plan_bins(histogram, capacity))), _RUN_SCHEMA)
     lanes = max(MIN_LANES, max(histogram.values(), default=0) // PIECES_PER_LANE)
@@ -64,7 +64,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """From pieces with ``ids``, one row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """From pieces with ``ids``, one row per ``sequence_id``: all its ``ids``, ``doc_ids`` and ``lengths``."""
     pieces = F.expr("sort_array(collect_list(struct(offset, doc_id, length, ids))) AS pieces")
     return placed.groupBy("sequence_id").agg(pieces).selectExpr(
         "sequence_id",
@@ -110,7 +110,9 @@ def _ranked(pieces: DataFrame, lanes: int) -> DataFrame:
     dealt = pieces.select(F.struct("*").alias("row"), "length", lane)
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     starts = dealt.groupBy("length", "lane").count().select("length", "lane", before.alias("before"))
-    number = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece", "row.ids_crc32"))
+    number = F.row_number().over(
+        Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece", "row.ids_crc32")
+    )
     numbered = dealt.withColumn("number", number).join(starts, ["length", "lane"])
     return numbered.selectExpr("row", "length", "before + number - 1 AS rank")
 

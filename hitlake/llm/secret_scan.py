@@ -95,7 +95,9 @@ class SecretLedger:
                 _scanned(chosen, rules).write.mode("append").parquet(self._folder.uri)
             found = addresses.join(materialized(self._findings(rules), folder), "blob_id", "left")
             answers = materialized(found)
-        return answers.selectExpr("place.*", "lower(hex(blob_id)) AS blob_id", "coalesce(findings, array()) AS findings")
+        return answers.selectExpr(
+            "place.*", "lower(hex(blob_id)) AS blob_id", "coalesce(findings, array()) AS findings"
+        )
 
     def _unseen(self, addresses: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         """Per blob that any rule has yet to see: those ``rule_versions``, and one ``place`` to read it from."""
@@ -112,7 +114,9 @@ class SecretLedger:
         kinds = F.lit([rule.kind for rule in rules])
 
         def finding(span: Column) -> Column:
-            return F.struct(F.element_at(kinds, span.rule).alias("kind"), span.start.alias("start"), span.end.alias("end"))
+            return F.struct(
+                F.element_at(kinds, span.rule).alias("kind"), span.start.alias("start"), span.end.alias("end")
+            )
 
         ordered = F.sort_array(F.collect_set(F.struct("start", "rule", "end")))
         return spans.groupBy("blob_id").agg(F.transform(ordered, finding).alias("findings"))

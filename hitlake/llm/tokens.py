@@ -76,7 +76,8 @@ def _splits_words(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
-        and (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex", True)) == ("ByteLevel", False, True)
+        and (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex", True))
+        == ("ByteLevel", False, True)
         and not any(
             token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" " + _PUNCTUATION)
             for token in definition["added_tokens"]
@@ -85,7 +86,7 @@ def _splits_words(definition: dict) -> bool:
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """For each position of UTF-8 ``data`` and its end: whether a space before a word, or punctuation after one, is there."""
+    """Marks the spaces before words and the punctuation after them, among the positions of UTF-8 ``data``."""
     is_cut = np.zeros(len(data) + 1, bool)
     visible, letter, punctuation = np.zeros((3, 256), bool)
     # All first bytes but those of control characters and of some white space.

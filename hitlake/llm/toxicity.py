@@ -160,7 +160,12 @@ def _bags(texts: pa.Array, vocabulary: np.ndarray, settings: ToxicitySettings) -
 
 
 def _fit(
-    text: np.ndarray, entry: np.ndarray, share: np.ndarray, toxic: np.ndarray, evidence: np.ndarray, settings: ToxicitySettings
+    text: np.ndarray,
+    entry: np.ndarray,
+    share: np.ndarray,
+    toxic: np.ndarray,
+    evidence: np.ndarray,
+    settings: ToxicitySettings,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Embeddings, weights and biases that minimize the cross-entropy, found together by full-batch Adam.
 

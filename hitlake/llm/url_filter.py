@@ -49,13 +49,17 @@ class UrlRule:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], keys: Sequence[str] = ("page_id",), order: int = 5, threshold: float = 0.5
+    pages: DataFrame,
+    rules: Sequence[UrlRule],
+    keys: Sequence[str] = ("page_id",),
+    order: int = 5,
+    threshold: float = 0.5,
 ) -> DataFrame:
     """Per row of ``pages``: ``keys``, ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio``, ``block_probability``.
 
-    The host of ``url`` follows its first ``://``, up to ``/``, ``?`` or ``#``, with A to Z lower-cased. The path follows
-    it, up to ``?`` or ``#``. Both are empty without ``://``. The longest rule that fits decides, and of equally long ones
-    the first. A URL that none fits is blocked if the models, trained on all that one fits, give it more than
+    The host of ``url`` follows its first ``://``, up to ``/``, ``?`` or ``#``, with A to Z lower-cased. The path
+    follows it, up to ``?`` or ``#``. Both are empty without ``://``. The longest rule that fits decides, and of equally
+    long ones the first. A URL that none fits is blocked if the models, trained on all that one fits, give it more than
     ``threshold``.
 
     A null URL is an empty one, and none is too long. Repeated rows get the same answer and teach the models once.
@@ -65,7 +69,9 @@ def judge_urls(
     urls = pages.select(F.struct(*keys).alias("key"), F.expr("coalesce(string(url), '') AS url"))
     ruled = urls.withColumns(
         {
-            "host": F.translate(F.call_function("regexp_extract", "url", parts, F.lit(1)), _UPPER_CASE, _UPPER_CASE.lower()),
+            "host": F.translate(
+                F.call_function("regexp_extract", "url", parts, F.lit(1)), _UPPER_CASE, _UPPER_CASE.lower()
+            ),
             "path": F.call_function("regexp_extract", "url", parts, F.lit(2)),
         }
     ).withColumn("rule", _longest_rule(rules))
@@ -98,7 +104,7 @@ class UrlModel:
     intercept: float = 0.0
 
     def score(self, urls: DataFrame, folder: Folder | None = None) -> DataFrame:
-        """Each different ``url`` with its ``log_ratio``, which is positive if it looks rejected, and ``block_probability``."""
+        """Each different ``url`` with its ``log_ratio``, positive if it looks rejected, and ``block_probability``."""
         different = urls.select(F.expr("coalesce(url, '') AS url")).distinct()
         different = materialized(different.withColumn("digest", F.xxhash64("url")), folder)
         steps = different.select("digest", _grams(self.order))
@@ -124,11 +130,15 @@ class UrlModel:
         def likelihood(rejected: int) -> Column:
             def blend(shorter: Column, level: Column) -> Column:
                 count, variety = F.coalesce(level.counts[rejected], F.lit(0)), level.varieties[rejected]
-                return F.when(variety > 0, (count + variety * shorter) / (level.totals[rejected] + variety)).otherwise(shorter)
+                return F.when(
+                    variety > 0, (count + variety * shorter) / (level.totals[rejected] + variety)
+                ).otherwise(shorter)
 
             return F.aggregate("levels", F.lit(1 / 256), blend)
 
-        return levels.select("gram", (F.log(likelihood(1) / likelihood(0)) / _NATS_PER_UNIT).cast("long").alias("log_ratio"))
+        return levels.select(
+            "gram", (F.log(likelihood(1) / likelihood(0)) / _NATS_PER_UNIT).cast("long").alias("log_ratio")
+        )
 
 
 def train_url_model(examples: DataFrame, order: int = 5, folder: Folder | None = None) -> UrlModel:
@@ -138,12 +148,16 @@ def train_url_model(examples: DataFrame, order: int = 5, folder: Folder | None =
     """
     examples = examples.select("url", "rejected").dropna().distinct()
     examples = materialized(examples.withColumn("held_out", F.xxhash64("url") % CALIBRATION_FOLDS == 0), folder)
-    grams = materialized(examples.select("rejected", "held_out", _grams(order)).groupBy("rejected", "held_out", "gram").count(), folder)
+    grams = materialized(
+        examples.select("rejected", "held_out", _grams(order)).groupBy("rejected", "held_out", "gram").count(), folder
+    )
     held_out = examples.where("held_out")
     scores = UrlModel(materialized(_counts(grams.where("NOT held_out"), order), folder), order).score(held_out, folder)
     # A ratio of probabilities that are made of 64-bit counts is bounded, and so is the number of these bins.
     histogram = held_out.join(scores, "url").groupBy(F.round("log_ratio", 2), "rejected").count().collect()
-    return UrlModel(materialized(_counts(grams, order), folder), order, *_calibration(np.array(histogram, float).reshape(-1, 3)))
+    return UrlModel(
+        materialized(_counts(grams, order), folder), order, *_calibration(np.array(histogram, float).reshape(-1, 3))
+    )
 
 
 def _grams(order: int) -> Column:
@@ -155,8 +169,8 @@ def _grams(order: int) -> Column:
 def _counts(grams: DataFrame, order: int) -> DataFrame:
     """Per ``context`` of any length and ``next`` character, pairs of figures for the accepted and the rejected URLs.
 
-    ``counts`` says how often that character follows, ``totals`` how often any does, and ``varieties`` how many different
-    ones do. ``is_first`` marks one row of each context.
+    ``counts`` says how often that character follows, ``totals`` how often any does, and ``varieties`` how many
+    different ones do. ``is_first`` marks one row of each context.
     """
     suffixes = grams.selectExpr("*", f"explode(sequence(0, {order})) AS depth").groupBy(
         F.expr(f"substring(gram, {order + 1} - depth, depth) AS context"), F.expr("right(gram, 1) AS next")

@@ -35,7 +35,8 @@ from hitlake.llm.warc_format import (
     read_records,
 )
 from hitlake.sources.files import file_systems
-from hitlake.sources.tasks import FileSystems, expand_rows
+from hitlake.sources.stores import FileSystems
+from hitlake.sources.tasks import expand_rows
 from hitlake.storage.folder import Folder, escape_glob
 from hitlake.storage.scratch import materialized, temporary_folder
 
@@ -99,7 +100,7 @@ def write_warc(pages: DataFrame, location: str, settings: WarcSettings = WarcSet
 
 
 def read_manifest(spark: SparkSession, location: str) -> DataFrame:
-    """Each ``file`` of the archives with its ``bytes``, ``sha256``, page ``records``, ``first_url`` and ``last_url``."""
+    """Each ``file`` with its ``bytes``, ``sha256``, page ``records``, ``first_url`` and ``last_url``."""
     return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{escape_glob(Folder(spark, location).uri)}/{MANIFEST}")
 
 

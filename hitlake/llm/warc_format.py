@@ -44,7 +44,7 @@ def info_record(file_name: str, date: str) -> bytes:
 
 def page_record(page: Capture, payload: bytes, date: str, original: Capture | None) -> bytes:
     """A response with the payload, or else a revisit of ``original`` that has only the HTTP headers."""
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}".encode() + _END
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d" % len(payload) + _END
     fields = {
         "WARC-Target-URI": page.target,
         "WARC-Payload-Digest": _DIGEST_PREFIX + page.digest,
@@ -91,7 +91,9 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
             lines = (line.decode().partition(":") for line in iter(lambda: archive.readline().rstrip(b"\r\n"), b""))
             fields = {name.lower(): value.strip(" \t") for name, _, value in lines}
             block = archive.read(int(fields.get("content-length", 0)))
-            if not version.startswith(b"WARC/") or archive.read(4) != _END or fields.get("warc-block-digest") != _digest(block):
+            if not version.startswith(b"WARC/") or archive.read(4) != _END or fields.get(
+                "warc-block-digest"
+            ) != _digest(block):
                 raise DamagedArchive(f"record {fields.get('warc-record-id')} is malformed or differs from its digest")
             yield fields, block
 
@@ -110,4 +112,12 @@ def page_row(fields: Mapping[str, str], block: bytes) -> tuple:
         payload, size, digest = None, int(re.search(rb"Content-Length: (\d+)", http)[1]), fields["warc-payload-digest"]
     else:
         size, digest = len(payload), _digest(payload)
-    return page_id, fields["warc-target-uri"], fields["warc-type"], refers_to, payload, size, digest.removeprefix(_DIGEST_PREFIX)
+    return (
+        page_id,
+        fields["warc-target-uri"],
+        fields["warc-type"],
+        refers_to,
+        payload,
+        size,
+        digest.removeprefix(_DIGEST_PREFIX),
+    )

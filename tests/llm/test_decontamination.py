@@ -37,13 +37,19 @@ def test_alignments_equal_the_plain_recurrence(monkeypatch):
 def test_edited_copies_get_the_scores_of_aligning_every_item_with_every_text(spark, large_scale_plans):
     rng = random.Random(2)
     items = [words(rng, rng.randrange(15, 50)) for _ in range(8)]
-    texts = [words(rng, rng.randrange(100)) + edited(rng, item, rng.randrange(len(item) // 2)) + words(rng, 30) for item in items * 8]
+    texts = [
+        words(rng, rng.randrange(100)) + edited(rng, item, rng.randrange(len(item) // 2)) + words(rng, 30)
+        for item in items * 8
+    ]
     texts += [item[:5] + words(rng, 40) + item[-5:] for item in items] + [rng.sample(item, len(item)) for item in items]
     scores = [(d, i, smith_waterman(item, text)) for d, text in enumerate(texts) for i, item in enumerate(items)]
     expected = [(d, i, score) for d, i, score in scores if score >= min(26, max(len(items[i]), 16))]
     docs, benchmark = (enumerate(" ".join(text) for text in side) for side in (texts, items))
     assert len(expected) > 50
-    assert_rows(find_contamination(docs_of(spark, docs), benchmark_of(spark, benchmark)).select("doc_id", "item_id", "score"), expected)
+    assert_rows(
+        find_contamination(docs_of(spark, docs), benchmark_of(spark, benchmark)).select("doc_id", "item_id", "score"),
+        expected,
+    )
 
 
 def test_an_item_is_found_however_often_it_leaked_and_a_shared_template_is_no_seed(spark):
@@ -58,11 +64,20 @@ def test_an_item_is_found_however_often_it_leaked_and_a_shared_template_is_no_se
 def test_odd_rows(spark):
     item, filler = "Which river flows through Übelheim?", "lorem ipsum " * 100_000
     benchmark = [(1, item), (1, item), (2, item.upper()), (3, None), (4, "too short"), (None, item), (5, "哪条河流经这座城市")]
-    docs = [(1, None), (2, ""), (3, "too short"), (None, item), (4, "🌱 which “river”\nflows through ÜBELHEIM"), (7, "请问哪条河流经这座城市呢")]
+    docs = [
+        (1, None),
+        (2, ""),
+        (3, "too short"),
+        (None, item),
+        (4, "🌱 which “river”\nflows through ÜBELHEIM"),
+        (7, "请问哪条河流经这座城市呢"),
+    ]
     docs += [(5, f"{item} {filler}{item}")] * 2 + [(6, filler + item)]
     spans = {4: (2, 38), 5: (0, 34), 6: (len(filler), len(filler) + 34)}
     expected = [(doc_id, item_id, 10, 1.0, *span) for doc_id, span in spans.items() for item_id in (1, 2)]
-    assert_rows(find_contamination(docs_of(spark, docs), benchmark_of(spark, benchmark)), [*expected, (7, 5, 18, 1.0, 2, 11)])
+    assert_rows(
+        find_contamination(docs_of(spark, docs), benchmark_of(spark, benchmark)), [*expected, (7, 5, 18, 1.0, 2, 11)]
+    )
 
 
 def test_empty_tables(spark):
@@ -73,10 +88,15 @@ def test_empty_tables(spark):
 
 def test_job_finds_every_literal_copy_and_little_else(spark, sample_dir):
     def spaced(table, key):
-        return {row[key]: " ".join(["", *re.findall(r"[^\W_]+", (row["text"] or "").lower()), ""]) for row in rows_of(sample_dir, table)}
+        return {
+            row[key]: " ".join(["", *re.findall(r"[^\W_]+", (row["text"] or "").lower()), ""])
+            for row in rows_of(sample_dir, table)
+        }
 
     docs, items = spaced("documents", "doc_id"), spaced("benchmark", "item_id")
     literal = {(doc_id, item_id) for doc_id, text in docs.items() for item_id, item in items.items() if item in text}
-    found = {(row.doc_id, row.item_id): row.similarity for row in jobs.find_benchmark_copies(spark, sample_dir).collect()}
+    found = {
+        (row.doc_id, row.item_id): row.similarity for row in jobs.find_benchmark_copies(spark, sample_dir).collect()
+    }
     assert {pair for pair, similarity in found.items() if similarity == 1} == literal
     assert 0 < len(found) <= 1.2 * len(literal)

@@ -32,7 +32,9 @@ def families(rng):
 
 
 @pytest.mark.parametrize(("width", "threshold"), [(5, 0.75), (2, 0.4)])
-def test_components_equal_brute_force_in_small_tiles_and_parcels(spark, large_scale_plans, monkeypatch, width, threshold):
+def test_components_equal_brute_force_in_small_tiles_and_parcels(
+    spark, large_scale_plans, monkeypatch, width, threshold
+):
     monkeypatch.setattr("hitlake.llm.jaccard_join.TILE_SHINGLES", 3000)
     monkeypatch.setattr("hitlake.llm.sketch_screen.PARCEL_SKETCHES", 7)
     rng = random.Random(width)
@@ -68,7 +70,17 @@ def test_the_screen_sets_aside_unrelated_documents_and_no_copy(spark):
 
 def test_odd_rows(spark):
     long_text = " ".join(words(random.Random(4), 200_000))
-    rows = [(1, None), (2, ""), (3, " \t\n"), (4, "A b"), (5, "a\x0bB "), (6, "É"), (7, "é"), (8, "a\xa0b"), (None, "a b")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, " \t\n"),
+        (4, "A b"),
+        (5, "a\x0bB "),
+        (6, "É"),
+        (7, "é"),
+        (8, "a\xa0b"),
+        (None, "a b"),
+    ]
     rows += [(10, "a b c d e f g"), (11, "a b c d e f g h"), (12, "a b c d e f"), (13, "x"), (13, "x"), (13, None)]
     rows += [(20, long_text), (21, long_text + " more")]
     expected = [(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 1, 6), (7, 1, 7), (8, 1, 8)]

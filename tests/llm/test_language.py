@@ -33,10 +33,17 @@ def test_posteriors_equal_naive_bayes_without_hashing(spark):
     for text, (lang, score) in zip(texts, guesses(spark, EXAMPLES, texts), strict=True):
         joint = {
             own: sum(label == own for _, label in EXAMPLES)
-            * math.prod((seen[gram] + 0.1) / (seen.total() + 0.1 * len(known)) for gram in ngrams(text).elements() if gram in known)
+            * math.prod(
+                (seen[gram] + 0.1) / (seen.total() + 0.1 * len(known))
+                for gram in ngrams(text).elements()
+                if gram in known
+            )
             for own, seen in counts.items()
         }
-        assert (lang, score) == (max(joint, key=joint.get), pytest.approx(max(joint.values()) / sum(joint.values()), rel=1e-4))
+        assert (lang, score) == (
+            max(joint, key=joint.get),
+            pytest.approx(max(joint.values()) / sum(joint.values()), rel=1e-4),
+        )
 
 
 def test_odd_rows(spark):
@@ -56,5 +63,7 @@ def test_job_is_accurate_on_held_out_documents_and_learns_nothing_from_them(spar
     assert sum(right) >= 0.97 * len(right) > 100
 
     docs = jobs.read_table(spark, sample_dir, "documents")
-    docs.withColumn("lang", F.when(jobs.held_out(), "xx").otherwise(F.col("lang"))).write.parquet(f"{tmp_path}/documents.parquet")
+    docs.withColumn("lang", F.when(jobs.held_out(), "xx").otherwise(F.col("lang"))).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     assert_rows(jobs.identify_languages(spark, str(tmp_path)), result)

@@ -52,7 +52,16 @@ def test_the_default_bands_find_nearly_all_pairs_at_the_threshold_and_none_below
 
 def test_odd_rows(spark):
     long_line = " ".join(words(random.Random(3), 60_000))
-    rows = [(1, None), (2, ""), (3, "a\n\na\n"), (4, "b"), (4, "b"), (None, "b\nc"), (5, long_line), (6, f"🌱{long_line}\nd")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "a\n\na\n"),
+        (4, "b"),
+        (4, "b"),
+        (None, "b\nc"),
+        (5, long_line),
+        (6, f"🌱{long_line}\nd"),
+    ]
     expected = [(1, None, 0, 0), (2, "", 1, 0), (3, "a\n\n", 4, 1), (4, "b", 1, 0), (4, "b", 1, 0), (None, "c", 2, 1)]
     expected += [(5, long_line, 1, 0), (6, "d", 2, 1), (7, "e\n", 50_001, 49_999)]
     assert_rows(dedup_lines(docs_of(spark, [*rows, (7, "e\n" * 50_000)])), expected)
@@ -61,9 +70,13 @@ def test_odd_rows(spark):
 
 def test_only_emptied_documents_go_and_no_step_runs_python(spark, monkeypatch):
     plans, materialized = [], line_dedup.materialized
-    monkeypatch.setattr(line_dedup, "materialized", lambda rows, *to: plans.append(plan_of(rows)) or materialized(rows, *to))
+    monkeypatch.setattr(
+        line_dedup, "materialized", lambda rows, *to: plans.append(plan_of(rows)) or materialized(rows, *to)
+    )
     docs = docs_of(spark, [(1, "same"), (2, "same\n "), (3, None), (4, " "), (5, "same\nown")])
     kept = without_repeated_lines(docs)
     assert kept.dtypes == docs.dtypes
-    assert_rows(kept.select("doc_id", "text", "row"), [(1, "same", "x"), (3, None, "x"), (4, " ", "x"), (5, "own", "x")])
+    assert_rows(
+        kept.select("doc_id", "text", "row"), [(1, "same", "x"), (3, None, "x"), (4, " ", "x"), (5, "own", "x")]
+    )
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join([*plans, plan_of(kept)]))

@@ -12,7 +12,14 @@ from tests.support.frames import assert_rows, plan_of
 
 def test_chains_stars_and_cycles_end_under_their_least_node(spark):
     chain = random.Random(0).sample(range(-20, 40), 60)
-    links = [*pairwise(chain), *((150, node) for node in range(100, 200)), (7000, 7001), (7001, 7000), (9, 9), (800, 800)]
+    links = [
+        *pairwise(chain),
+        *((150, node) for node in range(100, 200)),
+        (7000, 7001),
+        (7001, 7000),
+        (9, 9),
+        (800, 800),
+    ]
     expected = [(node, -20) for node in range(-19, 40)] + [(node, 100) for node in range(101, 200)] + [(7001, 7000)]
     with temporary_folder(spark, "test") as folder:
         assert_rows(union_find(small_frame(spark, links, "a long, b long"), folder), expected)

@@ -31,7 +31,9 @@ def recall(found, matrix: np.ndarray, k: int = 20) -> float:
         ranking = [other for other in np.argsort(-scores, kind="stable").tolist() if other != query]
         ids = {row.vec_id for row in rows}
         in_order = [other for other in ranking if other in ids]
-        assert [row[1:] for row in rows] == [(rank, other, scores[other]) for rank, other in zip(range(1, k + 1), in_order, strict=True)]
+        assert [row[1:] for row in rows] == [
+            (rank, other, scores[other]) for rank, other in zip(range(1, k + 1), in_order, strict=True)
+        ]
         hits += len(ids.intersection(ranking[:k]))
     return hits / (k * len(answers))
 
@@ -80,5 +82,7 @@ def test_odd_rows(spark):
 
 
 def test_job(spark, sample_dir):
-    matrix = np.array([row["embedding"] for row in sorted(rows_of(sample_dir, "embeddings"), key=lambda row: row["vec_id"])])
+    matrix = np.array(
+        [row["embedding"] for row in sorted(rows_of(sample_dir, "embeddings"), key=lambda row: row["vec_id"])]
+    )
     assert recall(jobs.search_embeddings(spark, sample_dir).collect(), matrix) >= 0.9

@@ -51,7 +51,21 @@ def sequence_count(pieces, capacity) -> int:
 @pytest.mark.parametrize("name", [jobs.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_ids_equal_those_of_whole_texts(name):
     rng = random.Random(1)
-    pieces = [*" \n\t\r.,:!?'\xa0\x85\u2003\u3000\x1c\0", "  ", " ", "'s", "'ll", "word", "Übel", "слово", "×", "12", "中", "🌱", "<|endoftext|>"]
+    pieces = [
+        *" \n\t\r.,:!?'\xa0\x85\u2003\u3000\x1c\0",
+        "  ",
+        " ",
+        "'s",
+        "'ll",
+        "word",
+        "Übel",
+        "слово",
+        "×",
+        "12",
+        "中",
+        "🌱",
+        "<|endoftext|>",
+    ]
     texts = [None, "", *("".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(20_000))]
     ids, sizes = BatchEncoder(tokenizer_file(name).read_text(encoding="utf-8")).encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == plain_ids(texts, name)
@@ -80,13 +94,22 @@ def test_a_plan_for_billions_of_items_wastes_little():
 
 
 def test_odd_rows_come_back_from_their_sequences(spark, large_scale_plans):
-    rows = [(1, None), (2, ""), (None, "a"), (3, " a" * 15), (4, " a" * 16), (5, " ".join(words(random.Random(2), 5000)))]
+    rows = [
+        (1, None),
+        (2, ""),
+        (None, "a"),
+        (3, " a" * 15),
+        (4, " a" * 16),
+        (5, " ".join(words(random.Random(2), 5000))),
+    ]
     rows += [(6, "the same row")] * 300
     placed = pack_documents(docs_of(spark, rows), tokenizer_file(), end_id=2, capacity=16)
     assert_rows(placed.select("doc_id", "piece", "start", "length", "ids_crc32"), expected_pieces(rows, 16))
     pieces, sequences = placed.collect(), dict(assemble_sequences(placed).select("sequence_id", "ids").collect())
     assert sorted(sequences) == list(range(sequence_count(pieces, 16)))
-    assert all(zlib.crc32(sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]) == row.ids_crc32 for row in pieces)
+    assert all(
+        zlib.crc32(sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]) == row.ids_crc32 for row in pieces
+    )
     assert_rows(pack_documents(docs_of(spark, rows[::-1]).repartition(5), tokenizer_file(), 2, 16), pieces)
     assert_rows(pack_documents(docs_of(spark, []), tokenizer_file(), end_id=2), [])
 

@@ -39,7 +39,23 @@ def versions_of(spark, rows):
 
 def test_job_finds_the_spans_that_plain_matching_does(spark, sample_dir, tmp_path):
     rng = random.Random(1)
-    pieces = ["token", "API_Key", "ſecret", "passwd", "=", ": ", "'", '"', "AKIA", "ABCDEF1", "0a1b2c3d", "🌱", "é", "\n", "x"]
+    pieces = [
+        "token",
+        "API_Key",
+        "ſecret",
+        "passwd",
+        "=",
+        ": ",
+        "'",
+        '"',
+        "AKIA",
+        "ABCDEF1",
+        "0a1b2c3d",
+        "🌱",
+        "é",
+        "\n",
+        "x",
+    ]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(3000)]
     texts += [None, "", HEX, HEX[1:], "token=secret: hidden-by-the-first", f"🌱 {HEX}" * 30_000, "a" * 500_000]
     texts += [row["text"] for row in rows_of(sample_dir, "documents")]
@@ -56,7 +72,9 @@ def test_further_rules_add_their_spans(spark, tmp_path):
         "bearer": "Bearer made-up-for-this-test-only",
         "url_password": "nobody:made-up",
     }
-    text = "{private_key} {web_token} {bearer} https://{url_password}@host.example/ https://host.example:80/".format(**secrets)
+    text = "{private_key} {web_token} {bearer} https://{url_password}@host.example/ https://host.example:80/".format(
+        **secrets
+    )
     (row,) = SecretLedger(spark, str(tmp_path)).scan(versions_of(spark, [("a", 1, text)]), ["path"]).collect()
     assert {found.kind: text[found.start : found.end] for found in row.findings} == secrets
     assert row.blob_id == hashlib.sha256(text.encode()).hexdigest()

@@ -26,7 +26,10 @@ def labels_of(spark, rows):
 
 
 def scores(spark, model, texts):
-    return [score for _, score in sorted(docs_of(spark, enumerate(texts)).select("doc_id", model.score(F.col("text"))).collect())]
+    return [
+        score
+        for _, score in sorted(docs_of(spark, enumerate(texts)).select("doc_id", model.score(F.col("text"))).collect())
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +37,10 @@ def examples(spark):
     rng = random.Random(1)
     docs = [(n, sentence(rng, *rng.choices(RUDE, k=2 * (n % 5 == 0)))) for n in range(300)]
     labels = [(n, int(n % 5 == 0)) for n in range(300)]
-    return docs_of(spark, [*docs, docs[0], (300, None), (None, "x")]), labels_of(spark, [*labels, (300, 1), (1, None), (None, 1)])
+    return (
+        docs_of(spark, [*docs, docs[0], (300, None), (None, "x")]),
+        labels_of(spark, [*labels, (300, 1), (1, None), (None, 1)]),
+    )
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +50,10 @@ def model(examples):
 
 def test_unseen_misspellings_are_caught_and_unseen_harmless_words_are_not(spark, model):
     rng = random.Random(2)
-    disguised = [sentence(rng, "GRUMBLEFR1TZ", "snarrklewump"), sentence(rng, "blortfaces", "grumbelfritz", "xsnarklewmp")]
+    disguised = [
+        sentence(rng, "GRUMBLEFR1TZ", "snarrklewump"),
+        sentence(rng, "blortfaces", "grumbelfritz", "xsnarklewmp"),
+    ]
     clean = [sentence(rng, *words(rng, 5)) for _ in range(50)]
     found = scores(spark, model, disguised + clean)
     assert min(found[:2]) > 0.3 > max(found[2:])
@@ -70,7 +79,9 @@ def test_without_toxic_examples_nothing_is_rejected(spark, examples, labels):
 def test_the_sample_keeps_both_bounds_and_ignores_the_partitioning(examples):
     docs, labels = examples
     assert len(toxicity._sample(docs, labels, ToxicitySettings(max_sample_rows=50))) in (49, 50)
-    small = [toxicity._sample(part, labels, ToxicitySettings(max_sample_bytes=5000)) for part in (docs, docs.coalesce(1))]
+    small = [
+        toxicity._sample(part, labels, ToxicitySettings(max_sample_bytes=5000)) for part in (docs, docs.coalesce(1))
+    ]
     assert small[0].to_pylist() == small[1].to_pylist()
     assert 4000 < sum(small[0]["bytes"].to_pylist()) <= 5000
 

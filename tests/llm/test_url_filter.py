@@ -42,7 +42,9 @@ def test_scores_equal_plain_smoothing(spark, large_scale_plans):
     scores = model.score(pages_of(spark, [*good, "http://win.example/docs/7", "🌱\n", "", None])).collect()
     assert len(scores) == 5
     for url, ratio, _ in scores:
-        assert ratio == pytest.approx((log_likelihood(bad, url, 3) - log_likelihood(good, url, 3)) / (len(url) + 1), abs=1e-7)
+        assert ratio == pytest.approx(
+            (log_likelihood(bad, url, 3) - log_likelihood(good, url, 3)) / (len(url) + 1), abs=1e-7
+        )
 
 
 def test_what_the_rules_teach_carries_over_to_other_hosts(spark):
@@ -50,11 +52,16 @@ def test_what_the_rules_teach_carries_over_to_other_hosts(spark):
     topics = {BLOCK: ["casino", "jackpot", "pills"], ALLOW: ["library", "science", "recipes"]}
 
     def url(verdict, zone):
-        return f"https://{rng.choice(topics[verdict])}{rng.randrange(99)}.{zone}/{rng.choice(topics[verdict])}/{rng.randrange(9999)}"
+        site, page = rng.choices(topics[verdict], k=2)
+        return f"https://{site}{rng.randrange(99)}.{zone}/{page}/{rng.randrange(9999)}"
 
     unruled = [rng.choice([ALLOW, BLOCK]) for _ in range(100)]
-    urls = [url(verdict, "test") for verdict in unruled] + [url(*case) for case in [(BLOCK, "b.example"), (ALLOW, "a.example")] * 200]
-    judged = sorted(judge_urls(pages_of(spark, urls), [UrlRule(BLOCK, "b.example"), UrlRule(ALLOW, "a.example")]).collect())
+    urls = [url(verdict, "test") for verdict in unruled] + [
+        url(*case) for case in [(BLOCK, "b.example"), (ALLOW, "a.example")] * 200
+    ]
+    judged = sorted(
+        judge_urls(pages_of(spark, urls), [UrlRule(BLOCK, "b.example"), UrlRule(ALLOW, "a.example")]).collect()
+    )
     assert [(row.rule, row.verdict) for row in judged[:100]] == [(None, verdict) for verdict in unruled]
 
 
@@ -87,7 +94,9 @@ def test_hosts_paths_and_the_longest_rule(spark):
 
 
 def test_without_rules_all_is_allowed_and_an_empty_table_stays_empty(spark):
-    assert_rows(judge_urls(pages_of(spark, ["http://a.example/"]), []).select("verdict", "block_probability"), [(ALLOW, 0.5)])
+    assert_rows(
+        judge_urls(pages_of(spark, ["http://a.example/"]), []).select("verdict", "block_probability"), [(ALLOW, 0.5)]
+    )
     assert_rows(judge_urls(pages_of(spark, []), jobs.URL_RULES), [])
 
 

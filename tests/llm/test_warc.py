@@ -23,7 +23,10 @@ def pages_of(spark, rows):
 def made_up_pages():
     rng = random.Random(1)
     bodies = [" ".join(words(rng, rng.randrange(150))) for _ in range(120)]
-    return [(n, f"https://{rng.randrange(40)}.example/", bodies[0] if n % 3 == 1 else rng.choice(bodies)) for n in range(200)]
+    return [
+        (n, f"https://{rng.randrange(40)}.example/", bodies[0] if n % 3 == 1 else rng.choice(bodies))
+        for n in range(200)
+    ]
 
 
 def described(pages):
@@ -45,7 +48,9 @@ def test_the_same_pages_give_the_same_sorted_and_bounded_files(spark, tmp_path,
     write_warc(pages_of(spark, pages[::-1]).repartition(7), f"{tmp_path}/b", SMALL)
     files = archives(tmp_path / "a [1]")
     assert files == archives(tmp_path / "b")
-    assert [row[:3] for row in manifest] == [(name, len(data), hashlib.sha256(data).hexdigest()) for name, data in files.items()]
+    assert [row[:3] for row in manifest] == [
+        (name, len(data), hashlib.sha256(data).hexdigest()) for name, data in files.items()
+    ]
     assert max(map(len, files.values())) <= SMALL.file_bytes
     assert 2 < len({name.split("-")[1] for name in files}) < len(files)
     urls = re.findall(rb"\nWARC-Target-URI: (.*)\r", gzip.decompress(b"".join(files.values())))
@@ -57,24 +62,44 @@ def test_the_same_pages_give_the_same_sorted_and_bounded_files(spark, tmp_path,
 
 
 def test_a_revisit_names_its_response_as_the_format_demands(spark, tmp_path):
-    write_warc(pages_of(spark, [(1, "http://b.example/", "x" * 100), (2, "http://a.example/", "x" * 100)]), str(tmp_path))
+    write_warc(
+        pages_of(spark, [(1, "http://b.example/", "x" * 100), (2, "http://a.example/", "x" * 100)]), str(tmp_path)
+    )
     records = gzip.decompress(*archives(tmp_path).values()).decode().split("WARC/1.1\r\n")[1:]
-    info, revisit, response = (dict(line.split(": ") for line in text.split("\r\n\r\n")[0].split("\r\n")) for text in records)
+    info, revisit, response = (
+        dict(line.split(": ") for line in text.split("\r\n\r\n")[0].split("\r\n")) for text in records
+    )
     block = records[2].partition("\r\n\r\n")[2].removesuffix("\r\n\r\n")
     assert [record["WARC-Type"] for record in (info, revisit, response)] == ["warcinfo", "revisit", "response"]
-    assert (revisit["WARC-Refers-To"], revisit["WARC-Refers-To-Target-URI"]) == (response["WARC-Record-ID"], "http://b.example/")
-    assert revisit["WARC-Payload-Digest"] == response["WARC-Payload-Digest"] == f"sha256:{hashlib.sha256(b'x' * 100).hexdigest()}"
+    assert (revisit["WARC-Refers-To"], revisit["WARC-Refers-To-Target-URI"]) == (
+        response["WARC-Record-ID"],
+        "http://b.example/",
+    )
+    assert revisit[
+        "WARC-Payload-Digest"
+    ] == response["WARC-Payload-Digest"] == f"sha256:{hashlib.sha256(b'x' * 100).hexdigest()}"
     assert response["WARC-Block-Digest"] == f"sha256:{hashlib.sha256(block.encode()).hexdigest()}"
     assert response["Content-Length"] == str(len(block))
 
 
 def test_odd_rows(spark, tmp_path):
     large, lookalike = "é" * 50, "\r\n\r\nWARC/1.1\r\n" * 100_000
-    pages = [(1, None, None), (2, "", ""), (3, "a b\r\nWARC-Type: x", "y" * 99), (4, "u", "y" * 99), (5, "u", lookalike)]
+    pages = [
+        (1, None, None),
+        (2, "", ""),
+        (3, "a b\r\nWARC-Type: x", "y" * 99),
+        (4, "u", "y" * 99),
+        (5, "u", lookalike),
+    ]
     pages += [(None, "u", large), (0, "u", large), (0, "u", large), (7, "u", large), (7, "u", large)]
     write_warc(pages_of(spark, pages), str(tmp_path), SMALL)
     expected = [(1, "about:blank", 0, None), (2, "about:blank", 0, None), (3, "a%20b%0D%0AWARC-Type:%20x", 99, None)]
-    expected += [(4, "u", 99, None), (5, "u", len(lookalike), None), (None, "u", 100, 0), *[(0, "u", 100, None), (7, "u", 100, 0)] * 2]
+    expected += [
+        (4, "u", 99, None),
+        (5, "u", len(lookalike), None),
+        (None, "u", 100, 0),
+        *[(0, "u", 100, None), (7, "u", 100, 0)] * 2,
+    ]
     assert_rows(read_warc(spark, str(tmp_path)).select("page_id", "url", "payload_bytes", "refers_to"), expected)
     ids = re.findall(rb"\nWARC-Record-ID: (.*)\r", gzip.decompress(b"".join(archives(tmp_path).values())))
     assert len(set(ids)) == len(ids)
@@ -101,7 +126,9 @@ def test_a_write_that_stopped_shows_nothing_and_can_be_repeated(spark, tmp_path,
     assert not list(tmp_path.glob("_*.warc.gz.*"))
 
 
-@pytest.mark.parametrize("damage", [lambda text: text.replace(b"body", b"BODY"), lambda text: text[: text.rindex(b"WARC/1.1")]])
+@pytest.mark.parametrize(
+    "damage", [lambda text: text.replace(b"body", b"BODY"), lambda text: text[: text.rindex(b"WARC/1.1")]]
+)
 def test_deliberately_damaged_archives_are_refused(spark, tmp_path, damage):
     write_warc(pages_of(spark, [(1, "u", "body")]), str(tmp_path))
     (file,) = tmp_path.glob("*.warc.gz")
