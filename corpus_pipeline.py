@@ -18,8 +18,11 @@ from hitlake.storage.scratch import materialized, temporary_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model of ``labels`` accepts. Without toxic examples, or without words, all stay."""
-    return without_toxic(docs, toxicity_model(docs, sf_dir))
+    """Keep the documents that a model of the labelled ones accepts. Without toxic examples, all stay.
+
+    Each row is judged by its text alone, and a null text like an empty one.
+    """
+    return without_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

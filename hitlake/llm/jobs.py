@@ -95,15 +95,16 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
 
 
-def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """A model of the labelled documents that are not held out."""
-    return train_toxicity_model(docs, read_table(docs.sparkSession, data_dir, "labels").where(~held_out()))
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return train_toxicity_model(read_table(spark, data_dir, "documents"), labels)
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic, and whether that is enough to reject it."""
     docs = read_table(spark, data_dir, "documents")
-    scored = docs.select("doc_id", held_out(), toxicity_model(docs, data_dir).score(F.col("text")).alias("score"))
+    scored = docs.select("doc_id", held_out(), toxicity_model(spark, data_dir).score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= DEFAULT_THRESHOLD).cast("int"))
 
 
