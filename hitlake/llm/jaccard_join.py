@@ -52,8 +52,10 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float
         copies = materialized(_with_representative(sets), folder)
         representatives = copies.where("doc_id = node AND n_shingles > 0").select("node")
         nodes = sets.selectExpr("doc_id AS node", "shingles")
+        followers = _followers(nodes.join(broadcast_if_small(representatives), "node", "left_semi"), similarity, folder)
         classes = link_groups(
-            _candidates(nodes.join(broadcast_if_small(representatives), "node", "left_semi"), similarity, folder),
+            followers.select("node", "group"),
+            followers,
             partial(_similar_pairs, nodes=nodes, similarity=similarity),
             partial(_similar_in_tiles, nodes=nodes, similarity=similarity),
             TILE_SHINGLES,
@@ -72,7 +74,9 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold:
 def _screened(docs: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
     """Every id once, with ``n_shingles`` if it names a single text and that is known to have no partner."""
     rows = docs.selectExpr("doc_id", "bigint(NULL) AS n_shingles").union(isolated_documents(docs, similarity))
-    return rows.groupBy("doc_id").agg(F.expr("IF(count_if(n_shingles IS NULL) = 1, max(n_shingles), NULL) AS n_shingles"))
+    return rows.groupBy("doc_id").agg(
+        F.expr("IF(count_if(n_shingles IS NULL) = 1, max(n_shingles), NULL) AS n_shingles")
+    )
 
 
 def _sets(docs: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
@@ -81,7 +85,9 @@ def _sets(docs: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in chunks(batch["text"]):
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "shingles": list_array(*similarity.sets(texts))})
+                yield pa.record_batch(
+                    {"doc_id": batch["doc_id"][rows], "shingles": list_array(*similarity.sets(texts))}
+                )
 
     sets = docs.mapInArrow(shingle, "doc_id long, shingles array<long>")
     largest = sets.groupBy("doc_id").agg(F.expr("max(struct(size(shingles), shingles)).shingles AS shingles"))
@@ -93,11 +99,13 @@ def _sets(docs: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
 def _with_representative(sets: DataFrame) -> DataFrame:
     """Each document with ``node``, the least id among those with an equal, non-empty set."""
     least = per_group(sets, ["high", "low"], F.min("doc_id").alias("least"))
-    return sets.join(least, ["high", "low"]).selectExpr("doc_id", "n_shingles", "IF(n_shingles > 0, least, doc_id) AS node")
+    return sets.join(least, ["high", "low"]).selectExpr(
+        "doc_id", "n_shingles", "IF(n_shingles > 0, least, doc_id) AS node"
+    )
 
 
-def _candidates(nodes: DataFrame, similarity: ShingleSimilarity, folder: Folder) -> DataFrame:
-    """Groups of sets such that any two similar sets are together in one of them.
+def _followers(nodes: DataFrame, similarity: ShingleSimilarity, folder: Folder) -> DataFrame:
+    """Groups of sets, each named after its leader, such that any two similar sets are together in one of them.
 
     The sets that have a key among their rarest are led by the one with the fewest rarer keys, which is the closest to
     what they have in common. All keys of one leader make one group, so that long texts do not meet once per key.
@@ -123,8 +131,9 @@ def _candidates(nodes: DataFrame, similarity: ShingleSimilarity, folder: Folder)
     ranked = entries.join(shared, "key").withColumn("rarer", F.col("key_count") - F.row_number().over(commonest_first))
     rarest = materialized(ranked.where("rarer <= allowance").select("key", "node", "size", "rarer"), folder)
     leaders = per_group(rarest, ["key"], F.expr("min(struct(rarer, node)).node AS leader"))
-    members = rarest.join(leaders, "key").selectExpr("node", "leader", f"greatest(size, {LEAST_WEIGHT}) AS weight")
-    return materialized(members.distinct().withColumn("group", F.col("leader")), folder)
+    followers = rarest.join(leaders, "key").where("node != leader")
+    weighted = followers.selectExpr("leader AS group", "node", f"greatest(size, {LEAST_WEIGHT}) AS weight")
+    return materialized(weighted.distinct(), folder)
 
 
 def _similar_pairs(pairs: DataFrame, nodes: DataFrame, similarity: ShingleSimilarity) -> DataFrame:

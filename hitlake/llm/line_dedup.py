@@ -23,8 +23,6 @@ from hitlake.operators.shaping import computed_once
 from hitlake.storage.folder import Folder
 from hitlake.storage.scratch import materialized, temporary_folder
 
-# Shingles per generated row. They share one visit to the aggregation's hash table.
-SHINGLES_PER_ROW = 8
 # Lines per block when the members of a large bucket have to be compared with one another.
 TILE_LINES = 256
 # The width of the parity bitmap that spares most of those comparisons, in 64-bit words.
@@ -90,15 +88,17 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
         signatures = materialized(_signatures(lines, similarity), folder)
         members = materialized(_bucket_members(signatures, folder), folder)
         places = materialized(_places(lines, signatures, members, folder), folder)
-        texts = materialized(places.where("line IS NOT NULL").select("node", "line").distinct(), folder)
+        texts = materialized(_texts(places, similarity, folder), folder)
+        followers = members.where("node != leader")
         classes = link_groups(
-            members,
+            followers.select("node", "leader"),
+            followers.where("holders > 2").select("group", "node", F.lit(1).alias("weight")),
             partial(_similar_pairs, texts=texts, similarity=similarity),
-            partial(_similar_in_tiles, texts=texts, similarity=similarity, folder=folder),
+            partial(_similar_in_tiles, texts=texts, similarity=similarity),
             TILE_LINES,
             folder,
         )
-        return materialized(_all_but_first(places.drop("line"), classes))
+        return materialized(_all_but_first(places, classes))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -106,8 +106,10 @@ def _lines(docs: DataFrame) -> DataFrame:
     numbered = docs.select("doc_id", "text", F.xxhash64("text").alias("text_digest")).select(
         "doc_id", "text_digest", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    trimmed = numbered.withColumn("line", F.btrim("line", F.lit(" \t\r"))).where("line != ''")
-    return trimmed.withColumn("node", F.xxhash64("line"))
+    # Unlike ``trim``, ``btrim`` goes through the whole line.
+    trimmed = r"""IF(ascii(line) <= 32 OR endswith(line, ' ') OR endswith(line, '\t') OR endswith(line, '\r'),
+                     btrim(line, ' \t\r'), line)"""
+    return numbered.withColumn("line", F.expr(trimmed)).where("line != ''").withColumn("node", F.xxhash64("line"))
 
 
 def _fixed_width(line: str) -> Column:
@@ -116,57 +118,76 @@ def _fixed_width(line: str) -> Column:
 
 
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per different line, its number of ``copies`` and one of its ``buckets`` for each band.
+    """Per different line, its number of ``copies`` and then its bucket in each band.
 
-    Each shingle is hashed once. Flipping the hash's leading bits in a different way for each row of the signature
-    gives every row its own part of the hash range, as in one-permutation hashing; a row whose part is empty takes
-    the nearest hash. The rows of a band lie far apart, so that they differ even for short lines.
+    This is one-permutation hashing: each shingle is hashed once and competes for one row of the signature. A row that
+    stays empty takes the value of the next (Shrivastava and Li, "Densifying One Permutation Hashing via Rotation for
+    Fast Near Neighbor Search", 2014). The rows of a band lie far apart, so that they differ even for short lines.
     """
     width, rows = 2 * similarity.shingle_chars, similarity.bands * similarity.band_rows
-    encoded = lines.select("node", _fixed_width("line").alias("units")).withColumn(
-        "last", F.expr(f"greatest(length(units) - {width - 1}, 1)")
+    hashes = (
+        lines.select("node", _fixed_width("line").alias("units"))
+        .withColumn("start", F.explode_outer(_starts(F.col("units"), width)))
+        .selectExpr("node", "start", f"hash(substring(units, start, {width})) AS hash")
+        .withColumn("row", F.pmod("hash", F.lit(rows)))
     )
-    strides = encoded.withColumn("start", F.expr(f"explode(sequence(1, last, {2 * SHINGLES_PER_ROW}))"))
-    hashes = [f"hash(substring(units, least(start + {2 * n}, last), {width})) AS h{n}" for n in range(SHINGLES_PER_ROW)]
-
-    def row_minimum(row: int) -> str:
-        flip = (row << 32) // rows - (1 << 31)
-        return f"min(least({', '.join(f'h{n} ^ {flip}' for n in range(SHINGLES_PER_ROW))}))"
-
-    def bucket(band: int) -> str:
-        return f"xxhash64({band}, {', '.join(map(row_minimum, range(band, rows, similarity.bands)))})"
-
-    return (
-        strides.selectExpr("node", "start", *hashes)
-        .groupBy("node")
-        .agg(
-            F.expr("count_if(start = 1) AS copies"),
-            F.expr(f"array({', '.join(map(bucket, range(similarity.bands)))}) AS buckets"),
-        )
+    minima = [f"minimum{row}" for row in range(rows)]
+    signatures = hashes.groupBy("node").agg(
+        F.expr("count(*) FILTER (WHERE start = 1) AS copies"),
+        *(F.expr(f"min(hash) FILTER (WHERE row = {row}) AS {name}") for row, name in enumerate(minima)),
     )
+    following = F.coalesce(*minima)
+    for name in reversed(minima):
+        signatures, following = signatures.withColumn(name, F.coalesce(name, following)), F.col(name)
+    buckets = (F.xxhash64(F.lit(band), *minima[band :: similarity.bands]) for band in range(similarity.bands))
+    return signatures.select("node", "copies", *(bucket.alias(f"bucket{band}") for band, bucket in enumerate(buckets)))
 
 
 def _bucket_members(signatures: DataFrame, folder: Folder) -> DataFrame:
-    """The lines of each bucket that holds several. The one with the most copies, their likeliest original, leads."""
-    entries = signatures.select("node", "copies", F.explode("buckets").alias("group"))
-    shared = materialized(entries.groupBy("group").count().where("count > 1").select("group"), folder)
-    members = materialized(entries.join(broadcast_if_small(shared), "group", "left_semi"), folder)
+    """The lines of each bucket with several ``holders``. The most copied, their likeliest original, leads."""
+    entries = signatures.select("node", "copies", F.explode(F.array(*signatures.columns[2:])).alias("group"))
+    shared = materialized(entries.groupBy("group").agg(F.count("*").alias("holders")).where("holders > 1"), folder)
+    members = materialized(entries.join(broadcast_if_small(shared), "group"), folder)
     leaders = per_group(members, ["group"], F.expr("max(struct(copies, node)).node AS leader"))
-    return members.join(leaders, "group").select("group", "node", "leader", F.lit(1).alias("weight"))
+    return members.join(leaders, "group").drop("copies")
 
 
 def _places(lines: DataFrame, signatures: DataFrame, members: DataFrame, folder: Folder) -> DataFrame:
-    """Every place of the lines that have copies or candidates; the latter with their text."""
-    copied = signatures.where("copies > 1").selectExpr("node", "false AS compared")
-    wanted = copied.union(members.selectExpr("node", "true")).groupBy("node").agg(F.max("compared").alias("compared"))
+    """Every place of the lines with copies or candidates; the latter with their text and most ``holders``."""
+    copied = signatures.where("copies > 1").selectExpr("node", "1 AS holders")
+    wanted = copied.union(members.select("node", "holders")).groupBy("node").agg(F.max("holders").alias("holders"))
     found = lines.join(broadcast_if_small(materialized(wanted, folder)), "node")
-    return found.selectExpr("node", "doc_id", "text_digest", "line_no", "IF(compared, line, NULL) AS line")
+    return found.withColumn("line", F.expr("IF(holders > 1, line, NULL)"))
+
+
+def _texts(places: DataFrame, similarity: LineSimilarity, folder: Folder) -> DataFrame:
+    """Each candidate's ``line``. One that may meet many others also gets the ``size`` of its set, and a bitmap.
+
+    Every shingle flips one bit of it, so two bitmaps cannot differ in more bits than the lines differ in shingles.
+    """
+    texts = materialized(places.where("holders > 1").select("node", "line", "holders").distinct(), folder)
+    shingles = texts.where("holders > 2").select(
+        "node", F.explode_outer(_shingles("line", similarity)).alias("shingle")
+    )
+    bits = shingles.selectExpr(
+        "node", f"pmod(shingle >> 6, {BITMAP_WORDS}) AS word", "shiftleft(1L, int(shingle & 63)) AS bit"
+    )
+    words = (F.expr(f"coalesce(bit_xor(bit) FILTER (WHERE word = {n}), 0) AS word{n}") for n in range(BITMAP_WORDS))
+    return texts.drop("holders").join(bits.groupBy("node").agg(F.count("*").alias("size"), *words), "node", "left")
+
+
+def _starts(units: Column, width: int) -> Column:
+    return F.sequence(F.lit(1), F.greatest(F.length(units) - (width - 1), F.lit(1)), F.lit(2))
 
 
-def _shingles(units: str, similarity: LineSimilarity) -> Column:
+def _shingles(line: str, similarity: LineSimilarity) -> Column:
     width = 2 * similarity.shingle_chars
-    starts = f"sequence(1, greatest(length({units}) - {width - 1}, 1), 2)"
-    return F.expr(f"array_distinct(transform({starts}, start -> xxhash64(substring({units}, start, {width}))))")
+
+    def hashes(units: Column) -> Column:
+        return F.transform(_starts(units, width), lambda start: F.xxhash64(F.substring(units, start, width)))
+
+    # The bytes are bound to a variable, because a column of them would be copied anew for each shingle.
+    return F.array_distinct(F.transform(F.array(_fixed_width(line)), hashes)[0])
 
 
 def _allowed_difference(sizes: str, similarity: LineSimilarity) -> str:
@@ -175,38 +196,37 @@ def _allowed_difference(sizes: str, similarity: LineSimilarity) -> str:
     return f"bigint({sizes}) * {whole - shared} DIV {whole + shared}"
 
 
+def _may_be_similar(similarity: LineSimilarity) -> str:
+    """SQL for whether the sizes and bitmaps of lines ``a`` and ``b`` leave that possible, cheapest test first."""
+    distances = [f"bit_count(a.word{n} ^ b.word{n})" for n in range(BITMAP_WORDS)]
+    bounds = ["abs(a.size - b.size)", " + ".join(distances)]
+    return " AND ".join(f"{bound} <= {_allowed_difference('a.size + b.size', similarity)}" for bound in bounds)
+
+
 def _similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs of lines whose exact similarity reaches the threshold."""
-    both = pairs.toDF("a", "b").join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    encoded = both.select("a", "b", _fixed_width("line_a").alias("x"), _fixed_width("line_b").alias("y"))
-    sets = encoded.select("a", "b", _shingles("x", similarity).alias("x"), _shingles("y", similarity).alias("y"))
+    both = pairs.toDF("one", "other").join(texts.alias("a"), F.expr("one = a.node"))
+    both = both.join(texts.alias("b"), F.expr(f"other = b.node AND ({_may_be_similar(similarity)}) IS NOT FALSE"))
+    sets = both.select(
+        "one", "other", _shingles("a.line", similarity).alias("x"), _shingles("b.line", similarity).alias("y")
+    )
     sizes = "size(x) + size(y)"
     similar = F.expr(f"{sizes} - 2 * size(array_intersect(x, y)) <= {_allowed_difference(sizes, similarity)}")
-    return sets.select("a", "b", computed_once(similar).alias("similar")).where("similar").drop("similar")
+    return sets.select("one", "other", computed_once(similar).alias("similar")).where("similar").drop("similar")
 
 
-def _similar_in_tiles(tiles: DataFrame, texts: DataFrame, similarity: LineSimilarity, folder: Folder) -> DataFrame:
-    """The links across each tile.
-
-    Every shingle flips one bit of its line's bitmap, so two bitmaps cannot differ in more bits than the lines differ
-    in shingles. The join lets only the pairs through that this bound leaves possible.
-    """
-    needed = texts.join(tiles.select("node"), "node", "left_semi").select("node", _fixed_width("line").alias("units"))
-    bits = needed.select("node", F.explode_outer(_shingles("units", similarity)).alias("shingle")).selectExpr(
-        "node", f"pmod(shingle >> 6, {BITMAP_WORDS}) AS word", "shiftleft(1L, int(shingle & 63)) AS bit"
-    )
-    words = [F.expr(f"bit_xor(IF(word = {n}, bit, 0L)) AS word{n}") for n in range(BITMAP_WORDS)]
-    bitmaps = materialized(bits.groupBy("node").agg(F.count("*").alias("size"), *words), folder)
-    placed = tiles.join(bitmaps, "node")
-    distance = " + ".join(f"bit_count(a.word{n} ^ b.word{n})" for n in range(BITMAP_WORDS))
+def _similar_in_tiles(tiles: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The links across each tile. The join lets only the pairs through that their bitmaps leave possible."""
+    placed = tiles.join(texts.drop("line").where("size IS NOT NULL"), "node")
     possible = [
         *(f"a.{key} = b.{key}" for key in TILE_KEYS),
         "a.root != b.root AND (a.block < b.block OR a.node < b.node)",
-        f"{distance} <= {_allowed_difference('a.size + b.size', similarity)}",
+        _may_be_similar(similarity),
     ]
     low, high = placed.where("block = low_block").alias("a"), placed.where("block = high_block").alias("b")
     pairs = low.join(high.hint("merge"), F.expr(" AND ".join(possible)))
-    return _similar_pairs(pairs.selectExpr("least(a.node, b.node)", "greatest(a.node, b.node)").distinct(), texts, similarity)
+    different = pairs.selectExpr("least(a.node, b.node)", "greatest(a.node, b.node)").distinct()
+    return _similar_pairs(different, texts, similarity)
 
 
 def _all_but_first(places: DataFrame, classes: DataFrame) -> DataFrame:
@@ -215,5 +235,9 @@ def _all_but_first(places: DataFrame, classes: DataFrame) -> DataFrame:
     )
     later = classed.join(per_group(classed, ["root"], F.min("place").alias("kept")), "root").where("place != kept")
     return later.selectExpr(
-        "place.doc_id", "place.text_digest", "place.line_no", "kept.doc_id AS kept_doc_id", "kept.line_no AS kept_line_no"
+        "place.doc_id",
+        "place.text_digest",
+        "place.line_no",
+        "kept.doc_id AS kept_doc_id",
+        "kept.line_no AS kept_line_no",
     )

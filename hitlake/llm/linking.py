@@ -40,7 +40,8 @@ def _downwards(links: DataFrame) -> DataFrame:
 
 
 def link_groups(
-    members: DataFrame,
+    pairs: DataFrame,
+    followers: DataFrame,
     verify_pairs: Callable[[DataFrame], DataFrame],
     verify_tiles: Callable[[DataFrame], DataFrame],
     tile_weight: int,
@@ -48,21 +49,28 @@ def link_groups(
 ) -> DataFrame:
     """The classes, as ``union_find`` gives them, that verifying all pairs within each group would yield.
 
-    ``members`` has a ``group``, ``node``, ``weight`` and the group's ``leader``. Each member is first compared with the
-    leader alone, which unites a group of copies in linear time. Only the strays, the members that then lie outside the
-    group's largest class, have to meet all others. They do so in tiles: pairs of blocks of about ``tile_weight``.
+    Each member is first compared with its group's leader alone; these are the ``pairs``. That unites a group of copies
+    in linear time. Of the ``followers(group, node, weight)``, only the strays that then lie outside their group's
+    largest class have to meet all others. They do so in tiles: pairs of blocks of about ``tile_weight``.
 
     ``verify_pairs`` keeps the rows of two nodes that are links. ``verify_tiles`` gets each ``node`` with its ``root``,
     ``block`` and ``TILE_KEYS``, and returns links that connect whatever is similar across a tile's two blocks.
     """
-    followers = members.where("node != leader")
-    classes = union_find(verify_pairs(followers.select("node", "leader").distinct()), folder)
+    classes = union_find(verify_pairs(pairs.distinct()), folder)
     placed = followers.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     tiles = materialized(_tiles(materialized(placed, folder), tile_weight), folder)
     if tiles.isEmpty():
         return classes
-    further = materialized(verify_tiles(tiles), folder)
-    return classes if further.isEmpty() else union_find(classes.union(further), folder)
+    further = materialized(verify_tiles(tiles), folder).toDF("one", "other")
+    if further.isEmpty():
+        return classes
+    mergers = union_find(_to_roots(_to_roots(further, "one", classes), "other", classes), folder)
+    return materialized(_to_roots(classes, "root", mergers).unionByName(mergers), folder)
+
+
+def _to_roots(rows: DataFrame, column: str, classes: DataFrame) -> DataFrame:
+    found = rows.join(classes.toDF(column, "found"), column, "left")
+    return found.withColumn(column, F.coalesce("found", column)).drop("found")
 
 
 def _tiles(members: DataFrame, tile_weight: int) -> DataFrame:
