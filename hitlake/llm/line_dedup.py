@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from hitlake.llm.frames import broadcast_if_small, per_group
 from hitlake.llm.linking import TILE_KEYS, link_groups
 from hitlake.operators.shaping import computed_once
+from hitlake.session import using_settings
 from hitlake.storage.folder import Folder
 from hitlake.storage.scratch import materialized, temporary_folder
 
@@ -43,6 +44,11 @@ class LineSimilarity:
     bands: int = 8
     band_rows: int = 4
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold in whole numbers, which decide exactly."""
+        return Fraction(str(self.threshold)).limit_denominator().as_integer_ratio()
+
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """For each row of ``docs(doc_id, text)``: ``doc_id``, the ``text`` that remains, ``n_lines`` and ``n_removed``.
@@ -85,16 +91,18 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     """
     lines = _lines(docs)
     with temporary_folder(docs.sparkSession, "line-dedup") as folder:
-        signatures = materialized(_signatures(lines, similarity), folder)
+        with using_settings(docs.sparkSession, _aggregation_settings(similarity)):
+            signatures = materialized(_signatures(lines, similarity), folder)
         members = materialized(_bucket_members(signatures, folder), folder)
         places = materialized(_places(lines, signatures, members, folder), folder)
-        texts = materialized(_texts(places, similarity, folder), folder)
+        texts = materialized(places.where("holders > 1").select("node", "line", "holders").distinct(), folder)
+        bitmaps = materialized(_bitmaps(texts.where("holders > 2"), similarity), folder)
         followers = members.where("node != leader")
         classes = link_groups(
             followers.select("node", "leader"),
             followers.where("holders > 2").select("group", "node", F.lit(1).alias("weight")),
-            partial(_similar_pairs, texts=texts, similarity=similarity),
-            partial(_similar_in_tiles, texts=texts, similarity=similarity),
+            partial(_similar_to_leaders, texts=texts, bitmaps=bitmaps, similarity=similarity),
+            partial(_similar_in_tiles, texts=texts, bitmaps=bitmaps, similarity=similarity),
             TILE_LINES,
             folder,
         )
@@ -117,6 +125,14 @@ def _fixed_width(line: str) -> Column:
     return F.encode(F.make_valid_utf8(line), "UTF-16BE")
 
 
+def _aggregation_settings(similarity: LineSimilarity) -> dict[str, object]:
+    """Keep all lines of a task in the fast hash table, and a signature in one method while the JVM compiles that."""
+    return {
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": 19,
+        "spark.sql.codegen.aggregate.splitAggregateFunc.enabled": similarity.bands * similarity.band_rows > 32,
+    }
+
+
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per different line, its number of ``copies`` and then its bucket in each band.
 
@@ -160,20 +176,17 @@ def _places(lines: DataFrame, signatures: DataFrame, members: DataFrame, folder:
     return found.withColumn("line", F.expr("IF(holders > 1, line, NULL)"))
 
 
-def _texts(places: DataFrame, similarity: LineSimilarity, folder: Folder) -> DataFrame:
-    """Each candidate's ``line``. One that may meet many others also gets the ``size`` of its set, and a bitmap.
+def _bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """For lines that may meet many others, the ``size`` of their set and the words of a bitmap.
 
     Every shingle flips one bit of it, so two bitmaps cannot differ in more bits than the lines differ in shingles.
     """
-    texts = materialized(places.where("holders > 1").select("node", "line", "holders").distinct(), folder)
-    shingles = texts.where("holders > 2").select(
-        "node", F.explode_outer(_shingles("line", similarity)).alias("shingle")
-    )
+    shingles = texts.select("node", F.explode_outer(F.array_distinct(_shingles("line", similarity))).alias("shingle"))
     bits = shingles.selectExpr(
         "node", f"pmod(shingle >> 6, {BITMAP_WORDS}) AS word", "shiftleft(1L, int(shingle & 63)) AS bit"
     )
     words = (F.expr(f"coalesce(bit_xor(bit) FILTER (WHERE word = {n}), 0) AS word{n}") for n in range(BITMAP_WORDS))
-    return texts.drop("holders").join(bits.groupBy("node").agg(F.count("*").alias("size"), *words), "node", "left")
+    return bits.groupBy("node").agg(F.count("*").alias("size"), *words)
 
 
 def _starts(units: Column, width: int) -> Column:
@@ -187,37 +200,38 @@ def _shingles(line: str, similarity: LineSimilarity) -> Column:
         return F.transform(_starts(units, width), lambda start: F.xxhash64(F.substring(units, start, width)))
 
     # The bytes are bound to a variable, because a column of them would be copied anew for each shingle.
-    return F.array_distinct(F.transform(F.array(_fixed_width(line)), hashes)[0])
-
-
-def _allowed_difference(sizes: str, similarity: LineSimilarity) -> str:
-    """How many shingles two similar sets, of ``sizes`` shingles together, can have that only one of them holds."""
-    shared, whole = Fraction(str(similarity.threshold)).limit_denominator().as_integer_ratio()
-    return f"bigint({sizes}) * {whole - shared} DIV {whole + shared}"
+    return F.transform(F.array(_fixed_width(line)), hashes)[0]
 
 
 def _may_be_similar(similarity: LineSimilarity) -> str:
     """SQL for whether the sizes and bitmaps of lines ``a`` and ``b`` leave that possible, cheapest test first."""
-    distances = [f"bit_count(a.word{n} ^ b.word{n})" for n in range(BITMAP_WORDS)]
-    bounds = ["abs(a.size - b.size)", " + ".join(distances)]
-    return " AND ".join(f"{bound} <= {_allowed_difference('a.size + b.size', similarity)}" for bound in bounds)
+    shared, whole = similarity.ratio
+    allowed = f"(a.size + b.size) * {whole - shared} DIV {whole + shared}"
+    distance = " + ".join(f"bit_count(a.word{n} ^ b.word{n})" for n in range(BITMAP_WORDS))
+    return f"abs(a.size - b.size) <= {allowed} AND {distance} <= {allowed}"
 
 
 def _similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs of lines whose exact similarity reaches the threshold."""
-    both = pairs.toDF("one", "other").join(texts.alias("a"), F.expr("one = a.node"))
-    both = both.join(texts.alias("b"), F.expr(f"other = b.node AND ({_may_be_similar(similarity)}) IS NOT FALSE"))
-    sets = both.select(
-        "one", "other", _shingles("a.line", similarity).alias("x"), _shingles("b.line", similarity).alias("y")
-    )
-    sizes = "size(x) + size(y)"
-    similar = F.expr(f"{sizes} - 2 * size(array_intersect(x, y)) <= {_allowed_difference(sizes, similarity)}")
-    return sets.select("one", "other", computed_once(similar).alias("similar")).where("similar").drop("similar")
+    (shared, whole), lines = similarity.ratio, texts.select("node", "line")
+    both = pairs.toDF("a", "b").join(lines.toDF("a", "x"), "a").join(lines.toDF("b", "y"), "b")
+    sets = both.select("a", "b", _shingles("x", similarity).alias("x"), _shingles("y", similarity).alias("y"))
+    similar = F.expr(f"{whole}L * size(array_intersect(x, y)) >= {shared}L * size(array_union(x, y))")
+    return sets.select("a", "b", computed_once(similar).alias("similar")).where("similar").drop("similar")
+
+
+def _similar_to_leaders(
+    pairs: DataFrame, texts: DataFrame, bitmaps: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
+    mapped = pairs.toDF("one", "other").join(bitmaps.alias("a"), F.expr("one = a.node"), "left")
+    mapped = mapped.join(bitmaps.alias("b"), F.expr("other = b.node"), "left")
+    possible = mapped.where(f"({_may_be_similar(similarity)}) IS NOT FALSE")
+    return _similar_pairs(possible.select("one", "other"), texts, similarity)
 
 
-def _similar_in_tiles(tiles: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _similar_in_tiles(tiles: DataFrame, texts: DataFrame, bitmaps: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The links across each tile. The join lets only the pairs through that their bitmaps leave possible."""
-    placed = tiles.join(texts.drop("line").where("size IS NOT NULL"), "node")
+    placed = tiles.join(bitmaps, "node")
     possible = [
         *(f"a.{key} = b.{key}" for key in TILE_KEYS),
         "a.root != b.root AND (a.block < b.block OR a.node < b.node)",

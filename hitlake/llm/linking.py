@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitlake.llm.frames import per_group
+from hitlake.llm.frames import broadcast_if_small, per_group
 from hitlake.storage.folder import Folder
 from hitlake.storage.scratch import materialized
 
@@ -22,8 +22,9 @@ def union_find(links: DataFrame, folder: Folder) -> DataFrame:
     Components", 2019). Links never grow in number, and n nodes take O(log² n) rounds at worst.
     """
     forest = materialized(_downwards(links.toDF("one", "other").withColumn("moved", F.lit(True))), folder)
+    link_count = forest.count()
     while not forest.where("moved").isEmpty():
-        parents = per_group(forest, ["node"], F.min("root"))
+        parents = broadcast_if_small(per_group(forest, ["node"], F.min("root")), link_count)
         joined = forest.join(parents.toDF("node", "parent"), "node").join(parents.toDF("root", "above"), "root", "left")
         moved = joined.selectExpr(
             "IF(root = parent, node, parent) AS one",
@@ -57,7 +58,7 @@ def link_groups(
     ``block`` and ``TILE_KEYS``, and returns links that connect whatever is similar across a tile's two blocks.
     """
     classes = union_find(verify_pairs(pairs.distinct()), folder)
-    placed = followers.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = followers.join(broadcast_if_small(classes), "node", "left").withColumn("root", F.coalesce("root", "node"))
     tiles = materialized(_tiles(materialized(placed, folder), tile_weight), folder)
     if tiles.isEmpty():
         return classes
@@ -69,7 +70,7 @@ def link_groups(
 
 
 def _to_roots(rows: DataFrame, column: str, classes: DataFrame) -> DataFrame:
-    found = rows.join(classes.toDF(column, "found"), column, "left")
+    found = rows.join(broadcast_if_small(classes).toDF(column, "found"), column, "left")
     return found.withColumn(column, F.coalesce("found", column)).drop("found")
 
 
