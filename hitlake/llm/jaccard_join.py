@@ -10,7 +10,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlake.llm.frames import broadcast_if_small, per_group, without_ids
-from hitlake.llm.linking import TILE_KEYS, link_groups
+from hitlake.llm.linking import TILE_KEYS, in_tiles, link_groups
 from hitlake.llm.parity_sketch import ShingleSimilarity
 from hitlake.llm.sketch_screen import isolated_documents
 from hitlake.llm.texts import chunks, list_array, list_values
@@ -44,26 +43,35 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float
     ignored.
     """
     similarity = ShingleSimilarity(shingle_words, threshold)
-    docs = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     with temporary_folder(docs.sparkSession, "jaccard-join") as folder:
-        screened = materialized(_screened(docs, similarity), folder)
-        unproven = screened.where("n_shingles IS NULL").select("doc_id")
-        sets = materialized(_sets(docs.join(broadcast_if_small(unproven), "doc_id", "left_semi"), similarity), folder)
-        copies = materialized(_with_representative(sets), folder)
-        representatives = copies.where("doc_id = node AND n_shingles > 0").select("node")
-        nodes = sets.selectExpr("doc_id AS node", "shingles")
-        followers = _followers(nodes.join(broadcast_if_small(representatives), "node", "left_semi"), similarity, folder)
+        members, nodes, followers = _candidates(docs, similarity, folder)
         classes = link_groups(
             followers.select("node", "group"),
             followers,
-            partial(_similar_pairs, nodes=nodes, similarity=similarity),
-            partial(_similar_in_tiles, nodes=nodes, similarity=similarity),
+            lambda pairs: _similar_pairs(pairs, nodes, similarity).drop("jaccard"),
+            lambda tiles: _similar_in_tiles(tiles, nodes, similarity, unite=True),
             TILE_SHINGLES,
             folder,
         )
-        isolated = screened.where("n_shingles IS NOT NULL").withColumn("component_id", F.col("doc_id"))
-        joined = copies.join(classes, "node", "left").selectExpr("doc_id", "n_shingles", "coalesce(root, node)")
-        return materialized(isolated.union(joined))
+        joined = members.join(broadcast_if_small(classes), "node", "left")
+        return materialized(joined.selectExpr("doc_id", "n_shingles", "coalesce(root, node) AS component_id"))
+
+
+def jaccard_links(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> tuple[DataFrame, DataFrame]:
+    """Every link behind ``jaccard_components``, under the same rules, as two tables.
+
+    The first has each ``doc_id`` with ``n_shingles`` and ``representative_id``, the least id with an equal, non-empty
+    set. The second has each linked pair of representatives: ``left_id``, the greater ``right_id`` and their
+    ``jaccard``. Unlike the components, it can grow with the square of a group of near copies.
+    """
+    similarity = ShingleSimilarity(shingle_words, threshold)
+    with temporary_folder(docs.sparkSession, "jaccard-join") as folder:
+        members, nodes, followers = _candidates(docs, similarity, folder)
+        tiles = in_tiles(followers.withColumn("root", F.col("node")), TILE_SHINGLES)
+        pairs = _similar_in_tiles(tiles, nodes, similarity, unite=False).union(followers.select("node", "group"))
+        links = _similar_pairs(pairs.select(F.least("a", "b"), F.greatest("a", "b")).distinct(), nodes, similarity)
+        members = members.withColumnRenamed("node", "representative_id")
+        return materialized(members), materialized(links.toDF("left_id", "right_id", "jaccard"))
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -71,6 +79,20 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold:
     return without_ids(docs, jaccard_components(docs, shingle_words, threshold).where("component_id != doc_id"))
 
 
+def _candidates(docs: DataFrame, similarity: ShingleSimilarity, folder: Folder) -> tuple[DataFrame, ...]:
+    """All documents with the ``node`` that represents them, the nodes' shingles, and their ``_followers``."""
+    docs = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    screened = materialized(_screened(docs, similarity), folder)
+    unproven = screened.where("n_shingles IS NULL").select("doc_id")
+    sets = materialized(_sets(docs.join(broadcast_if_small(unproven), "doc_id", "left_semi"), similarity), folder)
+    copies = materialized(_with_representative(sets), folder)
+    representatives = copies.where("doc_id = node AND n_shingles > 0").select("node")
+    nodes = sets.selectExpr("doc_id AS node", "shingles")
+    followers = _followers(nodes.join(broadcast_if_small(representatives), "node", "left_semi"), similarity, folder)
+    isolated = screened.where("n_shingles IS NOT NULL").withColumn("node", F.col("doc_id"))
+    return isolated.unionByName(copies), nodes, followers
+
+
 def _screened(docs: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
     """Every id once, with ``n_shingles`` if it names a single text and that is known to have no partner."""
     rows = docs.selectExpr("doc_id", "bigint(NULL) AS n_shingles").union(isolated_documents(docs, similarity))
@@ -139,15 +161,17 @@ def _followers(nodes: DataFrame, similarity: ShingleSimilarity, folder: Folder)
 def _similar_pairs(pairs: DataFrame, nodes: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
     both = pairs.toDF("a", "b").join(nodes.toDF("a", "x"), "a").join(nodes.toDF("b", "y"), "b")
     sizes = F.size("x").cast("long") + F.size("y")
-    return both.where(sizes - 2 * F.size(F.array_intersect("x", "y")) <= similarity.allowance(sizes)).select("a", "b")
+    shared = F.size(F.array_intersect("x", "y"))
+    similar = both.where(sizes - 2 * shared <= similarity.allowance(sizes))
+    return similar.select("a", "b", (shared / (sizes - shared)).alias("jaccard"))
 
 
-def _similar_in_tiles(tiles: DataFrame, nodes: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
+def _similar_in_tiles(tiles: DataFrame, nodes: DataFrame, similarity: ShingleSimilarity, unite: bool) -> DataFrame:
     def links(tile: pa.Table) -> pa.Table:
         shingles, sizes = list_values(tile["shingles"])
         block = tile["block"].to_numpy()
         rows, columns = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low_block", "high_block"))
-        found = similarity.spanning_links(shingles.view(np.uint64), sizes, tile["root"].to_numpy(), rows, columns)
+        found = similarity.links(shingles.view(np.uint64), sizes, tile["root"].to_numpy(), rows, columns, unite)
         return pa.table(list(np.array(found, np.int64).reshape(-1, 2).T.copy()), ["a", "b"])
 
     return tiles.join(nodes, "node").groupBy(*TILE_KEYS).applyInArrow(links, "a long, b long")

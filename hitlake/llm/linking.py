@@ -59,7 +59,7 @@ def link_groups(
     """
     classes = union_find(verify_pairs(pairs.distinct()), folder)
     placed = followers.join(broadcast_if_small(classes), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    tiles = materialized(_tiles(materialized(placed, folder), tile_weight), folder)
+    tiles = materialized(in_tiles(materialized(placed, folder), tile_weight), folder)
     if tiles.isEmpty():
         return classes
     further = materialized(verify_tiles(tiles), folder).toDF("one", "other")
@@ -74,7 +74,7 @@ def _to_roots(rows: DataFrame, column: str, classes: DataFrame) -> DataFrame:
     return found.withColumn(column, F.coalesce("found", column)).drop("found")
 
 
-def _tiles(members: DataFrame, tile_weight: int) -> DataFrame:
+def in_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
     """The strays of a group fill its first blocks and meet every block; the largest class meets only them."""
     classes = members.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
     largest = F.max(F.struct("weight", "root")).alias("largest")

@@ -80,12 +80,19 @@ class ShingleSimilarity:
         position = cell[first] << 6 | sketches["band"][sketch[first]]
         return sketches, mix(np.bitwise_xor.reduceat(hashes, first) + position.view(np.uint64))
 
-    def spanning_links(
-        self, shingles: np.ndarray, sizes: np.ndarray, classes: np.ndarray, rows: np.ndarray, columns: np.ndarray
+    def links(
+        self,
+        shingles: np.ndarray,
+        sizes: np.ndarray,
+        classes: np.ndarray,
+        rows: np.ndarray,
+        columns: np.ndarray,
+        unite: bool,
     ) -> list[tuple[int, int]]:
-        """Pairs of classes that unite every set among ``rows`` with the similar sets among ``columns``.
+        """The two different ``classes`` of each set among ``rows`` and each similar set among ``columns``.
 
-        Sketches of one-bit cells rule out most pairs, and none is verified once its sets are in one class.
+        Sketches of one-bit cells rule out most pairs. With ``unite``, every link merges its classes, so that no more
+        pairs are verified and returned than it takes to connect them.
         """
         sets, bitmaps = np.split(shingles, offsets(sizes)[1:-1]), _bitmaps(shingles, sizes)
         classes, links = classes.copy(), []
@@ -97,7 +104,8 @@ class ShingleSimilarity:
             for other, allowance in zip(others.tolist(), allowed.tolist(), strict=True):
                 if classes[other] != classes[row] and len(np.setxor1d(sets[row], sets[other], True)) <= allowance:
                     links.append((int(classes[row]), int(classes[other])))
-                    classes[classes == classes[other]] = classes[row]
+                    if unite:
+                        classes[classes == classes[other]] = classes[row]
         return links
 
 

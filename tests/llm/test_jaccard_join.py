@@ -2,12 +2,13 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from hitlake.llm import jobs
-from hitlake.llm.jaccard_join import jaccard_components, without_near_duplicates
+from hitlake.llm.jaccard_join import jaccard_components, jaccard_links, without_near_duplicates
 from hitlake.llm.parity_sketch import ShingleSimilarity
 from hitlake.llm.sketch_screen import isolated_documents
 from tests.llm.support import classes_of, docs_of, edited, jaccard, word_shingles, words
@@ -44,6 +45,16 @@ def test_components_equal_brute_force_in_small_tiles_and_parcels(
     assert_rows(jaccard_components(docs_of(spark, rows), width, threshold), expected)
 
 
+def test_every_link_between_different_sets_is_listed(spark, monkeypatch):
+    monkeypatch.setattr("hitlake.llm.jaccard_join.TILE_SHINGLES", 10_000)
+    rows = [(number, " ".join(text)) for number, text in enumerate(families(random.Random(6))) if text]
+    least = {word_shingles(text): doc_id for doc_id, text in reversed(rows)}
+    pairs = [(*sorted([least[one], least[other]]), jaccard(one, other)) for one, other in combinations(least, 2)]
+    members, links = jaccard_links(docs_of(spark, rows))
+    assert_rows(members.drop("n_shingles"), [(doc_id, least[word_shingles(text)]) for doc_id, text in rows])
+    assert_rows(links, [(left, right, float(value)) for left, right, value in pairs if value >= Fraction(3, 4)])
+
+
 def test_sketches_with_hardly_any_filled_cell_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr("hitlake.llm.parity_sketch.CELL_FACTOR", 0.5)
     monkeypatch.setattr("hitlake.llm.parity_sketch.EXTRA_CELLS", 1)
