@@ -82,9 +82,8 @@ def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
         inverse -= np.outer(direction, row)
         prices -= (values.max() - 1) * row
         basis[leaving], amounts[leaving], inverse[leaving] = entering, amount, row
-    return [
-        (configuration, int(amount)) for configuration, amount in zip(basis, amounts + 0.01, strict=True) if amount >= 1
-    ]
+    whole_bins = (amounts + 0.01).astype(np.int64).tolist()
+    return [(configuration, count) for configuration, count in zip(basis, whole_bins, strict=True) if count]
 
 
 def _most_valuable(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:

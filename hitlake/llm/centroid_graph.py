@@ -80,9 +80,8 @@ class CentroidGraph:
         centroids = centroids[np.unique(_nearest(sample, centroids, 1)[0])]
         own = np.arange(len(centroids))[:, None]
         nearest, following = _nearest(centroids, centroids, GRAPH_DEGREE + 1)[0], (own + 1) % len(centroids)
-        return cls(
-            centroids, np.c_[nearest, np.where((nearest == following).any(axis=1, keepdims=True), own, following)]
-        )
+        is_linked = (nearest == following).any(axis=1, keepdims=True)
+        return cls(centroids, np.c_[nearest, np.where(is_linked, own, following)])
 
     def assign(self, points: np.ndarray, max_replicas: int, closure: float) -> tuple[np.ndarray, np.ndarray]:
         """For each point, its nearest lists and which of them it goes into.

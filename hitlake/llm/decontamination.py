@@ -154,11 +154,10 @@ def _item_words(benchmark: DataFrame, seed_words: int) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, words in _chunk_words(batches):
-            lists = [
-                list_array(hashes, np.diff(words.bounds))
-                for hashes in (words.hashes, hash_windows(words.hashes, seed_words))
-            ]
-            yield pa.record_batch([ids, *lists], ["item_id", "words", "grams"])
+            sizes, grams = np.diff(words.bounds), hash_windows(words.hashes, seed_words)
+            yield pa.record_batch(
+                {"item_id": ids, "words": list_array(words.hashes, sizes), "grams": list_array(grams, sizes)}
+            )
 
     schema = f"{benchmark.select('item_id').schema.toDDL()}, words array<long>, grams array<long>"
     return benchmark.mapInArrow(split, schema).withColumn("item", F.xxhash64("words"))
@@ -256,9 +255,8 @@ def _aligned(windows: DataFrame) -> DataFrame:
             (item_words, item_sizes), (words, sizes) = list_values(batch["item_words"]), list_values(batch["words"])
             bounds = offsets(sizes)[:-1]
             scores, first, stop = align(np.split(item_words, offsets(item_sizes)[1:-1]), np.split(words, bounds[1:])).T
-            start, end = (
-                list_values(batch["starts"])[0][bounds + first], list_values(batch["ends"])[0][bounds + stop - 1]
-            )
+            start = list_values(batch["starts"])[0][bounds + first]
+            end = list_values(batch["ends"])[0][bounds + stop - 1]
             yield pa.record_batch([batch["doc_id"], batch["item"], item_sizes, scores, start, end], names)
 
     names = ["doc_id", "item", "item_size", "score", "start", "end"]

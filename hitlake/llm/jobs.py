@@ -50,9 +50,8 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
 
     def spelled(findings: Column) -> Column:
-        return F.array_join(
-            F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end)), ","
-        )
+        spans = F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end))
+        return F.array_join(spans, ",")
 
     kinds = [rule.kind for rule in BASE_RULES]
     return scanned.select(

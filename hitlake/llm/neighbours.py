@@ -34,7 +34,7 @@ MIN_BLOCKS = 16
 
 _FOUND_SCHEMA = "query_id long, vec_id long, score double"
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -140,9 +140,8 @@ class VectorIndex:
 
     def exact_neighbours(self, queries: pa.Table, k: int) -> DataFrame:
         """The true answer for a few usable queries, by comparing them with every vector."""
-        ids, matrix, dimensions = (
-            queries["vec_id"].to_numpy(), _matrix(queries["embedding"], self.dimensions), self.dimensions
-        )
+        dimensions = self.dimensions
+        ids, matrix = queries["vec_id"].to_numpy(), _matrix(queries["embedding"], dimensions)
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             best = _Best(ids, matrix, k)
@@ -179,7 +178,7 @@ class VectorIndex:
             np.put_along_axis(ratio_of_list, found, ratios, axis=1)
             needed = np.minimum.reduceat(ratio_of_list[asker, lists], offsets(sizes)[:-1])
             ratio = float(np.quantile(needed, self.settings.target_recall, method="higher"))
-        log.info(
+        logger.info(
             "beam %d of %d lists, ratio %.3f: recall %.3f", beam, len(graph.centroids), ratio, np.mean(needed <= ratio)
         )
         return Breadth(beam, ratio, least)
@@ -240,11 +239,8 @@ def _by_block(vectors: DataFrame, blocks: np.ndarray, parts: np.ndarray) -> Data
                 row = np.repeat(np.arange(len(batch)), sizes)
                 lists = lists[np.lexsort([lists, row])]
                 first = run_starts(row << 32 | blocks[lists])
-                added = [
-                    list_array(lists, np.diff(first, append=len(lists))),
-                    blocks[lists[first]],
-                    parts[lists[first]],
-                ]
+                leading = lists[first]
+                added = list_array(lists, np.diff(first, append=len(lists))), blocks[leading], parts[leading]
                 own = batch.select(["vec_id", "embedding"]).take(row[first]).columns
                 yield pa.record_batch([*own, *added], [*batch.schema.names, "block", "parts"])
 
@@ -262,9 +258,8 @@ def _search_block(queries: pa.Table, vectors: pa.Table, dimensions: int, k: int)
         return dict(zip(lists[order][first].tolist(), rows, strict=False))
 
     best = _Best(queries["vec_id"].to_numpy(), _matrix(queries["embedding"], dimensions), k)
-    ids, matrix, members = (
-        vectors["vec_id"].to_numpy(), _matrix(vectors["embedding"], dimensions), rows_by_list(vectors)
-    )
+    ids, matrix = vectors["vec_id"].to_numpy(), _matrix(vectors["embedding"], dimensions)
+    members = rows_by_list(vectors)
     for number, asking in rows_by_list(queries).items():
         if number in members:
             best.offer(asking, ids[members[number]], matrix[members[number]])

@@ -76,8 +76,9 @@ def _splits_words(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
-        and (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex", True))
-        == ("ByteLevel", False, True)
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
         and not any(
             token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" " + _PUNCTUATION)
             for token in definition["added_tokens"]

@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitlake.functions.text import ascii_lower
 from hitlake.llm.frames import broadcast_if_small
 from hitlake.storage.folder import Folder
 from hitlake.storage.scratch import materialized, temporary_folder
@@ -24,7 +25,7 @@ ALLOW, BLOCK = "allow", "block"
 # One in so many example URLs is held out to calibrate the scores.
 CALIBRATION_FOLDS = 5
 
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # The control characters that stand before and after a URL.
 _START, _END = "\x02", "\x03"
 # Log-ratios are added as whole multiples of this, so that a sum does not depend on the order of its terms.
@@ -65,16 +66,9 @@ def judge_urls(
     A null URL is an empty one, and none is too long. Repeated rows get the same answer and teach the models once.
     Further columns are ignored.
     """
-    parts = F.lit("://([^/?#]*)([^?#]*)")
+    host, path = (F.regexp_extract("url", _HOST_AND_PATH, group) for group in (1, 2))
     urls = pages.select(F.struct(*keys).alias("key"), F.expr("coalesce(string(url), '') AS url"))
-    ruled = urls.withColumns(
-        {
-            "host": F.translate(
-                F.call_function("regexp_extract", "url", parts, F.lit(1)), _UPPER_CASE, _UPPER_CASE.lower()
-            ),
-            "path": F.call_function("regexp_extract", "url", parts, F.lit(2)),
-        }
-    ).withColumn("rule", _longest_rule(rules))
+    ruled = urls.withColumns({"host": ascii_lower(host), "path": path}).withColumn("rule", _longest_rule(rules))
     with temporary_folder(pages.sparkSession, "url-filter") as folder:
         examples = ruled.select("url", (F.col("rule.verdict") == BLOCK).alias("rejected"))
         scores = materialized(train_url_model(examples, order, folder).score(urls, folder))
@@ -130,15 +124,13 @@ class UrlModel:
         def likelihood(rejected: int) -> Column:
             def blend(shorter: Column, level: Column) -> Column:
                 count, variety = F.coalesce(level.counts[rejected], F.lit(0)), level.varieties[rejected]
-                return F.when(
-                    variety > 0, (count + variety * shorter) / (level.totals[rejected] + variety)
-                ).otherwise(shorter)
+                blended = (count + variety * shorter) / (level.totals[rejected] + variety)
+                return F.when(variety > 0, blended).otherwise(shorter)
 
             return F.aggregate("levels", F.lit(1 / 256), blend)
 
-        return levels.select(
-            "gram", (F.log(likelihood(1) / likelihood(0)) / _NATS_PER_UNIT).cast("long").alias("log_ratio")
-        )
+        units = F.log(likelihood(1) / likelihood(0)) / _NATS_PER_UNIT
+        return levels.select("gram", units.cast("long").alias("log_ratio"))
 
 
 def train_url_model(examples: DataFrame, order: int = 5, folder: Folder | None = None) -> UrlModel:
@@ -148,22 +140,20 @@ def train_url_model(examples: DataFrame, order: int = 5, folder: Folder | None =
     """
     examples = examples.select("url", "rejected").dropna().distinct()
     examples = materialized(examples.withColumn("held_out", F.xxhash64("url") % CALIBRATION_FOLDS == 0), folder)
-    grams = materialized(
-        examples.select("rejected", "held_out", _grams(order)).groupBy("rejected", "held_out", "gram").count(), folder
-    )
+    steps = examples.select("rejected", "held_out", _grams(order))
+    grams = materialized(steps.groupBy(*steps.columns).count(), folder)
     held_out = examples.where("held_out")
     scores = UrlModel(materialized(_counts(grams.where("NOT held_out"), order), folder), order).score(held_out, folder)
     # A ratio of probabilities that are made of 64-bit counts is bounded, and so is the number of these bins.
     histogram = held_out.join(scores, "url").groupBy(F.round("log_ratio", 2), "rejected").count().collect()
-    return UrlModel(
-        materialized(_counts(grams, order), folder), order, *_calibration(np.array(histogram, float).reshape(-1, 3))
-    )
+    slope, intercept = _calibration(np.array(histogram, float).reshape(-1, 3))
+    return UrlModel(materialized(_counts(grams, order), folder), order, slope, intercept)
 
 
 def _grams(order: int) -> Column:
     """A row for each character of ``url`` and for its end, each with the ``order`` characters before it."""
     padded = F.concat(F.lit(_START * order), "url", F.lit(_END))
-    return F.explode_outer(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}})).") , 1)).alias("gram")
+    return F.explode_outer(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)).alias("gram")
 
 
 def _counts(grams: DataFrame, order: int) -> DataFrame:

@@ -91,9 +91,8 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
             lines = (line.decode().partition(":") for line in iter(lambda: archive.readline().rstrip(b"\r\n"), b""))
             fields = {name.lower(): value.strip(" \t") for name, _, value in lines}
             block = archive.read(int(fields.get("content-length", 0)))
-            if not version.startswith(b"WARC/") or archive.read(4) != _END or fields.get(
-                "warc-block-digest"
-            ) != _digest(block):
+            is_framed = version.startswith(b"WARC/") and archive.read(len(_END)) == _END
+            if not is_framed or fields.get("warc-block-digest") != _digest(block):
                 raise DamagedArchive(f"record {fields.get('warc-record-id')} is malformed or differs from its digest")
             yield fields, block
 
@@ -112,12 +111,5 @@ def page_row(fields: Mapping[str, str], block: bytes) -> tuple:
         payload, size, digest = None, int(re.search(rb"Content-Length: (\d+)", http)[1]), fields["warc-payload-digest"]
     else:
         size, digest = len(payload), _digest(payload)
-    return (
-        page_id,
-        fields["warc-target-uri"],
-        fields["warc-type"],
-        refers_to,
-        payload,
-        size,
-        digest.removeprefix(_DIGEST_PREFIX),
-    )
+    url, kind = fields["warc-target-uri"], fields["warc-type"]
+    return page_id, url, kind, refers_to, payload, size, digest.removeprefix(_DIGEST_PREFIX)
