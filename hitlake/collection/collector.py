@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date, datetime, timedelta
@@ -92,16 +93,15 @@ class Collector:
         return Run(self.table.next_run(), partitions, wanted, live, again)
 
     def _check(self, partition: Partition) -> None:
+        """Each of these steps raises if the setting that it uses is faulty."""
         self.config.format_of(partition)
         locations = self.config.locations_of(partition.profile)
         systems = file_systems(self.spark, locations)
         for root in root_folders([partition.source]):
             systems.locate(folder_uri(self.spark, root, locations))
-            bucket = "/".join(root.split("/")[:3]) + "/"
-            if locations.is_profile and root.startswith("s3://") and not systems.reaches(
-                folder_uri(self.spark, bucket, locations)
-            ):
-                raise UnreachableSource(f"profile {partition.profile!r} does not reach {bucket}")
+            bucket = re.match("s3://[^/]*/", root) if locations.is_profile else None
+            if bucket and not systems.reaches(folder_uri(self.spark, bucket[0], locations)):
+                raise UnreachableSource(f"profile {partition.profile!r} does not reach {bucket[0]}")
         if partition.row_filter is not None:
             collect_filter(self.table.stored.read([]), partition.row_filter)
 

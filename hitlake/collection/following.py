@@ -38,10 +38,9 @@ def follow_files(listed: DataFrame, progress: DataFrame, run: Run, systems: File
     known, listed = materialized(known_files(progress), scratch), materialized(listed, scratch)
     resting = listed.join(known if run.live else known.where("NOT has_rest"), _STAMP)
     changed = materialized(_examined(listed.join(resting, _FILE, "left_anti"), run, systems), scratch)
-    latest = F.row_number().over(Window.partitionBy(*_FILE).orderBy(F.desc("tp_run"))) == 1
-    reopened = resting.withColumns({"latest": latest, "damaged": F.lit(False)}).where(
-        F.col("latest") & has_something_for(run)
-    )
+    recency = F.row_number().over(Window.partitionBy(*_FILE).orderBy(F.desc("tp_run")))
+    latest = resting.withColumn("recency", recency).where("recency = 1")
+    reopened = latest.where(has_something_for(run)).withColumn("damaged", F.lit(False))
     if changed.isEmpty():
         return reopened.select(*_FOLLOWED)
 
@@ -75,20 +74,8 @@ def _examined(files: DataFrame, run: Run, systems: FileSystems) -> DataFrame:
         stop = complete if live else length
         anchors = [digests[power] for power in powers if power <= length]
         taken = stop, complete, digests.get(stop), anchors[stop.bit_length() - 1] if stop else None
-        return [
-            (
-                partition,
-                path,
-                size,
-                modified,
-                uri,
-                f"{number if stop else 0}:{path}",
-                taken,
-                stop < length,
-                not text,
-                anchors,
-            )
-        ]
+        file_id, has_rest = f"{number if stop else 0}:{path}", stop < length
+        return [(partition, path, size, modified, uri, file_id, taken, has_rest, text is None, anchors)]
 
     files = files.select(*_STAMP, "uri")
     added = f"file_id string, taken {TAKEN.simpleString()}, has_rest boolean, damaged boolean, anchors array<string>"

@@ -26,6 +26,7 @@ _READINGS = (
     "wanted array<struct<start: timestamp_ntz, end: timestamp_ntz>>, "
     "tp_partition string, tp_index string, tp_source_type string, tp_source_name string, format_name string"
 )
+_ORIGINS = "file_path string, tp_partition string, tp_source_location string, content bigint"
 
 
 @dataclass(frozen=True)
@@ -113,29 +114,27 @@ def withdraw_outgrown_lines(
         wanted = halves.where(F.col("kind") == kind).select("tp_partition", "file_path", "tp_date", content).collect()
         days = {half.tp_date for half in wanted} if kind == "requests" else None
         folders = sorted(set(table.folders(kind, {half.tp_partition for half in wanted}, days)) - set(spared))
-        if not folders:
-            continue
-        origins = [
-            (number, half.tp_partition, path, half.content)
-            for number, half in enumerate(wanted)
-            for path in paths[half[:2]]
-        ]
-        origins = small_frame(
-            table.spark, origins, "number int, tp_partition string, tp_source_location string, content bigint"
-        )
-        equal = table.located_in(kind, folders).select("*", content).join(F.broadcast(origins), origins.columns[1:])
-        latest = equal.groupBy("number").agg(F.expr("max(struct(tp_run, place)).place AS place")).select("place")
-        places = latest.collect()
-        loads = {row.place.load for row in places}
-        if folders := [folder for folder in folders if load_of(folder) in loads]:
-            kept = table.located_in(kind, folders).join(
-                small_frame(table.spark, places, latest.schema), "place", "left_anti"
-            )
-            added += table.stage_lines(kept.withColumn("kind", F.lit(kind)))
-            replaced += folders
+        if folders:
+            origins = [
+                (half.file_path, half.tp_partition, path, half.content) for half in wanted for path in paths[half[:2]]
+            ]
+            rows = table.located_in(kind, folders).select("*", content)
+            places = _latest_places(rows, small_frame(table.spark, origins, _ORIGINS))
+            loads = {row.place.load for row in places.collect()}
+            if holding := [folder for folder in folders if load_of(folder) in loads]:
+                kept = table.located_in(kind, holding).join(F.broadcast(places), "place", "left_anti")
+                added += table.stage_lines(kept.withColumn("kind", F.lit(kind)))
+                replaced += holding
     return added, replaced
 
 
+def _latest_places(rows: DataFrame, origins: DataFrame) -> DataFrame:
+    """For each file among the few ``origins``, the ``place`` of the last stored row with that origin and content."""
+    equal = rows.join(F.broadcast(origins), ["tp_partition", "tp_source_location", "content"])
+    latest = equal.groupBy("tp_partition", "file_path").agg(F.expr("max(struct(tp_run, place)).place AS place"))
+    return small_frame(rows.sparkSession, latest.collect(), latest.schema)
+
+
 def fails_filter(partitions: Iterable[Partition]) -> Column:
     """Whether a request's ``tp_partition`` has a row filter that is false or null for it."""
     return any_of(

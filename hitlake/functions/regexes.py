@@ -91,11 +91,9 @@ def _without_deep_repeats(regex: str) -> str:
         first = turn if found["repeat"] == "+" else ""
         return f"(?:{first}(?:{turn}{{4096}}+)*(?:{turn}{{64}}+){{0,63}}{turn}{{0,63}})"
 
-    return (
-        regex
-        if re.search(r"\\[1-9]|\(\?[a-zU-]", regex) or not compiles(regex)
-        else _REPEATED_CHOICE.sub(in_blocks, regex)
-    )
+    if re.search(r"\\[1-9]|\(\?[a-zU-]", regex) or not compiles(regex):
+        return regex
+    return _REPEATED_CHOICE.sub(in_blocks, regex)
 
 
 @cache
@@ -106,8 +104,5 @@ def _is_unambiguous(choice: str) -> bool:
     if len(firsts) < 2 or "|" in firsts:
         return False
     everything = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF)
-    return (
-        not _compiled("(?d)" + "|".join(f"(?={one}){other}" for one, other in combinations(firsts, 2)))
-        .matcher(everything)
-        .find()
-    )
+    overlaps = "|".join(f"(?={one}){other}" for one, other in combinations(firsts, 2))
+    return not _compiled(f"(?d){overlaps}").matcher(everything).find()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # ``F.sum``, ``F.min`` or ``F.max``, and the column to apply it to.
@@ -29,11 +29,10 @@ def running_totals(
     rows = rows.withColumn("_stretch", stretch)
     measures = {**before, **(after or {})}
 
-    def preceding(name: str, partition: Sequence[str], columns: Sequence[str]):
+    def preceding(name: str, partition: Sequence[str], columns: Sequence[str]) -> WindowSpec:
         direction = F.asc if name in before else F.desc
-        return (
-            Window.partitionBy(*partition).orderBy(*map(direction, columns)).rowsBetween(Window.unboundedPreceding, -1)
-        )
+        in_order = Window.partitionBy(*partition).orderBy(*map(direction, columns))
+        return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
     own = [*keys, "_stretch"]
     within = {name: total(column).over(preceding(name, own, order)) for name, (total, column) in measures.items()}

@@ -159,13 +159,11 @@ def _read_in_tasks(spark: SparkSession, spans: Sequence[Span], locations: Locati
             yield uri, start, stop, None
             return
         with tasks.as_listed(systems.open(uri), size) as stream:
-            yield from (
-                (uri, start, stop, block) for block in tasks.text_blocks(stream, uri, split_start, split_stop, stop)
-            )
+            for block in tasks.text_blocks(stream, uri, split_start, split_stop, stop):
+                yield uri, start, stop, block
 
-    work = _splits(
-        small_frame(spark, [span[:4] for span in spans], "uri string, start bigint, stop bigint, size bigint")
-    )
+    rows = [(span.uri, span.start, span.stop, span.file_size) for span in spans]
+    work = _splits(small_frame(spark, rows, "uri string, start bigint, stop bigint, size bigint"))
     if (size := sum(span.size for span in spans)) > _split_bytes(spark):
         work = work.repartition(_task_count(spark, len(spans), size))
     blocks = tasks.expand_rows(work, read, "uri string, start bigint, stop bigint, block binary")

@@ -55,9 +55,8 @@ class StoredTable:
     def _last_snapshot(self) -> int:
         """By the hint. Only if that is missing, half-written or outdated are the versions listed."""
         with suppress(Py4JJavaError, ValueError):
-            if self._root.exists(_HINT) and self._root.exists(
-                _version_file(hinted := int(self._root.read_text(_HINT)))
-            ):
+            hinted = int(self._root.read_text(_HINT)) if self._root.exists(_HINT) else 0
+            if hinted and self._root.exists(_version_file(hinted)):
                 return hinted
         latest = max((int(PurePosixPath(name).stem) for name in self._root.names("_versions/*.json")), default=0)
         return max(1, latest - latest % VERSIONS_PER_SNAPSHOT)

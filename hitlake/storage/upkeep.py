@@ -90,6 +90,5 @@ def replay_rejected(
     origin = F.col("tp_partition"), F.col("tp_index"), "replay"
     recovered = enrich_provenance(table.rebalanced(requests.drop("stored")), *origin, run=table.next_run())
     remaining = where_computed(assessed, F.isnotnull("reason")).selectExpr("stored.*", "'rejected' AS kind")
-    table.stored.publish(
-        [*table.stage_lines(recovered.where(row_filter or "true")), *table.stage_lines(remaining)], folders
-    )
+    staged = table.stage_lines(recovered.where(row_filter or "true")) + table.stage_lines(remaining)
+    table.stored.publish(staged, folders)
