@@ -17,7 +17,7 @@ _TOLERANCE = 1e-7
 
 
 def plan_bins(
-    histogram: Mapping[int, int], capacity: int, groups: int = 256, small_share: float = 1 / 16
+    histogram: Mapping[int, int], capacity: int, groups: int = 256, small_share: float = 1 / 6
 ) -> list[Bins]:
     """Pack ``histogram[length]`` items of each length from 1 to ``capacity`` into few bins.
 
