@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlake.llm.alignment import MATCH, align
-from hitlake.llm.frames import broadcast_if_small, per_group, without_ids
+from hitlake.llm.frames import broadcast_if_small, per_group, small_batches, without_ids
 from hitlake.llm.texts import (
     Alphabet,
     chunks,
@@ -74,7 +74,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: MatchSet
     """
     docs = docs.where("doc_id IS NOT NULL").selectExpr("doc_id", "string(text) AS text")
     benchmark = benchmark.where("item_id IS NOT NULL").selectExpr("item_id", "string(text) AS text")
-    with temporary_folder(docs.sparkSession, "decontamination") as folder:
+    with temporary_folder(docs.sparkSession, "decontamination") as folder, small_batches(docs.sparkSession):
         named = materialized(_item_words(benchmark, settings.seed_words), folder)
         items = materialized(named.drop("item_id").dropDuplicates(["item"]), folder)
         longest, word_count = items.agg(F.max(F.size("words")), F.sum(F.size("words"))).first()

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitlake.session import using_settings
+
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -37,5 +40,10 @@ def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.alias("docs").join(ids.alias("ids"), F.expr("docs.doc_id = ids.doc_id"), "left_anti")
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a block in which whole documents go to Python. Spark's usual batches would take tens of megabytes."""
+    return using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitlake.llm.frames import broadcast_if_small, per_group, without_ids
+from hitlake.llm.frames import broadcast_if_small, per_group, small_batches, without_ids
 from hitlake.llm.linking import TILE_KEYS, in_tiles, link_groups
 from hitlake.llm.parity_sketch import ShingleSimilarity
 from hitlake.llm.sketch_screen import isolated_documents
@@ -43,7 +43,7 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float
     ignored.
     """
     similarity = ShingleSimilarity(shingle_words, threshold)
-    with temporary_folder(docs.sparkSession, "jaccard-join") as folder:
+    with temporary_folder(docs.sparkSession, "jaccard-join") as folder, small_batches(docs.sparkSession):
         members, nodes, followers = _candidates(docs, similarity, folder)
         classes = link_groups(
             followers.select("node", "group"),
@@ -65,7 +65,7 @@ def jaccard_links(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
     ``jaccard``. Unlike the components, it can grow with the square of a group of near copies.
     """
     similarity = ShingleSimilarity(shingle_words, threshold)
-    with temporary_folder(docs.sparkSession, "jaccard-join") as folder:
+    with temporary_folder(docs.sparkSession, "jaccard-join") as folder, small_batches(docs.sparkSession):
         members, nodes, followers = _candidates(docs, similarity, folder)
         tiles = in_tiles(followers.withColumn("root", F.col("node")), TILE_SHINGLES)
         pairs = _similar_in_tiles(tiles, nodes, similarity, unite=False).union(followers.select("node", "group"))

@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlake.llm.bin_plan import Bins, plan_bins
+from hitlake.llm.frames import small_batches
 from hitlake.llm.texts import offsets, ranges, run_starts
 from hitlake.llm.tokens import BatchEncoder
 from hitlake.session import small_frame
 from hitlake.storage.scratch import materialized
 
-# So much text is encoded together. More finds more repeated words, and needs about ten times its size in memory.
-TEXT_BYTES_PER_STEP = 24 << 20
+# So much text is encoded together, which takes about ten times its size in memory.
+TEXT_BYTES_PER_STEP = 4 << 20
 # The pieces of one length are numbered in this many lanes at least, and in more if a lane would exceed this many.
 MIN_LANES, PIECES_PER_LANE = 64, 100_000
 
@@ -46,7 +47,9 @@ def pack_documents(
     null id. Equal lengths are placed in an order that does not depend on the partitioning. Further columns are ignored.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    return place_pieces(materialized(_pieces(docs, definition, end_id, capacity, with_ids)), capacity)
+    with small_batches(docs.sparkSession):
+        pieces = materialized(_pieces(docs, definition, end_id, capacity, with_ids))
+    return place_pieces(pieces, capacity)
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

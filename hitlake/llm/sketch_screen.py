@@ -26,7 +26,7 @@ from hitlake.llm.texts import chunks, offsets, run_starts
 
 # The keys of about this much text are counted together.
 TEXT_BYTES_PER_RANGE = 64 << 20
-PARCEL_KEYS = 8 << 20
+PARCEL_KEYS = 1 << 20
 # A sketch is known by 16 bits within its parcel.
 PARCEL_SKETCHES = 1 << 16
 

@@ -22,7 +22,7 @@ _MIX_32 = (np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35))
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
+def chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, list[bytes]]]:
     """Consecutive rows and their UTF-8 bytes, about ``CHUNK_BYTES`` at a time. No text is cut; null is empty."""
     raw = texts.cast(pa.large_binary()).fill_null(b"")
     ends = np.cumsum(pc.binary_length(raw).to_numpy() + 1)

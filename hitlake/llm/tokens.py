@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import re
 from itertools import chain
 
@@ -16,6 +15,8 @@ from hitlake.llm.texts import list_array, offsets
 
 # Segments that are held as Python objects at a time.
 SEGMENTS_PER_STEP = 256
+# The segments that are remembered from call to call, and their ids, take at most about this much.
+MEMORY_BYTES = 24 << 20
 
 # A word of Latin, Greek or Cyrillic letters with its leading space, which every version of Unicode keeps in one piece.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
@@ -26,14 +27,16 @@ class BatchEncoder:
     """Gives exactly the ids of ``tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
     A byte-level BPE never merges across the words that its pattern finds. So texts are cut where that pattern is
-    certain to cut, and each different segment of a batch is encoded once. Any other tokenizer gets whole texts.
+    certain to cut, and a segment that was met recently is not encoded again. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._splits_words = _splits_words(json.loads(definition))
+        self._splits_words = _splits_words(self._tokenizer)
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._byte_spelling = [spell(chr(point))[0][0] for point in range(0x500)]
 
@@ -49,9 +52,23 @@ class BatchEncoder:
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         segments = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        ids = self._encode_each(segments.dictionary).take(segments.indices)
+        ids = self._recalled(segments.dictionary).take(segments.indices)
         return ids.values.to_numpy(), np.diff(ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
 
+    def _recalled(self, segments: pa.Array) -> pa.Array:
+        """The ids of some different segments. A full memory keeps its older half, which has the frequent words."""
+        if self._known.nbytes + self._known_ids.nbytes > MEMORY_BYTES:
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
+        needed_at = pc.index_in(self._known, segments).fill_null(-1).to_numpy()
+        positions = np.full(len(segments), -1)
+        positions[needed_at[needed_at >= 0]] = np.flatnonzero(needed_at >= 0)
+        new = segments.filter(positions < 0)
+        positions[positions < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_each(new)])
+        return self._known_ids.take(positions)
+
     def _encode_each(self, segments: pa.Array) -> pa.Array:
         values, sizes = [np.zeros(0, np.uint32)], []
         for start in range(0, len(segments), SEGMENTS_PER_STEP):
@@ -71,18 +88,16 @@ class BatchEncoder:
         ]
 
 
-def _splits_words(definition: dict) -> bool:
+def _splits_words(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer cuts by the byte-level pattern alone, and no added token reaches across such a cut."""
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(
-            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" " + _PUNCTUATION)
-            for token in definition["added_tokens"]
-        )
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not any(token.lstrip or token.rstrip or set(token.content) & set(" " + _PUNCTUATION) for token in added)
+        and not any(_PLAIN_WORD.fullmatch(token.content) for token in added)
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -97,9 +98,9 @@ def train_toxicity_model(
     Without any example, every text scores near 0. Further columns are ignored.
     """
     sample = _sample(docs, labels, settings)
-    texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(bool)
+    texts, toxic = sample["text"], sample["toxic"].to_numpy().astype(bool)
     vocabulary, evidence = _vocabulary(texts, toxic, settings)
-    learned = _fit(*_bags(texts, vocabulary, settings), toxic, evidence, settings)
+    learned = _fit(list(_bags(texts, vocabulary, settings)), toxic, evidence, settings)
     return ToxicityModel(settings, docs.sparkSession.sparkContext.broadcast((vocabulary, *learned)))
 
 
@@ -115,10 +116,12 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> p
         examples = materialized(examples.where(F.col("bytes") <= settings.max_sample_bytes), folder)
         sizes = examples.select("draw", "bytes").orderBy("draw").limit(settings.max_sample_rows).toArrow()
         draws = sizes["draw"].to_numpy()[np.cumsum(sizes["bytes"].to_numpy()) <= settings.max_sample_bytes]
-        return examples.where(F.col("draw") <= (int(draws[-1]) if len(draws) else None)).toArrow().sort_by("draw")
+        return examples.where(F.col("draw") <= (int(draws[-1]) if len(draws) else None)).orderBy("draw").toArrow()
 
 
-def _bucket_counts(texts: pa.Array, settings: ToxicitySettings) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _bucket_counts(
+    texts: pa.ChunkedArray, settings: ToxicitySettings
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Triples of arrays that say which text holds which bucket how often."""
     alphabet = Alphabet(_WORD_CHARACTERS)
     for rows, chunk in chunks(texts):
@@ -130,9 +133,9 @@ def _bucket_counts(texts: pa.Array, settings: ToxicitySettings) -> Iterator[tupl
         yield pairs[starts] >> 32, pairs[starts] & 0xFFFFFFFF, np.diff(starts, append=len(pairs))
 
 
-def _vocabulary(texts: pa.Array, toxic: np.ndarray, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
+def _vocabulary(texts: pa.ChunkedArray, toxic: np.ndarray, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
     """The buckets worth an embedding, and for each the logarithm of how much more often toxic texts hold it."""
-    holders = np.zeros(((1 << settings.bucket_bits) + 1, 2), np.int64)
+    holders = np.zeros(((1 << settings.bucket_bits) + 1, 2), np.int32)
     for text, bucket, _ in _bucket_counts(texts, settings):
         np.add.at(holders.reshape(-1), 2 * bucket + toxic[text], 1)
     seen = np.flatnonzero(holders.any(axis=1))
@@ -147,25 +150,26 @@ def _vocabulary(texts: pa.Array, toxic: np.ndarray, settings: ToxicitySettings)
     return seen[best], evidence[best]
 
 
-def _bags(texts: pa.Array, vocabulary: np.ndarray, settings: ToxicitySettings) -> list[np.ndarray]:
-    """A sparse matrix as arrays of text, position in the vocabulary, and that bucket's share of the text's n-grams."""
+class _Bags(NamedTuple):
+    """Some texts as a sparse matrix: a ``text`` has this ``share`` of its n-grams in that vocabulary ``entry``."""
+
+    text: np.ndarray
+    entry: np.ndarray
+    share: np.ndarray
+
+
+def _bags(texts: pa.ChunkedArray, vocabulary: np.ndarray, settings: ToxicitySettings) -> Iterator[_Bags]:
     position = np.full((1 << settings.bucket_bits) + 1, -1, np.int32)
     position[vocabulary] = np.arange(len(vocabulary))
-    parts = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32))]
+    index_type = np.min_scalar_type(max(len(texts), len(vocabulary)))
     for text, bucket, count in _bucket_counts(texts, settings):
         kept = position[bucket] >= 0
         shares = count[kept] / (np.bincount(text, count)[text[kept]] + settings.padding)
-        parts.append((text[kept].astype(np.int32), position[bucket[kept]], shares.astype(np.float32)))
-    return [np.concatenate(column) for column in zip(*parts, strict=True)]
+        yield _Bags(text[kept].astype(index_type), position[bucket[kept]].astype(index_type), shares.astype(np.float32))
 
 
 def _fit(
-    text: np.ndarray,
-    entry: np.ndarray,
-    share: np.ndarray,
-    toxic: np.ndarray,
-    evidence: np.ndarray,
-    settings: ToxicitySettings,
+    bags: list[_Bags], toxic: np.ndarray, evidence: np.ndarray, settings: ToxicitySettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Embeddings, weights and biases that minimize the cross-entropy, found together by full-batch Adam.
 
@@ -183,9 +187,12 @@ def _fit(
     for epoch in range(1, settings.epochs + 1):
         # With two classes, the softmax and its gradient depend only on the difference of the logits.
         embeddings, direction = scaled * units, weights @ signs
-        margins = np.bincount(text, share * (embeddings @ direction)[entry], len(toxic)) + biases @ signs
-        errors = (_logistic(margins) - toxic) / max(len(toxic), 1)
-        by_entry = np.bincount(entry, share * errors[text], len(evidence))
+        log_odds, margins = embeddings @ direction, np.full(len(toxic), biases @ signs)
+        for text, entry, share in bags:
+            margins += np.bincount(text, share * log_odds.take(entry), len(toxic))
+        errors, by_entry = (_logistic(margins) - toxic) / max(len(toxic), 1), np.zeros(len(evidence))
+        for text, entry, share in bags:
+            by_entry += np.bincount(entry, share * errors.take(text), len(evidence))
         gradients = (
             np.outer(by_entry, direction) * units + settings.weight_decay * scaled,
             np.outer(by_entry @ embeddings, signs) + settings.weight_decay * weights,
