@@ -29,6 +29,9 @@ TILE_LINES = 256
 # The width of the parity bitmap that spares most of those comparisons, in 64-bit words.
 BITMAP_WORDS = 32
 
+# Hashes do not repeat, so Parquet would build its dictionaries in vain.
+_TABLES_OF_HASHES = {"parquet.enable.dictionary": "false"}
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -89,9 +92,9 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
 
     Columns: ``doc_id``, ``text_digest``, ``line_no`` (from 0), ``kept_doc_id`` and ``kept_line_no``.
     """
-    lines = _lines(docs)
-    with temporary_folder(docs.sparkSession, "line-dedup") as folder:
-        with using_settings(docs.sparkSession, _aggregation_settings(similarity)):
+    spark, lines = docs.sparkSession, _lines(docs)
+    with temporary_folder(spark, "line-dedup") as folder, using_settings(spark, _TABLES_OF_HASHES):
+        with using_settings(spark, _aggregation_settings(similarity)):
             signatures = materialized(_signatures(lines, similarity), folder)
         members = materialized(_bucket_members(signatures, folder), folder)
         places = materialized(_places(lines, signatures, members, folder), folder)
@@ -207,8 +210,9 @@ def _may_be_similar(similarity: LineSimilarity) -> str:
     """SQL for whether the sizes and bitmaps of lines ``a`` and ``b`` leave that possible, cheapest test first."""
     shared, whole = similarity.ratio
     allowed = f"(a.size + b.size) * {whole - shared} DIV {whole + shared}"
-    distance = " + ".join(f"bit_count(a.word{n} ^ b.word{n})" for n in range(BITMAP_WORDS))
-    return f"abs(a.size - b.size) <= {allowed} AND {distance} <= {allowed}"
+    distances = [f"bit_count(a.word{n} ^ b.word{n})" for n in range(BITMAP_WORDS)]
+    bounds = ["abs(a.size - b.size)", " + ".join(distances[::2]), " + ".join(distances)]
+    return " AND ".join(f"{bound} <= {allowed}" for bound in bounds)
 
 
 def _similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -216,8 +220,11 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarit
     (shared, whole), lines = similarity.ratio, texts.select("node", "line")
     both = pairs.toDF("a", "b").join(lines.toDF("a", "x"), "a").join(lines.toDF("b", "y"), "b")
     sets = both.select("a", "b", _shingles("x", similarity).alias("x"), _shingles("y", similarity).alias("y"))
-    similar = F.expr(f"{whole}L * size(array_intersect(x, y)) >= {shared}L * size(array_union(x, y))")
-    return sets.select("a", "b", computed_once(similar).alias("similar")).where("similar").drop("similar")
+    counted = sets.withColumn("common", F.expr("bigint(size(array_intersect(x, y)))"))
+    # The first bound on the union counts repeated shingles too. Where even that will do, the union is not formed.
+    unions = ("size(x) + size(y) - common", "size(array_union(x, y))")
+    similar = F.expr(" OR ".join(f"{whole} * common >= {shared}L * ({union})" for union in unions))
+    return counted.select("a", "b", computed_once(similar).alias("similar")).where("similar").drop("similar")
 
 
 def _similar_to_leaders(
