@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from hitlake.plans import feeds, streams
+from hitlake.plans import feeds, streams, tables
 from tests.support.brute_force import TYPES, Dataset, grouped, problem, uri_rules
 from tests.support.frames import assert_rows
 
@@ -90,3 +90,15 @@ def test_streamed_alerts(spark, sample_dir):
     expected = [{**row, "rule": rule} for row in requests for rule in uri_rules(row["request_uri"])]
     assert len({row["rule"] for row in expected}) == 3
     assert_rows(streams.stream_threat_alerts(spark, sample_dir), expected)
+
+
+def test_each_replayed_line_ends_in_exactly_one_place(spark, data_dir):
+    dataset, expected = Dataset(data_dir), {}
+    for row in dataset.feed:
+        names = ("combined" if row["format_name"] is None else row["format_name"], "combined", "api")
+        trials = ((name, dataset.assess(name, row["line"])) for name in names)
+        name, typed = next(((name, typed) for name, typed in trials if not typed["reason"]), (None, {}))
+        outcome = "quarantined" if name is None else "recovered" if row["reason"] else "stored"
+        values = map(typed.get, ("tp_timestamp", "remote_addr", "request_uri", "status"))
+        expected[row["line_id"]] = (row["line_id"], outcome, name, row["reason"], *values)
+    assert_rows(tables.replay_rejected_lines(spark, data_dir), expected.values())
