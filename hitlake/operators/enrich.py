@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hitlake.formats import LogFormat
 from hitlake.functions import conversions
 from hitlake.functions.times import timestamp, whole_units_between
-from hitlake.operators.parse import non_blank, parse_mixed
+from hitlake.operators.parse import format_name, non_blank, parse_mixed
 from hitlake.operators.shaping import where_computed
 from hitlake.schema import LOG_COLUMNS, PLACEHOLDER, TEXT, TIME
 
@@ -134,7 +134,7 @@ def assess(raw: DataFrame) -> DataFrame:
 
 def assess_lines(lines: DataFrame, formats: Iterable[LogFormat]) -> DataFrame:
     """Parse and assess every non-blank line of a feed by the format in its ``format_name``."""
-    return assess(parse_mixed(non_blank(lines), formats))
+    return assess(parse_mixed(non_blank(lines).withColumn("format_name", format_name()), formats))
 
 
 def accepted_rows(assessed: DataFrame) -> DataFrame:
