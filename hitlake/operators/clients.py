@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hitlake.functions.measures import error_count, request_count, sums, total_bytes_sent
 from hitlake.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, epoch_micros, period_number, seconds
+from hitlake.operators.shaping import where_computed
 
 # Sliding counts are taken in stretches of this many hours, each with a copy of the hour before it.
 _STRETCH_HOURS = 6
@@ -52,25 +53,36 @@ def client_sessions(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 def peak_request_rates(log: DataFrame, hourly_limit: int = 1000) -> DataFrame:
     """Each client's most requests in any sliding minute and hour, as a basis for rate limits.
 
-    Requests are counted per timestamp first. Logs give whole seconds, so even the busiest client has at most 25,200
-    rows in a stretch. A sliding count is the difference of two running totals, whatever the length of the window.
+    Requests are summed up per second first, so even the busiest client has at most three rows for each second of a
+    stretch. A sliding count is the difference of two running totals, whatever the length of the window.
     """
-    hour = period_number("tp_timestamp", HOUR)
-    instants = (
-        log.where("remote_addr IS NOT NULL")
-        .groupBy("remote_addr", "tp_timestamp")
-        .agg(request_count())
-        .withColumns({"micros": epoch_micros("tp_timestamp"), "hour": hour})
+    instants = log.where("remote_addr IS NOT NULL").groupBy("remote_addr", "tp_timestamp").agg(request_count())
+    instants = instants.withColumns(
+        {
+            "second": period_number("tp_timestamp", 1),
+            "fraction": F.pmod(epoch_micros("tp_timestamp"), F.lit(MICROS_PER_SECOND)),
+        }
+    )
+    # A tick is either the first instant of a second or all the rest of it.
+    whole = where_computed(instants, F.col("fraction") == 0).selectExpr(
+        "remote_addr", "2 * second AS tick", "request_count", "0L AS minute_gain", "0L AS hour_gain", "tp_timestamp"
+    )
+    ticks = (
+        whole.unionByName(_ticks_within_seconds(where_computed(instants, F.col("fraction") > 0)))
+        .withColumn("hour", F.expr(f"tick div {2 * HOUR}"))
         .selectExpr("*", f"explode(sequence(hour div {_STRETCH_HOURS}, (hour + 1) div {_STRETCH_HOURS})) AS stretch")
     )
-    in_order = Window.partitionBy("remote_addr", "stretch").orderBy("micros")
+    in_order = Window.partitionBy("remote_addr", "stretch").orderBy("tick")
 
     def total_until(seconds_ago: int) -> Column:
-        frame = in_order.rangeBetween(Window.unboundedPreceding, -seconds_ago * MICROS_PER_SECOND)
+        frame = in_order.rangeBetween(Window.unboundedPreceding, -2 * seconds_ago)
         return F.coalesce(F.sum("request_count").over(frame), F.lit(0))
 
-    loads = instants.withColumns(
-        {"minute_load": total_until(0) - total_until(MINUTE), "hour_load": total_until(0) - total_until(HOUR)}
+    loads = ticks.withColumns(
+        {
+            "minute_load": total_until(0) - total_until(MINUTE) + F.col("minute_gain"),
+            "hour_load": total_until(0) - total_until(HOUR) + F.col("hour_gain"),
+        }
     )
     return (
         loads.where(f"stretch = hour div {_STRETCH_HOURS}")
@@ -79,7 +91,37 @@ def peak_request_rates(log: DataFrame, hourly_limit: int = 1000) -> DataFrame:
             *sums("request_count"),
             F.max("minute_load").alias("peak_minute"),
             F.max("hour_load").alias("peak_hour"),
-            F.expr("min(struct(-hour_load, tp_timestamp)).tp_timestamp AS peak_hour_end"),
+            F.expr("min(struct(-coalesce(hour_load, 0), tp_timestamp)).tp_timestamp AS peak_hour_end"),
         )
         .withColumn("over_limit", F.col("peak_hour") > hourly_limit)
     )
+
+
+def _ticks_within_seconds(instants: DataFrame) -> DataFrame:
+    """Two ticks for each second in which a client has requests after its first instant.
+
+    The first says by how much the loads at those requests exceed, at most, the loads at the start of the second: they
+    gain what has arrived since, and lose what arrived as early in the second a window ago. The other counts them.
+    """
+    changes = instants.selectExpr(
+        "*",
+        f"""stack(3, 0, request_count, request_count, {MINUTE}, -request_count, 0L, {HOUR}, 0L, -request_count)
+            AS (delay, minute_change, hour_change)""",
+    ).withColumn("second", F.col("second") + F.col("delay"))
+    so_far = Window.partitionBy("remote_addr", "second").orderBy("fraction")
+    gains = changes.withColumns({f"{unit}_gain": F.sum(f"{unit}_change").over(so_far) for unit in ("minute", "hour")})
+    peaks = (
+        gains.where("delay = 0")
+        .groupBy("remote_addr", "second")
+        .agg(
+            F.sum("request_count").alias("requests"),
+            F.max("minute_gain").alias("gain"),
+            F.expr("min(struct(-hour_gain AS loss, tp_timestamp)) AS peak"),
+        )
+    )
+    return peaks.selectExpr(
+        "remote_addr",
+        """stack(2, 2 * second, 0L, gain, -peak.loss, 2 * second + 1, requests, NULL, NULL)
+           AS (tick, request_count, minute_gain, hour_gain)""",
+        "peak.tp_timestamp",
+    )

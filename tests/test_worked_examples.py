@@ -1,9 +1,11 @@
 """Reports on a few made-up requests, against results that were worked out by hand."""
 
+import random
 from datetime import timedelta
 
 from hitlake.operators import (
     backends,
+    clients,
     content,
     detections,
     efficiency,
@@ -235,3 +237,15 @@ def test_the_budget_must_burn_in_the_hour_and_in_the_six_up_to_it(spark):
         for n in range(total)
     ]
     assert_rows(efficiency.error_budget_burn(log_of(spark, log)), [("a", at(6 * 3600), 10, 1, 100.0, 350.0)])
+
+
+def test_peak_rates_are_exact_for_fractions_of_a_second(spark):
+    rng, log, expected = random.Random(1), [], []
+    starts = [-3601, -3600, -60, -59, -1, 0, 1, 59, 60, 3540, 3599, 3600]
+    for client in map(str, range(200)):
+        times = [rng.choice(starts) + rng.choice([0, 0.25, 0.5, 0.75]) for _ in range(rng.randrange(1, 25))]
+        minute, hour = ({end: sum(end - span < time <= end for time in times) for end in times} for span in (60, 3600))
+        end = min(times, key=lambda time: (-hour[time], time))
+        log += [request(time, remote_addr=client) for time in times]
+        expected.append((client, len(times), max(minute.values()), hour[end], at(end), hour[end] > 10))
+    assert_rows(clients.peak_request_rates(log_of(spark, log), hourly_limit=10), expected)
