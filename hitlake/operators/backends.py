@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 
 from hitlake.functions.measures import ranking, request_count, sums
 from hitlake.functions.times import minute_of
-from hitlake.operators.quantiles import exact_quantile
+from hitlake.operators.quantiles import quantile_of_counts
 
 
 def upstream_latency(log: DataFrame, p: float = 0.95, k: int = 20) -> DataFrame:
-    """The ``k`` backends with the highest mean response time, with their greatest and their exact ``p`` quantile."""
-    time = "upstream_response_time"
-    proxied = log.where("upstream_addr IS NOT NULL")
-    backends = proxied.groupBy("upstream_addr").agg(
-        request_count(), F.avg(time).alias("avg_response_time"), F.max(time).alias("max_response_time")
+    """The ``k`` backends with the highest mean response time, with their greatest and their exact ``p`` quantile.
+
+    The log is read once, to count each backend's different times. All figures come from those counts.
+    """
+    time, tail = "upstream_response_time", f"p{p * 100:g}_response_time".replace(".", "_")
+    counts = log.where("upstream_addr IS NOT NULL").groupBy("upstream_addr", time).agg(request_count())
+    mean = F.expr(f"sum({time} * request_count) / sum(request_count) FILTER (WHERE {time} IS NOT NULL)")
+    backends = counts.groupBy("upstream_addr").agg(
+        *sums("request_count"), mean.alias("avg_response_time"), F.max(time).alias("max_response_time")
     )
-    tails = exact_quantile(proxied, ["upstream_addr"], time, p, f"p{p * 100:g}_response_time".replace(".", "_"))
+    tails = quantile_of_counts(counts, ["upstream_addr"], time, "request_count", p, tail)
     slowest_first = ranking("avg_response_time", "upstream_addr")
     return backends.join(tails, "upstream_addr", "left").orderBy(*slowest_first).limit(k)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlake.operators.joins import join_with_nulls
+from hitlake.operators.shaping import where_computed
 
 
 def exact_quantile(rows: DataFrame, keys: Sequence[str], value: str, quantile: float, name: str) -> DataFrame:
@@ -16,12 +17,16 @@ def exact_quantile(rows: DataFrame, keys: Sequence[str], value: str, quantile: f
     Spark's ``percentile`` gathers all different values of a group in one task. Here they are counted, the counts are
     summed into narrow bands of values, and only the one or two bands that hold the position are put in order.
     """
-    counts = (
-        rows.where(F.isnotnull(value))
-        .groupBy(*keys, F.col(value).alias("_value"))
-        .agg(F.count("*").alias("_count"))
-        .withColumn("_band", _band(F.col("_value")))
-    )
+    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("_count"))
+    return quantile_of_counts(counts, keys, value, "_count", quantile, name)
+
+
+def quantile_of_counts(
+    counts: DataFrame, keys: Sequence[str], value: str, count: str, quantile: float, name: str
+) -> DataFrame:
+    """``exact_quantile`` of rows that each stand for ``count`` equal values. A value may have several such rows."""
+    counts = counts.select(*keys, F.col(value).alias("_value"), F.col(count).alias("_count"))
+    counts = where_computed(counts, F.isnotnull("_value")).withColumn("_band", _band(F.col("_value")))
     in_group = Window.partitionBy(*keys).orderBy("_band")
     whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bands = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlake.functions.measures import (
@@ -19,7 +19,7 @@ from hitlake.functions.measures import (
 from hitlake.functions.signatures import is_crawler, is_weakly_encrypted
 from hitlake.functions.times import day_of, hour_of, week_of
 from hitlake.operators.joins import join_with_nulls
-from hitlake.operators.quantiles import exact_quantile
+from hitlake.operators.quantiles import quantile_of_counts
 from hitlake.storage.scratch import temporary_folder
 from hitlake.storage.table import StoredTable
 
@@ -27,30 +27,39 @@ from hitlake.storage.table import StoredTable
 def daily_site_report(log: DataFrame) -> DataFrame:
     """Traffic, errors, crawlers, weak encryption, latency and the top URI per day and host, and per day in total."""
     keys = ["day", "is_total", "host"]
-    rows = (
-        log.withColumns({"day": day_of(), "is_bot": is_crawler(), "is_weak": is_weakly_encrypted()})
-        .selectExpr("*", "explode(array(false, true)) AS is_total")
-        .withColumn("host", F.expr("IF(is_total, NULL, host)"))
-    )
-    figures = rows.groupBy(*keys).agg(
-        request_count(),
-        client_count(),
+    clients = _subtotals(
+        log,
+        "remote_addr",
         total_bytes_sent(),
         error_count(),
-        F.count_if("is_bot").alias("bot_requests"),
-        F.count_if("is_weak").alias("weak_ssl_requests"),
+        F.count_if(is_crawler()).alias("bot_requests"),
+        F.count_if(is_weakly_encrypted()).alias("weak_ssl_requests"),
+    )
+    figures = clients.groupBy(*keys).agg(
+        *sums("request_count"),
+        client_count(),
+        *sums("total_bytes_sent", "error_count", "bot_requests", "weak_ssl_requests"),
     )
-    latency = exact_quantile(rows, keys, "request_time", 0.95, "p95_request_time")
+    times = _subtotals(log.where("request_time IS NOT NULL"), "request_time")
+    times = times.groupBy(*keys, "request_time").agg(*sums("request_count"))
+    latency = quantile_of_counts(times, keys, "request_time", "request_count", 0.95, "p95_request_time")
     top_uris = (
-        rows.where("request_uri IS NOT NULL")
+        _subtotals(log.where("request_uri IS NOT NULL"), "request_uri")
         .groupBy(*keys, "request_uri")
-        .count()
+        .agg(*sums("request_count"))
         .groupBy(*keys)
-        .agg(most_frequent("request_uri", "count").alias("top_uri"))
+        .agg(most_frequent("request_uri", "request_count").alias("top_uri"))
     )
     return join_with_nulls(join_with_nulls(figures, latency, keys, "left"), top_uris, keys, "left")
 
 
+def _subtotals(log: DataFrame, detail: str, *measures: Column) -> DataFrame:
+    """Requests and ``measures`` per day, host and ``detail``: once for that host, and once for the day's total."""
+    groups = log.groupBy(day_of().alias("day"), "host", detail).agg(request_count(), *measures)
+    both = groups.selectExpr("*", "explode(array(false, true)) AS is_total")
+    return both.withColumn("host", F.expr("IF(is_total, NULL, host)"))
+
+
 def store_by_day(summary: DataFrame, root: str) -> DataFrame:
     """Put a summary into the table under ``root`` in place of the same ``day``s, and return the whole table."""
     table = StoredTable(summary.sparkSession, root, summary.schema, ["day"])

@@ -113,6 +113,13 @@ def test_the_watchlist_filters_the_log_even_if_it_is_too_large_to_broadcast(spar
     assert by_shuffle == watchlist._visits(sightings, ends).count()
 
 
+@pytest.mark.parametrize("name", ["upstream_latency", "peak_request_rates"])
+def test_a_report_with_several_branches_reads_the_log_once(spark, sample_dir, name):
+    report = REPORTS[name](read_log(spark, sample_dir))
+    report.collect()
+    assert plan_of(report).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_sketches_are_merged_in_two_levels(spark, sample_dir):
     plan = plan_of(sketches.approx_heavy_hitters(read_log(spark, sample_dir)))
     assert ["lane" in keys for keys in re.findall(r"Exchange hashpartitioning\((.*)", plan)] == [False, True]
