@@ -24,6 +24,8 @@ from hitlake.session import using_settings
 from hitlake.storage.folder import Folder
 from hitlake.storage.scratch import materialized, temporary_folder
 
+# Shingles that enter a signature together, for one lookup of their line.
+SHINGLES_PER_STEP = 4
 # Lines per block when the members of a large bucket have to be compared with one another.
 TILE_LINES = 256
 # The width of the parity bitmap that spares most of those comparisons, in 64-bit words.
@@ -94,8 +96,7 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     """
     spark, lines = docs.sparkSession, _lines(docs)
     with temporary_folder(spark, "line-dedup") as folder, using_settings(spark, _TABLES_OF_HASHES):
-        with using_settings(spark, _aggregation_settings(similarity)):
-            signatures = materialized(_signatures(lines, similarity), folder)
+        signatures = materialized(_signatures(lines, similarity), folder)
         members = materialized(_bucket_members(signatures, folder), folder)
         places = materialized(_places(lines, signatures, members, folder), folder)
         texts = materialized(places.where("holders > 1").select("node", "line", "holders").distinct(), folder)
@@ -128,12 +129,21 @@ def _fixed_width(line: str) -> Column:
     return F.encode(F.make_valid_utf8(line), "UTF-16BE")
 
 
-def _aggregation_settings(similarity: LineSimilarity) -> dict[str, object]:
-    """Keep all lines of a task in the fast hash table, and a signature in one method while the JVM compiles that."""
-    return {
-        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": 19,
-        "spark.sql.codegen.aggregate.splitAggregateFunc.enabled": similarity.bands * similarity.band_rows > 32,
-    }
+def _hashed_in_steps(lines: DataFrame, width: int, rows: int) -> DataFrame:
+    """Per step through each line, the hash and signature row of every shingle, and a mask of the rows ``touched``.
+
+    The last step is filled up with the last shingle, which changes no minimum.
+    """
+    step = range(SHINGLES_PER_STEP)
+    hashes = (f"hash(substring(units, least(start + {2 * n}, last), {width})) AS hash{n}" for n in step)
+    return (
+        lines.select("node", _fixed_width("line").alias("units"))
+        .withColumn("last", _last_start(F.col("units"), width))
+        .withColumn("start", F.expr(f"explode_outer(sequence(1, last, {2 * SHINGLES_PER_STEP}))"))
+        .selectExpr("node", "start", *hashes)
+        .selectExpr("*", *(f"(hash{n} & {2**31 - 1}) % {rows} AS row{n}" for n in step))
+        .withColumn("touched", F.expr(" | ".join(f"shiftleft(1L, row{n})" for n in step)))
+    )
 
 
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -144,16 +154,15 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     Fast Near Neighbor Search", 2014). The rows of a band lie far apart, so that they differ even for short lines.
     """
     width, rows = 2 * similarity.shingle_chars, similarity.bands * similarity.band_rows
-    hashes = (
-        lines.select("node", _fixed_width("line").alias("units"))
-        .withColumn("start", F.explode_outer(_starts(F.col("units"), width)))
-        .selectExpr("node", "start", f"hash(substring(units, start, {width})) AS hash")
-        .withColumn("row", F.pmod("hash", F.lit(rows)))
-    )
-    minima = [f"minimum{row}" for row in range(rows)]
+
+    def minimum(row: int) -> Column:
+        rivals = ", ".join(f"IF(row{n} = {row}, hash{n}, NULL)" for n in range(SHINGLES_PER_STEP))
+        return F.expr(f"min(least({rivals})) FILTER (WHERE (touched & shiftleft(1L, {row})) != 0)")
+
+    hashes, minima = _hashed_in_steps(lines, width, rows), [f"minimum{row}" for row in range(rows)]
     signatures = hashes.groupBy("node").agg(
         F.expr("count(*) FILTER (WHERE start = 1) AS copies"),
-        *(F.expr(f"min(hash) FILTER (WHERE row = {row}) AS {name}") for row, name in enumerate(minima)),
+        *(minimum(row).alias(name) for row, name in enumerate(minima)),
     )
     following = F.coalesce(*minima)
     for name in reversed(minima):
@@ -192,15 +201,16 @@ def _bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return bits.groupBy("node").agg(F.count("*").alias("size"), *words)
 
 
-def _starts(units: Column, width: int) -> Column:
-    return F.sequence(F.lit(1), F.greatest(F.length(units) - (width - 1), F.lit(1)), F.lit(2))
+def _last_start(units: Column, width: int) -> Column:
+    return F.greatest(F.length(units) - (width - 1), F.lit(1))
 
 
 def _shingles(line: str, similarity: LineSimilarity) -> Column:
     width = 2 * similarity.shingle_chars
 
     def hashes(units: Column) -> Column:
-        return F.transform(_starts(units, width), lambda start: F.xxhash64(F.substring(units, start, width)))
+        starts = F.sequence(F.lit(1), _last_start(units, width), F.lit(2))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(units, start, width)))
 
     # The bytes are bound to a variable, because a column of them would be copied anew for each shingle.
     return F.transform(F.array(_fixed_width(line)), hashes)[0]
