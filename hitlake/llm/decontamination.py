@@ -2,7 +2,8 @@
 
 1. One pass counts how often the corpus uses each word of the benchmark.
 2. The items' n-grams that are unlikely to occur by chance, going by those counts, become seeds. How often a seed itself
-   occurs does not matter, so an item that leaked a million times is found like any other.
+   occurs does not matter, so an item that leaked a million times, or a passage that many items share, is found like
+   any other.
 3. A second pass keeps only the passages around possible seeds, and these are joined to the items.
 4. Smith-Waterman alignment scores each item against the words around its seeds.
 
@@ -18,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlake.llm.alignment import MATCH, align
@@ -49,8 +50,9 @@ class MatchSettings:
     ``certain_words`` equal words. It is also one if it reaches ``min_similarity`` of the item's full score and is worth
     ``min_words``, or all words of a shorter item.
 
-    An n-gram of ``seed_words`` is a seed if independent words would form it with at most ``max_seed_probability``, and
-    at most ``max_seed_items`` different items hold it. The ``min_seeds`` rarest of each item are seeds in any case.
+    An n-gram of ``seed_words`` is a seed if independent words would form it with at most ``max_seed_probability``,
+    however many items hold it. So are the ``min_seeds`` most distinctive of each item, and the rarest of every stretch
+    that is long enough to be a copy. A word-for-word copy is thus always found, and an edited one if it keeps a seed.
     """
 
     min_similarity: float = 0.5
@@ -58,7 +60,6 @@ class MatchSettings:
     certain_words: int = 13
     seed_words: int = 3
     max_seed_probability: float = 1e-7
-    max_seed_items: int = 10
     min_seeds: int = 8
 
 
@@ -200,9 +201,20 @@ def _seeds(items: DataFrame, word_counts: DataFrame, settings: MatchSettings) ->
     )
     holders = per_group(grams, ["gram"], F.count_distinct("item").alias("holders"))
     rank = F.row_number().over(Window.partitionBy("item").orderBy("holders", "log_chance", "item_position"))
-    rare = f"holders <= {settings.max_seed_items} AND log_chance <= {math.log(settings.max_seed_probability)}"
+    rare = f"log_chance <= {math.log(settings.max_seed_probability)}"
     chosen = grams.join(holders, "gram").withColumn("rank", rank).where(f"rank <= {settings.min_seeds} OR {rare}")
-    return chosen.select("gram", "item", "item_position", "item_size")
+    columns = ["gram", "item", "item_position", "item_size"]
+    return chosen.select(*columns).union(_rarest_per_stretch(grams, settings).select(*columns)).distinct()
+
+
+def _rarest_per_stretch(grams: DataFrame, settings: MatchSettings) -> DataFrame:
+    """The rarest n-gram of every run of an item's words that is just long enough to be a copy."""
+    length = F.greatest(F.ceil(_least_worth(settings)), F.lit(settings.seed_words))
+    position = F.col("item_position")
+    starts = F.sequence(position + settings.seed_words - length, position)
+    stretches = grams.withColumn("start", F.explode(starts)).where(F.col("start").between(0, grams.item_size - length))
+    rarest = F.expr("min(struct(log_chance, item_position, gram)) AS rarest")
+    return stretches.groupBy("item", "item_size", "start").agg(rarest).select("item", "item_size", "rarest.*")
 
 
 def _passages(docs: DataFrame, seeds: DataFrame, seed_words: int, reach: int) -> DataFrame:
@@ -264,9 +276,15 @@ def _aligned(windows: DataFrame) -> DataFrame:
     return windows.mapInArrow(score, schema)
 
 
+def _least_worth(settings: MatchSettings) -> Column:
+    """How many equal words an alignment must score like to be a copy of an item of ``item_size`` words."""
+    size = F.col("item_size")
+    similar = F.greatest(settings.min_similarity * size, F.least(size, F.lit(settings.min_words)))
+    return F.least(similar, F.lit(settings.certain_words))
+
+
 def _best_copies(alignments: DataFrame, settings: MatchSettings) -> DataFrame:
     """The alignments that count as a ``copy``, as a struct that sorts the best one first."""
     worth, size = F.col("score") / MATCH, F.col("item_size")
-    similar = (worth >= settings.min_similarity * size) & (worth >= F.least(size, F.lit(settings.min_words)))
     copy = F.struct((-F.col("score")).alias("loss"), "start", "end", (worth / size).alias("similarity"))
-    return alignments.where(similar | (worth >= settings.certain_words)).select("doc_id", "item", copy.alias("copy"))
+    return alignments.where(worth >= _least_worth(settings)).select("doc_id", "item", copy.alias("copy"))

@@ -52,13 +52,37 @@ def test_edited_copies_get_the_scores_of_aligning_every_item_with_every_text(spa
     )
 
 
-def test_an_item_is_found_however_often_it_leaked_and_a_shared_template_is_no_seed(spark):
+def test_an_item_is_found_however_often_it_leaked_and_so_is_a_template_long_enough_to_be_a_copy(spark):
     rng = random.Random(3)
     template = " ".join(words(rng, 14))
     items = [(number, f"{template} {' '.join(words(rng, 20))}") for number in range(30)]
     docs = [(number, items[0][1] if number % 3 else template) for number in range(3000)]
     found = find_contamination(docs_of(spark, docs), benchmark_of(spark, items))
-    assert_rows(found.groupBy("item_id", "similarity").count(), [(0, 1.0, 2000)])
+    of_template = [(number, 14 / 34, 3000 if number else 1000) for number in range(30)]
+    assert_rows(found.groupBy("item_id", "similarity").count(), [(0, 1.0, 2000), *of_template])
+
+
+def test_a_passage_is_found_for_all_items_that_share_it_and_a_short_part_of_it_for_none(spark, large_scale_plans):
+    rng = random.Random(4)
+    passage = words(rng, 150)
+    items = [passage + words(rng, 12) for _ in range(12)]
+    copies = [passage, edited(rng, passage, 20), passage[60:73], items[3], passage[-12:] + items[5][150:152]]
+    texts = [words(rng, 20) + part + words(rng, 20) for part in [*copies, passage[60:72]]]
+    scores = [(d, i, smith_waterman(item, text)) for d, text in enumerate(texts) for i, item in enumerate(items)]
+    docs = docs_of(spark, enumerate(map(" ".join, texts)))
+    found = find_contamination(docs, benchmark_of(spark, enumerate(map(" ".join, items))))
+    assert_rows(found.select("doc_id", "item_id", "score"), [row for row in scores if row[2] >= 26])
+    assert_rows(found.groupBy("doc_id").count(), [(0, 12), (1, 12), (2, 12), (3, 12), (4, 1)])
+
+
+def test_every_stretch_long_enough_to_be_a_copy_is_found_however_common_its_words(spark):
+    rng = random.Random(5)
+    common = words(rng, 30)
+    items = [(number, " ".join(common + words(rng, 12))) for number in range(11)]
+    docs = [(start, " ".join(common[start : start + 13])) for start in range(18)]
+    filler = " ".join(word for word in common for _ in range(10_000))
+    found = find_contamination(docs_of(spark, [*docs, (99, filler)]), benchmark_of(spark, items))
+    assert_rows(found.select("doc_id", "item_id", "score"), [(d, i, 26) for d, _ in docs for i, _ in items])
 
 
 def test_odd_rows(spark):
