@@ -129,8 +129,8 @@ def _fixed_width(line: str) -> Column:
     return F.encode(F.make_valid_utf8(line), "UTF-16BE")
 
 
-def _hashed_in_steps(lines: DataFrame, width: int, rows: int) -> DataFrame:
-    """Per step through each line, the hash and signature row of every shingle, and a mask of the rows ``touched``.
+def _hashed_in_steps(lines: DataFrame, width: int) -> DataFrame:
+    """Per step through each line, the 32-bit hash of every shingle.
 
     The last step is filled up with the last shingle, which changes no minimum.
     """
@@ -141,32 +141,31 @@ def _hashed_in_steps(lines: DataFrame, width: int, rows: int) -> DataFrame:
         .withColumn("last", _last_start(F.col("units"), width))
         .withColumn("start", F.expr(f"explode_outer(sequence(1, last, {2 * SHINGLES_PER_STEP}))"))
         .selectExpr("node", "start", *hashes)
-        .selectExpr("*", *(f"(hash{n} & {2**31 - 1}) % {rows} AS row{n}" for n in step))
-        .withColumn("touched", F.expr(" | ".join(f"shiftleft(1L, row{n})" for n in step)))
     )
 
 
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per different line, its number of ``copies`` and then its bucket in each band.
 
-    This is one-permutation hashing: each shingle is hashed once and competes for one row of the signature. A row that
-    stays empty takes the value of the next (Shrivastava and Li, "Densifying One Permutation Hashing via Rotation for
-    Fast Near Neighbor Search", 2014). The rows of a band lie far apart, so that they differ even for short lines.
+    Every row of the signature orders all shingles in its own way, so the rows agree independently of one another, even
+    for lines with fewer shingles than rows. A 64-bit draw per shingle serves four rows: each rotates another quarter of
+    it to the front.
     """
     width, rows = 2 * similarity.shingle_chars, similarity.bands * similarity.band_rows
+    step = range(SHINGLES_PER_STEP)
 
     def minimum(row: int) -> Column:
-        rivals = ", ".join(f"IF(row{n} = {row}, hash{n}, NULL)" for n in range(SHINGLES_PER_STEP))
-        return F.expr(f"min(least({rivals})) FILTER (WHERE (touched & shiftleft(1L, {row})) != 0)")
+        own, turn = [f"draw{row - row % 4}_{n}" for n in step], 16 * (row % 4)
+        rivals = (f"shiftleft({draw}, {turn}) | shiftrightunsigned({draw}, {-turn % 64})" for draw in own)
+        return F.expr(f"min(least({', '.join(rivals)}))")
 
-    hashes, minima = _hashed_in_steps(lines, width, rows), [f"minimum{row}" for row in range(rows)]
+    draws = (f"xxhash64({row}, hash{n}) AS draw{row}_{n}" for row in range(0, rows, 4) for n in step)
+    hashes = _hashed_in_steps(lines, width).selectExpr("node", "start", *draws)
+    minima = [f"minimum{row}" for row in range(rows)]
     signatures = hashes.groupBy("node").agg(
         F.expr("count(*) FILTER (WHERE start = 1) AS copies"),
         *(minimum(row).alias(name) for row, name in enumerate(minima)),
     )
-    following = F.coalesce(*minima)
-    for name in reversed(minima):
-        signatures, following = signatures.withColumn(name, F.coalesce(name, following)), F.col(name)
     buckets = (F.xxhash64(F.lit(band), *minima[band :: similarity.bands]) for band in range(similarity.bands))
     return signatures.select("node", "copies", *(bucket.alias(f"bucket{band}") for band, bucket in enumerate(buckets)))
 

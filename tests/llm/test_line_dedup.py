@@ -2,7 +2,9 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
+from string import ascii_letters
 
 from hitlake.llm import line_dedup
 from hitlake.llm.line_dedup import LineSimilarity, dedup_lines, repeated_lines, without_repeated_lines
@@ -50,6 +52,17 @@ def test_the_default_bands_find_nearly_all_pairs_at_the_threshold_and_none_below
     assert len(found) >= 0.98 * len(similar) > 400
 
 
+def test_short_lines_are_found_as_often_as_long_ones(spark):
+    rng, pairs = random.Random(4), 3000
+    least_recall = dict.fromkeys([(11, 12), (15, 17), (23, 27), (31, 37), (34, 40)], 0.975) | {(16, 17): 0.998}
+    lengths = list(least_recall) * pairs
+    lines = [("".join(rng.choices(ascii_letters, k=longer)), shorter) for shorter, longer in lengths]
+    found = repeated_lines(docs_of(spark, enumerate(f"{line}\n{line[:shorter]}" for line, shorter in lines))).collect()
+    assert all((row.line_no, row.kept_doc_id, row.kept_line_no) == (1, row.doc_id, 0) for row in found)
+    counts = Counter(lengths[row.doc_id] for row in found)
+    assert all(counts[key] >= recall * pairs for key, recall in least_recall.items()), counts
+
+
 def test_odd_rows(spark):
     long_line = " ".join(words(random.Random(3), 60_000))
     rows = [
