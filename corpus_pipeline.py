@@ -45,8 +45,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of every row, with its place in a sequence. A null text is an empty one."""
-    return sequence_layout(docs)
+    """One row per piece of every row, with its token ``ids`` and its place in a sequence. A null text is an empty one.
+
+    ``assemble_sequences`` turns these into one row per sequence.
+    """
+    return sequence_layout(docs, with_ids=True)
 
 
 STAGES = [

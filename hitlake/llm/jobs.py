@@ -112,10 +112,13 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(read_table(spark, data_dir, "documents"))
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies in the training sequences. The folder defaults to ``$TOKENIZER_DIR``."""
+def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Where each piece of ``docs`` lies in the training sequences. The folder defaults to ``$TOKENIZER_DIR``.
+
+    ``with_ids`` adds the token ``ids`` that the sequences are assembled from.
+    """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_documents(docs, tokenizer, END_ID, SEQUENCE_TOKENS, with_ids=False)
+    return pack_documents(docs, tokenizer, END_ID, SEQUENCE_TOKENS, with_ids)
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
