@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,16 @@ def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(table) if (table.count() if rows is None else rows) <= MAX_BROADCAST_ROWS else table
 
 
+@contextmanager
+def broadcasting(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Share a value of bounded size with the tasks that run within a block, and free it everywhere afterwards."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def per_group(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``groupBy(keys).agg(...)`` for joining back to ``rows``, where one key may hold a large share of them.
 
