@@ -1,7 +1,7 @@
 """The corpus operators as complete jobs of ``(spark, data_dir)`` over a folder of Parquet tables.
 
-The tables are ``documents(doc_id, text, lang, ...)``, ``labels(doc_id, toxic, ...)``, ``benchmark(item_id, text)``,
-``pages(page_id, url, html)`` and ``embeddings(vec_id, embedding, ...)``.
+The tables are ``documents(doc_id, text, lang, source, ...)``, ``labels(doc_id, toxic, ...)``,
+``benchmark(item_id, text)``, ``pages(page_id, url, html)`` and ``embeddings(vec_id, embedding, ...)``.
 """
 
 from __future__ import annotations
@@ -11,10 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitlake.llm.clustering import ClusterSettings, cluster_vectors
 from hitlake.llm.decontamination import find_contamination
+from hitlake.llm.divergence import audit_sources
 from hitlake.llm.jaccard_join import jaccard_components
 from hitlake.llm.language import train_language_model
 from hitlake.llm.line_dedup import dedup_lines
+from hitlake.llm.mixing import allot_documents, weights_in_turn
 from hitlake.llm.neighbours import nearest_neighbours
 from hitlake.llm.packing import pack_documents
 from hitlake.llm.secret_scan import BASE_RULES, SecretLedger
@@ -130,3 +133,90 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest neighbours, among all embeddings, of each whose id is divisible by twenty."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+EMBEDDING_CLUSTERS_SQL = """
+WITH RECURSIVE components AS (
+    SELECT vec_id, unnest(range(len(embedding))) AS dimension, unnest(embedding)::DOUBLE AS x FROM embeddings
+), points AS (
+    SELECT vec_id, dimension, TRY_CAST(floor(1024 * x) AS BIGINT) AS x FROM components
+    QUALIFY count(*) OVER (PARTITION BY vec_id) = 64 AND count_if(isfinite(components.x)) OVER (PARTITION BY vec_id) = 64
+), centroids(step, cluster, dimension, c) AS (
+    SELECT 0, dense_rank() OVER (ORDER BY sha256('3:' || vec_id)) - 1 AS cluster, dimension, x FROM points
+    QUALIFY cluster < 8
+    UNION ALL (
+        WITH distances AS (
+            SELECT vec_id, cluster, sum((x - c) * (x - c)) AS distance
+            FROM points JOIN centroids USING (dimension) GROUP BY ALL
+        ), sums AS (
+            SELECT cluster, dimension, sum(x) AS total, count(*) AS n
+            FROM (SELECT vec_id, arg_min(cluster, (distance, cluster)) AS cluster FROM distances GROUP BY vec_id)
+            JOIN points USING (vec_id) GROUP BY ALL
+        )
+        SELECT step + 1, cluster, dimension, coalesce((total - (total % n + n) % n) // n, c)
+        FROM centroids LEFT JOIN sums USING (cluster, dimension) WHERE step < 10
+    )
+), members AS (
+    SELECT vec_id, cluster::INT AS cluster, sum((x - c) * (x - c))::BIGINT AS distance,
+           sha256(string_agg(c, ',' ORDER BY dimension)) AS centroid_sha256
+    FROM points JOIN centroids USING (dimension) WHERE step = 10 GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM members
+"""
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding of 64 components with its cluster among eight, how tight that is, and a digest of its centroid."""
+    members, clusters = cluster_vectors(read_table(spark, data_dir, "embeddings"), ClusterSettings(dimensions=64))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    return members.join(F.broadcast(clusters), "cluster").select(*members.columns, "cluster_inertia", "inertia", digest)
+
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), occurrences AS (
+    SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+), vocabulary AS (
+    SELECT lang, term, count(*) AS lang_count FROM occurrences GROUP BY ALL HAVING count(DISTINCT doc) >= 30
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), shares AS (
+    SELECT lang, source, term, n, 1 + 1000000000::HUGEINT * (n + 5) // sum(n + 5) OVER own AS p,
+           1 + 1000000000::HUGEINT * (lang_count + 5) // sum(lang_count + 5) OVER own AS q
+    FROM (
+        SELECT lang, source, term, lang_count, count(doc) AS n
+        FROM sources JOIN vocabulary USING (lang) LEFT JOIN occurrences USING (lang, source, term) GROUP BY ALL
+    ) WINDOW own AS (PARTITION BY lang, source)
+), items AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(sum(abs(x.p - y.p)), 0) AS value
+    FROM sources a JOIN sources b ON a.lang = b.lang AND a.source != b.source
+    LEFT JOIN shares x ON x.lang = a.lang AND x.source = a.source
+    LEFT JOIN shares y ON y.lang = b.lang AND y.source = b.source AND y.term = x.term
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 50
+"""
+
+
+def audit_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, its distance from each other source and the fifty terms that it overuses most."""
+    pairs, terms = audit_sources(read_table(spark, data_dir, "documents"))
+    both = pairs.withColumn("part", F.lit("pair")).union(terms.withColumn("part", F.lit("term")))
+    return both.select("lang", "source", "part", "item", "value", "rank")
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of the corpus's own size takes, if the sources weigh 1, 2, 3 in turn."""
+    docs = read_table(spark, data_dir, "documents")
+    allotted = allot_documents(docs, weights_in_turn(docs, (1, 2, 3)))
+    return allotted.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")

@@ -6,13 +6,16 @@ from collections.abc import Callable, Hashable, Mapping
 from fractions import Fraction
 from itertools import combinations
 
+import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitlake.session import small_frame
 
 # Names that the operators use for their own columns.
-CLASHING_NAMES = ("row", "node", "root", "score", "count", "line", "removed", "digest", "length", "key", "a.b")
+CLASHING_NAMES = """
+    row node root score count line removed digest length key a.b size draw copies weight target term cluster point
+""".split()
 
 
 def frame(spark, rows, schema: str) -> DataFrame:
@@ -24,6 +27,12 @@ def docs_of(spark, rows) -> DataFrame:
     return frame(spark, rows, "doc_id long, text string")
 
 
+def sql_on(data_dir: str, table: str, sql: str) -> list[tuple]:
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return connection.sql(sql).fetchall()
+
+
 def words(rng: random.Random, count: int) -> list[str]:
     return ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzéß", k=rng.randrange(2, 12))) for _ in range(count)]
 
