@@ -15,13 +15,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlake.llm.bin_plan import Bins, plan_bins
-from hitlake.llm.frames import small_batches
+from hitlake.llm.frames import broadcasting
 from hitlake.llm.texts import offsets, ranges, run_starts
 from hitlake.llm.tokens import BatchEncoder
+from hitlake.llm.workers import limit_batches, releasing_memory
 from hitlake.session import small_frame
 from hitlake.storage.scratch import materialized
 
@@ -44,10 +46,11 @@ def pack_documents(
     that sequence. ``with_ids`` adds ``ids``, as little-endian unsigned 32-bit numbers.
 
     A null or empty text is just ``end_id``, and no text is too long. Every row is packed, also if it repeats or has a
-    null id. Equal lengths are placed in an order that does not depend on the partitioning. Further columns are ignored.
+    null id. Equal lengths are placed in an order that does not depend on the partitioning. An empty table gives no
+    pieces, and further columns are ignored.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    with small_batches(docs.sparkSession):
+    limit_batches(docs.sparkSession)
+    with broadcasting(docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")) as definition:
         pieces = materialized(_pieces(docs, definition, end_id, capacity, with_ids))
     return place_pieces(pieces, capacity)
 
@@ -77,9 +80,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(docs: DataFrame, definition: str, end_id: int, capacity: int, with_ids: bool) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
-
+def _pieces(docs: DataFrame, definition: Broadcast, end_id: int, capacity: int, with_ids: bool) -> DataFrame:
     def cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
         ids, sizes = np.insert(ids, offsets(sizes)[1:], end_id).astype("<u4", copy=False), sizes.astype(np.int64) + 1
         counts = -(-sizes // capacity)
@@ -91,10 +92,11 @@ def _pieces(docs: DataFrame, definition: str, end_id: int, capacity: int, with_i
         columns["ids_crc32"] = [zlib.crc32(part) for part in parts]
         return pa.record_batch(columns | ({"ids": [part.tobytes() for part in parts]} if with_ids else {}))
 
+    @releasing_memory
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:
-            encoder = encoder or BatchEncoder(shared.value)
+            encoder = encoder or BatchEncoder(definition.value)
             steps = np.cumsum(batch["bytes"].to_numpy(), dtype=np.int64) // TEXT_BYTES_PER_STEP
             for first, stop in pairwise([*run_starts(steps).tolist(), len(batch)]):
                 yield cut(batch["doc_id"][first:stop], *encoder.encode(batch["text"][first:stop]))
