@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 from collections.abc import Iterator, Sequence
@@ -19,6 +20,8 @@ _GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MIX_64 = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _MIX_32 = (np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35))
 
+_WHITE_SPACE = re.compile(rb"\s|\Z")
+
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -30,6 +33,19 @@ def chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, list[byte
         yield slice(start, stop), raw[start:stop].to_pylist()
 
 
+def pieces(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """Like ``chunks`` with the row of each text, but a long one is divided between words and comes in several steps.
+
+    The work on a text takes many times its size in memory, and this bounds it. No row occurs twice in one step.
+    """
+    for rows, chunk in chunks(texts):
+        first, start = chunk[0], 0
+        while (stop := _WHITE_SPACE.search(first, start + CHUNK_BYTES).start()) < len(first):
+            yield np.array([rows.start]), [first[start:stop]]
+            start = stop
+        yield np.arange(rows.start, rows.stop), [first[start:], *chunk[1:]]
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal values begins."""
     begins = np.ones(len(values), bool)

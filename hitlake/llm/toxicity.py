@@ -1,17 +1,12 @@
-"""Toxicity scores from bags of subwords.
+"""Toxicity scores from bags of subwords, in which a misspelling shares most n-grams with the word that it hides.
 
-Every character n-gram of every word is hashed to an embedding, a text is the average of these, and a linear softmax
-reads the class off that average (Joulin et al., "Bag of Tricks for Efficient Text Classification", 2017). Embeddings
-and softmax are trained together. A misspelling that training never saw shares most n-grams with the word it hides.
-
-The model is fitted on a bounded sample; scoring is one pass without a shuffle.
+The model is fitted on a bounded sample; scoring is one pass over whole texts, without a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,89 +14,61 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitlake.llm.texts import Alphabet, chunks, ngram_buckets, run_starts
+from hitlake.llm.subword_bags import BagSettings, Examples, Parameters, Scorer, fit
+from hitlake.llm.workers import limit_batches, releasing_memory
 from hitlake.storage.scratch import materialized, temporary_folder
 
 DEFAULT_THRESHOLD = 0.3
 
-_WORD_CHARACTERS = "LMN"
-
 
 @dataclass(frozen=True)
-class ToxicitySettings:
-    """How the model is built.
-
-    Training sees at most ``max_sample_rows`` labelled texts of ``max_sample_bytes`` together, chosen by hash and never
-    cut. The ``vocabulary_size`` buckets that are most typical of toxic texts, if their G statistic reaches
-    ``min_evidence``, get an embedding to learn; that of the others stays zero. ``padding`` zero vectors join each
-    average, so that a single n-gram does not decide on a very short text.
-    """
+class ToxicitySettings(BagSettings):
+    """Training sees at most ``max_sample_rows`` labelled texts of ``max_sample_bytes`` together, chosen by hash."""
 
     max_sample_rows: int = 10_000
     max_sample_bytes: int = 32 << 20
-    orders: tuple[int, ...] = (3, 4, 5)
-    bucket_bits: int = 21
-    vocabulary_size: int = 20_000
-    min_evidence: float = 6.0
-    dimensions: int = 8
-    embedding_scale: float = 5.0
-    padding: int = 200
-    epochs: int = 150
-    learning_rate: float = 0.1
-    weight_decay: float = 1e-5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``parameters`` are the buckets that have an embedding, those embeddings, and the softmax's weights and biases."""
+    """The broadcast ``parameters`` hold at most one embedding per bucket."""
 
     settings: ToxicitySettings
     parameters: Broadcast
 
     def score(self, text: Column) -> Column:
-        """The probability that the whole text is toxic. One that is null or has no word is judged by the bias alone."""
+        """The probability that any passage of the text is toxic. One without a word is judged by the bias alone."""
 
         @F.arrow_udf("double")
+        @releasing_memory
         def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary, embeddings, weights, biases = self.parameters.value
-            # Averaging commutes with the linear layer, so each embedding is projected just once.
-            log_odds = np.zeros((1 << self.settings.bucket_bits) + 1, np.float32)
-            log_odds[vocabulary] = embeddings @ (weights[:, 1] - weights[:, 0])
-            alphabet = Alphabet(_WORD_CHARACTERS)
-            for texts in batches:
-                margins = self._averages(texts, alphabet, log_odds) + biases[1] - biases[0]
-                yield pa.array(_logistic(margins))
+            scorer = Scorer(Parameters(*self.parameters.value), self.settings)
+            return (pa.array(scorer.probabilities(texts)) for texts in batches)
 
         return probability(text.cast("string"))
 
-    def _averages(self, texts: pa.Array, alphabet: Alphabet, values: np.ndarray) -> np.ndarray:
-        sums, counts = np.zeros(len(texts)), np.full(len(texts), self.settings.padding)
-        for rows, chunk in chunks(texts):
-            characters, bounds = alphabet.fold(chunk)
-            for buckets in ngram_buckets(characters, self.settings.orders, self.settings.bucket_bits):
-                sums[rows] += np.add.reduceat(values.take(buckets[:-1]), bounds[:-1])
-                counts[rows] += np.add.reduceat(np.sign(buckets), bounds[:-1])
-        return sums / np.maximum(counts, 1)
-
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``text`` scores below ``threshold``."""
+    """The rows of ``docs``, with all their columns, whose ``text`` scores below ``threshold``.
+
+    Each row is judged by its text alone, a null text like an empty one, and no text is too long. An empty table stays
+    empty.
+    """
     return docs.where(model.score(F.col("text")) < threshold)
 
 
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
-    """Learn from the ``docs(doc_id, text)`` that ``labels(doc_id, toxic)`` marks with 1 or 0.
+    """Learn from the ``docs(doc_id, text)`` that ``labels(doc_id, toxic)`` marks with 1 or 0. No text is cut.
 
     Null ids, texts and labels teach nothing. Equal texts count once, and as toxic if any of their labels says so.
     Without any example, every text scores near 0. Further columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     sample = _sample(docs, labels, settings)
-    texts, toxic = sample["text"], sample["toxic"].to_numpy().astype(bool)
-    vocabulary, evidence = _vocabulary(texts, toxic, settings)
-    learned = _fit(list(_bags(texts, vocabulary, settings)), toxic, evidence, settings)
-    return ToxicityModel(settings, docs.sparkSession.sparkContext.broadcast((vocabulary, *learned)))
+    learned = fit(Examples(sample["text"], sample["toxic"].to_numpy().astype(np.int64), settings), settings)
+    return ToxicityModel(settings, docs.sparkSession.sparkContext.broadcast(tuple(learned)))
 
 
 def _sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> pa.Table:
@@ -117,93 +84,3 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> p
         sizes = examples.select("draw", "bytes").orderBy("draw").limit(settings.max_sample_rows).toArrow()
         draws = sizes["draw"].to_numpy()[np.cumsum(sizes["bytes"].to_numpy()) <= settings.max_sample_bytes]
         return examples.where(F.col("draw") <= (int(draws[-1]) if len(draws) else None)).orderBy("draw").toArrow()
-
-
-def _bucket_counts(
-    texts: pa.ChunkedArray, settings: ToxicitySettings
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Triples of arrays that say which text holds which bucket how often."""
-    alphabet = Alphabet(_WORD_CHARACTERS)
-    for rows, chunk in chunks(texts):
-        characters, bounds = alphabet.fold(chunk)
-        text = np.repeat(np.arange(rows.start, rows.stop) << 32, np.diff(bounds))
-        by_order = (buckets[:-1] for buckets in ngram_buckets(characters, settings.orders, settings.bucket_bits))
-        pairs = np.sort(np.concatenate([(text | buckets)[buckets > 0] for buckets in by_order]))
-        starts = run_starts(pairs)
-        yield pairs[starts] >> 32, pairs[starts] & 0xFFFFFFFF, np.diff(starts, append=len(pairs))
-
-
-def _vocabulary(texts: pa.ChunkedArray, toxic: np.ndarray, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets worth an embedding, and for each the logarithm of how much more often toxic texts hold it."""
-    holders = np.zeros(((1 << settings.bucket_bits) + 1, 2), np.int32)
-    for text, bucket, _ in _bucket_counts(texts, settings):
-        np.add.at(holders.reshape(-1), 2 * bucket + toxic[text], 1)
-    seen = np.flatnonzero(holders.any(axis=1))
-    class_sizes = np.bincount(toxic, minlength=2)
-    observed = np.stack([holders[seen], class_sizes - holders[seen]], axis=1)
-    expected = observed.sum(axis=2, keepdims=True) * class_sizes / max(len(toxic), 1)
-    statistic = 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=(1, 2))
-    rates = (holders[seen] + (class_sizes + 1) / (len(toxic) + 2)) / np.maximum(class_sizes, 1)
-    evidence = np.log(rates[:, 1] / rates[:, 0])
-    telling = np.flatnonzero((statistic >= settings.min_evidence) & (evidence > 0))
-    best = telling[np.argsort(-statistic[telling], kind="stable")[: settings.vocabulary_size]]
-    return seen[best], evidence[best]
-
-
-class _Bags(NamedTuple):
-    """Some texts as a sparse matrix: a ``text`` has this ``share`` of its n-grams in that vocabulary ``entry``."""
-
-    text: np.ndarray
-    entry: np.ndarray
-    share: np.ndarray
-
-
-def _bags(texts: pa.ChunkedArray, vocabulary: np.ndarray, settings: ToxicitySettings) -> Iterator[_Bags]:
-    position = np.full((1 << settings.bucket_bits) + 1, -1, np.int32)
-    position[vocabulary] = np.arange(len(vocabulary))
-    index_type = np.min_scalar_type(max(len(texts), len(vocabulary)))
-    for text, bucket, count in _bucket_counts(texts, settings):
-        kept = position[bucket] >= 0
-        shares = count[kept] / (np.bincount(text, count)[text[kept]] + settings.padding)
-        yield _Bags(text[kept].astype(index_type), position[bucket[kept]].astype(index_type), shares.astype(np.float32))
-
-
-def _fit(
-    bags: list[_Bags], toxic: np.ndarray, evidence: np.ndarray, settings: ToxicitySettings
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Embeddings, weights and biases that minimize the cross-entropy, found together by full-batch Adam.
-
-    Each embedding is learned in units that grow with its bucket's ``evidence``. Without that, a small sample is
-    explained just as well by the common n-grams of whatever its toxic texts happen to be about.
-    """
-    random = np.random.default_rng(0)
-    units = settings.embedding_scale * evidence[:, None]
-    scaled = random.normal(0, 0.01, (len(evidence), settings.dimensions))
-    weights = random.normal(0, 1, (settings.dimensions, 2))
-    biases = np.log(np.bincount(toxic, minlength=2) + [1, 0.01])
-    parameters = (scaled, weights, biases)
-    moments = [(np.zeros_like(value), np.zeros_like(value)) for value in parameters]
-    signs = np.array([-1.0, 1.0])
-    for epoch in range(1, settings.epochs + 1):
-        # With two classes, the softmax and its gradient depend only on the difference of the logits.
-        embeddings, direction = scaled * units, weights @ signs
-        log_odds, margins = embeddings @ direction, np.full(len(toxic), biases @ signs)
-        for text, entry, share in bags:
-            margins += np.bincount(text, share * log_odds.take(entry), len(toxic))
-        errors, by_entry = (_logistic(margins) - toxic) / max(len(toxic), 1), np.zeros(len(evidence))
-        for text, entry, share in bags:
-            by_entry += np.bincount(entry, share * errors.take(text), len(evidence))
-        gradients = (
-            np.outer(by_entry, direction) * units + settings.weight_decay * scaled,
-            np.outer(by_entry @ embeddings, signs) + settings.weight_decay * weights,
-            errors.sum() * signs,
-        )
-        for value, gradient, (mean, square) in zip(parameters, gradients, moments, strict=True):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            value -= settings.learning_rate * mean / (1 - 0.9**epoch) / (np.sqrt(square / (1 - 0.99**epoch)) + 1e-8)
-    return scaled * units, weights, biases
-
-
-def _logistic(margins: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margins))

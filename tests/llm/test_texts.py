@@ -14,6 +14,14 @@ def test_chunks_hold_every_text_once_and_whole():
     assert list(texts.chunks(pa.array([], pa.string()))) == []
 
 
+def test_pieces_of_a_long_text_are_small_and_divide_no_word():
+    values = ["short", "word é\n" * texts.CHUNK_BYTES, None, "x" * 3 * texts.CHUNK_BYTES + " y", "z"]
+    found = [(row, piece) for rows, chunk in texts.pieces(pa.array(values)) for row, piece in zip(rows, chunk)]
+    for row, value in enumerate(values):
+        assert [word for own, piece in found if own == row for word in piece.decode().split()] == (value or "").split()
+    assert max(len(piece) for row, piece in found if row == 1) < texts.CHUNK_BYTES + 10
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.text("\0ab", min_size=1, max_size=20).map(str.encode)))
 def test_spans_have_equal_hashes_just_if_they_are_equal(spans):

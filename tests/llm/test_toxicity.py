@@ -1,13 +1,18 @@
 """The rude words and all texts are made up for the tests."""
 
+import math
 import random
 import zlib
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from hitlake.llm import jobs, toxicity
+from hitlake.llm.subword_bags import BagSettings, Examples, Parameters, Scorer, fit
+from hitlake.llm.texts import Alphabet, ngram_buckets
 from hitlake.llm.toxicity import ToxicitySettings, train_toxicity_model, without_toxic
 from tests.llm.support import docs_of, frame, words
 from tests.support.frames import assert_rows, rows_of
@@ -59,6 +64,55 @@ def test_unseen_misspellings_are_caught_and_unseen_harmless_words_are_not(spark,
     assert min(found[:2]) > 0.3 > max(found[2:])
 
 
+def buckets_of(word: str, settings: BagSettings) -> list[int]:
+    by_order = ngram_buckets(Alphabet("L").fold([word.encode()])[0], settings.orders, settings.bucket_bits)
+    return [bucket for buckets in by_order for bucket in buckets.tolist() if bucket]
+
+
+def plain_probability(bags: list[list[int]], parameters: Parameters, settings: BagSettings) -> float:
+    embedding, stride, chances = dict(zip(parameters.buckets, parameters.embeddings)), settings.stride_words, []
+    for start in range(0, max(len(bags) - stride, 1), stride):
+        vectors = [embedding[bucket] for bag in bags[start : start + 2 * stride] for bucket in bag]
+        average = np.mean([*vectors, *np.zeros((settings.padding, settings.dimensions))], axis=0)
+        odds = np.exp(average @ parameters.weights + parameters.biases)
+        chances.append(odds[1] / odds.sum())
+    return max(chances)
+
+
+def test_scores_and_gradients_equal_a_plain_forward_pass_and_every_gram_is_trained():
+    rng, settings = np.random.default_rng(1), BagSettings(bucket_bits=6, dimensions=2, stride_words=3, padding=2)
+    spellings = {word: buckets_of(word, settings) for word in HARMLESS[:12]}
+    texts = [rng.choice(HARMLESS[:12], count).tolist() for count in (0, 1, 3, 4, 6, 7, 20)]
+    labels, joined = np.arange(len(texts)) % 2, pa.array(map(" ".join, texts))
+    examples = Examples(joined, labels, settings)
+    values = [rng.normal(size=shape) for shape in [(len(examples.buckets), 2), (2, 2), 2]]
+    parameters = Parameters(examples.buckets, *values)
+
+    def probabilities() -> list[float]:
+        return [plain_probability([spellings[word] for word in text], parameters, settings) for text in texts]
+
+    def loss() -> float:
+        return -np.mean([math.log(p if label else 1 - p) for p, label in zip(probabilities(), labels, strict=True)])
+
+    assert Scorer(parameters, settings).probabilities(joined) == pytest.approx(probabilities(), abs=1e-6)
+    before = loss()
+    for value, gradient in zip(values, examples.gradients(*values), strict=True):
+        for cell in np.ndindex(value.shape):
+            value[cell] += 1e-7
+            assert gradient[cell] == pytest.approx((loss() - before) / 1e-7, abs=1e-5)
+            value[cell] -= 1e-7
+    learned = fit(examples, settings)
+    assert set(learned.buckets) == {bucket for text in texts for word in text for bucket in spellings[word]}
+    assert learned.embeddings.any(axis=1).mean() > 0.9
+
+
+def test_no_amount_of_harmless_text_hides_a_rude_passage(spark, model):
+    rng = random.Random(4)
+    rude, harmless = " ".join(sentence(rng, *RUDE) for _ in range(4)), " ".join(sentence(rng) for _ in range(2000))
+    hidden, clean = scores(spark, model, [f"{harmless} {rude} {harmless}", harmless])
+    assert hidden > 0.3 > clean
+
+
 def test_odd_rows(spark, model):
     rng = random.Random(3)
     rude_at_the_end = " ".join([sentence(rng)] * 5000 + RUDE * 5000)
