@@ -1,7 +1,7 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
-Training is one pass over all labelled texts, in which each task adds up its own counts. Prediction is one pass without
-a shuffle, against the broadcast matrix of log-probabilities.
+Training is one pass over all labelled texts, whose sparse counts are added up before the shuffle. Prediction is one
+pass without a shuffle, against the broadcast matrix of log-probabilities.
 """
 
 from __future__ import annotations
@@ -15,18 +15,23 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitlake.llm.texts import Alphabet, chunks, ngram_buckets
+from hitlake.llm.texts import Alphabet, ngram_buckets, pieces
+from hitlake.llm.workers import limit_batches
+from hitlake.storage.scratch import materialized, temporary_folder
 
 UNDETERMINED = "und"
-# The matrix has at most 2 ** MATRIX_BITS cells. With very many languages, each gets fewer buckets.
-MATRIX_BITS = 24
+# A larger matrix is refused, not shrunk. This allows 512 languages that fill all of 2 ** 18 buckets between them.
+MAX_MATRIX_BYTES = 512 << 20
 
 _WORD_CHARACTERS = "LM"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_likelihoods`` has a row for each of the sorted ``languages`` and a column for each bucket."""
+    """``log_likelihoods`` holds the buckets that training saw, and a matrix of the sorted ``languages`` by those.
+
+    One more column of zeros stands for all other buckets.
+    """
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
@@ -38,7 +43,7 @@ class LanguageModel:
         """A struct of ``lang``, the likeliest language of the whole text, and ``score``, its posterior probability.
 
         A tie goes to the first language. A text that is null or has no letter is ``und`` with score 0, as is any text
-        if no language was learned.
+        if no language was learned. No text is too long.
         """
         undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         if not self.languages:
@@ -46,23 +51,26 @@ class LanguageModel:
 
         @F.arrow_udf("lang string, score double")
         def likeliest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            alphabet = Alphabet(_WORD_CHARACTERS)
+            alphabet, (seen, matrix) = Alphabet(_WORD_CHARACTERS), self.log_likelihoods.value
+            columns = np.full((1 << self.bucket_bits) + 1, len(seen))
+            columns[seen] = np.arange(len(seen))
             for texts in batches:
-                joint = self._log_joint(texts, alphabet)
+                joint = self._log_joint(texts, alphabet, columns, matrix)
                 posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
                 names = pa.array(self.languages).take(joint.argmax(axis=0))
                 yield pa.StructArray.from_arrays([names, pa.array(posterior)], ["lang", "score"])
 
         return F.when(text.rlike(r"\p{L}"), likeliest(text.cast("string"))).otherwise(undetermined)
 
-    def _log_joint(self, texts: pa.Array, alphabet: Alphabet) -> np.ndarray:
+    def _log_joint(self, texts: pa.Array, alphabet: Alphabet, columns: np.ndarray, matrix: np.ndarray) -> np.ndarray:
         """Languages by texts: the matrix times the sparse counts, which are given as each text's run of buckets."""
         joint = np.repeat(self.log_priors[:, None], len(texts), axis=1)
-        for rows, chunk in chunks(texts):
+        for rows, chunk in pieces(texts):
             characters, bounds = alphabet.fold(chunk)
             for buckets in ngram_buckets(characters, self.orders, self.bucket_bits):
-                for language, weights in enumerate(self.log_likelihoods.value):
-                    joint[language, rows] += np.add.reduceat(weights.take(buckets[:-1]), bounds[:-1])
+                found = columns.take(buckets[:-1])
+                for language, weights in enumerate(matrix):
+                    joint[language, rows] += np.add.reduceat(weights.take(found), bounds[:-1])
         return joint
 
 
@@ -74,37 +82,41 @@ def train_language_model(
     Rows with a null or empty text or a null language teach nothing; repeated rows count each time. Further columns are
     ignored. An n-gram that no example holds is no evidence for any language.
     """
+    spark, orders = examples.sparkSession, tuple(orders)
+    limit_batches(spark)
     examples = examples.where("lang IS NOT NULL").selectExpr("string(text) AS text", "string(lang) AS lang")
     priors = dict(sorted(examples.where("text != ''").groupBy("lang").count().collect()))
-    languages, orders = tuple(priors), tuple(orders)
-    bits = max(1, min(bucket_bits, MATRIX_BITS - len(languages).bit_length()))
-
-    counts = np.zeros((len(languages), (1 << bits) + 1))
-    if languages:
-        numbered = examples.select("text", (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).alias("row"))
-        cells = _ngram_counts(numbered.where("row >= 0"), len(languages), orders, bits).toArrow()
-        counts.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    seen = counts.any(axis=0)
-    smoothed = counts[:, seen] + smoothing
-    log_likelihoods = np.zeros(counts.shape, np.float32)
-    log_likelihoods[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    shared = examples.sparkSession.sparkContext.broadcast(log_likelihoods)
-    return LanguageModel(languages, np.log(list(priors.values())), shared, orders, bits)
-
-
-def _ngram_counts(examples: DataFrame, rows: int, orders: tuple[int, ...], bits: int) -> DataFrame:
-    """The ``count`` of each non-empty ``cell`` of the flattened matrix."""
+    position = F.array_position(F.lit(list(priors)).cast("array<string>"), F.col("lang")) - 1
+    numbered = examples.select("text", position.alias("row")).where("row >= 0")
+    with temporary_folder(spark, "language") as folder:
+        counted = materialized(_ngram_counts(numbered, orders, bucket_bits), folder)
+        if 4 * len(priors) * counted.select("bucket").distinct().count() > MAX_MATRIX_BYTES:
+            raise ValueError(f"{len(priors)} languages need too large a matrix; ask for fewer bucket_bits")
+        rows, buckets, counts = (column.to_numpy() for column in counted.toArrow().columns)
+
+    seen, columns = np.unique(buckets, return_inverse=True)
+    matrix = np.zeros((len(priors), len(seen) + 1), np.float32)
+    matrix[rows, columns] = counts
+    for smoothed in matrix[:, :-1]:
+        smoothed[:] = np.log((smoothed + smoothing) / (smoothed.sum(dtype=float) + smoothing * len(seen)))
+    shared = spark.sparkContext.broadcast((seen, matrix))
+    return LanguageModel(tuple(priors), np.log(list(priors.values())), shared, orders, bucket_bits)
+
+
+def _ngram_counts(examples: DataFrame, orders: tuple[int, ...], bits: int) -> DataFrame:
+    """The ``count`` of each ``row`` and ``bucket`` that occur together."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alphabet, counts = Alphabet(_WORD_CHARACTERS), np.zeros((rows, (1 << bits) + 1), np.int64)
+        alphabet, counts = Alphabet(_WORD_CHARACTERS), np.zeros((1 << bits) + 1, np.int64)
         for batch in batches:
             row_of_text = batch["row"].to_numpy()
             for row in np.unique(row_of_text):
-                for _, chunk in chunks(batch["text"].filter(row_of_text == row)):
+                for _, chunk in pieces(batch["text"].filter(row_of_text == row)):
                     for buckets in ngram_buckets(alphabet.fold(chunk)[0], orders, bits):
-                        np.add.at(counts[row], buckets, 1)
-        counts[:, 0] = 0
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells.astype(np.int32), "count": counts.flat[cells]})
+                        np.add.at(counts, buckets, 1)
+                seen = np.flatnonzero(counts[1:] > 0) + 1
+                yield pa.record_batch({"row": np.full(len(seen), row), "bucket": seen, "count": counts[seen]})
+                counts[seen] = 0
 
-    return examples.mapInArrow(count, "cell int, count long").groupBy("cell").agg(F.sum("count").alias("count"))
+    partial = examples.mapInArrow(count, "row long, bucket long, count long")
+    return partial.groupBy("row", "bucket").agg(F.sum("count").alias("count"))

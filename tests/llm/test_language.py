@@ -55,6 +55,18 @@ def test_odd_rows(spark):
     assert guesses(spark, EXAMPLES, []) == []
 
 
+def test_many_languages_keep_their_buckets_and_only_the_seen_ones_are_broadcast(spark, monkeypatch):
+    examples = frame(spark, [(chr(0x4E00 + n) * 3, f"l{n}") for n in range(176)], "text string, lang string")
+    model = train_language_model(examples)
+    seen, matrix = model.log_likelihoods.value
+    assert (model.bucket_bits, matrix.shape) == (18, (176, len(seen) + 1))
+    assert len(seen) <= 176 * 9 and seen.max() > 1 << 17
+    assert examples.where(model.predict(F.col("text")).lang != F.col("lang")).isEmpty()
+    monkeypatch.setattr("hitlake.llm.language.MAX_MATRIX_BYTES", 1000)
+    with pytest.raises(ValueError, match="fewer bucket_bits"):
+        train_language_model(examples)
+
+
 def test_job_is_accurate_on_held_out_documents_and_learns_nothing_from_them(spark, sample_dir, tmp_path):
     truth = {row["doc_id"]: row["lang"] for row in rows_of(sample_dir, "documents")}
     result = jobs.identify_languages(spark, sample_dir).collect()
