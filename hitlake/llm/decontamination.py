@@ -2,8 +2,8 @@
 
 1. One pass counts how often the corpus uses each word of the benchmark.
 2. The items' n-grams that are unlikely to occur by chance, going by those counts, become seeds. How often a seed itself
-   occurs does not matter, so an item that leaked a million times, or a passage that many items share, is found like
-   any other.
+   occurs does not matter, so an item that leaked a million times is found like any other. Text that several items
+   share leads to just the shortest of them, which stands for all.
 3. A second pass keeps only the passages around possible seeds, and these are joined to the items.
 4. Smith-Waterman alignment scores each item against the words around its seeds.
 
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlake.llm.alignment import MATCH, align
-from hitlake.llm.frames import broadcast_if_small, per_group, small_batches, without_ids
+from hitlake.llm.frames import per_group, without_ids
 from hitlake.llm.texts import (
     Alphabet,
     chunks,
@@ -36,10 +36,15 @@ from hitlake.llm.texts import (
     run_starts,
     word_spans,
 )
+from hitlake.llm.workers import limit_batches
 from hitlake.storage.scratch import materialized, temporary_folder
 
 # The code points of kana and ideographs. They are written without spaces, so each counts as a word.
 _UNSPACED = range(0x2E80, 0xA000)
+# The order of an item's grams from the most distinctive on.
+_DISTINCTION = ("holders", "log_chance", "item_position")
+# Spreads a reach over the bits by which the Bloom filter tells hashes apart.
+_REACH_SALT = 0x9E3779B1
 
 
 @dataclass(frozen=True)
@@ -50,52 +55,59 @@ class MatchSettings:
     ``certain_words`` equal words. It is also one if it reaches ``min_similarity`` of the item's full score and is worth
     ``min_words``, or all words of a shorter item.
 
-    An n-gram of ``seed_words`` is a seed if independent words would form it with at most ``max_seed_probability``,
-    however many items hold it. So are the ``min_seeds`` most distinctive of each item, and the rarest of every stretch
-    that is long enough to be a copy. A word-for-word copy is thus always found, and an edited one if it keeps a seed.
+    Two kinds of match are reported, but as uncertain. One is that of an item under ``min_item_words``, which may be an
+    everyday phrase. The other owes its ``certain_words`` to a template: runs of ``min_words`` that other items have
+    too, such as an instruction, unless these make up ``min_similarity`` of the item.
+
+    An n-gram of ``seed_words`` is a seed if independent words would form it with at most ``max_seed_probability``. So
+    are up to ``min_seeds`` of each item's most distinctive, and one of every stretch that is long enough to be a copy.
+    A word-for-word copy is thus always found, and an edited one if it keeps a seed.
     """
 
     min_similarity: float = 0.5
     min_words: int = 8
     certain_words: int = 13
+    min_item_words: int = 5
     seed_words: int = 3
     max_seed_probability: float = 1e-7
     min_seeds: int = 8
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
-    """One row per document of ``docs(doc_id, text)`` and item of ``benchmark(item_id, text)`` that it holds a copy of.
+    """One row per document of ``docs(doc_id, text)`` and item of ``benchmark(item_id, text)`` that it matches.
 
     Columns: ``doc_id``, ``item_id``, the best alignment's ``score``, its ``similarity`` (1 for the whole item word for
-    word), and its ``start`` and ``end`` in the document, in code points. Of equally good copies, the first is given.
+    word), its ``start`` and ``end`` in the document, in code points, ``items`` and ``certain``. Of equally good copies,
+    the first is given. Text that different items share gives one row, under the shortest, with their number as
+    ``items``; otherwise that is 1.
 
-    Words are runs of letters and digits in any case. A null text, or one with fewer words than a seed, matches nothing;
-    no text is too long. Rows with a null id are left out, those with the same id share their matches, and further
-    columns are ignored.
+    Words are runs of letters and digits in any case. A text that is null or has no word matches nothing, and none is
+    too short or too long. Rows with a null id are left out, and those with the same id share their matches. If either
+    table is empty, so is the result. Further columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.where("doc_id IS NOT NULL").selectExpr("doc_id", "string(text) AS text")
     benchmark = benchmark.where("item_id IS NOT NULL").selectExpr("item_id", "string(text) AS text")
-    with temporary_folder(docs.sparkSession, "decontamination") as folder, small_batches(docs.sparkSession):
+    with temporary_folder(docs.sparkSession, "decontamination") as folder:
         named = materialized(_item_words(benchmark, settings.seed_words), folder)
         items = materialized(named.drop("item_id").dropDuplicates(["item"]), folder)
-        longest, word_count = items.agg(F.max(F.size("words")), F.sum(F.size("words"))).first()
-        seeds = materialized(_seeds(items, materialized(_word_counts(docs, items), folder), settings), folder)
-        passages = materialized(_passages(docs, seeds, settings.seed_words, reach=(longest or 0) * 3 // 2), folder)
-        windows = _windows(passages, seeds).join(
-            broadcast_if_small(items.selectExpr("item", "words AS item_words"), word_count or 0), "item"
-        )
+        grams = materialized(_item_grams(items, materialized(_word_counts(docs, items), folder), settings), folder)
+        seeds = materialized(_seeds(grams, settings), folder)
+        passages = materialized(_passages(docs, seeds, settings.seed_words), folder)
+        texts = items.selectExpr("item", "words AS item_words").join(_own_words(grams, settings), "item", "left")
+        alignments = _aligned(_windows(passages, seeds).join(materialized(texts, folder), "item"))
         return materialized(
-            _best_copies(_aligned(windows), settings)
-            .join(broadcast_if_small(named.select("item", "item_id")), "item")
+            _best_copies(alignments, settings)
+            .join(named.select("item", "item_id"), "item")
             .groupBy("doc_id", "item_id")
             .agg(F.min("copy").alias("copy"))
-            .selectExpr("doc_id", "item_id", "-copy.loss AS score", "copy.similarity", "copy.start", "copy.end")
+            .selectExpr("doc_id", "item_id", "copy.* EXCEPT (order)")
         )
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``find_contamination`` does not name."""
-    return without_ids(docs, find_contamination(docs, benchmark, settings))
+    """The rows of ``docs``, with all their columns, for which ``find_contamination`` has no certain match."""
+    return without_ids(docs, find_contamination(docs, benchmark, settings).where("certain"))
 
 
 class _Words(NamedTuple):
@@ -151,11 +163,17 @@ class _BloomFilter:
 
 
 def _item_words(benchmark: DataFrame, seed_words: int) -> DataFrame:
-    """Each item's ``words``, the ``grams`` that begin at them, and ``item``, a digest shared by equal items."""
+    """Each item's ``words``, the ``grams`` that begin at them, and ``item``, a digest shared by equal items.
+
+    An item with fewer words than a seed is its own only gram.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, words in _chunk_words(batches):
             sizes, grams = np.diff(words.bounds), hash_windows(words.hashes, seed_words)
+            for size in range(1, seed_words):
+                first = words.bounds[:-1][sizes == size]
+                grams[first] = hash_windows(words.hashes, size)[first]
             yield pa.record_batch(
                 {"item_id": ids, "words": list_array(words.hashes, sizes), "grams": list_array(grams, sizes)}
             )
@@ -186,49 +204,93 @@ def _word_counts(docs: DataFrame, items: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _seeds(items: DataFrame, word_counts: DataFrame, settings: MatchSettings) -> DataFrame:
-    """The rare n-grams: ``gram``, ``item``, ``item_position`` and ``item_size``."""
+def _item_grams(items: DataFrame, word_counts: DataFrame, settings: MatchSettings) -> DataFrame:
+    """Each ``word`` of each item, with the ``gram`` that begins there if one does.
+
+    A gram comes with its ``log_chance``, the number of its ``holders``, and the ``shortest`` of these.
+    """
     # As if the corpus had this many further words, so that a small one does not make all of its own look common.
     total = (word_counts.agg(F.sum("count")).first()[0] or 0) + 1_000_000
+    gram = f"IF(item_position <= greatest(item_size - {settings.seed_words}, 0), at.grams, NULL) AS gram"
     positions = items.selectExpr(
         "item", "size(words) AS item_size", "posexplode(arrays_zip(words, grams)) AS (item_position, at)"
-    ).selectExpr("item", "item_size", "item_position", "at.words AS word", "at.grams AS gram")
+    ).selectExpr("item", "item_size", "item_position", "at.words AS word", gram)
     own_words = Window.partitionBy("item").orderBy("item_position").rowsBetween(0, settings.seed_words - 1)
-    grams = (
-        positions.join(broadcast_if_small(word_counts), "word", "left")
-        .withColumn("log_chance", F.sum(F.expr(f"ln((coalesce(count, 0) + 1) / {total})")).over(own_words))
-        .where(f"item_position + {settings.seed_words} <= item_size")
+    log_chance = F.sum(F.expr(f"ln((coalesce(count, 0) + 1) / {total})")).over(own_words)
+    shortest = F.expr("min(struct(item_size, item)).item AS shortest")
+    different = positions.select("gram", "item", "item_size").dropna().distinct()
+    holders = per_group(different, ["gram"], F.count("*").alias("holders"), shortest)
+    grams = positions.join(word_counts, "word", "left").withColumn("log_chance", log_chance)
+    return grams.join(holders, "gram", "left")
+
+
+def _seeds(grams: DataFrame, settings: MatchSettings) -> DataFrame:
+    """The ``gram``s that lead to an ``item``, with ``item_position``, ``item_size`` and ``holders``."""
+    grams, distinctive_first = grams.where("gram IS NOT NULL"), Window.partitionBy("item").orderBy(*_DISTINCTION)
+    is_distinctive = (F.row_number().over(distinctive_first) <= settings.min_seeds) & (
+        F.col("holders") == F.first("holders").over(distinctive_first)
     )
-    holders = per_group(grams, ["gram"], F.count_distinct("item").alias("holders"))
-    rank = F.row_number().over(Window.partitionBy("item").orderBy("holders", "log_chance", "item_position"))
-    rare = f"log_chance <= {math.log(settings.max_seed_probability)}"
-    chosen = grams.join(holders, "gram").withColumn("rank", rank).where(f"rank <= {settings.min_seeds} OR {rare}")
-    columns = ["gram", "item", "item_position", "item_size"]
-    return chosen.select(*columns).union(_rarest_per_stretch(grams, settings).select(*columns)).distinct()
+    is_rare = f"log_chance <= {math.log(settings.max_seed_probability)}"
+    chosen = grams.withColumn("distinctive", is_distinctive).where(f"distinctive OR {is_rare} AND item = shortest")
+    columns = ["gram", "item", "item_position", "item_size", "holders"]
+    return chosen.select(*columns).union(_one_per_stretch(grams, settings).select(*columns)).distinct()
 
 
-def _rarest_per_stretch(grams: DataFrame, settings: MatchSettings) -> DataFrame:
-    """The rarest n-gram of every run of an item's words that is just long enough to be a copy."""
+def _one_per_stretch(grams: DataFrame, settings: MatchSettings) -> DataFrame:
+    """The most distinctive gram of each different run of words that is just long enough to be a copy of an item."""
     length = F.greatest(F.ceil(_least_worth(settings)), F.lit(settings.seed_words))
     position = F.col("item_position")
     starts = F.sequence(position + settings.seed_words - length, position)
-    stretches = grams.withColumn("start", F.explode(starts)).where(F.col("start").between(0, grams.item_size - length))
-    rarest = F.expr("min(struct(log_chance, item_position, gram)) AS rarest")
-    return stretches.groupBy("item", "item_size", "start").agg(rarest).select("item", "item_size", "rarest.*")
+    inside = grams.withColumn("start", F.explode(starts)).where(F.col("start").between(0, grams.item_size - length))
+    stretches = inside.groupBy("item", "start").agg(
+        F.expr("bit_xor(xxhash64(item_position - start, gram)) AS stretch"),
+        F.min(F.struct("item_size", "item", *_DISTINCTION, "gram")).alias("seed"),
+    )
+    return stretches.groupBy("stretch").agg(F.min("seed").alias("seed")).select("seed.*")
+
+
+def _own_words(grams: DataFrame, settings: MatchSettings) -> DataFrame:
+    """For each ``item`` that has a template, its ``own_words``: all the others."""
+    along, run = Window.partitionBy("item").orderBy("item_position"), max(settings.min_words, settings.seed_words)
+    begins_run = F.min(F.zeroifnull("holders")).over(along.rowsBetween(0, run - settings.seed_words)) > 1
+    marked = grams.withColumn("begins_run", begins_run).withColumn(
+        "is_shared", F.max("begins_run").over(along.rowsBetween(1 - run, 0))
+    )
+    own = F.expr("sort_array(collect_list(struct(item_position, word))).word AS own_words")
+    items = marked.where("NOT is_shared").groupBy("item", "item_size").agg(own)
+    shared = F.col("item_size") - F.size("own_words")
+    return items.where((shared > 0) & (shared < settings.min_similarity * F.col("item_size"))).drop("item_size")
 
 
-def _passages(docs: DataFrame, seeds: DataFrame, seed_words: int, reach: int) -> DataFrame:
-    """The stretches of words within ``reach`` of a possible seed, with the ``grams`` and ``positions`` of those."""
-    possible = _BloomFilter(seeds.select("gram"))
+def _passages(docs: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
+    """The stretches of words within reach of a possible seed, with the ``grams`` and ``positions`` of those.
+
+    A seed reaches as far as its item needs, or up to twice that. The filter has it once more, marked by that reach.
+    """
+    seeds = seeds.withColumn("reach", F.expr("shiftleft(1L, length(bin(item_size + item_size DIV 2))) - 1"))
+    width = F.least("item_size", F.lit(seed_words))
+    widths, reaches = map(sorted, seeds.agg(F.collect_set(width), F.collect_set("reach")).first())
+    possible = _BloomFilter(seeds.selectExpr(f"explode(array(gram, gram ^ (reach * {_REACH_SALT})))"))
+
+    def found(words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The position, gram and reach of each possible seed."""
+        grams = np.concatenate([hash_windows(words.hashes, width) for width in widths or [seed_words]])
+        hits = possible.positions(grams)
+        grams, reach = grams[hits], np.zeros(len(hits), np.int64)
+        for each in reaches:
+            reach[possible.positions(grams ^ np.uint64(each * _REACH_SALT))] = each
+        return hits[reach > 0] % max(len(words.hashes), 1), grams[reach > 0], reach[reach > 0]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, words in _chunk_words(batches):
-            grams = hash_windows(words.hashes, seed_words)
-            hits = possible.positions(grams)
+            hits, grams, reach = found(words)
             if not len(hits):
                 continue
             text = np.searchsorted(words.bounds, hits, side="right") - 1
             lows, highs = np.maximum(hits - reach, words.bounds[text]), np.minimum(hits + reach, words.bounds[text + 1])
+            order = np.argsort(lows, kind="stable")
+            hits, grams, text, lows = hits[order], grams[order], text[order], lows[order]
+            highs = np.maximum.accumulate(highs[order])
             first = np.flatnonzero(np.r_[True, lows[1:] >= highs[:-1]])
             hit_counts = np.diff(first, append=len(hits))
             sizes = highs[first + hit_counts - 1] - lows[first]
@@ -239,7 +301,7 @@ def _passages(docs: DataFrame, seeds: DataFrame, seed_words: int, reach: int) ->
                     "words": list_array(words.hashes[covered], sizes),
                     "starts": list_array(words.starts[covered].astype(np.int32), sizes),
                     "ends": list_array(words.ends[covered].astype(np.int32), sizes),
-                    "grams": list_array(grams[hits], hit_counts),
+                    "grams": list_array(grams, hit_counts),
                     "positions": list_array((hits - np.repeat(lows[first], hit_counts)).astype(np.int32), hit_counts),
                 }
             )
@@ -252,39 +314,61 @@ def _passages(docs: DataFrame, seeds: DataFrame, seed_words: int, reach: int) ->
 def _windows(passages: DataFrame, seeds: DataFrame) -> DataFrame:
     """For each place where seeds say that an item may lie, the words there and half the item's length to each side."""
     hits = passages.selectExpr("doc_id", "passage", "inline(arrays_zip(grams, positions)) AS (gram, position)")
-    origins = hits.join(broadcast_if_small(seeds), "gram").withColumn("origin", F.expr("position - item_position"))
+    origins = hits.join(seeds, "gram").withColumn("origin", F.expr("position - item_position"))
     places = origins.groupBy("doc_id", "passage", "item", F.expr("floor(origin / item_size)")).agg(
         F.expr("int(greatest(min(origin - item_size DIV 2), 0)) AS low"),
         F.expr("int(max(origin + item_size + item_size DIV 2)) AS high"),
+        F.min("holders").alias("items"),
     )
     parts = (f"slice({name}, low + 1, high - low) AS {name}" for name in ("words", "starts", "ends"))
-    return places.join(passages, ["doc_id", "passage"]).selectExpr("doc_id", "item", *parts)
+    return places.join(passages, ["doc_id", "passage"]).selectExpr("doc_id", "item", "items", *parts)
 
 
 def _aligned(windows: DataFrame) -> DataFrame:
+    """The ``score``, ``start`` and ``end`` of each window's best alignment, and the ``own_score`` of own words."""
+
+    def each(lists: pa.Array) -> list[np.ndarray]:
+        values, sizes = list_values(lists)
+        return np.split(values, offsets(sizes)[1:])[:-1]
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            (item_words, item_sizes), (words, sizes) = list_values(batch["item_words"]), list_values(batch["words"])
+            scores, first, stop = align(each(batch["item_words"]), each(batch["words"])).T
+            own_scores, templated = scores.copy(), np.flatnonzero(batch["own_words"].is_valid())
+            own_scores[templated] = align(*(each(batch[name].take(templated)) for name in ("own_words", "words")))[:, 0]
+            starts, sizes = list_values(batch["starts"])
             bounds = offsets(sizes)[:-1]
-            scores, first, stop = align(np.split(item_words, offsets(item_sizes)[1:-1]), np.split(words, bounds[1:])).T
-            start = list_values(batch["starts"])[0][bounds + first]
-            end = list_values(batch["ends"])[0][bounds + stop - 1]
-            yield pa.record_batch([batch["doc_id"], batch["item"], item_sizes, scores, start, end], names)
+            span = starts[bounds + first], list_values(batch["ends"])[0][bounds + stop - 1]
+            yield pa.record_batch([*batch.select(kept).columns, scores, own_scores, *span], [*kept, *added])
 
-    names = ["doc_id", "item", "item_size", "score", "start", "end"]
-    schema = f"{windows.select('doc_id', 'item').schema.toDDL()}, item_size long, score long, start int, end int"
-    return windows.mapInArrow(score, schema)
+    windows, kept = windows.withColumn("item_size", F.size("item_words")), ["doc_id", "item", "items", "item_size"]
+    added = {"score": "long", "own_score": "long", "start": "int", "end": "int"}
+    return windows.mapInArrow(score, ", ".join([windows.select(kept).schema.toDDL(), *map(" ".join, added.items())]))
 
 
-def _least_worth(settings: MatchSettings) -> Column:
-    """How many equal words an alignment must score like to be a copy of an item of ``item_size`` words."""
+def _similar_worth(settings: MatchSettings) -> Column:
+    """How many equal words an alignment must score like to resemble a whole item of ``item_size`` words."""
     size = F.col("item_size")
-    similar = F.greatest(settings.min_similarity * size, F.least(size, F.lit(settings.min_words)))
-    return F.least(similar, F.lit(settings.certain_words))
+    return F.greatest(settings.min_similarity * size, F.least(size, F.lit(settings.min_words)))
+
+
+def _least_worth(settings: MatchSettings) -> Column:
+    return F.least(_similar_worth(settings), F.lit(settings.certain_words))
 
 
 def _best_copies(alignments: DataFrame, settings: MatchSettings) -> DataFrame:
-    """The alignments that count as a ``copy``, as a struct that sorts the best one first."""
+    """The alignments that count, each as a ``copy`` whose first field puts the best one first."""
     worth, size = F.col("score") / MATCH, F.col("item_size")
-    copy = F.struct((-F.col("score")).alias("loss"), "start", "end", (worth / size).alias("similarity"))
-    return alignments.where(worth >= _least_worth(settings)).select("doc_id", "item", copy.alias("copy"))
+    is_own = (worth >= _similar_worth(settings)) | (F.col("own_score") >= MATCH * settings.certain_words)
+    matches = alignments.where(worth >= _least_worth(settings)).withColumns(
+        {
+            "similarity": worth / size,
+            "items": F.when(worth == size, 1).otherwise(F.col("items")),
+            "certain": is_own & (size >= settings.min_item_words),
+        }
+    )
+    copy = "struct(struct(NOT certain, -score, start) AS order, score, similarity, start, end, items, certain) AS copy"
+    # Shared text can lead to a few of its holders, whose alignments then begin at the same place.
+    place = F.expr("IF(items > 1, start, item)")
+    best = F.expr(f"min(struct(NOT certain, -similarity, item, {copy})) AS best")
+    return matches.groupBy("doc_id", place).agg(best).select("doc_id", "best.item", "best.copy")

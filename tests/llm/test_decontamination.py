@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from hitlake.llm import jobs
+from hitlake.llm import decontamination, jobs
 from hitlake.llm.alignment import align
 from hitlake.llm.decontamination import find_contamination, without_contaminated
 from tests.llm.support import docs_of, edited, frame, words
@@ -52,56 +52,81 @@ def test_edited_copies_get_the_scores_of_aligning_every_item_with_every_text(spa
     )
 
 
-def test_an_item_is_found_however_often_it_leaked_and_so_is_a_template_long_enough_to_be_a_copy(spark):
+def test_an_item_is_found_however_often_it_leaked_but_its_template_alone_is_one_uncertain_row(spark):
     rng = random.Random(3)
-    template = " ".join(words(rng, 14))
-    items = [(number, f"{template} {' '.join(words(rng, 20))}") for number in range(30)]
-    docs = [(number, items[0][1] if number % 3 else template) for number in range(3000)]
-    found = find_contamination(docs_of(spark, docs), benchmark_of(spark, items))
-    of_template = [(number, 14 / 34, 3000 if number else 1000) for number in range(30)]
-    assert_rows(found.groupBy("item_id", "similarity").count(), [(0, 1.0, 2000), *of_template])
+    template = " ".join(words(rng, 15))
+    items = [(number, f"{template} {' '.join(words(rng, 20 + number % 9))}") for number in range(300)]
+    docs = docs_of(spark, [(number, items[7][1] if number % 3 else template) for number in range(3000)])
+    found = find_contamination(docs, benchmark_of(spark, items))
+    summary = found.groupBy(found.item_id == 7, "similarity", "items", "certain").count()
+    assert_rows(summary.where("certain"), [(True, 1.0, 1, True, 2000)])
+    assert_rows(summary.where("NOT certain"), [(False, 15 / 35, 300, False, 3000)])
+    assert_rows(without_contaminated(docs, benchmark_of(spark, items)).select("doc_id"), zip(range(0, 3000, 3)))
 
 
-def test_a_passage_is_found_for_all_items_that_share_it_and_a_short_part_of_it_for_none(spark, large_scale_plans):
+def test_a_passage_is_found_once_for_all_items_that_share_it_and_a_short_part_of_it_for_none(spark, large_scale_plans):
     rng = random.Random(4)
     passage = words(rng, 150)
-    items = [passage + words(rng, 12) for _ in range(12)]
+    items = [passage + words(rng, 12 + number) for number in range(12)]
     copies = [passage, edited(rng, passage, 20), passage[60:73], items[3], passage[-12:] + items[5][150:152]]
     texts = [words(rng, 20) + part + words(rng, 20) for part in [*copies, passage[60:72]]]
-    scores = [(d, i, smith_waterman(item, text)) for d, text in enumerate(texts) for i, item in enumerate(items)]
     docs = docs_of(spark, enumerate(map(" ".join, texts)))
     found = find_contamination(docs, benchmark_of(spark, enumerate(map(" ".join, items))))
-    assert_rows(found.select("doc_id", "item_id", "score"), [row for row in scores if row[2] >= 26])
-    assert_rows(found.groupBy("doc_id").count(), [(0, 12), (1, 12), (2, 12), (3, 12), (4, 1)])
+    expected = [(0, 0, 12), (1, 0, 12), (2, 0, 12), (3, 0, 12), (3, 3, 1), (4, 5, 1)]
+    assert_rows(
+        found.select("doc_id", "item_id", "items", "score", "certain"),
+        [(d, i, count, smith_waterman(items[i], texts[d]), True) for d, i, count in expected],
+    )
 
 
 def test_every_stretch_long_enough_to_be_a_copy_is_found_however_common_its_words(spark):
     rng = random.Random(5)
     common = words(rng, 30)
-    items = [(number, " ".join(common + words(rng, 12))) for number in range(11)]
+    items = [(number, " ".join(common + words(rng, 12 + number))) for number in range(11)]
     docs = [(start, " ".join(common[start : start + 13])) for start in range(18)]
     filler = " ".join(word for word in common for _ in range(10_000))
     found = find_contamination(docs_of(spark, [*docs, (99, filler)]), benchmark_of(spark, items))
-    assert_rows(found.select("doc_id", "item_id", "score"), [(d, i, 26) for d, _ in docs for i, _ in items])
+    assert_rows(found.select("doc_id", "item_id", "items", "score", "certain"), [(d, 0, 11, 26, True) for d, _ in docs])
+
+
+def test_an_item_whose_every_gram_is_in_a_shorter_one_is_found_and_a_phrase_is_uncertain(spark):
+    whole = words(random.Random(6), 9)
+    items = [(9, whole), *((at, [*whole[at : at + 3], "other"]) for at in range(7)), (20, ["none", "of", "these"])]
+    docs = docs_of(spark, [(1, " ".join(whole)), (2, "We liked none of these hotels.")])
+    found = find_contamination(docs, benchmark_of(spark, [(number, " ".join(text)) for number, text in items]))
+    assert_rows(found.select("doc_id", "item_id", "items", "certain"), [(1, 9, 1, True), (2, 20, 1, False)])
+
+
+def test_a_long_item_does_not_widen_the_passages_around_a_short_one(spark, monkeypatch):
+    def watched(found, seeds):
+        passages.extend(found.collect())
+        return windows(found, seeds)
+
+    rng, passages, windows = random.Random(7), [], decontamination._windows
+    monkeypatch.setattr(decontamination, "_windows", watched)
+    short, long = " ".join(words(rng, 20)), " ".join(words(rng, 5000))
+    docs = docs_of(spark, [(1, " ".join([*words(rng, 3000), short, *words(rng, 3000)]))])
+    assert_rows(find_contamination(docs, benchmark_of(spark, enumerate([short, long]))).select("item_id"), [(0,)])
+    assert sum(len(passage.words) for passage in passages) < 100
 
 
 def test_odd_rows(spark):
     item, filler = "Which river flows through Übelheim?", "lorem ipsum " * 100_000
-    benchmark = [(1, item), (1, item), (2, item.upper()), (3, None), (4, "too short"), (None, item), (5, "哪条河流经这座城市")]
+    benchmark = [(1, item), (1, item), (2, item.upper()), (3, None), (4, "too short"), (None, item)]
+    benchmark += [(6, "Yes"), (7, "?"), (5, "哪条河流经这座城市")]
     docs = [
         (1, None),
         (2, ""),
-        (3, "too short"),
+        (3, "yes, too short"),
         (None, item),
         (4, "🌱 which “river”\nflows through ÜBELHEIM"),
         (7, "请问哪条河流经这座城市呢"),
     ]
     docs += [(5, f"{item} {filler}{item}")] * 2 + [(6, filler + item)]
     spans = {4: (2, 38), 5: (0, 34), 6: (len(filler), len(filler) + 34)}
-    expected = [(doc_id, item_id, 10, 1.0, *span) for doc_id, span in spans.items() for item_id in (1, 2)]
-    assert_rows(
-        find_contamination(docs_of(spark, docs), benchmark_of(spark, benchmark)), [*expected, (7, 5, 18, 1.0, 2, 11)]
-    )
+    expected = [(doc_id, item_id, 10, 1.0, *span, 1, True) for doc_id, span in spans.items() for item_id in (1, 2)]
+    expected += [(7, 5, 18, 1.0, 2, 11, 1, True), (3, 4, 4, 1.0, 5, 14, 1, False), (3, 6, 2, 1.0, 0, 3, 1, False)]
+    assert_rows(find_contamination(docs_of(spark, docs), benchmark_of(spark, benchmark)), expected)
 
 
 def test_empty_tables(spark):
