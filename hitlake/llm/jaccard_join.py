@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitlake.llm.frames import broadcast_if_small, per_group, small_batches, without_ids
+from hitlake.llm.frames import per_group, without_ids
 from hitlake.llm.linking import TILE_KEYS, in_tiles, link_groups
 from hitlake.llm.parity_sketch import ShingleSimilarity
 from hitlake.llm.sketch_screen import isolated_documents
 from hitlake.llm.texts import chunks, list_array, list_values
+from hitlake.llm.workers import limit_batches
 from hitlake.storage.folder import Folder
 from hitlake.storage.scratch import materialized, temporary_folder
 
@@ -39,11 +40,11 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float
     their sets reaches ``threshold``, and ``component_id`` is the least id that links lead to, the document's included.
 
     A null, empty or blank text has no shingles and no links, and no text is too long. Ids are integers. Rows without
-    one are left out, and of several rows with the same id the one with the most shingles counts. Further columns are
-    ignored.
+    one are left out, and of several rows with the same id the one with the most shingles counts. An empty table gives no
+    rows, and further columns are ignored.
     """
     similarity = ShingleSimilarity(shingle_words, threshold)
-    with temporary_folder(docs.sparkSession, "jaccard-join") as folder, small_batches(docs.sparkSession):
+    with temporary_folder(docs.sparkSession, "jaccard-join") as folder:
         members, nodes, followers = _candidates(docs, similarity, folder)
         classes = link_groups(
             followers.select("node", "group"),
@@ -53,7 +54,7 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float
             TILE_SHINGLES,
             folder,
         )
-        joined = members.join(broadcast_if_small(classes), "node", "left")
+        joined = members.join(classes, "node", "left")
         return materialized(joined.selectExpr("doc_id", "n_shingles", "coalesce(root, node) AS component_id"))
 
 
@@ -65,9 +66,9 @@ def jaccard_links(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
     ``jaccard``. Unlike the components, it can grow with the square of a group of near copies.
     """
     similarity = ShingleSimilarity(shingle_words, threshold)
-    with temporary_folder(docs.sparkSession, "jaccard-join") as folder, small_batches(docs.sparkSession):
+    with temporary_folder(docs.sparkSession, "jaccard-join") as folder:
         members, nodes, followers = _candidates(docs, similarity, folder)
-        tiles = in_tiles(followers.withColumn("root", F.col("node")), TILE_SHINGLES)
+        tiles = in_tiles(followers.selectExpr("*", "node AS root", "true AS seeks"), TILE_SHINGLES)
         pairs = _similar_in_tiles(tiles, nodes, similarity, unite=False).union(followers.select("node", "group"))
         links = _similar_pairs(pairs.select(F.least("a", "b"), F.greatest("a", "b")).distinct(), nodes, similarity)
         members = members.withColumnRenamed("node", "representative_id")
@@ -81,14 +82,15 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold:
 
 def _candidates(docs: DataFrame, similarity: ShingleSimilarity, folder: Folder) -> tuple[DataFrame, ...]:
     """All documents with the ``node`` that represents them, the nodes' shingles, and their ``_followers``."""
+    limit_batches(docs.sparkSession)
     docs = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     screened = materialized(_screened(docs, similarity), folder)
     unproven = screened.where("n_shingles IS NULL").select("doc_id")
-    sets = materialized(_sets(docs.join(broadcast_if_small(unproven), "doc_id", "left_semi"), similarity), folder)
+    sets = materialized(_sets(docs.join(unproven, "doc_id", "left_semi"), similarity), folder)
     copies = materialized(_with_representative(sets), folder)
     representatives = copies.where("doc_id = node AND n_shingles > 0").select("node")
     nodes = sets.selectExpr("doc_id AS node", "shingles")
-    followers = _followers(nodes.join(broadcast_if_small(representatives), "node", "left_semi"), similarity, folder)
+    followers = _followers(nodes.join(representatives, "node", "left_semi"), similarity, folder)
     isolated = screened.where("n_shingles IS NOT NULL").withColumn("node", F.col("doc_id"))
     return isolated.unionByName(copies), nodes, followers
 

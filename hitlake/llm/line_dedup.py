@@ -1,7 +1,8 @@
 """Removing lines that repeat anywhere in a corpus, exactly or nearly, with built-in functions alone.
 
 1. Each different line gets a MinHash signature over its character shingles.
-2. Lines that agree in a whole band of their signatures are candidates.
+2. Lines that agree in a whole band of their signatures are candidates. Where boilerplate crowds many different lines
+   into one bucket, only those that also share one of their rarest shingles are.
 3. Candidates are linked if the exact Jaccard similarity of their shingles reaches the threshold.
 4. A distributed union-find closes the links into classes, and only the first line of each class stays.
 
@@ -14,11 +15,11 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitlake.llm.frames import broadcast_if_small, per_group
-from hitlake.llm.linking import TILE_KEYS, link_groups
+from hitlake.llm.frames import per_group
+from hitlake.llm.linking import TILE_KEYS, link_groups, with_strays
 from hitlake.operators.shaping import computed_once
 from hitlake.session import using_settings
 from hitlake.storage.folder import Folder
@@ -60,7 +61,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
 
     Lines end at LF. Of each class of similar lines, the first one of the document with the least id stays; null ids
     come last. Blank lines always stay, and a null text stays null and has no lines. Rows equal in id and text are one
-    document and get the same result. No line is too long, and further columns are ignored.
+    document and get the same result. No line is too long, an empty table stays empty, and further columns are ignored.
     """
     return _cleaned(docs.select("doc_id", "text"), similarity).select("row.doc_id", "text", "n_lines", "n_removed")
 
@@ -75,11 +76,8 @@ def without_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSim
 def _cleaned(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     repeats = repeated_lines(docs, similarity)
     removals = repeats.groupBy("doc_id", "text_digest").agg(F.collect_set("line_no").alias("removed"))
-    rows = docs.select(F.struct("*").alias("row")).join(
-        broadcast_if_small(removals, repeats.count()),
-        F.expr("row.doc_id <=> doc_id AND xxhash64(row.text) = text_digest"),
-        "left",
-    )
+    digested = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("digest"))
+    rows = digested.join(removals, F.expr("digest = text_digest AND row.doc_id <=> doc_id"), "left")
     remaining = "array_join(transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n]), '\\n')"
     return rows.select("row", "removed", F.split("row.text", "\n").alias("lines")).select(
         "row",
@@ -109,6 +107,7 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
             partial(_similar_in_tiles, texts=texts, bitmaps=bitmaps, similarity=similarity),
             TILE_LINES,
             folder,
+            partial(_by_rarest_shingles, texts=texts, similarity=similarity, folder=folder),
         )
         return materialized(_all_but_first(places, classes))
 
@@ -174,7 +173,7 @@ def _bucket_members(signatures: DataFrame, folder: Folder) -> DataFrame:
     """The lines of each bucket with several ``holders``. The most copied, their likeliest original, leads."""
     entries = signatures.select("node", "copies", F.explode(F.array(*signatures.columns[2:])).alias("group"))
     shared = materialized(entries.groupBy("group").agg(F.count("*").alias("holders")).where("holders > 1"), folder)
-    members = materialized(entries.join(broadcast_if_small(shared), "group"), folder)
+    members = materialized(entries.join(shared, "group"), folder)
     leaders = per_group(members, ["group"], F.expr("max(struct(copies, node)).node AS leader"))
     return members.join(leaders, "group").drop("copies")
 
@@ -183,10 +182,34 @@ def _places(lines: DataFrame, signatures: DataFrame, members: DataFrame, folder:
     """Every place of the lines with copies or candidates; the latter with their text and most ``holders``."""
     copied = signatures.where("copies > 1").selectExpr("node", "1 AS holders")
     wanted = copied.union(members.select("node", "holders")).groupBy("node").agg(F.max("holders").alias("holders"))
-    found = lines.join(broadcast_if_small(materialized(wanted, folder)), "node")
+    found = lines.join(materialized(wanted, folder), "node")
     return found.withColumn("line", F.expr("IF(holders > 1, line, NULL)"))
 
 
+def _by_rarest_shingles(nodes: DataFrame, texts: DataFrame, similarity: LineSimilarity, folder: Folder) -> DataFrame:
+    """Groups of the lines that have some shingle among their rarest. Any two similar lines meet in one of them.
+
+    Before the rarest shingle that two lines share, each has only shingles that the other lacks. The threshold bounds
+    their number, and more tightly for the smaller line, which is thus the one that seeks (Xiao et al., "Efficient
+    Similarity Joins for Near Duplicate Detection", 2008). Boilerplate is the commonest part of a line, and drops out.
+    """
+    shared, whole = similarity.ratio
+    different = computed_once(F.array_distinct(_shingles("line", similarity)))
+    sets = nodes.join(texts, "node").withColumn("shingles", different)
+    entries = sets.selectExpr(*nodes.columns, "bigint(size(shingles)) AS size", "explode(shingles) AS group")
+    common = per_group(entries, ["group"], F.count("*").alias("lines")).where("lines > 1")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("lines"), "group")
+    ranked = entries.join(common, "group").withColumn("rarer", F.col("size") - F.row_number().over(commonest_first))
+    rarest = ranked.where(f"rarer * {whole} <= size * {whole - shared}").selectExpr(
+        "group", *nodes.columns, f"rarer * {whole + shared} <= size * {whole - shared} AS may_be_smaller"
+    )
+    members = materialized(with_strays(materialized(rarest, folder)), folder)
+    # It is just as exact to let the strays seek, which is less work where near copies are already united.
+    totals = per_group(members, ["group"], F.expr("sum(IF(may_be_smaller, weight, 0)) AS smaller"))
+    seeks = F.expr("IF(smaller < strays, may_be_smaller, seeks) AS seeks")
+    return materialized(members.join(totals, "group").select("group", *nodes.columns, seeks), folder)
+
+
 def _bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For lines that may meet many others, the ``size`` of their set and the words of a bitmap.
 
@@ -260,7 +283,7 @@ def _similar_in_tiles(tiles: DataFrame, texts: DataFrame, bitmaps: DataFrame, si
 
 
 def _all_but_first(places: DataFrame, classes: DataFrame) -> DataFrame:
-    classed = places.join(broadcast_if_small(classes), "node", "left").selectExpr(
+    classed = places.join(classes, "node", "left").selectExpr(
         "coalesce(root, node) AS root", "struct(doc_id IS NULL AS unnamed, doc_id, text_digest, line_no) AS place"
     )
     later = classed.join(per_group(classed, ["root"], F.min("place").alias("kept")), "root").where("place != kept")

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitlake.llm.frames import broadcast_if_small, per_group
+from hitlake.llm.frames import per_group
 from hitlake.storage.folder import Folder
 from hitlake.storage.scratch import materialized
 
@@ -22,9 +22,8 @@ def union_find(links: DataFrame, folder: Folder) -> DataFrame:
     Components", 2019). Links never grow in number, and n nodes take O(log² n) rounds at worst.
     """
     forest = materialized(_downwards(links.toDF("one", "other").withColumn("moved", F.lit(True))), folder)
-    link_count = forest.count()
     while not forest.where("moved").isEmpty():
-        parents = broadcast_if_small(per_group(forest, ["node"], F.min("root")), link_count)
+        parents = per_group(forest, ["node"], F.min("root"))
         joined = forest.join(parents.toDF("node", "parent"), "node").join(parents.toDF("root", "above"), "root", "left")
         moved = joined.selectExpr(
             "IF(root = parent, node, parent) AS one",
@@ -47,6 +46,7 @@ def link_groups(
     verify_tiles: Callable[[DataFrame], DataFrame],
     tile_weight: int,
     folder: Folder,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The classes, as ``union_find`` gives them, that verifying all pairs within each group would yield.
 
@@ -56,10 +56,18 @@ def link_groups(
 
     ``verify_pairs`` keeps the rows of two nodes that are links. ``verify_tiles`` gets each ``node`` with its ``root``,
     ``block`` and ``TILE_KEYS``, and returns links that connect whatever is similar across a tile's two blocks.
+
+    With more than a block of strays, the tiles grow with the square of a group. ``regroup`` gets each ``node`` of such
+    groups with its ``root`` and ``weight``, and returns finer groups for ``in_tiles`` that lose no link among them.
     """
     classes = union_find(verify_pairs(pairs.distinct()), folder)
-    placed = followers.join(broadcast_if_small(classes), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    tiles = materialized(in_tiles(materialized(placed, folder), tile_weight), folder)
+    placed = followers.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = materialized(with_strays(materialized(placed, folder)), folder)
+    crowded = members.where(F.col("strays") > tile_weight)
+    if regroup and not crowded.isEmpty():
+        finer = regroup(materialized(crowded.select("node", "root", "weight").distinct(), folder))
+        members = finer.unionByName(members.where(F.col("strays") <= tile_weight).select(finer.columns))
+    tiles = materialized(in_tiles(members, tile_weight), folder)
     if tiles.isEmpty():
         return classes
     further = materialized(verify_tiles(tiles), folder).toDF("one", "other")
@@ -70,27 +78,34 @@ def link_groups(
 
 
 def _to_roots(rows: DataFrame, column: str, classes: DataFrame) -> DataFrame:
-    found = rows.join(broadcast_if_small(classes).toDF(column, "found"), column, "left")
+    found = rows.join(classes.toDF(column, "found"), column, "left")
     return found.withColumn(column, F.coalesce("found", column)).drop("found")
 
 
-def in_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
-    """The strays of a group fill its first blocks and meet every block; the largest class meets only them."""
+def with_strays(members: DataFrame) -> DataFrame:
+    """The ``members(group, root, weight)`` of the groups with several classes. One outside the largest class ``seeks``.
+
+    ``strays`` is the weight of all such members of its group.
+    """
     classes = members.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
-    largest = F.max(F.struct("weight", "root")).alias("largest")
-    groups = per_group(classes, ["group"], largest, F.sum("weight").alias("total")).where("total > largest.weight")
-    groups = groups.selectExpr(
-        "group",
-        "largest.root AS main_root",
-        f"ceil((total - largest.weight) / {tile_weight}) AS stray_blocks",
-        f"ceil(largest.weight / {tile_weight}) AS main_blocks",
+    main_root, strays = F.expr("max(struct(weight, root)).root"), F.expr("sum(weight) - max(weight)")
+    groups = per_group(classes, ["group"], main_root.alias("main_root"), strays.alias("strays")).where("strays > 0")
+    return members.join(groups, "group").withColumn("seeks", F.expr("root != main_root")).drop("main_root")
+
+
+def in_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
+    """A member that ``seeks`` goes into its group's first blocks and meets every block; the rest meet only those."""
+    blocks = (
+        F.expr(f"ceil(sum(IF(seeks, weight, 0)) / {tile_weight}) AS first_blocks"),
+        F.expr(f"ceil(sum(IF(seeks, 0, weight)) / {tile_weight}) AS later_blocks"),
     )
+    groups = per_group(members, ["group"], *blocks).where("first_blocks > 0")
     dealt = members.join(groups, "group").selectExpr(
         "group",
         "node",
         "root",
-        "IF(root = main_root, stray_blocks + pmod(hash(node), main_blocks), pmod(hash(node), stray_blocks)) AS block",
-        "explode(sequence(0, stray_blocks - 1 + IF(root = main_root, 0, main_blocks))) AS other",
+        "IF(seeks, pmod(hash(node), first_blocks), first_blocks + pmod(hash(node), later_blocks)) AS block",
+        "explode(sequence(0, first_blocks - 1 + IF(seeks, later_blocks, 0))) AS other",
     )
     return dealt.selectExpr(
         "group", "least(block, other) AS low_block", "greatest(block, other) AS high_block", "block", "node", "root"

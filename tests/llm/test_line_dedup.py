@@ -6,10 +6,10 @@ from collections import Counter
 from fractions import Fraction
 from string import ascii_letters
 
-from hitlake.llm import line_dedup
+from hitlake.llm import jobs, line_dedup, linking
 from hitlake.llm.line_dedup import LineSimilarity, dedup_lines, repeated_lines, without_repeated_lines
 from tests.llm.support import classes_of, docs_of, edited, jaccard, words
-from tests.support.frames import assert_rows, plan_of
+from tests.support.frames import assert_rows, plan_of, rows_of
 
 
 def shingles(line: str) -> frozenset:
@@ -63,6 +63,34 @@ def test_short_lines_are_found_as_often_as_long_ones(spark):
     assert all(counts[key] >= recall * pairs for key, recall in least_recall.items()), counts
 
 
+def test_lines_with_the_same_boilerplate_make_fewer_tile_rows_than_there_are_lines(spark, monkeypatch):
+    def counted(*given):
+        tiles = in_tiles(*given)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    rng, tile_rows, in_tiles = random.Random(5), [], linking.in_tiles
+    monkeypatch.setattr(linking, "in_tiles", counted)
+    phrase = "This made-up notice stands at the start of every line, and only its last four words differ:"
+    endings = [" ".join("".join(rng.choices(ascii_letters, k=5)) for _ in range(4)) for _ in range(20_000)]
+    assert repeated_lines(docs_of(spark, enumerate(f"{phrase} {ending}" for ending in endings))).isEmpty()
+    assert 0 < sum(tile_rows) < len(endings) / 2
+
+
+def test_job_leaves_no_line_twice_and_removes_none_without_a_similar_one(spark, sample_dir):
+    def lines_of(rows) -> Counter:
+        return Counter(line.strip(" \t\r") for row in rows for line in (row["text"] or "").split("\n") if line.strip())
+
+    before = lines_of(rows_of(sample_dir, "documents"))
+    after = lines_of(jobs.remove_repeated_lines(spark, sample_dir).collect())
+    assert set(after.values()) == {1} and before.total() > len(before) > len(after)
+    sets = {line: shingles(line) for line in before}
+    for line in sorted(before.keys() - after.keys()):
+        own = sets[line]
+        others = (other for text, other in sets.items() if text != line and 4 * len(own) <= 5 * len(other))
+        assert any(jaccard(own, other) >= Fraction(4, 5) for other in others if 4 * len(other) <= 5 * len(own))
+
+
 def test_odd_rows(spark):
     long_line = " ".join(words(random.Random(3), 60_000))
     rows = [
