@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlake.functions.text import ascii_lower
-from hitlake.llm.frames import broadcast_if_small, per_group
+from hitlake.llm.frames import per_group
 from hitlake.storage.scratch import materialized, temporary_folder
 
 # A run of ASCII letters and characters beyond ASCII.
@@ -70,7 +70,7 @@ def audit_sources(docs: DataFrame, settings: AuditSettings = AuditSettings()) ->
         counts = materialized(_term_counts(collapsed_texts(docs, copies)), folder)
         counts = materialized(_within_vocabulary(counts, settings), folder)
         groups = materialized(_groups(copies, counts), folder)
-        shares = counts.join(broadcast_if_small(groups), _GROUP).withColumn("share", _share("count", "total", settings))
+        shares = counts.join(groups, _GROUP).withColumn("share", _share("count", "total", settings))
         return SourceAudit(
             materialized(_ranked(_pair_distances(shares, groups, settings))),
             materialized(_ranked(_excess_terms(shares, settings)).where(F.col("rank") <= settings.top_terms)),

@@ -1,27 +1,19 @@
-"""Joins and aggregations that the corpus operators share."""
+"""Joins and aggregations that the corpus operators share.
+
+The operators join stored tables, whose sizes Spark knows. So a table is broadcast only while its bytes are within the
+session's ``spark.sql.autoBroadcastJoinThreshold``, and is joined by shuffle beyond that.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlake.session import using_settings
-
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:
-    """Have a stored table of short rows broadcast if a count shows it to be small. A larger one is joined by shuffle.
-
-    A table that holds lists is judged by ``rows``, the number of their elements.
-    """
-    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return table
-    return F.broadcast(table) if (table.count() if rows is None else rows) <= MAX_BROADCAST_ROWS else table
+from hitlake.storage.scratch import materialized
 
 
 @contextmanager
@@ -47,13 +39,13 @@ def per_group(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Data
 
 def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not among those of ``rejected``. A null id is rejected by no row."""
-    ids = broadcast_if_small(rejected.select("doc_id"))
+    ids = materialized(rejected.select("doc_id").distinct())
     return docs.alias("docs").join(ids.alias("ids"), F.expr("docs.doc_id = ids.doc_id"), "left_anti")
 
 
-def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """For a block in which whole documents go to Python. Spark's usual batches would take tens of megabytes."""
-    return using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000})
+def key_columns(struct: str, keys: Sequence[str], results: Sequence[str]) -> list[Column]:
+    """The ``keys`` in a struct as columns. One that is named like any of the ``results`` gets the prefix ``key_``."""
+    return [F.col(struct)[key].alias(f"key_{key}" if key in results else key) for key in keys]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

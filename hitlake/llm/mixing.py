@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitlake.llm.frames import broadcast_if_small
 from hitlake.operators.joins import join_with_nulls
 from hitlake.operators.timelines import running_totals
 from hitlake.session import small_frame
@@ -77,8 +76,8 @@ def mix_documents(docs: DataFrame, weights: Weights, settings: MixSettings = Mix
 def weights_in_turn(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Weights that go round ``cycle`` along the sources of ``docs``, in the order of code points with null last."""
     sources = docs.selectExpr("source IS NULL AS unnamed", "string(source) AS source").distinct()
-    ranges = sources.repartitionByRange("unnamed", "source").selectExpr("*", "spark_partition_id() AS part", "1L AS one")
-    counted = running_totals(materialized(ranges), [], F.col("part"), ["unnamed", "source"], {"place": (F.sum, "one")})
+    ranges = sources.repartitionByRange(*sources.columns).selectExpr("*", "spark_partition_id() AS part", "1L AS one")
+    counted = running_totals(materialized(ranges), [], F.col("part"), sources.columns, {"place": (F.sum, "one")})
     turn = (F.col("place") % len(cycle)).cast("int")
     return counted.select("source", F.lit(list(map(float, cycle)))[turn].alias("weight"))
 
@@ -112,7 +111,7 @@ def _measured(docs: DataFrame, settings: MixSettings, *kept: Column | str) -> Da
 
 
 def _with_copies(measured: DataFrame, plan: DataFrame) -> DataFrame:
-    planned = join_with_nulls(measured, broadcast_if_small(plan), ["source"])
+    planned = join_with_nulls(measured, plan, ["source"])
     return planned.withColumn("copies", F.expr("epochs + IF(draw <= last_draw, 1, 0)"))
 
 
@@ -147,7 +146,7 @@ def _last_draws(sizes: DataFrame, sources: DataFrame, folder: Folder) -> DataFra
     lanes = materialized(sizes.groupBy("source", lane_start).agg(F.sum("size").alias("size")), folder)
     open_lanes = _reaching(join_with_nulls(lanes, sources.select("source", "rest"), ["source"]), "lane")
     open_lanes = materialized(open_lanes.select("source", "lane", "rest"), folder)
-    inside = join_with_nulls(sizes.select("*", lane_start), broadcast_if_small(open_lanes), ["source", "lane"])
+    inside = join_with_nulls(sizes.select("*", lane_start), open_lanes, ["source", "lane"])
     borderline = _reaching(inside.groupBy("source", "draw", "rest").agg(F.sum("size").alias("size")), "draw")
     return borderline.selectExpr("source", "IF(2 * rest >= size, draw, draw - 1) AS last_draw")
 

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlake.llm.centroid_graph import CentroidGraph, lift_queries, lift_vectors, steps
-from hitlake.llm.frames import broadcast_if_small
 from hitlake.llm.texts import list_array, list_values, offsets, ranges, run_starts
 from hitlake.session import small_frame
 from hitlake.storage.folder import Folder
@@ -72,8 +71,8 @@ def nearest_neighbours(
     the smaller id, and a query never finds its own id. With fewer than ``k`` candidates, all are returned.
 
     Rows with a null id take no part, nor do embeddings that are null, empty, zero, or have a null or non-finite
-    component. A shorter embedding is filled up with zeros. Of repeated ids, the best score counts. Further columns are
-    ignored.
+    component. A shorter embedding is filled up with zeros. Of repeated ids, the best score counts. If either table is
+    empty, so is the result. Further columns are ignored.
     """
     with temporary_folder(vectors.sparkSession, "neighbours") as folder:
         return materialized(VectorIndex.build(vectors, settings, folder).search(queries, k, folder))
@@ -124,7 +123,6 @@ class VectorIndex:
 
         # A long list is divided among ``parts``, and the queries of a popular block among ``turns``. All of them meet.
         turns = materialized(probes.groupBy("block").agg(F.ceil(F.count("*") / block_rows).alias("turns")), folder)
-        turns = broadcast_if_small(turns)
         own = ("block", "vec_id", "embedding", "lists")
         asking = probes.join(turns, "block").selectExpr(
             *own, "pmod(xxhash64(vec_id), turns) AS turn", "explode(sequence(0, parts - 1)) AS part"

@@ -15,6 +15,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hitlake.llm.frames import key_columns
 from hitlake.storage.folder import Folder, escape_glob
 from hitlake.storage.scratch import materialized, temporary_folder
 
@@ -80,7 +81,8 @@ class SecretLedger:
 
         The findings in the column ``text`` are structs of ``kind``, ``start`` and ``end``, in code points from 0 with
         the end excluded. They are ordered by start, then by rule. A null text is empty, and no text is too long. Keys
-        may be null or repeat; every row gets its own answer. Further columns are ignored.
+        may be null or repeat; every row gets its own answer. An empty table stays empty, and further columns are
+        ignored. A key that is named like a result gets ``key_`` before its name.
         """
         rules = list(dict.fromkeys(rules))
         if not rules:
@@ -95,9 +97,8 @@ class SecretLedger:
                 _scanned(chosen, rules).write.mode("append").parquet(self._folder.uri)
             found = addresses.join(materialized(self._findings(rules), folder), "blob_id", "left")
             answers = materialized(found)
-        return answers.selectExpr(
-            "place.*", "lower(hex(blob_id)) AS blob_id", "coalesce(findings, array()) AS findings"
-        )
+        results = F.expr("lower(hex(blob_id)) AS blob_id"), F.expr("coalesce(findings, array()) AS findings")
+        return answers.select(*key_columns("place", keys, ["blob_id", "findings"]), *results)
 
     def _unseen(self, addresses: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         """Per blob that any rule has yet to see: those ``rule_versions``, and one ``place`` to read it from."""

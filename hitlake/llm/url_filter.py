@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlake.functions.text import ascii_lower
-from hitlake.llm.frames import broadcast_if_small
+from hitlake.llm.frames import key_columns
+from hitlake.operators.joins import join_lookup
+from hitlake.session import small_frame
 from hitlake.storage.folder import Folder
 from hitlake.storage.scratch import materialized, temporary_folder
 
@@ -64,28 +66,32 @@ def judge_urls(
     ``threshold``.
 
     A null URL is an empty one, and none is too long. Repeated rows get the same answer and teach the models once.
-    Further columns are ignored.
+    An empty table stays empty, and further columns are ignored. A key that is named like a result gets ``key_`` before
+    its name.
     """
     host, path = (F.regexp_extract("url", _HOST_AND_PATH, group) for group in (1, 2))
     urls = pages.select(F.struct(*keys).alias("key"), F.expr("coalesce(string(url), '') AS url"))
-    ruled = urls.withColumns({"host": ascii_lower(host), "path": path}).withColumn("rule", _longest_rule(rules))
     with temporary_folder(pages.sparkSession, "url-filter") as folder:
-        examples = ruled.select("url", (F.col("rule.verdict") == BLOCK).alias("rejected"))
-        scores = materialized(train_url_model(examples, order, folder).score(urls, folder))
-    learned = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
-    verdict = F.coalesce("rule.verdict", learned).alias("verdict")
-    return ruled.join(scores, "url").select(
-        "key.*", "host", "path", F.col("rule.name").alias("rule"), verdict, "log_ratio", "block_probability"
-    )
-
-
-def _longest_rule(rules: Sequence[UrlRule]) -> Column:
-    def if_fitting(rule: UrlRule) -> Column:
-        fits = F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
-        return F.when(fits, F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")))
-
-    longest_first = sorted(rules, key=lambda rule: -len(rule.name))
-    return F.coalesce(*map(if_fitting, longest_first), F.lit(None).cast("struct<name: string, verdict: string>"))
+        different = urls.select("url").distinct().withColumns({"host": ascii_lower(host), "path": path})
+        ruled = materialized(_with_longest_rule(materialized(different, folder), rules), folder)
+        examples = ruled.select("url", (F.col("verdict") == BLOCK).alias("rejected"))
+        scores = train_url_model(examples, order, folder).score(ruled, folder)
+        learned = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
+        judged = materialized(ruled.join(scores, "url").withColumn("verdict", F.coalesce("verdict", learned)))
+    results = judged.drop("url").columns
+    return urls.join(judged, "url").select(*key_columns("key", keys, results), *results)
+
+
+def _with_longest_rule(urls: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+    """Add ``rule`` and ``verdict`` by a join on the endings of each host, which carries a whole blocklist."""
+    longest_first = enumerate(sorted(rules, key=lambda rule: -len(rule.name)))
+    listed = [(rule.host, rule.path, (place, rule.name, rule.verdict)) for place, rule in longest_first]
+    schema = "domain string, prefix string, fit struct<place: int, rule: string, verdict: string>"
+    depths = sorted({1, *(rule.host.count(".") + 1 for rule in rules)})
+    domains = urls.withColumn("domain", F.explode(F.array(*(F.substring_index("host", ".", -n) for n in depths))))
+    met = join_lookup(domains, small_frame(urls.sparkSession, listed, schema), ["domain"], ["url"], "left")
+    longest = met.groupBy(*urls.columns).agg(F.expr("min(fit) FILTER (WHERE startswith(path, prefix)) AS fit"))
+    return longest.select(*urls.columns, "fit.rule", "fit.verdict")
 
 
 @dataclass(frozen=True)
@@ -104,7 +110,7 @@ class UrlModel:
         steps = different.select("digest", _grams(self.order))
         ratios = materialized(self._log_ratios(steps.select("gram").distinct()), folder)
         mean = (F.sum("log_ratio") * _NATS_PER_UNIT / F.count("*")).alias("log_ratio")
-        scores = steps.join(broadcast_if_small(ratios), "gram").groupBy("digest").agg(mean)
+        scores = join_lookup(steps, ratios, ["gram"], spread_by=["digest"]).groupBy("digest").agg(mean)
         probability = 1 / (1 + F.exp(-self.slope * F.col("log_ratio") - self.intercept))
         return different.join(scores, "digest").select("url", "log_ratio", probability.alias("block_probability"))
 
@@ -114,8 +120,8 @@ class UrlModel:
             "*", f"substring(gram, {self.order + 1} - depth, depth) AS context", "right(gram, 1) AS next"
         )
         contexts = self.counts.where("is_first").select("context", "totals", "varieties")
-        evidence = suffixes.join(broadcast_if_small(contexts), "context", "left").join(
-            broadcast_if_small(self.counts.select("context", "next", "counts")), ["context", "next"], "left"
+        evidence = suffixes.join(contexts, "context", "left").join(
+            self.counts.select("context", "next", "counts"), ["context", "next"], "left"
         )
         levels = evidence.groupBy("gram").agg(
             F.expr("sort_array(collect_list(struct(depth, counts, totals, varieties))) AS levels")

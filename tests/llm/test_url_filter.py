@@ -93,6 +93,13 @@ def test_hosts_paths_and_the_longest_rule(spark):
         assert row.verdict in (ALLOW, BLOCK)
 
 
+def test_a_long_blocklist_and_a_key_named_like_a_result(spark):
+    rules = [UrlRule(BLOCK, f"site{number}.example") for number in range(20_000)]
+    pages = frame(spark, [("mine", "http://www.site19999.example/a")], "host string, url string")
+    judged = judge_urls(pages, rules, keys=["host"]).select("key_host", "host", "rule", "verdict")
+    assert_rows(judged, [("mine", "www.site19999.example", "site19999.example/", BLOCK)])
+
+
 def test_without_rules_all_is_allowed_and_an_empty_table_stays_empty(spark):
     assert_rows(
         judge_urls(pages_of(spark, ["http://a.example/"]), []).select("verdict", "block_probability"), [(ALLOW, 0.5)]
