@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's Parquet tables, and works on
-all that the stage before it kept. All but the last return the columns of ``documents``.
+all that the stage before it kept. All but the last return the columns of ``documents``, and any further ones, whatever
+their names. For every stage an empty table gives an empty result, and no text is too long.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from hitlake.storage.scratch import materialized, temporary_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model of the labelled ones accepts. Without toxic examples, all stay.
 
-    Each row is judged by its text alone, and a null text like an empty one.
+    Each row is judged by its text alone, and a null text like an empty one. A long text goes for any toxic passage.
     """
     return without_toxic(docs, toxicity_model(spark, sf_dir))
 
@@ -28,7 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of all similar lines, and count ``n_chars`` anew.
 
-    A document goes if it loses every line that is not blank. One that was null, empty or blank before stays.
+    A document goes if it loses every line that is not blank. One that was null, empty or blank before stays. A tie goes
+    to the least id, with null ids last, and rows equal in id and text stay or go together.
     """
     kept = without_repeated_lines(docs)
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
@@ -40,7 +42,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no item of ``benchmark``. Rows with the same id stay or go together."""
+    """Keep the documents that are not certain to hold an item of ``benchmark``.
+
+    Rows with the same id stay or go together. Those without an id or without words stay.
+    """
     return without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
