@@ -144,7 +144,7 @@ class Config:
         """The partition's format. Raises ``FormatError`` if it is refused or not listed."""
         for log_format in self.formats:
             if log_format.name == partition.format_name:
-                log_format.pattern()
+                log_format.check()
                 return log_format
         raise FormatError(f"format {partition.format_name!r} of partition {partition.name!r} is not defined")
 

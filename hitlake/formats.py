@@ -1,41 +1,22 @@
-"""Log formats: how a server writes its lines, and the pattern with which Spark takes them apart."""
+"""Log formats: how a server writes its lines, and the patterns with which Spark takes them apart."""
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import takewhile
 from typing import NamedTuple
 
-from hitlake.functions.regexes import BLANKS, compiles, java_dialect
-from hitlake.schema import LOG_COLUMNS
+from hitlake.functions.regexes import group_names, is_valid, one_pass_java, with_numbered_groups
+from hitlake.layouts import VARIABLE, VARIABLES, Layout
 
 # The standard layout of web-server access logs.
 COMBINED_LAYOUT = (
     '$remote_addr - $remote_user [$time_local] "$request" $status $body_bytes_sent "$http_referer" "$http_user_agent"'
 )
 
-# Variables that a layout may use, and the text that each may capture; unlisted ones take anything but a space.
-VARIABLES = frozenset([*LOG_COLUMNS.names, "request", "ssl_session_reused"])
-_LAZY = ".*?"
-_SHAPES = {
-    "time_local": r"[^\]]*",
-    "request_method": f"[^{BLANKS}]+",
-    "request_uri": _LAZY,
-    "server_protocol": f"[^{BLANKS}]+",
-    "http_referer": _LAZY,
-    "http_user_agent": _LAZY,
-}
-_OTHER_SHAPE = "[^ ]*"
-# The words that may follow the method inside $request.
-_REQUEST_WORDS = {"request_uri": "[^ ]+", "server_protocol": f"[^{BLANKS}]+"}
-
-_VARIABLE = re.compile(r"\$([A-Za-z0-9_]+)")
-
 _PROBLEMS = {
     "empty": "it is empty",
-    "bad_regex": "it is not a valid regular expression",
+    "bad_regex": "it is not a valid regular expression in RE2 notation",
     "touching": "two variables have nothing between them; a regex format can describe such lines",
     "unknown": "it uses unknown variables",
 }
@@ -45,23 +26,17 @@ class FormatError(ValueError):
     """A format that no line can be matched against."""
 
 
-class Capture(NamedTuple):
-    """Where a field lies in a match, in the notation of ``regexp_replace``.
+class LinePattern(NamedTuple):
+    """How to match a line in linear time, and the ``fields`` of its captures from left to right.
 
-    A skipped group and one that matched nothing both expand to empty text. So a capture that may be skipped comes
-    with a ``proof``, which expands to empty text only if it was.
+    The pattern for ``java`` consumes a whole line. The lines that it does not match go on to the expression for
+    ``re2``. Either may be absent. The captures whose numbers are ``optional`` have been skipped if they are empty.
     """
 
-    field: str
-    value: str
-    proof: str | None = None
-
-
-class LinePattern(NamedTuple):
-    """A Java regular expression that consumes a whole matching line, and its captures from left to right."""
-
-    regex: str
-    captures: tuple[Capture, ...]
+    fields: tuple[str, ...]
+    java: str | None
+    re2: str | None
+    optional: frozenset[int] = frozenset()
 
 
 @dataclass(frozen=True)
@@ -79,108 +54,47 @@ class LogFormat:
         if not self.layout:
             return "empty"
         if self.kind == "regex":
-            return None if compiles(java_dialect(self.layout)[0]) else "bad_regex"
-        pieces = _VARIABLE.split(self.layout)
-        if "" in pieces[2:-1:2]:
+            return None if is_valid(self.layout) else "bad_regex"
+        parts = Layout.of(self.layout).parts
+        if not all(part.following for part in parts[:-1]):
             return "touching"
-        return None if VARIABLES.issuperset(pieces[1::2]) else "unknown"
+        return None if VARIABLES.issuperset(part.variable for part in parts) else "unknown"
 
     @property
     def unknown_variables(self) -> list[str]:
         """The variables to blame when the problem is ``unknown``."""
-        names = _VARIABLE.findall(self.layout) if self.problem == "unknown" else []
+        names = VARIABLE.findall(self.layout) if self.problem == "unknown" else []
         return [f"${name}" for name in names if name not in VARIABLES]
 
-    def pattern(self) -> LinePattern:
-        """The pattern for lines of this format. Raises ``FormatError`` if the format is refused."""
+    def check(self) -> None:
+        """Raise ``FormatError`` if the format is refused."""
         if self.problem:
             fault = " ".join([_PROBLEMS[self.problem], *self.unknown_variables])
             raise FormatError(f"format {self.name!r} is refused: {fault}")
-        return _expression_pattern(self.layout) if self.kind == "regex" else _layout_pattern(self.layout)
-
-
-COMBINED = LogFormat("combined", COMBINED_LAYOUT, description="The standard access-log layout")
-
-
-def _whole_line(body: str) -> str:
-    """Match from the start, let only LF stop a dot, and swallow what is left over."""
-    return rf"(?d)\A(?:{body})(?s:.*)"
-
 
-def _layout_pattern(layout: str) -> LinePattern:
-    captures: list[Capture] = []
-
-    def group(field: str, shape: str, optional: bool = False) -> str:
-        value = f"${len(captures) + 1}"
-        captures.append(Capture(field, value, proof=value if optional else None))
-        return f"(?: ++({shape}))?" if optional else f"({shape})"
-
-    opening, *rest = _VARIABLE.split(layout)
-    body, parts = re.escape(opening), [_Part(*pair) for pair in zip(rest[::2], rest[1::2], strict=True)]
-    while parts:
-        joined = _joined_words(parts)
-        (variable, following), parts = parts[0], parts[len(joined) or 1 :]
-        if joined:
-            in_order = "".join(f"(?>[^ ]*?{re.escape(part.following)})" for part in joined)
-            words = "".join(group(part.variable, part.shape) + re.escape(part.following) for part in joined)
-            body += f"(?={in_order})(?>{words})"
-        elif variable == "request":
-            body += group("request_method", _SHAPES["request_method"])
-            body += "".join(group(field, shape, optional=True) for field, shape in _REQUEST_WORDS.items())
-            body += re.escape(following)
-        else:
-            shape = _SHAPES.get(variable, _OTHER_SHAPE)
-            body += group(variable, _lazy_shape(following, parts) if shape == _LAZY else shape) + re.escape(following)
-    return LinePattern(_whole_line(body), tuple(captures))
-
-
-class _Part(NamedTuple):
-    """A variable of a layout, and the literal text up to the next."""
-
-    variable: str
-    following: str
-
-    @property
-    def shape(self) -> str:
-        return _SHAPES.get(self.variable, _OTHER_SHAPE)
-
-    @property
-    def is_word(self) -> bool:
-        """Whether it can hold no space."""
-        return self.variable not in ("request", "time_local") and self.shape != _LAZY
+    def pattern(self) -> LinePattern:
+        """The pattern for lines of this format. Raises ``FormatError`` if the format is refused."""
+        self.check()
+        return _expression_pattern(self.layout) if self.kind == "regex" else _layout_pattern(Layout.of(self.layout))
 
 
-def _joined_words(parts: list[_Part]) -> list[_Part]:
-    """The first parts, if they are several words with no space until after the last, like ``$host:$server_port ``.
+COMBINED = LogFormat("combined", COMBINED_LAYOUT, description="The standard access-log layout")
 
-    However they share the text before that space, they end at the same place. Trying every way would take quadratic
-    time on a hostile line, so their literals are first looked for in order, and the first way that fits is final.
-    """
-    words = list(takewhile(lambda part: part.is_word, parts))
-    count = next((number for number, part in enumerate(words, 1) if " " in part.following), 0)
-    return words[:count] if count > 1 else []
 
+def _whole_line(pattern: str) -> str:
+    """Match from the start, and swallow what is left over."""
+    return rf"\A(?:{pattern})(?s:.*)"
 
-def _lazy_shape(following: str, later: list[_Part]) -> str:
-    """``.*?`` in a form that captures the same without trying what cannot succeed.
 
-    It cannot end before the next literal first occurs. And if only words that end at spaces separate it from another
-    lazy capture, a later end just leaves that one fewer choices, unless it gets it past an LF.
-    """
-    if not following:
-        return _LAZY
-    shape = rf"(?>[^\n{re.escape(following[0])}]*){_LAZY}"
-    between = list(takewhile(lambda part: part.is_word and " " in part.following, later))
-    if [part.shape for part in later[len(between) :][:1]] != [_LAZY]:
-        return shape
-    bridge = re.escape(following) + "".join(part.shape + re.escape(part.following) for part in between)
-    return rf"(?>{shape}(?={bridge}))(?:(?=.*+\n){_LAZY})??"
+def _expression_pattern(expression: str) -> LinePattern:
+    if (java := one_pass_java(expression)) is None:
+        return LinePattern(group_names(expression), None, expression)
+    return LinePattern(group_names(expression), _whole_line(java), None)
 
 
-def _expression_pattern(expression: str) -> LinePattern:
-    body, fields = java_dialect(expression)
-    # At the end of the line a backreference succeeds only for a group that matched empty text.
-    # The look-behind then captures one character as evidence.
-    evidence = "".join(rf"(?:\k<f{n}>(?<=(?<e{n}>(?s:.)))|)" for n in range(len(fields)))
-    captures = (Capture(field, f"${{f{n}}}", proof=f"${{f{n}}}${{e{n}}}") for n, field in enumerate(fields))
-    return LinePattern(_whole_line(body) + evidence, tuple(captures))
+def _layout_pattern(layout: Layout) -> LinePattern:
+    expression, complete = layout.expression(), layout.complete_pattern()
+    java = _whole_line(with_numbered_groups(complete or layout.committed_pattern()))
+    places = (place for part in layout.parts for place, _ in enumerate(group_names(part.capture())))
+    optional = frozenset(number for number, place in enumerate(places) if place)
+    return LinePattern(group_names(expression), java, None if complete else expression, optional)

@@ -1,108 +1,157 @@
-"""Regular expressions in RE2 or Python notation, respelled so that Java runs them alike and on lines of any length."""
+"""Matching lines against regular expressions, in time that grows only in proportion to a line's length.
+
+Expressions are in RE2 notation. Spark's own functions run on Java's engine, which backtracks: it can take polynomial or
+exponential time, and goes deeper into the stack with each turn of a repeated group. So an expression is checked before
+any job starts. It runs in the JVM only if the next character settles its every choice. Any other goes to the RE2
+library that comes with Arrow, a batch of lines at a time.
+"""
 
 from __future__ import annotations
 
 import re
-import sys
+from collections.abc import Callable
 from functools import cache
-from itertools import combinations
-
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import SparkSession
-
-BLANKS = r"\t\n\f\r "
-
-# The spots at which RE2 and Python notation differ from Java's.
-_DIALECT = re.compile(
-    r"""
-      (?P<same>   \\Q.*?\\E | \\[pPx]\{[^}]*\} | \{[0-9]+,?[0-9]*\} )
-    | \(\?P?<(?P<field>\w+)>
-    | \[(?P<negation>\^?+)(?P<members>\]?+(?:\[:[a-z]+:\]|\\.|[^\]\\])*+)\]
-    | \\. | \{
-    """,
-    re.VERBOSE | re.DOTALL,
+from itertools import combinations, count, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_CLASS = r"\[\^?+\]?+(?:\[:\^?[a-z]+:\]|\\.|[^\]\\])*+\]"
+_GROUP_OPENING = re.compile(rf"\\Q.*?\\E|\\.|{_CLASS}|(?P<opening>\((?:\?P?<(?P<name>\w+)>|(?!\?)))", re.DOTALL)
+
+# What an expression must consist of to be considered for the JVM: characters and choices among strings of them, either
+# of which may be repeated, and parentheses that are not.
+_CHARACTER = re.compile(rf"{_CLASS}|\\[dDsSwWtnrf]|\\\W|[^\\\[(){{|*+?^$]")
+_STEP = re.compile(
+    rf"""(?: (?P<choice>{_CHARACTER.pattern}) | \(\?:(?P<choices>(?:{_CHARACTER.pattern}|\|)++)\) )
+         (?P<repeat>[*+?]|\{{(?:0|[1-9][0-9]*)(?:,(?:[1-9][0-9]*)?)?\}}|)
+       | \((?!\?) | \)""",
+    re.VERBOSE,
 )
-_CLASS_MEMBER = re.compile(r"\[:([a-z]+):\]|\\.|[\[\]&]", re.DOTALL)
-_JAVA_SPELLING = {
-    r"\s": f"[{BLANKS}]",
-    r"\S": f"[^{BLANKS}]",
-    r"\v": r"\x0B",
-    "{": r"\{",
-    "[": r"\[",
-    "]": r"\]",
-    "&": r"\&",
-    "[:word:]": r"\w",
-    "[:xdigit:]": r"\p{XDigit}",
-    "[:ascii:]": r"\p{ASCII}",
-}
-
-
-def java_dialect(expression: str) -> tuple[str, list[str]]:
-    """Respell an expression for Java, which allows no underscore in a group's name. Group n becomes ``f<n>``."""
-    fields: list[str] = []
-
-    def member(found: re.Match) -> str:
-        return _JAVA_SPELLING.get(found[0], rf"\p{{{found[1].title()}}}" if found[1] else found[0])
-
-    def respell(found: re.Match) -> str:
-        if found["field"]:
-            fields.append(found["field"])
-            return f"(?<f{len(fields) - 1}>"
-        if found["members"] is not None:
-            return f"[{found['negation']}{_CLASS_MEMBER.sub(member, found['members'])}]"
-        return found["same"] or _JAVA_SPELLING.get(found[0], found[0])
-
-    return _without_deep_repeats(_DIALECT.sub(respell, expression)), fields
-
-
-def compiles(regex: str) -> bool:
-    """Ask the engine that will run the expression, so that no job starts only to fail on its first line."""
+# An ASCII expression without Unicode classes treats all other characters alike, so one of them stands for all.
+_OTHER = "é"
+_ALPHABET = [*map(chr, range(128)), _OTHER]
+
+
+def is_valid(expression: str) -> bool:
     try:
-        _compiled(regex)
-    except IllegalArgumentException:
+        for spelling in (expression, _anchored(expression)):
+            pc.match_substring_regex("", spelling)
+    except pa.ArrowInvalid:
         return False
     return True
 
 
-def _compiled(regex: str):
-    return getattr(SparkSession.active()._jvm, "java.util.regex.Pattern").compile(regex)
+def group_names(expression: str) -> tuple[str, ...]:
+    """The names of the named groups, from left to right. Other groups capture nothing."""
+    return tuple(found["name"] for found in _GROUP_OPENING.finditer(expression) if found["name"])
 
 
-# In Java's notation: what matches exactly one character, and a greedy repeat of a choice among sequences of these.
-_CLASS = r"\[(?:\\.|\[(?:\\.|[^\]\\])*\]|[^\]\\])*\]"
-_CHARACTER = re.compile(rf"{_CLASS}|\\[pP]\{{\w+\}}|\\x[0-9A-Fa-f]{{2}}|\\[dDwWtnrf]|\\\W|[^\\\[(){{}}|*+?^$]")
-_REPEATED_CHOICE = re.compile(
-    rf"\((?:\?:)?(?P<choice>(?:{_CHARACTER.pattern}|\|)++)\)(?P<repeat>[*+])(?![?+])|\\Q.*?\\E|\\.|{_CLASS}", re.DOTALL
-)
+def with_numbered_groups(expression: str, opening: Callable[[int], str] = lambda _: "(") -> str:
+    """Only the named groups capture, and each gets the ``opening`` for its number."""
+    numbers = count()
 
+    def respelled(found: re.Match) -> str:
+        return opening(next(numbers)) if found["name"] else "(?:" if found["opening"] else found[0]
 
-def _without_deep_repeats(regex: str) -> str:
-    r"""Rewrite repeats such as ``(?:[^"\\]|\\.)*``, for each turn of which Java would go deeper into the stack.
+    return _GROUP_OPENING.sub(respelled, expression)
 
-    If a turn can match in only one way, the only thing to take back is the number of turns. So turns are taken in
-    possessive blocks, which need no stack, and the same numbers are still tried in the same order. Inline flags or
-    numbered references could change what that means, and leave the expression as it is.
-    """
 
-    def in_blocks(found: re.Match) -> str:
-        if not found["choice"] or not _is_unambiguous(found["choice"]):
-            return found[0]
-        turn = f"(?:{found['choice']})"
-        first = turn if found["repeat"] == "+" else ""
-        return f"(?:{first}(?:{turn}{{4096}}+)*(?:{turn}{{64}}+){{0,63}}{turn}{{0,63}})"
+def java_class(characters: str | frozenset[str], negated: bool = False) -> str:
+    members = [rf"\x{{{ord(each):X}}}" for each in sorted(set(characters))]
+    return members[0] if len(members) == 1 and not negated else f"[{'^' * negated}{''.join(members)}]"
+
 
-    if re.search(r"\\[1-9]|\(\?[a-zU-]", regex) or not compiles(regex):
-        return regex
-    return _REPEATED_CHOICE.sub(in_blocks, regex)
+def one_pass_java(expression: str) -> str | None:
+    """The same for Java's engine, if that never has to take a character back. Else None.
+
+    This holds if no character can begin two alternatives, or both continue a repeat and begin what follows it. Repeats
+    are then made possessive, which needs no stack. Flags, lazy repeats and nested ones rule an expression out.
+    """
+    body = with_numbered_groups(expression).removeprefix("^")
+    steps = list(_STEP.finditer(body))
+    understood = "".join(step[0] for step in steps)
+    if body not in (understood, understood + "$") or not body.isascii() or re.search(r"\\[pPx0-9]", body):
+        return None
+    taking = [step for step in steps if step["repeat"] is not None]
+    for step, following in pairwise([*taking, None]):
+        rivals = _alternatives(step)
+        if following and not re.fullmatch(r"|\{[0-9]+\}", step["repeat"]):
+            rivals += _alternatives(following) if re.match(r"\Z|\+|\{[1-9]", following["repeat"]) else [[]]
+        if not all(rivals) or any(one[0] & other[0] for one, other in combinations(rivals, 2)):
+            return None
+    ending = "" if body == understood else r"\z"
+    return "".join(step[0] if step["repeat"] is None else _possessive(step) for step in steps) + ending
+
+
+def _alternatives(step: re.Match) -> list[list[frozenset[str]]]:
+    """For each alternative of a step, the characters that may stand at each of its places."""
+    alternatives = [[]]
+    for piece in re.findall(rf"{_CHARACTER.pattern}|\|", step["choice"] or step["choices"]):
+        if piece == "|":
+            alternatives.append([])
+        else:
+            alternatives[-1].append(_members(piece))
+    return alternatives
 
 
 @cache
-def _is_unambiguous(choice: str) -> bool:
-    """Whether there are several alternatives, and no character can begin two of them."""
-    pieces = re.findall(rf"{_CHARACTER.pattern}|\|", choice)
-    firsts = [piece for previous, piece in zip(["|", *pieces], [*pieces, "|"], strict=True) if previous == "|"]
-    if len(firsts) < 2 or "|" in firsts:
-        return False
-    everything = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF)
-    overlaps = "|".join(f"(?={one}){other}" for one, other in combinations(firsts, 2))
-    return not _compiled(f"(?d){overlaps}").matcher(everything).find()
+def _members(character: str) -> frozenset[str]:
+    return frozenset(pc.filter(_ALPHABET, pc.match_substring_regex(_ALPHABET, character)).to_pylist())
+
+
+def _possessive(step: re.Match) -> str:
+    """Each class is spelled out, as the two engines read some of them differently."""
+
+    def spelled(members: frozenset[str]) -> str:
+        if _OTHER not in members:
+            return java_class(members) if members else "(?!)"
+        return java_class(frozenset(_ALPHABET) - members, negated=True) if len(members) < len(_ALPHABET) else "(?s:.)"
+
+    choice = "|".join("".join(map(spelled, alternative)) for alternative in _alternatives(step))
+    return (choice if step["choice"] else f"(?:{choice})") + (step["repeat"] and step["repeat"] + "+")
+
+
+def _anchored(expression: str) -> str:
+    return rf"\A(?:{with_numbered_groups(expression, lambda number: f'(?P<group{number}>')})"
+
+
+def re2_matches(line: Column, expression: str) -> Column:
+    """Whether the expression matches from the line's start."""
+    anchored = _anchored(expression)
+
+    @F.arrow_udf("boolean")
+    def matches(lines: pa.Array) -> pa.Array:
+        return pc.match_substring_regex(lines, anchored)
+
+    return matches(F.make_valid_utf8(line))
+
+
+def re2_captures(line: Column, expression: str) -> Column:
+    """What each named group captures from the line's start, or null if it is skipped. Null if there is no match."""
+    anchored = _anchored(expression)
+
+    def captured(lines: pa.Array, spans: pa.Array) -> pa.Array:
+        """The spans and the text between them lie in turn in one buffer, so every other piece of it is wanted."""
+        _, offsets, text = lines.buffers()
+        starts, lengths = spans.fill_null([0, 0]).flatten().to_numpy().reshape(-1, 2).T
+        starts = starts + np.frombuffer(offsets, np.int32, len(lines))
+        cuts = np.append(np.column_stack([starts, starts + lengths]), np.int32(text.size))
+        pieces = pa.StringArray.from_buffers(2 * len(lines), pa.py_buffer(cuts), text)
+        return pieces.take(pc.if_else(spans.is_valid(), 2 * np.arange(len(lines)), None))
+
+    @F.arrow_udf("array<string>")
+    def captures(lines: pa.Array) -> pa.Array:
+        # Finding out whether a line matches is many times faster than finding out how.
+        is_match = pc.match_substring_regex(lines, anchored).fill_null(False)
+        matching = lines.cast(pa.string()).take(pc.indices_nonzero(is_match))
+        groups = [captured(matching, spans) for spans in pc.extract_regex_span(matching, anchored).flatten()]
+        by_line = np.arange(len(groups) * len(matching)).reshape(len(groups), len(matching)).T.ravel()
+        ends = len(groups) * np.cumsum(np.append(False, is_match), dtype=np.int32)
+        values = pa.concat_arrays([matching[:0], *groups]).take(by_line)
+        return pa.ListArray.from_arrays(ends, values, mask=pc.invert(is_match))
+
+    return captures(F.make_valid_utf8(line))

@@ -4,7 +4,8 @@ Every function adds ``matched``, one string column per log column that the forma
 capture it), and the map ``other_fields`` for captures that have no column. All work on batches and streams alike.
 
 A line is matched once, however many fields it has: ``regexp_replace`` rewrites it to its captures with a separator
-between them and ``split`` cuts them apart. One ``regexp_extract`` per field would repeat the match for each.
+between them and ``split`` cuts them apart. One ``regexp_extract`` per field would repeat the match for each. Only the
+lines that Java could not decide in linear time leave the JVM, for RE2.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitlake.formats import COMBINED, LinePattern, LogFormat
+from hitlake.functions.regexes import re2_captures, re2_matches
 from hitlake.functions.text import any_of, passed
 from hitlake.operators.shaping import computed_once
 from hitlake.schema import LOG_COLUMNS
 
 _SEPARATOR = "\x1f"
-# Piece 0 of a rewritten line is constant and not empty. It is the proof of every capture that cannot be skipped.
+# A capture took part if its proof is not empty. Piece 0 never is, and proves every capture that is not optional.
 _ALWAYS = 0
 
 
@@ -64,12 +66,20 @@ def parse_mixed(lines: DataFrame, formats: Iterable[LogFormat]) -> DataFrame:
 def matches_format(formats: Iterable[LogFormat]) -> Column:
     """The ``matched`` of ``parse_mixed`` alone, without the cost of cutting the line up."""
     patterns, number = _numbered_patterns(formats)
-    return any_of((number == at) & F.rlike("line", F.lit(pattern.regex)) for at, pattern in enumerate(patterns))
+    tests = (_matches(F.when(number == at, F.col("line")), pattern) for at, pattern in enumerate(patterns))
+    return any_of(tests).eqNullSafe(True)
 
 
 def matching_formats(formats: Iterable[LogFormat]) -> Column:
     """The names of all the usable formats that a line matches, whichever it is configured with."""
-    return passed({each.name: F.rlike("line", F.lit(each.pattern().regex)) for each in formats if not each.problem})
+    return passed({each.name: _matches(F.col("line"), each.pattern()) for each in formats if not each.problem})
+
+
+def _matches(line: Column, pattern: LinePattern) -> Column:
+    if pattern.java is None:
+        return re2_matches(line, pattern.re2)
+    in_java = F.rlike(line, F.lit(pattern.java))
+    return in_java | re2_matches(F.when(~in_java, line), pattern.re2) if pattern.re2 else in_java
 
 
 def format_name() -> Column:
@@ -102,20 +112,23 @@ def _split(lines: DataFrame, patterns: Sequence[LinePattern], pattern_number: Co
     separator = F.when(line.contains(_SEPARATOR), F.concat(F.lit(_SEPARATOR), F.sha2(line, 256))).otherwise(_SEPARATOR)
     is_usual = F.col("_separator") == _SEPARATOR
 
-    rewrites, positions = [], []
-    for pattern in patterns:
-        pieces, position = _lay_out(pattern)
-        template = F.lit(_SEPARATOR.join([*pieces, ""]))
+    def rewritten(pattern: LinePattern) -> Column:
+        template = F.lit(_SEPARATOR.join(["+", *(f"${n + 1}" for n in range(len(pattern.fields))), ""]))
         replacement = F.when(is_usual, template).otherwise(F.replace(template, F.lit(_SEPARATOR), "_separator"))
-        rewrites.append(F.regexp_replace(line, F.lit(pattern.regex), replacement))
-        positions.append(position)
+        return F.regexp_replace(line, F.lit(pattern.java), replacement) if pattern.java else line
+
+    def recaptured(number: int, expression: str) -> Column:
+        undecided = F.when((F.col("_pattern") == number) & (F.size("_pieces") == 1), line)
+        return F.concat(F.lit(["+"]), re2_captures(undecided, expression), F.lit([""]))
 
     # A line without a usable pattern has number -1 and stays as it is, like one that does not match.
-    rewritten = F.elt(F.col("_pattern") + 2, line, *rewrites)
-    split = lines.withColumns({"_pattern": pattern_number, "_separator": separator}).withColumn(
-        "_pieces", computed_once(F.split(rewritten, F.col("_separator")))
-    )
+    pieces = F.split(F.elt(F.col("_pattern") + 2, line, *map(rewritten, patterns)), F.col("_separator"))
+    split = lines.withColumns({"_pattern": pattern_number, "_separator": separator})
+    split = split.withColumn("_pieces", computed_once(pieces))
+    if by_re2 := [recaptured(number, pattern.re2) for number, pattern in enumerate(patterns) if pattern.re2]:
+        split = split.withColumn("_pieces", computed_once(F.coalesce(*by_re2, "_pieces")))
 
+    positions = list(map(_positions, patterns))
     fields = {field: _field(field, positions) for position in positions for field in position}
     columns = [f"{fields.pop(name)} AS {name}" for name in LOG_COLUMNS.names if name in fields]
     others = ", ".join(f"'{name}', {value}" for name, value in fields.items())
@@ -128,14 +141,12 @@ def _split(lines: DataFrame, patterns: Sequence[LinePattern], pattern_number: Co
     return parsed.drop("_pattern", "_separator", "_pieces")
 
 
-def _lay_out(pattern: LinePattern) -> tuple[list[str], dict[str, list[tuple[int, int]]]]:
-    """The pieces of a rewritten line, and for each field the (value, proof) positions of its captures, last first."""
-    pieces = ["+"]
-    position = defaultdict(list)
-    for field, value, proof in pattern.captures:
-        pieces += [value] if proof in (None, value) else [value, proof]
-        position[field].insert(0, (pieces.index(value), pieces.index(proof) if proof else _ALWAYS))
-    return pieces, dict(position)
+def _positions(pattern: LinePattern) -> dict[str, list[tuple[int, int]]]:
+    """For each field, the pieces that hold its captures, last first. Each comes with the piece that proves it."""
+    positions = defaultdict(list)
+    for number, field in enumerate(pattern.fields):
+        positions[field].insert(0, (number + 1, number + 1 if number in pattern.optional else _ALWAYS))
+    return dict(positions)
 
 
 def _field(field: str, positions: Sequence[dict[str, list[tuple[int, int]]]]) -> str:

@@ -17,9 +17,6 @@ COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 # No result depends on these settings; they only make the jobs faster, sturdier or easier to read.
 RECOMMENDED_SETTINGS = {
     **COMPILABLE_METHODS,
-    # Java recurses once per turn of an ambiguous repeat in a regex format. A stack takes memory only as it is used.
-    "spark.driver.defaultJavaOptions": "-Xss128m",
-    "spark.executor.defaultJavaOptions": "-Xss128m",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

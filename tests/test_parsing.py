@@ -9,11 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hitlake.formats import COMBINED_LAYOUT, VARIABLES, FormatError, LogFormat
+from hitlake.formats import COMBINED_LAYOUT, FormatError, LogFormat
+from hitlake.layouts import VARIABLES
 from hitlake.operators import enrich, parse
 from hitlake.session import small_frame
 from tests.support import brute_force
-from tests.support.frames import assert_rows
+from tests.support.frames import assert_rows, plan_of
 
 TIME = "03/Mar/2023:01:02:03 -0500"
 HEAD = '$remote_addr - $remote_user [$time_local] "$request" $status $body_bytes_sent'
@@ -101,6 +102,7 @@ def test_regex(spark, pattern, lines, expected):
         (LogFormat("f", "$host$nope"), "nothing between them"),
         (LogFormat("f", "$nope $status $HOST $nope"), r"unknown variables \$nope \$HOST \$nope"),
         (LogFormat("f", "a)(b", kind="regex"), "not a valid regular expression"),
+        (LogFormat("f", r"(a+)\1(?=b)", kind="regex"), "not a valid regular expression"),
     ],
 )
 def test_refused_format_raises_before_any_line_is_read(spark, log_format, message):
@@ -204,9 +206,116 @@ def test_a_repeated_choice_takes_a_value_of_any_length_and_still_backtracks(spar
     ]
 
 
-def test_only_an_unambiguous_repeat_is_respelled_to_need_no_stack(spark):
-    assert "{4096}+" in LogFormat("f", r'(?:[^"\\]|\\.)*', "regex").pattern().regex
-    assert "{4096}+" not in LogFormat("f", r'(?:\\"|[^"])*[(a|b)*]\(a|b\)*(a|b)*?(a|)*', "regex").pattern().regex
+@pytest.mark.parametrize(
+    ("expression", "stays"),
+    [
+        (r'^(?P<host>\S+) \[(?P<time_local>[^\]]*)\] (HIT|MISS) (?P<status>\d{3})\d? "(?P<x>(?:[^"\\]|\\.)*)"$', True),
+        (r'(?:\\"|[^"])*"', False),
+        (r"(?P<host>.*),(?P<scheme>.*);", False),
+        (r"a*b?a", False),
+        (r"(?:a|)b", False),
+        (r"(?:a+ ?)*b", False),
+        (r"(?i)a", False),
+    ],
+)
+def test_only_an_expression_without_ambiguous_or_nested_repeats_stays_in_the_jvm(spark, expression, stays):
+    assert ("Python" not in plan_of(parse.parse_regex(lines_of(spark, "a"), expression))) == stays
+
+
+def test_random_expressions_match_like_plain_backtracking_on_either_engine(spark):
+    rng, atoms = random.Random(6), ["a", "b", ",", "[^,]", "[ab]", ".", r"\S", r"\d", "(a|b,)", "(?:ab|a)", r"\$"]
+
+    def steps() -> str:
+        repeats = ["", "", "*", "+", "?", "{2}", "{0,2}", "{1,}"]
+        return "".join(rng.choice(atoms) + rng.choice(repeats) for _ in range(rng.randrange(1, 3)))
+
+    formats = [LogFormat(str(n), f"(?P<host>{steps()}){steps()}{'$' * (n % 2)}", "regex") for n in range(60)]
+    assert 15 < sum(each.pattern().re2 is None for each in formats) < 45
+    rows = [(each, "".join(rng.choices("aaabb,,1$\x0b🌱\n", k=rng.randrange(7)))) for each in formats * 300]
+    lines = small_frame(spark, [(each.name, line) for each, line in rows], "format_name string, line string")
+    expected = [re.match(re.sub(r"(?<!\\)\$", r"\\Z", f.layout).replace(r"\S", "[^\n]"), line) for f, line in rows]
+    assert sum(map(bool, expected)) > 1000
+    assert fields_of(parse.parse_mixed(lines, formats)) == [found and found.groupdict() for found in expected]
+    assert [found for (found,) in lines.select(parse.matches_format(formats)).collect()] == list(map(bool, expected))
+
+
+def seconds_beyond_a_short_line(spark, parser, lines, expected) -> float:
+    started = time.monotonic()
+    fields_of(parser(lines_of(spark, *["short"] * len(lines))))
+    halfway = time.monotonic()
+    assert fields_of(parser(lines_of(spark, *lines))) == expected
+    return (time.monotonic() - halfway) - (halfway - started)
+
+
+@pytest.mark.parametrize(
+    ("expression", "line", "host"),
+    [
+        (r"(?P<host>(?:.|\n)*);", "a\n" * 50_000 + ";", "a\n" * 50_000),
+        (r'(?i)"(?P<host>(?:\\.|[^"])*)" ask', '"' + "é" * 100_000 + '" Aſ\u212a', "é" * 100_000),
+        (r"(?:[^ ]+ ?)*(?P<host>!)", "ab " * 33_000 + "!", "!"),
+        (r"(.*),(.*),(?P<host>.*);", "," * 100_000 + ";", ""),
+    ],
+    ids=["any character", "flag", "nested", "ambiguous"],
+)
+def test_any_expression_takes_linear_time_and_no_deep_stack(spark, expression, line, host):
+    lines, expected = [line, line[:-1]], [{"host": host}, None]
+    assert seconds_beyond_a_short_line(spark, lambda rows: parse.parse_regex(rows, expression), lines, expected) < 2
+
+
+@pytest.mark.parametrize("separator", ["|", "\t", '","'])
+def test_a_flood_of_separators_is_decided_at_once_and_like_a_short_one(spark, separator):
+    names = ["remote_addr", "host", "request_method", "request_uri", "http_user_agent", "time_local", "status"]
+    layout = separator.join(f"${name}" for name in names) + ";"
+
+    def hostile(flood: str) -> list[str]:
+        fitting = separator.join("abcdefg") + ";"
+        return [flood, f"{flood} ;", fitting + flood, fitting.replace("d", flood), fitting.replace("e", f"e {flood}]")]
+
+    # The captures on a long flood are those on a short one, with all further separators in the capture that has most.
+    few, further = separator * 20, separator * 100_000
+    short = [brute_force.match("layout", layout, line) for line in hostile(few)]
+    expected = [
+        fields and {name: value.replace(separator * 10, separator * 10 + further, 1) for name, value in fields.items()}
+        for fields in short
+    ]
+    lines, expected = hostile(few) + hostile(few + further), short + expected
+    assert seconds_beyond_a_short_line(spark, lambda rows: parse.parse_layout(rows, layout), lines, expected) < 2
+
+
+def random_layout(rng) -> str:
+    variables = ["request", "request_uri", "request_method", "time_local", "host", "status", "http_referer"]
+    literals = [" ", " ", ", ", " ,", ",", ",;", "]", "\t"]
+    layout = "".join(f"${name}{rng.choice(literals)}" for name in rng.sample(variables, rng.randrange(2, 6)))
+    return layout + rng.choice(["", "", "$scheme", "$http_user_agent", "$server_protocol"])
+
+
+def test_complete_and_committed_patterns_of_random_layouts_change_no_match_and_never_stall(spark):
+    def filled(layout: str) -> str:
+        return re.sub(r"\$\w+", lambda _: "".join(rng.choices("aaaaaaaa ,;]\t\n", k=rng.randrange(4))), layout)
+
+    def parsed(rows):
+        return parse.parse_mixed(small_frame(spark, rows, "format_name string, line string"), formats)
+
+    rng = random.Random(7)
+    drawn = [LogFormat(layout, layout) for layout in dict.fromkeys(random_layout(rng) for _ in range(400))]
+    complete, committed = ([each for each in drawn if bool(each.pattern().re2) == kind] for kind in (False, True))
+    formats = rng.sample(complete, 30) + rng.sample(committed, 20)
+    rows = [(each.layout, filled(each.layout * rng.choice([1, 1, 2]))) for each in formats for _ in range(300)]
+    assert fields_of(parsed(rows)) == [brute_force.match("layout", *row) for row in rows]
+
+    floods = []
+    for layout, line in rows[::40]:
+        start = rng.randrange(len(line))
+        floods.append((layout, line[:start] + (line[start : start + rng.randrange(1, 6)] * 60_000)[:60_000]))
+    started = time.monotonic()
+    parsed(floods).select("matched").collect()
+    assert time.monotonic() - started < 30
+
+
+def test_the_usual_lines_of_a_separated_layout_need_no_second_engine(spark):
+    pattern = LogFormat("f", "$host|$time_local|$request|$http_user_agent|$status;").pattern()
+    lines = lines_of(spark, f"a|{TIME}|GET / HTTP/1.1|Demo (x; y)|200; rest", f"a|{TIME}|GET /a|b HTTP/1.1|-|200;")
+    assert [decided for (decided,) in lines.select(lines.line.rlike(pattern.java)).collect()] == [True, False]
 
 
 def test_event_time_prefers_iso_but_overlooks_no_malformed_time(spark):
