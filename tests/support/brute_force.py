@@ -140,6 +140,24 @@ def assess(fields: dict | None) -> dict:
     }
 
 
+def round_trip(request: dict, layout, **written: str) -> dict:
+    """What becomes of a request that is written in a layout, with ``written`` in place of some of its values."""
+    method, *rest = (request[name] for name in ("request_method", "request_uri", "server_protocol"))
+    values = request | {
+        "request": " ".join(word for word in ["-" if method is None else method, *rest] if word is not None),
+        "time_iso8601": f"{request['tp_timestamp']:%Y-%m-%dT%H:%M:%SZ}",
+        "time_local": f"{request['tp_timestamp']:%d/%b/%Y:%H:%M:%S} +0000",
+        **written,
+    }
+    texts = {name: "-" if value is None else str(value).replace("\n", " ") for name, value in values.items()}
+    fields = match("layout", layout.layout, re.sub(r"\$(\w+)", lambda found: texts[found[1]], layout.layout))
+    read = assess(fields)
+    is_same = all(read[name] == request[name] for name in fields or () if not name.startswith("time_"))
+    outcome = read["reason"] or ("same" if is_same else "misread")
+    shown = dict.fromkeys(read) if read["reason"] else read
+    return {**shown, "tp_id": request["tp_id"], "layout": layout.name, "outcome": outcome}
+
+
 def file_lines(path: str, content: bytes) -> list[str] | None:
     """A file's non-blank lines; None if it is a damaged archive."""
     try:
