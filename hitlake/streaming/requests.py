@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hitlake.functions import signatures
 from hitlake.functions.measures import request_count, time_span
-from hitlake.functions.times import as_instant, as_utc, day_of, period_number, seconds
+from hitlake.functions.times import as_instant, as_utc, day_of, epoch_micros, period_number, seconds
 from hitlake.operators.responses import LARGE_BYTES, errors_per_minute, is_spike
 from hitlake.storage.table import StoredTable
-from hitlake.streaming.sinks import (
-    AVAILABLE_NOW,
-    Trigger,
-    append_alerts,
-    keep_current,
-    once_per_batch,
-    read_alerts,
-    start,
-)
+from hitlake.streaming.sinks import AVAILABLE_NOW, Trigger, append_alerts, keep_current, read_alerts, start
+
+# Alerts for failed authentications are stored in this many folders. A batch rewrites only those that it changes.
+ALERT_BUCKETS = 16
 
 _SPIKES = "minute timestamp_ntz, total_requests bigint, error_count bigint, error_rate double, day date"
 _OFFENDERS = (
@@ -27,8 +29,8 @@ _OFFENDERS = (
     "first_request timestamp_ntz, last_request timestamp_ntz, day date"
 )
 _FAILURES = (
-    "remote_addr string, failed_attempts bigint, last_attempt timestamp_ntz, earliest array<timestamp_ntz>, "
-    "batch bigint"
+    "remote_addr string, failed_attempts bigint, first_attempt timestamp_ntz, last_attempt timestamp_ntz, "
+    "limit_passed_at timestamp_ntz, bucket int"
 )
 _THEFTS = (
     "probe_id string, download_id string, remote_addr string, probe_time timestamp_ntz, "
@@ -79,59 +81,66 @@ def rate_limit_offenders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def track_failed_auth(
-    requests: DataFrame, root: str, limit: int = 10, fold_every: int = 200, trigger: Trigger = AVAILABLE_NOW
+    requests: DataFrame, root: str, limit: int = 10, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Keep each client's failed authentications, and the time at which they passed ``limit``.
+    """Keep one alert for each client with more than ``limit`` failed authentications, and when it passed that.
 
-    A client's entry holds a count and the ``limit + 1`` earliest times, which is all that a late failure needs to
-    correct it. A batch only writes an update for each client that it has failures for, and reads nothing. Updates are
-    applied as the table is read, and folded into the stored entries once in ``fold_every`` batches.
+    The stream's state holds a client's count, its ``limit + 1`` earliest times and its latest, which is all that a late
+    failure needs to correct the alert.
     """
-    table = _table(requests.sparkSession, root, _FAILURES, "batch")
-    if table.notes.get("limit", limit) != limit:
+    table = _table(requests.sparkSession, root, _FAILURES, "bucket")
+    if "limit" not in table.notes:
+        table.publish([], limit=limit)
+    if table.notes["limit"] != limit:
         raise ValueError(f"the table under {root} is kept with a limit of {table.notes['limit']}")
 
-    def write(failures: DataFrame, /, **notes) -> None:
-        folded = table.folders() if len(table.folders()) >= fold_every else []
-        updates = _failure_digest(failures, limit + 1).unionByName(table.read(folded).drop("batch"))
-        entries = _added_up(updates, limit + 1).withColumn("batch", F.lit(notes["batch"]))
-        table.publish(table.stage(entries, rebalance=False), folded, limit=limit, **notes)
+    def update(client: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        count, times = state.get if state.exists else (0, [])
+        for batch in batches:
+            count, times = count + int(batch["count"].sum()), sorted([*times, *batch["micros"].tolist()])
+            del times[limit + 1 : -1]
+        state.update((count, times))
+        if count > limit:
+            yield pd.DataFrame({"remote_addr": client, "failed_attempts": [count], "times": [times]})
+
+    def time_at(position: int, name: str) -> Column:
+        return as_utc(F.timestamp_micros(F.element_at("times", position))).alias(name)
+
+    failures = requests.where(signatures.is_failed_auth() & F.isnotnull("tp_timestamp"))
+    kept = "failed_attempts bigint, times array<bigint>"
+    clients = _condensed(failures, limit + 1).groupBy("remote_addr")
+    alerts = clients.applyInPandasWithState(
+        update, f"remote_addr string, {kept}", kept, "update", GroupStateTimeout.NoTimeout
+    ).select(
+        "remote_addr",
+        "failed_attempts",
+        time_at(1, "first_attempt"),
+        time_at(-1, "last_attempt"),
+        time_at(limit + 1, "limit_passed_at"),
+        F.pmod(F.hash("remote_addr"), F.lit(ALERT_BUCKETS)).alias("bucket"),
+    )
+    return keep_current(alerts, table, ["remote_addr"], F.lit(True), root, trigger)
 
-    failures = requests.where(signatures.is_failed_auth()).select("remote_addr", "tp_timestamp")
-    return start(requests.sparkSession, failures.writeStream.foreachBatch(once_per_batch(table, write)), root, trigger)
 
+def _condensed(failures: DataFrame, earliest: int) -> DataFrame:
+    """Before the shuffle, reduce each client's failures to the ``earliest`` few and the last, which has their count."""
 
-def _added_up(updates: DataFrame, keep: int) -> DataFrame:
-    return updates.groupBy("remote_addr").agg(
-        F.sum("failed_attempts").alias("failed_attempts"),
-        F.max("last_attempt").alias("last_attempt"),
-        F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, keep).alias("earliest"),
-    )
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.sort_by([("remote_addr", "ascending"), ("micros", "ascending")])
+            ends = pc.run_end_encode(ordered["remote_addr"]).run_ends.to_numpy()
+            sizes, counts = np.diff(ends, prepend=0), np.zeros(len(batch), np.int64)
+            counts[ends - 1] = sizes
+            is_early = np.arange(len(batch)) < np.repeat(ends - sizes + earliest, sizes)
+            yield ordered.append_column("count", pa.array(counts)).filter(is_early | (counts > 0))
 
-
-def _failure_digest(failures: DataFrame, keep: int) -> DataFrame:
-    """Per client, one row of totals and one for each of its ``keep`` earliest times; both shrink before the shuffle."""
-    totals = failures.groupBy("remote_addr").agg(
-        F.count("*").alias("failed_attempts"), F.max("tp_timestamp").alias("last_attempt")
-    )
-    position = F.row_number().over(Window.partitionBy("remote_addr").orderBy("tp_timestamp"))
-    earliest = failures.withColumn("position", position).where(F.col("position") <= keep)
-    return totals.unionByName(
-        earliest.selectExpr("remote_addr", "array(tp_timestamp) AS earliest"), allowMissingColumns=True
-    )
+    times = failures.select("remote_addr", epoch_micros("tp_timestamp").alias("micros"))
+    return times.mapInArrow(condense, "remote_addr string, micros bigint, count bigint")
 
 
 def failed_auth_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """The clients of ``track_failed_auth`` that have passed the limit."""
-    table = _table(spark, root, _FAILURES, "batch")
-    limit = table.notes.get("limit", 0)
-    return _added_up(table.read(), limit + 1).where(F.col("failed_attempts") > limit).selectExpr(
-        "remote_addr",
-        "failed_attempts",
-        "earliest[0] AS first_attempt",
-        "last_attempt",
-        f"earliest[{limit}] AS limit_passed_at",
-    )
+    """The table that ``track_failed_auth`` keeps."""
+    return _table(spark, root, _FAILURES, "bucket").read().drop("bucket")
 
 
 def raise_theft_alerts(

@@ -105,19 +105,20 @@ def test_a_late_failure_moves_the_passing_of_the_limit_earlier(spark, feed):
     assert_rows(requests.failed_auth_alerts(spark, feed.root), [])
     feed.deliver(failures(30, 40), requests.track_failed_auth, limit=2, fail_after_write=True)
     assert_rows(requests.failed_auth_alerts(spark, feed.root), [(None, 4, at(10), at(40), at(30))])
-    feed.deliver(failures(5, 5), requests.track_failed_auth, limit=2, fold_every=2)
+    feed.deliver(failures(5, 5), requests.track_failed_auth, limit=2)
     assert_rows(requests.failed_auth_alerts(spark, feed.root), [(None, 6, at(5), at(40), at(10))])
     with pytest.raises(ValueError, match="is kept with"):
         feed.deliver(failures(1), requests.track_failed_auth, limit=3)
 
 
-def test_a_batch_of_failures_writes_only_its_own_clients(spark, feed):
-    for clients in (range(100), [7]):
-        feed.deliver(
-            log_table([request(remote_addr=str(n), status=401) for n in clients]), requests.track_failed_auth, limit=1
-        )
-    assert sum(pq.read_metadata(file).num_rows for file in Path(feed.root, "table").rglob("*.parquet")) == 101
-    assert_rows(requests.failed_auth_alerts(spark, feed.root), [("7", 2, at(0), at(0), at(0))])
+def test_one_alert_is_stored_per_client_and_a_batch_writes_only_its_own(spark, feed):
+    flood = [request(second, remote_addr="flood", status=401) for second in range(30_000, 0, -1)]
+    for clients, others in ((range(100), flood), ([7], []), ([7], [])):
+        failures = [request(remote_addr=str(n), status=401) for n in clients]
+        feed.deliver(log_table(failures + others), requests.track_failed_auth, limit=1)
+    assert sum(pq.read_metadata(file).num_rows for file in Path(feed.root, "table").rglob("*.parquet")) == 3
+    alerts = [("7", 3, at(0), at(0), at(0)), ("flood", 30_000, at(1), at(30_000), at(2))]
+    assert_rows(requests.failed_auth_alerts(spark, feed.root), alerts)
 
 
 @pytest.mark.parametrize("lateness", [None, "3 days"])
