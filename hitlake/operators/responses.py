@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitlake.functions.measures import FIRST_ERROR_STATUS, error_count, percentage, ranking
+from hitlake.functions.measures import FIRST_ERROR_STATUS, error_count, percentage, ranking, request_count
 from hitlake.functions.times import minute_of
+from hitlake.operators.joins import fits_broadcast, join_with_nulls
 from hitlake.operators.shaping import sorted_after_one_scan
+from hitlake.storage.scratch import materialized
 
 LARGE_BYTES = 1_000_000
 
+# What an error spike can be traced to. A path is a URI without its query.
+SPIKE_DIMENSIONS = ("host", "tp_index", "upstream_addr", "remote_addr", "http_user_agent", "path")
+
 
 def failed_requests(log: DataFrame, min_status: int = FIRST_ERROR_STATUS) -> DataFrame:
     """All requests that ended in a client or server error, latest first."""
@@ -52,6 +57,36 @@ def error_spikes(log: DataFrame, min_requests: int = 100, min_rate: float = 20)
     return errors_per_minute(log).where(is_spike(min_requests, min_rate)).orderBy(F.desc("minute"))
 
 
+def explain_error_spikes(log: DataFrame, min_requests: int = 100, min_rate: float = 20) -> DataFrame:
+    """Per minute of ``error_spikes`` and dimension, the ``suspect`` value with more than half of its errors, if any.
+
+    Beside the suspect's requests and errors in that minute stand two shares of errors to compare with: that among the
+    minute's other requests, and that among the suspect's own outside all spikes. Null is a value like any other.
+    """
+
+    def values(requests: DataFrame) -> DataFrame:
+        named = ", ".join(f"'{name}', {name}" for name in SPIKE_DIMENSIONS)
+        one_per_row = f"stack({len(SPIKE_DIMENSIONS)}, {named}) AS (dimension, suspect)"
+        return requests.selectExpr("minute", "status", one_per_row)
+
+    value, figures = ["dimension", "suspect"], (request_count(), error_count())
+    spikes = errors_per_minute(log).where(is_spike(min_requests, min_rate))
+    spikes = materialized(spikes.selectExpr("minute", "total_requests", "error_count AS total_errors"))
+    requests = log.withColumns({"minute": minute_of(), "path": F.substring_index("request_uri", "?", 1)})
+    within = values(requests.join(spikes, "minute", "left_semi")).groupBy("minute", *value).agg(*figures)
+    suspects = materialized(within.join(spikes, "minute").where("2 * error_count > total_errors"))
+
+    outside = values(requests.join(spikes, "minute", "left_anti"))
+    # Otherwise all values are counted, which still keeps the requests of a dominant one out of any join.
+    if fits_broadcast(suspects):
+        outside = join_with_nulls(outside, F.broadcast(suspects.select(value)), value, "left_semi")
+    usual = outside.groupBy(value).agg((error_count() / request_count()).alias("usual_error_share"))
+    others = "try_divide(total_errors - error_count, total_requests - request_count) AS others_error_share"
+    return join_with_nulls(suspects, usual, value, "left").selectExpr(
+        "minute", *value, "request_count", "error_count", others, "usual_error_share"
+    )
+
+
 def errors_per_minute(log: DataFrame) -> DataFrame:
     """Requests, errors and error rate of every minute, for a table or a stream."""
     minutes = log.groupBy(minute_of().alias("minute")).agg(F.count("*").alias("total_requests"), error_count())

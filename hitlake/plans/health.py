@@ -42,6 +42,32 @@ def error_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.error_spikes(read_log(spark, data_dir))
 
 
+SPIKE_SUSPECTS_SQL = f"""
+WITH spikes AS (SELECT minute, total_requests, error_count AS total_errors FROM ({ERROR_SPIKES_SQL})), requests AS (
+    SELECT time_bucket(INTERVAL 1 MINUTE, tp_timestamp) AS minute, coalesce(status >= 400, false) AS failed,
+           unnest(['host', 'tp_index', 'upstream_addr', 'remote_addr', 'http_user_agent', 'path']) AS dimension,
+           unnest([host, tp_index, upstream_addr, remote_addr, http_user_agent, regexp_extract(request_uri, '^[^?]*')])
+               AS suspect
+    FROM access_log
+), suspects AS (
+    SELECT spikes.*, dimension, suspect, count(*) AS request_count, count(*) FILTER (failed) AS error_count
+    FROM requests JOIN spikes USING (minute) GROUP BY ALL
+), usual AS (
+    SELECT dimension, suspect, avg(failed::INT) AS usual_error_share
+    FROM requests ANTI JOIN spikes USING (minute) GROUP BY ALL
+)
+SELECT minute, s.dimension, s.suspect, request_count, error_count,
+       (total_errors - error_count) / nullif(total_requests - request_count, 0) AS others_error_share, usual_error_share
+FROM suspects s LEFT JOIN usual ON s.dimension = usual.dimension AND s.suspect IS NOT DISTINCT FROM usual.suspect
+WHERE 2 * error_count > total_errors
+"""
+
+
+def explain_error_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The host, server, backend, client, agent or path behind most errors of each spike, and how unusual that is."""
+    return responses.explain_error_spikes(read_log(spark, data_dir))
+
+
 LARGE_RESPONSES_SQL = """
 SELECT tp_timestamp, remote_addr, request_method, request_uri, body_bytes_sent, http_referer, http_user_agent
 FROM access_log WHERE body_bytes_sent > 1000000

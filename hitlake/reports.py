@@ -39,6 +39,7 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
         responses.failed_requests,
         responses.error_distribution,
         responses.error_spikes,
+        responses.explain_error_spikes,
         responses.large_responses,
         responses.top_large_responses,
         responses.abnormal_sizes,

@@ -21,6 +21,7 @@ BATCH_JOBS = [
     (health.failed_requests, health.FAILED_REQUESTS_SQL),
     (health.error_distribution, health.ERROR_DISTRIBUTION_SQL),
     (health.error_spikes, health.ERROR_SPIKES_SQL),
+    (health.explain_error_spikes, health.SPIKE_SUSPECTS_SQL),
     (health.large_responses, health.LARGE_RESPONSES_SQL),
     (health.top_large_responses, health.TOP_LARGE_RESPONSES_SQL),
     (health.abnormal_sizes, health.ABNORMAL_SIZES_SQL),
@@ -70,6 +71,7 @@ STREAM_JOBS = [
 ]
 
 JOBS_WITH_LOOKUPS = [
+    (health.explain_error_spikes, health.SPIKE_SUSPECTS_SQL),
     (security.client_uris, security.CLIENT_URIS_SQL),
     (security.downloads_after_probes, security.DOWNLOADS_AFTER_PROBES_SQL),
     (security.auth_breakthroughs, security.AUTH_BREAKTHROUGHS_SQL),
