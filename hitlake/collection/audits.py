@@ -17,8 +17,8 @@ from hitlake.operators.parse import format_name, matches_format, matching_format
 from hitlake.operators.shaping import computed_once
 from hitlake.schema import LOG_COLUMNS
 from hitlake.session import small_frame
-from hitlake.sources.bundles import bundled_blocks, bundled_lines
-from hitlake.sources.files import HAS_TEXT, block_lines, selecting_partitions
+from hitlake.sources.bundles import bundled_lines
+from hitlake.sources.files import selecting_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -31,9 +31,11 @@ def source_file_inventory(files: DataFrame, partitions: Sequence[Partition]) ->
     sized = files.selectExpr("file_path", "CAST(octet_length(content) AS BIGINT) AS size_bytes", "content")
     compression = "CASE WHEN endswith(file_path, '.gz') THEN 'gzip' WHEN endswith(file_path, '.zip') THEN 'zip' END"
     return (
-        block_lines(bundled_blocks(sized))
+        bundled_lines(sized, rebalance=False)
+        .selectExpr("file_path", "size_bytes", "line IS NULL AS is_damage")
+        .unionByName(sized.drop("content"), allowMissingColumns=True)
         .groupBy("file_path", "size_bytes")
-        .agg(F.expr(f"IF(any(line IS NULL), NULL, count_if({HAS_TEXT})) AS line_count"))
+        .agg(F.expr("IF(any(is_damage), NULL, count(is_damage)) AS line_count"))
         .select(
             "file_path",
             F.explode_outer(selecting_partitions(partitions)).alias("partition_name"),
@@ -69,7 +71,7 @@ def collection_quality_report(files: DataFrame, config: Config) -> DataFrame:
         .groupBy(F.col("tp_partition").alias("partition_name"), "file_path")
         .agg(
             F.expr("any(fate = 'damaged') AS damaged"),
-            *(F.expr(f"count_if(fate = '{name}') AS {name}_lines") for name in counted),
+            *(F.expr(f"IF(any(fate = 'damaged'), 0, count_if(fate = '{name}')) AS {name}_lines") for name in counted),
         )
     )
 
@@ -124,26 +126,29 @@ def preview_format_change(files: DataFrame, current: LogFormat, candidates: Sequ
     for log_format in (each for each in (current, *candidates) if each.problem):
         logger.warning("format %r is refused (%s) and accepts no line", log_format.name, log_format.problem)
     names = F.lit([candidate.name for candidate in candidates]).cast("array<string>")
-    request = F.when(F.isnull("reason"), F.struct(*LOG_COLUMNS.names))
-    lines = bundled_lines(files.select("file_path", "content")).where("line IS NOT NULL")
+    request = F.when(F.expr("line IS NOT NULL AND reason IS NULL"), F.struct(*LOG_COLUMNS.names))
+    lines = bundled_lines(files.select("file_path", "content"))
     now = assess(parse_mixed(lines.withColumn("format_name", F.lit(current.name)), [current]))
     trials = now.select("file_path", "line", request.alias("before")).withColumn("format_name", F.explode(names))
     compared = assess(parse_mixed(trials, candidates)).select(
         "file_path",
         F.col("format_name").alias("candidate"),
-        F.lit(1).alias("lines"),
+        F.isnull("line").alias("is_damage"),
         "before",
         computed_once(request).alias("after"),
     )
     even_if_empty = files.select("file_path", F.explode(names).alias("candidate"))
+    counts = {
+        "line_count": "count(is_damage)",
+        "gained_lines": "count_if(before IS NULL AND after IS NOT NULL)",
+        "lost_lines": "count_if(before IS NOT NULL AND after IS NULL)",
+        "changed_lines": "count_if(before != after)",
+    }
     return (
         compared.unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("file_path", "candidate")
         .agg(
-            F.count("lines").alias("line_count"),
-            F.expr("count_if(before IS NULL AND after IS NOT NULL) AS gained_lines"),
-            F.expr("count_if(before IS NOT NULL AND after IS NULL) AS lost_lines"),
-            F.expr("count_if(before != after) AS changed_lines"),
-            F.expr("max(length(after.http_user_agent)) AS longest_agent"),
+            *(F.expr(f"IF(any(is_damage), 0, {count}) AS {name}") for name, count in counts.items()),
+            F.expr("IF(any(is_damage), NULL, max(length(after.http_user_agent))) AS longest_agent"),
         )
     )

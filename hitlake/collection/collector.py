@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import logging
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlake.collection.following import follow_files, new_files
-from hitlake.collection.portions import Portion, in_portions, withdraw_outgrown_lines, write_portion
-from hitlake.collection.progress import ALL_TIME, Run, TimeRange, outgrown_line
+from hitlake.collection.following import Followed, follow_files, new_files
+from hitlake.collection.portions import Portion, in_portions, withdraw_half_lines, write_portion
+from hitlake.collection.progress import ALL_TIME, BLOCK_BYTES, Run, TimeRange
 from hitlake.config import Config, ConfigError, Partition
 from hitlake.formats import FormatError
-from hitlake.functions.measures import time_span, total_bytes_sent
+from hitlake.functions.measures import sums, time_span, total_bytes_sent
 from hitlake.operators.selection import collect_filter
 from hitlake.session import small_frame
 from hitlake.sources.files import file_systems, folder_uri, list_files, root_folders, selecting_partitions
@@ -37,6 +36,7 @@ class Collector:
 
     A run lists the files, joins them with the recorded progress and works through what is left in portions.
     ``portion_files`` bounds the paths that are held in memory, and ``portion_bytes`` the work that a failure can undo.
+    The request times of a text are recorded for every ``block_bytes``, which is the least that is parsed again.
     """
 
     def __init__(
@@ -46,17 +46,18 @@ class Collector:
         root: str,
         portion_files: int = 20_000,
         portion_bytes: int = 2 << 40,
+        block_bytes: int = BLOCK_BYTES,
     ):
         self.spark = spark
         self.config = config
         self.table = RequestTable(spark, root)
         self.portion_files = portion_files
         self.portion_bytes = portion_bytes
+        self.block_bytes = block_bytes
         self._root = root
         # What the latest run has done, for its report.
         self._outcomes: dict[str, str] = {}
         self._written: list[str] = []
-        self._filtered: Counter[str] = Counter()
 
     def collect(
         self, only: str | None = None, start: datetime | None = None, end: datetime | None = None, live: bool = False
@@ -71,7 +72,10 @@ class Collector:
             self.record([portion])
 
     def recollect(self, name: str, first_day: date, last_day: date, live: bool = False) -> None:
-        """Replace one partition's rows on some UTC dates by what its files now hold for them, in one step."""
+        """Replace one partition's rows on some UTC dates by what its files now hold for them, in one step.
+
+        Only the files that hold these dates or have changed are opened.
+        """
         days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
         run = self.begin(name, TimeRange.of_days(first_day, last_day), live, again=True)
         self.record(self.write_portions(run), replaced=self.table.folders("requests", [name], days))
@@ -80,7 +84,7 @@ class Collector:
         self, only: str | None = None, wanted: TimeRange = ALL_TIME, live: bool = False, again: bool = False
     ) -> Run:
         """Check the formats, profiles and filters, before any line is read, and take the next run number."""
-        self._outcomes, self._written, self._filtered, partitions = {}, [], Counter(), {}
+        self._outcomes, self._written, partitions = {}, [], {}
         for partition in self.config.partitions if only is None else [self.config.partition(only)]:
             try:
                 self._check(partition)
@@ -90,7 +94,7 @@ class Collector:
                     raise
                 logger.warning("skipping partition %r: %s", partition.name, error)
                 self._outcomes[partition.name] = "unreachable" if isinstance(error, UnreachableSource) else "refused"
-        return Run(self.table.next_run(), partitions, wanted, live, again)
+        return Run(self.table.next_run(), partitions, wanted, live, again, self.block_bytes)
 
     def _check(self, partition: Partition) -> None:
         """Each of these steps raises if the setting that it uses is faulty."""
@@ -115,21 +119,22 @@ class Collector:
             selected = listed.withColumn("tp_partition", F.explode(selecting_partitions(partitions.values())))
             with TemporaryFolder(self.spark, self._root, "_listing") as scratch:
                 if self.table.folders("progress", partitions):
-                    pending = follow_files(selected, self.table.progress(partitions), run, systems, scratch)
+                    followed = follow_files(selected, self.table.progress(partitions), run, systems, scratch)
                 else:
-                    pending = new_files(selected, run, systems)
-                for files in in_portions(pending, self.portion_files, self.portion_bytes):
-                    yield write_portion(self.table, self.config, run, files)
+                    followed = Followed(new_files(selected))
+                for files in in_portions(followed.files, self.portion_files, self.portion_bytes):
+                    with TemporaryFolder(self.spark, scratch.uri, "portion") as own:
+                        portion = write_portion(self.table, self.config, run, files, followed.unpacked, own)
+                    yield portion
 
     def record(self, portions: Iterable[Portion], replaced: Sequence[str] = ()) -> None:
-        """Save the progress of written portions. The same step makes their rows visible, so neither is ever alone."""
+        """Publish the progress of written portions. The same step shows their rows, so neither is ever alone."""
         added, outgrown, mended, faulty = [], [], [], []
         for portion in portions:
-            added += [*portion.folders, *self.table.stage_progress(portion.progress(self.spark))]
-            outgrown += filter(outgrown_line, portion.files)
-            self._filtered += portion.filtered_lines
+            added += portion.folders
+            outgrown += [file for file in portion.files if file.half_line is not None]
         if outgrown:
-            mended, faulty = withdraw_outgrown_lines(self.table, self.config, portion.run, outgrown, spared=replaced)
+            mended, faulty = withdraw_half_lines(self.table, self.config, portion.run, outgrown, spared=replaced)
         self.table.stored.publish([*added, *mended], [*replaced, *faulty])
         self._written += added
         if any(partition_values(folder)["kind"] == "damaged" for folder in added):
@@ -140,23 +145,19 @@ class Collector:
 
         The ``outcome`` is ``collected``, ``refused`` for an unusable format or profile, or ``unreachable``.
         """
-        outcomes = small_frame(
-            self.spark,
-            [(name, outcome, self._filtered[name]) for name, outcome in self._outcomes.items()],
-            "tp_partition string, outcome string, filtered_lines bigint",
-        )
+        outcomes = small_frame(self.spark, list(self._outcomes.items()), "tp_partition string, outcome string")
 
         def totals(kind: str, *figures: Column) -> DataFrame:
             return self.table.rows_in(kind, self._written).groupBy("tp_partition").agg(*figures)
 
-        files = totals("progress", F.count("*").alias("file_count"))
+        files = totals("progress", F.count("*").alias("file_count"), *sums("filtered_lines"))
         rejected = totals("rejected", F.count("*").alias("rejected_lines"))
         stored = totals(
             "requests", F.count("*").alias("stored_rows"), *time_span("first_time", "last_time"), total_bytes_sent()
         )
         for figures in (files, rejected, stored):
             outcomes = outcomes.join(figures, "tp_partition", "left")
-        return outcomes.fillna(0, ["file_count", "rejected_lines", "stored_rows"]).selectExpr(
+        return outcomes.fillna(0, ["file_count", "rejected_lines", "filtered_lines", "stored_rows"]).selectExpr(
             "tp_partition AS partition_name",
             "outcome",
             "file_count",

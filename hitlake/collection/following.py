@@ -1,140 +1,141 @@
 """Telling which known file each listed file is, although logs are renamed, copied, truncated and compressed.
 
 A file with the path, size and modification time of its last record is resting, and is not opened. Any other *continues*
-a known file if its text begins with all that was taken of that one, going by a digest of every taken byte. Files are
-paired one to one, so identical files that exist side by side all count.
+a known file if its text begins with all that was taken of that one. Its first line shows whether it might. Only then is
+it digested, split by split and no further than the known text goes. Files are paired one to one, so identical files
+that exist side by side all count.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitlake.collection.progress import Run, has_something_for, known_files
-from hitlake.schema import TAKEN
-from hitlake.sources import tasks
+from hitlake.collection.progress import KNOWN_FILE, Run, has_something_for, known_files
+from hitlake.collection.traces import line_ends, line_facts
+from hitlake.schema import FOLLOWED
+from hitlake.sources.reading import first_lines, is_archive, read_spans, unpack
 from hitlake.sources.stores import FileSystems
 from hitlake.storage.folder import Folder
 from hitlake.storage.scratch import materialized
 
 _FILE = ["tp_partition", "file_path"]
-_KNOWN = ["tp_partition", "file_id"]
 _STAMP = [*_FILE, "size", "modified"]
-_FOLLOWED = [*_STAMP, "uri", "file_id", "taken", "has_rest", "damaged", "past"]
+_TEXT = ["tp_partition", "taken"]
 
 
-def new_files(listed: DataFrame, run: Run, systems: FileSystems) -> DataFrame:
-    """``follow_files`` for partitions of which nothing is known yet."""
-    return _examined(listed, run, systems).withColumn("past", F.lit(None)).select(*_FOLLOWED)
+class Followed(NamedTuple):
+    """The ``files`` that have changed or hold something for a run, and the archives that it has ``unpacked`` so far."""
 
+    files: DataFrame
+    unpacked: DataFrame | None = None
 
-def follow_files(listed: DataFrame, progress: DataFrame, run: Run, systems: FileSystems, scratch: Folder) -> DataFrame:
-    """The listed files that have changed or hold something for the run, with what it is to leave ``taken``.
 
-    One that is known comes with its ``file_id`` and ``past``. A file that has vanished since it was listed is left out.
-    """
+def new_files(listed: DataFrame) -> DataFrame:
+    """Listed files that continue no known one."""
+    return listed.withColumn("unread", F.lit(0)).to(FOLLOWED)
+
+
+def follow_files(listed: DataFrame, progress: DataFrame, run: Run, systems: FileSystems, scratch: Folder) -> Followed:
     known, listed = materialized(known_files(progress), scratch), materialized(listed, scratch)
     resting = listed.join(known if run.live else known.where("NOT has_rest"), _STAMP)
-    changed = materialized(_examined(listed.join(resting, _FILE, "left_anti"), run, systems), scratch)
     recency = F.row_number().over(Window.partitionBy(*_FILE).orderBy(F.desc("tp_run")))
     latest = resting.withColumn("recency", recency).where("recency = 1")
-    reopened = latest.where(has_something_for(run)).withColumn("damaged", F.lit(False))
-    if changed.isEmpty():
-        return reopened.select(*_FOLLOWED)
-
-    missing = known.where("taken.stop > 0").join(resting.select(*_KNOWN), _KNOWN, "left_anti")
-    pairs = _paired(materialized(_beginnings(changed, missing, systems), scratch), missing)
-    earlier = pairs.join(known.drop("file_path"), _KNOWN).selectExpr(
-        *_FILE, "file_id AS known_id", "taken AS before", "past"
-    )
-    continued = changed.join(earlier, _FILE, "left").withColumns(
-        {"file_id": F.coalesce("known_id", "file_id"), "taken": F.greatest("taken", "before")}
-    )
-    return continued.select(*_FOLLOWED).unionByName(reopened.select(*_FOLLOWED))
+    reopened = latest.withColumn("is_due", has_something_for(run)).where("is_due").to(FOLLOWED)
+    changed = materialized(listed.join(resting, _FILE, "left_anti"), scratch)
+    missing = known.where("taken.stop > 0").join(resting.select(*KNOWN_FILE), KNOWN_FILE, "left_anti")
+    if changed.isEmpty() or (missing := materialized(missing, scratch)).isEmpty():
+        return Followed(new_files(changed).union(reopened))
+
+    suspects = materialized(_suspects(changed, missing, systems), scratch)
+    archives = suspects.where(is_archive()).dropDuplicates(["uri"]).withColumn("is_unpacked", F.lit(True))
+    unpacked = None if archives.isEmpty() else unpack(archives, systems, scratch)
+    beginnings = materialized(_beginnings(suspects, missing, systems, unpacked, scratch), scratch)
+    pairs = _paired(beginnings, missing.select(*_TEXT, "file_path", "file_id"), scratch)
+    records = pairs.join(missing.drop("file_path", "size", "modified", "taken"), KNOWN_FILE)
+    files = changed.join(records, _FILE, "left").join(archives.select("uri", "is_unpacked"), "uri", "left")
+    return Followed(_continued(files, run).union(reopened), unpacked)
+
+
+def _continued(files: DataFrame, run: Run) -> DataFrame:
+    """An open line that was taken is taken anew once it has an LF, or has grown and is not to wait any more."""
+    is_outgrown = F.expr("NOT is_open" + " OR has_grown" * (not run.live))
+    shortened = F.col("taken").withField("stop", F.col("taken.complete")).withField("rest", F.expr("bigint(NULL)"))
+    columns = {
+        "taken": F.when(is_outgrown, shortened).otherwise(F.col("taken")),
+        "unread": F.when(F.isnull("half_line") | is_outgrown, F.zeroifnull("taken.complete")),
+        "half_line": F.when(is_outgrown, F.col("half_line")),
+        "has_rest": F.col("has_grown") & ~is_outgrown,
+    }
+    return files.withColumns(columns).withColumn("is_due", has_something_for(run)).to(FOLLOWED)
+
+
+def _suspects(changed: DataFrame, missing: DataFrame, systems: FileSystems) -> DataFrame:
+    """The changed files with the ``head`` of some missing ones, and the furthest ``stop`` of their complete lines.
+
+    A missing file that never had an LF is matched by that much of a first line.
+    """
+    cuts = missing.where("taken.complete = 0").groupBy("tp_partition").agg(F.collect_set("taken.stop").alias("cuts"))
+    lengths = "array_append(coalesce(filter(cuts, cut -> cut < length(line)), array()), bigint(length(line)))"
+    head = F.expr(f"explode(transform({lengths}, cut -> xxhash64(left(line, int(cut)))))")
+    heads = first_lines(changed, systems).join(cuts, "tp_partition", "left").withColumn("head", head)
+    furthest = missing.groupBy("tp_partition", "taken.head").agg(F.max("taken.complete").alias("stop"))
+    return heads.select(*_FILE, "uri", "size", "head").join(furthest, ["tp_partition", "head"])
 
 
-def _examined(files: DataFrame, run: Run, systems: FileSystems) -> DataFrame:
-    """Read each file through, as if it were new. Of a live one, what follows its last LF may be half a line and waits.
+def _beginnings(
+    suspects: DataFrame, missing: DataFrame, systems: FileSystems, unpacked: DataFrame | None, scratch: Folder
+) -> DataFrame:
+    """Each suspect with each different ``taken`` text that it begins with.
 
-    ``anchors`` are the digests of the beginnings of its text whose lengths are powers of two. A file of which nothing
-    is taken cannot be recognized later, and is known only by its path.
-    """
-    number, live, powers = run.number, run.live, [1 << exponent for exponent in range(48)]
-
-    def examine(partition: str, path: str, size: int, modified: int, uri: str):
-        try:
-            stream = tasks.as_listed(systems.open(uri), size)
-        except FileNotFoundError:
-            return []
-        with stream:
-            text = tasks.outline(stream, uri, powers)
-        length, complete, digests = text or (0, 0, {})
-        stop = complete if live else length
-        anchors = [digests[power] for power in powers if power <= length]
-        taken = stop, complete, digests.get(stop), anchors[stop.bit_length() - 1] if stop else None
-        file_id, has_rest = f"{number if stop else 0}:{path}", stop < length
-        return [(partition, path, size, modified, uri, file_id, taken, has_rest, text is None, anchors)]
-
-    files = files.select(*_STAMP, "uri")
-    added = f"file_id string, taken {TAKEN.simpleString()}, has_rest boolean, damaged boolean, anchors array<string>"
-    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, *_FILE)
-    return tasks.expand_rows(spread, examine, f"{files.schema.toNullable().toDDL()}, {added}")
-
-
-def _beginnings(changed: DataFrame, missing: DataFrame, systems: FileSystems) -> DataFrame:
-    """The ``digest`` of each known text that a changed file begins with, and as ``family`` that of the shortest.
-
-    A join on the anchors finds the known texts of which it has at least half. Only for those is it read once more.
+    That is a join of the digests at its line ends with those of the texts. If a text ends in a ``half_line``, the
+    suspect's next line must begin with that. The result says whether this line ``has_grown`` and still ``is_open``.
     """
-
-    def verify(partition: str, path: str, uri: str, size: int, own_digest: str, candidates: list[dict]):
-        digests, lengths = {}, {each["stop"] for each in candidates if each["digest"] != own_digest}
-        if lengths:
-            with tasks.as_listed(systems.open(uri), size) as stream:
-                digests = tasks.outline(stream, uri, lengths).digests
-        found = [each["digest"] for each in candidates if each["digest"] in (own_digest, digests.get(each["stop"]))]
-        return [(partition, path, digest, found[0]) for digest in found]
-
-    texts = missing.selectExpr("tp_partition", "taken.anchor", "struct(taken.stop, taken.digest) AS text").distinct()
-    candidates = (
-        changed.withColumn("anchor", F.explode("anchors"))
-        .join(texts, ["tp_partition", "anchor"])
-        .repartition(changed.sparkSession.sparkContext.defaultParallelism, *_FILE)
-        .groupBy(*_FILE, "uri", "size", "taken.digest")
-        .agg(F.sort_array(F.collect_list("text")))
+    texts = missing.select(*_TEXT, "taken.head", "taken.complete", "taken.digest").distinct()
+    spans = suspects.groupBy("uri", "size").agg(F.expr("0L AS start"), F.max("stop").alias("stop"))
+    traces = materialized(read_spans(spans, systems, unpacked).withColumns(line_facts()).drop("line"), scratch)
+    ends = line_ends(traces).join(texts, ["complete", "digest"], "left_semi")
+    places = ends.unionByName(spans.selectExpr("uri", "0L AS complete", "0L AS digest"))
+    found = suspects.join(places, "uri").join(texts, ["tp_partition", "head", "complete", "digest"])
+    found = materialized(found.selectExpr(*_FILE, "taken", "uri", "size", "complete AS start"), scratch)
+
+    unfinished = found.where("taken.stop > start")
+    lines = read_spans(unfinished.selectExpr("uri", "size", "start", "start + 1 AS stop").distinct(), systems, unpacked)
+    halves = unfinished.join(lines, ["uri", "start"]).selectExpr(
+        *_FILE,
+        "taken",
+        "left(binary(line), int(taken.stop - start)) AS half_line",
+        "octet_length(line) > taken.stop - start AS has_grown",
+        "is_open",
     )
-    return tasks.expand_rows(candidates, verify, "tp_partition string, file_path string, digest string, family string")
+    finished = found.where("taken.stop = start").select(*_FILE, "taken")
+    return halves.where("xxhash64(half_line) = taken.rest").unionByName(finished, allowMissingColumns=True)
 
 
-def _paired(beginnings: DataFrame, missing: DataFrame) -> DataFrame:
-    """The ``file_id`` that each file continues: equal paths first, then the longer taken text, then in path order.
+def _paired(beginnings: DataFrame, missing: DataFrame, scratch: Folder) -> DataFrame:
+    """The beginnings that count, with their ``file_id``: equal paths first, then longer texts, then in path order.
 
-    Only the files of one family, which all begin with the same known text, can compete for each other.
+    Each remaining file asks for the longest text that it begins with, and the n-th to ask gets the n-th known file with
+    that text. Those that get none ask for their next text, where they may displace others. That repeats only as often
+    as known texts begin with one another.
     """
-
-    def pair(partition: str, present: list[dict], known: list[dict]):
-        holders, chosen = defaultdict(dict), {}
-        for file in present:
-            holders[file["digest"]][file["file_path"]] = None
-        for file in known:
-            if file["file_path"] in holders[file["digest"]]:
-                chosen.setdefault(file["file_path"], file["file_id"])
-        in_place, queues = set(chosen.values()), {digest: iter(paths) for digest, paths in holders.items()}
-        for file in (file for file in known if file["file_id"] not in in_place):
-            if (path := next((path for path in queues[file["digest"]] if path not in chosen), None)) is not None:
-                chosen[path] = file["file_id"]
-        return [(partition, *choice) for choice in chosen.items()]
-
-    family = ["tp_partition", "family"]
-    present = beginnings.groupBy(*family).agg(F.expr("sort_array(collect_list(struct(file_path, digest))) AS present"))
-    known = (
-        missing.withColumn("digest", F.col("taken.digest"))
-        .join(beginnings.select(*family, "digest").distinct(), ["tp_partition", "digest"])
-        .groupBy(*family)
-        .agg(F.expr("sort_array(collect_list(struct(-taken.stop AS order, file_path, file_id, digest))) AS known"))
-    )
-    return tasks.expand_rows(
-        present.join(known, family).drop("family"), pair, "tp_partition string, file_path string, file_id string"
+    longest_first = Window.partitionBy(*_FILE).orderBy(F.desc("taken.stop"))
+    first_in_place = F.row_number().over(longest_first.orderBy(F.desc("taken.stop"), "file_id"))
+    in_place = beginnings.join(missing, [*_FILE, "taken"]).withColumn("choice", first_in_place).where("choice = 1")
+    in_place = materialized(in_place.drop("choice"), scratch)
+    in_text = Window.partitionBy(*_TEXT)
+    free = missing.join(in_place, KNOWN_FILE, "left_anti").select(
+        *_TEXT, "file_id", F.row_number().over(in_text.orderBy("file_path", "file_id")).alias("turn")
     )
+    options = beginnings.join(in_place, _FILE, "left_anti")
+    choices = {"choice": F.row_number().over(longest_first), "next": F.lead("taken").over(longest_first)}
+    while True:
+        asking = options.withColumns(choices).where("choice = 1")
+        asking = asking.withColumn("turn", F.row_number().over(in_text.orderBy("file_path")))
+        answers = materialized(asking.join(free, [*_TEXT, "turn"], "left"), scratch)
+        refused = answers.where("file_id IS NULL")
+        if refused.where("next IS NOT NULL").isEmpty():
+            return in_place.union(answers.where("file_id IS NOT NULL").select(in_place.columns))
+        options = materialized(options.join(refused, [*_FILE, "taken"], "left_anti"), scratch)

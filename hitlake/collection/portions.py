@@ -2,61 +2,50 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hitlake.collection.progress import ALL_TIME, Reading, Run, TimeRange, outgrown_line, readings
-from hitlake.config import Config, Partition
+from hitlake.collection.progress import Run, due_spans, is_due, is_wanted, request_time
+from hitlake.collection.traces import CHANGED, line_facts, progress_records, summed_blocks
+from hitlake.config import Config, Locations, Partition
 from hitlake.functions.text import any_of
 from hitlake.operators.enrich import assess, enrich_provenance
 from hitlake.operators.parse import parse_mixed
-from hitlake.operators.shaping import computed_once
-from hitlake.schema import LOG_COLUMNS
+from hitlake.operators.shaping import computed_once, where_computed
+from hitlake.schema import FOLLOWED, LOG_COLUMNS, TRACE
 from hitlake.session import small_frame
-from hitlake.sources.files import read_spans
-from hitlake.storage.requests import PROGRESS, SMALL_FILE_BYTES, RequestTable, with_kind
-from hitlake.storage.table import load_of
+from hitlake.sources import reading, tasks
+from hitlake.sources.files import file_systems
+from hitlake.storage.folder import Folder
+from hitlake.storage.requests import SMALL_FILE_BYTES, STORED_LINES, RequestTable, with_kind
+from hitlake.storage.scratch import materialized
+from hitlake.storage.table import load_of, partition_values
 
-_READINGS = (
-    "uri string, start bigint, stop bigint, file_path string, is_first boolean, "
-    "wanted array<struct<start: timestamp_ntz, end: timestamp_ntz>>, "
-    "tp_partition string, tp_index string, tp_source_type string, tp_source_name string, format_name string"
-)
-_ORIGINS = "file_path string, tp_partition string, tp_source_location string, content bigint"
+_ORIGIN = ("tp_partition", "tp_index", "tp_source_type", "tp_source_name")
+_ADDED_LAST = ("tp_id", "tp_ingest_timestamp", "tp_run", "tp_source_location")
+_FILES = StructType([TRACE["file"], *(STORED_LINES[name] for name in (*_ORIGIN[1:], "format_name")), *FOLLOWED])
+_HALF_LINE_ORIGINS = "file_path string, tp_partition string, tp_source_location string, content bigint"
+_TRACES = StructType([STORED_LINES[name] for name in ("trace", "tp_timestamp")])
 
 
 @dataclass(frozen=True)
 class Portion:
-    """Files whose rows are written to ``folders``, but hidden until their progress is recorded."""
+    """Files whose rows and progress are written to ``folders``, but hidden until these are published."""
 
     run: Run
     files: Sequence[Row]
-    folders: Sequence[str] = ()
-    filtered_lines: Counter[str] = field(default_factory=Counter)
-    days_left: Sequence[Row] = ()
-
-    def progress(self, spark: SparkSession) -> DataFrame:
-        """The records that say that these files are done."""
-        days = defaultdict(list)
-        for partition, file_path, day in self.days_left:
-            days[partition, file_path].append(day)
-        records = []
-        for file in self.files:
-            key = (file.tp_partition, file.file_path)
-            left = TimeRange.of_days(min(days[key]), max(days[key])) if days[key] else (None, None)
-            found = (file.file_path, file.size, file.modified, file.taken, file.has_rest)
-            records.append((file.tp_partition, file.file_id, self.run.number, *found, *self.run.wanted, *left))
-        return small_frame(spark, records, PROGRESS)
-
-
-def in_portions(examined: DataFrame, max_files: int, max_bytes: int) -> Iterator[list[Row]]:
-    """Fetch examined files a portion at a time. Partitions that share a file come side by side, to share its read."""
+    folders: Sequence[str]
+
+
+def in_portions(followed: DataFrame, max_files: int, max_bytes: int) -> Iterator[list[Row]]:
+    """Fetch followed files a portion at a time. Partitions that share a file come side by side, to share its read."""
     files, size = [], 0
-    for file in examined.hint("rebalance", "uri").sortWithinPartitions("uri").toLocalIterator():
+    for file in followed.hint("rebalance", "uri").sortWithinPartitions("uri").toLocalIterator():
         files.append(file)
         size += file.size
         if len(files) >= max_files or size >= max_bytes:
@@ -66,48 +55,120 @@ def in_portions(examined: DataFrame, max_files: int, max_bytes: int) -> Iterator
         yield files
 
 
-def write_portion(table: RequestTable, config: Config, run: Run, files: Sequence[Row]) -> Portion:
-    """Stage what the run wants of some files: requests, rejected lines and damaged archives."""
-    work = [reading for file in files for reading in readings(file, run)]
-    if not work:
-        return Portion(run, files)
-    partitions, rows = _partitions(run, work), _assessed(table.spark, config, run, work)
-
-    takes_all = all(reading.is_first and reading.wanted == [ALL_TIME] for reading in work)
-    in_range = "exists(wanted, gap -> tp_timestamp >= gap.start AND tp_timestamp < gap.end)"
-    is_due = F.lit(True) if takes_all else computed_once(F.expr(f"IF(reason IS NULL, {in_range}, is_first)"))
-    rows = rows.withColumn("is_due", is_due).where("is_due OR is_first").drop("wanted", "is_first")
-    if not _makes_large_files(work):
-        rows = table.rebalanced(rows)
-    origin = map(F.col, ("tp_partition", "tp_index", "tp_source_type", "tp_source_name"))
-    rows = enrich_provenance(rows, *origin, run=run.number)
-
-    filtering = [partition.name for partition in partitions if partition.row_filter is not None]
-    if takes_all and not filtering:
-        return Portion(run, files, table.stage_lines(rows))
-
-    # What is not stored is observed in the writing stage, where a task that runs twice still counts once.
-    dropped = Observation()
-    rows = rows.withColumn("fails", F.when(F.expr("is_due AND reason IS NULL"), fails_filter(partitions)))
-    counts = F.array(*(F.count_if(F.col("fails") & (F.col("tp_partition") == name)) for name in filtering))
-    day = "least(greatest(tp_date, DATE '0001-01-01'), DATE '9999-12-31')"
-    days_left = F.expr(f"collect_set(IF(is_due, NULL, struct(tp_partition, file_path, {day})))")
-    rows = rows.observe(dropped, counts.cast("array<bigint>").alias("filtered"), days_left.alias("days_left"))
-    folders = table.stage_lines(rows.where("is_due AND fails IS NOT TRUE"))
-    seen = dropped.get
-    return Portion(run, files, folders, Counter(dict(zip(filtering, seen["filtered"], strict=True))), seen["days_left"])
-
-
-def withdraw_outgrown_lines(
+def write_portion(
+    table: RequestTable, config: Config, run: Run, files: Sequence[Row], unpacked: DataFrame | None, scratch: Folder
+) -> Portion:
+    """Stage what the run wants of some files, which are all under the same profile, and their progress.
+
+    The text is read once. Every new line is written with its trace: a request or rejected line beside its columns, and
+    any other as a ``skipped`` row, which is removed once the traces are summed up.
+    """
+    spark, partitions = table.spark, _partitions(run, files)
+    numbered = _numbered(spark, run, files)
+    settings = numbered.select("file", "uri", "size", "file_path", *_ORIGIN, "format_name", "is_ordinary", "unread")
+    readings = settings.where("unread IS NOT NULL").selectExpr("*", "unread AS start", f"{tasks.END} AS stop")
+    due = is_wanted(request_time(), run)
+    if any(file.is_due for file in files):
+        old = due_spans(numbered.where("is_due"), table.blocks(each.name for each in partitions), run)
+        readings = materialized(settings.join(old, "file").unionByName(readings, allowMissingColumns=True), scratch)
+        due = F.when(F.isnull("covered"), due).otherwise(is_due(request_time(), F.col("covered"), run))
+    else:
+        readings = F.broadcast(readings)
+
+    lines = _lines(readings, run, files, config.locations_of(partitions[0].profile), unpacked, scratch)
+    origin = (*map(F.col, _ORIGIN), run.number)
+    rows = _traced(enrich_provenance(_assessed(lines, config, partitions), *origin), due, partitions, run.live)
+    # Row filters have seen the provenance, but what is stored of it is added after the shuffle.
+    rows = enrich_provenance(rows if _makes_large_files(files) else table.rebalanced(rows), *origin)
+    folders = table.stage_lines(rows.withColumn("tp_id", F.expr("IF(kind = 'requests', tp_id, NULL)")))
+
+    traces = table.stored.read(folders, _TRACES).select("trace.*", request_time().alias("time"))
+    blocks = materialized(summed_blocks(traces.where("file IS NOT NULL"), numbered, run), scratch)
+    skipped = {folder for folder in folders if partition_values(folder)["kind"] == "skipped"}
+    table.stored.discard(skipped)
+    recorded = table.stage_progress(*progress_records(numbered, blocks, run))
+    return Portion(run, files, [*sorted(set(folders) - skipped), *recorded])
+
+
+def _partitions(run: Run, files: Sequence[Row]) -> list[Partition]:
+    return [run.partitions[name] for name in sorted({file.tp_partition for file in files})]
+
+
+def _numbered(spark: SparkSession, run: Run, files: Sequence[Row]) -> DataFrame:
+    """The files, each with a number as ``file`` and with the settings of its partition."""
+    settings = {
+        name: (partition.index, partition.source.kind, partition.source.name, partition.format_name)
+        for name, partition in run.partitions.items()
+    }
+    return small_frame(spark, [(n, *settings[file.tp_partition], *file) for n, file in enumerate(files)], _FILES)
+
+
+def _lines(
+    readings: DataFrame,
+    run: Run,
+    files: Sequence[Row],
+    locations: Locations,
+    unpacked: DataFrame | None,
+    scratch: Folder,
+) -> DataFrame:
+    """The raw lines in the span of each reading. Spark's text reader takes the new, finished, ordinary files."""
+    spark, scans = readings.sparkSession, []
+    systems = file_systems(spark, locations)
+    whole = [file for file in files if file.is_ordinary and file.unread == 0 and not run.live]
+    if whole:
+        scans.append(reading.read_whole(spark, {file.uri for file in whole}, locations.options))
+    if len(whole) < len(files):
+        archives = {file.uri: file for file in files if file.uri.endswith(tasks.ARCHIVE_SUFFIXES)}
+        chunks = [unpacked] if any(file.is_unpacked for file in files) else []
+        if packed := [file for file in archives.values() if not file.is_unpacked]:
+            chunks.append(reading.unpack(small_frame(spark, packed, FOLLOWED), systems, scratch))
+        is_whole = F.expr(f"is_ordinary AND start = 0 AND stop = {tasks.END}") & (not run.live)
+        spans = readings.where(~is_whole).select(reading.SPAN).distinct()
+        scans.append(reading.read_spans(spans, systems, reduce(DataFrame.union, chunks) if chunks else None))
+    lines = reduce(DataFrame.unionByName, scans).join(readings, reading.SPAN, "left")
+    return lines.where(f"IF(file IS NULL, {CHANGED}, true)").withColumns(line_facts())
+
+
+def _assessed(lines: DataFrame, config: Config, partitions: Sequence[Partition]) -> DataFrame:
+    cleaned = lines.withColumn("line", computed_once(reading.cleaned_line()))
+    return with_kind(assess(parse_mixed(cleaned, dict.fromkeys(map(config.format_of, partitions)))))
+
+
+def _traced(rows: DataFrame, due: Column, partitions: Sequence[Partition], live: bool) -> DataFrame:
+    """The rows to write, with their ``trace``. A skipped one keeps nothing else but its time and its folder.
+
+    Of lines that an earlier run has taken, only the requests that are due are written, and only filtered ones traced.
+    In a ``live`` run, a new line without an LF is skipped.
+    """
+    is_request, is_new = F.col("kind") == "requests", f"stop = {tasks.END}"
+    waits, is_first_seen = F.expr(f"{is_new} AND is_open") & live, F.expr(f"{is_new} AND NOT line <=> ''")
+    judged = rows.withColumn("is_due", F.when(waits, False).when(is_request, due).otherwise(is_first_seen))
+    judged = judged.withColumn("is_filtered", F.when(is_request & F.col("is_due"), fails_filter(partitions)))
+    if "covered" in rows.columns:
+        judged = where_computed(judged, F.expr(f"is_due OR {is_new}"))
+    judged = judged.withColumns(
+        {"hash": F.expr(f"IF({is_new}, hash, NULL)"), "is_kept": F.expr("is_due AND is_filtered IS NOT TRUE")}
+    )
+    always = (*_ORIGIN, "file_path", "tp_timestamp")
+    others = sorted(set(STORED_LINES.names).intersection(rows.columns) - {"kind", *_ADDED_LAST, *always})
+    return judged.selectExpr(
+        "IF(is_kept, kind, 'skipped') AS kind",
+        f"IF({is_new} AND kind != 'damaged' OR is_filtered, struct({', '.join(TRACE.names)}), NULL) AS trace",
+        *always,
+        *(f"IF(is_kept, {name}, NULL) AS {name}" for name in others),
+    )
+
+
+def withdraw_half_lines(
     table: RequestTable, config: Config, run: Run, files: Sequence[Row], spared: Sequence[str]
 ) -> tuple[list[str], list[str]]:
     """Stage the table's folders without the rows that earlier runs made of these files' half-written last lines.
 
     Returns the new folders and those that they replace, which are none of the ``spared``.
     """
-    work = [Reading(file, outgrown_line(file), [ALL_TIME], is_first=True) for file in files]
-    halves = _assessed(table.spark, config, run, work)
-    paths = {(file.tp_partition, file.file_path): file.past.paths for file in files}
+    lines = _numbered(table.spark, run, files).withColumn("line", F.col("half_line").cast("string"))
+    halves = _assessed(lines, config, _partitions(run, files))
+    paths = {(file.tp_partition, file.file_path): file.paths for file in files}
     added, replaced = [], []
     for kind, columns in (("requests", LOG_COLUMNS.names), ("rejected", ["line"])):
         content = F.xxhash64(*columns).alias("content")
@@ -119,7 +180,7 @@ def withdraw_outgrown_lines(
                 (half.file_path, half.tp_partition, path, half.content) for half in wanted for path in paths[half[:2]]
             ]
             rows = table.located_in(kind, folders).select("*", content)
-            places = _latest_places(rows, small_frame(table.spark, origins, _ORIGINS))
+            places = _latest_places(rows, small_frame(table.spark, origins, _HALF_LINE_ORIGINS))
             loads = {row.place.load for row in places.collect()}
             if holding := [folder for folder in folders if load_of(folder) in loads]:
                 kept = table.located_in(kind, holding).join(F.broadcast(places), "place", "left_anti")
@@ -144,35 +205,8 @@ def fails_filter(partitions: Iterable[Partition]) -> Column:
     )
 
 
-def _makes_large_files(work: Sequence[Reading]) -> bool:
+def _makes_large_files(files: Sequence[Row]) -> bool:
     """A task that reads a split of a large text file sees few dates, and so needs no shuffle to write large files."""
-    spans = [reading.span for reading in work]
-    large = sum(span.size for span in spans if span.is_plain_text and span.size >= SMALL_FILE_BYTES)
-    return large >= 0.9 * sum(span.size for span in spans)
-
-
-def _partitions(run: Run, work: Sequence[Reading]) -> list[Partition]:
-    return [run.partitions[name] for name in sorted({reading.file.tp_partition for reading in work})]
-
-
-def _assessed(spark: SparkSession, config: Config, run: Run, work: Sequence[Reading]) -> DataFrame:
-    formats = dict.fromkeys(map(config.format_of, _partitions(run, work)))
-    return with_kind(assess(parse_mixed(_lines(spark, config, run, work), formats)))
-
-
-def _lines(spark: SparkSession, config: Config, run: Run, work: Sequence[Reading]) -> DataFrame:
-    """The lines of a portion, once for each partition that reads them, with that partition's settings.
-
-    All partitions of a portion have the same profile.
-    """
-    settings, spans = [], {}
-    for file, span, wanted, is_first in work:
-        partition, place = run.partitions[file.tp_partition], (span.uri, span.start, span.stop)
-        origin = (partition.name, partition.index, partition.source.kind, partition.source.name)
-        settings.append((*place, file.file_path, is_first, wanted, *origin, partition.format_name))
-        spans[place] = span
-    lines = read_spans(spark, list(spans.values()), config.locations_of(partition.profile))
-    # The broadcast is bounded by the size of a portion, whatever the number of files.
-    lines = lines.join(F.broadcast(small_frame(spark, settings, _READINGS)), ["uri", "start", "stop"], "left")
-    changed = "raise_error(concat(uri, ' changed while it was collected; collect it as a live file'))"
-    return lines.where(f"IF(file_path IS NULL, {changed}, true)").drop("uri", "start", "stop")
+    plain = [file.size - (file.unread or 0) for file in files if not file.uri.endswith(tasks.ARCHIVE_SUFFIXES)]
+    archived = [file.size for file in files if file.uri.endswith(tasks.ARCHIVE_SUFFIXES)]
+    return sum(size for size in plain if size >= SMALL_FILE_BYTES) >= 0.9 * sum(plain + archived)

@@ -1,25 +1,25 @@
 """What a run still has to read, given what earlier runs have recorded.
 
 Progress has two directions. Files appear and grow, and runs ask for different time ranges. So each record is a
-rectangle: the text before ``stop`` of one file, for the request times in one range. It also notes which days the run
-saw but left, so that later runs reopen only the files that have something for them. Lines are never compared by
-content, because identical lines are real traffic.
+rectangle: the text before ``stop`` of one file, for the request times in one range. Every file, and every block of its
+text, also keeps the least and greatest time in it. A later run thus opens only the files that have something for it,
+and parses only those blocks. Lines are never compared by content, because identical lines are real traffic.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
-from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlake.config import Partition
 from hitlake.functions.times import naive_utc, timestamp
-from hitlake.sources.files import Span
+
+BLOCK_BYTES = 1 << 20
+KNOWN_FILE = ["tp_partition", "file_id"]
 
 
 class TimeRange(NamedTuple):
@@ -40,14 +40,6 @@ class TimeRange(NamedTuple):
         end = None if last == date.max else datetime.combine(last + timedelta(days=1), time())
         return cls.between(datetime.combine(first, time()), end)
 
-    def without(self, others: Iterable[TimeRange]) -> list[TimeRange]:
-        """The parts of this range that none of the others covers."""
-        gaps, start = [], self.start
-        for other in sorted(others):
-            gaps.append(TimeRange(start, min(other.start, self.end)))
-            start = max(start, other.end)
-        return [gap for gap in [*gaps, TimeRange(start, self.end)] if gap.start < gap.end]
-
 
 ALL_TIME = TimeRange()
 
@@ -61,76 +53,73 @@ class Run:
     wanted: TimeRange = ALL_TIME
     live: bool = False
     again: bool = False
-
-
-class Reading(NamedTuple):
-    """A span of a file to read, the request times to take from it, and whether it is read for the first time."""
-
-    file: Row
-    span: Span
-    wanted: list[TimeRange]
-    is_first: bool
+    block_bytes: int = BLOCK_BYTES
 
 
 def known_files(progress: DataFrame) -> DataFrame:
-    """Each file's latest record, and its ``past``.
+    """Each file's latest record, all ``paths`` that it has had, and its ``history``.
 
-    That holds a ``history`` with the furthest record for each time range that runs have asked for, ``left``, the span
-    of the days that they left, and all ``paths`` that the file has had.
+    That says for each time range that runs have asked for, from ``start`` to ``end``, up to which ``stop`` it is done.
     """
+    state = "tp_run, file_path, size, modified, taken, has_rest, first_time, last_time"
     return (
-        progress.groupBy("tp_partition", "file_id", "range_start", "range_end")
-        .agg(
-            F.expr("max(struct(tp_run, file_path, size, modified, taken, has_rest)) AS latest"),
-            F.min("left_start").alias("left_start"),
-            F.max("left_end").alias("left_end"),
-            F.collect_set("file_path").alias("paths"),
-        )
-        .groupBy("tp_partition", "file_id")
+        progress.groupBy(*KNOWN_FILE, F.col("range_start").alias("start"), F.col("range_end").alias("end"))
+        .agg(F.expr(f"max(struct({state})) AS latest"), F.collect_set("file_path").alias("paths"))
+        .groupBy(*KNOWN_FILE)
         .agg(
             F.max("latest").alias("latest"),
-            F.expr("collect_list(struct(latest.taken.stop, latest.taken.complete, range_start, range_end)) AS history"),
-            F.expr("IF(count(left_start) > 0, struct(min(left_start) AS start, max(left_end) AS end), NULL) AS left"),
+            F.expr("collect_list(struct(latest.taken.stop, start, end)) AS history"),
             F.expr("array_distinct(flatten(collect_list(paths))) AS paths"),
         )
-        .selectExpr("tp_partition", "file_id", "latest.*", "struct(history, `left`, paths) AS past")
+        .select(*KNOWN_FILE, "latest.*", "history", "paths")
     )
 
 
-def has_something_for(run: Run) -> Column:
-    """Whether the taken text of a known file may hold requests that the run wants and no earlier one stored."""
+def request_time() -> Column:
+    """``tp_timestamp`` as ranges see it. A zone offset can move it just outside the years that they can name."""
+    first, last = timestamp(datetime.min), timestamp(datetime.max - datetime.resolution)
+    return F.when(F.isnotnull("tp_timestamp"), F.least(F.greatest("tp_timestamp", first), last))
+
+
+def _covered(stop: str, run: Run) -> Column:
+    """The records in ``history`` by which earlier runs have stored some of the wanted times up to ``stop``."""
     start, end = map(timestamp, run.wanted)
+    return F.filter(
+        "history", lambda done: (done.stop >= F.col(stop)) & (done.start < end) & (done.end > start) & (not run.again)
+    )
+
+
+def is_wanted(moment: Column, run: Run) -> Column:
+    return (moment >= timestamp(run.wanted.start)) & (moment < timestamp(run.wanted.end))
 
-    def settles(record: Column) -> Column:
-        return (record.stop == F.col("taken.stop")) & (record.range_start <= start) & (record.range_end >= end)
-
-    left = F.col("past.left")
-    return F.lit(run.again) | (left.start < end) & (left.end > start) & ~F.exists("past.history", settles)
-
-
-def readings(file: Row, run: Run) -> Iterator[Reading]:
-    """What the run has to read of one followed file. A last line that has grown since it was taken counts as new."""
-    if file.damaged:
-        yield Reading(file, Span(file.uri, 0, 0, file.size), [run.wanted], is_first=True)
-        return
-    end, left = file.taken.stop, file.past and file.past.left
-    history = [
-        (end if record.stop == end else record.complete, TimeRange(record.range_start, record.range_end))
-        for record in (file.past.history if file.past else ())
-    ]
-    for start, stop in pairwise(sorted({0, end, *(reach for reach, _ in history)})):
-        covered = [times for reach, times in history if reach >= stop]
-        wanted = [run.wanted]
-        if covered and not run.again:
-            wanted = [
-                gap for gap in run.wanted.without(covered) if left and gap.start < left.end and gap.end > left.start
-            ]
-        if wanted:
-            whole = not run.live and start == 0 and stop == file.size
-            yield Reading(file, Span(file.uri, start, stop, file.size, whole), wanted, is_first=not covered)
-
-
-def outgrown_line(file: Row) -> Span | None:
-    """What an earlier run took for the file's last line, if that has turned out to be only its beginning."""
-    stop, complete = max((record.stop, record.complete) for record in file.past.history) if file.past else (0, 0)
-    return Span(file.uri, complete, stop, file.size) if complete < stop < file.taken.stop else None
+
+def is_due(moment: Column, covered: Column, run: Run) -> Column:
+    """Whether the run wants requests of that time, and none of the ``covered`` ranges holds it."""
+    return is_wanted(moment, run) & ~F.exists(covered, lambda done: (moment >= done.start) & (moment < done.end))
+
+
+def _holds_due_time(covered: Column, run: Run) -> Column:
+    """Whether any time from ``first_time`` to ``last_time`` is due. The earliest would be where some range changes."""
+    changes = F.concat(F.array("first_time", timestamp(run.wanted.start)), covered.end)
+    return F.exists(changes, lambda at: at.between(F.col("first_time"), F.col("last_time")) & is_due(at, covered, run))
+
+
+def has_something_for(run: Run) -> Column:
+    """Whether the taken text of a known file may hold requests that are due."""
+    return _holds_due_time(_covered("taken.stop", run), run)
+
+
+def due_spans(files: DataFrame, blocks: DataFrame, run: Run) -> DataFrame:
+    """Per ``file``, the unbroken runs of blocks that may hold due requests: ``start``, ``stop``, ``covered``.
+
+    If a block's last line has grown since it was taken, that line belongs to the next block.
+    """
+    start, end = map(timestamp, run.wanted)
+    in_range = blocks.where((F.col("first_time") < end) & (F.col("last_time") >= start))
+    own = in_range.join(files.select(*KNOWN_FILE, "file", "taken", "history"), KNOWN_FILE).withColumns(
+        {"covered": _covered("stop", run), "stop": F.expr("IF(stop = taken.stop, stop, complete)")}
+    )
+    due = own.where("start < stop").where(_holds_due_time(F.col("covered"), run))
+    skipped = F.col("stop") - F.sum(F.col("stop") - F.col("start")).over(Window.partitionBy("file").orderBy("start"))
+    unbroken = due.withColumn("skipped", skipped).groupBy("file", "covered", "skipped")
+    return unbroken.agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("skipped")

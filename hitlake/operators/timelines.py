@@ -7,10 +7,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# ``F.sum``, ``F.min`` or ``F.max``, and the column to apply it to.
+# ``F.sum``, ``F.bit_xor``, ``F.min`` or ``F.max``, and the column to apply it to.
 Measure = tuple[Callable[[str], Column], str]
 
-_COMBINE = {F.sum: lambda one, other: F.zeroifnull(one) + F.zeroifnull(other), F.min: F.least, F.max: F.greatest}
+_COMBINE = {
+    F.sum: lambda one, other: F.zeroifnull(one) + F.zeroifnull(other),
+    F.bit_xor: lambda one, other: F.zeroifnull(one).bitwiseXOR(F.zeroifnull(other)),
+    F.min: F.least,
+    F.max: F.greatest,
+}
 
 
 def running_totals(

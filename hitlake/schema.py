@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    BinaryType,
     BooleanType,
     DateType,
     DoubleType,
@@ -22,6 +23,7 @@ INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
 TIME = TimestampNTZType()
+FLAG = BooleanType()
 TEXTS = ArrayType(TEXT)
 
 # What a web server writes in place of a value that it does not have.
@@ -122,21 +124,70 @@ REJECTED_LINES = StructType(
 TAKEN = _described(
     ("stop", LONG, "Bytes taken from the start of the text"),
     ("complete", LONG, "Those of them up to the last LF"),
-    ("digest", TEXT, "Digest of all taken bytes"),
-    ("anchor", TEXT, "Digest of the longest beginning of them whose length is a power of two"),
+    ("head", LONG, "Hash of the first line"),
+    ("digest", LONG, "Digest of all complete lines, each with its position"),
+    ("rest", LONG, "Hash of a last line that was taken without an LF"),
 )
 
-PROGRESS = _described(
+_FILE = (
     ("tp_partition", TEXT, "Partition that read the file"),
     ("file_id", TEXT, "Name that the file keeps when it is moved or compressed"),
+)
+
+PROGRESS = _described(
+    *_FILE,
     ("tp_run", LONG, "Run that made this record"),
     ("file_path", TEXT, "Where that run found the file"),
     ("size", LONG, "Its size then"),
     ("modified", LONG, "Its modification time then, in nanoseconds"),
     ("taken", TAKEN, "How much of its text is taken"),
-    ("has_rest", BooleanType(), "Whether an unfinished last line was left for later"),
+    ("has_rest", FLAG, "Whether an unfinished last line was left for later"),
     ("range_start", TIME, "First request time that the run wanted"),
     ("range_end", TIME, "Request time before which the run stopped"),
-    ("left_start", TIME, "Start of the first day on which newly read requests were out of range"),
-    ("left_end", TIME, "End of the last such day"),
+    ("first_time", TIME, "Least request time in the taken text, wanted or not"),
+    ("last_time", TIME, "Greatest such time"),
+    ("filtered_lines", LONG, "Requests that the run wanted and the partition's filter dropped"),
+)
+
+BLOCKS = _described(
+    *_FILE,
+    ("start", LONG, "Where the block's first line begins in the text"),
+    ("stop", LONG, "Where its last line ends"),
+    ("complete", LONG, "Where its last line with an LF ends"),
+    ("first_time", TIME, "Least request time in the block, wanted or not"),
+    ("last_time", TIME, "Greatest such time"),
+)
+
+# What a collection notes beside each line as it writes it. Its progress is summed up from these, not from the text.
+TRACE = _described(
+    ("file", INT, "Number of the line's file within its portion"),
+    ("piece", LONG, "About where the split or chunk with the line begins"),
+    ("line_no", LONG, "Rises with the lines of that piece"),
+    ("bytes", INT, "Length of the line without its LF"),
+    ("hash", LONG, "Hash of those bytes"),
+    ("is_open", FLAG, "Whether the line has no LF, if the reader can tell"),
+    ("is_filtered", FLAG, "Whether the partition's filter dropped the request"),
+)
+
+_DONE = _described(
+    ("stop", LONG, "Position up to which the text is collected"),
+    ("start", TIME, "First request time for which it is"),
+    ("end", TIME, "Request time before which it is"),
+)
+
+# A listed file as a run sees it. The fields of its last record are null if it continues no known file.
+FOLLOWED = StructType(
+    [
+        *(field for field in PROGRESS if field.name not in ("tp_run", "range_start", "range_end", "filtered_lines")),
+        *_described(
+            ("uri", TEXT, "Where the cluster finds the file"),
+            ("is_ordinary", FLAG, "Whether Spark's text reader can take it"),
+            ("is_unpacked", FLAG, "Whether it is an archive that this run has already unpacked"),
+            ("paths", TEXTS, "All paths that it has had"),
+            ("history", ArrayType(_DONE), "What earlier runs have collected of it"),
+            ("unread", LONG, "Position from which its text is new"),
+            ("is_due", FLAG, "Whether the text before that may hold something for the run"),
+            ("half_line", BinaryType(), "What was once taken for its last line, if that has since grown"),
+        ),
+    ]
 )

@@ -12,7 +12,8 @@ from hitlake.config import DIRECT, Locations, Source
 from hitlake.functions.text import any_of
 from hitlake.functions.times import as_utc
 from hitlake.sources import tasks
-from hitlake.sources.files import block_lines, clean_lines, file_systems, root_folders
+from hitlake.sources.files import file_systems, root_folders
+from hitlake.sources.reading import chunk_lines, clean_lines
 from hitlake.storage.folder import escape_glob
 
 
@@ -24,21 +25,19 @@ def bundle_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(file_path, as_utc(F.col("modificationTime")).alias("modified_at"), "content")
 
 
-def bundled_blocks(files: DataFrame) -> DataFrame:
-    """Replace the ``content`` of each file by one or more ``block``s of its whole lines, unpacked."""
-    kept = files.drop("content").schema
+def bundled_lines(files: DataFrame, rebalance: bool = True) -> DataFrame:
+    """Replace the ``content`` of each file by its lines. With ``rebalance``, many tasks share those of a large one.
+
+    An archive is unpacked once. If it turns out to be damaged, it gives a null ``line`` that voids all its others.
+    """
 
     def unpack(name: str, content: bytes, *values):
-        yield (*values, b"")
-        yield from ((*values, block) for block in tasks.checked_blocks(io.BytesIO(content), name))
+        return ((*values, text) for _, text in tasks.file_chunks(io.BytesIO(content), name))
 
+    kept = files.drop("content").schema
     contents = files.selectExpr("file_path AS _name", "content", *kept.names)
-    return tasks.expand_rows(contents, unpack, f"{kept.toNullable().toDDL()}, block binary")
-
-
-def bundled_lines(files: DataFrame) -> DataFrame:
-    """Replace the ``content`` of each file by its lines. Many tasks share the lines of one large file."""
-    return clean_lines(block_lines(bundled_blocks(files).hint("rebalance")))
+    chunks = tasks.expand_rows(contents, unpack, f"{kept.toNullable().toDDL()}, text binary")
+    return clean_lines(chunk_lines(chunks.hint("rebalance") if rebalance else chunks).select(*kept.names, "line"))
 
 
 def below_folders_of(sources: Iterable[Source], files: DataFrame) -> DataFrame:

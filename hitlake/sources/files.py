@@ -1,4 +1,4 @@
-"""Find log files in folders and buckets, and read their lines.
+"""Find log files in folders and buckets, and scan their lines.
 
 A line ends at LF or at the end of its file, and one CR before that is dropped. Text is UTF-8, with U+FFFD for bad
 bytes. Blank lines are skipped. An archive that cannot be unpacked gives one row with a null ``line`` and nothing else.
@@ -6,55 +6,30 @@ bytes. Blank lines are skipped. An archive that cannot be unpacked gives one row
 
 from __future__ import annotations
 
-import math
-import re
+import os
 from collections import deque
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlake.config import ANY_TEXT, DIRECT, Locations, Partition, Source
-from hitlake.functions.text import any_of, passed
-from hitlake.session import compact_listing, small_frame
-from hitlake.sources import tasks
+from hitlake.functions.text import passed
+from hitlake.session import small_frame
+from hitlake.sources import reading, tasks
 from hitlake.sources.stores import RELEVANT_SETTINGS, FileSystems
 from hitlake.storage.folder import Folder
 from hitlake.storage.scratch import materialized
 
-FILES_PER_TASK = 500
-
-# True of a line that, as it comes from a file, is not blank.
-HAS_TEXT = r"line NOT IN ('', '\r')"
-
-# Locations that Spark's text reader takes literally. It would hide, expand, misread or decompress the others.
-_ORDINARY_LOCATION = re.compile(r"[a-z0-9]+:(//[\w.:@-]+)?(/[\w .=+@,~-]+)*/[A-Za-z0-9][\w .=+@,~-]*", re.ASCII)
-_SPECIAL_SUFFIXES = (".gz", ".gzip", ".zip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd", "._copying_")
-
-
-class Span(NamedTuple):
-    """The text from ``start`` to before ``stop`` of a file; ``whole`` if that is all it will ever hold.
-
-    An empty span stands for a damaged archive.
-    """
-
-    uri: str
-    start: int
-    stop: int
-    file_size: int
-    whole: bool = False
-
-    @property
-    def size(self) -> int:
-        return self.stop - self.start
-
-    @property
-    def is_plain_text(self) -> bool:
-        """Whether Spark's text reader can take it."""
-        is_ordinary = _ORDINARY_LOCATION.fullmatch(self.uri) and not self.uri.lower().endswith(_SPECIAL_SUFFIXES)
-        return self.whole and bool(is_ordinary)
+# The folders, and the paths below them, that Spark's text reader takes literally. It would hide, expand, misread or
+# decompress the others.
+_NAME = r"[\w .=+@,~-]"
+_ORDINARY_FOLDER = rf"\A[a-z0-9]+:(?://[\w.:@-]+)?(?:/{_NAME}+)*/\z"
+_ORDINARY_PATH = (
+    rf"\A(?:(?![_.]){_NAME}++(?<!\._COPYING_)(?:/|\z))++\z"
+    r"(?i)(?<!\.gz|\.gzip|\.zip|\.bz2|\.deflate|\.lz4|\.snappy|\.zst|\.zstd)"
+)
 
 
 def file_systems(spark: SparkSession, locations: Locations = DIRECT) -> FileSystems:
@@ -83,6 +58,9 @@ def root_folders(sources: Iterable[Source]) -> list[str]:
 def list_files(spark: SparkSession, sources: Sequence[Source], locations: Locations) -> DataFrame:
     """``file_path``, ``uri``, ``size`` and ``modified`` of each file that the sources might select, once.
 
+    It comes with the ``root`` that it lies below, and ``is_ordinary`` if Spark's text reader can take it. No file under
+    a profile is: Hadoop shares one client per bucket, and would mix the profile's credentials with the session's.
+
     One task descends each root level by level until it has enough subfolders for all cores to share. Spark's own
     listing leaves out empty files and names that begin with ``_`` or a dot, and needs all paths in one process.
     """
@@ -115,8 +93,9 @@ def list_files(spark: SparkSession, sources: Sequence[Source], locations: Locati
     entries = tasks.expand_rows(small_frame(spark, roots, "root string, uri string"), top_level, schema)
     entries = entries.where(is_relevant).repartition(cores, "uri", "name")
     found = tasks.expand_rows(entries, below, schema)
-    uri = F.concat("uri", "name").alias("uri")
-    return found.select(source_path("name").alias("file_path"), uri, "size", "modified")
+    is_ordinary = found.uri.rlike(_ORDINARY_FOLDER) & found.name.rlike(_ORDINARY_PATH) & (not locations.is_profile)
+    located = {"file_path": source_path("name"), "uri": F.concat("uri", "name"), "is_ordinary": is_ordinary}
+    return found.withColumns(located).drop("name")
 
 
 def selecting_partitions(partitions: Iterable[Partition]) -> Column:
@@ -124,105 +103,33 @@ def selecting_partitions(partitions: Iterable[Partition]) -> Column:
     return passed({each.name: F.rlike("file_path", F.lit(each.source.path_regex())) for each in partitions})
 
 
-def read_spans(spark: SparkSession, spans: Sequence[Span], locations: Locations) -> DataFrame:
-    """The lines of some spans, each with the ``uri``, ``start`` and ``stop`` of its span.
-
-    Finished plain files go through Spark's text reader. For them ``stop`` is the size that it found, which differs
-    from the span's if the file has changed after all. Files under a profile never do: Hadoop shares one client per
-    bucket, and would mix the profile's credentials with the session's.
-    """
-    native = {span for span in spans if span.is_plain_text and not locations.is_profile}
-    other = sorted(set(spans) - native)
-    scans = []
-    if native:
-        with compact_listing(spark):
-            text = spark.read.options(**locations.options).text(sorted(span.uri for span in native), lineSep="\n")
-        scans.append(
-            text.selectExpr(
-                "replace(_metadata.file_path, '%20', ' ') AS uri",
-                "0L AS start",
-                "_metadata.file_size AS stop",
-                "value AS line",
-            )
-        )
-    if other or not native:
-        scans.append(_read_in_tasks(spark, other, locations))
-    return clean_lines(reduce(DataFrame.unionByName, scans))
-
-
-def _read_in_tasks(spark: SparkSession, spans: Sequence[Span], locations: Locations) -> DataFrame:
-    """Stream archives, and read only the wanted bytes of plain files, a long span in several splits."""
-    systems = file_systems(spark, locations)
-
-    def read(uri: str, start: int, stop: int, size: int, split_start: int, split_stop: int):
-        if start == stop:
-            yield uri, start, stop, None
-            return
-        with tasks.as_listed(systems.open(uri), size) as stream:
-            for block in tasks.text_blocks(stream, uri, split_start, split_stop, stop):
-                yield uri, start, stop, block
-
-    rows = [(span.uri, span.start, span.stop, span.file_size) for span in spans]
-    work = _splits(small_frame(spark, rows, "uri string, start bigint, stop bigint, size bigint"))
-    if (size := sum(span.size for span in spans)) > _split_bytes(spark):
-        work = work.repartition(_task_count(spark, len(spans), size))
-    blocks = tasks.expand_rows(work, read, "uri string, start bigint, stop bigint, block binary")
-    # An archive can only be unpacked by one task, but its blocks can be parsed by many.
-    return block_lines(blocks.hint("rebalance"))
-
-
-def _split_bytes(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-
-
-def _task_count(spark: SparkSession, files: int, size: int) -> int:
-    return max(spark.sparkContext.defaultParallelism, math.ceil(size / _split_bytes(spark)), files // FILES_PER_TASK)
-
-
-def _is_archive() -> Column:
-    return any_of(F.col("uri").endswith(suffix) for suffix in tasks.ARCHIVE_SUFFIXES)
-
-
-def _splits(spans: DataFrame) -> DataFrame:
-    """One row per part of a span that a task reads, from ``split_start`` to ``split_stop``. An archive is one part."""
-    step = _split_bytes(spans.sparkSession)
-    last_start = F.when(_is_archive(), F.col("start")).otherwise(F.greatest("start", F.col("stop") - 1))
-    starts = spans.withColumn("split_start", F.explode(F.sequence("start", last_start, F.lit(step))))
-    return starts.withColumn("split_stop", F.least(F.col("split_start") + step, "stop"))
-
-
-def block_lines(blocks: DataFrame) -> DataFrame:
-    """Replace each ``block`` of text by its lines, and a null block by a null line."""
-    lines = F.expr(r"explode_outer(split(make_valid_utf8(CAST(block AS STRING)), '\n'))")
-    return blocks.withColumn("line", lines).drop("block")
-
-
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Skip blank lines, repair the encoding and drop a closing CR."""
-    without_cr = "CAST(substring(CAST(line AS BINARY), 1, octet_length(line) - 1) AS STRING)"
-    cleaned = rf"make_valid_utf8(IF(endswith(line, '\r'), {without_cr}, line))"
-    return lines.where(f"line IS NULL OR {HAS_TEXT}").withColumn("line", F.expr(cleaned))
-
-
 def scan_source(spark: SparkSession, source: Source, locations: Locations = DIRECT) -> DataFrame:
     """``file_path`` and ``line`` for every line of a source's files, plain and archived alike.
 
-    The list of files stays a table, so the plan is the same for ten files as for ten million.
+    Spark's text reader gets the folders of the ordinary files. Archives are unpacked here and now, each just once.
     """
-    systems = file_systems(spark, locations)
-    selected = list_files(spark, [source], locations).where(F.col("file_path").rlike(source.path_regex()))
-    spans = materialized(selected.selectExpr("file_path", "uri", "0L AS start", "size AS stop"))
-    task_count = _task_count(spark, *spans.selectExpr("count(*)", "coalesce(sum(stop), 0)").first())
-
-    def read(file_path: str, uri: str, size: int, split_start: int, split_stop: int):
-        with tasks.as_listed(systems.open(uri), size) as stream:
-            yield from ((file_path, block) for block in tasks.checked_blocks(stream, uri, split_start, split_stop))
-
-    def blocks(which: Column) -> DataFrame:
-        work = _splits(spans.where(which)).drop("start").repartition(task_count)
-        return tasks.expand_rows(work, read, "file_path string, block binary")
-
-    return clean_lines(block_lines(blocks(~_is_archive()).union(blocks(_is_archive()).hint("rebalance"))))
+    systems, is_selected = file_systems(spark, locations), F.col("file_path").rlike(source.path_regex())
+    files = materialized(list_files(spark, [source], locations).where(is_selected))
+    scans = [
+        _ordinary_lines(spark, root, os.path.commonprefix(extremes), locations).where(is_selected)
+        for root, *extremes in files.where("is_ordinary").groupBy("root").agg(F.min("uri"), F.max("uri")).collect()
+    ]
+    if not (archives := files.where(reading.is_archive())).isEmpty():
+        scans.append(reading.chunk_lines(reading.without_damaged(reading.unpack(archives, systems))))
+    if not (others := files.where(~F.col("is_ordinary") & ~reading.is_archive())).isEmpty():
+        spans = others.selectExpr("uri", "size", "0L AS start", "size AS stop", "file_path")
+        scans.append(reading.read_spans(spans, systems))
+    lines = [scan.select("file_path", "line") for scan in scans]
+    return reading.clean_lines(reduce(DataFrame.union, lines, small_frame(spark, [], "file_path string, line string")))
+
+
+def _ordinary_lines(spark: SparkSession, root: str, common_uri: str, locations: Locations) -> DataFrame:
+    """The lines of the ordinary files in the deepest folder of ``common_uri``. No other file is opened."""
+    folder = common_uri[: common_uri.rindex("/") + 1]
+    text = reading.text_reader(spark, locations.options).text(folder, recursiveFileLookup=True)
+    name = F.substr(reading.reader_uri(), F.lit(len(folder_uri(spark, root, locations)) + 1))
+    file_path = F.when(name.rlike(_ORDINARY_PATH), F.concat(F.lit(root), locations.original_name(name)))
+    return text.select(file_path.alias("file_path"), F.col("value").alias("line"))
 
 
 def scan_lines(spark: SparkSession, folder: str, locations: Locations = DIRECT) -> DataFrame:

@@ -8,16 +8,15 @@ from __future__ import annotations
 
 import codecs
 import gzip
-import hashlib
 import io
 import lzma
 import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Callable, Collection, Iterable, Iterator
-from itertools import pairwise
-from typing import BinaryIO, NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, chain, pairwise
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -28,8 +27,13 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ARCHIVE_SUFFIXES = (".gz", ".zip")
-BLOCK_BYTES = 256 << 10
+CHUNK_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
+# A position beyond the end of every text.
+END = 1 << 62
+
+# The position in a file's text at which some whole lines begin, and their bytes.
+Chunk = tuple[int, bytes]
 
 # What the decompressors raise on bad data.
 _BAD_DATA = (
@@ -84,99 +88,68 @@ def portable_path(path: str) -> str:
     return "".join(f"{spelled(folder)},d/" for folder in folders) + spelled(name) + ("" if name.strip(".") else ",f")
 
 
-def _chunks(stream: BinaryIO, length: int = sys.maxsize) -> Iterator[bytes]:
-    while chunk := stream.read(min(BLOCK_BYTES, length)):
-        length -= len(chunk)
-        yield chunk
-
+def _chunks(stream: BinaryIO, position: int = 0, stop: int = END) -> Iterator[Chunk]:
+    """The lines from where the stream stands, which is ``position``, as long as they begin before ``stop``."""
+    while position < stop and (text := stream.read(min(CHUNK_BYTES, stop - position))):
+        if not text.endswith(b"\n"):
+            text += stream.readline()
+        yield position, text
+        position += len(text)
 
-def _text(stream: BinaryIO, name: str) -> Iterator[bytes]:
-    """A file's bytes after unpacking, without a byte order mark. An LF closes each member of a ZIP archive."""
-    stream.seek(0)
-    if name.endswith(".zip"):
-        with zipfile.ZipFile(stream) as archive:
-            for member in archive.infolist():
-                with archive.open(member) as content:
-                    yield from _text(content, "")
-                yield b"\n"
-    else:
-        chunks = _chunks(gzip.GzipFile(fileobj=stream, mode="rb") if name.endswith(".gz") else stream)
-        yield next(chunks, b"").removeprefix(codecs.BOM_UTF8)
-        yield from chunks
 
+def _past_byte_order_mark(stream: BinaryIO) -> BinaryIO:
+    if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+        stream.seek(0)
+    return stream
 
-class Outline(NamedTuple):
-    """The ``size`` of a text, how much of it is ``complete`` lines, and the ``digests`` of some of its beginnings."""
 
-    size: int
-    complete: int
-    digests: dict[int, str]
+def plain_chunks(stream: BinaryIO, start: int = 0, stop: int = END) -> Iterator[Chunk]:
+    """The lines of a plain file that begin from ``start`` to before ``stop`` of its text."""
+    origin = _past_byte_order_mark(stream).tell()
+    if start:
+        stream.seek(origin + start - 1)
+        start += len(stream.readline(stop - start + 1)) - 1
+    return _chunks(stream, start, stop)
 
 
-def outline(stream: BinaryIO, name: str, lengths: Collection[int] = ()) -> Outline | None:
-    """Read a file's whole text, and digest it up to its end, its last LF and each of ``lengths``. None if damaged."""
-    state, size, complete = hashlib.sha256(), 0, 0
-    digests, complete_digest = {}, state.hexdigest()
+def member_runs(stream: BinaryIO, run_bytes: int) -> list[tuple[int, int]]:
+    """Ranges of a ZIP archive's members, by its central directory, that each take about ``run_bytes`` of it."""
     try:
-        for chunk in _text(stream, name):
-            line_end = chunk.rfind(b"\n") + 1
-            wanted = {length - size for length in lengths if size < length <= size + len(chunk)}
-            for start, stop in pairwise(sorted({0, line_end, len(chunk), *wanted})):
-                state.update(chunk[start:stop])
-                if stop in wanted:
-                    digests[size + stop] = state.hexdigest()
-                if stop == line_end:
-                    complete, complete_digest = size + stop, state.hexdigest()
-            size += len(chunk)
+        members = zipfile.ZipFile(stream).infolist()
     except _BAD_DATA:
-        return None
-    return Outline(size, complete, digests | {complete: complete_digest, size: state.hexdigest()})
+        # Whoever unpacks the archive reports that.
+        members = []
+    runs = [position // run_bytes for position in accumulate((each.compress_size for each in members), initial=0)]
+    return list(pairwise([0, *(n for n in range(1, len(members)) if runs[n] > runs[n - 1]), len(members)]))
 
 
-def text_blocks(
-    stream: BinaryIO, name: str, start: int = 0, stop: int = sys.maxsize, end: int = sys.maxsize
-) -> Iterator[bytes]:
-    """In blocks of whole lines, those of a file's text that begin from ``start`` to before ``stop``, up to ``end``.
+def file_chunks(
+    stream: BinaryIO, name: str, members: slice = slice(None), stop: int = END
+) -> Iterator[Chunk | tuple[None, None]]:
+    """The lines of any file that begin before ``stop``, unpacked in one pass. Of a ZIP archive, those of ``members``.
 
-    An archive cannot be split. Its text is given from ``start``, where a line must begin, to ``end``.
+    Damage may show only at the very end. It gives a last chunk of None, which voids all others of the archive.
     """
-    if name.endswith(ARCHIVE_SUFFIXES):
-        return _whole_lines(_sliced(_text(stream, name), start, end))
-    stream.seek(0)
-    mark = len(codecs.BOM_UTF8) * (stream.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8)
-    size = stream.seek(0, io.SEEK_END)
-
-    def line_start(position: int) -> int:
-        return (
-            min(stream.seek(min(mark + position - 1, size)) + len(stream.readline()), mark + end) if position else mark
-        )
-
-    first, last = line_start(start), line_start(stop)
-    stream.seek(first)
-    return _whole_lines(_chunks(stream, last - first))
-
-
-def checked_blocks(stream: BinaryIO, name: str, *span: int) -> Iterable[bytes | None]:
-    """Like ``text_blocks``, but an archive is tried out first. A damaged one gives a single None and no text."""
-    return [None] if name.endswith(ARCHIVE_SUFFIXES) and not outline(stream, name) else text_blocks(stream, name, *span)
-
-
-def _sliced(chunks: Iterable[bytes], start: int, end: int) -> Iterator[bytes]:
-    for chunk in chunks:
-        yield chunk[max(start, 0) : max(end, 0)]
-        start, end = start - len(chunk), end - len(chunk)
+    try:
+        if name.endswith(".zip"):
+            yield from _member_chunks(zipfile.ZipFile(stream), members, stop)
+        else:
+            yield from plain_chunks(gzip.open(stream) if name.endswith(".gz") else stream, stop=stop)
+    except _BAD_DATA:
+        yield None, None
 
 
-def _whole_lines(chunks: Iterable[bytes]) -> Iterator[bytes]:
-    unfinished: list[bytes] = []
-    for chunk in chunks:
-        finished, line_end, rest = chunk.rpartition(b"\n")
-        if line_end:
-            yield b"".join([*unfinished, finished])
-            unfinished = []
-        unfinished.append(rest)
-    if last := b"".join(unfinished):
-        yield last
+def _member_chunks(archive: zipfile.ZipFile, members: slice, stop: int) -> Iterator[Chunk]:
+    """Each member has the place in the text that the directory's sizes give it, and ends with an LF."""
+    positions = list(accumulate((member.file_size + 1 for member in archive.infolist()), initial=0))
+    if positions[-1] > END:
+        raise zipfile.BadZipFile("the members cannot be that large")
+    for member, start in zip(archive.infolist()[members], positions[members], strict=False):
+        if start < stop:
+            with archive.open(member) as content:
+                chunks = _chunks(_past_byte_order_mark(content), start, stop)
+                for position, text in chain([next(chunks, (start, b""))], chunks):
+                    yield position, text if text.endswith(b"\n") else text + b"\n"
 
 
 class ReadFailure(Exception):
@@ -216,6 +189,6 @@ class Head(io.RawIOBase):
         super().close()
 
 
-def as_listed(file: pa.NativeFile, size: int) -> BinaryIO:
+def as_listed(file: pa.NativeFile, size: int, read_ahead: int = io.DEFAULT_BUFFER_SIZE) -> BinaryIO:
     """An open file as a buffered stream that ends at the ``size`` with which it was listed."""
-    return io.BufferedReader(Head(file, size), min(size + 1, BATCH_BYTES))
+    return io.BufferedReader(Head(file, size), min(size + 1, read_ahead))

@@ -1,7 +1,7 @@
 """The request table: one row per HTTP request, stored by partition, index and date.
 
 Rejected lines, damaged archives and collection progress lie beside the requests as other ``kind`` folders of the same
-stored table, so that all four change together.
+stored table, so that all of them change together.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from hitlake.functions.times import day_of, naive_utc
 from hitlake.operators.selection import collect_time_range
-from hitlake.schema import DAMAGED_FILES, LOG_COLUMNS, PROGRESS, REJECTED_LINES, REQUESTS, TEXT
+from hitlake.schema import BLOCKS, DAMAGED_FILES, LOG_COLUMNS, PROGRESS, REJECTED_LINES, REQUESTS, TEXT, TRACE
 from hitlake.session import COMPILABLE_METHODS, small_frame, using_settings
 from hitlake.storage.table import StoredTable, partition_of, partition_values
 
@@ -27,9 +27,16 @@ SMALL_FILE_BYTES = 32 << 20
 _LARGE_FILES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m"}
 
 # The one write that stores a batch of lines has the columns of both outcomes.
-_LINES = StructType(list({field.name: field for field in [*REQUESTS, *REJECTED_LINES]}.values())).add("kind", TEXT)
+_OUTCOMES = {field.name: field for field in [*REQUESTS, *REJECTED_LINES]}
+STORED_LINES = StructType(list(_OUTCOMES.values())).add("kind", TEXT).add("trace", TRACE)
 
-_SCHEMAS = {"requests": REQUESTS, "rejected": REJECTED_LINES, "damaged": DAMAGED_FILES, "progress": PROGRESS}
+_SCHEMAS = {
+    "requests": REQUESTS,
+    "rejected": REJECTED_LINES,
+    "damaged": DAMAGED_FILES,
+    "progress": PROGRESS,
+    "blocks": BLOCKS,
+}
 
 # A partition or index with any other name, the empty one for example, gets a folder named ~ and its hex digits.
 _PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9_.-]*"
@@ -68,6 +75,10 @@ class RequestTable:
         """How far, and for which request times, each file is collected."""
         return self._read("progress", partitions)
 
+    def blocks(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """Which request times each stretch of each file's text holds."""
+        return self._read("blocks", partitions)
+
     def folders(
         self, kind: str, partitions: Iterable[str] | None = None, days: Iterable[date] | None = None
     ) -> list[str]:
@@ -106,10 +117,12 @@ class RequestTable:
         with using_settings(lines.sparkSession, COMPILABLE_METHODS):
             return self.stored.stage(_with_folder_names(_as_declared(dated)), rebalance=False)
 
-    def stage_progress(self, records: DataFrame) -> list[str]:
-        """Write the progress records of one portion as a single file, without publishing."""
-        rows = records.selectExpr("*", "'progress' AS kind", "string(NULL) AS tp_index", "date(NULL) AS tp_date")
-        return self.stored.stage(_with_folder_names(rows).coalesce(1), rebalance=False)
+    def stage_progress(self, progress: DataFrame, blocks: DataFrame) -> list[str]:
+        """Write the progress records of one portion as a single file, and their new blocks, without publishing."""
+        progress = progress.selectExpr(*PROGRESS.names, "'progress' AS kind").coalesce(1)
+        rows = progress.unionByName(blocks.selectExpr(*BLOCKS.names, "'blocks' AS kind"), allowMissingColumns=True)
+        undivided = rows.selectExpr("*", "string(NULL) AS tp_index", "date(NULL) AS tp_date")
+        return self.stored.stage(_with_folder_names(undivided), rebalance=False)
 
     def append(self, log: DataFrame, rebalance: bool = True) -> None:
         """Add requests. ``tp_date`` is derived, and other columns that ``log`` lacks read as null.
@@ -198,7 +211,7 @@ def _date_of(folder: str) -> date:
 def _as_declared(rows: DataFrame) -> DataFrame:
     """Just the table's columns, with their declared types and descriptions."""
     present = set(rows.columns)
-    return rows.to(StructType([field for field in _LINES if field.name in present]))
+    return rows.to(StructType([field for field in STORED_LINES if field.name in present]))
 
 
 def _with_folder_names(rows: DataFrame) -> DataFrame:

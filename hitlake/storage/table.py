@@ -1,35 +1,32 @@
 """Partitioned Parquet whose changes take effect whole or not at all.
 
 Spark's own ``append`` and ``overwrite`` show their files one by one, so a job that stops midway leaves rows doubled or
-missing. Here every write goes to a new ``load=<id>`` folder, and counts only once a small version file lists its
-partition folders::
+missing. Here every write goes to a new ``load=<id>`` folder, and counts only once a small marker lists its partition
+folders, along with those that they replace::
 
     root/load=3f2a.../day=2025-03-07/part-....parquet
-    root/_versions/0000000012.json
+    root/_commits/0000000012.json
 
-A version holds just its own change. Every sixteenth also holds the whole list, and a hint names the last such one, so
-neither opening nor changing a table gets slower with its age. Replaced data stays where it is, so running queries are
-never disturbed. A table takes one writer at a time.
+The current folders are those that some marker adds and none replaces, which Spark finds by an anti-join. Replaced data
+stays where it is, so running queries are never disturbed. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Sequence
-from contextlib import suppress
-from pathlib import PurePosixPath
 from typing import Any
 from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hitlake.session import adaptive_execution, compact_listing, small_frame, using_settings
 from hitlake.storage.folder import Folder, OwnFolder, escape_glob
 
-VERSIONS_PER_SNAPSHOT = 16
-_HINT = "_versions/last_snapshot"
+_MARKERS = "_commits"
+_MARKER = "number bigint, added array<string>, replaced array<string>, notes string"
 
 # Opening a file costs more than writing a few rows, so even a small write should keep all cores busy.
 _PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
@@ -45,27 +42,17 @@ class StoredTable:
         self.partition_by = list(partition_by)
         self._root = Folder(spark, root)
         self._own_loads: dict[str, OwnFolder] = {}
-        self._folders: set[str] = set()
+        self._commits, self._folders = 0, set()
         # What writers have recorded along with their changes, such as the last batch applied.
         self.notes: dict[str, Any] = {}
-        self._version = self._last_snapshot() - 1
-        while self._root.exists(following := _version_file(self._version + 1)):
-            self._apply(json.loads(self._root.read_text(following)))
-
-    def _last_snapshot(self) -> int:
-        """By the hint. Only if that is missing, half-written or outdated are the versions listed."""
-        with suppress(Py4JJavaError, ValueError):
-            hinted = int(self._root.read_text(_HINT)) if self._root.exists(_HINT) else 0
-            if hinted and self._root.exists(_version_file(hinted)):
-                return hinted
-        latest = max((int(PurePosixPath(name).stem) for name in self._root.names("_versions/*.json")), default=0)
-        return max(1, latest - latest % VERSIONS_PER_SNAPSHOT)
-
-    def _apply(self, change: dict[str, Any]) -> None:
-        self._folders.difference_update(change["replaced"])
-        self._folders.update(change["added"])
-        self.notes.update(change["notes"])
-        self._version += 1
+        if self._root.exists(_MARKERS):
+            markers = self._markers()
+            self._commits, notes = markers.select("number", "notes").orderBy(F.desc("number")).first() or (0, "{}")
+            self._folders, self.notes = {row.folder for row in _current(markers).collect()}, json.loads(notes)
+
+    def _markers(self) -> DataFrame:
+        location = escape_glob(f"{self._root.uri}/{_MARKERS}")
+        return self.spark.read.json(location, _MARKER, mode="FAILFAST", pathGlobFilter="*.json")
 
     def folders(self, **wanted: Iterable[object]) -> list[str]:
         """The current partition folders, or those whose partition columns have one of the ``wanted`` values."""
@@ -123,13 +110,10 @@ class StoredTable:
         added, replaced = set(added), set(replaced)
         if not replaced <= self._folders:
             raise ValueError(f"{min(replaced - self._folders)} is to be replaced, but is no part of the table")
-        if is_snapshot := (self._version + 1) % VERSIONS_PER_SNAPSHOT == 0:
-            added, notes = added | (self._folders - replaced), self.notes | notes
-        change = {"added": sorted(added), "replaced": sorted(replaced), "notes": notes}
-        self._root.create_text(_version_file(self._version + 1), json.dumps(change))
-        self._apply(change)
-        if is_snapshot:
-            self._root.write_text(_HINT, str(self._version))
+        number, notes = self._commits + 1, self.notes | notes
+        marker = {"number": number, "added": sorted(added), "replaced": sorted(replaced), "notes": json.dumps(notes)}
+        self._root.create_text(_marker_file(number), json.dumps(marker))
+        self._commits, self._folders, self.notes = number, self._folders - replaced | added, notes
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         self.publish(self.stage(rows), **notes)
@@ -164,23 +148,33 @@ class StoredTable:
         replaced = {folder for folder in self._written("load=*") if load_of(folder) not in dead_loads} - current
         return [f"{self._root.uri}/{name}" for name in sorted(dead_loads | replaced)]
 
-    def old_versions(self) -> list[str]:
-        """Locations of the version files before the last whole list, which that job may remove as well."""
-        needed_from = _version_file(self._last_snapshot())
-        return [f"{self._root.uri}/{name}" for name in self._root.names("_versions/*.json") if name < needed_from]
+    def spent_markers(self) -> list[str]:
+        """Locations of the markers before the first with current data, which that job may remove too, in this order."""
+        first = _current(self._markers()).agg(F.min("number")).first()[0] if self._folders else self._commits
+        names = self._root.names(f"{_MARKERS}/*.json")
+        return [f"{self._root.uri}/{name}" for name in names if name < _marker_file(first)]
+
+    def discard(self, folders: Iterable[str]) -> None:
+        """Remove folders that were staged through this very object and are no part of the table."""
+        for folder in set(folders) - self._folders:
+            self._own_loads[load_of(folder)].remove(partition_of(folder))
 
     def discard_own_unused(self) -> None:
-        """Remove the unused data that was written through this very object. That of earlier runs is never touched."""
-        for name, load in self._own_loads.items():
-            for folder in set(self._written(name)) - self._folders:
-                load.remove(partition_of(folder))
+        """Remove all unused data that was written through this very object. That of earlier runs is never touched."""
+        self.discard(folder for load in self._own_loads for folder in self._written(load))
 
     def _written(self, load: str) -> list[str]:
         return self._root.names("/".join([load, *(f"{column}=*" for column in self.partition_by)]))
 
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number:010d}.json"
+def _marker_file(number: int) -> str:
+    return f"{_MARKERS}/{number:010d}.json"
+
+
+def _current(markers: DataFrame) -> DataFrame:
+    """Each current ``folder``, with the ``number`` of the marker that added it."""
+    replaced = markers.selectExpr("explode(replaced) AS folder")
+    return markers.selectExpr("number", "explode(added) AS folder").join(replaced, "folder", "left_anti")
 
 
 def load_of(folder: str) -> str:

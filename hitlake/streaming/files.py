@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hitlake.formats import COMBINED, LogFormat
 from hitlake.operators.enrich import accepted_rows, assess
 from hitlake.operators.parse import parse_format
-from hitlake.sources.files import clean_lines
+from hitlake.sources.reading import clean_lines
 
 
 def follow_requests(spark: SparkSession, folder: str, log_format: LogFormat = COMBINED, **options: str) -> DataFrame:

@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from hitlake.session import build_session, using_settings
+from hitlake.sources.stores import FileSystems
 from tests.support.awkward import write_awkward_dataset
+from tests.support.reads import LoggingSystems, ReadLog
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +51,15 @@ def large_scale_plans(spark, monkeypatch):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with using_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def reads(tmp_path, monkeypatch) -> ReadLog:
+    """All that tasks read from source files other than through Spark's own readers."""
+
+    def logging_systems(*given, **named) -> LoggingSystems:
+        return LoggingSystems(FileSystems(*given, **named), log.path)
+
+    log = ReadLog(tmp_path / "reads.txt")
+    monkeypatch.setattr("hitlake.sources.files.FileSystems", logging_systems)
+    return log

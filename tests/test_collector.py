@@ -8,13 +8,15 @@ from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import Row
 
 from hitlake import Collector, Config, FormatError, Locations, LogFormat, Partition, RequestTable, Source
+from hitlake.collection import following, portions
 from hitlake.collection.collector import collect_incremental, collect_partitions, recollect
-from hitlake.collection.progress import Run, TimeRange, readings
 from hitlake.config import ConfigError
+from hitlake.session import small_frame, using_settings
+from hitlake.sources.reading import read_whole
 from hitlake.storage import upkeep
+from hitlake.storage.scratch import temporary_folder
 from hitlake.storage.table import load_of
 from tests.support.frames import assert_rows
 
@@ -174,7 +176,7 @@ def test_a_replay_moves_each_accepted_line_once_even_if_it_stops_midway(site, mo
 
 
 def test_a_live_file_is_followed_through_growth_and_rotation(site, monkeypatch):
-    monkeypatch.setattr("hitlake.sources.files._split_bytes", lambda _: 20)
+    monkeypatch.setattr("hitlake.sources.reading._split_bytes", lambda *_: 20)
     site.append("a.log", line(1, "a") + line(1, "halved")[:-4])
     site.collector().collect(live=True)
     site.append("a.log", "ved\n" + line(2, "c"))
@@ -206,47 +208,131 @@ def test_a_new_range_reopens_only_files_with_something_left_in_it(site):
     assert_rows(readings_per_file, [(f"{site.logs}/old.log", 1), (f"{site.logs}/new.log", 2)])
 
 
-def test_any_sequence_of_runs_takes_each_wanted_line_once():
-    rng = random.Random(1)
-    for _ in range(1000):
-        # The file is modelled as one line per byte, with the day of each.
-        days, history, days_left, taken, due, first_read = [], [], [], [], set(), []
-        for _ in range(6):
-            days += rng.choices(range(1, 8), k=rng.randrange(3))
-            wanted = TimeRange(*map(march, sorted(rng.choices(range(1, 9), k=2))))
-            left = TimeRange(march(min(days_left)), march(max(days_left) + 1)) if days_left else None
-            past = Row(history=history, left=left)
-            file = Row(uri="a.log", size=len(days), damaged=False, taken=Row(stop=len(days)), past=past)
-            for _, span, gaps, is_first in readings(file, Run(1, {}, wanted)):
-                read = range(span.start, span.stop)
-                kept = [at for at in read if any(gap.start <= march(days[at]) < gap.end for gap in gaps)]
-                taken += kept
-                if is_first:
-                    first_read += read
-                    days_left += [days[at] for at in read if at not in kept]
-            due |= {at for at, day in enumerate(days) if wanted.start <= march(day) < wanted.end}
-            history = [
-                *history,
-                Row(stop=len(days), complete=len(days), range_start=wanted.start, range_end=wanted.end),
-            ]
-            assert sorted(taken) == sorted(due)
-            assert first_read == list(range(len(days)))
+def test_any_sequence_of_runs_takes_each_wanted_line_once(site):
+    rng, written, first_runs = random.Random(1), [], {}
+    for run in range(1, 6):
+        for name in (f"{number}.{suffix}" for number in range(60) for suffix in ("log", "gz")):
+            for day in rng.choices(range(1, 8), k=rng.randrange(3)):
+                with (gzip.open if name.endswith("gz") else open)(site.logs / name, "at") as file:
+                    file.write(line(day, str(len(written))))
+                written.append(day)
+        first, last = sorted(rng.sample(range(1, 9), 2))
+        site.collector(block_bytes=50).collect(start=march(first), end=march(last), live=run % 2 == 0)
+        first_runs = {number: run for number, day in enumerate(written) if first <= day < last} | first_runs
+    assert len(set(first_runs.values())) == 5
+    assert site.stored() == sorted(f"{number}@{run}" for number, run in first_runs.items())
+
+
+def hourly_lines(days: range, per_hour: int) -> str:
+    hours = (f"2025-03-{day:02d}T{hour:02d}:30:00Z 200 {'x' * 74}\n" for day in days for hour in range(24))
+    return "".join(text * per_hour for text in hours)
+
+
+def test_a_first_run_reads_each_byte_once_and_a_later_one_digests_a_split_per_task(spark, site, reads):
+    def read_by_hadoop() -> int:
+        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    text, split = "\ufeff" + line(1, "x" * 9974) * 1600 + line(2, "open").strip(), 1 << 20
+    site.append("a.log", text)
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": split}):
+        before = read_by_hadoop()
+        site.collector().collect()
+        assert len(text) < read_by_hadoop() - before < 1.3 * len(text)
+        assert not reads.by_task("a.log")
+
+        site.append("a.log", "ed\n" + line(3, "further"))
+        os.rename(site.logs / "a.log", site.logs / "b.log")
+        site.append("a.log", "junk" * 250_000 + "\n" + line(4, "x" * 9974) * 400)
+        site.collector().collect()
+    assert reads.by_task("b.log").total() < 1.1 * len(text)
+    assert max(reads.by_task("b.log").values()) < 1.1 * split
+    assert reads.by_task("a.log").total() < 1.1 * split
+    added = site.table.requests().selectExpr("left(host, 7) AS host", "tp_run").groupBy("host", "tp_run").count()
+    assert_rows(added, [("xxxxxxx", 1, 1600), ("opened", 2, 1), ("further", 2, 1), ("xxxxxxx", 2, 400)])
+
+
+@pytest.fixture
+def parsed_lines(monkeypatch) -> list[int]:
+    """How many lines each portion has parsed."""
+    counts, parse = [], portions.parse_mixed
+    monkeypatch.setattr(portions, "parse_mixed", lambda lines, by: counts.append(lines.count()) or parse(lines, by))
+    return counts
+
+
+def test_widening_a_range_by_an_hour_parses_only_the_blocks_that_overlap_it(site, reads, parsed_lines, tmp_path):
+    text = hourly_lines(range(1, 3), per_hour=200)
+    site.append("a.log", text)
+    (site.logs / "b.gz").write_bytes(gzip.compress(text.encode()))
+    for hour in (5, 6, 6):
+        site.collector(block_bytes=5000).collect(start=march(2), end=march(2) + timedelta(hours=hour))
+    assert parsed_lines == [2 * 48 * 200, 2 * 200]
+    assert reads.by_task("a.log").total() < len(text) / 4
+    assert site.table.requests().count() == 2 * 6 * 200
+    assert not list(tmp_path.rglob("kind=skipped/**/*.parquet"))
+
+
+def test_recollecting_a_day_opens_only_the_files_that_hold_it_or_have_changed(site, reads, parsed_lines):
+    for day in (1, 2, 3):
+        site.append(f"{day}.log", hourly_lines(range(day, day + 1), per_hour=1))
+    site.collector().collect()
+    times = site.table.progress().selectExpr("day(first_time)", "hour(first_time)", "hour(last_time)")
+    assert_rows(times, [(day, 0, 23) for day in (1, 2, 3)])
+    site.append("3.log", line(2, "late"))
+    site.collector().recollect("web", date(2025, 3, 2), date(2025, 3, 2))
+    assert not reads.by_task("1.log")
+    assert parsed_lines == [72, 25]
+    days = site.table.requests().selectExpr("day(tp_date) AS day", "tp_run").groupBy("day", "tp_run").count()
+    assert_rows(days, [(1, 1, 24), (2, 2, 25), (3, 1, 24)])
+
+
+def test_files_that_begin_with_one_another_are_paired_like_one_at_a_time(spark):
+    def texts() -> list[str]:
+        return [f"family {number // 8}:" + "".join(rng.choices("ab", k=rng.randrange(3))) for number in range(320)]
+
+    rng = random.Random(2)
+    present = {f"{number:03d}": text for number, text in enumerate(texts())}
+    known = [(f"{n + rng.randrange(9):03d}", f"k{n:03d}", text) for n, text in enumerate(texts())]
+    options = [(p != q, -len(t), p, q, k) for q, k, t in known for p, text in present.items() if text.startswith(t)]
+    expected = {}
+    for _, _, path, _, file_id in sorted(options):
+        if file_id not in expected.values():
+            expected.setdefault(path, file_id)
+
+    schema = "tp_partition string, file_path string, taken struct<stop: long, text: string>"
+    beginnings = {("web", p, (len(t), t)) for *_, t in known for p, text in present.items() if text.startswith(t)}
+    missing = small_frame(spark, [("web", q, (len(t), t), k) for q, k, t in known], f"{schema}, file_id string")
+    with temporary_folder(spark, "test") as folder:
+        pairs = following._paired(small_frame(spark, sorted(beginnings), schema), missing, folder)
+        assert_rows(pairs.select("file_path", "file_id"), expected.items())
+
+
+def test_a_file_without_any_line_end_is_followed_into_an_archive_and_while_it_grows(site):
+    site.append("packed.log", line(1, "packed").strip())
+    site.append("growing.log", line(1, "gr").strip())
+    site.collector().collect()
+    (site.logs / "packed.gz").write_bytes(gzip.compress((site.logs / "packed.log").read_bytes()))
+    (site.logs / "packed.log").write_text("")
+    site.append("growing.log", "own")
+    site.collector().collect(live=True)
+    assert site.stored() == ["gr@1", "packed@1"]
+    site.collector().collect()
+    assert site.stored() == ["grown@3", "packed@1"]
 
 
 def test_a_stop_between_writing_and_recording_shows_nothing_and_loses_nothing(site):
     for name in "abc":
         site.append(f"{name}.log", line(1, name) * 2 + f"junk{name}\n")
     stopped = site.collector(portion_files=1)
-    portions = stopped.write_portions(stopped.begin())
-    stopped.record([next(portions)])
-    abandoned = next(portions)
-    portions.close()
+    written = stopped.write_portions(stopped.begin())
+    stopped.record([next(written)])
+    abandoned = next(written)
+    written.close()
     assert (len(site.stored()), len(site.rejected())) == (2, 1)
 
     site.collector().collect()
     assert [entry[0] for entry in site.stored()] == list("aabbcc")
     assert site.rejected() == ["junka", "junkb", "junkc"]
-    assert site.table.stored.unused_folders() == [f"file:{site.root}/{load_of(abandoned.folders[0])}"]
+    assert site.table.stored.unused_folders() == sorted({f"file:{site.root}/{load_of(f)}" for f in abandoned.folders})
 
 
 def test_an_archive_that_was_still_being_uploaded_is_taken_when_whole(site):
@@ -296,17 +382,17 @@ def test_compaction_keeps_rows_rejects_and_progress(site):
         site.collector().collect()
     site.table.compact()
     site.collector().collect()
-    assert len(site.table.stored.folders()) == 3
+    assert [len(site.table.folders(kind)) for kind in ("requests", "rejected", "progress", "blocks")] == [1] * 4
     assert (site.stored(), site.rejected()) == (["a@1", "b@2"], ["junk", "junk"])
 
 
 def test_a_file_that_grows_under_a_run_for_finished_files_stops_it(site, monkeypatch):
-    def grow_and_read(file, *arguments):
+    def grow_and_read(*arguments):
         site.append("a.log", line(1, "b"))
-        return readings(file, *arguments)
+        return read_whole(*arguments)
 
     site.append("a.log", line(1, "a"))
-    monkeypatch.setattr("hitlake.collection.portions.readings", grow_and_read)
+    monkeypatch.setattr("hitlake.sources.reading.read_whole", grow_and_read)
     with pytest.raises(Exception, match="changed while it was collected"):
         site.collector().collect()
     assert site.stored() == []

@@ -6,7 +6,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from hitlake.config import DIRECT
 from hitlake.operators import joins, sketches, watchlist
 from hitlake.operators.enrich import accepted_rows, assess
 from hitlake.operators.parse import parse_combined
@@ -14,7 +13,7 @@ from hitlake.plans import health, security, traffic
 from hitlake.reports import REPORTS
 from hitlake.session import using_settings
 from hitlake.sources.dataset import read_log, read_table
-from hitlake.sources.files import Span, read_spans
+from hitlake.sources.reading import clean_lines, read_whole
 from hitlake.storage.scratch import materialized
 from tests.support.frames import assert_rows, log_of, plan_of, request
 
@@ -82,7 +81,7 @@ def test_rows_that_tie_in_a_sort_are_shared_among_tasks(spark, name):
 
 def test_plain_files_are_parsed_in_the_jvm_with_one_match_per_line_and_no_shuffle(spark, tmp_path):
     (tmp_path / "a.log").write_text("a made-up line\n")
-    lines = read_spans(spark, [Span(f"file:{tmp_path}/a.log", 0, 15, 15, whole=True)], DIRECT)
+    lines = clean_lines(read_whole(spark, [f"file:{tmp_path}/a.log"], {}))
     requests = accepted_rows(assess(parse_combined(lines)))
     plan = plan_of(requests.where("status >= 400 AND request_method = 'GET'"))
     assert plan.count("regexp_replace(") == 1

@@ -3,6 +3,7 @@
 import codecs
 import gzip
 import io
+import random
 import re
 import zipfile
 from itertools import pairwise, product
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from hitlake.config import ConfigError, Locations, Source
 from hitlake.plans import scans
 from hitlake.session import small_frame, using_settings
-from hitlake.sources import bundles, files, tasks
+from hitlake.sources import bundles, files, reading, tasks
 from hitlake.sources.stores import CredentialError
 from tests.support.awkward import zipped
 from tests.support.brute_force import Dataset, file_lines, selects
@@ -36,6 +37,10 @@ def test_plain_gzip_and_zip_copies_give_the_same_lines(spark, tmp_path):
     contents = {
         "a.log": TEXT,
         "_odd [name].log": TEXT,
+        "with space/.hidden/a.log": TEXT,
+        "with space/day=1/a b+c.log": TEXT,
+        "at 10:30 é%20.log": TEXT,
+        "not packed.BZ2": TEXT,
         "deep/er/a.gz": gzip.compress(TEXT[:12]) + gzip.compress(TEXT[12:]),
         "a.zip": zipped({"first": TEXT[:6], "folder/": b"", "folder/second.txt": TEXT[9:]}),
     }
@@ -57,7 +62,8 @@ def test_the_plan_of_a_scan_does_not_grow_with_the_number_of_files(spark, tmp_pa
     put(tmp_path, {f"{count}/logs/2025/{n % 12}/{n % 31}/{n}.log": b"a" for count in (1, 3000) for n in range(count)})
     few, many = (files.scan_lines(spark, f"{tmp_path}/{count}") for count in (1, 3000))
     assert plan_of(few).count("\n") == plan_of(many).count("\n")
-    assert not re.search("Broadcast|LocalTableScan", plan_of(many))
+    assert "FileScan text" in plan_of(many)
+    assert not re.search("Broadcast|LocalTableScan|Python|InArrow|Exchange", plan_of(many))
     assert many.distinct().count() == many.count() == 3000
 
 
@@ -75,8 +81,8 @@ def test_no_flipped_bit_crashes_the_unpacking_or_lets_wrong_text_through(method)
     name, content = ("a.gz", gzip.compress(text)) if method == "gzip" else ("a.zip", zipped({"a": text}, method))
     for position, bit in product(range(len(content)), (0x01, 0x80)):
         flipped = content[:position] + bytes([content[position] ^ bit]) + content[position + 1 :]
-        blocks = tasks.checked_blocks(tasks.as_listed(pa.BufferReader(flipped), len(flipped)), name)
-        assert [block for block in blocks if block != b""] in ([None], [text[:-1]])
+        chunks = list(tasks.file_chunks(tasks.as_listed(pa.BufferReader(flipped), len(flipped)), name))
+        assert chunks == [(0, text)] or chunks[-1] == (None, None)
 
 
 @pytest.mark.parametrize("name", ["a.gz", "a.zip"])
@@ -86,7 +92,7 @@ def test_a_failing_store_is_not_mistaken_for_a_damaged_archive(name):
             raise OSError("connection reset")
 
     with pytest.raises(tasks.ReadFailure, match="connection reset"):
-        list(tasks.checked_blocks(tasks.as_listed(Unreachable(), 100), name))
+        list(tasks.file_chunks(tasks.as_listed(Unreachable(), 100), name))
 
 
 def test_selection_by_folder_and_name(spark, tmp_path):
@@ -149,14 +155,46 @@ def test_credentials_that_tasks_cannot_honour_are_refused(spark, uri, key):
 @given(st.lists(st.sampled_from([b"a", b"bcd", b"\n", b"\r\n"])).map(b"".join), st.sets(st.integers(1, 40)))
 def test_splits_share_out_every_line_once(content, cuts):
     bounds = [0, *sorted(cut for cut in cuts if cut < len(content)), len(content)]
-    blocks = [block for span in pairwise(bounds) for block in tasks.text_blocks(io.BytesIO(content), "a.log", *span)]
-    assert file_lines("a.log", b"\n".join(blocks)) == file_lines("a.log", content)
-
-
-def test_a_line_longer_than_a_block_stays_whole():
-    content = b"a\n" + b"b" * (3 * tasks.BLOCK_BYTES) + b"\nc"
-    assert b"\n".join(tasks.text_blocks(io.BytesIO(content), "a.log", 0, len(content))) == content
-    assert tasks.outline(io.BytesIO(content[:-2]), "a.log").complete == 2
+    marked = codecs.BOM_UTF8 * (len(cuts) % 2) + content
+    chunks = [chunk for span in pairwise(bounds) for chunk in tasks.plain_chunks(io.BytesIO(marked), *span)]
+    assert b"".join(text for _, text in chunks) == content
+    assert all(content.startswith(text, at) and content[:at][-1:] in b"\n" for at, text in chunks)
+
+
+def test_a_line_longer_than_a_chunk_stays_whole():
+    content = b"a\n" + b"b" * (3 * tasks.CHUNK_BYTES) + b"\nc"
+    assert list(tasks.plain_chunks(io.BytesIO(content))) == [(0, content[:-1]), (len(content) - 1, b"c")]
+
+
+def test_each_archive_is_read_once_a_zip_by_many_tasks_and_one_bad_member_voids_it(spark, tmp_path, reads):
+    rng = random.Random(1)
+    members = {f"{n}.log": "\n".join(rng.randbytes(50).hex() for _ in range(2000)).encode() for n in range(32)}
+    sound = zipped(members)
+    contents = {"a.zip": sound, "a.gz": gzip.compress(b"\n".join(members.values()), 1)}
+    put(tmp_path / "logs", {**contents, "bad.zip": sound[:1_000_000] + b"flipped" + sound[1_000_007:]})
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": len(sound) // 10}):
+        lines = files.scan_lines(spark, f"{tmp_path}/logs").groupBy(F.substring_index("file_path", "/", -1))
+    counts = [("a.zip", 64_000, 64_000), ("a.gz", 64_000, 64_000), ("bad.zip", 1, 0)]
+    assert_rows(lines.agg(F.count("*"), F.count_distinct("line")), counts)
+    assert len(reads.by_task("a.zip")) >= 10
+    assert all(reads.by_task(name).total() < 1.5 * len(content) for name, content in contents.items())
+
+
+def test_spans_of_an_archive_have_the_lines_that_they_have_in_the_plain_file(spark, tmp_path):
+    text = b"".join(b"%d \xff%s\n" % (n, b"x" * (n % 200)) for n in range(30_000)) + b"open"
+    put(tmp_path, {"a.log": text, "a.gz": gzip.compress(text, 1)})
+    starts = [0, *(text.index(b"\n", at) + 1 for at in (500, tasks.CHUNK_BYTES - 900, len(text) - 300))]
+    bounds = F.lit([[start, start + length] for start in starts for length in (1, 1000)]).cast("array<array<long>>")
+    listed, systems = files.list_files(spark, [Source.folders([tmp_path])], Locations()), files.file_systems(spark)
+    spans = listed.select("uri", "size", F.explode(bounds)).selectExpr("uri", "size", "col[0] start", "col[1] stop")
+    found = reading.read_spans(spans, systems, reading.unpack(listed.where(reading.is_archive()), systems))
+    expected = [
+        (start, start + length, line[0].removesuffix(b"\n"), line[0] == b"open")
+        for start, length in product(starts, (1, 1000))
+        for line in re.finditer(rb".+\n?", text[start : start + 2000])
+        if line.start() < length
+    ]
+    assert_rows(found.selectExpr("start", "stop", "binary(line)", "is_open"), expected * 2)
 
 
 def test_bundling_and_restoring_keep_paths_and_contents(spark, tmp_path):
