@@ -8,10 +8,14 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitlake.collection.collector import Collector
+from hitlake.collection.search import search_raw_logs
 from hitlake.config import Config, ConfigError
-from hitlake.formats import FormatError
+from hitlake.formats import FormatError, LogFormat
+from hitlake.functions.measures import request_count
+from hitlake.operators.render import check_layout_round_trip
 from hitlake.reports import REPORTS
 from hitlake.session import build_session
 from hitlake.sources.stores import CredentialError
@@ -65,9 +69,20 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
     config = Config.from_toml(options.config)
     partition = config.partition(options.partition)
-    upkeep.replay_rejected(
-        RequestTable(spark, options.table), config.format_of(partition), partition.name, partition.row_filter
-    )
+    upkeep.replay_rejected(RequestTable(spark, options.table), config.format_of(partition), partition)
+
+
+def _try_layout(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    requests = RequestTable(spark, options.table).between(options.start, options.end)
+    outcomes = check_layout_round_trip(requests, [LogFormat(layout, layout) for layout in set(options.layouts)])
+    return outcomes.groupBy("layout", "outcome").agg(request_count(), F.min("tp_id").alias("example_id"))
+
+
+def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    config = Config.from_toml(options.config)
+    partition = config.partition(options.partition)
+    locations = config.locations_of(partition.profile)
+    return search_raw_logs(spark, partition.source, dict(options.rule), config.formats, locations).hits
 
 
 def _retain(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -79,7 +94,7 @@ def _retain(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     stored = RequestTable(spark, options.table).stored
-    for location in [*stored.unused_folders(), *stored.old_versions()]:
+    for location in [*stored.unused_folders(), *stored.spent_markers()]:
         print(location)
 
 
@@ -89,6 +104,7 @@ _VIEWS = {
     "rejected": RequestTable.rejected_lines,
     "damaged": RequestTable.damaged_files,
     "progress": RequestTable.progress,
+    "blocks": RequestTable.blocks,
     "files": RequestTable.file_counts,
 }
 
@@ -108,36 +124,44 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run, summary: str, *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=summary, description=summary, parents=[table, *groups])
+        added = commands.add_parser(name, help=summary, description=summary, parents=groups)
         added.set_defaults(run=run)
         return added
 
-    collect = command("collect", _collect, "add what is new in the sources", source, period, output)
+    collect = command("collect", _collect, "add what is new in the sources", table, source, period, output)
     collect.add_argument("partition", nargs="?", help="collect only this partition")
 
-    recollect = command("recollect", _recollect, "replace some days of one partition", source)
+    recollect = command("recollect", _recollect, "replace some days of one partition", table, source)
     recollect.add_argument("partition")
     recollect.add_argument("first_day", type=date.fromisoformat)
     recollect.add_argument("last_day", type=date.fromisoformat)
 
-    query = command("query", _query, "run Spark SQL on the table", period, output)
+    query = command("query", _query, "run Spark SQL on the table", table, period, output)
     query.add_argument("sql")
     query.add_argument("--name", default=TABLE_NAME, help="what the query calls the table")
 
-    report = command("report", _report, "run a ready-made report or detection", period, output)
+    report = command("report", _report, "run a ready-made report or detection", table, period, output)
     report.add_argument("report", choices=sorted(REPORTS), metavar="report", help=", ".join(sorted(REPORTS)))
 
-    inspect = command("inspect", _inspect, "show the table's columns or bookkeeping", output)
+    inspect = command("inspect", _inspect, "show the table's columns or bookkeeping", table, output)
     inspect.add_argument("view", nargs="?", default="columns", choices=list(_VIEWS))
 
-    replay = command("replay", _replay, "parse a partition's rejected lines again by its present format")
+    replay = command("replay", _replay, "parse a partition's rejected lines again by its present format", table)
     replay.add_argument("partition")
     replay.add_argument("--config", required=True, help="TOML file with the partitions and formats")
 
-    retain = command("retain", _retain, "drop or anonymize old requests, and list the folders that are to be removed")
+    retain = command("retain", _retain, "drop or anonymize old requests, and list the folders to remove", table)
     retain.add_argument("delete_before", type=date.fromisoformat)
     retain.add_argument("anonymize_before", type=date.fromisoformat)
 
-    command("compact", _compact, "merge small files")
-    command("unused", _unused, "list the folders and version files that the table no longer reads")
+    trial = command("try-layout", _try_layout, "count the requests that layouts would lose", table, period, output)
+    trial.add_argument("layouts", nargs="+", metavar="layout")
+
+    search = command("search", _search, "find raw lines of a partition by regular expressions", output)
+    search.add_argument("partition")
+    search.add_argument("--config", required=True, help="TOML file with the partitions and formats")
+    search.add_argument("--rule", required=True, action="append", nargs=2, metavar=("NAME", "EXPRESSION"))
+
+    command("compact", _compact, "merge small files", table)
+    command("unused", _unused, "list the folders and commit markers that the table no longer reads", table)
     return parser

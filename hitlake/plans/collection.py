@@ -16,7 +16,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlake.collection import audits
+from hitlake.collection import audits, search
 from hitlake.collection.collector import Collector
 from hitlake.config import Config, Partition, Source, partitions_from_table
 from hitlake.formats import COMBINED, LogFormat
@@ -66,6 +66,13 @@ ESCAPED = LogFormat(
     kind="regex",
 )
 
+# What analysts look for in raw lines.
+HUNTING_RULES = {
+    "injection": r"(?i)^(?:.|\n)*?(?P<evidence>union(?:(?:\+|%20| )+|all)+select)",
+    "scanner": r'(?i)^(?:.|\n)* "(?:\\.|[^"])*?(?P<evidence>(?:sqlmap|nikto)/[0-9.]+)',
+    "traversal": r"(?i)^(?:[^ ]+ ?)*(?P<evidence>(?:\.|%2e){2}(?:/|%2f)[^ ]*)",
+}
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -321,5 +328,17 @@ def collection_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_format_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a switch from the combined to the ``proxy`` or the ``ESCAPED`` format would do to the latest live files."""
     current, proxy = read_named_formats(spark, data_dir, COMBINED.name, "proxy")
-    files = read_live_files(spark, data_dir, max(read_live_runs(spark, data_dir), default=None))
-    return audits.preview_format_change(files, current, [proxy, ESCAPED])
+    return audits.preview_format_change(_latest_live_files(spark, data_dir), current, [proxy, ESCAPED])
+
+
+def search_raw_logs(spark: SparkSession, data_dir: str, rules: Mapping[str, str] = HUNTING_RULES) -> DataFrame:
+    """The lines of all waiting and live files that match each rule, and whether any format can read them."""
+    waiting = read_table(spark, data_dir, "log_files").select("file_path", "content")
+    everything, formats = Source("file", ("/", "s3://")), read_formats(spark, data_dir)
+    with temporary_folder(spark, "landing") as folder:
+        restore_files(waiting.union(_latest_live_files(spark, data_dir)), folder.uri)
+        return search.search_raw_logs(spark, everything, rules, formats, restored_locations(folder.uri)).hits
+
+
+def _latest_live_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_live_files(spark, data_dir, max(read_live_runs(spark, data_dir), default=None))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, timedelta
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitlake.config import Partition
 from hitlake.formats import LogFormat
 from hitlake.operators.enrich import assess, enrich_provenance
 from hitlake.operators.parse import parse_format
@@ -27,6 +29,8 @@ CLIENT_IDENTIFIERS = (
 )
 WITH_QUERIES = ("request_uri", "http_referer")
 
+logger = logging.getLogger(__name__)
+
 
 def anonymized(requests: DataFrame) -> DataFrame:
     """Stored requests without their client identifiers and query strings."""
@@ -61,18 +65,18 @@ def apply_retention(
         clean.update(map(load_of, added))
         table.stored.publish(added, folders, anonymous_loads=sorted(clean))
     table.stored.discard_own_unused()
-    return table.stored.unused_folders()
+    if left := table.stored.unused_folders():
+        logger.warning("%d folders of earlier runs still hold removed values; remove the returned locations", len(left))
+    return left
 
 
-def replay_rejected(
-    table: RequestTable, log_format: LogFormat, partition: str | None = None, row_filter: str | None = None
-) -> None:
-    """Move the rejected lines that ``log_format`` accepts, of all partitions or of one, among the requests.
+def replay_rejected(table: RequestTable, log_format: LogFormat, partition: Partition | None = None) -> None:
+    """Move the rejected lines that ``log_format`` accepts, of the whole table or of one partition, among the requests.
 
     No source is read, and the lines leave the quarantine in the same step in which they appear under their dates. Each
-    keeps its origin, and gets ``first_reason``. With a ``row_filter``, the accepted lines that fail it are dropped.
+    keeps its origin, and gets ``first_reason``. The accepted lines that fail the given partition's filter are dropped.
     """
-    folders = table.folders("rejected", None if partition is None else [partition])
+    folders, row_filter = table.folders("rejected", partition and [partition.name]), partition and partition.row_filter
     lines = table.rows_in("rejected", folders).select("line", F.struct("*").alias("stored"))
     assessed = assess(parse_format(lines, log_format))
     accepted = where_computed(assessed, F.isnull("reason"))

@@ -52,10 +52,14 @@ def test_collect_query_report_and_inspect(spark, tmp_path, capsys):
     assert "not a request" in run("inspect", "rejected")
     assert "gzip_ratio" in run("inspect")
 
+    assert "|misread|" in run("try-layout", "$time_iso8601|$status|$request_uri")
+    main(["search", "web", *config, "--rule", "odd", "(?i)NOT (?P<evidence>.)"])
+    assert "|not a request|odd |a       |false" in capsys.readouterr().out
+
     run("recollect", "api_errors", "2025-03-02", "2025-03-09", *config)
     unused = run("unused")
     assert "tp_date=2025-03-02" in unused
-    assert "_versions" not in unused
+    assert "0000000002.json" not in unused
     run("report", "daily_requests", "--from", "2025-03-02", "--output", f"{tmp_path}/days")
     assert_rows(spark.read.parquet(f"{tmp_path}/days"), [("2025-03-02", 1), ("2025-03-09", 1)])
     run("replay", "web", *config)

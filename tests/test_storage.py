@@ -63,22 +63,22 @@ def test_of_many_simultaneous_commits_exactly_one_succeeds(spark, tmp_path, monk
     assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {"version": str(winner)}
 
 
-def test_an_old_table_opens_from_its_last_few_versions_without_listing_any(spark, tmp_path, monkeypatch):
-    def opened():
-        return StoredTable(spark, str(tmp_path), "part int", ["part"])
+def test_a_marker_holds_only_its_change_and_spent_ones_can_go(spark, tmp_path):
+    def state():
+        opened = StoredTable(spark, str(tmp_path), "part int", ["part"])
+        return opened.folders(), opened.notes
 
-    table = opened()
+    table = StoredTable(spark, str(tmp_path), "part int", ["part"])
     table.publish([], first="kept")
     for number in range(100):
-        table.publish([f"load={number}/part=1", f"load={number}/part=2"], table.folders(part=[2]), last=number)
-    assert len(json.loads((tmp_path / "_versions/0000000101.json").read_text())["added"]) == 2
-    for location in table.old_versions():
-        Path(location.removeprefix("file:")).write_text("deliberately corrupted for the test")
-    with monkeypatch.context() as patch:
-        patch.delattr(Folder, "names")
-        assert (opened().folders(), opened().notes) == (table.folders(), {"first": "kept", "last": 99})
-    (tmp_path / "_versions/last_snapshot").write_text("")
-    assert (opened().folders(), len(table.old_versions())) == (table.folders(), 95)
+        replaced = table.folders(part=[1, 2] if number == 94 else [2])
+        table.publish([f"load={number}/part=1", f"load={number}/part=2"], replaced, last=number)
+    assert len(json.loads((tmp_path / "_commits/0000000101.json").read_text())["added"]) == 2
+    assert state() == (table.folders(), {"first": "kept", "last": 99})
+    assert (len(table.folders()), len(spent := table.spent_markers())) == (7, 95)
+    for location in spent:
+        Path(location.removeprefix("file:")).unlink()
+    assert state() == (table.folders(), {"first": "kept", "last": 99})
 
 
 def test_a_time_range_lists_only_the_folders_of_its_dates(spark, tmp_path):
@@ -87,7 +87,7 @@ def test_a_time_range_lists_only_the_folders_of_its_dates(spark, tmp_path):
     assert [Path(file).parent.name for file in one_day.inputFiles()] == ["tp_date=2025-03-11"]
 
 
-def test_retention_leaves_no_removed_value_in_its_own_files_and_names_those_of_earlier_runs(spark, tmp_path):
+def test_retention_leaves_no_removed_value_in_its_own_files_and_names_those_of_earlier_runs(spark, tmp_path, caplog):
     def log(client):
         own = {"remote_addr": client, "remote_user": client, "request_uri": f"/?{client}?", "http_referer": "?"}
         rows = log_of(spark, [request(day * DAY, **own) for day in range(3)])
@@ -106,6 +106,7 @@ def test_retention_leaves_no_removed_value_in_its_own_files_and_names_those_of_e
     left = upkeep.apply_retention(table, date(2025, 3, 11), date(2025, 3, 12))
     assert (dates_holding("own-client"), dates_holding("earlier-client")) == ({"12"}, {"10", "11", "12"})
     assert [location[-2:] for location in left] == ["10", "11"]
+    assert "2 folders of earlier runs" in caplog.text
     ageing = (
         table.requests().where("tp_date < '2025-03-12'").select("remote_addr", "request_uri", "http_referer", "tp_ips")
     )
