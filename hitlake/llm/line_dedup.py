@@ -11,6 +11,7 @@ The texts are scanned three times. Lines travel as 64-bit digests, and only thos
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -26,7 +27,7 @@ from hitlake.storage.folder import Folder
 from hitlake.storage.scratch import materialized, temporary_folder
 
 # Shingles that enter a signature together, for one lookup of their line.
-SHINGLES_PER_STEP = 4
+SHINGLES_PER_STEP = 8
 # Lines per block when the members of a large bucket have to be compared with one another.
 TILE_LINES = 256
 # The width of the parity bitmap that spares most of those comparisons, in 64-bit words.
@@ -34,6 +35,8 @@ BITMAP_WORDS = 32
 
 # Hashes do not repeat, so Parquet would build its dictionaries in vain.
 _TABLES_OF_HASHES = {"parquet.enable.dictionary": "false"}
+# No product in a signature can overflow, and checking that would take longer than forming it.
+_UNCHECKED_ARITHMETIC = {"spark.sql.ansi.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -94,7 +97,8 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     """
     spark, lines = docs.sparkSession, _lines(docs)
     with temporary_folder(spark, "line-dedup") as folder, using_settings(spark, _TABLES_OF_HASHES):
-        signatures = materialized(_signatures(lines, similarity), folder)
+        with using_settings(spark, _UNCHECKED_ARITHMETIC):
+            signatures = materialized(_signatures(lines, similarity), folder)
         members = materialized(_bucket_members(signatures, folder), folder)
         places = materialized(_places(lines, signatures, members, folder), folder)
         texts = materialized(places.where("holders > 1").select("node", "line", "holders").distinct(), folder)
@@ -129,12 +133,12 @@ def _fixed_width(line: str) -> Column:
 
 
 def _hashed_in_steps(lines: DataFrame, width: int) -> DataFrame:
-    """Per step through each line, the 32-bit hash of every shingle.
+    """Per step through each line, an unsigned 32-bit hash of every shingle.
 
     The last step is filled up with the last shingle, which changes no minimum.
     """
-    step = range(SHINGLES_PER_STEP)
-    hashes = (f"hash(substring(units, least(start + {2 * n}, last), {width})) AS hash{n}" for n in step)
+    shingles = (f"substring(units, least(start + {2 * n}, last), {width})" for n in range(SHINGLES_PER_STEP))
+    hashes = (f"xxhash64({shingle}) >>> 32 AS hash{n}" for n, shingle in enumerate(shingles))
     return (
         lines.select("node", _fixed_width("line").alias("units"))
         .withColumn("last", _last_start(F.col("units"), width))
@@ -146,20 +150,17 @@ def _hashed_in_steps(lines: DataFrame, width: int) -> DataFrame:
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per different line, its number of ``copies`` and then its bucket in each band.
 
-    Every row of the signature orders all shingles in its own way, so the rows agree independently of one another, even
-    for lines with fewer shingles than rows. A 64-bit draw per shingle serves four rows: each rotates another quarter of
-    it to the front.
+    Every row of the signature permutes the hashes by an odd multiplier of its own, so the rows agree independently of
+    one another, even for lines with fewer shingles than rows.
     """
-    width, rows = 2 * similarity.shingle_chars, similarity.bands * similarity.band_rows
-    step = range(SHINGLES_PER_STEP)
+    rows = similarity.bands * similarity.band_rows
 
     def minimum(row: int) -> Column:
-        own, turn = [f"draw{row - row % 4}_{n}" for n in step], 16 * (row % 4)
-        rivals = (f"shiftleft({draw}, {turn}) | shiftrightunsigned({draw}, {-turn % 64})" for draw in own)
+        multiplier = random.Random(row).getrandbits(31) | 1
+        rivals = (f"hash{n} * {multiplier} & {2**32 - 1}" for n in range(SHINGLES_PER_STEP))
         return F.expr(f"min(least({', '.join(rivals)}))")
 
-    draws = (f"xxhash64({row}, hash{n}) AS draw{row}_{n}" for row in range(0, rows, 4) for n in step)
-    hashes = _hashed_in_steps(lines, width).selectExpr("node", "start", *draws)
+    hashes = _hashed_in_steps(lines, 2 * similarity.shingle_chars)
     minima = [f"minimum{row}" for row in range(rows)]
     signatures = hashes.groupBy("node").agg(
         F.expr("count(*) FILTER (WHERE start = 1) AS copies"),
