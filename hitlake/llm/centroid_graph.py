@@ -6,6 +6,7 @@ Xbox Recommender System Using a Euclidean Transformation for Inner-Product Space
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ import numpy as np
 
 GRAPH_DEGREE = 24
 ENTRY_POINTS = 16
+# A walk follows the links of this share of its beam in one step.
+BEAM_SHARE = 1 / 8
 SPLIT_ITERATIONS = 6
 # The cells of the largest matrix that one step of the work makes.
 STEP_CELLS = 1 << 21
@@ -76,6 +79,9 @@ class CentroidGraph:
     @classmethod
     def fit(cls, sample: np.ndarray, list_count: int) -> CentroidGraph:
         centroids = np.array(list(_balanced_centroids(sample, list_count)))
+        # In many dimensions all means lie near the centre, and so closer to one another than to any vector. Back on the
+        # sphere, their distances tell which lists a vector lies between.
+        centroids /= np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), np.finfo(np.float32).tiny)
         # Only a centroid that is some vector's nearest stays, so that no list is empty.
         centroids = centroids[np.unique(_nearest(sample, centroids, 1)[0])]
         own = np.arange(len(centroids))[:, None]
@@ -104,7 +110,8 @@ class CentroidGraph:
         """For each query, the ``beam`` nearest lists that a walk finds, and their distances relative to the nearest."""
         beam = min(beam, len(self.centroids))
         lists, distances = np.zeros((len(queries), beam), np.int64), np.zeros((len(queries), beam), np.float32)
-        for rows in steps(len(queries), max(len(self.centroids), self.links.shape[1] * queries.shape[1])):
+        reached = min(len(self.centroids), math.ceil(beam * BEAM_SHARE) * self.links.shape[1])
+        for rows in steps(len(queries), max(len(self.centroids), reached * queries.shape[1])):
             lists[rows], distances[rows] = self._walk(queries[rows], beam)
         return lists, (distances + 1e-6) / (distances[:, :1] + 1e-6)
 
@@ -112,18 +119,20 @@ class CentroidGraph:
         """Best-first search, one step for all queries at a time, until each has followed all links of its beam."""
         lists, distances = np.zeros((len(queries), beam), np.int64), np.full((len(queries), beam), np.inf, np.float32)
         waiting, seen = np.zeros(lists.shape, bool), np.zeros((len(queries), len(self.centroids)), bool)
-        active = np.arange(len(queries))
+        active, followed = np.arange(len(queries)), math.ceil(beam * BEAM_SHARE)
         reached = np.tile(np.arange(0, len(self.centroids), -(-len(self.centroids) // ENTRY_POINTS)), (len(queries), 1))
         while len(active):
-            is_new = ~seen[active[:, None], reached]
-            seen[active[:, None], reached] = True
-            differences = self.centroids[reached] - queries[active, None]
-            measured = np.where(is_new, np.einsum("qld,qld->ql", differences, differences), np.inf)
-            kept = np.argsort(np.c_[distances[active], measured], axis=1, kind="stable")[:, :beam]
+            reached.sort(axis=1)
+            is_new = ~seen[active[:, None], reached] & (np.diff(reached, axis=1, prepend=-1) > 0)
+            asking, met = active[np.nonzero(is_new)[0]], reached[is_new]
+            seen[asking, met] = True
+            differences, measured = self.centroids[met] - queries[asking], np.full(reached.shape, np.inf, np.float32)
+            measured[is_new] = np.einsum("ld,ld->l", differences, differences)
+            kept = np.argsort(np.c_[distances[active], measured], axis=1)[:, :beam]
             for state, added in ((lists, reached), (distances, measured), (waiting, is_new)):
                 state[active] = np.take_along_axis(np.c_[state[active], added], kept, 1)
             active = active[waiting[active].any(axis=1)]
-            nearest_waiting = waiting[active].argmax(axis=1)
-            waiting[active, nearest_waiting] = False
-            reached = self.links[lists[active, nearest_waiting]]
+            nearest_waiting = np.argsort(~waiting[active], axis=1, kind="stable")[:, :followed]
+            waiting[active[:, None], nearest_waiting] = False
+            reached = self.links[lists[active[:, None], nearest_waiting]].reshape(-1, followed * self.links.shape[1])
         return lists, distances

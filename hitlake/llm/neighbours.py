@@ -48,7 +48,7 @@ class IndexSettings:
 
     max_sample_values: int = 8_000_000
     max_replicas: int = 8
-    closure: float = 1.2
+    closure: float = 2.5
     block_values: int = 4_000_000
     trial_queries: int = 200
     target_recall: float = 0.96
@@ -98,7 +98,7 @@ class VectorIndex:
             return cls(usable, None, 0, settings)
         drawn = _drawn(usable, count, max(1, settings.max_sample_values // dimensions))
         sample = np.unique(lift_vectors(_matrix(drawn["embedding"], dimensions), largest_norm), axis=0)
-        list_count = max(1, min(2 * math.isqrt(count), len(sample) // 8))
+        list_count = max(1, min(32 * math.isqrt(count), len(sample) // 8))
         graph = vectors.sparkSession.sparkContext.broadcast(vars(CentroidGraph.fit(sample, list_count)))
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

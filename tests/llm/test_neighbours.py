@@ -1,6 +1,7 @@
 """Recall and scores against brute force."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -62,6 +63,18 @@ def test_lists_are_balanced_hold_every_vector_and_are_mostly_pruned(spark):
     assert np.mean([len(row.lists) for row in opened]) < 0.2 * len(sizes)
 
 
+def test_sample_vectors_are_replicated_and_a_larger_table_is_searched_less(spark, sample_dir):
+    shares = []
+    for folder in (sample_dir, str(Path(sample_dir).with_name("sf0.1"))):
+        vectors = jobs.read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+        index, queries = VectorIndex.build(vectors), vectors.where("vec_id < 25")
+        lists = [set(row.lists) for row in index.postings.collect()]
+        opened = index._with_lists(queries, index._tuned(queries.toArrow(), 20)).collect()
+        assert np.mean(list(map(len, lists))) > 4
+        shares.append(np.mean([not own.isdisjoint(query.lists) for query in opened for own in lists]))
+    assert shares[1] < min(0.6, shares[0])
+
+
 def test_the_walk_finds_the_nearest_centroids_and_a_full_beam_finds_all():
     points = np.random.default_rng(3).normal(size=(8000, 12)).astype(np.float32)
     graph = CentroidGraph.fit(points, 500)
