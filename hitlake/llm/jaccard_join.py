@@ -40,8 +40,8 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float
     their sets reaches ``threshold``, and ``component_id`` is the least id that links lead to, the document's included.
 
     A null, empty or blank text has no shingles and no links, and no text is too long. Ids are integers. Rows without
-    one are left out, and of several rows with the same id the one with the most shingles counts. An empty table gives no
-    rows, and further columns are ignored.
+    one are left out, and of several rows with the same id the one with the most shingles counts. An empty table gives
+    no rows, and further columns are ignored.
     """
     similarity = ShingleSimilarity(shingle_words, threshold)
     with temporary_folder(docs.sparkSession, "jaccard-join") as folder:

@@ -140,7 +140,8 @@ WITH RECURSIVE components AS (
     SELECT vec_id, unnest(range(len(embedding))) AS dimension, unnest(embedding)::DOUBLE AS x FROM embeddings
 ), points AS (
     SELECT vec_id, dimension, TRY_CAST(floor(1024 * x) AS BIGINT) AS x FROM components
-    QUALIFY count(*) OVER (PARTITION BY vec_id) = 64 AND count_if(isfinite(components.x)) OVER (PARTITION BY vec_id) = 64
+    WINDOW vector AS (PARTITION BY vec_id)
+    QUALIFY count(*) OVER vector = 64 AND count_if(isfinite(components.x)) OVER vector = 64
 ), centroids(step, cluster, dimension, c) AS (
     SELECT 0, dense_rank() OVER (ORDER BY sha256('3:' || vec_id)) - 1 AS cluster, dimension, x FROM points
     QUALIFY cluster < 8

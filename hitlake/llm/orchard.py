@@ -17,7 +17,7 @@ VISITED_CELLS = 1 << 22
 
 
 class Nearest(NamedTuple):
-    """Per vector, its ``cluster``, the squared ``distance`` to that centroid, and how many distances were ``computed``."""
+    """Per vector, its ``cluster``, the squared ``distance`` to that, and how many distances were ``computed``."""
 
     cluster: np.ndarray
     distance: np.ndarray

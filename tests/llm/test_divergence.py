@@ -30,9 +30,10 @@ def dense_audit(rows, settings: AuditSettings) -> tuple[list[tuple], list[tuple]
             return {term: 1 + settings.resolution * count // total for term, count in smoothed.items()}
 
         counts = {name: Counter(term for found, source in own if source == name for term in found) for _, name in own}
-        by_source, overall = {name: shares(each) for name, each in counts.items()}, shares(sum(counts.values(), Counter()))
+        by_source = {name: shares(each) for name, each in counts.items()}
+        overall = shares(sum(counts.values(), Counter()))
         for source, p in by_source.items():
-            distances = [(-sum(abs(p[t] - q[t]) for t in p), other) for other, q in by_source.items() if other != source]
+            distances = [(-sum(abs(p[t] - q[t]) for t in p), name) for name, q in by_source.items() if name != source]
             excess = [(overall[t] - p[t], t.decode()) for t in p if counts[source][t] and p[t] > overall[t]]
             for part, items in ((pairs, sorted(distances)), (terms, sorted(excess)[: settings.top_terms])):
                 part += [(lang, source, item, -value, rank) for rank, (value, item) in enumerate(items, 1)]
@@ -40,7 +41,8 @@ def dense_audit(rows, settings: AuditSettings) -> tuple[list[tuple], list[tuple]
 
 
 def assert_audit(spark, rows, settings: AuditSettings) -> None:
-    for found, expected in zip(audit_sources(corpus_of(spark, rows), settings), dense_audit(rows, settings), strict=True):
+    audit = audit_sources(corpus_of(spark, rows), settings)
+    for found, expected in zip(audit, dense_audit(rows, settings), strict=True):
         assert_rows(found, expected)
 
 
