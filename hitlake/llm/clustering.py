@@ -79,7 +79,7 @@ def cluster_vectors(vectors: DataFrame, settings: ClusterSettings) -> Clustering
             previous, centroids = centroids, _moved(points, centroids)
             if np.array_equal(previous, centroids):
                 break
-        with broadcasting(spark, NeighbourLists(centroids)) as lists:
+        with broadcasting(spark, tuple(NeighbourLists.of(centroids))) as lists:
             members = materialized(_members(points, lists))
     return Clustering(members, _summary(members, centroids))
 
@@ -109,7 +109,7 @@ def _moved(points: DataFrame, centroids: np.ndarray) -> np.ndarray:
         totals = np.zeros(shape, object)
         for batch in filter(len, batches):
             matrix = exactly_computable(_matrix(batch))
-            clusters = lists.value.nearest(matrix).cluster
+            clusters = NeighbourLists(*lists.value).nearest(matrix).cluster
             order = np.argsort(clusters)
             starts = run_starts(clusters[order])
             counted = np.column_stack([matrix[order], np.ones(len(matrix), np.int64)])
@@ -118,7 +118,7 @@ def _moved(points: DataFrame, centroids: np.ndarray) -> np.ndarray:
         yield pa.record_batch({"cell": cells, "total": pa.array(totals.flat[cells].tolist(), pa.decimal128(38))})
 
     totals = np.zeros(shape, object)
-    with broadcasting(points.sparkSession, NeighbourLists(centroids)) as lists:
+    with broadcasting(points.sparkSession, tuple(NeighbourLists.of(centroids))) as lists:
         partial = points.select("point").mapInArrow(add_up, "cell long, total decimal(38)")
         for cell, total in partial.groupBy("cell").agg(F.sum("total")).collect():
             totals.flat[cell] = int(total)
@@ -133,7 +133,7 @@ def _member_schema(points: DataFrame) -> str:
 def _members(points: DataFrame, lists: Broadcast) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            clusters, distances, _ = lists.value.nearest(_matrix(batch))
+            clusters, distances, _ = NeighbourLists(*lists.value).nearest(_matrix(batch))
             distances = pa.array(np.minimum(distances, _LONGEST).astype(np.int64), mask=distances > _LONGEST)
             yield pa.record_batch([batch["vec_id"], clusters.astype(np.int32), distances], names)
 

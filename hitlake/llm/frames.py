@@ -18,7 +18,10 @@ from hitlake.storage.scratch import materialized
 
 @contextmanager
 def broadcasting(spark: SparkSession, value: object) -> Iterator[Broadcast]:
-    """Share a value of bounded size with the tasks that run within a block, and free it everywhere afterwards."""
+    """Share a value of bounded size with the tasks that run within a block, and free it everywhere afterwards.
+
+    It must hold no class of this library, which the executors need not have.
+    """
     shared = spark.sparkContext.broadcast(value)
     try:
         yield shared

@@ -36,16 +36,19 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", differences, differences)
 
 
-class NeighbourLists:
-    """For each of at least one centroid, all centroids in the order of their squared distance from it."""
+class NeighbourLists(NamedTuple):
+    """For each of the ``centroids``, all as its ``neighbours`` in the order of their squared ``distances`` from it."""
 
-    def __init__(self, centroids: np.ndarray):
-        self.centroids = exactly_computable(centroids)
-        between = np.stack([squared_distances(self.centroids, centroid) for centroid in self.centroids])
-        self._neighbours = np.argsort(between, axis=1, kind="stable").astype(np.int32)
-        self._distances = np.take_along_axis(between, self._neighbours, axis=1)
-        sums = self.centroids.sum(axis=1)
-        self._by_sum, self._sorted_sums = np.argsort(sums, kind="stable"), np.sort(sums)
+    centroids: np.ndarray
+    neighbours: np.ndarray
+    distances: np.ndarray
+
+    @classmethod
+    def of(cls, centroids: np.ndarray) -> NeighbourLists:
+        centroids = exactly_computable(centroids)
+        between = np.stack([squared_distances(centroids, centroid) for centroid in centroids])
+        neighbours = np.argsort(between, axis=1, kind="stable").astype(np.int32)
+        return cls(centroids, neighbours, np.take_along_axis(between, neighbours, axis=1))
 
     def nearest(self, points: np.ndarray) -> Nearest:
         """The nearest centroid of each row of ``points``. Of equally near ones, that with the least number wins."""
@@ -55,16 +58,16 @@ class NeighbourLists:
 
     def _search(self, points: np.ndarray) -> Nearest:
         """All searches take one step along their current list at a time, until each has passed its bound."""
-        count, searching = len(self.centroids), np.arange(len(points))
+        count, searching, sums = len(self.centroids), np.arange(len(points)), self.centroids.sum(axis=1)
         # Vectors whose components have similar sums tend to be near each other, which makes a cheap first guess.
-        best = self._by_sum[np.minimum(np.searchsorted(self._sorted_sums, points.sum(axis=1)), count - 1)]
+        best = np.argsort(sums)[np.minimum(np.searchsorted(np.sort(sums), points.sum(axis=1)), count - 1)]
         distance = squared_distances(points, self.centroids[best])
         position, visited = np.zeros(len(points), np.intp), np.zeros((len(points), count), bool)
         visited[searching, best] = True
         while len(searching := searching[position[searching] < count]):
             # A centroid at exactly twice the distance can still tie, so the search stops only strictly beyond that.
-            searching = searching[self._distances[best[searching], position[searching]] <= 4 * distance[searching]]
-            candidates = self._neighbours[best[searching], position[searching]]
+            searching = searching[self.distances[best[searching], position[searching]] <= 4 * distance[searching]]
+            candidates = self.neighbours[best[searching], position[searching]]
             position[searching] += 1
             is_new = ~visited[searching, candidates]
             rows, candidates = searching[is_new], candidates[is_new]

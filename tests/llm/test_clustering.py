@@ -40,19 +40,19 @@ def test_the_search_finds_the_first_nearest_centroid(dimensions, spread, monkeyp
     monkeypatch.setattr("hitlake.llm.orchard.VISITED_CELLS", 3000)
     rng = np.random.default_rng(dimensions)
     points, centroids = (rng.integers(-spread, spread, (count, dimensions)) for count in (500, 25))
-    found = NeighbourLists(centroids).nearest(points)
+    found = NeighbourLists.of(centroids).nearest(points)
     assert list(zip(found.cluster, found.distance)) == [nearest(point, centroids.tolist()) for point in points.tolist()]
 
 
 def test_a_centroid_at_exactly_twice_the_distance_wins_a_tie():
-    assert NeighbourLists(np.array([[0], [10]])).nearest(np.array([[5]])).cluster.tolist() == [0]
+    assert NeighbourLists.of(np.array([[0], [10]])).nearest(np.array([[5]])).cluster.tolist() == [0]
 
 
 def test_the_search_computes_few_distances_where_the_vectors_form_clusters():
     rng = np.random.default_rng(1)
     centroids = rng.integers(-1000, 1000, (256, 3))
     points = centroids.repeat(10, axis=0) + rng.integers(-10, 10, (2560, 3))
-    assert NeighbourLists(centroids).nearest(points).computed.mean() < 256 / 10
+    assert NeighbourLists.of(centroids).nearest(points).computed.mean() < 256 / 10
 
 
 @pytest.mark.parametrize("rounds", [0, 1, 10])
