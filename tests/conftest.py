@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -22,7 +23,9 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("hitlake-tests", "local[*]", settings)
+    # Workers that start elsewhere cannot import the library, just as those on a cluster.
+    with chdir(tmp_path_factory.mktemp("elsewhere")):
+        return build_session("hitlake-tests", "local[*]", settings)
 
 
 @pytest.fixture(scope="session")
