@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitlake.llm.subword_bags import BagSettings, Examples, Parameters, Scorer, fit
-from hitlake.llm.workers import limit_batches, releasing_memory
+from hitlake.llm.workers import limit_batches, release_memory, releasing_memory
 from hitlake.storage.scratch import materialized, temporary_folder
 
 DEFAULT_THRESHOLD = 0.3
@@ -66,11 +66,15 @@ def train_toxicity_model(
     Without any example, every text scores near 0. Further columns are ignored.
     """
     limit_batches(docs.sparkSession)
-    sample = _sample(docs, labels, settings)
-    learned = fit(Examples(sample["text"], sample["toxic"].to_numpy().astype(np.int64), settings), settings)
+    learned = fit(_examples(_sample(docs, labels, settings), settings), settings)
+    release_memory()
     return ToxicityModel(settings, docs.sparkSession.sparkContext.broadcast(tuple(learned)))
 
 
+def _examples(sample: pa.Table, settings: ToxicitySettings) -> Examples:
+    return Examples(sample["text"], sample["toxic"].to_numpy().astype(np.int64), settings)
+
+
 def _sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> pa.Table:
     """The labels are sampled first, which bounds them for a broadcast and spares the corpus a shuffle."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")

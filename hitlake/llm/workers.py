@@ -25,15 +25,20 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Give back to the system what this process has freed. Its allocators would keep that."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this function.
+    with suppress(AttributeError):
+        ctypes.pythonapi.malloc_trim(0)
+
+
 def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
-    """Make a function over a task's batches give back to the system what it has freed. Allocators would keep that."""
+    """Make a function over a task's batches end with ``release_memory``."""
 
     @wraps(task)
     def run(batches):
         yield from task(batches)
-        pa.default_memory_pool().release_unused()
-        # Only the GNU C library has this function.
-        with suppress(AttributeError):
-            ctypes.pythonapi.malloc_trim(0)
+        release_memory()
 
     return run
