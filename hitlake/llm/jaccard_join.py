@@ -4,7 +4,7 @@
 2. Of the others, those with equal sets are represented by one of them.
 3. The sketches are joined on their cells, per size band. By the pigeonhole principle, similar sets share one of the
    ``allowance + 1`` rarest cells of each, so the cells of widespread passages need not take part.
-4. The candidates are verified on their full sets and closed into components.
+4. Sketches of one-bit cells rule out most candidates. The rest are verified on their sets and closed into components.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hitlake.llm.frames import per_group, without_ids
 from hitlake.llm.linking import TILE_KEYS, in_tiles, link_groups
-from hitlake.llm.parity_sketch import ShingleSimilarity
+from hitlake.llm.parity_sketch import ShingleSimilarity, bit_sketches, folded
 from hitlake.llm.sketch_screen import isolated_documents
 from hitlake.llm.texts import chunks, list_array, list_values
 from hitlake.llm.workers import limit_batches
@@ -168,12 +168,35 @@ def _similar_pairs(pairs: DataFrame, nodes: DataFrame, similarity: ShingleSimila
     return similar.select("a", "b", (shared / (sizes - shared)).alias("jaccard"))
 
 
+def _sides(tile: pa.Table) -> list[np.ndarray]:
+    """The positions of the members of each of a tile's two blocks."""
+    return [np.flatnonzero(tile["block"].to_numpy() == tile[side][0].as_py()) for side in ("low_block", "high_block")]
+
+
+def _hopeful(tiles: DataFrame, nodes: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
+    """The members that may have a partner in their tile. A text is in many tiles, and only its sketch goes to all."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, sizes = list_values(batch["shingles"])
+            bits = list_array(*bit_sketches(shingles.view(np.uint64), sizes))
+            yield pa.record_batch({"node": batch["node"], "size": sizes, "bits": bits})
+
+    def screen(tile: pa.Table) -> pa.Table:
+        words, widths = list_values(tile["bits"])
+        bitmaps = folded(words.view(np.uint64), widths)
+        marked = similarity.hopeful(bitmaps, tile["size"].to_numpy(), tile["root"].to_numpy(), *_sides(tile))
+        return tile.drop_columns(["size", "bits"]).filter(marked)
+
+    sketches = nodes.join(tiles, "node", "left_semi").mapInArrow(sketch, "node long, size long, bits array<long>")
+    return tiles.join(sketches, "node").groupBy(*TILE_KEYS).applyInArrow(screen, tiles.schema.toNullable())
+
+
 def _similar_in_tiles(tiles: DataFrame, nodes: DataFrame, similarity: ShingleSimilarity, unite: bool) -> DataFrame:
     def links(tile: pa.Table) -> pa.Table:
         shingles, sizes = list_values(tile["shingles"])
-        block = tile["block"].to_numpy()
-        rows, columns = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low_block", "high_block"))
-        found = similarity.links(shingles.view(np.uint64), sizes, tile["root"].to_numpy(), rows, columns, unite)
+        found = similarity.links(shingles.view(np.uint64), sizes, tile["root"].to_numpy(), *_sides(tile), unite)
         return pa.table(list(np.array(found, np.int64).reshape(-1, 2).T.copy()), ["a", "b"])
 
-    return tiles.join(nodes, "node").groupBy(*TILE_KEYS).applyInArrow(links, "a long, b long")
+    members = _hopeful(tiles, nodes, similarity).join(nodes, "node")
+    return members.groupBy(*TILE_KEYS).applyInArrow(links, "a long, b long")

@@ -80,6 +80,25 @@ class ShingleSimilarity:
         position = cell[first] << 6 | sketches["band"][sketch[first]]
         return sketches, mix(np.bitwise_xor.reduceat(hashes, first) + position.view(np.uint64))
 
+    def hopeful(
+        self, bitmaps: np.ndarray, sizes: np.ndarray, classes: np.ndarray, rows: np.ndarray, columns: np.ndarray
+    ) -> np.ndarray:
+        """Marks each set among ``rows`` or ``columns`` that, by the bitmaps, may be similar to one among the others."""
+        marked = np.zeros(len(sizes), bool)
+        for row in rows:
+            others, _ = self._possible_partners(bitmaps, sizes, row, columns[classes[columns] != classes[row]])
+            marked[others] = True
+            marked[row] |= len(others) > 0
+        return marked
+
+    def _possible_partners(
+        self, bitmaps: np.ndarray, sizes: np.ndarray, row: int, others: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the ``others`` whose bitmaps are within the allowance of that of ``row``, and their allowances."""
+        allowed = self.allowance(sizes[others] + sizes[row])
+        possible = np.bitwise_count(bitmaps[others] ^ bitmaps[row]).sum(axis=1) <= allowed
+        return others[possible], allowed[possible]
+
     def links(
         self,
         shingles: np.ndarray,
@@ -94,13 +113,10 @@ class ShingleSimilarity:
         Sketches of one-bit cells rule out most pairs. With ``unite``, every link merges its classes, so that no more
         pairs are verified and returned than it takes to connect them.
         """
-        sets, bitmaps = np.split(shingles, offsets(sizes)[1:-1]), _bitmaps(shingles, sizes)
+        sets, bitmaps = np.split(shingles, offsets(sizes)[1:-1]), folded(*bit_sketches(shingles, sizes))
         classes, links = classes.copy(), []
         for row in rows:
-            others = columns[classes[columns] != classes[row]]
-            allowed = self.allowance(sizes[others] + sizes[row])
-            possible = np.bitwise_count(bitmaps[others] ^ bitmaps[row]).sum(axis=1) <= allowed
-            others, allowed = others[possible], allowed[possible]
+            others, allowed = self._possible_partners(bitmaps, sizes, row, columns[classes[columns] != classes[row]])
             for other, allowance in zip(others.tolist(), allowed.tolist(), strict=True):
                 if classes[other] != classes[row] and len(np.setxor1d(sets[row], sets[other], True)) <= allowance:
                     links.append((int(classes[row]), int(classes[other])))
@@ -114,10 +130,17 @@ def _band(sizes: np.ndarray) -> np.ndarray:
     return np.frexp(np.maximum(sizes - 1, 0))[1].astype(np.int64)
 
 
-def _bitmaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """One row of 64-bit words per set, with eight bits for each shingle of the largest."""
-    width = int(sizes.max()) // 8 + 1
-    words = np.repeat(np.arange(len(sizes)) * width, sizes) + (shingles >> 6).view(np.int64) % width
-    bitmaps = np.zeros(len(sizes) * width, np.uint64)
-    np.bitwise_xor.at(bitmaps, words, np.uint64(1) << (shingles & 63))
-    return bitmaps.reshape(len(sizes), width)
+def bit_sketches(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sketches of four to eight one-bit cells per shingle: their 64-bit words, and how many of them each set has."""
+    widths = 1 << _band(sizes // 16 + 1)
+    bounds = offsets(widths)
+    places = np.repeat(bounds[:-1], sizes) + (shingles >> 6).view(np.int64) % np.repeat(widths, sizes)
+    words = np.zeros(bounds[-1], np.uint64)
+    np.bitwise_xor.at(words, places, np.uint64(1) << (shingles & 63))
+    return words, widths
+
+
+def folded(words: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """One row per sketch at the least of the widths. These are powers of two, so a wider sketch folds onto itself."""
+    width = widths.min()
+    return np.bitwise_xor.reduceat(words.reshape(-1, width), offsets(widths // width)[:-1])

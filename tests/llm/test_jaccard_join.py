@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from hitlake.llm import jobs
+from hitlake.llm import jaccard_join, jobs
 from hitlake.llm.jaccard_join import jaccard_components, jaccard_links, without_near_duplicates
 from hitlake.llm.parity_sketch import ShingleSimilarity
 from hitlake.llm.sketch_screen import isolated_documents
@@ -79,6 +79,20 @@ def test_the_screen_sets_aside_unrelated_documents_and_no_copy(spark):
     assert {row.doc_id for row in isolated_documents(docs, ShingleSimilarity()).collect()} == set(range(10, 200))
 
 
+def test_texts_of_shared_passages_bring_their_sets_to_few_of_their_tiles(spark, monkeypatch):
+    def counted(tiles, *given):
+        kept = hopeful(tiles, *given)
+        counts.extend([kept.count(), tiles.count()])
+        return kept
+
+    rng, counts, hopeful = random.Random(7), [], jaccard_join._hopeful
+    monkeypatch.setattr(jaccard_join, "_hopeful", counted)
+    passages = [" ".join(words(rng, 40)) for _ in range(20)]
+    rows = [(number, " ".join(rng.sample(passages, 6))) for number in range(300)]
+    assert_rows(jaccard_components(docs_of(spark, rows)), brute_force(rows))
+    assert counts[0] < counts[1] / 20
+
+
 def test_odd_rows(spark):
     long_text = " ".join(words(random.Random(4), 200_000))
     rows = [
