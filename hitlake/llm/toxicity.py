@@ -72,6 +72,8 @@ def train_toxicity_model(
 
 
 def _examples(sample: pa.Table, settings: ToxicitySettings) -> Examples:
+    # Fetching the sample has left several copies of it with the allocators.
+    release_memory()
     return Examples(sample["text"], sample["toxic"].to_numpy().astype(np.int64), settings)
 
 
