@@ -8,6 +8,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,12 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitlake.functions.text import ascii_lower
 from hitlake.llm.frames import per_group
+from hitlake.llm.texts import offsets
+from hitlake.llm.workers import limit_batches
 from hitlake.storage.scratch import materialized, temporary_folder
 
-# A run of ASCII letters and characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# A term is a run of ASCII letters and characters beyond ASCII. This lower-cases the former and blanks all the rest.
+_TERM_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
 
 # A collapsed text lists at most this many sources. One that more sources hold is tokenized once for each such list.
 SOURCES_PER_TEXT = 1000
@@ -64,12 +66,14 @@ def audit_sources(docs: DataFrame, settings: AuditSettings = AuditSettings()) ->
     counts, also if it repeats. A source without terms still has its pairs, and all pairs of a language without a
     vocabulary have value 0. An empty table gives no rows, and further columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.selectExpr(*(f"coalesce(string({name}), '') AS {name}" for name in ("text", *_GROUP)))
     with temporary_folder(docs.sparkSession, "divergence") as folder:
         copies = materialized(docs.groupBy(*_GROUP, _digest()).agg(F.count("*").alias("copies")), folder)
         counts = materialized(_term_counts(collapsed_texts(docs, copies)), folder)
-        counts = materialized(_within_vocabulary(counts, settings), folder)
-        groups = materialized(_groups(copies, counts), folder)
+        vocabulary = materialized(_vocabulary(counts, settings), folder)
+        counts = materialized(counts.drop("documents").join(vocabulary, ["lang", "term"]), folder)
+        groups = materialized(_groups(copies, counts, vocabulary), folder)
         shares = counts.join(groups, _GROUP).withColumn("share", _share("count", "total", settings))
         return SourceAudit(
             materialized(_ranked(_pair_distances(shares, groups, settings))),
@@ -99,37 +103,37 @@ def collapsed_texts(docs: DataFrame, copies: DataFrame) -> DataFrame:
 
 def _term_counts(texts: DataFrame) -> DataFrame:
     """Per language, source and term: its ``count`` of occurrences, and the ``documents`` that hold it."""
-    terms = texts.select("lang", "holders", F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(TERM), 0))
-    # All occurrences are followed by each different term once more, which stands for the document.
-    listed = terms.toDF("lang", "holders", "terms").selectExpr(
-        "lang", "holders", "size(terms) AS occurrences", "concat(terms, array_distinct(terms)) AS terms"
-    )
-    entries = listed.selectExpr("lang", "holders", "occurrences", "posexplode_outer(terms) AS (place, term)")
-    weighted = entries.selectExpr("lang", "term", "place < occurrences AS is_occurrence", "inline(holders)")
-    return (
-        weighted.where("term IS NOT NULL")
-        .groupBy(*_GROUP, "term")
-        .agg(
-            F.expr("sum(IF(is_occurrence, copies, 0)) AS count"),
-            F.expr("sum(IF(is_occurrence, 0, copies)) AS documents"),
-        )
-    )
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blanked = [text.translate(_TERM_BYTES) for text in batch["text"].cast(pa.binary()).to_pylist()]
+            words = pc.ascii_split_whitespace(pa.array(blanked, pa.binary()).view(pa.string()))
+            terms = words.flatten().dictionary_encode()
+            owners = words.value_parent_indices().to_numpy().astype(np.int64)
+            pairs, counts = np.unique(owners << 32 | terms.indices.to_numpy(), return_counts=True)
+            bounds = offsets(np.bincount(pairs >> 32, minlength=len(batch)))
+            lists = (pa.ListArray.from_arrays(bounds, of) for of in (terms.dictionary.take(pairs & 0xFFFFFFFF), counts))
+            yield pa.record_batch([batch["lang"], batch["holders"], *lists], ["lang", "holders", "terms", "counts"])
+
+    bags = texts.mapInArrow(tokenize, f"{texts.drop('text').schema.toDDL()}, terms array<string>, counts array<long>")
+    entries = bags.selectExpr("lang", "holders", "counts", "posexplode(terms) AS (place, term)").where("term != ''")
+    weighted = entries.selectExpr("lang", "term", "counts[place] AS count", "inline_outer(holders)")
+    totals = F.expr("sum(count * copies) AS count"), F.sum("copies").alias("documents")
+    return weighted.groupBy(*_GROUP, "term").agg(*totals)
 
 
-def _within_vocabulary(counts: DataFrame, settings: AuditSettings) -> DataFrame:
-    """The counts of the kept terms, with the ``lang_count`` of each. One row per term ``is_first``."""
-    totals = F.sum("count").alias("lang_count"), F.sum("documents").alias("holding"), F.min("source").alias("first")
-    vocabulary = per_group(counts, ["lang", "term"], *totals).where(F.col("holding") >= settings.min_documents)
-    kept = counts.join(vocabulary, ["lang", "term"])
-    return kept.selectExpr(*_GROUP, "term", "count", "lang_count", "source = first AS is_first")
+def _vocabulary(counts: DataFrame, settings: AuditSettings) -> DataFrame:
+    """Each kept ``term`` of each ``lang``, with its ``lang_count``."""
+    totals = counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"), F.sum("documents").alias("holding"))
+    return totals.where(F.col("holding") >= settings.min_documents).drop("holding")
 
 
-def _groups(copies: DataFrame, counts: DataFrame) -> DataFrame:
+def _groups(copies: DataFrame, counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Every language and source, with its ``total`` and its language's ``lang_total``, ``terms`` and ``sources``."""
     rows = counts.unionByName(copies.select(*_GROUP), allowMissingColumns=True)
-    groups = rows.groupBy(*_GROUP).agg(F.expr("zeroifnull(sum(count)) AS total"), F.count_if("is_first").alias("own"))
-    figures = F.sum("total").alias("lang_total"), F.sum("own").alias("terms"), F.count("*").alias("sources")
-    return groups.drop("own").join(per_group(groups, ["lang"], *figures), "lang")
+    groups = rows.groupBy(*_GROUP).agg(F.expr("zeroifnull(sum(count)) AS total"))
+    figures = F.sum("total").alias("lang_total"), F.count("term").alias("terms"), F.count("source").alias("sources")
+    return groups.join(per_group(groups.unionByName(vocabulary, allowMissingColumns=True), ["lang"], *figures), "lang")
 
 
 def _share(count: str, total: str, settings: AuditSettings) -> Column:
