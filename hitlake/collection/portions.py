@@ -16,8 +16,8 @@ from hitlake.config import Config, Locations, Partition
 from hitlake.functions.text import any_of
 from hitlake.operators.enrich import assess, enrich_provenance
 from hitlake.operators.parse import parse_mixed
-from hitlake.operators.shaping import computed_once, where_computed
-from hitlake.schema import FOLLOWED, LOG_COLUMNS, TRACE
+from hitlake.operators.shaping import where_computed
+from hitlake.schema import FOLLOWED, LOG_COLUMNS, REJECTED_LINES, TRACE
 from hitlake.session import small_frame
 from hitlake.sources import reading, tasks
 from hitlake.sources.files import file_systems
@@ -26,9 +26,8 @@ from hitlake.storage.requests import SMALL_FILE_BYTES, STORED_LINES, RequestTabl
 from hitlake.storage.scratch import materialized
 from hitlake.storage.table import load_of, partition_values
 
-_ORIGIN = ("tp_partition", "tp_index", "tp_source_type", "tp_source_name")
-_ADDED_LAST = ("tp_id", "tp_ingest_timestamp", "tp_run", "tp_source_location")
-_FILES = StructType([TRACE["file"], *(STORED_LINES[name] for name in (*_ORIGIN[1:], "format_name")), *FOLLOWED])
+_FILES = StructType([TRACE["file"], STORED_LINES["format_name"], *FOLLOWED])
+_READING_SETTINGS = ("file", "uri", "size", "file_path", "tp_partition", "format_name", "is_ordinary", "unread")
 _HALF_LINE_ORIGINS = "file_path string, tp_partition string, tp_source_location string, content bigint"
 _TRACES = StructType([STORED_LINES[name] for name in ("trace", "tp_timestamp")])
 
@@ -65,9 +64,9 @@ def write_portion(
     """
     spark, partitions = table.spark, _partitions(run, files)
     numbered = _numbered(spark, run, files)
-    settings = numbered.select("file", "uri", "size", "file_path", *_ORIGIN, "format_name", "is_ordinary", "unread")
+    settings = numbered.select(*_READING_SETTINGS)
     readings = settings.where("unread IS NOT NULL").selectExpr("*", "unread AS start", f"{tasks.END} AS stop")
-    due = is_wanted(request_time(), run)
+    due = is_wanted(F.col("tp_timestamp"), run)
     if any(file.is_due for file in files):
         old = due_spans(numbered.where("is_due"), table.blocks(each.name for each in partitions), run)
         readings = materialized(settings.join(old, "file").unionByName(readings, allowMissingColumns=True), scratch)
@@ -76,10 +75,8 @@ def write_portion(
         readings = F.broadcast(readings)
 
     lines = _lines(readings, run, files, config.locations_of(partitions[0].profile), unpacked, scratch)
-    origin = (*map(F.col, _ORIGIN), run.number)
-    rows = _traced(enrich_provenance(_assessed(lines, config, partitions), *origin), due, partitions, run.live)
-    # Row filters have seen the provenance, but what is stored of it is added after the shuffle.
-    rows = enrich_provenance(rows if _makes_large_files(files) else table.rebalanced(rows), *origin)
+    rows = _traced(_assessed(lines, config, partitions), due, partitions, run)
+    rows = _with_provenance(rows if _makes_large_files(files) else table.rebalanced(rows), partitions, run)
     folders = table.stage_lines(rows.withColumn("tp_id", F.expr("IF(kind = 'requests', tp_id, NULL)")))
 
     traces = table.stored.read(folders, _TRACES).select("trace.*", request_time().alias("time"))
@@ -95,12 +92,18 @@ def _partitions(run: Run, files: Sequence[Row]) -> list[Partition]:
 
 
 def _numbered(spark: SparkSession, run: Run, files: Sequence[Row]) -> DataFrame:
-    """The files, each with a number as ``file`` and with the settings of its partition."""
-    settings = {
-        name: (partition.index, partition.source.kind, partition.source.name, partition.format_name)
-        for name, partition in run.partitions.items()
-    }
-    return small_frame(spark, [(n, *settings[file.tp_partition], *file) for n, file in enumerate(files)], _FILES)
+    """The files, each with a number as ``file`` and with the format of its partition."""
+    rows = [(number, run.partitions[file.tp_partition].format_name, *file) for number, file in enumerate(files)]
+    return small_frame(spark, rows, _FILES)
+
+
+def _with_provenance(rows: DataFrame, partitions: Sequence[Partition], run: Run) -> DataFrame:
+    def own(values: Sequence[str]) -> Column:
+        by_name = F.map_from_arrays(F.lit(list(names)), F.lit(list(values)))
+        return by_name[F.col("tp_partition")] if len(set(values)) > 1 else F.lit(values[0])
+
+    names, *settings = zip(*((p.name, p.index, p.source.kind, p.source.name) for p in partitions), strict=True)
+    return enrich_provenance(rows, F.col("tp_partition"), *map(own, settings), run.number)
 
 
 def _lines(
@@ -130,27 +133,28 @@ def _lines(
 
 
 def _assessed(lines: DataFrame, config: Config, partitions: Sequence[Partition]) -> DataFrame:
-    cleaned = lines.withColumn("line", computed_once(reading.cleaned_line()))
+    cleaned = lines.withColumn("line", reading.cleaned_line())
     return with_kind(assess(parse_mixed(cleaned, dict.fromkeys(map(config.format_of, partitions)))))
 
 
-def _traced(rows: DataFrame, due: Column, partitions: Sequence[Partition], live: bool) -> DataFrame:
-    """The rows to write, with their ``trace``. A skipped one keeps nothing else but its time and its folder.
+def _traced(rows: DataFrame, due: Column, partitions: Sequence[Partition], run: Run) -> DataFrame:
+    """The rows to write, with their ``trace``. A skipped request keeps nothing else but its time and origin.
 
     Of lines that an earlier run has taken, only the requests that are due are written, and only filtered ones traced.
-    In a ``live`` run, a new line without an LF is skipped.
+    In a live run, a new line without an LF is skipped. Row filters see the provenance, but it is not passed on.
     """
     is_request, is_new = F.col("kind") == "requests", f"stop = {tasks.END}"
-    waits, is_first_seen = F.expr(f"{is_new} AND is_open") & live, F.expr(f"{is_new} AND NOT line <=> ''")
-    judged = rows.withColumn("is_due", F.when(waits, False).when(is_request, due).otherwise(is_first_seen))
+    waits, is_first_seen = F.expr(f"{is_new} AND is_open") & run.live, F.expr(f"{is_new} AND NOT line <=> ''")
+    judged = _with_provenance(rows, partitions, run) if any(each.row_filter for each in partitions) else rows
+    judged = judged.withColumn("is_due", F.when(waits, False).when(is_request, due).otherwise(is_first_seen))
     judged = judged.withColumn("is_filtered", F.when(is_request & F.col("is_due"), fails_filter(partitions)))
     if "covered" in rows.columns:
         judged = where_computed(judged, F.expr(f"is_due OR {is_new}"))
     judged = judged.withColumns(
         {"hash": F.expr(f"IF({is_new}, hash, NULL)"), "is_kept": F.expr("is_due AND is_filtered IS NOT TRUE")}
     )
-    always = (*_ORIGIN, "file_path", "tp_timestamp")
-    others = sorted(set(STORED_LINES.names).intersection(rows.columns) - {"kind", *_ADDED_LAST, *always})
+    always = ["file_path", "format_name", "tp_timestamp", *sorted(set(REJECTED_LINES.names) & set(rows.columns))]
+    others = sorted(set(STORED_LINES.names).intersection(rows.columns) - {"kind", *always})
     return judged.selectExpr(
         "IF(is_kept, kind, 'skipped') AS kind",
         f"IF({is_new} AND kind != 'damaged' OR is_filtered, struct({', '.join(TRACE.names)}), NULL) AS trace",

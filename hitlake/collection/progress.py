@@ -90,7 +90,10 @@ def _covered(stop: str, run: Run) -> Column:
 
 
 def is_wanted(moment: Column, run: Run) -> Column:
-    return (moment >= timestamp(run.wanted.start)) & (moment < timestamp(run.wanted.end))
+    """An open end of the range is not even tested, which keeps the code of the parsing stage small."""
+    start, end = run.wanted
+    has_begun = (moment >= timestamp(start)) | (start == ALL_TIME.start)
+    return has_begun & ((moment < timestamp(end)) | (end == ALL_TIME.end))
 
 
 def is_due(moment: Column, covered: Column, run: Run) -> Column:

@@ -3,6 +3,7 @@
 import gzip
 import os
 import random
+import re
 import shutil
 from datetime import date, datetime, timedelta, timezone
 
@@ -18,7 +19,7 @@ from hitlake.sources.reading import read_whole
 from hitlake.storage import upkeep
 from hitlake.storage.scratch import temporary_folder
 from hitlake.storage.table import load_of
-from tests.support.frames import assert_rows
+from tests.support.frames import assert_rows, plan_of
 
 SHORT = LogFormat("short", "$time_iso8601 $status $host")
 
@@ -369,6 +370,22 @@ def test_large_files_are_written_without_a_shuffle_to_the_same_effect(spark, sit
     assert_rows(counts, [("errors", 1, 1, 2, 1), ("none", 1, 1, 3, 0)])
 
 
+def test_large_plain_files_are_parsed_by_one_method_that_the_jvm_will_compile(spark, site, monkeypatch, capsys):
+    def explained(_, rows, rebalance):
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        rows.explain("codegen")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        raise InterruptedError(plan_of(rows))
+
+    monkeypatch.setattr("hitlake.collection.portions.SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr("hitlake.storage.table.StoredTable.stage", explained)
+    site.append("a.log", "junk\n")
+    with pytest.raises(InterruptedError, match="FileScan text") as plan:
+        Collector(spark, Config((Partition("web", site.source),)), site.root).collect(start=march(1), end=march(2))
+    assert not re.search("Python|InArrow|- Exchange", str(plan.value))
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_a_filter_on_nothing_but_blank_lines(spark, site):
     site.config = Config((Partition("errors", site.source, "short", "status >= 400"),), (SHORT,))
     site.append("a.log", "\n\n")
