@@ -49,6 +49,8 @@ class StoredTable:
             markers = self._markers()
             self._commits, notes = markers.select("number", "notes").orderBy(F.desc("number")).first() or (0, "{}")
             self._folders, self.notes = {row.folder for row in _current(markers).collect()}, json.loads(notes)
+        elif self._root.exists("_versions"):
+            raise ValueError(f"{self._root.uri} was written before version 0.3, and must not pass for an empty table")
 
     def _markers(self) -> DataFrame:
         location = escape_glob(f"{self._root.uri}/{_MARKERS}")

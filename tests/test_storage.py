@@ -81,6 +81,12 @@ def test_a_marker_holds_only_its_change_and_spent_ones_can_go(spark, tmp_path):
     assert state() == (table.folders(), {"first": "kept", "last": 99})
 
 
+def test_a_table_of_an_earlier_version_is_refused(spark, tmp_path):
+    (tmp_path / "_versions").mkdir()
+    with pytest.raises(ValueError, match="before version 0.3"):
+        RequestTable(spark, str(tmp_path))
+
+
 def test_a_time_range_lists_only_the_folders_of_its_dates(spark, tmp_path):
     table = write_log_table(log_of(spark, [request(day * DAY) for day in range(3)]), str(tmp_path))
     one_day = table.between(NOON + timedelta(0.5), NOON + timedelta(1.5))
