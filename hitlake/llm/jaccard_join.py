@@ -85,7 +85,8 @@ def _candidates(docs: DataFrame, similarity: ShingleSimilarity, folder: Folder)
     limit_batches(docs.sparkSession)
     docs = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     screened = materialized(_screened(docs, similarity), folder)
-    unproven = screened.where("n_shingles IS NULL").select("doc_id")
+    # These are a steady share of the corpus, and so are never broadcast.
+    unproven = screened.where("n_shingles IS NULL").select("doc_id").hint("merge")
     sets = materialized(_sets(docs.join(unproven, "doc_id", "left_semi"), similarity), folder)
     copies = materialized(_with_representative(sets), folder)
     representatives = copies.where("doc_id = node AND n_shingles > 0").select("node")
