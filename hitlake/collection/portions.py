@@ -21,6 +21,7 @@ from hitlake.schema import FOLLOWED, LOG_COLUMNS, REJECTED_LINES, TRACE
 from hitlake.session import small_frame
 from hitlake.sources import reading, tasks
 from hitlake.sources.files import file_systems
+from hitlake.sources.stores import FileSystems
 from hitlake.storage.folder import Folder
 from hitlake.storage.requests import SMALL_FILE_BYTES, STORED_LINES, RequestTable, with_kind
 from hitlake.storage.scratch import materialized
@@ -121,17 +122,31 @@ def _lines(
     if whole:
         scans.append(reading.read_whole(spark, {file.uri for file in whole}, locations.options))
     if len(whole) < len(files):
-        archives = {file.uri: file for file in files if file.uri.endswith(tasks.ARCHIVE_SUFFIXES)}
-        chunks = [unpacked] if any(file.is_unpacked for file in files) else []
-        if packed := [file for file in archives.values() if not file.is_unpacked]:
-            chunks.append(reading.unpack(small_frame(spark, packed, FOLLOWED), systems, scratch))
         is_whole = F.expr(f"is_ordinary AND start = 0 AND stop = {tasks.END}") & (not run.live)
         spans = readings.where(~is_whole).select(reading.SPAN).distinct()
-        scans.append(reading.read_spans(spans, systems, reduce(DataFrame.union, chunks) if chunks else None))
+        scans.append(reading.read_spans(spans, systems, _archived_text(readings, files, unpacked, systems, scratch)))
     lines = reduce(DataFrame.unionByName, scans).join(readings, reading.SPAN, "left")
     return lines.where(f"IF(file IS NULL, {CHANGED}, true)").withColumns(line_facts())
 
 
+def _archived_text(
+    readings: DataFrame, files: Sequence[Row], unpacked: DataFrame | None, systems: FileSystems, scratch: Folder
+) -> DataFrame | None:
+    """The chunks that the readings need of the archives among the files, once however many partitions share one.
+
+    The run may have ``unpacked`` an archive for one partition while it is resting for another, in any portion.
+    """
+    spark, chunks = readings.sparkSession, []
+    archives = {file.uri: file for file in files if file.uri.endswith(tasks.ARCHIVE_SUFFIXES)}
+    if ready := [archives.pop(uri) for uri in {file.uri for file in files if file.is_unpacked}]:
+        chunks.append(unpacked.join(F.broadcast(small_frame(spark, ready, FOLLOWED)), "uri", "left_semi"))
+    if archives:
+        packed = small_frame(spark, list(archives.values()), FOLLOWED)
+        wanted = readings if any(file.is_due for file in files) else None
+        chunks.append(reading.unpack(packed, systems, scratch, wanted))
+    return reduce(DataFrame.union, chunks) if chunks else None
+
+
 def _assessed(lines: DataFrame, config: Config, partitions: Sequence[Partition]) -> DataFrame:
     cleaned = lines.withColumn("line", reading.cleaned_line())
     return with_kind(assess(parse_mixed(cleaned, dict.fromkeys(map(config.format_of, partitions)))))

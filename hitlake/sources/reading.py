@@ -104,22 +104,35 @@ def _plain_chunks(spans: DataFrame, systems: FileSystems, count: int, size: int)
     return tasks.expand_rows(_dealt(spans.selectExpr(starts, "*"), count, size), read, _chunk_schema(spans))
 
 
-def unpack(archives: DataFrame, systems: FileSystems, folder: Folder | None = None) -> DataFrame:
+def unpack(
+    archives: DataFrame, systems: FileSystems, folder: Folder | None = None, spans: DataFrame | None = None
+) -> DataFrame:
     """Store the text of ``archives(uri, file_path, size)`` as chunks, so that each is unpacked once and parsed by many.
 
     The central directory of a ZIP archive divides its members among tasks. A gzip file can only be read from its start.
     Whichever task meets damage adds a row with a null ``piece``, and all chunks of that archive are then void.
+
+    With ``spans``, only the chunks that overlap them are stored. Other members are not read, nor is a gzip file beyond
+    its last span. Damage there goes unseen, so leave out only text that was sound when it was first unpacked.
     """
 
-    def divide(uri: str, file_path: str, listed_size: int):
+    def divide(uri: str, file_path: str, listed_size: int, bounds: list):
         with tasks.as_listed(systems.open(uri), listed_size) as stream:
-            return [(uri, file_path, listed_size, *run, n) for n, run in enumerate(tasks.member_runs(stream, step))]
+            runs = tasks.member_runs(stream, step, tasks.Spans(bounds))
+        return [(uri, file_path, listed_size, bounds, *run, part) for part, run in enumerate(runs)]
 
-    def read(uri: str, file_path: str, listed_size: int, *members: int | None):
+    def read(uri: str, file_path: str, listed_size: int, bounds: list, *members: int | None):
+        wanted = tasks.Spans(bounds)
         with tasks.as_listed(systems.open(uri), listed_size, min(tasks.CHUNK_BYTES, step // 8 + 1)) as stream:
-            yield from ((uri, file_path, *chunk) for chunk in tasks.file_chunks(stream, uri, slice(*members)))
+            for piece, text in tasks.file_chunks(stream, uri, slice(*members), wanted.stop):
+                if text is None or wanted.overlap(piece, piece + len(text)):
+                    yield uri, file_path, piece, text
 
     spark, archives, is_zip = archives.sparkSession, archives.select("uri", "file_path", "size"), "uri LIKE '%.zip'"
+    if spans is None:
+        archives = archives.withColumn("bounds", F.expr(f"array(array(0L, {tasks.END}))"))
+    else:
+        archives = archives.join(spans.groupBy("uri").agg(F.expr("collect_set(array(start, stop)) AS bounds")), "uri")
     count, zips, size = archives.selectExpr("count(*)", f"count_if({is_zip})", "zeroifnull(sum(size))").first()
     step = _split_bytes(spark, size)
     parts = archives.where(f"NOT {is_zip}").selectExpr("*", "int(NULL) AS first", "int(NULL) AS stop", "0 AS part")
@@ -127,7 +140,7 @@ def unpack(archives: DataFrame, systems: FileSystems, folder: Folder | None = No
         directories = archives.where(is_zip).repartition(min(zips, spark.sparkContext.defaultParallelism))
         parts = parts.union(tasks.expand_rows(directories, divide, parts.schema.toNullable().toDDL()))
     with using_settings(spark, _TABLES_OF_CHUNKS):
-        chunks = tasks.expand_rows(_dealt(parts, count, size), read, _chunk_schema(archives.drop("size")))
+        chunks = tasks.expand_rows(_dealt(parts, count, size), read, _chunk_schema(archives.drop("size", "bounds")))
         return materialized(chunks, folder)
 
 

@@ -14,8 +14,9 @@ import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate, chain, pairwise
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate, chain, groupby, pairwise
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -112,15 +113,37 @@ def plain_chunks(stream: BinaryIO, start: int = 0, stop: int = END) -> Iterator[
     return _chunks(stream, start, stop)
 
 
-def member_runs(stream: BinaryIO, run_bytes: int) -> list[tuple[int, int]]:
-    """Ranges of a ZIP archive's members, by its central directory, that each take about ``run_bytes`` of it."""
+class Spans:
+    """Stretches of a file's text, each from a start to before a stop. They may overlap."""
+
+    def __init__(self, spans: Iterable[Sequence[int]]):
+        ordered = sorted(spans)
+        self._starts = [start for start, _ in ordered]
+        self._furthest = list(accumulate((stop for _, stop in ordered), max, initial=0))
+        self.stop = self._furthest[-1]
+
+    def overlap(self, start: int, stop: int) -> bool:
+        return self._furthest[bisect_left(self._starts, stop)] > start
+
+
+def _member_positions(members: Sequence[zipfile.ZipInfo]) -> list[int]:
+    """Where each member begins in the archive's text, and where the last ends. Each has room for a closing LF."""
+    return list(accumulate((member.file_size + 1 for member in members), initial=0))
+
+
+def member_runs(stream: BinaryIO, run_bytes: int, wanted: Spans) -> list[tuple[int, int]]:
+    """Ranges of a ZIP archive's members with ``wanted`` text, by its central directory, of about ``run_bytes`` each.
+
+    There is at least an empty one, so that whoever unpacks it reports a damaged directory.
+    """
     try:
         members = zipfile.ZipFile(stream).infolist()
     except _BAD_DATA:
-        # Whoever unpacks the archive reports that.
         members = []
-    runs = [position // run_bytes for position in accumulate((each.compress_size for each in members), initial=0)]
-    return list(pairwise([0, *(n for n in range(1, len(members)) if runs[n] > runs[n - 1]), len(members)]))
+    packed = list(accumulate((member.compress_size for member in members), initial=0))
+    is_wanted = [wanted.overlap(*bounds) for bounds in pairwise(_member_positions(members))]
+    runs = [list(run) for _, run in groupby(range(len(members)), lambda n: (is_wanted[n], packed[n] // run_bytes))]
+    return [(run[0], run[-1] + 1) for run in runs if is_wanted[run[0]]] or [(0, 0)]
 
 
 def file_chunks(
@@ -141,7 +164,7 @@ def file_chunks(
 
 def _member_chunks(archive: zipfile.ZipFile, members: slice, stop: int) -> Iterator[Chunk]:
     """Each member has the place in the text that the directory's sizes give it, and ends with an LF."""
-    positions = list(accumulate((member.file_size + 1 for member in archive.infolist()), initial=0))
+    positions = _member_positions(archive.infolist())
     if positions[-1] > END:
         raise zipfile.BadZipFile("the members cannot be that large")
     for member, start in zip(archive.infolist()[members], positions[members], strict=False):

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import shutil
+import zipfile
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -286,6 +287,49 @@ def test_recollecting_a_day_opens_only_the_files_that_hold_it_or_have_changed(si
     assert_rows(days, [(1, 1, 24), (2, 2, 25), (3, 1, 24)])
 
 
+def incompressible_lines(day: int, seed: int = 0) -> str:
+    rng = random.Random(100 * seed + day)
+    return "".join(line(day, rng.randbytes(500).hex()) for _ in range(100))
+
+
+def test_recollecting_a_day_unpacks_only_its_members_and_no_further_than_its_lines(site, reads):
+    days = range(1, 21)
+    with zipfile.ZipFile(site.logs / "month.zip", "w", zipfile.ZIP_DEFLATED) as archive:
+        for server in (1, 2):
+            for day in days:
+                archive.writestr(f"{server}/{day}.log", "\ufeff" + incompressible_lines(day, server).strip())
+    (site.logs / "month.gz").write_bytes(gzip.compress("".join(map(incompressible_lines, days)).encode()))
+    site.collector(block_bytes=20_000).collect()
+    before = site.table.requests().select("tp_source_location", "tp_date", "host").collect()
+
+    reads.clear()
+    site.collector().recollect("web", date(2025, 3, 2), date(2025, 3, 2))
+    for name in ("month.zip", "month.gz"):
+        assert 0 < reads.by_task(name).total() < (site.logs / name).stat().st_size / 3
+    assert_rows(site.table.requests().select("tp_source_location", "tp_date", "host"), before)
+    assert site.table.requests().where("tp_run = 2").count() == 300
+
+
+def test_an_archive_with_no_block_of_a_wanted_day_is_not_opened(site, reads):
+    (site.logs / "a.gz").write_bytes(gzip.compress((line(1, "a") + line(3, "c")).encode()))
+    site.collector(block_bytes=10).collect()
+    reads.clear()
+    site.collector().recollect("web", date(2025, 3, 2), date(2025, 3, 2))
+    assert not reads.by_task("a.gz")
+    assert site.stored() == ["a@1", "c@1"]
+
+
+def test_an_archive_that_has_changed_for_only_one_of_its_partitions_doubles_no_line(site):
+    site.config = Config((*site.config.partitions, Partition("other", site.source, "short")), (SHORT,))
+    for only, names in ((None, "ab"), ("web", "cd")):
+        with gzip.open(site.logs / "a.gz", "at") as archive:
+            archive.write(line(1, names[0]) + line(2, names[1]))
+        site.collector().collect(only, start=march(2))
+    site.collector().collect()
+    expected = [(partition, host) for partition in ("web", "other") for host in "abcd"]
+    assert_rows(site.table.requests().select("tp_partition", "host"), expected)
+
+
 def test_files_that_begin_with_one_another_are_paired_like_one_at_a_time(spark):
     def texts() -> list[str]:
         return [f"family {number // 8}:" + "".join(rng.choices("ab", k=rng.randrange(3))) for number in range(320)]

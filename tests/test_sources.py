@@ -238,3 +238,21 @@ def test_scan_job(spark, sample_dir, job, partition, file_layout):
             expected += [(file["file_path"], line) for line in ([None] if lines is None else lines)]
     assert expected
     assert_rows(job(spark, sample_dir), expected)
+
+
+@given(
+    sizes=st.lists(st.integers(0, 9), max_size=8),
+    spans=st.lists(st.tuples(st.integers(0, 60), st.integers(1, 15)), max_size=4),
+    run_bytes=st.integers(1, 30),
+)
+@settings(deadline=None)
+def test_runs_hold_each_member_with_wanted_text_once_and_no_other(sizes, spans, run_bytes):
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for number, size in enumerate(sizes):
+            archive.writestr(str(number), "x" * size)
+    owners = [number for number, size in enumerate(sizes) for _ in range(size + 1)]
+    expected = {owner for start, length in spans for owner in owners[start : start + length]}
+    runs = tasks.member_runs(content, run_bytes, tasks.Spans((start, start + length) for start, length in spans))
+    assert runs
+    assert [number for run in runs for number in range(*run)] == sorted(expected)
