@@ -30,6 +30,9 @@ _MARKER = "number bigint, added array<string>, replaced array<string>, notes str
 
 # Opening a file costs more than writing a few rows, so even a small write should keep all cores busy.
 _PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+# With one open file at a time, a task first sorts all its rows by folder, and holds them unpacked to do so. With more
+# folders than this, it still sorts the rest.
+_STREAMED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 32}
 _COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
@@ -95,11 +98,12 @@ class StoredTable:
     def stage(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
         """Write rows where no reader sees them yet, and return their folders.
 
-        Rebalancing merges small partitions into few files and spreads a large one over many tasks.
+        Rebalancing merges small partitions into few files and spreads a large one over many tasks. A task hands each
+        row straight to the file of its folder.
         """
         load = OwnFolder(self.spark, self._root.uri, "load=")
         self._own_loads[load.name] = load
-        with adaptive_execution(rows.sparkSession), using_settings(rows.sparkSession, _PARALLEL_WRITE):
+        with adaptive_execution(rows.sparkSession), using_settings(rows.sparkSession, _PARALLEL_WRITE | _STREAMED_WRITE):
             shaped = rows.hint("rebalance", *self.partition_by) if rebalance else rows
             shaped.write.partitionBy(*self.partition_by).parquet(load.uri)
         return self._written(load.name)
