@@ -31,6 +31,8 @@ _FILES = StructType([TRACE["file"], STORED_LINES["format_name"], *FOLLOWED])
 _READING_SETTINGS = ("file", "uri", "size", "file_path", "tp_partition", "format_name", "is_ordinary", "unread")
 _HALF_LINE_ORIGINS = "file_path string, tp_partition string, tp_source_location string, content bigint"
 _TRACES = StructType([STORED_LINES[name] for name in ("trace", "tp_timestamp")])
+# The skipped lines of this much text are written together.
+_LANE_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ def write_portion(
 
     lines = _lines(readings, run, files, config.locations_of(partitions[0].profile), unpacked, scratch)
     rows = _traced(_assessed(lines, config, partitions), due, partitions, run)
-    rows = _with_provenance(rows if _makes_large_files(files) else table.rebalanced(rows), partitions, run)
+    rows = _with_provenance(rows if _makes_large_files(files) else _rebalanced(table, rows, files), partitions, run)
     folders = table.stage_lines(rows.withColumn("tp_id", F.expr("IF(kind = 'requests', tp_id, NULL)")))
 
     traces = table.stored.read(folders, _TRACES).select("trace.*", request_time().alias("time"))
@@ -98,6 +100,13 @@ def _numbered(spark: SparkSession, run: Run, files: Sequence[Row]) -> DataFrame:
     return small_frame(spark, rows, _FILES)
 
 
+def _rebalanced(table: RequestTable, rows: DataFrame, files: Sequence[Row]) -> DataFrame:
+    """Skipped lines have no date to divide them, and under a filter or time range they may be nearly all lines."""
+    lanes = sum(file.size for file in files) // _LANE_BYTES + 1
+    lane = F.expr(f"IF(kind = 'skipped', pmod(hash(trace.file, trace.piece), {lanes}), 0)")
+    return table.rebalanced(rows.withColumn("lane", lane), "lane").drop("lane")
+
+
 def _with_provenance(rows: DataFrame, partitions: Sequence[Partition], run: Run) -> DataFrame:
     def own(values: Sequence[str]) -> Column:
         by_name = F.map_from_arrays(F.lit(list(names)), F.lit(list(values)))

@@ -107,9 +107,12 @@ class RequestTable:
         self.stored.publish([], runs=self.stored.notes.get("runs", 0) + 1)
         return self.stored.notes["runs"]
 
-    def rebalanced(self, rows: DataFrame) -> DataFrame:
-        """Bring together the rows of each folder, so that they make few files; a large folder gets many tasks."""
-        return rows.hint("rebalance", *(level for level in self.stored.partition_by if level in rows.columns))
+    def rebalanced(self, rows: DataFrame, *apart: str) -> DataFrame:
+        """Bring together the rows of each folder, so that they make few files; a large folder gets many tasks.
+
+        Rows that differ in the columns ``apart`` need not meet.
+        """
+        return rows.hint("rebalance", *(level for level in self.stored.partition_by if level in rows.columns), *apart)
 
     def stage_lines(self, lines: DataFrame) -> list[str]:
         """Write lines that have a ``kind`` and their provenance, requests and rejects at once, without publishing."""

@@ -1,11 +1,14 @@
 """Tasks stay small and few, however many lines and files there are. All lines are made up."""
 
+from dataclasses import replace
+
 import pytest
 
 from hitlake import RequestTable
+from hitlake.session import using_settings
 from tests.support.frames import log_of, request
-from tests.support.tasks import finished_tasks, memory_of_writing
-from tests.test_collector import Site, hourly_lines, march
+from tests.support.tasks import finished_tasks, memory_of_writing, stages_with
+from tests.test_collector import Site, hourly_lines, line, march
 
 
 @pytest.fixture
@@ -22,6 +25,18 @@ def test_widening_a_range_writes_its_rows_without_holding_them(spark, site):
     assert site.table.requests().count() == 960
 
 
+def test_lines_that_a_filter_skips_are_shared_among_tasks(spark, site, monkeypatch):
+    monkeypatch.setattr("hitlake.collection.portions._LANE_BYTES", 1000, raising=False)
+    site.config = replace(site.config, partitions=(replace(site.config.partitions[0], row_filter="status >= 400"),))
+    for number in range(60):
+        site.append(f"{number}.log", line(1, "fine") * 49 + line(1, "failed", 500))
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with finished_tasks(spark) as tasks:
+            site.collector().collect()
+    assert max(task.rows_written for task in stages_with(tasks, "rows_written", 3000)[0]) < 1500
+    assert site.stored() == ["failed@1"] * 60
+
+
 def test_a_task_with_more_folders_than_open_files_loses_no_row(spark, tmp_path):
     table = RequestTable(spark, str(tmp_path))
     table.append(log_of(spark, [request(86400 * (number % 40)) for number in range(120)]).coalesce(1), rebalance=False)
