@@ -1,6 +1,7 @@
 """Tasks stay small and few, however many lines and files there are. All lines are made up."""
 
 from dataclasses import replace
+from datetime import date
 
 import pytest
 
@@ -37,6 +38,15 @@ def test_lines_that_a_filter_skips_are_shared_among_tasks(spark, site, monkeypat
     assert site.stored() == ["failed@1"] * 60
 
 
+def test_storing_a_log_and_replacing_its_days_holds_no_rows(spark, site):
+    site.append("a.log", hourly_lines(range(10, 12), 10))
+    with finished_tasks(spark) as tasks:
+        site.table.append(log_of(spark, [request(600 * number) for number in range(1440)]))
+        site.collector().recollect("web", date(2025, 3, 10), date(2025, 3, 11))
+    assert memory_of_writing(tasks, 1440) == memory_of_writing(tasks, 480) == 0
+    assert site.table.requests().count() == 1440 - 216 + 480
+
+
 def test_a_task_with_more_folders_than_open_files_loses_no_row(spark, tmp_path):
     table = RequestTable(spark, str(tmp_path))
     table.append(log_of(spark, [request(86400 * (number % 40)) for number in range(120)]).coalesce(1), rebalance=False)
