@@ -80,7 +80,8 @@ def write_portion(
     lines = _lines(readings, run, files, config.locations_of(partitions[0].profile), unpacked, scratch)
     rows = _traced(_assessed(lines, config, partitions), due, partitions, run)
     rows = _with_provenance(rows if _makes_large_files(files) else _rebalanced(table, rows, files), partitions, run)
-    folders = table.stage_lines(rows.withColumn("tp_id", F.expr("IF(kind = 'requests', tp_id, NULL)")))
+    with reading.even_splits(spark, sum({file.uri: file.size for file in files}.values())):
+        folders = table.stage_lines(rows.withColumn("tp_id", F.expr("IF(kind = 'requests', tp_id, NULL)")))
 
     traces = table.stored.read(folders, _TRACES).select("trace.*", request_time().alias("time"))
     blocks = materialized(summed_blocks(traces.where("file IS NOT NULL"), numbered, run), scratch)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -24,6 +25,7 @@ from hitlake.storage.scratch import materialized
 SPAN = ["uri", "size", "start", "stop"]
 FILES_PER_TASK = 500
 LEAST_TASK_BYTES = 64 << 10
+LEAST_SPLIT_BYTES = 4 << 20
 
 # Small row groups let many tasks share the text of one archive, and keep a batch of chunks small.
 _TABLES_OF_CHUNKS = {"parquet.block.row.count.limit": 8, "parquet.enable.dictionary": "false"}
@@ -37,6 +39,16 @@ def text_reader(spark: SparkSession, options: Mapping[str, str]) -> DataFrameRea
     return spark.read.options(lineSep="\n", **options)
 
 
+def even_splits(spark: SparkSession, size: int = tasks.END) -> AbstractContextManager[None]:
+    """For jobs run in the block, a task of Spark's reader takes a core's share of ``size`` bytes or ``FILES_PER_TASK``.
+
+    Left to itself, Spark starts a task for every 32 small files, and setting up its parser takes longer than they do.
+    """
+    split = _split_bytes(spark, max(size, LEAST_SPLIT_BYTES * spark.sparkContext.defaultParallelism))
+    sizes = {"spark.sql.files.maxPartitionBytes": split, "spark.sql.files.openCostInBytes": split // FILES_PER_TASK + 1}
+    return using_settings(spark, sizes)
+
+
 def reader_uri() -> Column:
     """The location of the file that Spark's reader has a row from, spelled as in a listing."""
     return F.expr("replace(replace(_metadata.file_path, '%20', ' '), ':///', ':/')")

@@ -51,3 +51,13 @@ def test_a_task_with_more_folders_than_open_files_loses_no_row(spark, tmp_path):
     table = RequestTable(spark, str(tmp_path))
     table.append(log_of(spark, [request(86400 * (number % 40)) for number in range(120)]).coalesce(1), rebalance=False)
     assert [row["count"] for row in table.requests().groupBy("tp_date").count().collect()] == [3] * 40
+
+
+def test_hundreds_of_small_files_share_a_task(spark, site):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(128 * cores):
+        site.append(f"{number}.log", line(1, "a"))
+    with finished_tasks(spark) as tasks:
+        site.collector().collect()
+    assert len(stages_with(tasks, "rows_read", 128 * cores)[0]) <= cores + 1
+    assert site.table.requests().count() == 128 * cores
