@@ -14,7 +14,10 @@ from hitlake.formats import LogFormat
 from hitlake.operators.enrich import accepted_rows, assess
 from hitlake.operators.parse import matching_formats, parse_mixed
 from hitlake.operators.shaping import computed_once
+from hitlake.session import using_settings
 from hitlake.sources.files import scan_source
+from hitlake.sources.reading import even_splits
+from hitlake.sources.tasks import SMALL_BATCHES
 from hitlake.storage.scratch import materialized
 
 logger = logging.getLogger(__name__)
@@ -46,7 +49,8 @@ def search_raw_logs(
     for rule in expressions:
         rule.check()
     tested = scan_source(spark, source, locations).withColumn("rules", computed_once(matching_formats(expressions)))
-    found = materialized(tested.where("size(rules) > 0 OR line IS NULL"))
+    with even_splits(spark), using_settings(spark, SMALL_BATCHES):
+        found = materialized(tested.where("size(rules) > 0 OR line IS NULL"))
     damaged = found.where("line IS NULL").select("file_path")
     count, first = damaged.agg(F.count("*"), F.min("file_path")).first()
     if count:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterable
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from hitlake.config import DIRECT, Locations, Source
 from hitlake.functions.text import any_of
 from hitlake.functions.times import as_utc
+from hitlake.session import using_settings
 from hitlake.sources import tasks
 from hitlake.sources.files import file_systems, root_folders
 from hitlake.sources.reading import chunk_lines, clean_lines
@@ -61,14 +63,26 @@ def restored_locations(folder: str) -> Locations:
 
 
 def restore_files(files: DataFrame, folder: str) -> None:
-    """Write bundled files out as real ones under a shared ``folder``, given as a full URI."""
+    """Write bundled files out as real ones under a shared ``folder``, given as a full URI.
+
+    A file reaches its worker chunk after chunk, so the worker stays small however large or many the files are.
+    """
     mounts = restored_locations(folder).mounts
     systems = file_systems(files.sparkSession, DIRECT)
 
-    def restore(file_path: str, content: bytes):
-        prefix = max((prefix for prefix in mounts if file_path.startswith(prefix)), key=len)
-        systems.write(mounts[prefix] + tasks.portable_path(file_path.removeprefix(prefix)), content)
-        return []
-
-    restored = tasks.expand_rows(files.select("file_path", "content"), restore, "file_path string")
-    restored.write.format("noop").mode("append").save()
+    def restore(batches):
+        with ExitStack() as open_file:
+            for file_path, start, chunk in (row.values() for batch in batches for row in batch.to_pylist()):
+                if start == 0:
+                    open_file.close()
+                    prefix = max((prefix for prefix in mounts if file_path.startswith(prefix)), key=len)
+                    uri = mounts[prefix] + tasks.portable_path(file_path.removeprefix(prefix))
+                    stream = open_file.enter_context(systems.create(uri))
+                stream.write(chunk)
+        yield from ()
+
+    starts = F.expr(f"explode(sequence(0, greatest(length(content) - 1, 0), {tasks.CHUNK_BYTES}))")
+    chunk = f"substring(content, start + 1, {tasks.CHUNK_BYTES}) AS chunk"
+    chunks = files.withColumn("start", starts).selectExpr("file_path", "start", chunk)
+    with using_settings(files.sparkSession, tasks.SMALL_BATCHES):
+        chunks.mapInArrow(restore, "file_path string").write.format("noop").mode("append").save()

@@ -130,8 +130,7 @@ class FileSystems:
             elif info.type == fs.FileType.Directory and not recursive:
                 yield Entry(info.path.removeprefix(top), None, None)
 
-    def write(self, uri: str, content: bytes) -> None:
+    def create(self, uri: str) -> pa.NativeFile:
         client, path = self.locate(uri)
         client.create_dir(path.rpartition("/")[0])
-        with client.open_output_stream(path, compression=None) as stream:
-            stream.write(content)
+        return client.open_output_stream(path, compression=None)

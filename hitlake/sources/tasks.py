@@ -30,6 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ARCHIVE_SUFFIXES = (".gz", ".zip")
 CHUNK_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
+# A worker holds the batch that Spark sends it several times over, and keeps that memory afterwards.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": CHUNK_BYTES}
 # A position beyond the end of every text.
 END = 1 << 62
 

@@ -1,12 +1,14 @@
 """Tasks stay small and few, however many lines and files there are. All lines are made up."""
 
+import random
 from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from hitlake import RequestTable
-from hitlake.session import using_settings
+from hitlake.session import small_frame, using_settings
+from hitlake.sources.bundles import restore_files
 from tests.support.frames import log_of, request
 from tests.support.tasks import finished_tasks, memory_of_writing, stages_with
 from tests.test_collector import Site, hourly_lines, line, march
@@ -61,3 +63,20 @@ def test_hundreds_of_small_files_share_a_task(spark, site):
         site.collector().collect()
     assert len(stages_with(tasks, "rows_read", 128 * cores)[0]) <= cores + 1
     assert site.table.requests().count() == 128 * cores
+
+
+def test_a_large_file_is_restored_from_small_batches(spark, tmp_path, monkeypatch):
+    def checked(rows, task, schema):
+        def small(batch):
+            assert batch.nbytes < 3 << 20
+            return batch
+
+        return map_in_arrow(rows, lambda batches: task(map(small, batches)), schema)
+
+    sizes = {"empty": 0, "large": (12 << 20) + 1, "even": 2 << 20, "small": 5}
+    contents = {f"/{name}": random.Random(size).randbytes(size) for name, size in sizes.items()}
+    files = small_frame(spark, list(contents.items()), "file_path string, content binary").coalesce(1)
+    map_in_arrow = type(files).mapInArrow
+    monkeypatch.setattr(type(files), "mapInArrow", checked)
+    restore_files(files, f"file:{tmp_path}")
+    assert {f"/{file.name}": file.read_bytes() for file in (tmp_path / "files").iterdir()} == contents
