@@ -80,3 +80,11 @@ def test_a_large_file_is_restored_from_small_batches(spark, tmp_path, monkeypatc
     monkeypatch.setattr(type(files), "mapInArrow", checked)
     restore_files(files, f"file:{tmp_path}")
     assert {f"/{file.name}": file.read_bytes() for file in (tmp_path / "files").iterdir()} == contents
+
+
+def test_lines_outside_a_range_are_traced_without_being_held(spark, site):
+    site.append("a.log", hourly_lines(range(1, 5), 10))
+    with finished_tasks(spark) as tasks:
+        site.collector().collect(start=march(2), end=march(3))
+    assert memory_of_writing(tasks, 960) == 0
+    assert site.table.requests().count() == 240
