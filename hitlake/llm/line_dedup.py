@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from hitlake.llm.frames import per_group
 from hitlake.llm.linking import TILE_KEYS, link_groups, with_strays
 from hitlake.operators.shaping import computed_once
-from hitlake.session import using_settings
+from hitlake.session import using_settings, wrapping_arithmetic
 from hitlake.storage.folder import Folder
 from hitlake.storage.scratch import materialized, temporary_folder
 
-# Shingles that enter a signature together, for one lookup of their line.
-SHINGLES_PER_STEP = 8
+# Shingles that enter a signature together, for one lookup of their line. No signature depends on it. With twice as
+# many, the JVM would no longer compile the method that hashes them.
+SHINGLES_PER_STEP = 24
 # Lines per block when the members of a large bucket have to be compared with one another.
 TILE_LINES = 256
 # The width of the parity bitmap that spares most of those comparisons, in 64-bit words.
@@ -35,8 +36,10 @@ BITMAP_WORDS = 32
 
 # Hashes do not repeat, so Parquet would build its dictionaries in vain.
 _TABLES_OF_HASHES = {"parquet.enable.dictionary": "false"}
-# No product in a signature can overflow, and checking that would take longer than forming it.
-_UNCHECKED_ARITHMETIC = {"spark.sql.ansi.enabled": "false"}
+# Where a task's share of the wanted keys is this small, all lines are looked up in it rather than sorted.
+_UNSORTED_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+# Odd multiples of it wrap around to itself, so a hash that is lowered by it has products that are lowered by it.
+_SIGN = 1 << 31
 
 
 @dataclass(frozen=True)
@@ -97,10 +100,11 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     """
     spark, lines = docs.sparkSession, _lines(docs)
     with temporary_folder(spark, "line-dedup") as folder, using_settings(spark, _TABLES_OF_HASHES):
-        with using_settings(spark, _UNCHECKED_ARITHMETIC):
+        with wrapping_arithmetic(spark):
             signatures = materialized(_signatures(lines, similarity), folder)
-        members = materialized(_bucket_members(signatures, folder), folder)
-        places = materialized(_places(lines, signatures, members, folder), folder)
+        with using_settings(spark, _UNSORTED_JOINS):
+            members = materialized(_bucket_members(signatures, folder), folder)
+            places = materialized(_places(lines, signatures, members, folder), folder)
         texts = materialized(places.where("holders > 1").select("node", "line", "holders").distinct(), folder)
         bitmaps = materialized(_bitmaps(texts.where("holders > 2"), similarity), folder)
         followers = members.where("node != leader")
@@ -133,12 +137,12 @@ def _fixed_width(line: str) -> Column:
 
 
 def _hashed_in_steps(lines: DataFrame, width: int) -> DataFrame:
-    """Per step through each line, an unsigned 32-bit hash of every shingle.
+    """Per step through each line, an unsigned 32-bit hash of every shingle, less ``_SIGN`` so that an int holds it.
 
     The last step is filled up with the last shingle, which changes no minimum.
     """
     shingles = (f"substring(units, least(start + {2 * n}, last), {width})" for n in range(SHINGLES_PER_STEP))
-    hashes = (f"xxhash64({shingle}) >>> 32 AS hash{n}" for n, shingle in enumerate(shingles))
+    hashes = (f"int((xxhash64({shingle}) >>> 32) - {_SIGN}) AS hash{n}" for n, shingle in enumerate(shingles))
     return (
         lines.select("node", _fixed_width("line").alias("units"))
         .withColumn("last", _last_start(F.col("units"), width))
@@ -151,14 +155,14 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per different line, its number of ``copies`` and then its bucket in each band.
 
     Every row of the signature permutes the hashes by an odd multiplier of its own, so the rows agree independently of
-    one another, even for lines with fewer shingles than rows.
+    one another, even for lines with fewer shingles than rows. The products need ``wrapping_arithmetic``.
     """
     rows = similarity.bands * similarity.band_rows
 
     def minimum(row: int) -> Column:
         multiplier = random.Random(row).getrandbits(31) | 1
-        rivals = (f"hash{n} * {multiplier} & {2**32 - 1}" for n in range(SHINGLES_PER_STEP))
-        return F.expr(f"min(least({', '.join(rivals)}))")
+        rivals = (f"hash{n} * {multiplier}" for n in range(SHINGLES_PER_STEP))
+        return F.expr(f"min(least({', '.join(rivals)})) + {_SIGN}")
 
     hashes = _hashed_in_steps(lines, 2 * similarity.shingle_chars)
     minima = [f"minimum{row}" for row in range(rows)]

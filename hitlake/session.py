@@ -51,6 +51,19 @@ def using_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator
             spark.conf.unset(key)
 
 
+@contextmanager
+def wrapping_arithmetic(spark: SparkSession) -> Iterator[None]:
+    """Let integers wrap around for a block, also in a session that has asked for overflow errors."""
+    key = "spark.sql.ansi.enabled"
+    with using_settings(spark, {key: "false"}):
+        before = spark.conf.get(key)
+        spark.conf.set(key, "false")
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
+
+
 @contextmanager
 def adaptive_execution(spark: SparkSession) -> Iterator[None]:
     """Turn it on for a block. Writes need it to size their files, and Spark turns it off in stateful streams."""

@@ -8,6 +8,7 @@ from string import ascii_letters
 
 from hitlake.llm import jobs, line_dedup, linking
 from hitlake.llm.line_dedup import LineSimilarity, dedup_lines, repeated_lines, without_repeated_lines
+from hitlake.session import using_settings, wrapping_arithmetic
 from tests.llm.support import classes_of, docs_of, edited, jaccard, words
 from tests.support.frames import assert_rows, plan_of, rows_of
 
@@ -91,6 +92,22 @@ def test_job_leaves_no_line_twice_and_removes_none_without_a_similar_one(spark,
         assert any(jaccard(own, other) >= Fraction(4, 5) for other in others if 4 * len(other) <= 5 * len(own))
 
 
+def test_signatures_in_wrapping_ints_equal_their_definition_also_in_a_strict_session(spark):
+    rng = random.Random(6)
+    texts = ["".join(rng.choices(ascii_letters, k=length)) for length in (1, 8, 30, 31, 32, 56, 500)]
+    lines = line_dedup._lines(docs_of(spark, enumerate(texts)))
+    multipliers = (random.Random(row).getrandbits(31) | 1 for row in range(32))
+    minima = [f"array_min(transform(hashes, hash -> (hash >>> 32) * {each} % {2**32}))" for each in multipliers]
+    buckets = (f"xxhash64({band}, {', '.join(minima[band::8])})" for band in range(8))
+    hashed = lines.withColumn("hashes", line_dedup._shingles("line", LineSimilarity()))
+    expected = hashed.selectExpr("node", "1", *buckets).collect()
+    with using_settings(spark, {"spark.sql.ansi.enabled": "true"}):
+        with wrapping_arithmetic(spark):
+            assert dict(line_dedup._hashed_in_steps(lines, 16).dtypes)["hash0"] == "int"
+            assert_rows(line_dedup._signatures(lines, LineSimilarity()), expected)
+        assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
 def test_odd_rows(spark):
     long_line = " ".join(words(random.Random(3), 60_000))
     rows = [
