@@ -103,7 +103,8 @@ class StoredTable:
         """
         load = OwnFolder(self.spark, self._root.uri, "load=")
         self._own_loads[load.name] = load
-        with adaptive_execution(rows.sparkSession), using_settings(rows.sparkSession, _PARALLEL_WRITE | _STREAMED_WRITE):
+        spark = rows.sparkSession
+        with adaptive_execution(spark), using_settings(spark, _PARALLEL_WRITE | _STREAMED_WRITE):
             shaped = rows.hint("rebalance", *self.partition_by) if rebalance else rows
             shaped.write.partitionBy(*self.partition_by).parquet(load.uri)
         return self._written(load.name)
