@@ -121,11 +121,15 @@ class RequestTable:
             return self.stored.stage(_with_folder_names(_as_declared(dated)), rebalance=False)
 
     def stage_progress(self, progress: DataFrame, blocks: DataFrame) -> list[str]:
-        """Write the progress records of one portion as a single file, and their new blocks, without publishing."""
-        progress = progress.selectExpr(*PROGRESS.names, "'progress' AS kind").coalesce(1)
+        """Write the progress records of one portion, and their new blocks, without publishing.
+
+        The records are computed by many tasks, and only then shuffled together into few files. Coalescing them instead
+        would make one task run every partition of the joins and sorts that they come from.
+        """
+        progress = progress.selectExpr(*PROGRESS.names, "'progress' AS kind")
         rows = progress.unionByName(blocks.selectExpr(*BLOCKS.names, "'blocks' AS kind"), allowMissingColumns=True)
         undivided = rows.selectExpr("*", "string(NULL) AS tp_index", "date(NULL) AS tp_date")
-        return self.stored.stage(_with_folder_names(undivided), rebalance=False)
+        return self.stored.stage(_with_folder_names(undivided))
 
     def append(self, log: DataFrame, rebalance: bool = True) -> None:
         """Add requests. ``tp_date`` is derived, and other columns that ``log`` lacks read as null.

@@ -88,3 +88,18 @@ def test_lines_outside_a_range_are_traced_without_being_held(spark, site):
         site.collector().collect(start=march(2), end=march(3))
     assert memory_of_writing(tasks, 960) == 0
     assert site.table.requests().count() == 240
+
+
+def test_replacing_days_from_many_files_needs_no_larger_task_than_from_one(spark, tmp_path_factory, large_scale_plans):
+    def largest_task(files: int) -> int:
+        site = Site(spark, tmp_path_factory.mktemp("site"))
+        for number in range(files):
+            site.append(f"{number}.log", line(1, "early") + line(2, "wanted"))
+        with finished_tasks(spark) as tasks:
+            for _ in range(2):
+                site.collector().recollect("web", date(2025, 3, 2), date(2025, 3, 2))
+        assert site.stored() == ["wanted@2"] * files
+        assert (site.table.progress().count(), site.table.blocks().count()) == (2 * files, files)
+        return max(task.peak_memory for task in tasks)
+
+    assert largest_task(40) < 1.5 * largest_task(1)
