@@ -103,3 +103,15 @@ def test_replacing_days_from_many_files_needs_no_larger_task_than_from_one(spark
         return max(task.peak_memory for task in tasks)
 
     assert largest_task(40) < 1.5 * largest_task(1)
+
+
+def test_the_collected_range_of_many_files_is_recorded_in_one_file_without_being_held(spark, site, large_scale_plans):
+    for number in range(40):
+        site.append(f"{number}.log", line(1, "early") + line(2, "wanted") + line(3, "late"))
+    with finished_tasks(spark) as tasks:
+        site.collector().collect(start=march(2), end=march(3))
+    progress, blocks = site.table.progress(), site.table.blocks()
+    assert memory_of_writing(tasks, progress.count() + blocks.count()) == 0
+    assert progress.select("range_start", "range_end").collect() == [(march(2), march(3))] * 40
+    assert len(progress.inputFiles()) == 1
+    assert site.stored() == ["wanted@1"] * 40
