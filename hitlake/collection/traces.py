@@ -16,7 +16,11 @@ from hitlake.operators.timelines import running_totals
 
 CHANGED = "raise_error(concat(uri, ' changed while it was collected; collect it as a live file'))"
 
-_PIECE = ["file", "piece"]
+# The lines of a split are positioned in stretches of at most this many.
+_STRETCH_LINES = 10_000
+# A task sorts the traces of about this many lines, however long the files and however few the shuffle partitions are.
+_TASK_LINES = 200_000
+_STRETCH = ["file", "piece", "stretch"]
 
 
 def line_facts() -> dict[str, Column]:
@@ -24,8 +28,8 @@ def line_facts() -> dict[str, Column]:
     return {"bytes": F.octet_length("line"), "hash": F.xxhash64("line")}
 
 
-def _start_in_piece(key: str) -> Column:
-    earlier = Window.partitionBy(key, "piece").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+def _start_within(*keys: str) -> Column:
+    earlier = Window.partitionBy(*keys).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     return F.zeroifnull(F.sum(F.col("bytes") + 1).over(earlier))
 
 
@@ -34,7 +38,7 @@ def line_ends(traces: DataFrame) -> DataFrame:
 
     The pieces must be exact positions. A task gets the lines of a piece, and only one row per piece of a whole file.
     """
-    lines = traces.where("NOT is_open").withColumn("start", F.col("piece") + _start_in_piece("uri"))
+    lines = traces.where("NOT is_open").withColumn("start", F.col("piece") + _start_within("uri", "piece"))
     marked = lines.withColumn("mark", F.xxhash64("start", "hash"))
     summed = running_totals(marked, ["uri"], F.col("piece"), ["line_no"], before={"before": (F.bit_xor, "mark")})
     return summed.selectExpr("uri", "start + bytes + 1 AS complete", "before ^ mark AS digest")
@@ -43,22 +47,26 @@ def line_ends(traces: DataFrame) -> DataFrame:
 def _positioned(traces: DataFrame, files: DataFrame) -> DataFrame:
     """Give each trace the ``start`` of its line, and settle what Spark's text reader has left unknown.
 
-    A split's lines begin where those of the earlier splits end. Counted with an LF each, they fall short of the file's
-    size by 0, or by 3 for a byte order mark, and by one less if the last line has no LF.
+    Its splits are cut into stretches, each of which begins where the earlier ones end. Counted with an LF each, their
+    lines fall short of the file's size by 0, or by 3 for a byte order mark, and by one less if the last has no LF.
+    A chunk is short and knows where it begins, so it stays whole.
     """
+    task_count = max(traces.count() // _TASK_LINES + 1, traces.sparkSession.sparkContext.defaultParallelism)
+    traces = traces.withColumn("stretch", F.expr(f"IF(is_open IS NULL, line_no DIV {_STRETCH_LINES}, 0)"))
     in_file = Window.partitionBy("file")
-    splits = (
+    stretches = (
         traces.where("is_open IS NULL")
-        .groupBy("file", "piece")
+        .groupBy(*_STRETCH)
         .agg(F.sum(F.col("bytes") + 1).alias("length"))
-        .withColumn("origin", F.sum("length").over(in_file.orderBy("piece")) - F.col("length"))
+        .withColumn("origin", F.sum("length").over(in_file.orderBy("piece", "stretch")) - F.col("length"))
         .withColumn("total", F.sum("length").over(in_file))
-        .join(files.select("file", "uri", "size"), "file")
+        .join(F.broadcast(files.select("file", "uri", "size")), "file")
     )
     ends_open = f"CASE WHEN size - total IN (0, 3) THEN false WHEN size - total IN (-1, 2) THEN true ELSE {CHANGED} END"
     return (
-        traces.withColumn("start", _start_in_piece("file"))
-        .join(splits.selectExpr("file", "piece", "origin", f"IF({ends_open}, total, NULL) AS open_end"), _PIECE, "left")
+        traces.repartition(task_count, *_STRETCH)
+        .withColumn("start", _start_within(*_STRETCH))
+        .join(stretches.selectExpr(*_STRETCH, "origin", f"IF({ends_open}, total, NULL) AS open_end"), _STRETCH, "left")
         .withColumn("start", F.expr("coalesce(origin, piece) + start"))
         .withColumn("is_open", F.expr("coalesce(is_open, start + bytes + 1 <=> open_end)"))
     )
@@ -94,7 +102,8 @@ def summed_blocks(traces: DataFrame, files: DataFrame, run: Run) -> DataFrame:
 def progress_records(files: DataFrame, blocks: DataFrame, run: Run) -> tuple[DataFrame, DataFrame]:
     """The record of each file once the run has taken the ``summed_blocks``, and the records of those blocks.
 
-    A file of which nothing is taken cannot be recognized later, and is known only by its path.
+    A file of which nothing is taken cannot be recognized later, and is known only by its path. The files are those of
+    one portion, so what has a row for each is small enough to broadcast.
     """
     added = blocks.groupBy("file").agg(
         *(F.max(name).alias(name) for name in ("stop", "complete", "head", "rest", "waits")),
@@ -107,7 +116,7 @@ def progress_records(files: DataFrame, blocks: DataFrame, run: Run) -> tuple[Dat
     taken = """struct(coalesce(stop, taken.stop, 0) AS stop, coalesce(complete, taken.complete, 0) AS complete,
                       coalesce(head, taken.head) AS head, zeroifnull(digest) ^ zeroifnull(taken.digest) AS digest,
                       coalesce(rest, taken.rest) AS rest)"""
-    progress = files.join(added, "file", "left").withColumns(
+    progress = files.join(F.broadcast(added), "file", "left").withColumns(
         {
             "file_id": file_id,
             "tp_run": F.lit(run.number).cast("bigint"),
@@ -120,5 +129,5 @@ def progress_records(files: DataFrame, blocks: DataFrame, run: Run) -> tuple[Dat
             "filtered_lines": F.zeroifnull("filtered_lines"),
         }
     )
-    owners = files.select("file", "tp_partition", "file_id", "file_path")
+    owners = F.broadcast(files.select("file", "tp_partition", "file_id", "file_path"))
     return progress, blocks.where("stop > 0").join(owners, "file").withColumn("file_id", file_id)

@@ -11,6 +11,7 @@ class Task(NamedTuple):
     rows_read: int
     rows_written: int
     peak_memory: int
+    rows_fetched: int
 
 
 @contextmanager
@@ -29,7 +30,7 @@ def finished_tasks(spark) -> Iterator[list[Task]]:
         listed = core.statusStore().taskList(stage, 0, 1 << 20)
         for metrics in (listed.apply(number).taskMetrics().get() for number in range(listed.size())):
             rows = metrics.inputMetrics().recordsRead(), metrics.outputMetrics().recordsWritten()
-            tasks.append(Task(stage, *rows, metrics.peakExecutionMemory()))
+            tasks.append(Task(stage, *rows, metrics.peakExecutionMemory(), metrics.shuffleReadMetrics().recordsRead()))
 
 
 def stages_with(tasks: list[Task], measure: str, total: int) -> list[list[Task]]:

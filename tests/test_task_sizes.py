@@ -115,3 +115,46 @@ def test_the_collected_range_of_many_files_is_recorded_in_one_file_without_being
     assert progress.select("range_start", "range_end").collect() == [(march(2), march(3))] * 40
     assert len(progress.inputFiles()) == 1
     assert site.stored() == ["wanted@1"] * 40
+
+
+def test_a_range_of_a_long_file_is_recorded_by_more_tasks_not_by_larger_ones(spark, site, monkeypatch):
+    monkeypatch.setattr("hitlake.collection.traces._STRETCH_LINES", 10, raising=False)
+    monkeypatch.setattr("hitlake.collection.traces._TASK_LINES", 400, raising=False)
+    site.append("a.log", hourly_lines(range(1, 5), 100))
+    with finished_tasks(spark) as tasks:
+        site.collector().collect(start=march(2), end=march(3))
+    sorting = [task for stage in stages_with(tasks, "rows_fetched", 9600) for task in stage if task.peak_memory]
+    assert max(task.rows_fetched for task in sorting) < 800
+    assert site.table.requests().count() == 2400
+
+
+@pytest.mark.parametrize("mark, last_line", [("", ""), ("\ufeff", "unfinished")])
+def test_positions_and_digests_do_not_depend_on_how_lines_are_shared_among_tasks(
+    spark, tmp_path_factory, monkeypatch, large_scale_plans, mark, last_line
+):
+    def recorded() -> tuple:
+        site = Site(spark, tmp_path_factory.mktemp("site"))
+        (site.logs / "a.log").write_bytes((mark + text).encode())
+        site.collector(block_bytes=1000).collect(start=march(2), end=march(3))
+        blocks = site.table.blocks().select("start", "stop", "complete", "first_time", "last_time")
+        return site.table.progress().first().taken, sorted(blocks.collect())
+
+    text = hourly_lines(range(1, 3), 2) + "\njunk\r\n" + hourly_lines(range(3, 5), 2) + last_line
+    taken, blocks = recorded()
+    assert (taken.stop, taken.complete) == (len(text), len(text) - len(last_line))
+    monkeypatch.setattr("hitlake.collection.traces._STRETCH_LINES", 7, raising=False)
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+        assert recorded() == (taken, blocks)
+
+
+def test_recording_a_range_needs_no_larger_task_once_its_files_pass_the_broadcast_threshold(spark, tmp_path_factory):
+    def largest_task(threshold: str) -> int:
+        site = Site(spark, tmp_path_factory.mktemp("site"))
+        for number in range(40):
+            site.append(f"{number}.log", line(1, "early") + line(2, "wanted"))
+        with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}), finished_tasks(spark) as tasks:
+            site.collector().collect(start=march(2), end=march(3))
+        assert site.stored() == ["wanted@1"] * 40
+        return max(task.peak_memory for task in tasks)
+
+    assert largest_task("1b") < 1.25 * largest_task("10m")
